@@ -1,0 +1,212 @@
+"""Exact spatial joins, written as equi-joins on the cells of a grid.
+
+Inputs have `lat` and `lon` in degrees and within range. Places become unit vectors, and space is cut
+into cubes whose side is 2 to the power of the cell's level, so a search can use fine cells in a town
+and coarse ones at sea.
+"""
+
+import math
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from terroir.functions.geo import AXES, EQUATORIAL_RADIUS, POLAR_RADIUS, chord, geodesic_distance, unit_vector
+from terroir.operators.components import connected_components
+from terroir.operators.joins import lookup
+from terroir.operators.ordering import top_per_group
+from terroir.workspace import materialize, materialize_measured
+
+# The most targets that a place is compared with through one join key.
+CELL_CAPACITY = 256
+
+# Cells of about 100 m, up to one that holds the globe. Crowded cells are divided further on demand.
+_FINEST_LEVEL, _ROOT_LEVEL = -16, 2
+# Below a micrometre, places no longer differ and dividing a cell gains nothing.
+_DEEPEST_LEVEL = -44
+_LEVELS_PER_DIVISION = 2
+
+# Of two places, the nearer along the ellipsoid can have the longer chord, by at most this factor.
+_CHORD_SLACK = EQUATORIAL_RADIUS / POLAR_RADIUS
+_ROUNDING_SLACK = 1e-12
+
+_CELL = ["_level", *(f"_{axis}" for axis in AXES)]
+_SUMMARY = ["_count", "_middle", "_extent"]
+
+
+def nearest_candidates(
+    origins: DataFrame,
+    targets: DataFrame,
+    k: int,
+    tie_break: str,
+    same: Sequence[str] = (),
+    within_m: float | None = None,
+    cell_capacity: int = CELL_CAPACITY,
+) -> DataFrame:
+    """Pair each distinct origin row with a few targets, among which its `k` nearest are sure to be.
+
+    The result has the origin's columns, the target's other than `lat`, `lon` and `same`, and
+    `distance_m`. Rank it by distance and `tie_break`, a target column, to get the nearest. Only targets
+    equal in the `same` columns count and, if `within_m` is given, only those that close.
+
+    Counts of targets per cell, at every level, give each origin a reach that certainly holds `k` of them.
+    The origin visits the few cells within its reach. Crowded cells are divided, and the reach shortened,
+    until none is left, so the work follows the number of origins and not the density of the targets.
+    """
+    same, cell = list(same), [*same, *_CELL]
+    limit = _chord_for(within_m) if within_m is not None else 2 * _CHORD_SLACK
+    levels = range(_FINEST_LEVEL, min(max(_level_for(limit), _FINEST_LEVEL), _ROOT_LEVEL) + 1)
+
+    # Of the targets on one spot, only the first k can be among anyone's nearest.
+    targets = top_per_group(targets, [*same, "lat", "lon"], [tie_break], k, "_rank")
+    targets = materialize(_with_vector(targets, "_target").drop("_rank", "lat", "lon"))
+    cells = _summarised(_in_cells(targets, "_target", levels), cell, "_target")
+
+    origin = origins.columns
+    enclosing = lookup(_in_cells(_with_vector(origins, "_origin"), "_origin", levels), cells, cell, "left")
+    searches = enclosing.groupBy(*origin).agg(F.least(F.min(_sure_reach(k)), F.lit(limit)).alias("_reach"))
+    level = F.greatest(F.least(F.ceil(F.log2("_reach")) + 1, F.lit(levels[-1])), F.lit(levels[0])).cast("int")
+    visits = lookup(_around(_with_vector(searches, "_origin"), "_origin", F.col("_reach"), level), cells, cell)
+
+    is_crowded = (F.col("_count") > max(cell_capacity, k)) & (F.col("_level") > _DEEPEST_LEVEL)
+    settled, settled_levels = None, set()
+    while True:
+        visits, found = materialize_measured(
+            visits.where(_gap_to_cell("_origin") <= F.col("_reach")).drop("_middle", "_extent"),
+            crowded=F.collect_set(F.when(is_crowded, F.col("_level"))),
+            settled=F.collect_set(F.when(~is_crowded, F.col("_level"))),
+        )
+        settled = visits.where(~is_crowded) if settled is None else settled.unionByName(visits.where(~is_crowded))
+        settled_levels.update(found["settled"])
+        if not found["crowded"]:
+            break
+        visits = _divided(visits.where(is_crowded), targets, same, found["crowded"])
+        shortest = F.min(_sure_reach(k)).over(Window.partitionBy(*origin))
+        visits = visits.withColumn("_reach", F.least("_reach", shortest))
+
+    pairs = settled.join(_in_cells(targets, "_target", sorted(settled_levels)).hint("merge"), cell)
+    pairs = pairs.where(chord("_origin", "_target") <= F.col("_reach"))
+    pairs = pairs.withColumn("distance_m", geodesic_distance("_origin", "_target"))
+    if within_m is not None:
+        pairs = pairs.where(F.col("distance_m") <= within_m)
+    return pairs.drop(*_CELL, "_count", "_reach", "_origin", "_target")
+
+
+def pairs_within(places: DataFrame, key: str, radius_m: float, cell_capacity: int = CELL_CAPACITY) -> DataFrame:
+    """Every ordered pair of different places at most `radius_m` apart, as (`src`, `dst`, `distance_m`).
+
+    A crowded cell is cut into shards by hash, so that many tasks produce its pairs.
+    """
+    reach = _chord_for(radius_m)
+    level = _level_for(reach)
+    places = materialize(_with_vector(places, "_place").select(key, "_place"))
+    targets = _in_cells(places.toDF("dst", "_target"), "_target", [level])
+    shards = targets.groupBy(*_CELL).agg(F.ceil(F.count("*") / cell_capacity).alias("_shards"))
+
+    targets = lookup(targets, shards, _CELL).withColumn("_shard", F.pmod(F.xxhash64("dst"), "_shards"))
+    origins = lookup(_around(places.toDF("src", "_origin"), "_origin", F.lit(reach), F.lit(level)), shards, _CELL)
+    origins = origins.withColumn("_shard", F.explode(F.sequence(F.lit(0), F.col("_shards") - 1)))
+    return (
+        origins.join(targets.drop("_shards").hint("merge"), [*_CELL, "_shard"])
+        .where((chord("_origin", "_target") <= reach) & (F.col("src") != F.col("dst")))
+        .select("src", "dst", geodesic_distance("_origin", "_target").alias("distance_m"))
+        .where(F.col("distance_m") <= radius_m)
+    )
+
+
+def proximity_clusters(places: DataFrame, radius_m: float) -> DataFrame:
+    """Add a `cluster` label shared by all places joined by chains of steps of at most `radius_m`.
+
+    Cells are small enough that all places in one are linked, so the graph is one of cells, and a single
+    close pair links two of them. The pairs inside a dense town are never listed.
+    """
+    reach = _chord_for(radius_m)
+    linked_for_sure = 2 * math.sin(min(radius_m / EQUATORIAL_RADIUS, math.pi) / 2)
+    level = math.floor(math.log2(max(linked_for_sure / math.sqrt(3), 2.0**_DEEPEST_LEVEL)))
+    places = _in_cells(_with_vector(places, "_place"), "_place", [level])
+    places = materialize(places.withColumn("node", F.concat_ws(" ", *_CELL)).drop(*_CELL))
+
+    cells = _summarised(places, ["node"], "_place")
+    span = reach + math.sqrt(3) * 2.0**level
+    near = _around(cells.selectExpr("node AS src", "_middle AS _origin"), "_origin", F.lit(span), F.lit(_level_for(span)))
+    adjacent = (
+        near.join(_in_cells(cells, "_middle", [_level_for(span)]).hint("merge"), _CELL)
+        .where((F.col("src") < F.col("node")) & (chord("_origin", "_middle") <= span))
+        .select("src", F.col("node").alias("dst"), *_SUMMARY)
+    )
+    probes = lookup(places.selectExpr("node AS src", "_place AS _origin"), adjacent, ["src"])
+    is_close = (chord("_origin", "_place") <= reach) & (geodesic_distance("_origin", "_place") <= radius_m)
+    links = probes.where(_gap_to_cell("_origin") <= reach).join(
+        places.select("node", "_place").distinct(), (F.col("dst") == F.col("node")) & is_close, "left_semi"
+    )
+    labelled = lookup(places, connected_components(links.select("src", "dst").distinct()), ["node"], "left")
+    return labelled.withColumn("cluster", F.coalesce("component", "node")).drop("component", "node", "_place")
+
+
+def _chord_for(metres: float) -> float:
+    """A chord that no two places within this distance exceed."""
+    return metres / POLAR_RADIUS + _ROUNDING_SLACK
+
+
+def _level_for(reach: float) -> int:
+    """The finest level at which a ball of this radius spans at most two cells along each axis."""
+    return math.ceil(math.log2(reach)) + 1
+
+
+def _with_vector(places: DataFrame, name: str) -> DataFrame:
+    return places.withColumn(name, unit_vector("lat", "lon"))
+
+
+def _cell_index(coordinate: str) -> str:
+    return f"floor(({coordinate} + 1) * pow(2, -_level))"
+
+
+def _at_level(places: DataFrame, vector: str) -> DataFrame:
+    return places.withColumns({f"_{axis}": F.expr(_cell_index(f"{vector}.{axis}")) for axis in AXES})
+
+
+def _in_cells(places: DataFrame, vector: str, levels: Sequence[int]) -> DataFrame:
+    """One row per place and level, with the cell that holds the place."""
+    each_level = F.explode(F.lit(list(levels)).cast("array<int>"))
+    return _at_level(places.withColumn("_level", each_level), vector)
+
+
+def _around(places: DataFrame, vector: str, reach: Column, level: Column) -> DataFrame:
+    """One row per place and cell of `level` that the cube of `reach` around the place touches."""
+    places = places.withColumns({"_level": level, "_margin": reach})
+    for axis in AXES:
+        low, high = (_cell_index(f"{vector}.{axis} {sign} _margin") for sign in "-+")
+        places = places.withColumn(f"_{axis}", F.expr(f"explode(sequence({low}, {high}))"))
+    return places.drop("_margin")
+
+
+def _summarised(places: DataFrame, keys: Sequence[str], vector: str) -> DataFrame:
+    """Per cell, the `_count` of its places and a ball (`_middle`, `_extent`) that holds them all."""
+    middle = ", ".join(f"(min({vector}.{axis}) + max({vector}.{axis})) / 2 AS {axis}" for axis in AXES)
+    diagonal = " + ".join(f"pow(max({vector}.{axis}) - min({vector}.{axis}), 2)" for axis in AXES)
+    return places.groupBy(*keys).agg(
+        F.count("*").alias("_count"),
+        F.expr(f"struct({middle})").alias("_middle"),
+        F.expr(f"sqrt({diagonal}) / 2").alias("_extent"),
+    )
+
+
+def _gap_to_cell(vector: str) -> Column:
+    """No place of the summarised cell is nearer than this."""
+    return chord(vector, "_middle") - F.col("_extent")
+
+
+def _sure_reach(k: int) -> Column:
+    """A reach that holds the origin's `k` nearest, known if the summarised cell has that many targets."""
+    farthest = chord("_origin", "_middle") + F.col("_extent")
+    return F.when(F.col("_count") >= k, farthest * _CHORD_SLACK + _ROUNDING_SLACK)
+
+
+def _divided(visits: DataFrame, targets: DataFrame, same: list[str], levels: Sequence[int]) -> DataFrame:
+    """Replace each visit to a cell by visits to its occupied parts."""
+    cell, parent = [*same, *_CELL], F.struct(*_CELL)
+    inside = lookup(_in_cells(targets, "_target", levels), visits.select(*cell).distinct(), cell, "left_semi")
+    finer = inside.withColumns({"_parent": parent, "_level": F.col("_level") - _LEVELS_PER_DIVISION})
+    parts = _summarised(_at_level(finer, "_target"), [*cell, "_parent"], "_target")
+    visits = visits.withColumn("_parent", parent).drop(*_CELL, "_count")
+    return lookup(visits, parts, [*same, "_parent"]).drop("_parent")
