@@ -33,6 +33,12 @@ def unit_vector(lat: str, lon: str) -> Column:
     )
 
 
+def on_surface(vector: str) -> Column:
+    """The unit vector in the direction of a named vector column."""
+    length = f"greatest(hypot({vector}.x, hypot({vector}.y, {vector}.z)), 1e-300)"
+    return F.expr("struct(" + ", ".join(f"{vector}.{axis} / {length} AS {axis}" for axis in AXES) + ")")
+
+
 def _squared_length(first: str, sign: str, second: str) -> str:
     terms = [f"({first}.{axis} {sign} {second}.{axis})" for axis in AXES]
     return "(" + " + ".join(f"{term} * {term}" for term in terms) + ")"
@@ -48,7 +54,7 @@ def geodesic_distance(first: str, second: str) -> Column:
 
     This is Lambert's closed form with the flattening term kept under the square root, which makes it
     exact for short lines. It is within one part in a billion up to 100 km and one in 100,000 up to
-    18,000 km; between antipodes the error can reach 0.2%. The result is rounded to micrometres so
+    17,000 km; between antipodes the error can reach 0.2%. The result is rounded to micrometres so
     that places which are equally far away compare equal.
     """
     apart, together = _squared_length(first, "-", second), _squared_length(first, "+", second)
@@ -58,3 +64,8 @@ def geodesic_distance(first: str, second: str) -> Column:
     sine = F.sin(angle)
     shortening = ((angle - sine) * poleward + (angle + sine) * northward) * (_ECCENTRICITY_SQUARED / 2)
     return F.rint(F.sqrt(angle * (angle - shortening)) * (EQUATORIAL_RADIUS * 1e6)) / 1e6
+
+
+def distance_error(metres: Column) -> Column:
+    """The most, in metres, that `geodesic_distance` is off by up to this distance."""
+    return metres * F.when(metres < 17_000_000, 1e-5).otherwise(2e-3) + 1e-6

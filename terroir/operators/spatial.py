@@ -11,7 +11,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from terroir.functions.geo import AXES, EQUATORIAL_RADIUS, POLAR_RADIUS, chord, geodesic_distance, unit_vector
+from terroir.functions.geo import (
+    AXES,
+    EQUATORIAL_RADIUS,
+    POLAR_RADIUS,
+    chord,
+    distance_error,
+    geodesic_distance,
+    on_surface,
+    unit_vector,
+)
 from terroir.operators.components import connected_components
 from terroir.operators.joins import lookup
 from terroir.operators.ordering import top_per_group
@@ -80,9 +89,7 @@ def nearest_candidates(
         settled_levels.update(found["settled"])
         if not found["crowded"]:
             break
-        visits = _divided(visits.where(is_crowded), targets, same, found["crowded"])
-        shortest = F.min(_sure_reach(k)).over(Window.partitionBy(*origin))
-        visits = visits.withColumn("_reach", F.least("_reach", shortest))
+        visits = _contending(_divided(visits.where(is_crowded), targets, same, found["crowded"]), origin, k)
 
     pairs = settled.join(_in_cells(targets, "_target", sorted(settled_levels)).hint("merge"), cell)
     pairs = pairs.where(chord("_origin", "_target") <= F.col("_reach"))
@@ -210,3 +217,19 @@ def _divided(visits: DataFrame, targets: DataFrame, same: list[str], levels: Seq
     parts = _summarised(_at_level(finer, "_target"), [*cell, "_parent"], "_target")
     visits = visits.withColumn("_parent", parent).drop(*_CELL, "_count")
     return lookup(visits, parts, [*same, "_parent"]).drop("_parent")
+
+
+def _contending(visits: DataFrame, origin: Sequence[str], k: int) -> DataFrame:
+    """Drop the visits to cells that lie wholly beyond another that holds `k` targets, and shorten the reach.
+
+    This compares distances and not chords: from afar, a whole town would fit in the slack of a chord.
+    """
+    measured = visits.withColumn("_centre", on_surface("_middle")).withColumn("_away", geodesic_distance("_origin", "_centre"))
+    radius = F.when(F.col("_extent") < 1, F.asin("_extent")).otherwise(math.pi) * EQUATORIAL_RADIUS
+    margin = radius + 2 * distance_error(F.col("_away") + radius)
+    search = Window.partitionBy(*origin)
+    bounds = {
+        "_beaten": F.col("_away") - margin > F.min(F.when(F.col("_count") >= k, F.col("_away") + margin)).over(search),
+        "_reach": F.least("_reach", F.min(_sure_reach(k)).over(search)),
+    }
+    return measured.withColumns(bounds).where("_beaten IS NOT TRUE").drop("_centre", "_away", "_beaten")

@@ -65,13 +65,18 @@ class FacilityReport:
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """Read CSV files as records, in the order of file names and lines. Quoted fields may span lines."""
+    """Read CSV files as records, in the order of file names and lines. Quoted fields may span lines.
+
+    Raises ValueError if a file does not start with a header.
+    """
     scan = spark.read.options(**_DIALECT).csv(
         path, schema=f"{_FIELDS_SCHEMA}, irregular string", columnNameOfCorruptRecord="irregular", multiLine=True
     )
     as_found = F.regexp_replace("irregular", r"\A[\r\n]+|[\r\n]+\z", "")
     text = F.coalesce(as_found, F.to_csv(F.struct(*HEADER.values()), _DIALECT))
-    return in_reading_order(scan.select(text.alias("record_text")), "record_no").select("record_no", "file_name", "record_text")
+    records = in_reading_order(scan.select(text.alias("record_text")), "record_no")
+    _refuse_headers(first_per_group(records, ["file_name"], ["record_no"]).where(~is_header()))
+    return records.select("record_no", "file_name", "record_text")
 
 
 def is_header() -> Column:
@@ -87,8 +92,11 @@ def has_too_many_fields() -> Column:
 def check_headers(records: DataFrame) -> None:
     """Raise ValueError if a header has other names or another order, as fields are read by position."""
     names = trimmed(F.replace("record_text", F.lit(BYTE_ORDER_MARK)))
-    unexpected = records.where(is_header() & (F.replace(names, F.lit('"')) != SEPARATOR.join(HEADER))).first()
-    if unexpected:
+    _refuse_headers(records.where(is_header() & (F.replace(names, F.lit('"')) != SEPARATOR.join(HEADER))))
+
+
+def _refuse_headers(records: DataFrame) -> None:
+    if unexpected := records.first():
         raise ValueError(f"unexpected header in {unexpected.file_name}: {unexpected.record_text}")
 
 

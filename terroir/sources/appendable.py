@@ -18,8 +18,8 @@ class AppendableTable(Protocol):
     def read(self) -> DataFrame:
         """The rows stored so far."""
 
-    def append(self, rows: DataFrame) -> None:
-        """Add rows."""
+    def append(self, rows: DataFrame) -> int:
+        """Add rows and return their number."""
 
 
 def declared_schema(rows: DataFrame) -> str:
@@ -47,13 +47,15 @@ class ParquetTable:
             return empty_table(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(self.path)
 
-    def append(self, rows: DataFrame) -> None:
-        """Add rows under the declared schema: other columns are dropped, missing ones are null."""
+    def append(self, rows: DataFrame) -> int:
+        """Add rows under the declared schema, missing columns as null, and return their number."""
         rows = rows.to(StructType.fromDDL(self.schema))
         if self.partition_by:
             # Gathers each partition into few files, yet splits a large one over many tasks.
             rows = rows.hint("rebalance", *self.partition_by)
+        rows, written = observed(rows, count=F.count("*"))
         rows.write.mode("append").partitionBy(*self.partition_by).parquet(self.path)
+        return written.get["count"]
 
 
 @dataclass(frozen=True)
@@ -75,9 +77,11 @@ class DatabaseTable:
         predicates = list(self.splits) or None
         return self.spark.read.jdbc(self.url, self.table, predicates=predicates, properties=dict(self.options))
 
-    def append(self, rows: DataFrame) -> None:
-        """Insert rows, with one transaction per task."""
+    def append(self, rows: DataFrame) -> int:
+        """Insert rows, with one transaction per task, and return their number."""
+        rows, written = observed(rows, count=F.count("*"))
         rows.write.jdbc(self.url, self.table, mode="append", properties=dict(self.options))
+        return written.get["count"]
 
 
 def append_missing(table: AppendableTable, rows: DataFrame, keys: Sequence[str]) -> int:
@@ -85,10 +89,7 @@ def append_missing(table: AppendableTable, rows: DataFrame, keys: Sequence[str])
 
     The first load of a key wins, so a load that stopped part-way can simply be run again.
     """
-    missing = rows.join(table.read().select(*keys), list(keys), "left_anti").select(*rows.columns)
-    missing, written = observed(missing, count=F.count("*"))
-    table.append(missing)
-    return written.get["count"]
+    return table.append(rows.join(table.read().select(*keys), list(keys), "left_anti").select(*rows.columns))
 
 
 def set_aside(rows: DataFrame, quarantine: str, keys: Sequence[str]) -> int:

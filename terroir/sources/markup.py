@@ -5,6 +5,7 @@ neither elements nor text inside scripts, styles and comments.
 """
 
 import re
+from collections import defaultdict
 from collections.abc import Iterable
 from dataclasses import dataclass
 from html import unescape
@@ -17,6 +18,8 @@ _MARKUP = re.compile(
     rf"|(/?[a-z][^\s/>]*+{_TAG_BODY})>?)",
     re.DOTALL | re.IGNORECASE | re.ASCII,
 )
+# Python refuses to read a number this long, and it names no character anyway.
+_OVERLONG_ENTITY = re.compile(r"&#[0-9]{100,};?")
 _TAG_NAME = re.compile(r"/?([^\s/]+)", re.ASCII)
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 
@@ -27,7 +30,12 @@ _BLOCKS = frozenset(
     "header hr html li main nav ol p pre section table td th tr ul".split()
 )
 # Elements whose end tag may be left out, by the start tag that then ends them.
-_ENDED_BY = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}}
+_ENDED_BY = dict.fromkeys(_BLOCKS, ("p",)) | {
+    "li": ("p", "li"),
+    **dict.fromkeys(("dd", "dt"), ("p", "dd", "dt")),
+    **dict.fromkeys(("td", "th"), ("p", "td", "th")),
+    "tr": ("p", "td", "th", "tr"),
+}
 
 
 @dataclass(slots=True)
@@ -47,28 +55,9 @@ class Page:
     """A page as two flat lists in document order: its elements, and the pieces of text between tags."""
 
     def __init__(self, html: str):
-        self.elements: list[Element] = []
-        self._open: list[Element] = []
-        parts = _MARKUP.split(html)
-        self._pieces = parts[::3]
-        markup = parts[2::3]
-        tags = {source: _read_tag(source) for source in set(markup) if source}
-        for piece, source in enumerate(markup, start=1):
-            if not source:
-                continue
-            tag, attributes, classes, is_empty = tags[source]
-            if source[0] == "/":
-                self._close((tag,), piece, across_blocks=tag in _BLOCKS)
-                continue
-            if tag in _BLOCKS:
-                self._close(("p",), piece)
-            if tag in _ENDED_BY:
-                self._close(_ENDED_BY[tag], piece)
-            element = Element(tag, attributes, classes, len(self.elements) + 1, piece)
-            self.elements.append(element)
-            self._open.append(element)
-            if is_empty:
-                self._close((tag,), piece)
+        parts = _MARKUP.split(_OVERLONG_ENTITY.sub("\N{REPLACEMENT CHARACTER}", html))
+        self._pieces: list[str] = parts[::3]
+        self.elements: list[Element] = _nest(parts[2::3])
 
     def inside(self, element: Element) -> list[Element]:
         """All descendants of an element."""
@@ -87,20 +76,6 @@ class Page:
     def _text_pieces(self, element: Element) -> Iterable[str]:
         return map(unescape, self._pieces[element.first_piece : element.end_piece])
 
-    def _close(self, tags: Iterable[str], piece: int, across_blocks: bool = False) -> None:
-        """End the innermost open element among `tags`, and any left open inside it."""
-        depth = len(self._open)
-        while depth:
-            depth -= 1
-            tag = self._open[depth].tag
-            if tag in tags:
-                while len(self._open) > depth:
-                    element = self._open.pop()
-                    element.end_child, element.end_piece = len(self.elements), piece
-                return
-            if tag in _BLOCKS and not across_blocks:
-                return
-
 
 def with_attribute(elements: list[Element], name: str, value: str) -> list[Element]:
     """The elements whose attribute `name` is exactly `value`."""
@@ -117,6 +92,40 @@ def first(elements: Iterable[Element]) -> Element | None:
     return next(iter(elements), None)
 
 
+def _nest(markup: list[str | None]) -> list[Element]:
+    """The elements that a page's tags open, each with its extent. Comments and scripts are given as None."""
+    tags = {source: _read_tag(source) for source in set(markup) if source}
+    elements, unclosed = [], []
+    # How deep the open elements of each tag, and the open blocks, lie; so no end tag needs a search.
+    depths, blocks = defaultdict(list), [-1]
+
+    def close(tag: str, piece: int, across_blocks: bool = False) -> None:
+        if depths[tag] and (across_blocks or depths[tag][-1] >= blocks[-1]):
+            for _ in range(len(unclosed) - depths[tag][-1]):
+                element = unclosed.pop()
+                element.end_child, element.end_piece = len(elements), piece
+                if depths[element.tag].pop() == blocks[-1]:
+                    blocks.pop()
+
+    for piece, source in enumerate(markup, start=1):
+        if not source:
+            continue
+        tag, attributes, classes, is_empty = tags[source]
+        if source[0] == "/":
+            close(tag, piece, tag in _BLOCKS)
+            continue
+        for ended in _ENDED_BY.get(tag, ()):
+            close(ended, piece)
+        elements.append(Element(tag, attributes, classes, len(elements) + 1, piece))
+        depths[tag].append(len(unclosed))
+        if tag in _BLOCKS:
+            blocks.append(len(unclosed))
+        unclosed.append(elements[-1])
+        if is_empty:
+            close(tag, piece)
+    return elements
+
+
 def _read_tag(source: str) -> tuple[str, dict[str, str], list[str], bool]:
     name = _TAG_NAME.match(source)
     attributes, bare = {}, ""

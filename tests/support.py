@@ -4,6 +4,7 @@ import csv
 import math
 from collections import defaultdict
 from datetime import UTC, datetime
+from itertools import repeat
 from pathlib import Path
 
 import duckdb
@@ -68,8 +69,8 @@ def run_duckdb(data_dir: str, statement: str) -> list[dict]:
         return pa.table(database.sql(statement)).to_pylist()
 
 
-def assert_same_rows(actual: DataFrame | list[dict], expected: list[dict]) -> None:
-    """The same columns and the same multiset of rows, floats being equal to nine digits."""
+def assert_same_rows(actual: DataFrame | list[dict], expected: list[dict], tolerance: float = 1e-9) -> None:
+    """The same columns and the same multiset of rows, floats being equal within a relative tolerance."""
     actual = records(actual) if isinstance(actual, DataFrame) else actual
     assert len(actual) == len(expected)
     if not actual:
@@ -78,12 +79,12 @@ def assert_same_rows(actual: DataFrame | list[dict], expected: list[dict]) -> No
     columns = sorted(actual[0], key=lambda name: any(isinstance(row[name], float) for row in actual))
     sides = (sorted(([row[name] for name in columns] for row in rows), key=_sort_key) for rows in (actual, expected))
     for got, wanted in zip(*sides, strict=True):
-        assert all(map(_same, got, wanted)), f"{columns}\ngot    {got}\nwanted {wanted}"
+        assert all(map(_same, got, wanted, repeat(tolerance))), f"{columns}\ngot    {got}\nwanted {wanted}"
 
 
-def _same(got, wanted) -> bool:
+def _same(got, wanted, tolerance: float) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
-        return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-9) or (math.isnan(got) and math.isnan(wanted))
+        return math.isclose(got, wanted, rel_tol=tolerance, abs_tol=1e-9) or (math.isnan(got) and math.isnan(wanted))
     return got == wanted and type(got) is type(wanted)
 
 
