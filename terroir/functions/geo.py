@@ -1,9 +1,11 @@
 """Positions and distances on the WGS-84 ellipsoid.
 
-A place is handled as a unit vector on the auxiliary sphere, of which the ellipsoid is a flattened
-copy. Vectors have no special case at the poles or the date line, and any path on the ellipsoid is
-between `POLAR_RADIUS` and `EQUATORIAL_RADIUS` times as long as on that sphere. That lets a spatial
-join prune with straight-line chords and still be exact about geodesic distance.
+A place is handled as a unit vector on the auxiliary sphere, of which the ellipsoid is a flattened copy.
+Vectors have no special case at the poles or the date line, and any path on the ellipsoid is between
+`POLAR_RADIUS` and `EQUATORIAL_RADIUS` times as long as on that sphere. That lets a spatial join prune with
+straight-line chords and still be exact about geodesic distance.
+
+A vector named `v` is the three columns `v_x`, `v_y` and `v_z`.
 """
 
 from pyspark.sql import Column
@@ -14,7 +16,6 @@ from terroir.functions import ColumnOrName, column
 EQUATORIAL_RADIUS = 6_378_137.0
 FLATTENING = 1 / 298.257223563
 POLAR_RADIUS = EQUATORIAL_RADIUS * (1 - FLATTENING)
-AXES = ("x", "y", "z")
 
 _ECCENTRICITY_SQUARED = FLATTENING * (2 - FLATTENING)
 
@@ -24,46 +25,38 @@ def is_on_earth(lat: ColumnOrName, lon: ColumnOrName) -> Column:
     return column(lat).between(-90, 90) & column(lon).between(-180, 180)
 
 
-def unit_vector(lat: str, lon: str) -> Column:
-    """The struct (x, y, z) for the named columns of degrees."""
-    reduced = f"atan2({1 - FLATTENING}D * sin(radians({lat})), cos(radians({lat})))"
-    return F.expr(
-        f"struct(cos({reduced}) * cos(radians({lon})) AS x, cos({reduced}) * sin(radians({lon})) AS y, "
-        f"sin({reduced}) AS z)"
-    )
-
-
-def on_surface(vector: str) -> Column:
-    """The unit vector in the direction of a named vector column."""
-    length = f"greatest(hypot({vector}.x, hypot({vector}.y, {vector}.z)), 1e-300)"
-    return F.expr("struct(" + ", ".join(f"{vector}.{axis} / {length} AS {axis}" for axis in AXES) + ")")
+def axes(vector: str) -> list[str]:
+    """The names of a vector's columns."""
+    return [f"{vector}_{axis}" for axis in "xyz"]
 
 
-def _squared_length(first: str, sign: str, second: str) -> str:
-    terms = [f"({first}.{axis} {sign} {second}.{axis})" for axis in AXES]
-    return "(" + " + ".join(f"{term} * {term}" for term in terms) + ")"
+def unit_vector(vector: str, lat: str = "lat", lon: str = "lon") -> dict[str, Column]:
+    """The columns of the unit vector for the named columns of degrees."""
+    reduced = F.expr(f"atan({1 - FLATTENING}D * tan(radians({lat})))")
+    around_axis, east = F.cos(reduced), F.radians(lon)
+    return dict(zip(axes(vector), [around_axis * F.cos(east), around_axis * F.sin(east), F.sin(reduced)], strict=True))
 
 
 def chord(first: str, second: str) -> Column:
-    """The straight-line distance between two named vector columns."""
-    return F.expr(f"sqrt{_squared_length(first, '-', second)}")
+    """The straight-line distance between two vectors."""
+    squares = [f"({a} - {b}) * ({a} - {b})" for a, b in zip(axes(first), axes(second), strict=True)]
+    return F.expr(f"sqrt({' + '.join(squares)})")
 
 
-def geodesic_distance(first: str, second: str) -> Column:
-    """Metres along the ellipsoid between two named unit-vector columns.
+def geodesic_distance(first: str, second: str, their_chord: str) -> Column:
+    """Metres along the ellipsoid between two unit vectors, given the name of the column with their `chord`.
 
-    This is Lambert's closed form with the flattening term kept under the square root, which makes it
-    exact for short lines. It is within one part in a billion up to 100 km and one in 100,000 up to
-    17,000 km; between antipodes the error can reach 0.2%. The result is rounded to micrometres so
-    that places which are equally far away compare equal.
+    This is Lambert's closed form with the flattening term kept under the square root, which makes it exact
+    for short lines. It is within one part in a billion up to 100 km and one in 100,000 up to 17,000 km;
+    between antipodes the error can reach 0.2%. The result is rounded to micrometres so that places which
+    are equally far away compare equal.
     """
-    apart, together = _squared_length(first, "-", second), _squared_length(first, "+", second)
-    angle = F.expr(f"2 * atan2(sqrt{apart}, sqrt{together})")
-    poleward = F.expr(f"pow({first}.z + {second}.z, 2) / greatest({together}, 1e-300)")
-    northward = F.expr(f"pow({first}.z - {second}.z, 2) / greatest({apart}, 1e-300)")
-    sine = F.sin(angle)
-    shortening = ((angle - sine) * poleward + (angle + sine) * northward) * (_ECCENTRICITY_SQUARED / 2)
-    return F.rint(F.sqrt(angle * (angle - shortening)) * (EQUATORIAL_RADIUS * 1e6)) / 1e6
+    angle, squared = f"(2 * asin(least({their_chord} / 2, 1)))", f"{their_chord} * {their_chord}"
+    poleward = f"least(pow({first}_z + {second}_z, 2) / greatest(4 - {squared}, 1e-12), 1)"
+    northward = f"pow({first}_z - {second}_z, 2) / greatest({squared}, 1e-300)"
+    shortening = f"(({angle} - sin{angle}) * {poleward} + ({angle} + sin{angle}) * {northward})"
+    metres = f"{EQUATORIAL_RADIUS}D * sqrt({angle} * ({angle} - {_ECCENTRICITY_SQUARED / 2}D * {shortening}))"
+    return F.expr(f"rint({metres} * 1e6) / 1e6")
 
 
 def distance_error(metres: Column) -> Column:

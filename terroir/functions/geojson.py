@@ -3,39 +3,39 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from terroir.functions import ColumnOrName
+from terroir.functions import ColumnOrName, column
 
-_NUMBER = r"(-?[0-9][0-9.E+-]*)"
+_NUMBER = r"\s*(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)\s*"
+_PAIR = rf"\[{_NUMBER},{_NUMBER}\]"
 _RINGS = "array<array<array<double>>>"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def _is_one_value(text: ColumnOrName) -> Column:
-    """Spark's JSON readers stop after the first value; inside brackets, anything after it is noticed."""
-    return F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+def _parsed_object(text: ColumnOrName, fields: str) -> Column:
+    """Spark's JSON reader stops after the first value; inside brackets, it notices anything that follows."""
+    return F.get(F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<struct<{fields}>>", _STRICT), 0)
 
 
 def centre_position(centre: ColumnOrName) -> Column:
-    """A centre as the array [lat, lon], or null if it has none of the four known forms.
+    """A centre as the array [lat, lon], whose elements are null unless it has one of four forms.
 
-    The forms are `{"coordinates": [[lat, lon]]}`, `{"coordinates": [lon, lat]}`, `[lat, lon]` and
-    `{"x": lon, "y": lat}`.
+    The forms are `{"coordinates": [[lat, lon]]}`, `{"coordinates": [lon, lat]}`, `{"x": lon, "y": lat}` and
+    `[lat, lon]`. The first three are rewritten as the last.
     """
-    value = F.try_parse_json(centre)
-    member = {name: F.to_json(F.try_variant_get(value, f"$.{name}", "variant")) for name in ("coordinates", "x", "y")}
-    flat_pair, nested_pair = rf"\A\[{_NUMBER},{_NUMBER}\]\z", rf"\A\[(\[{_NUMBER},{_NUMBER}\])\]\z"
-    lat_then_lon = F.coalesce(
-        F.regexp_replace(F.regexp_replace(member["coordinates"], flat_pair, "[$2,$1]"), nested_pair, "$1"),
-        F.concat(F.lit("["), member["y"], F.lit(","), member["x"], F.lit("]")),
-        F.to_json(value),
+    centre = column(centre)
+    coordinates = _parsed_object(centre, "coordinates: string")["coordinates"]
+    flattened = F.regexp_replace(F.regexp_replace(coordinates, rf"\A{_PAIR}\z", "[$2,$1]"), r"\A\[(\[.*\])\]\z", "$1")
+    members = F.translate(_parsed_object(centre, "y: double, x: double").cast("string"), "{}", "[]")
+    lat_then_lon = (
+        F.when(centre.rlike(r"\A\s*\["), centre).when(centre.rlike(r'"coordinates"\s*:\s*\['), flattened).otherwise(members)
     )
-    pair = F.regexp_extract(lat_then_lon, rf"\A\[({_NUMBER},{_NUMBER})\]\z", 1)
-    return F.when(_is_one_value(centre), F.split(pair, ",").try_cast("array<double>"))
+    pair = F.regexp_extract(lat_then_lon, rf"\A\s*\[({_NUMBER},{_NUMBER})\]\s*\z", 1)
+    return F.split(pair, ",").try_cast("array<double>")
 
 
 def polygons(shape: ColumnOrName) -> Column:
     """An outline as polygons of rings of [lat, lon]; null unless it is a valid Polygon or MultiPolygon."""
-    kind = F.when(_is_one_value(shape), F.get_json_object(shape, "$.type"))
-    single = F.from_json(shape, f"coordinates {_RINGS}", _STRICT)["coordinates"]
-    multiple = F.from_json(shape, f"coordinates array<{_RINGS}>", _STRICT)["coordinates"]
+    kind = _parsed_object(shape, "type: string")["type"]
+    single = _parsed_object(shape, f"coordinates: {_RINGS}")["coordinates"]
+    multiple = _parsed_object(shape, f"coordinates: array<{_RINGS}>")["coordinates"]
     return F.when(kind == "Polygon", F.array(single)).when(kind == "MultiPolygon", multiple)

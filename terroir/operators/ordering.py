@@ -1,40 +1,42 @@
 """Ranks, running totals and predecessors in groups of any size.
 
-A plain window sends each group to one task. Here the whole sort order, group keys first, is cut into
-slices at sampled rows. The window then runs per slice, and what a group carries from one slice into
-the next is computed from per-slice summaries. Only the first group of a slice can have begun earlier,
-so there is at most one carry per slice, whatever the data.
+A plain window sends each group to one task. Here all rows are lined up, group by group, and the line is cut
+into slices at sampled rows. The window then runs on each piece, that is on a group's rows in one slice, and
+what a group carries from piece to piece is computed from one summary row per piece. Only a slice's first
+and last group can reach beyond it, so there are at most two carries per slice, whatever the data.
 
-Everything stays one lazy plan. The input is evaluated for the sample, the summaries and the result,
-so it must be deterministic, and is best materialized if it is costly.
+Everything stays one lazy plan. The input is evaluated for the sample, the summaries and the result, so it
+must be deterministic, and is best materialized if it is costly.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from terroir.functions import ColumnOrName, column
+from terroir.operators.evaluation import computed_once
+
+Order = Sequence[ColumnOrName]
 
 _SLICES_PER_TASK = 8
 _MIN_SLICES = 128
 _COPIES_PER_CHUNK = 10_000
-_PIECE = ["_slice", "_group"]
-_WORKING_COLUMNS = [*_PIECE, "_place", "_carry"]
+_WORKING_COLUMNS = ["_place", "_slice", "_is_cut", "_piece", "_carry"]
 
 
-def top_per_group(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], k: int, rank: str = "rank"
-) -> DataFrame:
+def top_per_group(rows: DataFrame, keys: Sequence[str], order: Order, k: int, rank: str = "rank") -> DataFrame:
     """The first `k` rows of each group, numbered from 1.
 
     Spark applies the limit in every map task before the shuffle, so a hot group arrives already cut.
     """
-    position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn(rank, position).where(F.col(rank) <= k)
+    # Sorting is fastest when the first column tells most rows apart, which a level or a label does not.
+    group = Window.partitionBy("_group", *keys).orderBy(*order)
+    ranked = rows.withColumn("_group", F.xxhash64(*keys)).withColumn(rank, F.row_number().over(group))
+    return ranked.where(F.col(rank) <= k).drop("_group")
 
 
-def first_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
+def first_per_group(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
     """The first row of each group."""
     return top_per_group(rows, keys, order, 1, "_rank").drop("_rank")
 
@@ -44,12 +46,14 @@ def nulls_last(*values: ColumnOrName) -> list[Column]:
     return [part for value in values for part in (column(value).isNull(), column(value))]
 
 
-def numbered(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], name: str) -> DataFrame:
+def numbered(rows: DataFrame, keys: Sequence[str], order: Order, name: str) -> DataFrame:
     """Number each group's rows from 1 in an ascending `order` without ties. No keys make one group."""
-    return total_before(rows, keys, order, F.lit(1), name).withColumn(name, F.col(name) + 1)
+    counted = _with_totals(rows, keys, order, F.lit(1))
+    position = F.row_number().over(_piece(keys).orderBy(*order)) + F.zeroifnull("_carry.before")
+    return counted.withColumn(name, position).drop(*_WORKING_COLUMNS)
 
 
-def numbered_copies(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], name: str) -> DataFrame:
+def numbered_copies(rows: DataFrame, keys: Sequence[str], order: Order, name: str) -> DataFrame:
     """`numbered`, for tables in which a row may be repeated very many times.
 
     No cut can fall between identical rows. They travel as one row with a count, and are then dealt out in
@@ -60,78 +64,88 @@ def numbered_copies(rows: DataFrame, keys: Sequence[str], order: Sequence[Column
     last = F.col("_before") + F.col("_copies")
     chunks = placed.withColumn("_first", F.explode(F.sequence(F.col("_before") + 1, last, F.lit(_COPIES_PER_CHUNK))))
     positions = F.sequence("_first", F.least(last, F.col("_first") + (_COPIES_PER_CHUNK - 1)))
-    return chunks.repartition(_shuffle_tasks(rows), *keys, "_first").select(*rows.columns, F.explode(positions).alias(name))
-
-
-def total_before(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[ColumnOrName],
-    weight: ColumnOrName,
-    name: str,
-    group_total: str | None = None,
-) -> DataFrame:
-    """Add the sum of `weight` over the group's earlier rows and, if it is named, over the whole group."""
-    sliced = _sliced(rows, keys, order)
-    group = Window.partitionBy("_group")
-    earlier_slices = group.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    carry = F.struct(
-        F.sum("_weight").over(earlier_slices).alias("before"),
-        (F.sum("_weight").over(group) - F.col("_weight")).alias("elsewhere"),
-    )
-    carries = (
-        sliced.groupBy(*_PIECE)
-        .agg(F.sum(weight).alias("_weight"))
-        .select(*_PIECE, carry.alias("_carry"), F.count("*").over(group).alias("_pieces"))
-        .where("_pieces > 1")
-        .drop("_pieces")
-    )
-    piece = Window.partitionBy(*_PIECE)
-    earlier_rows = piece.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    totals = {name: F.zeroifnull(F.sum(weight).over(earlier_rows)) + F.zeroifnull("_carry.before")}
-    if group_total:
-        totals[group_total] = F.sum(weight).over(piece) + F.zeroifnull("_carry.elsewhere")
-    return _with_carries(sliced, carries).withColumns(totals).drop(*_WORKING_COLUMNS)
-
-
-def with_previous(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], fields: Sequence[str]
-) -> DataFrame:
+    dealt = chunks.repartition(_shuffle_tasks(rows), *keys, "_first")
+    return dealt.select(*rows.columns, F.explode(positions).alias(name))
+
+
+def total_before(rows: DataFrame, keys: Sequence[str], order: Order, weight: str, name: str) -> DataFrame:
+    """Add the sum of `weight` over the group's earlier rows."""
+    earlier = _piece(keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    total = F.zeroifnull(F.sum(weight).over(earlier)) + F.zeroifnull("_carry.before")
+    return _with_totals(rows, keys, order, weight).withColumn(name, total).drop(*_WORKING_COLUMNS)
+
+
+def rows_at(rows: DataFrame, keys: Sequence[str], order: Order, positions: Callable[[Column], list[Column]]) -> DataFrame:
+    """The rows at some `positions` of each group, given as a function of its size, with `position` and `size`.
+
+    The pieces of a large group that hold none of these positions are dropped before they are sorted.
+    """
+    before, own = F.col("_carry.before"), F.col("_carry.own")
+    holds_one = F.greatest(F.isnull("_carry"), *(at.between(before + 1, before + own) for at in positions(F.col("_carry.total"))))
+    placed = {
+        "position": F.row_number().over(_piece(keys).orderBy(*order)) + F.zeroifnull(before),
+        "size": F.coalesce("_carry.total", F.count("*").over(_piece(keys))),
+    }
+    ranked = _with_totals(rows, keys, order, F.lit(1)).where(holds_one).withColumns(placed)
+    return ranked.where(F.col("position").isin(positions(F.col("size")))).drop(*_WORKING_COLUMNS)
+
+
+def with_previous(rows: DataFrame, keys: Sequence[str], order: Order, fields: Sequence[str]) -> DataFrame:
     """Add the struct `previous` with `fields` of the row before in the group; null for the first row."""
-    sliced = _sliced(rows, keys, order)
-    values = F.struct(*fields)
-    carries = (
-        sliced.groupBy(*_PIECE)
-        .agg(F.max_by(values, "_place").alias("_last"))
-        .select(*_PIECE, F.lag("_last").over(Window.partitionBy("_group").orderBy("_slice")).alias("_carry"))
-        .where("_carry IS NOT NULL")
-    )
-    previous = F.coalesce(F.lag(values).over(Window.partitionBy(*_PIECE).orderBy(*order)), "_carry")
-    return _with_carries(sliced, carries).withColumn("previous", previous).drop(*_WORKING_COLUMNS)
+    sliced, values = _sliced(rows, keys, order), F.struct(*fields)
+    pieces = _by_piece(sliced, keys).agg(F.max_by(values, "_place").alias("last"))
+    carries = pieces.withColumn("_carry", F.lag("last").over(_pieces_of_group(keys)))
+    previous = F.coalesce(F.lag(values).over(_piece(keys).orderBy(*order)), "_carry")
+    return _with_carries(sliced, carries, keys).withColumn("previous", previous).drop(*_WORKING_COLUMNS)
 
 
 def _shuffle_tasks(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _sliced(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
-    """Add `_group`, the row's `_place` in the whole order, and the `_slice` that this place is in."""
+def _piece(keys: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy("_piece", *keys)
+
+
+def _by_piece(sliced: DataFrame, keys: Sequence[str]) -> GroupedData:
+    """The pieces of the groups that a cut falls in. All other groups are in one piece and carry nothing."""
+    return sliced.where("_is_cut").groupBy("_piece", F.col("_place.group").alias("_group"), "_slice", *keys)
+
+
+def _pieces_of_group(keys: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy("_group", *keys).orderBy("_slice")
+
+
+def _sliced(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
+    """Add each row's `_place` in the line, the `_slice` that holds this place, and a key for its `_piece`."""
     depth = (max(_MIN_SLICES, _SLICES_PER_TASK * _shuffle_tasks(rows)) - 1).bit_length()
-    place = F.struct(*(column(value).alias(f"_{i}") for i, value in enumerate([*keys, *order])))
+    ordered_by = [column(value).alias(f"by_{i}") for i, value in enumerate(order)]
+    place = F.struct(F.xxhash64(F.lit(0), *keys, *map(F.isnull, keys)).alias("group"), *ordered_by)
     # The rows with the least hashes are a sample that comes out the same on every retry.
-    sample = rows.select(place.alias("cut")).orderBy(F.xxhash64("cut"), "cut").limit(2**depth - 1)
-    cuts = sample.agg(F.sort_array(F.collect_list("cut"))).scalar()
-    # The generator keeps the search apart from the caller's expressions. It then always runs as generated
-    # code, where the cuts are shared by all rows instead of being copied into each.
-    searched = rows.withColumn("_place", F.explode(F.array(place))).withColumns({"_cuts": cuts, "_slice": F.lit(0)})
-    for bit in reversed(range(depth)):
-        step = 2**bit
-        searched = searched.withColumn(
-            "_slice", F.expr(f"_slice + IF(get(_cuts, _slice + {step - 1}) <= _place, {step}, 0)")
-        )
-    return searched.drop("_cuts").withColumn("_group", F.struct(*keys) if keys else F.lit(0))
-
-
-def _with_carries(sliced: DataFrame, carries: DataFrame) -> DataFrame:
-    """Only a slice's first and last group reach beyond it: at most two rows per slice are broadcast."""
-    return sliced.join(F.broadcast(carries), _PIECE, "left")
+    hashed = rows.select(F.xxhash64(place).alias("hash"), place.alias("cut"))
+    cuts = hashed.orderBy("hash", "cut").limit(2**depth - 1).agg(F.sort_array(F.collect_list("cut"))).scalar()
+
+    # Kept apart from the caller's expressions, the binary search always runs as generated code, where all
+    # rows share the cuts instead of each getting a copy.
+    searched = computed_once(rows, "_place", place).withColumns({"_cuts": cuts, "_slice": F.lit(0)})
+    for step in (2**bit for bit in reversed(range(depth))):
+        is_beyond = f"get(_cuts, _slice + {step - 1}) <= _place"
+        searched = searched.withColumn("_slice", F.expr(f"_slice + IF({is_beyond}, {step}, 0)"))
+    is_cut = F.expr("_place.group IN (get(_cuts, _slice - 1).group, get(_cuts, _slice).group)")
+    return computed_once(searched, "_is_cut", is_cut).drop("_cuts").withColumn("_piece", F.expr("_place.group ^ _slice"))
+
+
+def _with_totals(rows: DataFrame, keys: Sequence[str], order: Order, weight: ColumnOrName) -> DataFrame:
+    """Slice the rows. In a group that is cut, `_carry` has the weight `before`, `own` and in `total`."""
+    sliced, so_far = _sliced(rows, keys, order), _pieces_of_group(keys)
+    total = F.sum("own").over(so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    carry = F.struct((F.sum("own").over(so_far) - F.col("own")).alias("before"), "own", total.alias("total"))
+    pieces = _by_piece(sliced, keys).agg(F.sum(weight).alias("own"))
+    return _with_carries(sliced, pieces.withColumn("_carry", carry), keys)
+
+
+def _with_carries(sliced: DataFrame, carries: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Join the carries, which are broadcast: there are at most two per slice."""
+    whose = F.struct("_piece", *keys)
+    few = F.broadcast(carries.select(whose.alias("_whose"), "_carry"))
+    return sliced.withColumn("_whose", F.when(F.col("_is_cut"), whose)).join(few, "_whose", "left").drop("_whose")

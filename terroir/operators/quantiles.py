@@ -1,41 +1,32 @@
-"""Exact medians and quartiles that never gather a group's values in one task."""
+"""Exact medians and quartiles that never gather a group's values in one task.
 
-from collections.abc import Sequence
+The value must not be null. `unique` names a column that tells rows with equal values apart, so that even a
+value shared by a third of all rows is spread over many tasks.
+"""
+
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from terroir.functions import ColumnOrName, column
-from terroir.operators.ordering import total_before
-
-
-def ranked_values(rows: DataFrame, keys: Sequence[str], value: ColumnOrName) -> DataFrame:
-    """One row per group and distinct `value`, which must not be null.
-
-    `copies` is how often the value occurs, `below` how many of the group's values are smaller and
-    `size` how many the group has. Group the result by `keys` to apply the aggregates of this module.
-    """
-    counted = rows.groupBy(*keys, column(value).alias("value")).agg(F.count("*").alias("copies"))
-    # With `copies` in the order, the sample needs the same columns as the rest and shares their shuffle.
-    return total_before(counted, keys, ["value", "copies"], "copies", "below", group_total="size")
-
-
-def value_at(position: Column) -> Column:
-    """Aggregate: the value at a position of the sorted group, counting from 1."""
-    return F.max(F.when(F.col("below") < position, F.col("value")))
+from terroir.operators.ordering import rows_at
 
 
-def quantile(fraction: float) -> Column:
-    """Aggregate: the least value that at least `fraction` of the group does not exceed."""
-    return value_at(F.ceil(F.col("size") * fraction))
+def medians(rows: DataFrame, keys: Sequence[str], value: str, unique: str) -> DataFrame:
+    """Each group's `size` and `median`: its middle value, or the mean of the two middle values."""
+    middles = _values_at(rows, keys, value, unique, lambda size: {"low": F.ceil(size / 2), "high": F.floor(size / 2) + 1})
+    return middles.select(*keys, "size", (F.col("low") / 2 + F.col("high") / 2).alias("median"))
 
 
-def median() -> Column:
-    """Aggregate: the middle value, or the mean of the two middle values."""
-    middle = (F.col("size") + 1) / 2
-    return value_at(F.floor(middle)) / 2 + value_at(F.ceil(middle)) / 2
+def quartiles(rows: DataFrame, keys: Sequence[str], value: str, unique: str) -> DataFrame:
+    """Each group's `size`, `q1` and `q3`: the least values that a quarter, and three quarters, do not exceed."""
+    return _values_at(rows, keys, value, unique, lambda size: {"q1": F.ceil(size / 4), "q3": F.ceil(size * 3 / 4)})
 
 
-def medians(rows: DataFrame, keys: Sequence[str], value: ColumnOrName, count: str, name: str) -> DataFrame:
-    """Each group's number of values as `count` and their exact median as `name`."""
-    return ranked_values(rows, keys, value).groupBy(*keys).agg(F.sum("copies").alias(count), median().alias(name))
+def _values_at(
+    rows: DataFrame, keys: Sequence[str], value: str, unique: str, positions: Callable[[Column], dict[str, Column]]
+) -> DataFrame:
+    narrow = rows.select(*keys, value, F.xxhash64(unique).alias("_tie"))
+    picked = rows_at(narrow, keys, [value, "_tie"], lambda size: list(positions(size).values()))
+    wanted = positions(F.col("size")).items()
+    return picked.groupBy(*keys, "size").agg(*(F.max(F.when(F.col("position") == at, F.col(value))).alias(name) for name, at in wanted))

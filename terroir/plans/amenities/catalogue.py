@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from terroir.functions.codes import AREA
 from terroir.functions.geo import is_on_earth
 from terroir.functions.numbers import parse_decimal
+from terroir.operators.nearest import nearest_candidates
 from terroir.operators.ordering import nulls_last, numbered_copies
-from terroir.operators.spatial import nearest_candidates
-from terroir.plans.territory.hierarchy import at_every_level
+from terroir.plans.territory.hierarchy import at_every_level, commune_lineage
 
 # The first letter of a type code is its domain.
 ALL_DOMAINS, EDUCATION = "all", "C"
@@ -36,13 +36,15 @@ def in_display_order(amenities: DataFrame, types: DataFrame) -> DataFrame:
 def counts_by_area(amenities: DataFrame, areas: DataFrame) -> DataFrame:
     """Per area and domain: distinct amenities, their distinct types, and the communes that have any."""
     per_type = amenities.distinct().groupBy("code_commune", "typequ").count()
-    everything = F.lit(ALL_DOMAINS)
-    domains = F.when(F.col("typequ") != "", F.array(everything, F.substring("typequ", 1, 1))).otherwise(F.array(everything))
-    return at_every_level(per_type, areas).withColumn("domain", F.explode(domains)).groupBy(*AREA, "domain").agg(
-        F.sum("count").alias("amenities"),
-        F.count_distinct("typequ").alias("types"),
-        F.count_distinct("code_commune").alias("communes"),
-    )
+    everything, own = F.lit(ALL_DOMAINS), F.substring("typequ", 1, 1)
+    domains = F.when(own != "", F.array(everything, own)).otherwise(F.array(everything))
+    typed = per_type.withColumn("domain", F.explode(domains))
+    # Counting both distinct figures in one aggregate would triple the rows that are shuffled.
+    per_commune = typed.groupBy("code_commune", "domain").agg(F.sum("count").alias("count"))
+    lineage, key = commune_lineage(areas), [*AREA, "domain"]
+    totals = at_every_level(per_commune, lineage).groupBy(*key).agg(F.sum("count"), F.count("*"))
+    variety = at_every_level(typed, lineage).groupBy(*key).agg(F.count_distinct("typequ").alias("types"))
+    return totals.toDF(*key, "amenities", "communes").join(variety, key).select(*key, "amenities", "types", "communes")
 
 
 def distance_from_sales(

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from terroir.functions.dates import parse_mixed_date
 from terroir.functions.numbers import DECIMAL, parse_whole_number
 from terroir.functions.text import BLANK, trimmed
+from terroir.operators.evaluation import computed_once, spread
 from terroir.operators.ordering import first_per_group
 from terroir.sources.appendable import set_aside
-from terroir.sources.tables import spread
 from terroir.sources.text_files import BYTE_ORDER_MARK, CSV_DIALECT, in_reading_order, write_csv
 from terroir.workspace import materialize_measured
 
@@ -104,8 +104,7 @@ def _refuse_headers(records: DataFrame) -> None:
 def clean(records: DataFrame) -> DataFrame:
     """One typed row per data record. Short records are padded with nulls; unreadable values are null."""
     data = spread(records).where((F.col("record_text") != "") & ~is_header() & ~has_too_many_fields())
-    # Behind a generator, each record is split once and not again by each filter on the result.
-    fields = data.select("record_no", F.inline(F.array(F.from_csv("record_text", F.lit(_FIELDS_SCHEMA), _DIALECT))))
+    split = computed_once(data, "fields", F.from_csv("record_text", F.lit(_FIELDS_SCHEMA), _DIALECT))
     point = rf"\A{BLANK}*({DECIMAL}){BLANK}*,{BLANK}*({DECIMAL}){BLANK}*\z"
     typed = {
         "urgence": _flag("urgence"),
@@ -118,7 +117,7 @@ def clean(records: DataFrame) -> DataFrame:
         "lat": F.regexp_extract("osm_point", point, 1).try_cast("double"),
         "lon": F.regexp_extract("osm_point", point, 2).try_cast("double"),
     }
-    return fields.withColumns(typed).drop("osm_point")
+    return split.select("record_no", "fields.*").withColumns(typed).drop("osm_point")
 
 
 def export(records: DataFrame, output: str) -> tuple[DataFrame, FacilityReport]:

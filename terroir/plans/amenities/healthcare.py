@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from terroir.functions.geo import is_on_earth
+from terroir.operators.nearest import nearest_candidates
 from terroir.operators.ordering import first_per_group
-from terroir.operators.spatial import nearest_candidates
 from terroir.plans.territory.hierarchy import communes, located
 
 

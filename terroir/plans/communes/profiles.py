@@ -13,6 +13,7 @@ from terroir.plans.amenities.catalogue import DISPLAY_ORDER, geolocated, with_la
 from terroir.plans.crime.series import LATEST_YEAR, by_year
 from terroir.plans.crime.shares import area_shares
 from terroir.plans.territory.hierarchy import communes
+from terroir.workspace import materialize
 
 # The most entries of one list in one stored row.
 ENTRIES_PER_PART = 50_000
@@ -51,11 +52,15 @@ def build_profiles(
     offered = with_labels(geolocated(amenities), amenity_types).select(
         F.col("code_commune").alias("code"), *DISPLAY_ORDER, "lib_mod"
     )
-    sections = {"sales": sold, "amenities": offered, "crime": by_year(communes(offences)).drop("niveau")}
+    sections = {
+        "sales": _in_parts(sold, entries_per_part),
+        "amenities": _in_parts(offered, entries_per_part),
+        "crime": _in_parts(by_year(communes(offences)).drop("niveau"), entries_per_part, communes(offences)),
+    }
     shares = area_shares(communes(offences), year).withColumnRenamed("value", "crime_value").select("code", *_SHARE)
 
     heads = communes(areas).select("code", "libelle").join(shares, "code", "left")
-    profiles = heads.join(_lists(sections, entries_per_part), "code", "left").fillna(1, ["part"])
+    profiles = heads.join(_as_lists(sections), "code", "left").fillna(1, ["part"])
     return profiles.withColumns({name: F.coalesce(name, F.array()) for name in sections})
 
 
@@ -72,23 +77,30 @@ def summarise(profiles: DataFrame) -> DataFrame:
     return summary.select(*(name for name in summary.columns if name not in _SHARE), *_SHARE)
 
 
-def _lists(sections: dict[str, DataFrame], entries_per_part: int) -> DataFrame:
-    """One row per `code` and `part`, with each section's rows as a list sorted by their columns in turn."""
-    stacked = reduce(DataFrame.union, (rows.select("code", F.lit(name).alias("section")) for name, rows in sections.items()))
-    too_long = stacked.groupBy("code", "section").count().where(F.col("count") > entries_per_part)
-    long_sections = too_long.agg(F.collect_set("section")).first()[0]
-
-    entries, lists = [], []
-    for name, rows in sections.items():
-        fields = [field for field in rows.columns if field != "code"]
-        part = F.lit(1)
-        if name in long_sections:
-            rows = numbered_copies(rows, ["code"], nulls_last(*fields), "position")
-            part = F.ceil(F.col("position") / entries_per_part).cast("int")
-        entries.append(rows.select("code", part.alias("part"), F.struct(*fields).alias(name)))
-        lists.append(_sorted_list(name, fields).alias(name))
-    everything = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), entries)
-    return everything.groupBy("code", "part").agg(*lists)
+def _fields(entries: DataFrame) -> list[str]:
+    return [name for name in entries.columns if name not in ("code", "part")]
+
+
+def _in_parts(entries: DataFrame, entries_per_part: int, summed_from: DataFrame | None = None) -> DataFrame:
+    """Add each entry's `part`. Only the entries of communes that may need several parts are numbered.
+
+    Entries are never more than the rows that they are `summed_from`, which are cheaper to count.
+    """
+    large = (entries if summed_from is None else summed_from).groupBy("code").count().where(F.col("count") > entries_per_part)
+    if large.isEmpty():
+        return entries.withColumn("part", F.lit(1))
+    large = materialize(large)
+    placed = numbered_copies(entries.join(large, "code", "left_semi"), ["code"], nulls_last(*_fields(entries)), "n")
+    split = placed.withColumn("part", F.ceil(F.col("n") / entries_per_part).cast("int")).drop("n")
+    return entries.join(large, "code", "left_anti").withColumn("part", F.lit(1)).unionByName(split)
+
+
+def _as_lists(sections: dict[str, DataFrame]) -> DataFrame:
+    """One row per `code` and `part`, with each section's entries as a list sorted by their fields in turn."""
+    packed = [rows.select("code", "part", F.struct(*_fields(rows)).alias(name)) for name, rows in sections.items()]
+    stacked = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), packed)
+    lists = [_sorted_list(name, _fields(rows)).alias(name) for name, rows in sections.items()]
+    return stacked.groupBy("code", "part").agg(*lists)
 
 
 def _sorted_list(entry: str, fields: Sequence[str]) -> Column:

@@ -39,5 +39,5 @@ def share_colour(per_mille: str) -> Column:
 def legend(spark: SparkSession) -> DataFrame:
     """The map's legend: each band's bounds in thousandths, lower included, and its colour."""
     lower_bounds = [0, *(bound for bound, _ in BANDS[:-1])]
-    rows = [(lower, upper, colour) for lower, (upper, colour) in zip(lower_bounds, BANDS, strict=True)]
-    return spark.createDataFrame(rows, "from_pour_mille int, below_pour_mille int, color string")
+    rows = ", ".join(f"({lower}, {upper}, '{colour}')" for lower, (upper, colour) in zip(lower_bounds, BANDS, strict=True))
+    return spark.sql(f"VALUES {rows} AS legend(from_pour_mille, below_pour_mille, color)")

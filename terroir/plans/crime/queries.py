@@ -24,6 +24,11 @@ def crime_totals_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.totals_audit(read_table(spark, data_dir, "reputations"))
 
 
+def crime_level_total(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total the offences of each level and year, which every share of the map is taken from."""
+    return shares.level_totals(read_table(spark, data_dir, "reputations"))
+
+
 def crime_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every area with data its share of its level's offences and its colour, in every year."""
     return shares.area_shares(read_table(spark, data_dir, "reputations"))
@@ -46,6 +51,11 @@ def crime_choropleth(spark: SparkSession, data_dir: str, year: str = LATEST_YEAR
     return shares.choropleth(*read_tables(spark, data_dir, "maillage", "reputations"), year).withMetadata("color", legend)
 
 
+def crime_map_legend(spark: SparkSession, data_dir: str, year: str = LATEST_YEAR) -> DataFrame:
+    """Give each level's crime map its legend, with the areas and offences under every colour."""
+    return shares.band_counts(*read_tables(spark, data_dir, "maillage", "reputations"), year)
+
+
 def map_drilldown(spark: SparkSession, data_dir: str, year: str = LATEST_YEAR) -> DataFrame:
     """Precompute what the map shows on opening each region and département."""
     return shares.drilldown(*read_tables(spark, data_dir, "maillage", "reputations"), year)

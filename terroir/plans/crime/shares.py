@@ -7,13 +7,13 @@ always covers the whole level, including rows whose code is null or unknown.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from terroir.functions.codes import AREA, DEPARTEMENT, REGION, parent_id
+from terroir.functions.codes import AREA, parent_id
 from terroir.functions.text import non_empty, trimmed
 from terroir.operators.joins import lookup
 from terroir.operators.ordering import numbered
-from terroir.plans.crime.colours import share_colour
+from terroir.plans.crime.colours import legend, share_colour
 from terroir.plans.crime.series import LATEST_YEAR, stored_totals
-from terroir.plans.territory.hierarchy import at_level
+from terroir.plans.territory.hierarchy import at_level, numbered_children, openable
 
 _SHARE = ["ratio_pour_mille", "value_percentage", "color"]
 
@@ -64,16 +64,17 @@ def shares_for_codes(
 
 def drilldown(areas: DataFrame, offences: DataFrame, year: str = LATEST_YEAR) -> DataFrame:
     """What opening each region or département shows: its children in code order, or itself if it has none."""
-    parents = areas.where(F.col("niveau").isin(REGION, DEPARTEMENT)).selectExpr(
-        "id AS parent_id", "niveau AS parent_niveau", "code AS parent_code", *AREA, "libelle"
-    )
-    children = areas.select(parent_id("id", "niveau").alias("parent_id"), *AREA, "libelle")
-    opened = lookup(numbered(children, ["parent_id"], ["code"], "child_no"), parents.drop(*AREA, "libelle"), ["parent_id"])
-    childless = parents.join(children.select("parent_id").distinct(), "parent_id", "left_anti")
-    shown = opened.unionByName(childless.withColumn("child_no", F.lit(1)))
-    return coloured(shown, offences, year).select(
-        "parent_niveau", "parent_code", F.col("child_no").cast("int"), *AREA, "libelle", "value", *_SHARE
-    )
+    with_children = areas.select(parent_id("id", "niveau").alias("id")).distinct()
+    childless = openable(areas).join(with_children, "id", "left_anti")
+    shown = numbered_children(areas).union(childless.select(*AREA, F.lit(1), *AREA, "libelle"))
+    return coloured(shown, offences, year).drop("total_niveau")
+
+
+def band_counts(areas: DataFrame, offences: DataFrame, year: str = LATEST_YEAR) -> DataFrame:
+    """The legend of each level's map: every colour in use, its bounds, and the areas and offences it covers."""
+    painted = coloured(areas.select(*AREA), offences, year)
+    used = painted.groupBy("niveau", "color").agg(F.count("*").alias("areas"), F.sum("value").alias("offences"))
+    return lookup(used, legend(areas.sparkSession), ["color"], "left")
 
 
 def _with_share(rows: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """The crime queries in DuckDB SQL, for the tests to compare with."""
 
-from terroir.plans.sql import COLOUR, rounded_quotient, trimmed
+from terroir.plans.sql import BAND_BOUNDS, BAND_COLOURS, COLOUR, rounded_quotient, trimmed
 
 _SHARE = f"ratio_pour_mille, ratio_pour_mille / 10 AS value_percentage, {COLOUR} AS color"
 
@@ -98,3 +98,18 @@ WITH shown AS (
 SELECT shown.*, libelle, value, ratio_pour_mille, value_percentage, color
 FROM shown JOIN ({CRIME_CHOROPLETH_SQL}) USING (niveau, code)
 """
+
+CRIME_LEVEL_TOTAL_SQL = """
+SELECT niveau, annee, coalesce(sum(nombre), 0)::BIGINT AS total_niveau
+FROM reputations
+WHERE unite_de_compte = 'all' AND niveau IS NOT NULL AND annee IS NOT NULL
+GROUP BY ALL
+"""
+
+CRIME_MAP_LEGEND_SQL = f"""
+SELECT niveau, color, count(*) AS areas, sum(value)::BIGINT AS offences,
+       list_prepend(0, {BAND_BOUNDS})[list_position({BAND_COLOURS}, color)] AS from_pour_mille,
+       {BAND_BOUNDS}[list_position({BAND_COLOURS}, color)] AS below_pour_mille
+FROM ({CRIME_CHOROPLETH_SQL})
+GROUP BY niveau, color
+"""

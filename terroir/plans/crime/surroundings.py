@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from terroir.functions.numbers import nan_as_null
 from terroir.operators.joins import lookup
-from terroir.operators.spatial import proximity_clusters
+from terroir.operators.proximity import proximity_clusters
 from terroir.plans.crime.series import LATEST_YEAR, commune_offences, stored_totals
 from terroir.plans.territory.hierarchy import communes, located
 from terroir.plans.territory.neighbours import nearest_in_region
@@ -20,7 +20,7 @@ def rate_against_neighbours(areas: DataFrame, offences: DataFrame, year: str = L
         .groupBy("code")
         .agg(F.count("rate").cast("int").alias("rated_neighbours"), F.avg("rate").alias("neighbour_rate"))
     )
-    compared = located(communes(areas)).select("code").join(rates, "code", "left").join(around, "code", "left")
+    compared = lookup(located(communes(areas)).select("code"), rates, ["code"], "left").join(around, "code", "left")
     return compared.fillna(0, ["rated_neighbours"]).withColumn("relative_rate", F.try_divide("rate", "neighbour_rate"))
 
 

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from terroir.functions.codes import AREA
 from terroir.functions.numbers import is_positive
 from terroir.operators.joins import lookup
-from terroir.operators.quantiles import median, medians, quantile, ranked_values
-from terroir.operators.spatial import pairs_within
+from terroir.operators.proximity import pairs_within
+from terroir.operators.quantiles import medians, quartiles
 from terroir.plans.market.prices import sold_medians
-from terroir.plans.territory.hierarchy import at_every_level, communes, with_centres
+from terroir.plans.territory.hierarchy import at_every_level, commune_lineage, communes, with_centres
 from terroir.workspace import materialize, materialize_measured
 
 # The word in a title that marks a rental, whose price is a rent.
@@ -29,36 +29,28 @@ def _priced_in_communes(listings: DataFrame) -> DataFrame:
 
 def asking_medians(listings: DataFrame) -> DataFrame:
     """Each `code_commune` with its number of priced `listings` and their exact median, `asking_m2`."""
-    return medians(_priced_in_communes(listings), ["code_commune"], "prix_m2", "listings", "asking_m2")
+    priced = _priced_in_communes(listings)
+    return medians(priced, ["code_commune"], "prix_m2", "annonce_id").toDF("code_commune", "listings", "asking_m2")
 
 
 def price_stats(listings: DataFrame, areas: DataFrame) -> DataFrame:
     """Minimum, mean, exact median and maximum for every area, each level from its own listings."""
-    return (
-        ranked_values(at_every_level(listings.where(is_priced()), areas), AREA, "prix_m2")
-        .groupBy(*AREA)
-        .agg(
-            F.sum("copies").alias("listings"),
-            F.min("value").alias("min_prix_m2"),
-            (F.sum(F.col("value") * F.col("copies")) / F.sum("copies")).alias("mean_prix_m2"),
-            median().alias("median_prix_m2"),
-            F.max("value").alias("max_prix_m2"),
-        )
+    placed = at_every_level(listings.where(is_priced()), commune_lineage(areas))
+    extremes = placed.groupBy(*AREA).agg(
+        F.min("prix_m2").alias("min"), F.avg("prix_m2").alias("mean"), F.max("prix_m2").alias("max")
     )
+    figures = [F.col(name).alias(f"{name}_prix_m2") for name in ("min", "mean", "median", "max")]
+    stats = medians(placed, AREA, "prix_m2", "annonce_id").join(extremes, AREA)
+    return stats.select(*AREA, F.col("size").alias("listings"), *figures)
 
 
 def outliers(listings: DataFrame, min_listings: int = 10, fence: float = 1.5) -> DataFrame:
     """The listings more than `fence` interquartile ranges outside the quartiles of their commune."""
     priced = _priced_in_communes(listings)
-    quartiles = (
-        ranked_values(priced, ["code_commune"], "prix_m2")
-        .where(F.col("size") >= min_listings)
-        .groupBy("code_commune")
-        .agg(quantile(0.25).alias("q1"), quantile(0.75).alias("q3"))
-    )
+    usual = quartiles(priced, ["code_commune"], "prix_m2", "annonce_id").where(F.col("size") >= min_listings)
     price, margin = F.col("prix_m2"), (F.col("q3") - F.col("q1")) * fence
     side = F.when(price < F.col("q1") - margin, "low").when(price > F.col("q3") + margin, "high")
-    flagged = lookup(priced, quartiles, ["code_commune"]).withColumn("side", side).where(F.col("side").isNotNull())
+    flagged = lookup(priced, usual, ["code_commune"]).withColumn("side", side).where(F.col("side").isNotNull())
     return flagged.select("annonce_id", "code_commune", "prix_m2", "q1", "q3", "side")
 
 

@@ -27,7 +27,7 @@ _SIZE_BANDS_PER_DOUBLING = 2
 
 _EFFECT_KEYS = {"home_effect": ["kind", "size_band"], "commune_effect": ["code_commune"]}
 _PART_SCHEMAS = {
-    "medians": "scope string, median_m2 double",
+    "medians": "scope string, median double",
     "home_effect": "kind string, size_band bigint, home_effect double",
     "commune_effect": "code_commune string, commune_effect double",
 }
@@ -61,7 +61,7 @@ class PriceModel:
         """Learn from priced listings and save the model in a new folder."""
         model = cls(listings.sparkSession, path)
         scoped = listings.withColumn("scope", departement_and_overall("code_commune"))
-        medians(scoped, ["scope"], "prix_m2", "listings", "median_m2").write.parquet(f"{path}/medians")
+        medians(scoped, ["scope"], "prix_m2", "annonce_id").write.parquet(f"{path}/medians")
 
         fitted = model._with_median(listings)
         residual = F.greatest(F.least(F.log("prix_m2") - F.col("log_m2"), F.lit(_LARGEST_RESIDUAL)), F.lit(-_LARGEST_RESIDUAL))
@@ -86,7 +86,7 @@ class PriceModel:
         return self.spark.read.schema(_PART_SCHEMAS[name]).parquet(f"{self.path}/{name}")
 
     def _overall_median(self) -> Column:
-        return self._part("medians").where(F.col("scope") == OVERALL).select("median_m2").scalar()
+        return self._part("medians").where(F.col("scope") == OVERALL).select("median").scalar()
 
     def _with_median(self, listings: DataFrame) -> DataFrame:
         features = {
@@ -95,7 +95,7 @@ class PriceModel:
             "size_band": F.floor(F.log2("surface") * _SIZE_BANDS_PER_DOUBLING),
         }
         placed = lookup(listings.withColumns(features), self._part("medians"), ["scope"], "left")
-        return placed.withColumn("log_m2", F.zeroifnull(F.log(F.coalesce("median_m2", self._overall_median()))))
+        return placed.withColumn("log_m2", F.zeroifnull(F.log(F.coalesce("median", self._overall_median()))))
 
     def _with_effect(self, fitted: DataFrame, effect: str) -> DataFrame:
         joined = lookup(fitted, self._part(effect), _EFFECT_KEYS[effect], "left")

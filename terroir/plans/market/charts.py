@@ -96,7 +96,7 @@ def tax_amounts(tax: DataFrame) -> DataFrame:
     return usable.select(*AREA, "exercice", "somme").distinct()
 
 
-def tax_series(tax: DataFrame) -> DataFrame:
+def yearly_tax(tax: DataFrame) -> DataFrame:
     """Each area's mean tax amount per fiscal year, exact in cents and then rounded to whole euros."""
     cents = F.col("somme").try_cast(MONEY)
     return tax_amounts(tax).groupBy(*AREA, "exercice").agg(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from terroir.functions.codes import AREA
 from terroir.functions.numbers import MONEY
-from terroir.plans.territory.hierarchy import at_every_level, commune_codes
+from terroir.plans.territory.hierarchy import at_every_level, commune_lineage
 from terroir.sources.versioned import VersionedTable
 from terroir.workspace import materialize_measured
 
@@ -26,18 +26,18 @@ def named_like(raw_sales: DataFrame, text: str) -> DataFrame:
     return raw_sales.where(F.col("nom_commune").contains(text))
 
 
-def daily_facts(raw_sales: DataFrame, areas: DataFrame) -> DataFrame:
+def daily_facts(raw_sales: DataFrame, lineage: DataFrame) -> DataFrame:
     """Sum the lots per area, day and kind. A sale that spans communes counts once in the areas above them."""
-    return at_every_level(raw_sales.distinct(), areas).groupBy(*FACT_KEY).agg(
+    return at_every_level(raw_sales.distinct(), lineage).groupBy(*FACT_KEY).agg(
         F.zeroifnull(F.sum("valeur_fonciere")).cast(MONEY).alias("somme_valeur_fonciere"),
         F.count("*").alias("lots"),
         F.count_distinct("id_mutation").alias("mutations"),
     )
 
 
-def unplaced_lots(raw_sales: DataFrame, areas: DataFrame) -> DataFrame:
+def unplaced_lots(raw_sales: DataFrame, lineage: DataFrame) -> DataFrame:
     """The lots that `daily_facts` leaves out, because their code is not that of a known commune."""
-    return raw_sales.join(commune_codes(areas), "code_commune", "left_anti").select(*raw_sales.columns).distinct()
+    return raw_sales.join(lineage, "code_commune", "left_anti").select(*raw_sales.columns).distinct()
 
 
 def write_facts(facts: DataFrame, path: str) -> None:
@@ -58,7 +58,8 @@ def apply_delivery(table: VersionedTable, raw_sales: DataFrame, areas: DataFrame
     applied again or overlaps another. Lots of unknown communes wait for a delivery that can place them.
     Each row's `action` tells what the latest delivery did to it: `inserted`, `updated` or `kept`.
     """
-    placed = raw_sales.join(commune_codes(areas), "code_commune", "left_semi")
+    lineage = commune_lineage(areas)
+    placed = raw_sales.join(lineage, "code_commune", "left_semi")
     lots = placed.select(
         _fingerprint(raw_sales.columns).alias("fingerprint"),
         "code_commune",
@@ -69,7 +70,7 @@ def apply_delivery(table: VersionedTable, raw_sales: DataFrame, areas: DataFrame
     unseen = lots.join(table.receipts(_RECEIPT_SCHEMA), "fingerprint", "left_anti")
     unseen, found = materialize_measured(unseen, lots=F.count("*"))
     if found["lots"] or not table.versions():
-        table.publish(_merged(table.read(), at_every_level(unseen, areas)), receipts=unseen.select("fingerprint"))
+        table.publish(_merged(table.read(), at_every_level(unseen, lineage)), receipts=unseen.select("fingerprint"))
     return found["lots"]
 
 

@@ -5,31 +5,33 @@ from pyspark.sql import functions as F
 
 from terroir.functions.codes import AREA, departement_and_overall
 from terroir.operators.quantiles import medians
-from terroir.plans.territory.hierarchy import at_every_level
+from terroir.plans.territory.hierarchy import at_every_level, commune_lineage
+from terroir.workspace import materialize
 
 HOME_TYPES = ("Maison", "Appartement")
 DECILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
 
 
 def home_lots(raw_sales: DataFrame) -> DataFrame:
-    """The distinct lots that are a house or flat with a price and a surface, with their `price_m2`."""
+    """The distinct lots that are a house or flat with a price and a surface, with `price_m2` and a `lot` hash."""
     price, surface = F.col("valeur_fonciere"), F.col("surface_bati")
     homes = raw_sales.where(F.col("type_local").isin(*HOME_TYPES) & (price > 0) & (surface > 0))
-    return homes.distinct().withColumn("price_m2", price.cast("double") / surface)
+    return homes.distinct().withColumns({"price_m2": price.cast("double") / surface, "lot": F.xxhash64(*homes.columns)})
 
 
 def sold_medians(raw_sales: DataFrame) -> DataFrame:
     """Each `code_commune` with its number of home `lots` and their exact median price, `sold_m2`."""
-    lots = home_lots(raw_sales.where(F.col("code_commune").isNotNull()))
-    return medians(lots, ["code_commune"], "price_m2", "lots", "sold_m2")
+    lots = materialize(home_lots(raw_sales).dropna(subset=["code_commune"]).select("code_commune", "price_m2", "lot"))
+    return medians(lots, ["code_commune"], "price_m2", "lot").toDF("code_commune", "lots", "sold_m2")
 
 
 def quarterly_trend(raw_sales: DataFrame, areas: DataFrame) -> DataFrame:
     """The exact median price per area, type of home and quarter, against the same quarter a year before."""
-    lots = home_lots(raw_sales.where(F.col("date_mutation").isNotNull()))
-    lots = lots.select("code_commune", "type_local", F.trunc("date_mutation", "quarter").alias("quarter"), "price_m2")
+    lots = home_lots(raw_sales).dropna(subset=["date_mutation"]).withColumn("quarter", F.trunc("date_mutation", "quarter"))
+    lots = materialize(lots.select("code_commune", "type_local", "quarter", "price_m2", "lot"))
+    placed = at_every_level(lots, commune_lineage(areas))
     series = [*AREA, "type_local"]
-    quarters = medians(at_every_level(lots, areas), [*series, "quarter"], "price_m2", "lots", "median_m2")
+    quarters = medians(placed, [*series, "quarter"], "price_m2", "lot").toDF(*series, "quarter", "lots", "median_m2")
     year_before = Window.partitionBy(*series, F.month("quarter")).orderBy(F.year("quarter")).rangeBetween(-1, -1)
     return quarters.withColumn("year_ratio", F.col("median_m2") / F.max("median_m2").over(year_before))
 

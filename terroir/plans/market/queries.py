@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from terroir.plans.market import charts, facts, prices
+from terroir.plans.territory.hierarchy import commune_lineage
 from terroir.sources.tables import read_table, read_tables
 from terroir.workspace import fresh_folder
 
@@ -33,9 +34,14 @@ def sales_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return charts.headline_figures(*read_tables(spark, data_dir, "fonciers", "maillage"))
 
 
+def tax_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every area's distinct property-tax amounts per fiscal year."""
+    return charts.tax_amounts(read_table(spark, data_dir, "taxe_fonciers"))
+
+
 def tax_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build every area's property-tax series."""
-    return charts.tax_series(read_table(spark, data_dir, "taxe_fonciers"))
+    """Average every area's distinct property-tax amounts per fiscal year."""
+    return charts.yearly_tax(read_table(spark, data_dir, "taxe_fonciers"))
 
 
 def market_year_panel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,9 +61,10 @@ def sales_rollup_levels(spark: SparkSession, data_dir: str, output: str | None =
     """
     output = output or fresh_folder(spark, "sales-rollup")
     raw_sales, areas = read_tables(spark, data_dir, "valeurs_foncieres", "maillage")
-    daily = facts.daily_facts(raw_sales, areas)
+    lineage = commune_lineage(areas)
+    daily = facts.daily_facts(raw_sales, lineage)
     facts.write_facts(daily, f"{output}/facts")
-    facts.unplaced_lots(raw_sales, areas).write.parquet(f"{output}/quarantine")
+    facts.unplaced_lots(raw_sales, lineage).write.parquet(f"{output}/quarantine")
     return spark.read.schema(daily.schema).parquet(f"{output}/facts").select(*daily.columns)
 
 

@@ -46,6 +46,10 @@ FROM maillage LEFT JOIN bounded USING (niveau, code)
 GROUP BY ALL
 """
 
+TAX_SERIES_SQL = f"""
+SELECT * FROM {TAX_AMOUNTS}
+"""
+
 TAX_BY_YEAR_SQL = f"""
 SELECT niveau, code, exercice, count(*) AS amounts, min(somme) AS min_somme, max(somme) AS max_somme,
        {rounded_quotient("sum(somme::VARCHAR::DECIMAL(28, 2)) * 100", "100 * count(*)")} AS value

@@ -8,10 +8,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terroir.functions.text import STOP_WORDS, tokens
+from terroir.operators.evaluation import spread
 from terroir.operators.models import ModelFactory
-from terroir.plans.reviews import chain, classifier, extraction, keyword_models, ratings, sentiment, store, terms, themes
+from terroir.plans.reviews import (
+    chain,
+    classifier,
+    extraction,
+    keyword_models,
+    ratings,
+    sentiment,
+    store,
+    terms,
+    themes,
+)
 from terroir.plans.reviews.store import ALL_INDICES, CURRENT_INDEX, DOCUMENT_KEY
-from terroir.sources.tables import read_table, spread
+from terroir.sources.tables import read_table
 from terroir.sources.versioned import VersionedTable
 from terroir.workspace import fresh_folder
 

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from terroir.functions.text import STOP_WORDS, tokens
+from terroir.operators.evaluation import spread
 from terroir.plans.reviews.store import from_latest_index
 from terroir.sources.appendable import empty_table
-from terroir.sources.tables import spread
 from terroir.workspace import materialize_measured
 
 MIX_SCHEMA = "code_commune string, topic int, topic_terms string, reviews bigint, share double"
@@ -21,7 +21,8 @@ VOCABULARY_SIZE = 20_000
 # A word says nothing about a theme if it is in very few reviews, or in most of them.
 _MIN_REVIEWS, _MAX_SHARE = 5, 0.6
 _TERMS_PER_THEME = 6
-_PASSES = 10
+# Training is online: each step learns from a random batch, and together the steps read about all reviews.
+_STEPS, _SMALLEST_BATCH = 12, 3_000
 
 
 def theme_mix(documents: DataFrame, themes: int = 6, stop_words: Sequence[str] | None = None, seed: int = 1) -> DataFrame:
@@ -40,8 +41,8 @@ def theme_mix(documents: DataFrame, themes: int = 6, stop_words: Sequence[str] |
 
     counter = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="features")
     bags = counter.transform(spread(texts))
-    # Every pass sees every review, so each may move the model most of the way.
-    model = LDA(k=themes, maxIter=_PASSES, subsamplingRate=1.0, learningOffset=1e-3, learningDecay=0.01, seed=seed).fit(bags)
+    batch_share = min(max(1 / _STEPS, _SMALLEST_BATCH / found["reviews"]), 1.0)
+    model = LDA(k=themes, maxIter=_STEPS, subsamplingRate=batch_share, learningOffset=1.0, seed=seed).fit(bags)
     names = F.lit(_theme_names(model.topicsMatrix().toArray(), vocabulary))
     return (
         model.transform(bags.dropna(subset=["code_commune"]))

@@ -15,12 +15,13 @@ IS_PRICED = "(isfinite(prix_m2) AND prix_m2 > 0 AND NOT contains(lower(coalesce(
 IS_PAGE = "(body IS NOT NULL AND ends_with(object_key, '.html'))"
 PAGE_CODE = "split_part(split_part(object_key, '/', -1), '_', 1)"
 
-COLOUR = """CASE WHEN ratio_pour_mille = 0 THEN '#FFFFFF' ELSE
-    ['#E8F5E8', '#C8E6C9', '#A5D6A7', '#81C784', '#FFE082', '#FFCC02', '#FF9800', '#F57C00', '#F4511E', '#F44336',
-     '#D32F2F', '#B71C1C', '#880E4F', '#6A1B9A', '#4A148C', '#311B92', '#1A237E', '#0D47A1', '#01579B', '#006064',
-     '#9E9E9E'][1 + len(list_filter(
-        [3, 5, 7, 9, 14, 18, 25, 50, 75, 100, 150, 200, 300, 400, 500, 1000, 2000, 3000, 5000, 10000],
-        lambda bound: bound <= ratio_pour_mille))] END"""
+# The colour scale of the crime map: the bands' upper bounds in thousandths, and their colours.
+BAND_BOUNDS = "[3, 5, 7, 9, 14, 18, 25, 50, 75, 100, 150, 200, 300, 400, 500, 1000, 2000, 3000, 5000, 10000]"
+BAND_COLOURS = """[
+    '#E8F5E8', '#C8E6C9', '#A5D6A7', '#81C784', '#FFE082', '#FFCC02', '#FF9800', '#F57C00', '#F4511E', '#F44336',
+    '#D32F2F', '#B71C1C', '#880E4F', '#6A1B9A', '#4A148C', '#311B92', '#1A237E', '#0D47A1', '#01579B', '#006064']"""
+COLOUR = f"""CASE WHEN ratio_pour_mille = 0 THEN '#FFFFFF' WHEN ratio_pour_mille >= 10000 THEN '#9E9E9E'
+    ELSE {BAND_COLOURS}[1 + len(list_filter({BAND_BOUNDS}, lambda bound: bound <= ratio_pour_mille))] END"""
 
 HOME_LOTS = """(
     SELECT DISTINCT *, valeur_fonciere::DOUBLE / surface_bati AS price_m2

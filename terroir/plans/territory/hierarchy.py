@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from terroir.functions.codes import (
     AREA,
     COMMUNE,
+    DEPARTEMENT,
     REGION,
     check_level,
     departement_id,
@@ -19,6 +20,10 @@ from terroir.functions.codes import (
 from terroir.functions.geo import is_on_earth
 from terroir.functions.geojson import centre_position
 from terroir.functions.text import non_empty, trimmed
+from terroir.operators.evaluation import computed_once
+from terroir.operators.joins import lookup
+from terroir.operators.ordering import numbered
+from terroir.workspace import materialize
 
 _DETAILS = ["libelle", "shape", "centre"]
 
@@ -33,6 +38,11 @@ def communes(areas: DataFrame) -> DataFrame:
     return at_level(areas, COMMUNE)
 
 
+def openable(areas: DataFrame) -> DataFrame:
+    """The regions and départements, which can have children."""
+    return areas.where(F.col("niveau").isin(REGION, DEPARTEMENT))
+
+
 def list_level(areas: DataFrame, level: str, limit: int = 0) -> DataFrame:
     """One level in code order. The limit applies only if it is positive."""
     return _in_code_order(at_level(areas, level), limit)
@@ -44,6 +54,14 @@ def list_children(areas: DataFrame, level: str, code: str, limit: int = 0) -> Da
     return _in_code_order(areas.join(parent, parent_id("id", "niveau") == F.col("parent_id"), "left_semi"), limit)
 
 
+def numbered_children(areas: DataFrame) -> DataFrame:
+    """Every area that has a parent, with `parent_niveau`, `parent_code` and its `child_no` in code order."""
+    children = areas.select(parent_id("id", "niveau").alias("parent_id"), *AREA, "libelle")
+    parents = openable(areas).selectExpr("id AS parent_id", "niveau AS parent_niveau", "code AS parent_code")
+    placed = lookup(numbered(children, ["parent_id"], ["code"], "child_no"), parents, ["parent_id"])
+    return placed.select("parent_niveau", "parent_code", F.col("child_no").cast("int"), *AREA, "libelle")
+
+
 def _in_code_order(areas: DataFrame, limit: int) -> DataFrame:
     ordered = areas.orderBy("code")
     return ordered.limit(limit) if limit > 0 else ordered
@@ -51,8 +69,7 @@ def _in_code_order(areas: DataFrame, limit: int) -> DataFrame:
 
 def with_centres(areas: DataFrame) -> DataFrame:
     """Add `lat` and `lon`, both null where the centre is unreadable or out of range."""
-    # Behind a generator, the JSON is parsed once per area and not again by each filter on the result.
-    parsed = areas.withColumn("_centre", F.explode(F.array(centre_position("centre"))))
+    parsed = computed_once(areas, "_centre", centre_position("centre"))
     lat, lon = F.get("_centre", 0), F.get("_centre", 1)
     readable = is_on_earth(lat, lon)
     return parsed.withColumns({"lat": F.when(readable, lat), "lon": F.when(readable, lon)}).drop("_centre")
@@ -83,18 +100,21 @@ def with_ancestor_codes(rows: DataFrame, areas: DataFrame) -> DataFrame:
     )
 
 
-def commune_codes(areas: DataFrame) -> DataFrame:
-    """The known communes, as `code_commune`."""
-    return communes(areas).select(F.col("code").alias("code_commune"))
+def commune_lineage(areas: DataFrame) -> DataFrame:
+    """Each known commune as (`code_commune`, `departement_code`, `region_code`).
 
+    The table is written out so that Spark knows its true size. Joins then broadcast it while it is small,
+    without shuffling the facts, and fall back to a shuffle with skew splitting when it is not.
+    """
+    lineage = with_ancestor_codes(communes(areas), areas)
+    return materialize(lineage.select(F.col("code").alias("code_commune"), "departement_code", "region_code"))
 
-def at_every_level(facts: DataFrame, areas: DataFrame) -> DataFrame:
+
+def at_every_level(facts: DataFrame, lineage: DataFrame) -> DataFrame:
     """Repeat each fact under the `niveau` and `code` of its commune, département and region.
 
-    Facts whose `code_commune` is not a known commune are dropped, and a missing ancestor gets none.
+    Facts whose `code_commune` is not in the `commune_lineage` are dropped, and a missing ancestor gets none.
     """
-    lineage = with_ancestor_codes(communes(areas), areas)
-    lineage = lineage.select(F.col("code").alias("code_commune"), "departement_code", "region_code")
     levels = each_area(commune="code_commune", departement="departement_code", region="region_code")
     return facts.join(lineage, "code_commune").select(*facts.columns, levels).where(F.col("code").isNotNull())
 

@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from terroir.functions.codes import AREA, region_id
+from terroir.operators.nearest import nearest_candidates
 from terroir.operators.ordering import top_per_group
-from terroir.operators.spatial import nearest_candidates, pairs_within
+from terroir.operators.proximity import pairs_within
 from terroir.plans.territory.hierarchy import communes, located
 
 _COLUMNS = [*AREA, "rank", "neighbour_code", "neighbour_libelle", "distance_m"]

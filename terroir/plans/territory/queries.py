@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from terroir.functions.codes import COMMUNE
 from terroir.functions.text import trimmed
+from terroir.operators.evaluation import spread
 from terroir.plans.territory import drawing, hierarchy, neighbours, search
 from terroir.plans.territory.drawing import Viewport
-from terroir.sources.tables import read_table, read_tables, spread
+from terroir.sources.tables import read_table, read_tables
 from terroir.workspace import fresh_folder
 
 VIEWPORTS = (Viewport("country", 41.0, 51.5, -5.0, 10.0), Viewport("town", 46.47, 46.6, 2.4, 2.58))
@@ -29,6 +30,16 @@ def area_lookup(spark: SparkSession, data_dir: str, level: str = COMMUNE) -> Dat
     return hierarchy.look_up_codes(cities.select("line_no", "code"), areas, level)
 
 
+def areas_at_level(spark: SparkSession, data_dir: str, level: str = COMMUNE, limit: int = 0) -> DataFrame:
+    """List one level's areas with their outlines in code order; all of them unless `limit` is positive."""
+    return hierarchy.list_level(read_table(spark, data_dir, "maillage"), level, limit)
+
+
+def area_children(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the départements of every region and the communes of every département, in code order."""
+    return hierarchy.numbered_children(read_table(spark, data_dir, "maillage"))
+
+
 def area_breadcrumb(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every area its trail: region, département, then the area itself."""
     return hierarchy.breadcrumbs(read_table(spark, data_dir, "maillage"))

@@ -41,6 +41,17 @@ FROM (SELECT line_no, nullif({trimmed("code")}, '') AS code FROM villes) v
 LEFT JOIN maillage m ON m.code = v.code AND m.niveau = 'commune'
 """
 
+AREAS_AT_LEVEL_SQL = """
+SELECT id, code, niveau, libelle, shape, centre FROM maillage WHERE niveau = 'commune' ORDER BY code
+"""
+
+AREA_CHILDREN_SQL = """
+SELECT p.niveau AS parent_niveau, p.code AS parent_code,
+       row_number() OVER (PARTITION BY p.id ORDER BY c.code)::INT AS child_no, c.niveau, c.code, c.libelle
+FROM maillage p
+JOIN maillage c ON p.id = rpad(left(c.id, CASE c.niveau WHEN 'commune' THEN 4 WHEN 'departement' THEN 2 END), 9, '0')
+"""
+
 AREA_BREADCRUMB_SQL = """
 WITH steps AS (
     SELECT niveau, code, step_id, min(depth) AS depth

@@ -14,9 +14,9 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, StructType
 
 from terroir.functions.text import decode_utf8
+from terroir.operators.evaluation import spread
 from terroir.sources import folders
 from terroir.sources.markup import Page
-from terroir.sources.tables import spread
 
 log = logging.getLogger(__name__)
 

@@ -37,9 +37,6 @@ SCHEMAS = {
     "villes": "line_no bigint, libelle string, url string, code string",
 }
 
-# Spark's default for the least that it reads in one task.
-_SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan a table under its declared schema, so that no file is opened to infer one."""
@@ -60,17 +57,3 @@ def stream_table(
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The file source insists that a plain path is a folder; a pattern may match a single file too.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
-
-
-def spread(rows: DataFrame) -> DataFrame:
-    """Give every core some rows ahead of costly per-row work.
-
-    Only input that Spark knows to be too small to fill a split per core is shuffled. Anything larger
-    is parallel already and stays where it is scanned.
-    """
-    if rows.isStreaming:
-        return rows
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    stored_bytes = sum(int(str(leaves.apply(i).stats().sizeInBytes())) for i in range(leaves.size()))
-    return rows.repartition(cores) if stored_bytes < cores * _SMALLEST_SPLIT_BYTES else rows

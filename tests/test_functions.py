@@ -116,8 +116,9 @@ def test_geodesic_distance_keeps_its_stated_accuracy(spark, degrees, up_to_m, er
     lat1, lon1 = rng.uniform(-90, 90, 5000), rng.uniform(-180, 180, 5000)
     lat2, lon2 = np.clip(lat1 + rng.uniform(-degrees, degrees, 5000), -90, 90), lon1 + rng.uniform(-degrees, degrees, 5000)
     points = frame(spark, "a double, b double, c double, d double", zip(lat1, lon1, lat2, lon2, strict=True))
-    vectors = points.select(geo.unit_vector("a", "b").alias("p"), geo.unit_vector("c", "d").alias("q"))
-    measured = np.array(vectors.select(geo.geodesic_distance("p", "q"), geo.geodesic_distance("p", "p")).collect())
+    vectors = points.withColumns(geo.unit_vector("p", "a", "b") | geo.unit_vector("q", "c", "d"))
+    chords = vectors.withColumns({"pq": geo.chord("p", "q"), "pp": geo.chord("p", "p")})
+    measured = np.array(chords.select(geo.geodesic_distance("p", "q", "pq"), geo.geodesic_distance("p", "p", "pp")).collect())
     exact = brute_force.geodesic(lat1, lon1, lat2, lon2)
     np.testing.assert_allclose(measured[exact < up_to_m, 0], exact[exact < up_to_m], rtol=error, atol=1e-6)
     assert not measured[:, 1].any()

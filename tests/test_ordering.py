@@ -9,7 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from terroir.operators.ordering import nulls_last, numbered, numbered_copies, top_per_group, total_before, with_previous
-from terroir.operators.quantiles import median, quantile, ranked_values
+from terroir.operators.quantiles import medians, quartiles
+from tests.brute_force import only
 from tests.support import assert_same_rows, frame, grouped, tuples
 
 SCHEMA = "key string, id int, value double, weight int"
@@ -36,12 +37,12 @@ def test_numbering(spark, rows):
     assert_same_rows(numbered(frame(spark, SCHEMA, rows), ["key"], ["value", "id"], "n"), expected)
 
 
-def test_running_and_group_totals(spark, rows):
+def test_running_totals(spark, rows):
     expected = []
     for group in ordered_groups(rows):
         weights = [row["weight"] for row in group]
-        expected += [{**row, "before": sum(weights[:i]), "total": sum(weights)} for i, row in enumerate(group)]
-    result = total_before(frame(spark, SCHEMA, rows), ["key"], ["value", "id"], "weight", "before", group_total="total")
+        expected += [{**row, "before": sum(weights[:i])} for i, row in enumerate(group)]
+    result = total_before(frame(spark, SCHEMA, rows), ["key"], ["value", "id"], "weight", "before")
     assert_same_rows(result, expected)
 
 
@@ -55,9 +56,12 @@ def test_quantiles_are_exact(spark, rows):
     expected = []
     for group in ordered_groups(rows):
         values = [row["value"] for row in group]
-        expected.append({"key": group[0]["key"], "m": statistics.median(values), "q": values[math.ceil(len(values) / 4) - 1]})
-    ranked = ranked_values(frame(spark, SCHEMA, rows), ["key"], "value")
-    assert_same_rows(ranked.groupBy("key").agg(median().alias("m"), quantile(0.25).alias("q")), expected)
+        q1, q3 = (values[math.ceil(len(values) * share) - 1] for share in (0.25, 0.75))
+        figures = {"size": len(values), "median": statistics.median(values), "q1": q1, "q3": q3}
+        expected.append({"key": group[0]["key"], **figures})
+    arguments = (frame(spark, SCHEMA, rows), ["key"], "value", "id")
+    assert_same_rows(medians(*arguments), only(expected, ["key", "size", "median"]))
+    assert_same_rows(quartiles(*arguments), only(expected, ["key", "size", "q1", "q3"]))
 
 
 def test_nulls_can_be_numbered_last(spark):

@@ -6,7 +6,8 @@ import numpy as np
 import pytest
 
 from terroir.operators.components import connected_components
-from terroir.operators.spatial import nearest_candidates, pairs_within, proximity_clusters
+from terroir.operators.nearest import nearest_candidates
+from terroir.operators.proximity import pairs_within, proximity_clusters
 from tests import brute_force
 from tests.support import frame, grouped, records
 
@@ -63,17 +64,18 @@ def test_without_targets_there_are_no_candidates(spark):
 def test_pairs_within_a_radius(spark, radius_m):
     places = scattered(random.Random(4), 30)
     exact = brute_force.distances(places, places)
-    pairs = records(pairs_within(frame(spark, PLACES, places), "id", radius_m, cell_capacity=7))
+    pairs = records(pairs_within(frame(spark, PLACES, places), "id", radius_m, shard_size=7))
     assert sorted((row["src"], row["dst"]) for row in pairs) == [(i, j) for i, j in np.argwhere(exact <= radius_m) if i != j]
     assert all(row["distance_m"] == pytest.approx(exact[row["src"], row["dst"]], abs=1e-4) for row in pairs)
 
 
-@pytest.mark.parametrize("radius_m", [30.0, 6000.0])
-def test_proximity_clusters(spark, radius_m):
+@pytest.mark.parametrize(("radius_m", "cell_capacity"), [(30.0, 1024), (6000.0, 1024), (6000.0, 10)])
+def test_proximity_clusters(spark, radius_m, cell_capacity):
     places = scattered(random.Random(5), 60)
     links = np.argwhere(brute_force.distances(places, places) <= radius_m).tolist()
     expected = set(map(frozenset, brute_force.components(range(len(places)), links).values()))
-    assert as_partition(records(proximity_clusters(frame(spark, PLACES, places), radius_m)), "id", "cluster") == expected
+    labelled = records(proximity_clusters(frame(spark, PLACES, places), radius_m, cell_capacity))
+    assert as_partition(labelled, "id", "cluster") == expected
 
 
 def test_components_of_a_long_chain_a_hub_and_small_groups(spark):
