@@ -45,9 +45,9 @@ def in_commune_or_departement(commune_code: ColumnOrName, level: str, code: str)
     return commune_code.startswith(code) & (departement_of(commune_code) == code)
 
 
-def departement_and_overall(commune_code: ColumnOrName) -> Column:
+def with_overall(departement: ColumnOrName) -> Column:
     """A generator of the scopes that a row is reported under: `overall`, and its département if it has one."""
-    departement, overall = departement_of(commune_code), F.lit(OVERALL)
+    departement, overall = column(departement), F.lit(OVERALL)
     return F.explode(F.when(departement.isNull(), F.array(overall)).otherwise(F.array(departement, overall)))
 
 

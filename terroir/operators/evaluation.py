@@ -25,6 +25,10 @@ def spread(rows: DataFrame) -> DataFrame:
     if rows.isStreaming:
         return rows
     cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if stored_bytes(rows) < cores * _SMALLEST_SPLIT_BYTES else rows
+
+
+def stored_bytes(rows: DataFrame) -> int:
+    """The size of the files that `rows` are computed from, without running anything; huge if it is unknown."""
     sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    stored_bytes = sum(int(str(sources.apply(i).stats().sizeInBytes())) for i in range(sources.size()))
-    return rows.repartition(cores) if stored_bytes < cores * _SMALLEST_SPLIT_BYTES else rows
+    return sum(int(str(sources.apply(i).stats().sizeInBytes())) for i in range(sources.size()))

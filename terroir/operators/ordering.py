@@ -15,12 +15,13 @@ from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from terroir.functions import ColumnOrName, column
-from terroir.operators.evaluation import computed_once
+from terroir.operators.evaluation import computed_once, stored_bytes
 
 Order = Sequence[ColumnOrName]
 
 _SLICES_PER_TASK = 8
 _MIN_SLICES = 128
+_BYTES_PER_OFFER, _MOST_ROWS_PER_OFFER = 4096, 100_000
 _COPIES_PER_CHUNK = 10_000
 _WORKING_COLUMNS = ["_place", "_slice", "_is_cut", "_piece", "_carry"]
 
@@ -46,6 +47,13 @@ def nulls_last(*values: ColumnOrName) -> list[Column]:
     return [part for value in values for part in (column(value).isNull(), column(value))]
 
 
+def top_rows(rows: DataFrame, order: Order, k: int, name: str) -> DataFrame:
+    """The first `k` rows of a table in ascending `order`, numbered from 1. Each task passes on only `k`."""
+    entry = F.struct(*order, F.struct(*rows.columns).alias("row"))
+    leaders = rows.orderBy(*order).limit(k).agg(F.sort_array(F.collect_list(entry))["row"].alias("rows"))
+    return leaders.select(F.posexplode("rows")).select((F.col("pos") + 1).alias(name), "col.*")
+
+
 def numbered(rows: DataFrame, keys: Sequence[str], order: Order, name: str) -> DataFrame:
     """Number each group's rows from 1 in an ascending `order` without ties. No keys make one group."""
     counted = _with_totals(rows, keys, order, F.lit(1))
@@ -116,14 +124,22 @@ def _pieces_of_group(keys: Sequence[str]) -> WindowSpec:
     return Window.partitionBy("_group", *keys).orderBy("_slice")
 
 
+def _sorted_sample(rows: DataFrame, value: Column, size: int) -> Column:
+    """An array of at most `size` values. It holds those with the least hashes, so it is the same on any retry."""
+    hashed = rows.select(F.xxhash64(value).alias("hash"), value.alias("value"))
+    # Every task offers its least hashes to a single one. In a large input, most stand no chance and stay behind.
+    one_in = min(stored_bytes(rows) // (size * _BYTES_PER_OFFER), _MOST_ROWS_PER_OFFER)
+    if one_in > 1:
+        hashed = hashed.where(F.col("hash") < -(2**63) + 2**64 // one_in)
+    return hashed.orderBy("hash", "value").limit(size).agg(F.sort_array(F.collect_list("value"))).scalar()
+
+
 def _sliced(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
     """Add each row's `_place` in the line, the `_slice` that holds this place, and a key for its `_piece`."""
     depth = (max(_MIN_SLICES, _SLICES_PER_TASK * _shuffle_tasks(rows)) - 1).bit_length()
     ordered_by = [column(value).alias(f"by_{i}") for i, value in enumerate(order)]
     place = F.struct(F.xxhash64(F.lit(0), *keys, *map(F.isnull, keys)).alias("group"), *ordered_by)
-    # The rows with the least hashes are a sample that comes out the same on every retry.
-    hashed = rows.select(F.xxhash64(place).alias("hash"), place.alias("cut"))
-    cuts = hashed.orderBy("hash", "cut").limit(2**depth - 1).agg(F.sort_array(F.collect_list("cut"))).scalar()
+    cuts = _sorted_sample(rows, place, 2**depth - 1)
 
     # Kept apart from the caller's expressions, the binary search always runs as generated code, where all
     # rows share the cuts instead of each getting a copy.

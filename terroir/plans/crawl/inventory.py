@@ -8,7 +8,7 @@ from terroir.functions.dates import utc_date, utc_stamp
 from terroir.functions.text import BLANK, decode_utf8, replaced, trimmed
 from terroir.plans.crawl.frontier import HOME_PAGE, fetchable
 from terroir.plans.listings.cards import HEADING, MARKER
-from terroir.sources.appendable import ParquetTable, append_missing
+from terroir.sources.appendable import ParquetTable
 from terroir.sources.markup import Page, first, with_attribute
 from terroir.sources.pages import LISTING_BUCKET, is_html, is_page, pages_of, read_markup
 
@@ -51,9 +51,9 @@ def success_rates(cities: DataFrame, objects: DataFrame, home_page: str = HOME_P
     return scopes.withColumn("success_rate", F.try_divide(F.col("succeeded") * 100, "tasks"))
 
 
-def named_pages(objects: DataFrame) -> DataFrame:
+def named_pages(pages: DataFrame) -> DataFrame:
     """Each listing page with the `city` in its heading and its `archive_key`, which need not be unique."""
-    pages = read_markup(pages_of(objects, LISTING_BUCKET), _read_heading, "text string", keep_html=True)
+    pages = read_markup(pages, _read_heading, "text string", keep_html=True)
     heading = F.get("found.text", 0)
     city = F.when(heading.contains("–"), trimmed(F.regexp_extract(heading, _CITY_IN_HEADING, 1))).otherwise(UNKNOWN_CITY)
     page = F.regexp_extract(file_name("source"), r"(?s)\A.*_page([0-9]+)_", 1).try_cast("int")
@@ -69,7 +69,8 @@ def open_archive(spark: SparkSession, path: str) -> ParquetTable:
 
 def archive_pages(objects: DataFrame, archive: ParquetTable) -> int:
     """Add the listing pages that the archive lacks, and return their number."""
-    return append_missing(archive, named_pages(objects), ["source", "saved_at"])
+    missing = pages_of(objects, LISTING_BUCKET).join(archive.read(), ["source", "saved_at"], "left_anti")
+    return archive.append(named_pages(missing))
 
 
 def _read_heading(page: Page) -> list[tuple]:

@@ -58,8 +58,11 @@ def shares_for_codes(
 ) -> DataFrame:
     """Answer each requested `code` of one level in request order; no rows if the level has no offences."""
     offences = at_level(offences, level)
-    answers = coloured(clean_code_list(requests, order).withColumn("niveau", F.lit(level)), offences, year)
-    return answers.where(F.col("total_niveau") != 0).select("position", "code", "value", *_SHARE)
+    values = area_totals(offences, year).select("code", "value")
+    total = level_totals(offences, year).agg(F.sum("total_niveau")).scalar()
+    answers = lookup(clean_code_list(requests, order), values, ["code"], "left").fillna(0, ["value"])
+    totalled = answers.withColumn("total_niveau", total).where(F.col("total_niveau") != 0)
+    return _with_share(totalled).select("position", "code", "value", *_SHARE)
 
 
 def drilldown(areas: DataFrame, offences: DataFrame, year: str = LATEST_YEAR) -> DataFrame:

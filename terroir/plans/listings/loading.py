@@ -15,7 +15,7 @@ from terroir.plans.territory.hierarchy import communes
 from terroir.sources.appendable import AppendableTable, ParquetTable, append_missing, set_aside
 from terroir.sources.pages import LISTING_BUCKET, has_pages, in_bucket, report_unreadable
 from terroir.sources.tables import SCHEMAS
-from terroir.workspace import materialize_measured
+from terroir.workspace import materialize_measured, scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -66,6 +66,7 @@ def broken_rules(cards: DataFrame, areas: DataFrame) -> DataFrame:
     )
 
 
+@scratch_scope()
 def load_listings(objects: DataFrame, table: AppendableTable, quarantine: str, loaded_at: datetime) -> LoadReport:
     """Append the listings on the saved result pages that `table` does not hold yet.
 

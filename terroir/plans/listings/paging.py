@@ -1,11 +1,11 @@
 """Stored listings in numbered pages, always in the order of commune code and then id."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from terroir.functions.codes import AREA, COMMUNE, DEPARTEMENT, in_commune_or_departement
 from terroir.functions.numbers import nan_as_null
-from terroir.operators.ordering import nulls_last, numbered
+from terroir.operators.ordering import nulls_last, numbered, top_rows
 from terroir.plans.territory.hierarchy import by_commune_and_departement
 
 MAX_PAGE_SIZE = 100
@@ -54,10 +54,11 @@ def fetch_page(
     if level and code:
         listings = listings.where(in_commune_or_departement("code_commune", level, code))
     order, end = [*nulls_last("code_commune"), "annonce_id"], page * page_size
+    shown = listings.select("code_commune", *_shown_columns())
     if end <= SHALLOW_POSITIONS:
-        placed = listings.orderBy(*order).limit(end).withColumn("position", F.row_number().over(Window.orderBy(*order)))
+        placed = top_rows(shown, order, end, "position")
     else:
-        placed = numbered(listings, [], order, "position")
+        placed = numbered(shown, [], order, "position")
     return (
         placed.withColumn("row_in_page", F.col("position") - (end - page_size))
         .where(F.col("row_in_page").between(1, page_size))

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from terroir.functions.codes import OVERALL, departement_and_overall, departement_of
+from terroir.functions.codes import OVERALL, departement_of, with_overall
 from terroir.functions.numbers import is_positive
 from terroir.operators.joins import lookup
 from terroir.operators.quantiles import medians
@@ -60,7 +60,7 @@ class PriceModel:
     def train(cls, listings: DataFrame, path: str) -> "PriceModel":
         """Learn from priced listings and save the model in a new folder."""
         model = cls(listings.sparkSession, path)
-        scoped = listings.withColumn("scope", departement_and_overall("code_commune"))
+        scoped = listings.withColumn("scope", with_overall(departement_of("code_commune")))
         medians(scoped, ["scope"], "prix_m2", "annonce_id").write.parquet(f"{path}/medians")
 
         fitted = model._with_median(listings)

@@ -10,7 +10,7 @@ from terroir.functions.codes import AREA
 from terroir.functions.numbers import MONEY
 from terroir.plans.territory.hierarchy import at_every_level, commune_lineage
 from terroir.sources.versioned import VersionedTable
-from terroir.workspace import materialize_measured
+from terroir.workspace import materialize_measured, scratch_scope
 
 FACT_KEY = [*AREA, "date_mutation", "nature_mutation"]
 SALES_SCHEMA = (
@@ -51,6 +51,7 @@ def open_sales_table(spark: SparkSession, root: str, stored_sums: DataFrame | No
     return VersionedTable(spark, root, SALES_SCHEMA, FACT_KEY, partition_by=["year"], seed=stored_sums)
 
 
+@scratch_scope()
 def apply_delivery(table: VersionedTable, raw_sales: DataFrame, areas: DataFrame) -> int:
     """Add a delivery's lots to the daily sums, however old their dates, and return how many were new.
 

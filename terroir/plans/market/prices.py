@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from terroir.functions.codes import AREA, departement_and_overall
+from terroir.functions.codes import AREA, departement_of, with_overall
 from terroir.operators.quantiles import medians
 from terroir.plans.territory.hierarchy import at_every_level, commune_lineage
 from terroir.workspace import materialize
@@ -44,7 +44,7 @@ def price_spread(raw_sales: DataFrame, rank_error: float = 0.001) -> DataFrame:
     estimates = F.percentile_approx("price_m2", list(DECILES.values()), round(1 / rank_error))
     return (
         home_lots(raw_sales)
-        .withColumn("scope", departement_and_overall("code_commune"))
+        .withColumn("scope", with_overall(departement_of("code_commune")))
         .groupBy("scope", "type_local")
         .agg(F.count("*").alias("lots"), *(estimates[i].alias(name) for i, name in enumerate(DECILES)))
     )

@@ -9,7 +9,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from terroir.functions.text import tokens
+from terroir.functions.text import distinct_tokens
+from terroir.operators.evaluation import spread
 from terroir.plans.reviews.labels import NEGATIVE, POLAR_LABELS, POSITIVE
 
 # Labelled documents whose id ends in one of these are held out to measure the model.
@@ -37,17 +38,25 @@ def with_split(documents: DataFrame) -> DataFrame:
 
 
 def train(documents: DataFrame) -> PipelineModel:
-    """Fit naive Bayes to the words of positive and negative documents, in one pass."""
-    examples = documents.select(tokens("text_fr").alias("words"), (F.col("sentiment") == POSITIVE).cast("double").alias("label"))
-    # One wordless example per label smooths the priors, and keeps both classes when the data lacks one.
-    priors = documents.sparkSession.range(2, numPartitions=1).select(F.array(), F.col("id").cast("double"))
+    """Fit naive Bayes to the distinct words of positive and negative documents.
+
+    The two labels are given equal weight, so that the rarer one is recognised as well as the other.
+    """
+    label = (F.col("sentiment") == POSITIVE).cast("double")
+    # One wordless example per label keeps both classes in the model when the data lacks one.
+    wordless = documents.sparkSession.range(2, numPartitions=1).select(F.array(), F.col("id").cast("double"))
+    examples = spread(documents).select(distinct_tokens("text_fr").alias("words"), label.alias("label")).union(wordless)
+    positives, total = documents.agg(F.count_if(label == 1) + 1, F.count("*") + 2).first()
+    weight = total / 2 / F.when(F.col("label") == 1, positives).otherwise(total - positives)
+
     hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=_FEATURES)
-    return Pipeline(stages=[hashing, NaiveBayes(smoothing=_SMOOTHING)]).fit(examples.union(priors))
+    bayes = NaiveBayes(smoothing=_SMOOTHING, weightCol="weight")
+    return Pipeline(stages=[hashing, bayes]).fit(examples.withColumn("weight", weight))
 
 
 def classify(documents: DataFrame, model: PipelineModel) -> DataFrame:
     """Add `sentiment_label` and the two scores, which depend on the text alone and sum to one."""
-    scored = model.transform(documents.withColumn("words", tokens("text_fr")))
+    scored = model.transform(documents.withColumn("words", distinct_tokens("text_fr")))
     scored = scored.withColumn("sentiment_pos", vector_to_array(F.col("probability"))[1])
     positive = F.col("sentiment_pos")
     verdict = {"sentiment_label": F.when(positive >= 0.5, POSITIVE).otherwise(NEGATIVE), "sentiment_neg": 1 - positive}

@@ -18,7 +18,7 @@ from terroir.plans.reviews.labels import LABELS, NEUTRAL
 from terroir.plans.reviews.store import ALL_INDICES, CURRENT_INDEX, DOCUMENT_KEY, from_latest_index, in_indices
 from terroir.sources.appendable import ParquetTable
 from terroir.sources.versioned import VersionedTable
-from terroir.workspace import materialize_measured, observed
+from terroir.workspace import materialize_measured, observed, scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -109,6 +109,7 @@ def score_pending(
     return _logged(report)
 
 
+@scratch_scope()
 def relabel_all(
     store: VersionedTable,
     open_model: ModelFactory,
@@ -134,6 +135,7 @@ def translations(documents: DataFrame, open_translator: ModelFactory, policy: Ca
     return replies.select(*DOCUMENT_KEY, F.array_join("reply", " ").alias("text_en"), "error")
 
 
+@scratch_scope()
 def translate_and_score(
     store: VersionedTable,
     open_translator: ModelFactory,

@@ -14,7 +14,7 @@ from terroir.plans.reviews.terms import most_frequent
 from terroir.sources.pages import REVIEW_BUCKET, has_pages, report_unreadable
 from terroir.sources.tables import SCHEMAS
 from terroir.sources.versioned import VersionedTable
-from terroir.workspace import materialize_measured
+from terroir.workspace import materialize_measured, scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -60,6 +60,7 @@ def newest_copies(reviews: DataFrame, index: str) -> DataFrame:
     return first_per_group(reviews, ["comment_id"], [F.desc(name) for name in RECENCY]).withColumn("idx", F.lit(index))
 
 
+@scratch_scope()
 def load_reviews(
     objects: DataFrame, store: VersionedTable, index: str = CURRENT_INDEX, stop_words: Sequence[str] = STOP_WORDS
 ) -> ReviewLoadReport:

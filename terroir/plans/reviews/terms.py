@@ -1,32 +1,30 @@
 """The words that residents use. An id stored in two indices counts as two documents."""
 
-import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import partial
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from terroir.functions import ColumnOrName
-from terroir.functions.codes import AREA, departement_and_overall
+from terroir.functions.codes import AREA, departement_of, with_overall
 from terroir.functions.text import STOP_WORDS, distinct_tokens
+from terroir.operators.evaluation import spread
 from terroir.operators.joins import lookup
-from terroir.operators.ordering import top_per_group
+from terroir.operators.ordering import top_per_group, top_rows
 from terroir.plans.reviews.labels import POLAR_LABELS
 from terroir.plans.territory.hierarchy import by_commune_and_departement
 
 # 2^14 registers give distinct counts a standard error of 0.8%.
 _SKETCH_PRECISION = 14
-# The most counters that Spark's frequent-items sketch can hold, and its error in items per counter.
-_MAX_COUNTERS = 1_000_000
-_SKETCH_ERROR_FACTOR = 3.5
 
 
 def most_frequent(documents: DataFrame, token_list: ColumnOrName, limit: int = 20) -> DataFrame:
     """The tokens with most `occurrences`, counting every repeat, ranked from 1."""
     counts = documents.select(F.explode(token_list).alias("token")).groupBy("token").count()
-    entry = F.struct(-F.col("count"), "token", "count")
-    ranking = counts.orderBy(F.desc("count"), "token").limit(limit).agg(F.sort_array(F.collect_list(entry)).alias("top"))
-    return ranking.select(F.posexplode("top")).selectExpr("pos + 1 AS rank", "col.token", "col.count AS occurrences")
+    return top_rows(counts, [-F.col("count"), "token"], limit, "rank").withColumnRenamed("count", "occurrences")
 
 
 def review_counts(documents: DataFrame, keys: Sequence[str], stop_words: Sequence[str] = STOP_WORDS) -> DataFrame:
@@ -65,34 +63,37 @@ def estimated_cardinalities(documents: DataFrame, stop_words: Sequence[str] = ST
     is_first = F.zeroifnull("index") == 0
     # The sketch ignores empty text, but not its hash.
     author = F.when(is_first & F.col("author").isNotNull(), F.xxhash64("author"))
-    return mentions.withColumn("scope", departement_and_overall("code_commune")).groupBy("scope").agg(
+    sketches = mentions.groupBy(departement_of("code_commune").alias("departement")).agg(
         F.count_if(is_first).alias("documents"),
-        F.hll_sketch_estimate(F.hll_sketch_agg(author, _SKETCH_PRECISION)).alias("authors"),
-        F.hll_sketch_estimate(F.hll_sketch_agg("token", _SKETCH_PRECISION)).alias("vocabulary"),
+        F.hll_sketch_agg(author, _SKETCH_PRECISION).alias("authors"),
+        F.hll_sketch_agg("token", _SKETCH_PRECISION).alias("vocabulary"),
     )
+    estimates = [F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in ("authors", "vocabulary")]
+    scopes = sketches.withColumn("scope", with_overall("departement")).groupBy("scope")
+    return scopes.agg(F.sum("documents").alias("documents"), *estimates)
 
 
 def common_terms(
-    documents: DataFrame, min_share: float = 0.02, tolerance: float = 0.005, stop_words: Sequence[str] = STOP_WORDS
+    documents: DataFrame, min_share: float = 0.02, tolerance: float = 0.002, stop_words: Sequence[str] = STOP_WORDS
 ) -> DataFrame:
     """The tokens found in at least `min_share` of the positive, and of the negative, documents.
 
-    Counts are off by at most `tolerance` times the number of documents, and a token that misses the share
-    by less than that may be listed. Each task sends one frequent-items sketch instead of its vocabulary.
-    If the texts are so long that no sketch could keep the tolerance, the tokens are counted exactly.
+    Each batch of documents reports only the tokens that are in at least `tolerance` of them, so the long
+    tail of the vocabulary is never shuffled. A count is therefore short by at most `tolerance` times the
+    number of documents, and a token that misses `min_share` by less than that may be listed.
     """
     documents = polar(documents)
-    # A token takes at least three letters and a separator.
-    sides = documents.groupBy("sentiment").agg(
-        F.count("*").alias("documents"), F.avg((F.zeroifnull(F.length("text_fr")) + 1) / 4).alias("tokens_at_most")
-    )
-    tokens_per_document = sides.agg(F.max("tokens_at_most")).first()[0] or 1
-    counters = max(math.ceil(_SKETCH_ERROR_FACTOR * tokens_per_document / (tolerance / 2)), 16)
-    if counters > _MAX_COUNTERS:
-        counts = review_counts(documents, ["sentiment"], stop_words)
-    else:
-        mentions = documents.withColumn("token", F.explode(distinct_tokens("text_fr", stop_words)))
-        sketched = mentions.groupBy("sentiment").agg(F.expr(f"approx_top_k(token, {counters}, {counters})").alias("top"))
-        counts = sketched.select("sentiment", F.inline("top").alias("token", "reviews"))
-    counted = lookup(counts, sides.select("sentiment", "documents"), ["sentiment"])
-    return counted.where(F.col("reviews") >= F.col("documents") * (min_share - tolerance / 2))
+    texts = spread(documents).select("sentiment", distinct_tokens("text_fr", stop_words).alias("tokens"))
+    reported = texts.mapInArrow(partial(_locally_common, share=tolerance), "sentiment string, token string, n bigint")
+    counts = reported.groupBy("sentiment", "token").agg(F.sum("n").alias("reviews"))
+    sizes = documents.groupBy("sentiment").agg(F.count("*").alias("documents"))
+    return lookup(counts, sizes, ["sentiment"]).where(F.col("reviews") >= F.col("documents") * (min_share - tolerance))
+
+
+def _locally_common(batches: Iterator[pa.RecordBatch], share: float) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for label in POLAR_LABELS:
+            texts = batch["tokens"].filter(pc.equal(batch["sentiment"], label))
+            counted = pc.value_counts(texts.flatten())
+            token, n = counted.filter(pc.greater_equal(counted.field("counts"), share * len(texts))).flatten()
+            yield pa.record_batch({"sentiment": pa.repeat(label, len(n)), "token": token, "n": n})

@@ -1,28 +1,30 @@
 """The few folder operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that holds `path`, and the path in Hadoop's form."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is at `path`."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.exists(location)
 
 
 def qualified(spark: SparkSession, path: str) -> str:
     """`path` with its scheme, the way file sources report it."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.makeQualified(location).toString()
 
 
 def names_in(spark: SparkSession, path: str) -> list[str]:
     """The sorted names directly inside a folder; none if the folder is missing."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     if not system.exists(location):
         return []
     return sorted(entry.getPath().getName() for entry in system.listStatus(location))
@@ -30,11 +32,5 @@ def names_in(spark: SparkSession, path: str) -> list[str]:
 
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, failing if it is already there."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     system.create(location, False).close()
-
-
-def remove_on_exit(spark: SparkSession, path: str) -> None:
-    """Have a scratch folder that this application wrote removed when the application ends."""
-    system, location = _locate(spark, path)
-    system.deleteOnExit(location)

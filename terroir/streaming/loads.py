@@ -13,7 +13,7 @@ from terroir.plans.reviews.store import CURRENT_INDEX, DOCUMENT_KEY, RECENCY, ne
 from terroir.sources.appendable import AppendableTable, ParquetTable
 from terroir.sources.versioned import VersionedTable
 from terroir.streaming.runner import StreamRun
-from terroir.workspace import materialize_measured
+from terroir.workspace import materialize_measured, scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -29,6 +29,7 @@ def load_arriving_listings(objects: DataFrame, table: AppendableTable, quarantin
     run.until_done(objects.sparkSession, objects.writeStream.foreachBatch(load))
 
 
+@scratch_scope()
 def merge_newer_reviews(objects: DataFrame, store: VersionedTable, index: str = CURRENT_INDEX) -> int:
     """Write the reviews on some pages that are newer than their stored copy, and return their number.
 

@@ -15,7 +15,7 @@ from terroir.sources.appendable import declared_schema
 from terroir.sources.pages import LISTING_BUCKET, in_bucket, is_page
 from terroir.sources.versioned import VersionedTable
 from terroir.streaming.runner import StreamRun
-from terroir.workspace import materialize
+from terroir.workspace import materialize, scratch_scope
 
 TOP_TERMS_SCHEMA = "code_commune string, rank int, token string, reviews bigint"
 
@@ -96,6 +96,7 @@ def top_terms(
     """Keep each commune's leading review terms at `path`. The stream's state holds the count of every term."""
     table = VersionedTable(documents.sparkSession, path, TOP_TERMS_SCHEMA, ["code_commune", "rank"])
 
+    @scratch_scope()
     def rerank(changed: DataFrame, _: int) -> None:
         table.upsert(leading_terms(_contenders(changed, table), ["code_commune"], limit))
 

@@ -2,12 +2,17 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from terroir.sources import folders
 
+_job_cleanup: ContextVar[ExitStack | None] = ContextVar("job_cleanup", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a single-machine session may leave it unset."""
@@ -26,16 +31,31 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove what is materialized inside as soon as it ends, so that a long stream does not fill the storage.
+
+    For jobs that write their results elsewhere and return no DataFrame. It also works as a decorator.
+    """
+    with ExitStack() as cleanup:
+        cleanup.callback(_job_cleanup.reset, _job_cleanup.set(cleanup))
+        yield
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder and read them back.
 
     This cuts the lineage, survives the loss of any executor and tells the optimizer the true size of
-    the result. The files are removed when the application ends.
+    the result. The files are removed when the enclosing `scratch_scope`, or else the application, ends.
     """
     spark = rows.sparkSession
     path = fresh_folder(spark, "scratch")
     rows.write.parquet(path)
-    folders.remove_on_exit(spark, path)
+    system, just_written = folders.locate(spark, path)
+    if cleanup := _job_cleanup.get():
+        cleanup.callback(system.delete, just_written, True)
+    else:
+        system.deleteOnExit(just_written)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -109,8 +109,7 @@ def test_common_terms(spark, data_dir):
     assert_common_terms(queries.approx_top_terms(spark, data_dir), table_rows(data_dir, "review_store"))
 
 
-@pytest.mark.parametrize("tolerance", [0.005, 1e-6], ids=["sketched", "too fine for a sketch"])
-def test_common_terms_in_a_vocabulary_larger_than_the_sketch(spark, tolerance):
+def test_common_terms_in_a_long_tail_of_rare_words(spark):
     rng = random.Random(1)
 
     def text() -> str:
@@ -118,7 +117,7 @@ def test_common_terms_in_a_vocabulary_larger_than_the_sketch(spark, tolerance):
         return " ".join([*rare, *(f"mot{'x' * n}" for n in range(40) if rng.random() < n / 1000)])
 
     documents = [{"sentiment": sentiment, "text_fr": text()} for sentiment in ["positive", "negative"] * 10_000]
-    assert_common_terms(terms.common_terms(frame(spark, "review_store", documents), tolerance=tolerance), documents)
+    assert_common_terms(terms.common_terms(frame(spark, "review_store", documents)), documents)
 
 
 def test_classifier_recalls_held_out_labels_and_can_be_reused(spark, sample_dir, tmp_path, caplog):

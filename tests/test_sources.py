@@ -93,6 +93,15 @@ def test_intermediate_results_go_to_the_configured_shared_folder(spark):
     assert files and all(name.startswith(shared) for name in files)
 
 
+def test_a_scope_removes_its_own_scratch_and_nothing_else(spark):
+    kept, shared = workspace.materialize(spark.range(3)), Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
+    with workspace.scratch_scope():
+        assert workspace.materialize(kept).count() == 3
+        assert set(shared.iterdir()) > before
+    assert set(shared.iterdir()) == before
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
