@@ -78,7 +78,8 @@ def score_reviews(spark: SparkSession, options: Options) -> None:
     """Have a model label the pending reviews."""
     policy = CallPolicy(concurrency=options.concurrency)
     documents = _store(spark, options)
-    _require_replies(sentiment.score_pending(documents, options.model, options.indices, policy, save_points=options.save_points))
+    report = sentiment.score_pending(documents, options.model, options.indices, policy, save_points=options.save_points)
+    _require_replies(report)
 
 
 def relabel_reviews(spark: SparkSession, options: Options) -> None:
@@ -91,7 +92,8 @@ def translate_reviews(spark: SparkSession, options: Options) -> None:
     """Translate the pending reviews and score the English text."""
     policy = CallPolicy(concurrency=options.concurrency)
     documents = _store(spark, options)
-    _require_replies(sentiment.translate_and_score(documents, options.translator, options.scorer, options.index, policy))
+    report = sentiment.translate_and_score(documents, options.translator, options.scorer, options.index, policy)
+    _require_replies(report)
 
 
 def clean_facilities(spark: SparkSession, options: Options) -> None:

@@ -27,7 +27,9 @@ def centre_position(centre: ColumnOrName) -> Column:
     flattened = F.regexp_replace(F.regexp_replace(coordinates, rf"\A{_PAIR}\z", "[$2,$1]"), r"\A\[(\[.*\])\]\z", "$1")
     members = F.translate(_parsed_object(centre, "y: double, x: double").cast("string"), "{}", "[]")
     lat_then_lon = (
-        F.when(centre.rlike(r"\A\s*\["), centre).when(centre.rlike(r'"coordinates"\s*:\s*\['), flattened).otherwise(members)
+        F.when(centre.rlike(r"\A\s*\["), centre)
+        .when(centre.rlike(r'"coordinates"\s*:\s*\['), flattened)
+        .otherwise(members)
     )
     pair = F.regexp_extract(lat_then_lon, rf"\A\s*\[({_NUMBER},{_NUMBER})\]\s*\z", 1)
     return F.split(pair, ",").try_cast("array<double>")

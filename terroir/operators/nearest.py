@@ -21,6 +21,7 @@ _LEVELS_PER_DIVISION = 2
 _FEWEST_LISTED = 3
 # Of two places, the nearer along the ellipsoid can have the longer chord, by at most this factor.
 _CHORD_SLACK = EQUATORIAL_RADIUS / POLAR_RADIUS
+_WHOLE_GLOBE = 2 * _CHORD_SLACK
 
 
 def nearest_candidates(
@@ -43,40 +44,47 @@ def nearest_candidates(
     around a dense town, the cell is divided and only its nearest parts are visited. So the number of pairs
     follows the number of places, however they are spread.
     """
-    same, cell = list(same), [*same, "_cell"]
     # Of the targets on one spot, only the first k can be among anyone's nearest.
     targets = top_per_group(targets, [*same, "lat", "lon"], [tie_break], k, "_rank").drop("_rank")
     targets = grid.with_vector(materialize(targets), "_target").drop("lat", "lon")
+    limit = _WHOLE_GLOBE if within_m is None else grid.chord_for(within_m)
+    visits, levels = _planned_visits(origins, targets, k, list(same), limit, cell_capacity)
 
-    limit = 2 * _CHORD_SLACK if within_m is None else grid.chord_for(within_m)
+    # Spark's size estimate ignores the copies made per level, so it must not choose to broadcast them.
+    listed = grid.in_cells(targets, "_target", levels).drop("_level").hint("merge")
+    pairs = visits.join(listed, [*same, "_cell"]).where(chord("_origin", "_target") <= F.col("_reach"))
+    measured = grid.with_distance(pairs, "_origin", "_target", within_m)
+    return measured.drop("_cell", "_level", "_reach", *axes("_origin"), *axes("_target"))
+
+
+def _planned_visits(
+    origins: DataFrame, targets: DataFrame, k: int, same: list[str], limit: float, capacity: int
+) -> tuple[DataFrame, list[int]]:
+    """One row per origin and cell that it has to search, and the levels of those cells."""
+    cell = [*same, "_cell"]
     levels = range(min(_FINEST_LEVEL, grid.level_for(limit)), grid.level_for(limit) + 1)
+    its_levels = F.collect_set("_level")
+    finest_full = F.min(F.when(F.col("_count") > capacity, F.col("_level")))
+
     counts = grid.in_cells(targets, "_target", levels).groupBy(*cell, "_level").agg(F.count("*").alias("_count"))
-    finest_full = F.min(F.when(F.col("_count") > cell_capacity, F.col("_level")))
     counts, full = materialize_measured(counts.where(F.col("_count") >= max(k, _FEWEST_LISTED)), level=finest_full)
-
-    searches = _with_reach(grid.with_vector(origins, "_origin"), counts.drop("_level"), same, levels, limit)
     searches, found = materialize_measured(
-        searches.drop(*axes("_origin")),
-        levels=F.collect_set("_level"),
-        near_full_cells=F.count_if(F.col("_level") >= F.lit(full["level"])),
+        _with_reach(origins, counts.drop("_level"), same, levels, limit),
+        levels=its_levels,
+        may_meet_full_cells=F.count_if(F.col("_level") >= F.lit(full["level"])),
     )
-    visits, visited_levels = grid.around(grid.with_vector(searches, "_origin"), "_origin"), set(found["levels"])
+    visits = grid.around(grid.with_vector(searches, "_origin"), "_origin")
 
-    settled = visits.limit(0)
-    while found["near_full_cells"] > cell_capacity and full["level"] is not None:
-        crowded, divided = materialize_measured(_crowded(visits, counts, cell, cell_capacity), levels=F.collect_set("_level"))
+    settled, visited_levels = visits.limit(0), set(found["levels"])
+    while found["may_meet_full_cells"] > capacity and full["level"] is not None:
+        crowded, divided = materialize_measured(_crowded(visits, counts, cell, capacity), levels=its_levels)
         if not divided["levels"]:
             break
         settled = settled.unionByName(visits.join(crowded, cell, "left_anti"))
         counts, full = materialize_measured(_parts(crowded, targets, cell, divided["levels"]), level=finest_full)
         visits = materialize(_nearest_parts(visits, counts, same, origins.columns, k))
         visited_levels.update(level - _LEVELS_PER_DIVISION for level in divided["levels"])
-
-    # Spark's size estimate ignores the copies made per level, so it must not choose to broadcast them.
-    listed = grid.in_cells(targets, "_target", sorted(visited_levels)).drop("_level").hint("merge")
-    pairs = settled.unionByName(visits).join(listed, cell).where(chord("_origin", "_target") <= F.col("_reach"))
-    measured = grid.with_distance(pairs, "_origin", "_target", within_m)
-    return measured.drop("_cell", "_level", "_reach", *axes("_origin"), *axes("_target"))
+    return settled.unionByName(visits), sorted(visited_levels)
 
 
 def _with_reach(origins: DataFrame, counts: DataFrame, same: list[str], levels: range, limit: float) -> DataFrame:
@@ -85,14 +93,15 @@ def _with_reach(origins: DataFrame, counts: DataFrame, same: list[str], levels:
     A cell that is listed in `counts` lies in a listed one, so the finest is found by binary search. The
     coarsest level needs no test: its reach is the limit anyway.
     """
-    origins = origins.withColumn("_level", F.lit(levels[-1]))
+    origins = grid.with_vector(origins, "_origin").withColumn("_level", F.lit(levels[-1]))
     for bit in reversed(range((len(levels) - 1).bit_length())):
         finer = f"_level - {2**bit}"
         tested = origins.withColumn("_cell", grid.cell_of("_origin", finer)).join(counts, [*same, "_cell"], "left")
         origins = tested.withColumn("_level", F.expr(f"IF(_count IS NULL, _level, {finer})")).drop("_cell", "_count")
-    enclosed = F.when(F.col("_level") < levels[-1], grid.farthest_in_cell("_origin") * _CHORD_SLACK + grid.ROUNDING_SLACK)
+    enclosing = grid.farthest_in_cell("_origin") * _CHORD_SLACK + grid.ROUNDING_SLACK
+    reach = F.least(F.when(F.col("_level") < levels[-1], enclosing), F.lit(limit))
     level = F.least(F.ceil(F.log2("_reach")) + 1, F.lit(levels[-1])).cast("int")
-    return origins.withColumn("_reach", F.least(enclosed, F.lit(limit))).withColumn("_level", level)
+    return origins.withColumn("_reach", reach).withColumn("_level", level).drop(*axes("_origin"))
 
 
 def _crowded(visits: DataFrame, counts: DataFrame, cell: list[str], capacity: int) -> DataFrame:

@@ -10,6 +10,8 @@ must be deterministic, and is best materialized if it is costly.
 """
 
 from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -83,13 +85,16 @@ def total_before(rows: DataFrame, keys: Sequence[str], order: Order, weight: str
     return _with_totals(rows, keys, order, weight).withColumn(name, total).drop(*_WORKING_COLUMNS)
 
 
-def rows_at(rows: DataFrame, keys: Sequence[str], order: Order, positions: Callable[[Column], list[Column]]) -> DataFrame:
+def rows_at(
+    rows: DataFrame, keys: Sequence[str], order: Order, positions: Callable[[Column], list[Column]]
+) -> DataFrame:
     """The rows at some `positions` of each group, given as a function of its size, with `position` and `size`.
 
     The pieces of a large group that hold none of these positions are dropped before they are sorted.
     """
     before, own = F.col("_carry.before"), F.col("_carry.own")
-    holds_one = F.greatest(F.isnull("_carry"), *(at.between(before + 1, before + own) for at in positions(F.col("_carry.total"))))
+    in_piece = [at.between(before + 1, before + own) for at in positions(F.col("_carry.total"))]
+    holds_one = reduce(or_, in_piece, F.isnull("_carry"))
     placed = {
         "position": F.row_number().over(_piece(keys).orderBy(*order)) + F.zeroifnull(before),
         "size": F.coalesce("_carry.total", F.count("*").over(_piece(keys))),
@@ -148,7 +153,8 @@ def _sliced(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
         is_beyond = f"get(_cuts, _slice + {step - 1}) <= _place"
         searched = searched.withColumn("_slice", F.expr(f"_slice + IF({is_beyond}, {step}, 0)"))
     is_cut = F.expr("_place.group IN (get(_cuts, _slice - 1).group, get(_cuts, _slice).group)")
-    return computed_once(searched, "_is_cut", is_cut).drop("_cuts").withColumn("_piece", F.expr("_place.group ^ _slice"))
+    piece = F.expr("_place.group ^ _slice")
+    return computed_once(searched, "_is_cut", is_cut).drop("_cuts").withColumn("_piece", piece)
 
 
 def _with_totals(rows: DataFrame, keys: Sequence[str], order: Order, weight: ColumnOrName) -> DataFrame:

@@ -29,7 +29,8 @@ def pairs_within(places: DataFrame, key: str, radius_m: float, shard_size: int =
 
     crowded = targets.groupBy("_cell").agg(F.ceil(F.count("*") / shard_size).alias("_shards")).where("_shards > 1")
     shards = F.coalesce("_shards", F.lit(1))
-    origins = lookup(origins, crowded, ["_cell"], "left").withColumn("_shard", F.explode(F.sequence(F.lit(0), shards - 1)))
+    every_shard = F.explode(F.sequence(F.lit(0), shards - 1))
+    origins = lookup(origins, crowded, ["_cell"], "left").withColumn("_shard", every_shard)
     targets = lookup(targets, crowded, ["_cell"], "left").withColumn("_shard", F.pmod(F.xxhash64("dst"), shards))
 
     pairs = origins.join(targets.hint("merge"), ["_cell", "_shard"])
@@ -51,11 +52,13 @@ def proximity_clusters(places: DataFrame, radius_m: float, cell_capacity: int =
 
     reach = grid.chord_for(radius_m)
     cells, found = materialize_measured(grid.summarised(places, ["node"], "_place"), fullest=F.max("_count"))
-    probes = lookup(places.withColumnRenamed("node", "src"), _adjacent_cells(cells, reach + math.sqrt(3) * side), ["src"])
+    adjacent = _adjacent_cells(cells, reach + math.sqrt(3) * side)
+    probes = lookup(places.withColumnRenamed("node", "src"), adjacent, ["src"])
     probes = probes.where(grid.gap_to_ball("_place") <= reach)
     members = places.selectExpr("node AS dst", "lat", "lon")
     if (found["fullest"] or 0) <= cell_capacity:
-        links = grid.with_distance(probes.join(grid.with_vector(members, "_member"), "dst"), "_place", "_member", radius_m)
+        pairs = probes.join(grid.with_vector(members, "_member"), "dst")
+        links = grid.with_distance(pairs, "_place", "_member", radius_m)
     else:
         links = nearest_candidates(probes.select("src", "dst", "lat", "lon"), members, 1, "dst", ["dst"], radius_m)
 

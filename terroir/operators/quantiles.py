@@ -14,13 +14,13 @@ from terroir.operators.ordering import rows_at
 
 def medians(rows: DataFrame, keys: Sequence[str], value: str, unique: str) -> DataFrame:
     """Each group's `size` and `median`: its middle value, or the mean of the two middle values."""
-    middles = _values_at(rows, keys, value, unique, lambda size: {"low": F.ceil(size / 2), "high": F.floor(size / 2) + 1})
+    middles = _values_at(rows, keys, value, unique, lambda n: {"low": F.ceil(n / 2), "high": F.floor(n / 2) + 1})
     return middles.select(*keys, "size", (F.col("low") / 2 + F.col("high") / 2).alias("median"))
 
 
 def quartiles(rows: DataFrame, keys: Sequence[str], value: str, unique: str) -> DataFrame:
     """Each group's `size`, `q1` and `q3`: the least values that a quarter, and three quarters, do not exceed."""
-    return _values_at(rows, keys, value, unique, lambda size: {"q1": F.ceil(size / 4), "q3": F.ceil(size * 3 / 4)})
+    return _values_at(rows, keys, value, unique, lambda n: {"q1": F.ceil(n / 4), "q3": F.ceil(n * 3 / 4)})
 
 
 def _values_at(
@@ -28,5 +28,8 @@ def _values_at(
 ) -> DataFrame:
     narrow = rows.select(*keys, value, F.xxhash64(unique).alias("_tie"))
     picked = rows_at(narrow, keys, [value, "_tie"], lambda size: list(positions(size).values()))
-    wanted = positions(F.col("size")).items()
-    return picked.groupBy(*keys, "size").agg(*(F.max(F.when(F.col("position") == at, F.col(value))).alias(name) for name, at in wanted))
+    values = [
+        F.max(F.when(F.col("position") == at, F.col(value))).alias(name)
+        for name, at in positions(F.col("size")).items()
+    ]
+    return picked.groupBy(*keys, "size").agg(*values)

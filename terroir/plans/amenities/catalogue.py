@@ -30,7 +30,8 @@ def in_display_order(amenities: DataFrame, types: DataFrame) -> DataFrame:
     """Each commune's geolocated amenities with their labels, numbered by type and name. Repeats stay."""
     listed = geolocated(amenities).select("code_commune", *DISPLAY_ORDER)
     placed = numbered_copies(listed, ["code_commune"], nulls_last(*DISPLAY_ORDER), "position")
-    return with_labels(placed, types).select("code_commune", "position", "typequ", "lib_mod", "nom", "longitude", "latitude")
+    labelled = with_labels(placed, types)
+    return labelled.select("code_commune", "position", "typequ", "lib_mod", "nom", "longitude", "latitude")
 
 
 def counts_by_area(amenities: DataFrame, areas: DataFrame) -> DataFrame:

@@ -26,5 +26,6 @@ def nearest_emergency(areas: DataFrame, facilities: DataFrame) -> DataFrame:
     """Each located commune's nearest facility with an emergency service, however far; null if there is none."""
     centres = located(communes(areas)).select("code", "lat", "lon")
     services = facilities.where(F.col("urgence") & is_on_earth("lat", "lon")).select("record_no", "nom", "lat", "lon")
-    nearest = first_per_group(nearest_candidates(centres, services, 1, "record_no"), ["code"], ["distance_m", "record_no"])
+    candidates = nearest_candidates(centres, services, k=1, tie_break="record_no")
+    nearest = first_per_group(candidates, ["code"], ["distance_m", "record_no"])
     return centres.select("code").join(nearest, "code", "left").select("code", "record_no", "nom", "distance_m")

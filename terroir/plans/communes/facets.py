@@ -30,7 +30,8 @@ def chart_facets(offences: DataFrame, sales: DataFrame, tax: DataFrame, amenitie
     ]
     leads = (F.col("dataset") == "sales") & (F.col("facet_value") == ALL_KINDS)
     position = F.row_number().over(Window.partitionBy(*_FACET).orderBy(~leads, "facet_value"))
-    return reduce(DataFrame.union, datasets).dropna().distinct().select(*_FACET, position.alias("position"), "facet_value")
+    values = reduce(DataFrame.union, datasets).dropna().distinct()
+    return values.select(*_FACET, position.alias("position"), "facet_value")
 
 
 def _values(rows: DataFrame, dataset: str, facets: list[tuple[str, Column]]) -> DataFrame:

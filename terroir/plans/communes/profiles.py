@@ -86,7 +86,8 @@ def _in_parts(entries: DataFrame, entries_per_part: int, summed_from: DataFrame
 
     Entries are never more than the rows that they are `summed_from`, which are cheaper to count.
     """
-    large = (entries if summed_from is None else summed_from).groupBy("code").count().where(F.col("count") > entries_per_part)
+    counted = entries if summed_from is None else summed_from
+    large = counted.groupBy("code").count().where(F.col("count") > entries_per_part)
     if large.isEmpty():
         return entries.withColumn("part", F.lit(1))
     large = materialize(large)

@@ -43,9 +43,8 @@ def scorecard(
     for figure in figures:
         cards = cards.join(figure, "code", "left")
     ranked = _with_price_rank(materialize(cards.fillna(0, ["listings", "reviews", "amenities"])))
-    return ranked.select(
-        "code", "libelle", "listings", "median_prix_m2", "price_rank", "reviews", "positive_share", "offences", "tax", "amenities"
-    )
+    prices = ["listings", "median_prix_m2", "price_rank"]
+    return ranked.select("code", "libelle", *prices, "reviews", "positive_share", "offences", "tax", "amenities")
 
 
 def _with_price_rank(cards: DataFrame) -> DataFrame:

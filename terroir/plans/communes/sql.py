@@ -32,11 +32,12 @@ opinion AS (
 recorded AS (
     SELECT code, sum(nombre)::BIGINT AS offences
     FROM reputations WHERE niveau = 'commune' AND unite_de_compte = 'all' AND annee = '2024' GROUP BY ALL),
-taxed AS (SELECT code, avg(somme) AS tax FROM {TAX_AMOUNTS} WHERE niveau = 'commune' AND exercice = '2024' GROUP BY ALL),
+taxed AS (
+    SELECT code, avg(somme) AS tax FROM {TAX_AMOUNTS} WHERE niveau = 'commune' AND exercice = '2024' GROUP BY ALL),
 offered AS (SELECT code_commune AS code, count(*) AS amenities FROM equipements GROUP BY ALL)
 SELECT code, libelle, coalesce(listings, 0) AS listings, median_prix_m2,
-       if(median_prix_m2 IS NULL, NULL, rank() OVER (PARTITION BY left(id, 4) ORDER BY median_prix_m2 DESC NULLS LAST))::INT
-           AS price_rank,
+       if(median_prix_m2 IS NULL, NULL,
+          rank() OVER (PARTITION BY left(id, 4) ORDER BY median_prix_m2 DESC NULLS LAST))::INT AS price_rank,
        coalesce(reviews, 0) AS reviews, positive_share, offences, tax, coalesce(amenities, 0) AS amenities
 FROM maillage
 LEFT JOIN asked USING (code) LEFT JOIN opinion USING (code) LEFT JOIN recorded USING (code)

@@ -49,7 +49,8 @@ def result_page_urls(
     page_parameter = F.when(url.contains("?"), "&page=").otherwise("?page=")
     page_url = F.concat(replaced(url, (listed_host, crawled_host)), page_parameter, F.col("page").cast("string"))
     expanded = cities.where(url.isNotNull()).withColumn("page", F.explode(F.sequence(F.lit(1), F.lit(pages))))
-    return expanded.select("line_no", "page", "libelle", "code", _location(url).alias("location"), page_url.alias("page_url"))
+    described = expanded.withColumns({"location": _location(url), "page_url": page_url})
+    return described.select("line_no", "page", "libelle", "code", "location", "page_url")
 
 
 def _location(url: Column) -> Column:

@@ -55,9 +55,15 @@ def named_pages(pages: DataFrame) -> DataFrame:
     """Each listing page with the `city` in its heading and its `archive_key`, which need not be unique."""
     pages = read_markup(pages, _read_heading, "text string", keep_html=True)
     heading = F.get("found.text", 0)
-    city = F.when(heading.contains("–"), trimmed(F.regexp_extract(heading, _CITY_IN_HEADING, 1))).otherwise(UNKNOWN_CITY)
-    page = F.regexp_extract(file_name("source"), r"(?s)\A.*_page([0-9]+)_", 1).try_cast("int")
-    described = pages.withColumns({"code": listing_page_code("source"), "city": city, "page": F.coalesce(page, F.lit(1))})
+    city = trimmed(F.regexp_extract(heading, _CITY_IN_HEADING, 1))
+    number = F.regexp_extract(file_name("source"), r"(?s)\A.*_page([0-9]+)_", 1).try_cast("int")
+    described = pages.withColumns(
+        {
+            "code": listing_page_code("source"),
+            "city": F.when(heading.contains("–"), city).otherwise(UNKNOWN_CITY),
+            "page": F.coalesce(number, F.lit(1)),
+        }
+    )
     key = F.format_string("%s_%s_page%d_%s.html", "code", replaced("city", (" ", "_")), "page", utc_stamp("saved_at"))
     return described.withColumns({"archive_key": key, "fetch_date": utc_date("saved_at")}).drop("found")
 

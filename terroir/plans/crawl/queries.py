@@ -9,7 +9,9 @@ from terroir.sources.text_files import write_csv
 from terroir.workspace import fresh_folder
 
 
-def city_list_clean(spark: SparkSession, data_dir: str, output: str | None = None, home_page: str = HOME_PAGE) -> DataFrame:
+def city_list_clean(
+    spark: SparkSession, data_dir: str, output: str | None = None, home_page: str = HOME_PAGE
+) -> DataFrame:
     """Clean the crawl's city list and write it as CSV to `output`."""
     cities = frontier.clean_city_list(read_table(spark, data_dir, "villes"), home_page)
     frontier.write_city_list(cities, output or fresh_folder(spark, "city-list"))
@@ -24,12 +26,16 @@ def listing_crawl_frontier(
     return frontier.result_page_urls(cities, pages, listed_host, crawled_host)
 
 
-def crawl_resume_batches(spark: SparkSession, data_dir: str, already_done: int = 107, batch_size: int = 10) -> DataFrame:
+def crawl_resume_batches(
+    spark: SparkSession, data_dir: str, already_done: int = 107, batch_size: int = 10
+) -> DataFrame:
     """Resume a stopped crawl: mark what was fetched and cut the rest into work batches."""
     return frontier.resume_batches(read_table(spark, data_dir, "villes"), already_done, batch_size)
 
 
-def review_url_build(spark: SparkSession, data_dir: str, output: str | None = None, site: str = REVIEW_SITE) -> DataFrame:
+def review_url_build(
+    spark: SparkSession, data_dir: str, output: str | None = None, site: str = REVIEW_SITE
+) -> DataFrame:
     """Build every commune's review-page URL and write the list as CSV to `output`."""
     urls = frontier.review_urls(read_table(spark, data_dir, "maillage"), site)
     write_csv(urls, output or fresh_folder(spark, "review-urls"))

@@ -46,7 +46,8 @@ WITH tasks AS (
     FROM (SELECT DISTINCT {trimmed("code")} AS code FROM villes WHERE url <> {_HOME_PAGE})
     WHERE code <> '')
 SELECT *, 100 * succeeded / nullif(tasks, 0) AS success_rate
-FROM (SELECT {departement_of("code")} AS scope, count(*) AS tasks, count(*) FILTER (ok) AS succeeded FROM tasks GROUP BY ALL
+FROM (SELECT {departement_of("code")} AS scope, count(*) AS tasks, count(*) FILTER (ok) AS succeeded
+      FROM tasks GROUP BY ALL
       UNION ALL
       SELECT 'overall', count(*), count(*) FILTER (ok) FROM tasks)
 WHERE scope IS NOT NULL

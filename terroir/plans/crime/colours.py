@@ -33,11 +33,13 @@ OFF_SCALE = "#9E9E9E"
 def share_colour(per_mille: str) -> Column:
     """The colour for the named column of shares: white for zero, else that of the first band above it."""
     bands = " ".join(f"WHEN {per_mille} < {bound} THEN '{colour}'" for bound, colour in BANDS)
-    return F.expr(f"CASE WHEN nanvl(coalesce({per_mille}, 0), 0) = 0 THEN '{NO_OFFENCES}' {bands} ELSE '{OFF_SCALE}' END")
+    is_zero = f"nanvl(coalesce({per_mille}, 0), 0) = 0"
+    return F.expr(f"CASE WHEN {is_zero} THEN '{NO_OFFENCES}' {bands} ELSE '{OFF_SCALE}' END")
 
 
 def legend(spark: SparkSession) -> DataFrame:
     """The map's legend: each band's bounds in thousandths, lower included, and its colour."""
     lower_bounds = [0, *(bound for bound, _ in BANDS[:-1])]
-    rows = ", ".join(f"({lower}, {upper}, '{colour}')" for lower, (upper, colour) in zip(lower_bounds, BANDS, strict=True))
+    bands = zip(lower_bounds, BANDS, strict=True)
+    rows = ", ".join(f"({lower}, {upper}, '{colour}')" for lower, (upper, colour) in bands)
     return spark.sql(f"VALUES {rows} AS legend(from_pour_mille, below_pour_mille, color)")

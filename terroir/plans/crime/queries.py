@@ -48,7 +48,8 @@ def crime_choropleth(spark: SparkSession, data_dir: str, year: str = LATEST_YEAR
     The legend travels with the result, in the metadata of `color`; `colours.legend` gives it as a table.
     """
     legend = {"bounds": [bound for bound, _ in BANDS], "colors": [colour for _, colour in BANDS]}
-    return shares.choropleth(*read_tables(spark, data_dir, "maillage", "reputations"), year).withMetadata("color", legend)
+    areas, offences = read_tables(spark, data_dir, "maillage", "reputations")
+    return shares.choropleth(areas, offences, year).withMetadata("color", legend)
 
 
 def crime_map_legend(spark: SparkSession, data_dir: str, year: str = LATEST_YEAR) -> DataFrame:

@@ -75,7 +75,9 @@ def totals_audit(offences: DataFrame) -> DataFrame:
     return (
         offences.dropna(subset=[*_SERIES, "annee"])
         .groupBy(*AREA, "annee")
-        .agg(F.sum(F.when(is_total, count)).alias("stored_total"), F.sum(F.when(~is_total, count)).alias("detail_total"))
+        .agg(
+            F.sum(F.when(is_total, count)).alias("stored_total"), F.sum(F.when(~is_total, count)).alias("detail_total")
+        )
         .where(~stored.eqNullSafe(detail))
         .select(*AREA, "annee", problem.alias("problem"), stored, detail, (stored - detail).alias("difference"))
     )

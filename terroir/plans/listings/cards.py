@@ -80,7 +80,8 @@ def link_titles(objects: DataFrame, tiles_per_page: int = 15) -> DataFrame:
         F.when(title.rlike(LINK_TITLE), trimmed(F.regexp_extract(title, LINK_TITLE, group))).alias(name)
         for group, name in enumerate(TITLE_PARTS, start=1)
     ]
-    return tiles.where((F.col("tile_no") <= tiles_per_page) & title.isNotNull()).select("source", "tile_no", title, *parts)
+    leading = tiles.where((F.col("tile_no") <= tiles_per_page) & title.isNotNull())
+    return leading.select("source", "tile_no", title, *parts)
 
 
 def _number_before(text: str, unit: str) -> Column:

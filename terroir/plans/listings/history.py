@@ -17,7 +17,8 @@ def _comparable(listings: DataFrame) -> DataFrame:
 def price_changes(listings: DataFrame) -> DataFrame:
     """Each listing beside the one before it with the same place, surface, rooms and title."""
     home = ["code_commune", "ville", "surface", "pieces", "titre"]
-    followed = with_previous(_comparable(listings), home, ["created_at", "annonce_id"], ["annonce_id", "prix", "created_at"])
+    in_time = ["created_at", "annonce_id"]
+    followed = with_previous(_comparable(listings), home, in_time, fields=[*in_time, "prix"])
     before = F.col("previous.prix")
     return followed.where(F.col("previous").isNotNull()).select(
         "annonce_id",
@@ -55,7 +56,9 @@ def _relisting_links(listings: DataFrame) -> DataFrame:
     neighbours in price order are therefore enough.
     """
     whole_m2 = F.col("surface") - F.col("surface") % 1
-    banded = _comparable(listings).dropna(subset=["pieces"]).withColumn("band", F.explode(F.array(whole_m2 - 1, whole_m2)))
-    ordered = with_previous(banded, ["code_commune", "ville", "pieces", "band"], ["prix", "annonce_id"], ["annonce_id", "prix"])
+    homes = _comparable(listings).dropna(subset=["pieces"])
+    banded = homes.withColumn("band", F.explode(F.array(whole_m2 - 1, whole_m2)))
+    by_price = ["prix", "annonce_id"]
+    ordered = with_previous(banded, ["code_commune", "ville", "pieces", "band"], by_price, fields=by_price)
     linked = ordered.where(F.col("previous.prix") * 20 >= F.col("prix") * 19)
     return linked.selectExpr("previous.annonce_id AS src", "annonce_id AS dst")

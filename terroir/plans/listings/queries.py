@@ -8,7 +8,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from terroir.plans.listings import cards, history, loading, paging, prices, valuation
+from terroir.plans.listings import cards, history, loading, paging, price_map, prices, valuation
 from terroir.sources.sql import run_sql
 from terroir.sources.tables import read_table, read_tables
 from terroir.sources.text_files import read_json, write_json
@@ -58,14 +58,18 @@ def listing_ingest(
     return loaded.join(stored.where(F.col("created_at") == loaded_at), "annonce_id", "left_anti").drop("updated_at")
 
 
-def listing_smoke_load(spark: SparkSession, data_dir: str, output: str | None = None, object_count: int = 3) -> DataFrame:
+def listing_smoke_load(
+    spark: SparkSession, data_dir: str, output: str | None = None, object_count: int = 3
+) -> DataFrame:
     """Run the listing load on the bucket's first few objects into a separate test table."""
     table = loading.listings_table(spark, output or fresh_folder(spark, "listing-smoke"))
     loading.smoke_load(read_table(spark, data_dir, "saved_pages"), table, TRIAL_LOAD_TIME, object_count)
     return table.read().drop("created_at", "updated_at")
 
 
-def card_titles_export(spark: SparkSession, data_dir: str, output: str | None = None, tiles_per_page: int = 15) -> DataFrame:
+def card_titles_export(
+    spark: SparkSession, data_dir: str, output: str | None = None, tiles_per_page: int = 15
+) -> DataFrame:
     """Export the split link titles of each result page's leading tiles as JSON, and read the export back."""
     output = output or fresh_folder(spark, "card-titles")
     write_json(cards.link_titles(read_table(spark, data_dir, "saved_pages"), tiles_per_page), output)
@@ -125,7 +129,7 @@ def price_fill_from_neighbours(
     spark: SparkSession, data_dir: str, min_listings: int = 10, radius_m: float = 5_000
 ) -> DataFrame:
     """Fill the gaps of the price map by spreading asking prices outward from well-covered communes."""
-    return prices.filled_price_map(*read_tables(spark, data_dir, "proprietes", "maillage"), min_listings, radius_m)
+    return price_map.filled_price_map(*read_tables(spark, data_dir, "proprietes", "maillage"), min_listings, radius_m)
 
 
 def listing_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,7 +31,8 @@ FROM (SELECT niveau, code, count(annonce_id) AS total_items
 
 LISTING_PAGE_FETCH_SQL = f"""
 SELECT (place - 100)::INT AS row_in_page, {_SHOWN}, total_items, (total_items + 99) // 100 AS total_pages
-FROM (SELECT *, row_number() OVER (ORDER BY code_commune NULLS LAST, annonce_id) AS place, count(*) OVER () AS total_items
+FROM (SELECT *, row_number() OVER (ORDER BY code_commune NULLS LAST, annonce_id) AS place,
+             count(*) OVER () AS total_items
       FROM proprietes)
 WHERE place BETWEEN 101 AND 200
 """
@@ -78,7 +79,8 @@ WITH RECURSIVE homes AS (SELECT * FROM proprietes WHERE {_IS_COMPARABLE}),
 links AS (
     SELECT a.annonce_id AS src, b.annonce_id AS dst
     FROM homes a JOIN homes b USING (code_commune, ville, pieces)
-    WHERE abs(floor(a.surface) - floor(b.surface)) <= 1 AND 20 * least(a.prix, b.prix) >= 19 * greatest(a.prix, b.prix)),
+    WHERE abs(floor(a.surface) - floor(b.surface)) <= 1
+      AND 20 * least(a.prix, b.prix) >= 19 * greatest(a.prix, b.prix)),
 reached(annonce_id, other) AS (
     SELECT annonce_id, annonce_id FROM proprietes
     UNION

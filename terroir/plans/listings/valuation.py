@@ -64,7 +64,8 @@ class PriceModel:
         medians(scoped, ["scope"], "prix_m2", "annonce_id").write.parquet(f"{path}/medians")
 
         fitted = model._with_median(listings)
-        residual = F.greatest(F.least(F.log("prix_m2") - F.col("log_m2"), F.lit(_LARGEST_RESIDUAL)), F.lit(-_LARGEST_RESIDUAL))
+        error, largest = F.log("prix_m2") - F.col("log_m2"), F.lit(_LARGEST_RESIDUAL)
+        residual = F.greatest(F.least(error, largest), -largest)
         shrunk_mean = F.sum(residual) / (F.count("*") + _PRIOR_LISTINGS)
         for effect, keys in _EFFECT_KEYS.items():
             fitted.groupBy(*keys).agg(shrunk_mean.alias(effect)).write.parquet(f"{path}/{effect}")
@@ -104,5 +105,7 @@ class PriceModel:
 
 def evaluate(predictions: DataFrame) -> ValuationReport:
     """Measure predictions on their `test` rows."""
-    errors = [F.percentile_approx(F.abs(F.col(name) / F.col("prix") - 1), 0.5) for name in ("predicted_prix", "baseline_prix")]
+    errors = [
+        F.percentile_approx(F.abs(F.col(name) / F.col("prix") - 1), 0.5) for name in ("predicted_prix", "baseline_prix")
+    ]
     return ValuationReport(*predictions.where(F.col("split") == "test").agg(F.count("*"), *errors).first())

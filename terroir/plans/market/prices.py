@@ -27,7 +27,8 @@ def sold_medians(raw_sales: DataFrame) -> DataFrame:
 
 def quarterly_trend(raw_sales: DataFrame, areas: DataFrame) -> DataFrame:
     """The exact median price per area, type of home and quarter, against the same quarter a year before."""
-    lots = home_lots(raw_sales).dropna(subset=["date_mutation"]).withColumn("quarter", F.trunc("date_mutation", "quarter"))
+    dated = home_lots(raw_sales).dropna(subset=["date_mutation"])
+    lots = dated.withColumn("quarter", F.trunc("date_mutation", "quarter"))
     lots = materialize(lots.select("code_commune", "type_local", "quarter", "price_m2", "lot"))
     placed = at_every_level(lots, commune_lineage(areas))
     series = [*AREA, "type_local"]

@@ -3,7 +3,8 @@
 from terroir.plans.sql import HOME_LOTS, MEMBERSHIPS, TAX_AMOUNTS, rounded_quotient
 
 _SALES = """(
-    SELECT *, coalesce(somme_valeur_fonciere, 0) AS amount FROM fonciers WHERE niveau IS NOT NULL AND code IS NOT NULL)"""
+    SELECT *, coalesce(somme_valeur_fonciere, 0) AS amount
+    FROM fonciers WHERE niveau IS NOT NULL AND code IS NOT NULL)"""
 
 _CATEGORISED_SALES = f"""(
     SELECT *, 'all' AS category FROM {_SALES}

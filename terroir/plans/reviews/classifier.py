@@ -34,7 +34,8 @@ class ClassifierReport:
 def with_split(documents: DataFrame) -> DataFrame:
     """Add `split`: `train` or `test` for positive and negative documents, `unlabelled` for the rest."""
     held_out = F.when(F.right("comment_id", F.lit(1)).isin(*TEST_ID_ENDINGS), "test").otherwise("train")
-    return documents.withColumn("split", F.when(F.col("sentiment").isin(*POLAR_LABELS), held_out).otherwise("unlabelled"))
+    is_labelled = F.col("sentiment").isin(*POLAR_LABELS)
+    return documents.withColumn("split", F.when(is_labelled, held_out).otherwise("unlabelled"))
 
 
 def train(documents: DataFrame) -> PipelineModel:

@@ -50,9 +50,10 @@ def ratings_as_text(notes: str) -> Column:
 
 def _ratings_by_criterion(criteria: str) -> Column:
     """The criteria that hold an integer, as a map in which the last of a repeated title wins."""
-    rated = F.filter(F.col(criteria).try_cast("array<struct<title: string, value: int>>"), lambda c: c.value.isNotNull())
-    latest_first = F.reverse(rated)
-    return F.map_from_entries(F.filter(latest_first, lambda c, i: F.array_position(latest_first.title, c.title) == i + 1))
+    typed = F.col(criteria).try_cast("array<struct<title: string, value: int>>")
+    latest_first = F.reverse(F.filter(typed, lambda entry: entry.value.isNotNull()))
+    winners = F.filter(latest_first, lambda entry, i: F.array_position(latest_first.title, entry.title) == i + 1)
+    return F.map_from_entries(winners)
 
 
 def _read_reviews(page: Page) -> list[tuple]:

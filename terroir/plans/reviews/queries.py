@@ -51,7 +51,8 @@ def _before_and_after(copy: VersionedTable) -> DataFrame:
 def review_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract one typed row per resident review from the saved review pages."""
     reviews = extraction.extract_reviews(read_table(spark, data_dir, "saved_pages"))
-    return reviews.withColumn("notes", extraction.ratings_as_text("notes")).withColumnsRenamed(RESULT_NAMES).drop("saved_at")
+    flattened = reviews.withColumn("notes", extraction.ratings_as_text("notes"))
+    return flattened.withColumnsRenamed(RESULT_NAMES).drop("saved_at")
 
 
 def review_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -62,7 +63,8 @@ def review_ingest(spark: SparkSession, data_dir: str, output: str | None = None)
     fields = ["author", "note_total", "date", "text_fr", "likes", "dislikes", "top", "code_commune"]
     return (
         _before_and_after(copy)
-        .select(*DOCUMENT_KEY, action.alias("action"), *fields, F.array_join("tokens", " ").alias("tokens"), "sentiment")
+        .withColumns({"action": action, "tokens": F.array_join("tokens", " ")})
+        .select(*DOCUMENT_KEY, "action", *fields, "tokens", "sentiment")
         .withColumnsRenamed(RESULT_NAMES)
     )
 
@@ -73,15 +75,16 @@ def review_index_consolidate(spark: SparkSession, data_dir: str, output: str | N
     merged = store.consolidated(_documents(spark, data_dir))
     merged.write.parquet(output)
     written = spark.read.schema(merged.schema).parquet(output).withColumnsRenamed(RESULT_NAMES)
-    return written.select(
-        "comment_id", "from_idx", "copies", "code_commune", "review_date", "note_total", "likes", "sentiment", "sentiment_idx"
-    )
+    fields = ["code_commune", "review_date", "note_total", "likes"]
+    return written.select("comment_id", "from_idx", "copies", *fields, "sentiment", "sentiment_idx")
 
 
 def review_tokens(spark: SparkSession, data_dir: str, stop_words: Sequence[str] = STOP_WORDS) -> DataFrame:
     """Tokenise the French text of every stored review, dropping stop words."""
     tokenised = spread(_documents(spark, data_dir)).withColumn("words", tokens("text_fr", stop_words))
-    return tokenised.select(*DOCUMENT_KEY, F.array_join("words", " ").alias("tokens"), F.size("words").alias("n_tokens"))
+    return tokenised.select(
+        *DOCUMENT_KEY, F.array_join("words", " ").alias("tokens"), F.size("words").alias("n_tokens")
+    )
 
 
 def top_words(spark: SparkSession, data_dir: str, limit: int = 20, stop_words: Sequence[str] = STOP_WORDS) -> DataFrame:
@@ -119,7 +122,9 @@ def approx_top_terms(spark: SparkSession, data_dir: str, stop_words: Sequence[st
     return terms.common_terms(_documents(spark, data_dir), stop_words=stop_words)
 
 
-def approx_review_cardinalities(spark: SparkSession, data_dir: str, stop_words: Sequence[str] = STOP_WORDS) -> DataFrame:
+def approx_review_cardinalities(
+    spark: SparkSession, data_dir: str, stop_words: Sequence[str] = STOP_WORDS
+) -> DataFrame:
     """Estimate the distinct authors and words of each département's reviews, and of all."""
     return terms.estimated_cardinalities(spread(_documents(spark, data_dir)), stop_words)
 
@@ -163,7 +168,8 @@ def sentiment_relabel_all(
     copy = _store_copy(spark, data_dir, output)
     sentiment.relabel_all(copy, open_model)
     changed = ~F.col("sentiment").eqNullSafe(F.col("old_sentiment"))
-    return _before_and_after(copy).select(*DOCUMENT_KEY, "code_commune", "old_sentiment", "sentiment", changed.alias("changed"))
+    compared = _before_and_after(copy).withColumn("changed", changed)
+    return compared.select(*DOCUMENT_KEY, "code_commune", "old_sentiment", "sentiment", "changed")
 
 
 def sentiment_translate_upsert(

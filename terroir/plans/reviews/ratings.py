@@ -38,6 +38,8 @@ def by_criterion(documents: DataFrame) -> DataFrame:
     )
     mean = F.when(F.col("departement").isNotNull(), F.sum("points") / F.sum("ratings"))
     per_departement = per_commune.groupBy("departement", "criterion").agg(mean.alias("departement_mean"))
-    return lookup(per_commune, per_departement, ["departement", "criterion"]).select(
-        "code_commune", "criterion", "ratings", (F.col("points") / F.col("ratings")).alias("mean_rating"), "departement_mean"
+    return (
+        lookup(per_commune, per_departement, ["departement", "criterion"])
+        .withColumn("mean_rating", F.col("points") / F.col("ratings"))
+        .select("code_commune", "criterion", "ratings", "mean_rating", "departement_mean")
     )

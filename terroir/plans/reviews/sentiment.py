@@ -39,7 +39,9 @@ class ScoringReport:
     sample_error: str | None = None
 
     def __add__(self, other: "ScoringReport") -> "ScoringReport":
-        return ScoringReport(self.asked + other.asked, self.failed + other.failed, self.sample_error or other.sample_error)
+        return ScoringReport(
+            self.asked + other.asked, self.failed + other.failed, self.sample_error or other.sample_error
+        )
 
 
 def is_pending() -> Column:
@@ -100,7 +102,8 @@ def score_pending(
     for part in range(save_points):
         due = pending.where(F.pmod(F.hash(*DOCUMENT_KEY), F.lit(save_points)) == part) if save_points > 1 else pending
         unanswered = due.join(_successful(replies.read()), _REPLY_KEY, "left_anti")
-        received, calls = observed(ask_for_labels(unanswered, _REPLY_KEY, open_model, policy, input_limit), **_call_metrics())
+        answers = ask_for_labels(unanswered, _REPLY_KEY, open_model, policy, input_limit)
+        received, calls = observed(answers, **_call_metrics())
         replies.append(received)
         report += ScoringReport(**calls.get)
 

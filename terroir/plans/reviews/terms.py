@@ -29,7 +29,8 @@ def most_frequent(documents: DataFrame, token_list: ColumnOrName, limit: int = 2
 
 def review_counts(documents: DataFrame, keys: Sequence[str], stop_words: Sequence[str] = STOP_WORDS) -> DataFrame:
     """Per group and `token`, the number of `reviews` that hold it at least once. Null keys are left out."""
-    mentions = documents.dropna(subset=list(keys)).withColumn("token", F.explode(distinct_tokens("text_fr", stop_words)))
+    keyed = documents.dropna(subset=list(keys))
+    mentions = keyed.withColumn("token", F.explode(distinct_tokens("text_fr", stop_words)))
     return mentions.groupBy(*keys, "token").agg(F.count("*").alias("reviews"))
 
 

@@ -25,7 +25,9 @@ _TERMS_PER_THEME = 6
 _STEPS, _SMALLEST_BATCH = 12, 3_000
 
 
-def theme_mix(documents: DataFrame, themes: int = 6, stop_words: Sequence[str] | None = None, seed: int = 1) -> DataFrame:
+def theme_mix(
+    documents: DataFrame, themes: int = 6, stop_words: Sequence[str] | None = None, seed: int = 1
+) -> DataFrame:
     """One row per commune and theme, with the theme's mean `share` of the commune's reviews.
 
     A commune's shares sum to one. `topic_terms` names a theme by the words most typical of it. A review

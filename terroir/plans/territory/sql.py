@@ -88,7 +88,8 @@ thinned AS (
     SELECT *, list_slice(ring, 1, len(ring), CASE WHEN len(ring) > 200 THEN 3 WHEN len(ring) > 100 THEN 2 ELSE 1 END)
                   AS kept
     FROM rings),
-closed AS (SELECT *, if(kept[-1] = kept[1], kept, list_append(kept, kept[1])) AS points FROM thinned WHERE len(kept) > 0)
+closed AS (
+    SELECT *, if(kept[-1] = kept[1], kept, list_append(kept, kept[1])) AS points FROM thinned WHERE len(kept) > 0)
 SELECT id, polygon_no::INT AS polygon_no, ring_no::INT AS ring_no, generate_subscripts(points, 1)::INT AS point_no,
        unnest(points)[1] AS lat, unnest(points)[2] AS lon
 FROM closed

@@ -79,7 +79,9 @@ def report_unreadable(objects: DataFrame, bucket: str) -> int:
     return count
 
 
-def read_markup(pages: DataFrame, reader: Callable[[Page], list[tuple]], fields: str, keep_html: bool = False) -> DataFrame:
+def read_markup(
+    pages: DataFrame, reader: Callable[[Page], list[tuple]], fields: str, keep_html: bool = False
+) -> DataFrame:
     """Replace each page's `html` by `found`, the records that `reader` picks from it.
 
     `fields` declares the records. Pages are parsed where they are scanned, so that only the few strings

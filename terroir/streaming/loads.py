@@ -47,7 +47,9 @@ def merge_newer_reviews(objects: DataFrame, store: VersionedTable, index: str =
     return found["reviews"]
 
 
-def load_arriving_reviews(objects: DataFrame, store: VersionedTable, run: StreamRun, index: str = CURRENT_INDEX) -> None:
+def load_arriving_reviews(
+    objects: DataFrame, store: VersionedTable, run: StreamRun, index: str = CURRENT_INDEX
+) -> None:
     """Merge each batch of review pages into an index. An older page never overwrites a newer one."""
 
     def merge(batch: DataFrame, batch_id: int) -> None:

@@ -34,9 +34,9 @@ def stream_listing_ingest(spark: SparkSession, data_dir: str, output: str | None
     stored = read_table(spark, data_dir, "proprietes")
     table = listings_table(spark, f"{output}/listings", copy_of=stored)
     loads.load_arriving_listings(stream_table(spark, data_dir, "saved_pages"), table, f"{output}/quarantine", run)
-    return table.read().join(stored, "annonce_id", "left_anti").select(
-        "annonce_id", "prix", "surface", "ville", "code_commune", "prix_m2", "titre", "pieces", "taille_terrain", "source"
-    )
+    gained = table.read().join(stored, "annonce_id", "left_anti")
+    fixed_by_id = ["prix", "surface", "ville", "code_commune", "prix_m2"]
+    return gained.select("annonce_id", *fixed_by_id, "titre", "pieces", "taille_terrain", "source")
 
 
 def stream_review_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -82,10 +82,13 @@ def stream_top_terms(
 ) -> DataFrame:
     """Keep each commune's five top review terms current as reviews are indexed."""
     output, run = _run_in(spark, output)
-    return totals.top_terms(stream_table(spark, data_dir, "review_store"), f"{output}/terms", run, stop_words=stop_words)
+    documents = stream_table(spark, data_dir, "review_store")
+    return totals.top_terms(documents, f"{output}/terms", run, stop_words=stop_words)
 
 
-def stream_crawl_visits(spark: SparkSession, data_dir: str, output: str | None = None, gap_minutes: int = 30) -> DataFrame:
+def stream_crawl_visits(
+    spark: SparkSession, data_dir: str, output: str | None = None, gap_minutes: int = 30
+) -> DataFrame:
     """Group the listing crawler's saved objects into visits per city, showing which visits lost pages."""
     output, run = _run_in(spark, output)
     return totals.crawl_visits(stream_table(spark, data_dir, "saved_pages"), f"{output}/slots", run, gap_minutes)

@@ -36,11 +36,13 @@ QUALIFY rank <= 5
 """
 
 STREAM_CRAWL_VISITS_SQL = f"""
-WITH objects AS (SELECT {PAGE_CODE} AS code, saved_at, {IS_PAGE} AS is_page FROM saved_pages WHERE bucket_name = 'web-scraping'),
+WITH objects AS (
+    SELECT {PAGE_CODE} AS code, saved_at, {IS_PAGE} AS is_page FROM saved_pages WHERE bucket_name = 'web-scraping'),
 paused AS (
     SELECT *, epoch_us(saved_at) - lag(epoch_us(saved_at)) OVER (PARTITION BY code ORDER BY saved_at) AS pause
     FROM objects),
-visits AS (SELECT *, count(*) FILTER (pause > 1800000000) OVER (PARTITION BY code ORDER BY saved_at) AS visit FROM paused)
+visits AS (
+    SELECT *, count(*) FILTER (pause > 1800000000) OVER (PARTITION BY code ORDER BY saved_at) AS visit FROM paused)
 SELECT code, min(saved_at) AS visit_start, max(saved_at) AS visit_end, count(*) AS objects,
        count(*) FILTER (is_page) AS pages
 FROM visits

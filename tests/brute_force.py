@@ -159,7 +159,9 @@ def cards(objects: list[dict]) -> list[dict]:
                 "surface": _number_before(whole_text([card]), "m²"),
                 "pieces": int(rooms[1]) if rooms else None,
                 "ville": first_text(marked(card, "cardmfe-description-box-address"), ""),
-                "taille_terrain": _number_before(whole_text(marked(card, "classified-card-key-facts")), "m² de terrain"),
+                "taille_terrain": _number_before(
+                    whole_text(marked(card, "classified-card-key-facts")), "m² de terrain"
+                ),
                 "saved_at": stored["saved_at"],
             })
     return result
@@ -249,7 +251,9 @@ def store_after_load(objects: list[dict], documents: list[dict]) -> list[dict]:
     for row in sorted(reviews(objects), key=lambda row: (row["saved_at"], row["source"], row["review_no"])):
         key = ("city-comments-v2", row["comment_id"])
         action = "replaced" if key in before else "inserted"
-        store[key] = {**row, "idx": key[0], "action": action, "tokens": " ".join(tokens(row["text_fr"])), "sentiment": None}
+        store[key] = {
+            **row, "idx": key[0], "action": action, "tokens": " ".join(tokens(row["text_fr"])), "sentiment": None
+        }
     return list(store.values())
 
 

@@ -108,7 +108,9 @@ def maillage(rng):
         lambda lat, lon: [lat, lon],
         lambda lat, lon: {"x": lon, "y": lat},
     ]
-    centres = [json.dumps(rng.choice(forms)(46.47 + rng.randrange(9) * 0.031, 2.4 + rng.randrange(3) * 0.053)) for _ in areas]
+    centres = [
+        json.dumps(rng.choice(forms)(46.47 + rng.randrange(9) * 0.031, 2.4 + rng.randrange(3) * 0.053)) for _ in areas
+    ]
     centres[12:24] = [
         None, '{"coordinates": [[46.5, 2', '{"coordinates": []}', "[91, 0]", '["46.5", "2.5"]', "[46.5, 2.5, 1]",
         '{"x": 2.5}', "[46.5, 2.5] end", '{"x": true, "y": 1}', "[4.65e1, 2]", "[60, 179.99]", "[60, -179.99]",
@@ -129,7 +131,11 @@ def maillage(rng):
 
 def reputations(rng, count=900):
     figures = _draw(
-        rng, count, annee=YEARS, indicateur=["Vols", "Dégradations"], unite_de_compte=["all", "all", "victime", "véhicule", None],
+        rng,
+        count,
+        annee=YEARS,
+        indicateur=["Vols", "Dégradations"],
+        unite_de_compte=["all", "all", "victime", "véhicule", None],
         nombre=[0, 0, 1, 3, 16, 80, 400, -5, None], taux_pour_mille=[0.0, 0.5, 1.25, 7.0, 7.0, NAN, None],
     )
     return _with_repeats({**_areas(rng, count), **figures})
@@ -145,9 +151,13 @@ def valeurs_foncieres(rng, count=900):
     return _with_repeats({
         **_draw(rng, count, id_mutation=range(300), date_mutation=DAYS, nature_mutation=KINDS),
         "valeur_fonciere": _money(rng, count, "0", "1", "90000", "150000.50", "150000.50", "420000"),
-        **_draw(rng, count, code_commune=CODES, nom_commune=NAMES, type_local=["Maison", "Appartement", "maison", None]),
+        **_draw(
+            rng, count, code_commune=CODES, nom_commune=NAMES, type_local=["Maison", "Appartement", "maison", None]
+        ),
         "surface_bati": _integers(rng, count, 0, 30, 45, 70, 120),
-        **_draw(rng, count, latitude=[46.5, 46.51, 46.53, 46.6, 91.0, NAN, None], longitude=[2.4, 2.41, 2.46, -180.0, None]),
+        **_draw(
+            rng, count, latitude=[46.5, 46.51, 46.53, 46.6, 91.0, NAN, None], longitude=[2.4, 2.41, 2.46, -180.0, None]
+        ),
         "published_at": _instants(rng, count, 600),
     })
 
@@ -180,7 +190,8 @@ def proprietes(rng, count=900):
         "pieces": _integers(rng, count, 2, 2, 3),
         **_draw(
             rng, count, ville=["Valmont (01500)"] * 4 + ["valmont", None], source=["a.html", None], code_commune=CODES,
-            taille_terrain=[500.0, NAN, None], prix_m2=[*map(float, range(1900, 2200, 25)), 3.0, 9e4, 0.0, NAN, INFINITY, None],
+            taille_terrain=[500.0, NAN, None],
+            prix_m2=[*map(float, range(1900, 2200, 25)), 3.0, 9e4, 0.0, NAN, INFINITY, None],
         ),
         "created_at": _instants(rng, count, 420),
         "updated_at": pa.nulls(count, pa.timestamp("us", "UTC")),
@@ -208,16 +219,40 @@ def review_store(rng, count=240):
 
 def villes(rng, count=260):
     site = "https://www.annonces.example/"
-    queries = ["", "x", "x?locations=A%C3%A9+b", "x?locations=&locations=B#c", "?relocations=C", "?locations=%E9", "#?locations=D"]
+    queries = [
+        "",
+        "x",
+        "x?locations=A%C3%A9+b",
+        "x?locations=&locations=B#c",
+        "?relocations=C",
+        "?locations=%E9",
+        "#?locations=D",
+    ]
     names = [*NAMES, " val brun ", "brun  val", "al", "zz", *(f"Ville {n}" for n in range(30))]
     return pa.table({
         "line_no": rng.sample(range(-5, 1000), count),
-        **_draw(rng, count, libelle=names, url=[*(site + query for query in queries), None], code=[*CODES, f"{THIN}11003\t", " ", "11"]),
+        **_draw(
+            rng,
+            count,
+            libelle=names,
+            url=[*(site + query for query in queries), None],
+            code=[*CODES, f"{THIN}11003\t", " ", "11"],
+        ),
     })
 
 
 def healthcare_csv(rng, count=150):
-    dates = ["2024-03-01", "2024-03-01T00:30:00+02:00", "2024-03-01 23:30:00", "2024-03-01T23:30Z", "3/4/2024", "31/02/2024", "2023-02-29", "2024", ""]
+    dates = [
+        "2024-03-01",
+        "2024-03-01T00:30:00+02:00",
+        "2024-03-01 23:30:00",
+        "2024-03-01T23:30Z",
+        "3/4/2024",
+        "31/02/2024",
+        "2023-02-29",
+        "2024",
+        "",
+    ]
     choices = {
         "type": ["hospital", "pharmacy", ""],
         "nom": ['"Le ""Grand""; centre"', '"Deux\nlignes"', " espacé ", 'Salle 5" large', '""', ""],
@@ -225,7 +260,9 @@ def healthcare_csv(rng, count=150):
         "acces_handicapes": ["Yes", "limited", ""],
         "capacite": ["12", "20-30 lits", "environ 5", "variable", "9" * 30, ""],
         "code_departement": ["01", "2A", ""],
-        "osm_point": ["46.5, 2.4", "46.5,2.4", " -12 , .5", "46.6,2.45", "95,200", "45.5", "45.5,x", "1,2,3", "NaN,1", ""],
+        "osm_point": [
+            "46.5, 2.4", "46.5,2.4", " -12 , .5", "46.6,2.45", "95,200", "45.5", "45.5,x", "1,2,3", "NaN,1", ""
+        ],
         "osm_id": ["12", "12.0", "13", "14", "12.5", "way/3", ""],
         "osm_date_creation": dates,
         "osm_date_maj": dates,
@@ -239,17 +276,29 @@ def healthcare_csv(rng, count=150):
 
 
 def _result_page(rng) -> str:
-    titles = [f"Maison - Saint-Val - 289{THIN}000&nbsp;€ - 4 pièces - jardin", "Maison - Val - sur demande - x", "", None]
+    titles = [
+        f"Maison - Saint-Val - 289{THIN}000&nbsp;€ - 4 pièces - jardin", "Maison - Val - sur demande - x", "", None
+    ]
     tiles = [
         tile(rng.choice(titles), card(
             price=rng.choice([f"250{THIN}000{NBSP}€", "12&nbsp;000&nbsp;000 €", "900 € par mois", "€", None]),
             title=rng.choice(["Maison à vendre", "<b>STUDIO</b> à <em>louer", "Terrain", "Duplex " + "x" * 250, None]),
-            facts=rng.choice(["4 PIÈCES, 78,3 m², 1 059 m² de terrain", "<span>1 200</span> m&sup2;<!-- 9 m² -->", "0m²", "3pièces", None]),
+            facts=rng.choice(
+                [
+                    "4 PIÈCES, 78,3 m², 1 059 m² de terrain",
+                    "<span>1 200</span> m&sup2;<!-- 9 m² -->",
+                    "0m²",
+                    "3pièces",
+                    None,
+                ]
+            ),
             city=rng.choice(["Val Brun (01500)", f"{NBSP}Centre, <b>VAL BRUN</b>", "École", "y" * 101, "", None]),
         ))
         for _ in range(rng.choice([0, 2, 5, 17]))
     ]
-    headings = ["9 biens – Val Brun, Centre,  01500 – neuf", "3 biens &ndash; <b>Ay</b> ", "biens - Val, 01500", "biens –"]
+    headings = [
+        "9 biens – Val Brun, Centre,  01500 – neuf", "3 biens &ndash; <b>Ay</b> ", "biens - Val, 01500", "biens –"
+    ]
     return page(rng.choice([*map(heading, headings), ""]), f"<script>'{card()}'</script><!-- {card()} -->", *tiles)
 
 
@@ -261,13 +310,18 @@ def _review_page(rng) -> str:
             author=rng.choice(["ana", f"{NBSP}Bob <i>B</i>", "", None]),
             day=rng.choice(["3/4/2024", "29/02/2024", "31/02/2024", "hier", None]),
             rating=rng.choice(["4,5", "3.0", "2", "NaN", "4/5", None]),
-            criteria=rng.choices([("Sécurité", 4), ("Sécurité", " 2 "), ("Sécurité", "?"), ("Éducation", 3), ("Vie", "3,5")], k=rng.randrange(5)),
+            criteria=rng.choices(
+                [("Sécurité", 4), ("Sécurité", " 2 "), ("Sécurité", "?"), ("Éducation", 3), ("Vie", "3,5")],
+                k=rng.randrange(5),
+            ),
             likes=rng.choice(["12", "beaucoup", None]),
             classes=rng.choice(["", "topcommentaire", "topcommentaires"]),
         )
         for _ in range(rng.randrange(6))
     ]
-    endings = ['<div class="bas pagination"></div>', '<div class="pagination-vide"></div>', '<ul class="pagination"></ul>', ""]
+    endings = [
+        '<div class="bas pagination"></div>', '<div class="pagination-vide"></div>', '<ul class="pagination"></ul>', ""
+    ]
     return page(*reviews, rng.choice(endings), '<!-- <div class="pagination"> -->')
 
 
@@ -279,7 +333,20 @@ def saved_pages(rng):
         key = f"{rng.choice(['', 'a-b/'])}saint-val-{rng.choice(CODES[15:32])}{rng.choice(['', '-page=2'])}.html"
         objects["comment", key] = _review_page(rng).encode()
     for bucket in ("web-scraping", "comment", "other"):
-        corrupted = page(card(title="Mai|son \N{REPLACEMENT CHARACTER}"), review(text="cal|me")).encode().replace(b"|", b"\xff\xc3")
-        objects |= {(bucket, "00-1.HTML"): corrupted, (bucket, "00-2.html"): corrupted, (bucket, "lost.html"): None, (bucket, "void.html"): b""}
+        marked = page(card(title="Mai|son \N{REPLACEMENT CHARACTER}"), review(text="cal|me"))
+        corrupted = marked.encode().replace(b"|", b"\xff\xc3")
+        objects |= {
+            (bucket, "00-1.HTML"): corrupted,
+            (bucket, "00-2.html"): corrupted,
+            (bucket, "lost.html"): None,
+            (bucket, "void.html"): b"",
+        }
     buckets, keys = zip(*objects, strict=True)
-    return pa.table({"object_key": keys, "bucket_name": buckets, "body": list(objects.values()), "saved_at": _instants(rng, len(keys), 30)})
+    return pa.table(
+        {
+            "object_key": keys,
+            "bucket_name": buckets,
+            "body": list(objects.values()),
+            "saved_at": _instants(rng, len(keys), 30),
+        }
+    )

@@ -71,7 +71,9 @@ def test_listing_jobs(spark, run, pages, tmp_path):
 def test_review_jobs(spark, run, pages, tmp_path, job):
     assert run(f"load-reviews --pages-folder {pages} --store {tmp_path}/store") == 0
     assert run(f"{job} --store {tmp_path}/store") == 0
-    assert tuples(open_store(spark, f"{tmp_path}/store").read(), "comment_id", "sentiment") == [("1", "positive"), ("2", "negative")]
+    assert tuples(open_store(spark, f"{tmp_path}/store").read(), "comment_id", "sentiment") == [
+        ("1", "positive"), ("2", "negative")
+    ]
 
 
 def test_csv_jobs(run, tmp_path):

@@ -26,7 +26,9 @@ def test_profile_lists_are_whole_and_ordered_however_they_are_split(spark, odd_d
         shown = ["typequ", "nom", "longitude", "latitude", "lib_mod"]
         assert [entry for part in parts for entry in part["amenities"]] == only(amenities[code], shown)
         points = ["annee", "unite_de_compte", "value"]
-        assert only([entry for part in parts for entry in part["crime"]], points) == only(crime["commune", code], points)
+        assert only([entry for part in parts for entry in part["crime"]], points) == only(
+            crime["commune", code], points
+        )
 
 
 @pytest.mark.parametrize(

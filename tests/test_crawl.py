@@ -11,7 +11,10 @@ from tests.support import assert_same_rows, csv_rows, records, table_rows, tuple
 def test_page_scan(spark, data_dir):
     expected = []
     for stored in table_rows(data_dir, "saved_pages"):
-        row = {**brute_force.without(stored, "body", "saved_at"), **dict.fromkeys(["n_bytes", "n_chars", "dropped_bytes", "text_md5"])}
+        row = {
+            **brute_force.without(stored, "body", "saved_at"),
+            **dict.fromkeys(["n_bytes", "n_chars", "dropped_bytes", "text_md5"]),
+        }
         body = stored["body"]
         if not stored["object_key"].endswith(".html"):
             row["status"] = "not_html"
@@ -54,8 +57,12 @@ def test_the_archive_holds_each_page_once_by_fetch_date(spark, data_dir, tmp_pat
     for _ in range(2):
         assert_same_rows(queries.listing_page_archive(spark, data_dir, str(tmp_path)), expected)
 
-    assert {path.name for path in tmp_path.glob("fetch_date=*")} == {f"fetch_date={row['fetch_date']}" for row in expected}
-    kept = sorted((stored["object_key"], stored["body"].decode(errors="ignore"), stored["saved_at"]) for stored, _ in pages)
+    assert {path.name for path in tmp_path.glob("fetch_date=*")} == {
+        f"fetch_date={row['fetch_date']}" for row in expected
+    }
+    kept = sorted(
+        (stored["object_key"], stored["body"].decode(errors="ignore"), stored["saved_at"]) for stored, _ in pages
+    )
     assert tuples(spark.read.parquet(str(tmp_path)), "source", "html", "saved_at") == kept
 
 

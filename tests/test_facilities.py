@@ -43,7 +43,9 @@ def test_files_give_the_same_facilities_in_the_same_order(spark, raw_records, cl
     for name, rows in grouped(raw_records, "file_name").items():
         (tmp_path / name).write_bytes("".join(row["record_text"] + line_end for row in rows).encode())
     read = records(facilities.clean(facilities.read_records(spark, str(tmp_path))).orderBy("record_no"))
-    assert [brute_force.without(row, "record_no") for row in read] == [brute_force.without(row, "record_no") for row in cleaned]
+    assert [brute_force.without(row, "record_no") for row in read] == [
+        brute_force.without(row, "record_no") for row in cleaned
+    ]
 
 
 @pytest.mark.parametrize("header", ["Type;Nom;Urgence;Opérateur", "Nom;Type;Opérateur"])
@@ -59,7 +61,9 @@ def test_supply(spark, data_dir, cleaned):
     latest = {(row["osm_id"], row["record_no"] if row["osm_id"] is None else None): row for row in cleaned}
     expected = []
     for (departement, kind), rows in grouped(latest.values(), "code_departement", "type").items():
-        capacities, updates = ([row[name] for row in rows if row[name] is not None] for name in ("capacite", "osm_date_maj"))
+        capacities, updates = (
+            [row[name] for row in rows if row[name] is not None] for name in ("capacite", "osm_date_maj")
+        )
         expected.append({
             "code_departement": departement,
             "type": kind,

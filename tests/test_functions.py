@@ -38,7 +38,9 @@ def test_decoding_drops_exactly_the_invalid_bytes(spark):
     pieces += ["\N{REPLACEMENT CHARACTER}".encode(), "😀".encode()]
     rng = random.Random(1)
     bodies = [b"".join(rng.choices(pieces, k=rng.randrange(10))) for _ in range(5000)]
-    assert evaluate(spark, "v binary", bodies, text.decode_utf8("v")) == [body.decode(errors="ignore") for body in bodies]
+    assert evaluate(spark, "v binary", bodies, text.decode_utf8("v")) == [
+        body.decode(errors="ignore") for body in bodies
+    ]
 
 
 def test_tokens_keep_order_and_repeats(spark):
@@ -53,7 +55,12 @@ def test_trimming_and_slugs(spark):
 
 
 def test_only_the_star_is_a_wildcard(spark):
-    check(spark, "v string", text.matches_wildcard("v", "a_%*z"), {"a_%z": True, "a_%\n-z": True, "ab%z": False, "a_z": False})
+    check(
+        spark,
+        "v string",
+        text.matches_wildcard("v", "a_%*z"),
+        {"a_%z": True, "a_%\n-z": True, "ab%z": False, "a_z": False},
+    )
 
 
 def test_numbers_from_text(spark):
@@ -70,13 +77,17 @@ def test_quotients_round_halves_upward(spark):
 
 
 def test_percent_changes_round_halves_away_from_zero(spark):
-    cases = {(16, 17): 6.3, (16, 15): -6.3, (2000, 2001): 0.1, (-16, -15): -6.3, (10, 10): 0.0, (0, 5): None, (None, 5): None}
+    cases = {
+        (16, 17): 6.3, (16, 15): -6.3, (2000, 2001): 0.1, (-16, -15): -6.3, (10, 10): 0.0, (0, 5): None, (None, 5): None
+    }
     check(spark, "a bigint, b bigint", numbers.percent_change("a", "b"), cases)
 
 
 def test_plain_decimals_never_have_an_exponent(spark):
     values = [0.0, 62.5, 250_000.0, 1e7, 12e6, 12_345_678.9, 1_234_567_890.0, 1e22, 0.001, 0.0001, 0.000_012_5]
-    assert evaluate(spark, "v double", values, numbers.plain_decimal("v")) == list(map(brute_force.plain_number, values))
+    assert evaluate(spark, "v double", values, numbers.plain_decimal("v")) == list(
+        map(brute_force.plain_number, values)
+    )
 
 
 def test_dates_are_iso_or_day_first(spark):
@@ -85,7 +96,9 @@ def test_dates_are_iso_or_day_first(spark):
         "2024-03-01 23:30-0100": date(2024, 3, 2),
         "2024-03-01T23:30:00.5": date(2024, 3, 1),
         "03/04/2024": date(2024, 4, 3),
-        **dict.fromkeys(["31/02/2024", "3/4/24", "3/4/2024 soir", "2024-13-01", "2024-03-01T25:00:00", "2024", "today"]),
+        **dict.fromkeys(
+            ["31/02/2024", "3/4/24", "3/4/2024 soir", "2024-13-01", "2024-03-01T25:00:00", "2024", "today"]
+        ),
     }
     check(spark, "v string", dates.parse_mixed_date("v"), cases)
 
@@ -107,18 +120,23 @@ def test_colour_bounds_are_exclusive(spark):
     cases = {0.0: "#FFFFFF", None: "#FFFFFF", 2.99: "#E8F5E8", 3.0: "#C8E6C9", 1000.0: "#1A237E", 10_000.0: "#9E9E9E"}
     check(spark, "v double", share_colour("v"), cases)
     bands = legend(spark).withColumn("inside", F.col("below_pour_mille") - 0.5)
-    assert [row.color == row.drawn for row in bands.withColumn("drawn", share_colour("inside")).collect()] == [True] * 20
+    assert [
+        row.color == row.drawn for row in bands.withColumn("drawn", share_colour("inside")).collect()
+    ] == [True] * 20
 
 
 @pytest.mark.parametrize(("degrees", "up_to_m", "error"), [(0.6, 100_000, 1e-9), (180, 17_000_000, 1e-5)])
 def test_geodesic_distance_keeps_its_stated_accuracy(spark, degrees, up_to_m, error):
     rng = np.random.default_rng(1)
     lat1, lon1 = rng.uniform(-90, 90, 5000), rng.uniform(-180, 180, 5000)
-    lat2, lon2 = np.clip(lat1 + rng.uniform(-degrees, degrees, 5000), -90, 90), lon1 + rng.uniform(-degrees, degrees, 5000)
+    lat2 = np.clip(lat1 + rng.uniform(-degrees, degrees, 5000), -90, 90)
+    lon2 = lon1 + rng.uniform(-degrees, degrees, 5000)
     points = frame(spark, "a double, b double, c double, d double", zip(lat1, lon1, lat2, lon2, strict=True))
     vectors = points.withColumns(geo.unit_vector("p", "a", "b") | geo.unit_vector("q", "c", "d"))
     chords = vectors.withColumns({"pq": geo.chord("p", "q"), "pp": geo.chord("p", "p")})
-    measured = np.array(chords.select(geo.geodesic_distance("p", "q", "pq"), geo.geodesic_distance("p", "p", "pp")).collect())
+    measured = np.array(
+        chords.select(geo.geodesic_distance("p", "q", "pq"), geo.geodesic_distance("p", "p", "pp")).collect()
+    )
     exact = brute_force.geodesic(lat1, lon1, lat2, lon2)
     np.testing.assert_allclose(measured[exact < up_to_m, 0], exact[exact < up_to_m], rtol=error, atol=1e-6)
     assert not measured[:, 1].any()

@@ -42,7 +42,11 @@ def neighbour_rows(places: list[dict], scope, k: int) -> list[dict]:
     rows = []
     for place, distances in zip(places, brute_force.distances(places, places), strict=True):
         pairs = zip(distances.round(5).tolist(), places, strict=True)
-        others = [(d, other["code"], other["libelle"]) for d, other in pairs if other is not place and scope(other) == scope(place)]
+        others = [
+            (d, other["code"], other["libelle"])
+            for d, other in pairs
+            if other is not place and scope(other) == scope(place)
+        ]
         rows += [listed(place, rank, *other) for rank, other in enumerate(sorted(others)[:k], start=1)]
     return rows
 
@@ -79,7 +83,9 @@ def test_areas_within_radius(spark, data_dir, communes):
 
 
 def test_crime_vs_neighbours(spark, data_dir, communes, latest_totals):
-    rated = [row for row in latest_totals if row["taux_pour_mille"] is not None and not math.isnan(row["taux_pour_mille"])]
+    rated = [
+        row for row in latest_totals if row["taux_pour_mille"] is not None and not math.isnan(row["taux_pour_mille"])
+    ]
     rates = {code: sum(row["taux_pour_mille"] for row in rows) for code, rows in grouped(rated, "code").items()}
     neighbours = grouped(neighbour_rows(communes, lambda area: area["id"][:2], 8), "code")
     expected = []
@@ -118,12 +124,18 @@ def test_price_fill_from_neighbours(spark, data_dir, areas, communes, min_listin
     medians = run_duckdb(data_dir, f"{statement} HAVING count(*) >= {min_listings}")
     filled = {row["code_commune"]: (row["m"], 0) for row in medians}
     codes = np.array([commune["code"] for commune in communes])
-    neighbours = {code: codes[row <= 5000] for code, row in zip(codes, brute_force.distances(communes, communes), strict=True)}
+    neighbours = {
+        code: codes[row <= 5000] for code, row in zip(codes, brute_force.distances(communes, communes), strict=True)
+    }
     for wave in range(1, len(codes)):
-        offers = {code: [filled[n][0] for n in near if n in filled] for code, near in neighbours.items() if code not in filled}
+        offers = {
+            code: [filled[n][0] for n in near if n in filled] for code, near in neighbours.items() if code not in filled
+        }
         filled |= {code: (statistics.fmean(prices), wave) for code, prices in offers.items() if prices}
     expected = [
-        dict(zip(["code", "prix_m2", "fill_round"], [area["code"], *filled.get(area["code"], (None, None))], strict=True))
+        dict(
+            zip(["code", "prix_m2", "fill_round"], [area["code"], *filled.get(area["code"], (None, None))], strict=True)
+        )
         for area in communes_of(areas)
     ]
     assert_same_rows(price_fill_from_neighbours(spark, data_dir, min_listings), expected)
@@ -155,5 +167,7 @@ def test_sale_nearest_amenity(spark, data_dir):
             band = abs(lat - lot["latitude"]) < 0.1
             distances = brute_force.geodesic(lot["latitude"], lot["longitude"], lat[band], lon[band])
             least[lot["id_mutation"]] = float(distances.min(initial=least.get(lot["id_mutation"], math.inf)))
-    expected = [{"id_mutation": sale, "distance_m": metres if metres <= 5000 else None} for sale, metres in least.items()]
+    expected = [
+        {"id_mutation": sale, "distance_m": metres if metres <= 5000 else None} for sale, metres in least.items()
+    ]
     assert_same_rows(sale_nearest_amenity(spark, data_dir), expected, DISTANCE_ERROR)

@@ -36,7 +36,9 @@ def test_extraction(spark, data_dir, all_cards):
 def test_known_cards_get_their_known_fields_and_ids(spark):
     html = page(card(facts="4 pièces, 62,5 m², 1 059 m² de terrain"), card("Prix sur demande", None, None, None))
     extracted = cards.extract_cards(frame(spark, "saved_pages", [saved_object("x/01004_Valmont_page1_1.html", html)]))
-    assert tuples(cards.distinct_listings(extracted), "annonce_id", "prix", "surface", "pieces", "taille_terrain", "prix_m2") == [
+    assert tuples(
+        cards.distinct_listings(extracted), "annonce_id", "prix", "surface", "pieces", "taille_terrain", "prix_m2"
+    ) == [
         ("e0c6e19267fe1f14", None, None, None, None, None),
         ("fb50f68cbf2d446b", 250_000.0, 62.5, 4, 1059.0, 4000.0),
     ]
@@ -112,7 +114,9 @@ def test_title_export(spark, data_dir, objects, tmp_path):
             for link in brute_force.marked(tile, "card-mfe-covering-link-testid")[:1]:
                 if (title := link.get("title")) is not None:
                     found = re.match(r"(.*?) - (.*?) - ([0-9\s]+€) - (.*)", title)
-                    parts = dict(zip(cards.TITLE_PARTS, map(str.strip, found.groups()) if found else [None] * 4, strict=True))
+                    parts = dict(
+                        zip(cards.TITLE_PARTS, map(str.strip, found.groups()) if found else [None] * 4, strict=True)
+                    )
                     expected.append({"source": stored["object_key"], "tile_no": number, "raw_title": title, **parts})
     assert_same_rows(queries.card_titles_export(spark, data_dir, f"{tmp_path}/lines"), expected)
 
@@ -132,8 +136,14 @@ def test_parameters_cannot_change_the_statement(spark, odd_dir):
 
 def test_deep_and_shallow_pages_cover_the_catalogue_once(spark, tiny_dir, monkeypatch):
     monkeypatch.setattr(paging, "SHALLOW_POSITIONS", 100)
-    stored = sorted(table_rows(tiny_dir, "proprietes"), key=lambda r: (r["code_commune"] is None, r["code_commune"], r["annonce_id"]))
-    pages = [tuples(queries.listing_page_fetch(spark, tiny_dir, number), "row_in_page", "annonce_id") for number in range(1, 5)]
+    stored = sorted(
+        table_rows(tiny_dir, "proprietes"),
+        key=lambda r: (r["code_commune"] is None, r["code_commune"], r["annonce_id"]),
+    )
+    pages = [
+        tuples(queries.listing_page_fetch(spark, tiny_dir, number), "row_in_page", "annonce_id")
+        for number in range(1, 5)
+    ]
     assert [listing for rows in pages for _, listing in rows] == [row["annonce_id"] for row in stored[:400]]
 
 
@@ -148,7 +158,9 @@ def test_one_area_can_be_paged_alone(spark, odd_dir, level, code):
 
 
 def test_a_code_without_a_level_is_no_filter(spark, odd_dir):
-    assert queries.listing_page_fetch(spark, odd_dir, code="11001").first().total_items == len(table_rows(odd_dir, "proprietes"))
+    assert queries.listing_page_fetch(spark, odd_dir, code="11001").first().total_items == len(
+        table_rows(odd_dir, "proprietes")
+    )
 
 
 @pytest.mark.parametrize(("number", "size"), [(0, 10), (1, 0), (1, 101)])
@@ -172,7 +184,9 @@ def test_price_model_beats_the_baseline_and_can_be_reused(spark, sample_dir, tmp
     typical = statistics.median(stored[row["annonce_id"]]["prix_m2"] for row in predictions if row["split"] == "train")
     held_out = [row for row in predictions if row["split"] == "test"]
     model = statistics.median(abs(row["predicted_prix"] / row["prix"] - 1) for row in held_out)
-    baseline = statistics.median(abs(stored[row["annonce_id"]]["surface"] * typical / row["prix"] - 1) for row in held_out)
+    baseline = statistics.median(
+        abs(stored[row["annonce_id"]]["surface"] * typical / row["prix"] - 1) for row in held_out
+    )
     assert model < 0.6 * baseline
     assert "baseline_error" in caplog.text
     assert_same_rows(queries.listing_price_model(spark, sample_dir, saved_model=f"{tmp_path}/model"), predictions)

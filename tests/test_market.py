@@ -15,9 +15,12 @@ from tests.support import assert_same_rows, grouped, records, run_duckdb
 def test_facts_are_divided_by_level_and_year_and_unknown_communes_set_aside(spark, odd_dir, tmp_path):
     daily = records(queries.sales_rollup_levels(spark, odd_dir, str(tmp_path)))
     wanted = [row for row in daily if row["niveau"] == "region" and str(row["date_mutation"]).startswith("2023")]
-    assert_same_rows(spark.read.parquet(f"{tmp_path}/facts/niveau=region/year=2023"), [without(row, "niveau") for row in wanted])
+    assert_same_rows(
+        spark.read.parquet(f"{tmp_path}/facts/niveau=region/year=2023"), [without(row, "niveau") for row in wanted]
+    )
 
-    unknown = "SELECT DISTINCT * FROM valeurs_foncieres ANTI JOIN maillage ON code = code_commune AND niveau = 'commune'"
+    known = "(FROM maillage WHERE niveau = 'commune')"
+    unknown = f"SELECT DISTINCT * FROM valeurs_foncieres ANTI JOIN {known} ON code = code_commune"
     assert_same_rows(spark.read.parquet(f"{tmp_path}/quarantine"), run_duckdb(odd_dir, unknown))
 
 
@@ -36,7 +39,8 @@ def test_overlapping_and_repeated_deliveries_add_each_lot_once(spark, odd_dir, t
 
 
 def test_one_area_and_kind_can_be_asked_for_alone(spark, odd_dir):
-    statement = f"FROM ({sql.SALES_SERIES_SQL}) WHERE niveau = 'commune' AND code = '11001' AND nature_mutation = 'Vente'"
+    chosen = "niveau = 'commune' AND code = '11001' AND nature_mutation = 'Vente'"
+    statement = f"FROM ({sql.SALES_SERIES_SQL}) WHERE {chosen}"
     assert_same_rows(queries.sales_series(spark, odd_dir, "commune", "11001", "Vente"), run_duckdb(odd_dir, statement))
     with pytest.raises(ValueError, match="unknown level"):
         queries.sales_series(spark, odd_dir, "canton", "11")
@@ -51,5 +55,7 @@ def test_estimated_deciles_are_within_one_percent_in_rank(spark, data_dir):
         prices = sorted(row["price_m2"] for row in scopes[estimate["scope"], estimate["type_local"]])
         assert estimate["lots"] == len(prices)
         for name, share in {"p10": 0.1, "p50": 0.5, "p90": 0.9}.items():
-            near = prices[max(math.floor((share - 0.01) * len(prices)) - 1, 0) : math.ceil((share + 0.01) * len(prices)) + 1]
+            near = prices[
+                max(math.floor((share - 0.01) * len(prices)) - 1, 0) : math.ceil((share + 0.01) * len(prices)) + 1
+            ]
             assert near[0] <= estimate[name] <= near[-1]

@@ -49,7 +49,11 @@ def test_trimmed_text_joins_the_non_empty_pieces():
 
 
 @settings(database=None, max_examples=500)
-@given(st.lists(st.sampled_from(["<", ">", "/", "=", '"', "'", " ", "div", "p", "li", "script", "!--", "--", "&#", "9", "é"])))
+@given(
+    st.lists(
+        st.sampled_from(["<", ">", "/", "=", '"', "'", " ", "div", "p", "li", "script", "!--", "--", "&#", "9", "é"])
+    )
+)
 def test_any_markup_can_be_read(pieces):
     page = Page("".join(pieces))
     assert all(isinstance(page.text(element), str) for element in page.elements)

@@ -47,7 +47,9 @@ def test_running_totals(spark, rows):
 
 
 def test_predecessors(spark, rows):
-    expected = [(row["id"], before and before["id"]) for g in ordered_groups(rows) for before, row in pairwise([None, *g])]
+    expected = [
+        (row["id"], before and before["id"]) for g in ordered_groups(rows) for before, row in pairwise([None, *g])
+    ]
     result = with_previous(frame(spark, SCHEMA, rows), ["key"], ["value", "id"], ["id"])
     assert tuples(result.select("id", F.col("previous.id").alias("before"))) == sorted(expected)
 
@@ -76,7 +78,10 @@ def test_top_rows_of_each_group(spark, rows):
 
 
 def largest_task_share(result) -> float:
-    sizes = [row.rows for row in result.groupBy(F.spark_partition_id()).agg(F.count_if(F.col("n") > 0).alias("rows")).collect()]
+    sizes = [
+        row.rows
+        for row in result.groupBy(F.spark_partition_id()).agg(F.count_if(F.col("n") > 0).alias("rows")).collect()
+    ]
     return max(sizes) / sum(sizes)
 
 

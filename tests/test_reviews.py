@@ -23,7 +23,9 @@ def loaded_store(data_dir) -> list[dict]:
 
 def test_extraction(spark, data_dir):
     expected = brute_force.reviews(table_rows(data_dir, "saved_pages"))
-    assert_same_rows(queries.review_extract(spark, data_dir), [brute_force.without(row, "saved_at") for row in expected])
+    assert_same_rows(
+        queries.review_extract(spark, data_dir), [brute_force.without(row, "saved_at") for row in expected]
+    )
 
 
 def test_ingest_replaces_whole_documents_and_can_be_repeated(spark, data_dir, loaded_store, tmp_path):
@@ -34,7 +36,9 @@ def test_ingest_replaces_whole_documents_and_can_be_repeated(spark, data_dir, lo
 
 def test_load_reports_and_stores_maps_and_lists(spark, tmp_path):
     html = page(review("1", "Calme, très calme", criteria=[("Sécurité", 1), ("Sécurité", 4)]), review("2", "calme"))
-    objects = frame(spark, "saved_pages", [saved_object("val-01004.html", html, "comment"), saved_object("x.html", None, "comment")])
+    objects = frame(
+        spark, "saved_pages", [saved_object("val-01004.html", html, "comment"), saved_object("x.html", None, "comment")]
+    )
     documents = store.open_store(spark, str(tmp_path))
     assert store.load_reviews(objects, documents) == store.ReviewLoadReport(1, 2, (("calme", 3), ("très", 1)))
     first = documents.read().where("comment_id = '1'").first()
@@ -50,7 +54,9 @@ def test_without_pages_nothing_is_written(spark, tmp_path):
 def test_the_whole_chain(spark, data_dir, loaded_store):
     def label(row: dict) -> str:
         text = (row["text_fr"] or "")[:4000]
-        balance = sum(map(text.count, ["calme", "agréable", "propre"])) - sum(map(text.count, ["bruit", "sale", "insécurité"]))
+        balance = sum(map(text.count, ["calme", "agréable", "propre"])) - sum(
+            map(text.count, ["bruit", "sale", "insécurité"])
+        )
         return row["sentiment"] if row["sentiment"] is not None else ("positive" if balance >= 0 else "negative")
 
     expected = []
@@ -58,7 +64,9 @@ def test_the_whole_chain(spark, data_dir, loaded_store):
     for (code, sentiment), rows in grouped(labelled, "code_commune", "sentiment").items():
         counts = Counter(token for row in rows for token in set(brute_force.tokens(row["text_fr"])))
         for rank, token in enumerate(sorted(sorted(counts), key=counts.get, reverse=True)[:10], start=1):
-            expected.append({"code_commune": code, "sentiment": sentiment, "rank": rank, "token": token, "reviews": counts[token]})
+            expected.append(
+                {"code_commune": code, "sentiment": sentiment, "rank": rank, "token": token, "reviews": counts[token]}
+            )
     expected = [row for row in expected if row["sentiment"] in ("positive", "negative")]
     assert_same_rows(queries.reviews_to_sentiment_terms(spark, data_dir), expected)
 
@@ -75,13 +83,18 @@ def test_indices_with_different_fields_are_read_together(spark, tmp_path):
 
 
 def test_terms_of_one_departement(spark, odd_dir):
-    expected = [row for row in records(queries.top_terms(spark, odd_dir)) if (row["niveau"], row["code"]) == ("departement", "2A")]
+    expected = [
+        row
+        for row in records(queries.top_terms(spark, odd_dir))
+        if (row["niveau"], row["code"]) == ("departement", "2A")
+    ]
     assert expected
     assert_same_rows(queries.top_terms(spark, odd_dir, level="departement", code="2A"), expected)
 
 
 def test_cardinality_estimates_are_close(spark, data_dir):
-    statement = f"SELECT unnest(['overall', {departement_of('code_commune')}]) AS scope, author, {TOKENS} AS words FROM review_store"
+    scope = f"unnest(['overall', {departement_of('code_commune')}])"
+    statement = f"SELECT {scope} AS scope, author, {TOKENS} AS words FROM review_store"
     scopes = grouped([row for row in run_duckdb(data_dir, statement) if row["scope"]], "scope")
     estimates = records(queries.approx_review_cardinalities(spark, data_dir))
     assert sorted(row["scope"] for row in estimates) == sorted(scopes)
@@ -98,7 +111,9 @@ def assert_common_terms(result, documents: list[dict]) -> None:
     for sentiment, rows in reported.items():
         texts = [row["text_fr"] for row in documents if row["sentiment"] == sentiment]
         counts = Counter(token for text in texts for token in set(brute_force.tokens(text)))
-        assert {token for token, count in counts.items() if count >= 0.02 * len(texts)} <= {row["token"] for row in rows}
+        assert {token for token, count in counts.items() if count >= 0.02 * len(texts)} <= {
+            row["token"] for row in rows
+        }
         for row in rows:
             assert row["documents"] == len(texts)
             assert counts[row["token"]] >= 0.015 * len(texts)
@@ -139,7 +154,9 @@ def test_classifier_scores_depend_on_neither_test_labels_nor_anything_but_text(s
 
     texts = {(row["idx"], row["comment_id"]): row["text_fr"] or "" for row in table_rows(odd_dir, "review_store")}
     assert len(scored) == len(texts)
-    assert len({(texts[row["idx"], row["comment_id"]], row["sentiment_pos"]) for row in scored}) == len(set(texts.values()))
+    assert len(
+        {(texts[row["idx"], row["comment_id"]], row["sentiment_pos"]) for row in scored}
+    ) == len(set(texts.values()))
     assert all(row["sentiment_pos"] + row["sentiment_neg"] == pytest.approx(1) for row in scored)
 
 
@@ -147,13 +164,21 @@ def test_planted_themes_are_recovered(spark):
     rng = random.Random(1)
     planted = {"01001": "gare train bus métro tram vélo", "01002": "école collège lycée crèche cantine classe"}
     documents = [
-        {"comment_id": f"{code}{n}", "idx": "a", "code_commune": code, "text_fr": " ".join(rng.choices(words.split(), k=8))}
+        {
+            "comment_id": f"{code}{n}",
+            "idx": "a",
+            "code_commune": code,
+            "text_fr": " ".join(rng.choices(words.split(), k=8)),
+        }
         for code, words in planted.items()
         for n in range(100)
     ]
     documents.append({"comment_id": "silent", "idx": "a", "code_commune": "01003"})
     leading = themes.theme_mix(frame(spark, "review_store", documents), themes=2).where("share > 0.85")
-    found = {code: (set(words.split()), count) for code, words, count in tuples(leading, "code_commune", "topic_terms", "reviews")}
+    found = {
+        code: (set(words.split()), count)
+        for code, words, count in tuples(leading, "code_commune", "topic_terms", "reviews")
+    }
     assert found == {code: (set(words.split()), 100) for code, words in planted.items()}
 
 

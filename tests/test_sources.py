@@ -43,14 +43,18 @@ def test_upserts_write_only_changes_until_a_new_snapshot_is_due(spark, tmp_path)
         table.upsert(frame(spark, SCHEMA, [("01", key, f"v{number}")]))
         expected["01", key] = f"v{number}"
         assert tuples(table.read()) == sorted((*key, value) for key, value in expected.items())
-    assert [name.split("-")[1] for name in table.versions()] == ["snapshot", "changes", "changes", "snapshot", "changes"]
+    assert [name.split("-")[1] for name in table.versions()] == [
+        "snapshot", "changes", "changes", "snapshot", "changes"
+    ]
 
 
 def test_a_write_that_stops_part_way_publishes_nothing(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path), SCHEMA, ["id"])
     table.publish(frame(spark, SCHEMA, [("a", 1, "first")]), receipts=spark.range(1))
     with pytest.raises(SparkRuntimeException, match="stopped"):
-        table.publish(frame(spark, SCHEMA, [("a", 1, "second")]), spark.range(1).select(F.raise_error("stopped").cast("long")))
+        table.publish(
+            frame(spark, SCHEMA, [("a", 1, "second")]), spark.range(1).select(F.raise_error("stopped").cast("long"))
+        )
     assert tuples(table.read()) == [("a", 1, "first")]
     assert tuples(table.receipts("id bigint")) == [(0,)]
 
@@ -59,7 +63,12 @@ def test_a_folder_tree_keeps_its_keys_and_survives_bad_files(spark, tmp_path):
     root = tmp_path / "mes pages"
     (root / "lot 1" / "année=2025").mkdir(parents=True)
     # The invalid byte and the wrong checksum, which makes a file unreadable, are made up for the test.
-    bodies = {"lot 1/année=2025/01004_L'Île 100%.html": b"caf\xc3\xa9\xff", "damaged.html": b"x", "gone.html": b"x", "photo.png": b"x"}
+    bodies = {
+        "lot 1/année=2025/01004_L'Île 100%.html": b"caf\xc3\xa9\xff",
+        "damaged.html": b"x",
+        "gone.html": b"x",
+        "photo.png": b"x",
+    }
     bodies[".damaged.html.crc"] = b"crc\0" + (512).to_bytes(4) + b"oops"
     for key, body in bodies.items():
         (root / key).write_bytes(body)
@@ -75,11 +84,15 @@ def test_a_folder_tree_keeps_its_keys_and_survives_bad_files(spark, tmp_path):
 def test_listings_can_be_loaded_into_and_read_from_a_database(spark, tmp_path):
     # Derby ships with Spark and runs here in memory inside Spark's own process: no server, no port.
     spark._jvm.System.setProperty("derby.stream.error.file", f"{tmp_path}/derby.log")
-    table = DatabaseTable(spark, "jdbc:derby:memory:listings;create=true", "listings", splits=['"prix" < 200000', '"prix" >= 200000'])
+    table = DatabaseTable(
+        spark, "jdbc:derby:memory:listings;create=true", "listings", splits=['"prix" < 200000', '"prix" >= 200000']
+    )
     table.append(frame(spark, "proprietes", []))
     objects = frame(spark, "saved_pages", [saved_object("01004_a.html", page(card(), card(price="90 000 €")))])
     assert [load_listings(objects, table, str(tmp_path), SOME_TIME).listings_appended for _ in range(2)] == [2, 0]
-    assert tuples(run_sql(spark, "SELECT prix FROM {stored} WHERE prix < :most", {"most": 100_000}, stored=table.read())) == [(90_000.0,)]
+    assert tuples(
+        run_sql(spark, "SELECT prix FROM {stored} WHERE prix < :most", {"most": 100_000}, stored=table.read())
+    ) == [(90_000.0,)]
 
 
 def test_sql_can_name_a_registered_table(spark):

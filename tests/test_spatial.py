@@ -36,7 +36,9 @@ def as_partition(labels: list[dict], member: str, label: str) -> set[frozenset]:
 def test_candidates_hold_the_nearest_even_when_cells_must_be_divided(spark, k, within_m):
     origins, targets = scattered(random.Random(1), 25), scattered(random.Random(2), 60)[:-1]
     renamed = frame(spark, PLACES, targets).withColumnRenamed("id", "target")
-    candidates = nearest_candidates(frame(spark, PLACES, origins), renamed, k, "target", within_m=within_m, cell_capacity=16)
+    candidates = nearest_candidates(
+        frame(spark, PLACES, origins), renamed, k, "target", within_m=within_m, cell_capacity=16
+    )
     found = grouped(records(candidates), "id")
 
     for origin, exact in zip(origins, brute_force.distances(origins, targets), strict=True):
@@ -65,7 +67,9 @@ def test_pairs_within_a_radius(spark, radius_m):
     places = scattered(random.Random(4), 30)
     exact = brute_force.distances(places, places)
     pairs = records(pairs_within(frame(spark, PLACES, places), "id", radius_m, shard_size=7))
-    assert sorted((row["src"], row["dst"]) for row in pairs) == [(i, j) for i, j in np.argwhere(exact <= radius_m) if i != j]
+    assert sorted((row["src"], row["dst"]) for row in pairs) == [
+        (i, j) for i, j in np.argwhere(exact <= radius_m) if i != j
+    ]
     assert all(row["distance_m"] == pytest.approx(exact[row["src"], row["dst"]], abs=1e-4) for row in pairs)
 
 
@@ -87,7 +91,9 @@ def test_components_of_a_long_chain_a_hub_and_small_groups(spark):
     expected = brute_force.components({node for edge in edges for node in edge}, edges)
     labels = records(connected_components(frame(spark, "src string, dst string", edges).repartition(8)))
     assert len(labels) == len(expected)
-    assert as_partition(labels, "node", "component") == {frozenset(group) for group in {id(g): g for g in expected.values()}.values()}
+    assert as_partition(labels, "node", "component") == {
+        frozenset(group) for group in {id(g): g for g in expected.values()}.values()
+    }
 
 
 def test_no_edges_make_no_components(spark):

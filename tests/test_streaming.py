@@ -70,7 +70,9 @@ def test_listings_are_appended_once(deliver, odd_dir):
 def test_the_newest_page_wins_whichever_arrives_first(deliver, odd_dir):
     result = deliver(queries.stream_review_upsert, "saved_pages")
     expected = brute_force.store_after_load(table_rows(odd_dir, "saved_pages"), table_rows(odd_dir, "review_store"))
-    assert_same_rows(result, brute_force.only([row for row in expected if row["idx"] == "city-comments-v2"], result.columns))
+    assert_same_rows(
+        result, brute_force.only([row for row in expected if row["idx"] == "city-comments-v2"], result.columns)
+    )
 
 
 def test_a_late_object_joins_two_visits(spark, tmp_path):
@@ -85,7 +87,9 @@ def test_a_late_object_joins_two_visits(spark, tmp_path):
 
 def test_failed_calls_are_reported_and_get_no_score(spark, tmp_path, caplog):
     # The two reviews are made up for the test.
-    documents = [{"idx": "a", "comment_id": "1", "text_fr": "calme"}, {"idx": "a", "comment_id": "2", "text_fr": "panne"}]
+    documents = [
+        {"idx": "a", "comment_id": "1", "text_fr": "calme"}, {"idx": "a", "comment_id": "2", "text_fr": "panne"}
+    ]
     frame(spark, "review_store", documents).write.parquet(f"{tmp_path}/review_store.parquet")
     scores = queries.stream_sentiment_scoring(spark, str(tmp_path), f"{tmp_path}/output", replying("Positive"))
     assert tuples(scores) == [("a", "1", "positive", 5)]

@@ -20,7 +20,9 @@ def codes(rows) -> list[str]:
 def test_one_level_of_the_dimension_can_be_read_and_listed_alone(spark, odd_dir, tmp_path):
     dimension = queries.area_dimension(spark, odd_dir, f"{tmp_path}/areas")
     assert spark.read.parquet(f"{tmp_path}/areas/niveau=region").count() == 3
-    assert [codes(hierarchy.list_level(dimension, "region", limit)) for limit in (2, 0, -1)] == [["01", "11"], *[["01", "11", "99"]] * 2]
+    assert [codes(hierarchy.list_level(dimension, "region", limit)) for limit in (2, 0, -1)] == [
+        ["01", "11"], *[["01", "11", "99"]] * 2
+    ]
 
 
 def test_children_of_one_area(areas):
@@ -40,7 +42,9 @@ def test_lookup_by_id(spark, areas):
 
 def test_the_four_match_ranks(spark):
     names = ["Val Mont", "Val Montclair", "Le Val Mont", "Mont-du-Val", "Valence"]
-    areas = frame(spark, "maillage", [{"niveau": "commune", "code": str(n), "libelle": name} for n, name in enumerate(names)])
+    areas = frame(
+        spark, "maillage", [{"niveau": "commune", "code": str(n), "libelle": name} for n, name in enumerate(names)]
+    )
     assert tuples(search.search(areas, ["val mont"]), "match_rank", "libelle") == list(enumerate(names[:4], start=1))
 
 
@@ -49,7 +53,9 @@ def test_the_indexed_search_agrees_with_the_scan(spark, areas, options):
     terms = ["ile aux boeufs", "île", " VAL ", "n l", "a%", "l_", "y", "", "bourg-en-val bourg-en-val", "absent val"]
     scanned = records(search.search(areas, terms, **options))
     assert scanned
-    assert_same_rows(search.search_many(areas, frame(spark, "term string", [(term,) for term in terms]), **options), scanned)
+    assert_same_rows(
+        search.search_many(areas, frame(spark, "term string", [(term,) for term in terms]), **options), scanned
+    )
 
 
 def test_accents_matter_unless_folded(spark):
