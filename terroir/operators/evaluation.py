@@ -32,3 +32,12 @@ def stored_bytes(rows: DataFrame) -> int:
     """The size of the files that `rows` are computed from, without running anything; huge if it is unknown."""
     sources = rows._jdf.queryExecution().analyzed().collectLeaves()
     return sum(int(str(sources.apply(i).stats().sizeInBytes())) for i in range(sources.size()))
+
+
+def shuffle_tasks(rows: DataFrame) -> int:
+    """The session's number of shuffle partitions.
+
+    A repartition to a stated number is not merged by adaptive execution, which goes by bytes read and so
+    underrates a step that multiplies its rows.
+    """
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

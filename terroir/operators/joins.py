@@ -1,10 +1,13 @@
-"""Joins: a lookup whose hot keys Spark can split, and the three ways to merge changes by key."""
+"""Joins shaped for skew and for small loads into large tables, and the three ways to merge changes by key."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Combines stored rows with changes that have unique keys.
+Merge = Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame]
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join many rows to a table of per-key figures. Null keys match each other.
@@ -18,6 +21,16 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return rows.withColumn("_key", packed).join(table.withColumn("_key", packed).drop(*keys), "_key", how).drop("_key")
 
 
+def not_yet_in(stored: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose keys are not in `stored`.
+
+    An anti join cannot broadcast its left side, so a small load would shuffle every stored key. The stored
+    keys are first narrowed to those of the load, which Spark broadcasts if it is small.
+    """
+    known = stored.select(*keys).join(rows, list(keys), "left_semi")
+    return rows.join(known, list(keys), "left_anti").select(*rows.columns)
+
+
 def replace_by_key(stored: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Put `rows` in place of the stored rows with their keys, whole: fields they lack become null."""
     return stored.join(rows.select(*keys), list(keys), "left_anti").unionByName(rows, allowMissingColumns=True)

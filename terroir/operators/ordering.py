@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from terroir.functions import ColumnOrName, column
-from terroir.operators.evaluation import computed_once, stored_bytes
+from terroir.operators.evaluation import computed_once, shuffle_tasks, stored_bytes
 
 Order = Sequence[ColumnOrName]
 
@@ -74,7 +74,7 @@ def numbered_copies(rows: DataFrame, keys: Sequence[str], order: Order, name: st
     last = F.col("_before") + F.col("_copies")
     chunks = placed.withColumn("_first", F.explode(F.sequence(F.col("_before") + 1, last, F.lit(_COPIES_PER_CHUNK))))
     positions = F.sequence("_first", F.least(last, F.col("_first") + (_COPIES_PER_CHUNK - 1)))
-    dealt = chunks.repartition(_shuffle_tasks(rows), *keys, "_first")
+    dealt = chunks.repartition(shuffle_tasks(rows), *keys, "_first")
     return dealt.select(*rows.columns, F.explode(positions).alias(name))
 
 
@@ -112,10 +112,6 @@ def with_previous(rows: DataFrame, keys: Sequence[str], order: Order, fields: Se
     return _with_carries(sliced, carries, keys).withColumn("previous", previous).drop(*_WORKING_COLUMNS)
 
 
-def _shuffle_tasks(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def _piece(keys: Sequence[str]) -> WindowSpec:
     return Window.partitionBy("_piece", *keys)
 
@@ -141,7 +137,7 @@ def _sorted_sample(rows: DataFrame, value: Column, size: int) -> Column:
 
 def _sliced(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
     """Add each row's `_place` in the line, the `_slice` that holds this place, and a key for its `_piece`."""
-    depth = (max(_MIN_SLICES, _SLICES_PER_TASK * _shuffle_tasks(rows)) - 1).bit_length()
+    depth = (max(_MIN_SLICES, _SLICES_PER_TASK * shuffle_tasks(rows)) - 1).bit_length()
     ordered_by = [column(value).alias(f"by_{i}") for i, value in enumerate(order)]
     place = F.struct(F.xxhash64(F.lit(0), *keys, *map(F.isnull, keys)).alias("group"), *ordered_by)
     cuts = _sorted_sample(rows, place, 2**depth - 1)

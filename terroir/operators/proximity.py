@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from terroir.functions.geo import EQUATORIAL_RADIUS, axes, chord
 from terroir.operators import grid
 from terroir.operators.components import connected_components
+from terroir.operators.evaluation import shuffle_tasks
 from terroir.operators.joins import lookup
 from terroir.operators.nearest import nearest_candidates
 from terroir.workspace import materialize, materialize_measured
@@ -33,7 +34,9 @@ def pairs_within(places: DataFrame, key: str, radius_m: float, shard_size: int =
     origins = lookup(origins, crowded, ["_cell"], "left").withColumn("_shard", every_shard)
     targets = lookup(targets, crowded, ["_cell"], "left").withColumn("_shard", F.pmod(F.xxhash64("dst"), shards))
 
-    pairs = origins.join(targets.hint("merge"), ["_cell", "_shard"])
+    shard = ["_cell", "_shard"]
+    origins, targets = (side.repartition(shuffle_tasks(side), *shard) for side in (origins, targets))
+    pairs = origins.join(targets.hint("merge"), shard)
     close = pairs.where((chord("_origin", "_target") <= reach) & (F.col("src") != F.col("dst")))
     return grid.with_distance(close, "_origin", "_target", radius_m).select("src", "dst", "distance_m")
 

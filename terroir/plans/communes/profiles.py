@@ -1,9 +1,8 @@
 """One nested document per commune with its sales, amenities and crime, ready to be served."""
 
-from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from terroir.functions.dates import iso_day
@@ -13,7 +12,7 @@ from terroir.plans.amenities.catalogue import DISPLAY_ORDER, geolocated, with_la
 from terroir.plans.crime.series import LATEST_YEAR, by_year
 from terroir.plans.crime.shares import area_shares
 from terroir.plans.territory.hierarchy import communes
-from terroir.workspace import materialize
+from terroir.workspace import materialize_measured
 
 # The most entries of one list in one stored row.
 ENTRIES_PER_PART = 50_000
@@ -52,15 +51,18 @@ def build_profiles(
     offered = with_labels(geolocated(amenities), amenity_types).select(
         F.col("code_commune").alias("code"), *DISPLAY_ORDER, "lib_mod"
     )
-    sections = {
-        "sales": _in_parts(sold, entries_per_part),
-        "amenities": _in_parts(offered, entries_per_part),
-        "crime": _in_parts(by_year(communes(offences)).drop("niveau"), entries_per_part, communes(offences)),
-    }
-    shares = area_shares(communes(offences), year).withColumnRenamed("value", "crime_value").select("code", *_SHARE)
+    recorded = communes(offences)
+    sections = {"sales": sold, "amenities": offered, "crime": by_year(recorded).drop("niveau")}
+    # A commune has no more entries than source rows, which are cheaper to count.
+    source_rows = sold.select("code").union(amenities.select("code_commune")).union(recorded.select("code"))
+    entries = _with_parts(_stacked(sections), source_rows.groupBy("code").count(), entries_per_part)
+    lists = entries.groupBy("code", "part").agg(
+        *(F.sort_array(F.collect_list(name))["entry"].alias(name) for name in sections)
+    )
 
+    shares = area_shares(recorded, year).withColumnRenamed("value", "crime_value").select("code", *_SHARE)
     heads = communes(areas).select("code", "libelle").join(shares, "code", "left")
-    profiles = heads.join(_as_lists(sections), "code", "left").fillna(1, ["part"])
+    profiles = heads.join(lists, "code", "left").fillna(1, ["part"])
     return profiles.withColumns({name: F.coalesce(name, F.array()) for name in sections})
 
 
@@ -77,33 +79,22 @@ def summarise(profiles: DataFrame) -> DataFrame:
     return summary.select(*(name for name in summary.columns if name not in _SHARE), *_SHARE)
 
 
-def _fields(entries: DataFrame) -> list[str]:
-    return [name for name in entries.columns if name not in ("code", "part")]
-
+def _stacked(sections: dict[str, DataFrame]) -> DataFrame:
+    """All sections' rows in one table. Each fills its section's column with sort keys and then the `entry`."""
+    packed = []
+    for name, rows in sections.items():
+        fields = rows.drop("code").columns
+        sortable = F.struct(*nulls_last(*fields), F.struct(*fields).alias("entry"))
+        packed.append(rows.select("code", F.lit(name).alias("section"), sortable.alias(name)))
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), packed)
 
-def _in_parts(entries: DataFrame, entries_per_part: int, summed_from: DataFrame | None = None) -> DataFrame:
-    """Add each entry's `part`. Only the entries of communes that may need several parts are numbered.
 
-    Entries are never more than the rows that they are `summed_from`, which are cheaper to count.
-    """
-    counted = entries if summed_from is None else summed_from
-    large = counted.groupBy("code").count().where(F.col("count") > entries_per_part)
-    if large.isEmpty():
+def _with_parts(entries: DataFrame, sizes: DataFrame, entries_per_part: int) -> DataFrame:
+    """Add each entry's `part`. Only the entries of communes that may need several parts are numbered."""
+    large, found = materialize_measured(sizes.where(F.col("count") > entries_per_part), communes=F.count("*"))
+    if not found["communes"]:
         return entries.withColumn("part", F.lit(1))
-    large = materialize(large)
-    placed = numbered_copies(entries.join(large, "code", "left_semi"), ["code"], nulls_last(*_fields(entries)), "n")
+    one_list = ["code", "section"]
+    placed = numbered_copies(entries.join(large, "code", "left_semi"), one_list, entries.drop(*one_list).columns, "n")
     split = placed.withColumn("part", F.ceil(F.col("n") / entries_per_part).cast("int")).drop("n")
     return entries.join(large, "code", "left_anti").withColumn("part", F.lit(1)).unionByName(split)
-
-
-def _as_lists(sections: dict[str, DataFrame]) -> DataFrame:
-    """One row per `code` and `part`, with each section's entries as a list sorted by their fields in turn."""
-    packed = [rows.select("code", "part", F.struct(*_fields(rows)).alias(name)) for name, rows in sections.items()]
-    stacked = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), packed)
-    lists = [_sorted_list(name, _fields(rows)).alias(name) for name, rows in sections.items()]
-    return stacked.groupBy("code", "part").agg(*lists)
-
-
-def _sorted_list(entry: str, fields: Sequence[str]) -> Column:
-    keyed = F.struct(*nulls_last(*(f"{entry}.{field}" for field in fields)), F.col(entry).alias("entry"))
-    return F.sort_array(F.collect_list(F.when(F.col(entry).isNotNull(), keyed)))["entry"]

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from terroir.functions.codes import OVERALL, departement_of, file_name, listing_page_code
 from terroir.functions.dates import utc_date, utc_stamp
 from terroir.functions.text import BLANK, decode_utf8, replaced, trimmed
+from terroir.operators.joins import not_yet_in
 from terroir.plans.crawl.frontier import HOME_PAGE, fetchable
 from terroir.plans.listings.cards import HEADING, MARKER
 from terroir.sources.appendable import ParquetTable
@@ -75,7 +76,7 @@ def open_archive(spark: SparkSession, path: str) -> ParquetTable:
 
 def archive_pages(objects: DataFrame, archive: ParquetTable) -> int:
     """Add the listing pages that the archive lacks, and return their number."""
-    missing = pages_of(objects, LISTING_BUCKET).join(archive.read(), ["source", "saved_at"], "left_anti")
+    missing = not_yet_in(archive.read(), pages_of(objects, LISTING_BUCKET), ["source", "saved_at"])
     return archive.append(named_pages(missing))
 
 

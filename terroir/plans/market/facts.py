@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from terroir.functions.codes import AREA
 from terroir.functions.numbers import MONEY
+from terroir.operators.joins import not_yet_in
 from terroir.plans.territory.hierarchy import at_every_level, commune_lineage
 from terroir.sources.versioned import VersionedTable
 from terroir.workspace import materialize_measured, scratch_scope
@@ -21,6 +22,12 @@ SALES_SCHEMA = (
 _RECEIPT_SCHEMA = "fingerprint struct<high: bigint, low: bigint>"
 
 
+def lot_fingerprint(columns: list[str]) -> Column:
+    """A 128-bit hash of a row. Spark's hash skips nulls, so where they are is hashed too."""
+    values = [*sorted(columns), *map(F.isnull, sorted(columns))]
+    return F.struct(*(F.xxhash64(F.lit(half), *values).alias(half) for half in ("high", "low")))
+
+
 def named_like(raw_sales: DataFrame, text: str) -> DataFrame:
     """The raw rows whose commune name contains `text`, literally and with case and accents as given."""
     return raw_sales.where(F.col("nom_commune").contains(text))
@@ -62,25 +69,19 @@ def apply_delivery(table: VersionedTable, raw_sales: DataFrame, areas: DataFrame
     lineage = commune_lineage(areas)
     placed = raw_sales.join(lineage, "code_commune", "left_semi")
     lots = placed.select(
-        _fingerprint(raw_sales.columns).alias("fingerprint"),
+        lot_fingerprint(raw_sales.columns).alias("fingerprint"),
         "code_commune",
         "date_mutation",
         "nature_mutation",
         F.col("valeur_fonciere").alias("somme_valeur_fonciere"),
-    ).distinct()
-    unseen = lots.join(table.receipts(_RECEIPT_SCHEMA), "fingerprint", "left_anti")
+    )
+    unseen = not_yet_in(table.receipts(_RECEIPT_SCHEMA), lots.distinct(), ["fingerprint"])
     unseen, found = materialize_measured(unseen, lots=F.count("*"))
     if found["lots"] or not table.versions():
         table.publish(_merged(table.read(), at_every_level(unseen, lineage)), receipts=unseen.select("fingerprint"))
     return found["lots"]
 
 
-def _fingerprint(columns: list[str]) -> Column:
-    """A 128-bit hash of a row. Spark's hash skips nulls, so where they are is hashed too."""
-    values = [*sorted(columns), *map(F.isnull, sorted(columns))]
-    return F.struct(*(F.xxhash64(F.lit(half), *values).alias(half) for half in ("high", "low")))
-
-
 def _merged(stored: DataFrame, new: DataFrame) -> DataFrame:
     columns = [*FACT_KEY, "somme_valeur_fonciere"]
     both = stored.select(*columns, F.lit(False).alias("is_new")).union(new.select(*columns, F.lit(True)))

@@ -94,8 +94,8 @@ def score_pending(
     Replies go to the store's reply log first, and a text that has one there is not sent again, so a rerun
     after a stop keeps them. A long backlog can be worked through in `save_points` parts, each saved alone.
     """
-    documents, replies, report = store.read(), reply_log(store), ScoringReport()
-    pending = in_indices(documents, pattern).where(is_pending()).withColumn("text_hash", F.xxhash64("text_fr"))
+    replies, report = reply_log(store), ScoringReport()
+    pending = in_indices(store.read(), pattern).where(is_pending()).withColumn("text_hash", F.xxhash64("text_fr"))
     if pending.isEmpty():
         return _logged(report)
 
@@ -108,7 +108,7 @@ def score_pending(
         report += ScoringReport(**calls.get)
 
     labels = _successful(replies.read()).join(pending, _REPLY_KEY, "left_semi")
-    store.publish(update_columns(documents, labels.select(*DOCUMENT_KEY, "sentiment"), DOCUMENT_KEY))
+    store.patch(labels.select(*DOCUMENT_KEY, "sentiment"), update_columns)
     return _logged(report)
 
 
@@ -151,8 +151,7 @@ def translate_and_score(
     The scorer returns (label, positive score, negative score). The label also becomes the sentiment, so
     the document stops being pending. Its other fields, and all other indices, stay as they are.
     """
-    documents = store.read()
-    pending = documents.where(is_pending())
+    pending = store.read().where(is_pending())
     if pending.isEmpty():
         return _logged(ScoringReport())
 
@@ -162,7 +161,7 @@ def translate_and_score(
     scores, scored = materialize_measured(scores, **_call_metrics())
 
     patch = _successful(scores).select(F.lit(index).alias("idx"), "comment_id", "text_en", "reply.*")
-    store.publish(upsert_columns(documents, patch.withColumn("sentiment", F.col("sentiment_label")), DOCUMENT_KEY))
+    store.patch(patch.withColumn("sentiment", F.col("sentiment_label")), upsert_columns)
     return _logged(ScoringReport(**translated) + ScoringReport(0, scored["failed"], scored["sample_error"]))
 
 

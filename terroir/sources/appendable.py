@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from terroir.operators.joins import not_yet_in
 from terroir.sources import folders
 from terroir.workspace import observed
 
@@ -89,7 +90,7 @@ def append_missing(table: AppendableTable, rows: DataFrame, keys: Sequence[str])
 
     The first load of a key wins, so a load that stopped part-way can simply be run again.
     """
-    return table.append(rows.join(table.read().select(*keys), list(keys), "left_anti").select(*rows.columns))
+    return table.append(not_yet_in(table.read(), rows, keys))
 
 
 def set_aside(rows: DataFrame, quarantine: str, keys: Sequence[str]) -> int:

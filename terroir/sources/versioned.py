@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from terroir.operators.joins import replace_by_key
+from terroir.operators.joins import Merge, replace_by_key
 from terroir.operators.ordering import first_per_group
 from terroir.sources import folders
 from terroir.sources.appendable import empty_table
@@ -59,14 +59,18 @@ class VersionedTable:
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert or replace whole rows, whose keys are unique and not null. Repeating this is harmless."""
-        current = self._since_last_snapshot()
-        if not current and self.seed is None:
-            self.publish(rows)
-        elif not current or len(current) > self.changes_per_snapshot:
+        if self._is_snapshot_due():
             self.publish(replace_by_key(self.read(), rows, self.keys))
         else:
             self._write(rows, _CHANGES)
 
+    def patch(self, fields: DataFrame, merge: Merge) -> None:
+        """Change some fields of some rows, as `merge` does: `update_columns` or `upsert_columns`."""
+        if self._is_snapshot_due():
+            self.publish(merge(self.read(), fields, self.keys))
+        else:
+            self._write(merge(self.read().join(fields, list(self.keys), "left_semi"), fields, self.keys), _CHANGES)
+
     def receipts(self, schema: str) -> DataFrame:
         """The receipts of all published versions, by which a job knows what input it has applied."""
         recorded = set(folders.names_in(self.spark, f"{self.root}/_receipts")) & set(self.versions())
@@ -74,6 +78,9 @@ class VersionedTable:
             return empty_table(self.spark, schema)
         return self.spark.read.schema(schema).parquet(*(f"{self.root}/_receipts/{name}" for name in sorted(recorded)))
 
+    def _is_snapshot_due(self) -> bool:
+        return not 0 < len(self._since_last_snapshot()) <= self.changes_per_snapshot
+
     def _since_last_snapshot(self) -> list[str]:
         versions = self.versions()
         start = max((i for i, name in enumerate(versions) if _SNAPSHOT in name), default=0)

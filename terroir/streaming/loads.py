@@ -13,7 +13,7 @@ from terroir.plans.reviews.store import CURRENT_INDEX, DOCUMENT_KEY, RECENCY, ne
 from terroir.sources.appendable import AppendableTable, ParquetTable
 from terroir.sources.versioned import VersionedTable
 from terroir.streaming.runner import StreamRun
-from terroir.workspace import materialize_measured, scratch_scope
+from terroir.workspace import materialize, materialize_measured, scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -35,11 +35,11 @@ def merge_newer_reviews(objects: DataFrame, store: VersionedTable, index: str =
 
     A document that came from no page is older than any page.
     """
-    recency = F.struct(*RECENCY)
+    arrived, recency = materialize(newest_copies(tokenised_reviews(objects), index)), F.struct(*RECENCY)
     from_pages = store.read().where((F.col("idx") == index) & F.col("saved_at").isNotNull())
-    compared = newest_copies(tokenised_reviews(objects), index).join(
-        from_pages.select("comment_id", recency.alias("stored")), "comment_id", "left"
-    )
+    # Narrowing the store to the batch's ids first lets a small batch be broadcast, and the store only scanned.
+    rivals = from_pages.join(arrived, "comment_id", "left_semi").select("comment_id", recency.alias("stored"))
+    compared = arrived.join(rivals, "comment_id", "left")
     newer = compared.where(F.col("stored").isNull() | (recency > F.col("stored"))).drop("stored")
     newer, found = materialize_measured(newer, reviews=F.count("*"))
     if found["reviews"]:

@@ -10,6 +10,7 @@ from terroir.functions.dates import iso_month
 from terroir.functions.numbers import MONEY
 from terroir.functions.text import STOP_WORDS
 from terroir.plans.listings.prices import is_priced
+from terroir.plans.market.facts import lot_fingerprint
 from terroir.plans.reviews.terms import leading_terms, review_counts
 from terroir.sources.appendable import declared_schema
 from terroir.sources.pages import LISTING_BUCKET, in_bucket, is_page
@@ -29,10 +30,15 @@ def _maintained(totals: DataFrame, keys: Sequence[str], path: str, run: StreamRu
 
 
 def monthly_sales(raw_sales: DataFrame, path: str, run: StreamRun) -> DataFrame:
-    """Keep each commune's lots and their sum per month at `path`. A row delivered twice counts once."""
+    """Keep each commune's lots and their sum per month at `path`.
+
+    A row delivered twice counts once, however far apart. For that the state keeps each lot's fingerprint.
+    """
     totals = (
         raw_sales.dropna(subset=["code_commune", "date_mutation"])
-        .dropDuplicates()
+        .withColumn("fingerprint", lot_fingerprint(raw_sales.columns))
+        .select("fingerprint", "code_commune", "date_mutation", "valeur_fonciere", "published_at")
+        .dropDuplicates(["fingerprint"])
         .groupBy("code_commune", iso_month("date_mutation").alias("period"))
         .agg(
             F.count("*").alias("lots"),
