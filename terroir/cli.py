@@ -51,6 +51,8 @@ def query(spark: SparkSession, options: Options) -> None:
     """Run a query on a data folder, and show its first rows or write them all as Parquet."""
     function = QUERIES[options.name]
     result = function(spark, options.data, **dict(_parameter(function, setting) for setting in options.set))
+    if options.where:
+        result = result.where(options.where)
     if options.result:
         result.write.parquet(options.result)
     else:
@@ -177,6 +179,7 @@ def _parser() -> argparse.ArgumentParser:
     running = command(query)
     running.add_argument("name", choices=QUERIES, metavar="NAME", help="a name shown by `list`")
     running.add_argument("--data", required=True, help="folder of the input tables")
+    running.add_argument("--where", help="SQL condition on the result, such as one area's code")
     running.add_argument("--result", help="new folder for the result")
     running.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the query")
 

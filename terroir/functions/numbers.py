@@ -41,8 +41,14 @@ def rounded_quotient(dividend: ColumnOrName, divisor: ColumnOrName) -> Column:
 
     The dividend is an integer or a decimal, the divisor a positive integer.
     """
-    shifted, step = column(dividend) * 2 + column(divisor), column(divisor) * 2
-    return F.call_function("div", shifted - F.pmod(shifted, step), step)
+    doubled, step = F.floor(column(dividend) * 2), column(divisor) * 2
+
+    def rounded(twice: Column) -> Column:
+        shifted = twice + column(divisor)
+        return F.call_function("div", shifted - F.pmod(shifted, step), step)
+
+    # Decimal division is many times slower than that of integers, and only huge sums need it.
+    return F.coalesce(rounded(doubled.try_cast("bigint")), rounded(doubled))
 
 
 def percent_change(before: ColumnOrName, after: ColumnOrName) -> Column:

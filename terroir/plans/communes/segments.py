@@ -44,7 +44,7 @@ def with_segments(figures: DataFrame, segments: int = 6, seed: int = 1) -> DataF
     """
     logs = {name: F.log1p(F.greatest(name, F.lit(0))) for name in FIGURES}
     figures, found = materialize_measured(
-        figures,
+        figures.sortWithinPartitions("code"),
         communes=F.count("*"),
         **{f"{name}_mean": F.avg(value) for name, value in logs.items()},
         **{f"{name}_spread": F.when(F.max(name) > F.min(name), F.stddev_pop(value)) for name, value in logs.items()},

@@ -13,9 +13,9 @@ from terroir.functions.text import trimmed
 from terroir.plans.listings.cards import LISTING_FIELDS, distinct_listings, extract_cards
 from terroir.plans.territory.hierarchy import communes
 from terroir.sources.appendable import AppendableTable, ParquetTable, append_missing, set_aside
-from terroir.sources.pages import LISTING_BUCKET, has_pages, in_bucket, report_unreadable
+from terroir.sources.pages import LISTING_BUCKET, extract_once, has_pages, in_bucket
 from terroir.sources.tables import SCHEMAS
-from terroir.workspace import materialize_measured, scratch_scope
+from terroir.workspace import scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -73,16 +73,15 @@ def load_listings(objects: DataFrame, table: AppendableTable, quarantine: str, l
     Stored rows never change, so running the load again, after success or a stop, adds no listing twice.
     Cards too long for the table go to the folder `quarantine`. Without pages nothing is written.
     """
-    unreadable = report_unreadable(objects, LISTING_BUCKET)
-    if not has_pages(objects, LISTING_BUCKET):
-        log.warning("no listing pages to load")
-        return LoadReport(unreadable)
+    counts = {"cards": F.count("*"), "too_long": F.count_if(is_too_long())}
+    cards, found = extract_once(objects, LISTING_BUCKET, extract_cards, **counts)
+    if cards is None:
+        return LoadReport(found["unreadable"])
 
-    cards, found = materialize_measured(extract_cards(objects), cards=F.count("*"), too_long=F.count_if(is_too_long()))
     if found["too_long"]:
         set_aside(cards.where(is_too_long()), quarantine, ["source", "card_no"])
     appended = _append_listings(cards.where(~is_too_long()), table, loaded_at)
-    report = LoadReport(unreadable, found["cards"], found["too_long"], appended)
+    report = LoadReport(found["unreadable"], found["cards"], found["too_long"], appended)
     log.info("%s", report)
     return report
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terroir.plans.listings import cards, history, loading, paging, price_map, prices, valuation
+from terroir.sources.appendable import DatabaseTable
 from terroir.sources.sql import run_sql
 from terroir.sources.tables import read_table, read_tables
 from terroir.sources.text_files import read_json, write_json
@@ -81,9 +82,14 @@ def listing_sql_scan(
     data_dir: str,
     statement: str = PRICE_RANGE_STATEMENT,
     parameters: Mapping[str, Any] = PRICE_RANGE_PARAMETERS,
+    database: DatabaseTable | None = None,
 ) -> DataFrame:
-    """Read the stored listings, `{proprietes}`, through the caller's SQL with bound parameters."""
-    return run_sql(spark, statement, parameters, proprietes=read_table(spark, data_dir, "proprietes"))
+    """Read stored listings through the caller's SQL with bound parameters.
+
+    In the statement, `{proprietes}` is the data folder's table, or the caller's `database` table if given.
+    """
+    listings = database.read() if database else read_table(spark, data_dir, "proprietes")
+    return run_sql(spark, statement, parameters, proprietes=listings)
 
 
 def listing_pages_by_area(

@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,10 +12,10 @@ from terroir.functions.text import STOP_WORDS, matches_wildcard, tokens
 from terroir.operators.ordering import first_per_group
 from terroir.plans.reviews.extraction import extract_reviews
 from terroir.plans.reviews.terms import most_frequent
-from terroir.sources.pages import REVIEW_BUCKET, has_pages, report_unreadable
+from terroir.sources.pages import REVIEW_BUCKET, extract_once
 from terroir.sources.tables import SCHEMAS
 from terroir.sources.versioned import VersionedTable
-from terroir.workspace import materialize_measured, scratch_scope
+from terroir.workspace import scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -69,15 +70,14 @@ def load_reviews(
     Each replaces any document with its id there, whole, and so is pending again. Other documents stay as
     they are. Without pages nothing is written, and a stopped run leaves the store as it was.
     """
-    unreadable = report_unreadable(objects, REVIEW_BUCKET)
-    if not has_pages(objects, REVIEW_BUCKET):
-        log.warning("no review pages to load")
-        return ReviewLoadReport(unreadable)
+    extract = partial(tokenised_reviews, stop_words=stop_words)
+    reviews, found = extract_once(objects, REVIEW_BUCKET, extract, reviews=F.count("*"))
+    if reviews is None:
+        return ReviewLoadReport(found["unreadable"])
 
-    reviews, found = materialize_measured(tokenised_reviews(objects, stop_words), reviews=F.count("*"))
     store.upsert(newest_copies(reviews, index))
     top_tokens = tuple((row.token, row.occurrences) for row in sorted(most_frequent(reviews, "tokens").collect()))
-    report = ReviewLoadReport(unreadable, found["reviews"], top_tokens)
+    report = ReviewLoadReport(found["unreadable"], found["reviews"], top_tokens)
     log.info("%s", report)
     return report
 

@@ -61,7 +61,7 @@ class ParquetTable:
 
 @dataclass(frozen=True)
 class DatabaseTable:
-    """An existing table of a database, reached through JDBC.
+    """A table of a database, reached through JDBC. For reading, `table` may be a subquery in parentheses.
 
     `options` go to Spark's JDBC source as they are. Give `partitionColumn`, `lowerBound`, `upperBound`
     and `numPartitions` there, or `splits`, conditions that divide the rows, to read with many tasks.

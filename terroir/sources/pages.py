@@ -6,6 +6,7 @@ in `.html` and whose body could be read.
 
 import logging
 from collections.abc import Callable, Iterator
+from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,6 +18,7 @@ from terroir.functions.text import decode_utf8
 from terroir.operators.evaluation import spread
 from terroir.sources import folders
 from terroir.sources.markup import Page
+from terroir.workspace import materialize_measured, observed
 
 log = logging.getLogger(__name__)
 
@@ -70,13 +72,25 @@ def has_pages(objects: DataFrame, bucket: str) -> bool:
     return not in_bucket(objects, bucket).where(is_page()).isEmpty()
 
 
-def report_unreadable(objects: DataFrame, bucket: str) -> int:
-    """Count a bucket's HTML objects that have no body, and warn of them."""
-    unreadable = in_bucket(objects, bucket).where(is_html() & F.col("body").isNull())
-    count, example = unreadable.agg(F.count("*"), F.min("object_key")).first()
-    if count:
-        log.warning("skipping %d unreadable objects in %s, such as %s", count, bucket, example)
-    return count
+def extract_once(
+    objects: DataFrame, bucket: str, extract: Callable[[DataFrame], DataFrame], **metrics: Column
+) -> tuple[DataFrame | None, dict[str, Any]]:
+    """Materialize what `extract` finds in a bucket's pages; None, with nothing written, if there are no pages.
+
+    The same pass measures `metrics` on the extracted rows, and counts the `unreadable` objects, which it warns of.
+    """
+    objects, is_unreadable = in_bucket(objects, bucket), is_html() & F.col("body").isNull()
+    census = {"unreadable": F.count_if(is_unreadable), "example": F.min(F.when(is_unreadable, F.col("object_key")))}
+    if has_pages(objects, bucket):
+        objects, counted = observed(objects, **census)
+        rows, found = materialize_measured(extract(objects), **metrics)
+        found |= counted.get
+    else:
+        log.warning("no pages in %s", bucket)
+        rows, found = None, dict(zip(census, objects.agg(*census.values()).first(), strict=True))
+    if found["unreadable"]:
+        log.warning("skipped %d unreadable objects in %s, such as %s", found["unreadable"], bucket, found["example"])
+    return rows, found
 
 
 def read_markup(

@@ -48,12 +48,10 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """Read a table as a stream of its files, under its declared schema."""
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 10_000) -> DataFrame:
+    """Read a table as a stream of its files, under its declared schema. A long backlog takes several batches."""
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
+    # By default the source would skip a file that is a week older than the newest it has seen.
+    reader = reader.option("maxFileAge", "36500d")
     # The file source insists that a plain path is a folder; a pattern may match a single file too.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")

@@ -7,8 +7,13 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from terroir.sources.versioned import VersionedTable
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_ON_DISK_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State never expires, so it belongs on disk, and a batch should save only what it changed.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 @dataclass(frozen=True)
@@ -25,16 +30,15 @@ class StreamRun:
         """Start the stream and wait for its end, raising its error if it fails."""
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = writer.option("checkpointLocation", self.checkpoint).trigger(**trigger)
-        # State never expires, so it belongs on disk unless the session has chosen. A stream reads the
-        # setting as it starts.
-        has_choice = spark.conf.get(_STATE_STORE_SETTING, None) is not None
-        if not has_choice:
-            spark.conf.set(_STATE_STORE_SETTING, _ON_DISK_STATE)
+        # A stream copies the session's settings as it starts. Those that the session has chosen stand.
+        defaults = {name: value for name, value in _STATE_SETTINGS.items() if spark.conf.get(name, None) is None}
         try:
+            for name, value in defaults.items():
+                spark.conf.set(name, value)
             query = writer.start()
         finally:
-            if not has_choice:
-                spark.conf.unset(_STATE_STORE_SETTING)
+            for name in defaults:
+                spark.conf.unset(name)
         query.awaitTermination()
 
     def keep_updated(self, table: VersionedTable, totals: DataFrame) -> None:

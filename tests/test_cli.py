@@ -41,6 +41,11 @@ def test_a_query_takes_typed_parameters(spark, run, odd_dir, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/page").count() == 3
 
 
+def test_a_result_can_be_narrowed(spark, run, odd_dir, tmp_path):
+    assert run(f"query area_breadcrumb --data {odd_dir} --where code='11001' --result {tmp_path}/trail") == 0
+    assert tuples(spark.read.parquet(f"{tmp_path}/trail"), "step", "step_code") == [(1, "11"), (2, "11"), (3, "11001")]
+
+
 def test_failures_and_wrong_usage_exit_non_zero(run, odd_dir, tmp_path):
     assert run(f"query area_counts --data {tmp_path}") == 1
     assert run(f"query area_counts --data {odd_dir} --set unknown=1") == 1

@@ -85,9 +85,11 @@ def largest_task_share(result) -> float:
     return max(sizes) / sum(sizes)
 
 
-def test_a_single_group_is_numbered_by_many_tasks(spark):
-    one_group = spark.range(200_000).withColumn("key", F.lit("hot"))
-    assert largest_task_share(numbered(one_group, ["key"], ["id"], "n")) < 0.3
+@pytest.mark.parametrize("size", [50_000, 2_000_000], ids=["all rows offered as cuts", "few rows offered as cuts"])
+def test_a_single_group_is_numbered_by_many_tasks(spark, size):
+    result = numbered(spark.range(size).withColumn("key", F.lit("hot")), ["key"], ["id"], "n")
+    assert largest_task_share(result) < 0.3
+    assert result.where("n <> id + 1").isEmpty()
 
 
 def test_copies_of_one_row_are_numbered_by_many_tasks(spark):

@@ -11,6 +11,7 @@ from terroir import workspace
 from terroir.operators.joins import replace_by_key, update_columns, upsert_columns
 from terroir.plans.crawl.inventory import object_census
 from terroir.plans.listings.loading import load_listings
+from terroir.plans.listings.queries import listing_sql_scan
 from terroir.sources.appendable import DatabaseTable
 from terroir.sources.pages import read_object_tree
 from terroir.sources.sql import run_sql
@@ -84,15 +85,13 @@ def test_a_folder_tree_keeps_its_keys_and_survives_bad_files(spark, tmp_path):
 def test_listings_can_be_loaded_into_and_read_from_a_database(spark, tmp_path):
     # Derby ships with Spark and runs here in memory inside Spark's own process: no server, no port.
     spark._jvm.System.setProperty("derby.stream.error.file", f"{tmp_path}/derby.log")
-    table = DatabaseTable(
-        spark, "jdbc:derby:memory:listings;create=true", "listings", splits=['"prix" < 200000', '"prix" >= 200000']
-    )
+    options = {"createTableColumnTypes": "annonce_id VARCHAR(16), titre VARCHAR(255)"}
+    splits = ['"prix" < 200000', '"prix" >= 200000']
+    table = DatabaseTable(spark, "jdbc:derby:memory:listings;create=true", "listings", options, splits)
     table.append(frame(spark, "proprietes", []))
     objects = frame(spark, "saved_pages", [saved_object("01004_a.html", page(card(), card(price="90 000 €")))])
     assert [load_listings(objects, table, str(tmp_path), SOME_TIME).listings_appended for _ in range(2)] == [2, 0]
-    assert tuples(
-        run_sql(spark, "SELECT prix FROM {stored} WHERE prix < :most", {"most": 100_000}, stored=table.read())
-    ) == [(90_000.0,)]
+    assert tuples(listing_sql_scan(spark, str(tmp_path), database=table), "prix") == [(250_000.0,)]
 
 
 def test_sql_can_name_a_registered_table(spark):

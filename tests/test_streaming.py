@@ -1,6 +1,9 @@
 """Streams give their batch results when files come in any order, over restarts and replayed batches."""
 
+import os
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 from functools import partial
 from pathlib import Path
@@ -9,7 +12,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from terroir.sources.tables import stream_table
-from terroir.streaming import loads, queries, sql
+from terroir.streaming import loads, queries, sql, totals
+from terroir.streaming.runner import StreamRun
 from tests import brute_force
 from tests.models import replying
 from tests.support import SOME_TIME, assert_same_rows, frame, records, run_duckdb, saved_object, table_rows, tuples
@@ -17,7 +21,7 @@ from tests.support import SOME_TIME, assert_same_rows, frame, records, run_duckd
 
 @pytest.fixture
 def deliver(spark, odd_dir, tmp_path, monkeypatch):
-    """Run a query on a table cut into three shuffled files, one batch each, with a restart and a replay."""
+    """Run a query on a table cut into three shuffled files, the last a year old, with a restart and a replay."""
     monkeypatch.setattr(queries, "stream_table", partial(stream_table, files_per_batch=1))
 
     def run(query, streamed: str):
@@ -31,6 +35,8 @@ def deliver(spark, odd_dir, tmp_path, monkeypatch):
 
         for part in range(3):
             pq.write_table(table.take(order[part::3]), inbox / f"part-{part}.parquet")
+            if part == 2:
+                os.utime(inbox / "part-2.parquet", (0, time.time() - timedelta(days=400).total_seconds()))
             if part == 1:
                 query(spark, str(inbox.parent), str(output))
                 # As if the job had stopped after writing its second batch but before recording that.
@@ -85,6 +91,19 @@ def test_a_late_object_joins_two_visits(spark, tmp_path):
     assert visits_after(30) == [(3,)]
 
 
+def test_a_stream_with_an_interval_runs_until_it_is_stopped_and_keeps_its_state_on_disk(spark, odd_dir, tmp_path):
+    run = StreamRun(f"{tmp_path}/progress", every="1 second")
+    with ThreadPoolExecutor(1) as pool:
+        result = pool.submit(totals.top_terms, stream_table(spark, odd_dir, "review_store"), f"{tmp_path}/terms", run)
+        while not (result.done() or (tmp_path / "progress" / "commits" / "0").exists()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        query.stop()
+    assert_same_rows(result.result(), run_duckdb(odd_dir, sql.STREAM_TOP_TERMS_SQL))
+    assert "RocksDBStateStoreProvider" in (tmp_path / "progress" / "offsets" / "0").read_text()
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
 def test_failed_calls_are_reported_and_get_no_score(spark, tmp_path, caplog):
     # The two reviews are made up for the test.
     documents = [
