@@ -11,6 +11,9 @@ from terroir.plans.listings.prices import asking_medians
 from terroir.plans.territory.hierarchy import communes, with_centres
 from terroir.workspace import materialize, materialize_measured
 
+# Most sites are priced by this wave. Steps to them are then dropped, and again at growing intervals.
+_FIRST_PRUNING = 2
+
 
 def filled_price_map(
     listings: DataFrame, areas: DataFrame, min_listings: int = 10, radius_m: float = 5_000
@@ -38,16 +41,26 @@ def _spread_prices(sites: DataFrame, radius_m: float) -> DataFrame:
     pairs = pairs_within(sites.select("site", "site.lat", "site.lon"), "site", radius_m).where("NOT dst.known")
     steps = materialize(lookup(pairs.selectExpr("src", "dst AS site"), sites.drop("price"), ["site"]))
     waves = [sites.where("site.known").withColumn("wave", F.lit(0))]
+    next_pruning = _FIRST_PRUNING
     while True:
-        offers = lookup(steps, waves[-1].selectExpr("site AS src", "communes AS weight", "price"), ["src"])
         # The only priced sites that the latest wave can touch are its own and those of the wave before.
-        # They join the offers as rows without a weight, which saves an anti join.
-        for wave in waves[1:][-2:]:
-            offers = offers.unionByName(wave.select("site", "communes"), allowMissingColumns=True)
-        mean = F.try_divide(F.sum(F.col("price") * F.col("weight")), F.sum("weight"))
-        is_new = F.every(F.isnotnull("weight"))
-        touched = offers.groupBy("site", "communes").agg(mean.alias("price"), is_new.alias("is_new"))
-        wave, found = materialize_measured(touched.where("is_new").drop("is_new"), sites=F.count("*"))
+        wave, found = materialize_measured(_next_wave(steps, waves[-1], waves[1:][-2:]), sites=F.count("*"))
         if not found["sites"]:
             return reduce(DataFrame.unionByName, waves).drop("communes")
         waves.append(wave.withColumn("wave", F.lit(len(waves))))
+        if len(waves) > next_pruning:
+            steps = materialize(steps.join(reduce(DataFrame.unionByName, waves[1:]), "site", "left_anti"))
+            next_pruning *= 4
+
+
+def _next_wave(steps: DataFrame, latest: DataFrame, priced: list[DataFrame]) -> DataFrame:
+    """The sites one step from the `latest` wave that are not `priced`, with their neighbours' mean price."""
+    offers = lookup(steps, latest.selectExpr("site AS src", "communes AS weight", "price"), ["src"])
+    # Priced sites join the offers as rows without a weight, which saves an anti join.
+    for sites in priced:
+        offers = offers.unionByName(sites.select("site", "communes"), allowMissingColumns=True)
+    touched = offers.groupBy("site", "communes").agg(
+        F.try_divide(F.sum(F.col("price") * F.col("weight")), F.sum("weight")).alias("price"),
+        F.every(F.isnotnull("weight")).alias("is_new"),
+    )
+    return touched.where("is_new").drop("is_new")

@@ -42,6 +42,7 @@ def read_object_tree(spark: SparkSession, root: str, bucket: str) -> DataFrame:
     Only `.html` files are opened. One that is listed but cannot be read gets a null body instead of
     failing the job. Spark lists neither empty files nor names that start with `_` or `.`.
     """
+    folders.require_unicode_names(spark, root)
     options = {"recursiveFileLookup": True, "ignoreCorruptFiles": True, "ignoreMissingFiles": True}
     prefix = folders.qualified(spark, root).rstrip("/") + "/"
     objects = spark.read.format("binaryFile").options(**options).load(root).select(

@@ -11,6 +11,8 @@ from tests.odd_tables import write_odd_tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
+    # Some tests read files with accented names, which Java only sees under a Unicode locale.
+    os.environ["LC_ALL"] = "C.UTF-8"
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),

@@ -3,17 +3,20 @@
 import math
 import statistics
 from collections import Counter
+from itertools import batched
+from operator import itemgetter
 
 import numpy as np
 import pytest
 
 from terroir.plans.amenities.queries import nearest_emergency_facility, sale_nearest_amenity
 from terroir.plans.crime.queries import crime_hotspot_clusters, crime_vs_neighbours
+from terroir.plans.listings.price_map import filled_price_map
 from terroir.plans.listings.queries import price_fill_from_neighbours
 from terroir.plans.sql import IS_PRICED
 from terroir.plans.territory.queries import area_with_neighbours, areas_within_radius, nearest_at_level
 from tests import brute_force
-from tests.support import assert_same_rows, grouped, run_duckdb, table_rows
+from tests.support import assert_same_rows, frame, grouped, run_duckdb, table_rows, tuples
 
 DISTANCE_ERROR = 1e-5
 
@@ -141,6 +144,13 @@ def test_price_fill_from_neighbours(spark, data_dir, areas, communes, min_listin
     assert_same_rows(price_fill_from_neighbours(spark, data_dir, min_listings), expected)
 
 
+def test_prices_spread_along_a_long_valley_from_both_ends(spark):
+    valley = [{"niveau": "commune", "code": f"{n:05d}", "centre": f"[{45 + n * 0.04:.2f}, 5]"} for n in range(21)]
+    ends = [{"annonce_id": code, "code_commune": code, "prix_m2": m2} for code, m2 in [("00000", 1e3), ("00020", 3e3)]]
+    filled = filled_price_map(frame(spark, "proprietes", ends), frame(spark, "maillage", valley), min_listings=1)
+    assert tuples(filled) == [(f"{n:05d}", 2e3 + 1e3 * np.sign(n - 10), min(n, 20 - n)) for n in range(21)]
+
+
 def test_nearest_emergency_facility(spark, data_dir, communes):
     facilities = brute_force.facilities(table_rows(data_dir, "healthcare_csv"))
     services = [row for row in facilities if row["urgence"] and brute_force.is_on_earth(row["lat"], row["lon"])]
@@ -160,13 +170,15 @@ def test_sale_nearest_amenity(spark, data_dir):
         if (row["typequ"] or "").startswith("C")
     }
     lat, lon = np.array([spot for spot in spots if brute_force.is_on_earth(*spot)]).T
+    rows = map(itemgetter("latitude", "longitude", "id_mutation"), table_rows(data_dir, "valeurs_foncieres"))
     least = {}
-    for lot in table_rows(data_dir, "valeurs_foncieres"):
-        if brute_force.is_on_earth(lot["latitude"], lot["longitude"]):
-            # A tenth of a degree of latitude is over 11 km anywhere.
-            band = abs(lat - lot["latitude"]) < 0.1
-            distances = brute_force.geodesic(lot["latitude"], lot["longitude"], lat[band], lon[band])
-            least[lot["id_mutation"]] = float(distances.min(initial=least.get(lot["id_mutation"], math.inf)))
+    for batch in batched(sorted(row for row in rows if brute_force.is_on_earth(*row[:2])), 50):
+        points = np.array(batch)
+        # A twentieth of a degree of latitude is over 5,500 metres anywhere.
+        band = (lat > points[0, 0] - 0.05) & (lat < points[-1, 0] + 0.05)
+        distances = brute_force.geodesic(points[:, :1], points[:, 1:2], lat[band], lon[band])
+        for (_, _, sale), to_spots in zip(batch, distances, strict=True):
+            least[sale] = float(to_spots.min(initial=least.get(sale, math.inf)))
     expected = [
         {"id_mutation": sale, "distance_m": metres if metres <= 5000 else None} for sale, metres in least.items()
     ]
