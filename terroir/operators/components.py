@@ -32,8 +32,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     node_type = edges.schema["src"].dataType.simpleString()
     layers = []
     while True:
-        merge = partial(_merge_locally, seed=len(layers))
-        local = edges.select("src", "dst").mapInPandas(merge, f"node {node_type}, root {node_type}")
+        # In a fixed order, a task that is run again after a lost executor finds the same local components.
+        ordered = edges.select("src", "dst").sortWithinPartitions("src", "dst")
+        local = ordered.mapInPandas(partial(_merge_locally, seed=len(layers)), f"node {node_type}, root {node_type}")
         # A node has one root for each task that saw it, however many edges it has.
         roots = local.groupBy("node").agg(F.min("root").alias("component"), F.collect_set("root").alias("roots"))
         roots, found = materialize_measured(roots, shared=F.count_if(F.size("roots") > 1))
@@ -47,7 +48,7 @@ def _links_between_roots(roots: DataFrame) -> DataFrame:
     """The contracted graph, each node's edges together unless they are too many for one task."""
     links = roots.select("component", F.explode(F.array_remove("roots", F.col("component"))).alias("root"))
     both_ways = links.distinct().selectExpr("stack(2, component, root, root, component) AS (src, dst)")
-    return both_ways.hint("rebalance", "src").sortWithinPartitions("src")
+    return both_ways.hint("rebalance", "src")
 
 
 def _flatten(layers: list[DataFrame]) -> DataFrame:

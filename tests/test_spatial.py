@@ -5,11 +5,12 @@ import random
 import numpy as np
 import pytest
 
+from terroir.operators import components
 from terroir.operators.components import connected_components
 from terroir.operators.nearest import nearest_candidates
 from terroir.operators.proximity import pairs_within, proximity_clusters
 from tests import brute_force
-from tests.support import frame, grouped, records
+from tests.support import frame, grouped, records, tuples
 
 PLACES = "id int, lat double, lon double"
 
@@ -96,5 +97,11 @@ def test_components_of_a_long_chain_a_hub_and_small_groups(spark):
     }
 
 
+def test_components_of_a_partition_too_large_to_merge_at_once(spark, monkeypatch):
+    monkeypatch.setattr(components, "_BATCHES_PER_MERGE", 1)
+    two_chains = spark.range(40_000, numPartitions=1).selectExpr("xxhash64(id) AS src", "xxhash64(id + 2) AS dst")
+    assert tuples(connected_components(two_chains).groupBy("component").count(), "count") == [(20_001,), (20_001,)]
+
+
 def test_no_edges_make_no_components(spark):
     assert connected_components(frame(spark, "src bigint, dst bigint", [])).isEmpty()
