@@ -13,7 +13,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from terroir.catalogue import QUERIES
-from terroir.operators.models import CallPolicy, ModelFactory
+from terroir.operators.models import CallPolicy, Model
 from terroir.plans.amenities import facilities
 from terroir.plans.crawl import frontier, inventory
 from terroir.plans.listings import loading
@@ -121,7 +121,7 @@ def _parameter(function: Callable, setting: str) -> tuple[str, object]:
     declared = typing.get_type_hints(function).get(name)
     if declared is None:
         raise ValueError(f"{function.__name__} has no parameter {name!r}")
-    if declared == ModelFactory:
+    if declared == Model:
         return name, pkgutil.resolve_name(text)
     return name, text if declared in (str, str | None) else json.loads(text)
 

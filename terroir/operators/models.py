@@ -7,7 +7,9 @@ from http import HTTPStatus
 from typing import Any
 
 import pyarrow as pa
+from pyspark.ml import Transformer
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType, StructType
 
@@ -16,6 +18,22 @@ from terroir.functions import ColumnOrName, column
 # Opens a model or a connection to one, and returns the function from a text to the model's reply.
 ModelFactory = Callable[[], Callable[[str], Any]]
 
+_NO_REPLY = "the model gave no reply"
+
+
+@dataclass(frozen=True)
+class SparkModel:
+    """A model that is a Spark transformer, such as a pretrained pipeline.
+
+    It is given the column `text`, and `reply` is the SQL expression that picks the answer from its output.
+    """
+
+    transformer: Transformer
+    reply: str
+
+
+Model = ModelFactory | SparkModel
+
 
 class RateLimitError(Exception):
     """Raised by a model to ask that the call be tried again later."""
@@ -55,25 +73,35 @@ def ask_model(
     rows: DataFrame,
     text: ColumnOrName,
     keep: list[str],
-    open_model: ModelFactory,
+    model: Model,
     reply_type: str = "string",
     policy: CallPolicy = DEFAULT_POLICY,
 ) -> DataFrame:
     """Send each row's `text` to a model, giving the `keep` columns with `reply` and `error`.
 
-    The model is opened once per task that has rows. A call that fails, or replies with nothing or with
-    the wrong type, gives a null reply and the error's description, so one bad text never fails the job.
-    Every evaluation of the result calls the model again: write it before using it twice.
+    A call that fails, or replies with nothing or with the wrong type, gives a null reply and the error's
+    description. Every evaluation of the result calls the model again: write it before using it twice.
     """
-    requests = rows.select(*keep, column(text).alias("_text"))
-    reply = DataType.fromDDL(reply_type)
+    requests = rows.select(*keep, column(text).alias("text"))
+    if policy.concurrency:
+        requests = requests.repartition(policy.concurrency)
+    if not isinstance(model, SparkModel):
+        return _called_in_tasks(requests, keep, model, DataType.fromDDL(reply_type), policy)
+    answered = model.transformer.transform(requests).withColumn("reply", F.expr(model.reply).try_cast(reply_type))
+    return answered.select(*keep, "reply", F.when(F.col("reply").isNull(), _NO_REPLY).alias("error"))
+
+
+def _called_in_tasks(
+    requests: DataFrame, keep: list[str], open_model: ModelFactory, reply: DataType, policy: CallPolicy
+) -> DataFrame:
+    """The model is opened once per task that has rows, and no single text can fail the task."""
     arrow_type = to_arrow_type(reply)
     schema = StructType(requests.schema.fields[:-1]).add("reply", reply).add("error", "string")
 
     def ask(model: Callable[[str], Any], request: str) -> tuple[Any, str | None]:
         try:
             answer = policy.call(model, request)
-            return answer, None if pa.scalar(answer, arrow_type).is_valid else "the model gave no reply"
+            return answer, None if pa.scalar(answer, arrow_type).is_valid else _NO_REPLY
         except Exception as error:
             return None, f"{type(error).__name__}: {error}"
 
@@ -82,10 +110,8 @@ def ask_model(
         for batch in filter(len, batches):
             if model is None:
                 model = open_model()
-            replies, errors = zip(*(ask(model, request) for request in batch["_text"].to_pylist()), strict=True)
+            replies, errors = zip(*(ask(model, request) for request in batch["text"].to_pylist()), strict=True)
             answered = batch.select(keep).append_column("reply", pa.array(replies, arrow_type))
             yield answered.append_column("error", pa.array(errors, pa.string()))
 
-    if policy.concurrency:
-        requests = requests.repartition(policy.concurrency)
     return requests.mapInArrow(ask_batches, schema)

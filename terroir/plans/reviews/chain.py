@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from terroir.functions.text import STOP_WORDS
-from terroir.operators.models import DEFAULT_POLICY, CallPolicy, ModelFactory
+from terroir.operators.models import DEFAULT_POLICY, CallPolicy, Model
 from terroir.plans.reviews.sentiment import score_pending
 from terroir.plans.reviews.store import load_reviews
 from terroir.plans.reviews.terms import leading_terms, polar, review_counts
@@ -21,7 +21,7 @@ _SIDE = ["code_commune", "sentiment"]
 def run_chain(
     objects: DataFrame,
     store: VersionedTable,
-    open_model: ModelFactory,
+    model: Model,
     run_folder: str,
     stop_words: Sequence[str] = STOP_WORDS,
     policy: CallPolicy = DEFAULT_POLICY,
@@ -35,7 +35,7 @@ def run_chain(
     terms = VersionedTable(spark, f"{run_folder}/terms", TERMS_SCHEMA, [*_SIDE, "rank"])
 
     def score() -> None:
-        report = score_pending(store, open_model, "*", policy)
+        report = score_pending(store, model, "*", policy)
         if report.failed:
             raise RuntimeError(f"{report.failed} reviews are still pending, for instance after {report.sample_error}")
 

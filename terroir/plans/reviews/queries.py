@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from terroir.functions.text import STOP_WORDS, tokens
 from terroir.operators.evaluation import spread
-from terroir.operators.models import ModelFactory
+from terroir.operators.models import Model
 from terroir.plans.reviews import (
     chain,
     classifier,
@@ -148,12 +148,12 @@ def sentiment_score_pending(
     spark: SparkSession,
     data_dir: str,
     output: str | None = None,
-    open_model: ModelFactory = keyword_models.two_way_labeller,
+    model: Model = keyword_models.two_way_labeller,
     pattern: str = "*",
 ) -> DataFrame:
     """Have a model label the pending reviews of the indices matching `pattern`, and return the store."""
     copy = _store_copy(spark, data_dir, output)
-    sentiment.score_pending(copy, open_model, pattern)
+    sentiment.score_pending(copy, model, pattern)
     scored = F.col("old_sentiment").isNull() & F.col("sentiment").isNotNull()
     return _before_and_after(copy).select(*DOCUMENT_KEY, "code_commune", "sentiment", scored.alias("scored"))
 
@@ -162,11 +162,11 @@ def sentiment_relabel_all(
     spark: SparkSession,
     data_dir: str,
     output: str | None = None,
-    open_model: ModelFactory = keyword_models.three_way_labeller,
+    model: Model = keyword_models.three_way_labeller,
 ) -> DataFrame:
     """Have a model relabel every review, and return each document's label before and after."""
     copy = _store_copy(spark, data_dir, output)
-    sentiment.relabel_all(copy, open_model)
+    sentiment.relabel_all(copy, model)
     changed = ~F.col("sentiment").eqNullSafe(F.col("old_sentiment"))
     compared = _before_and_after(copy).withColumn("changed", changed)
     return compared.select(*DOCUMENT_KEY, "code_commune", "old_sentiment", "sentiment", "changed")
@@ -176,12 +176,12 @@ def sentiment_translate_upsert(
     spark: SparkSession,
     data_dir: str,
     output: str | None = None,
-    open_translator: ModelFactory = keyword_models.glossary_translator,
-    open_scorer: ModelFactory = keyword_models.english_scorer,
+    translator: Model = keyword_models.glossary_translator,
+    scorer: Model = keyword_models.english_scorer,
 ) -> DataFrame:
     """Translate and score the pending reviews into the current index, and return that index."""
     copy = _store_copy(spark, data_dir, output)
-    sentiment.translate_and_score(copy, open_translator, open_scorer)
+    sentiment.translate_and_score(copy, translator, scorer)
     action = F.when(F.col("text_en").isNull(), "kept").when(F.col("existed"), "updated").otherwise("inserted")
     index = _before_and_after(copy).where(F.col("idx") == CURRENT_INDEX)
     return index.select("comment_id", action.alias("action"), "code_commune", "text_en", *_SCORES)
@@ -191,13 +191,13 @@ def reviews_to_sentiment_terms(
     spark: SparkSession,
     data_dir: str,
     output: str | None = None,
-    open_model: ModelFactory = keyword_models.two_way_labeller,
+    model: Model = keyword_models.two_way_labeller,
     stop_words: Sequence[str] = STOP_WORDS,
 ) -> DataFrame:
     """Load review pages, score what is pending, and publish each commune's positive and negative terms."""
     output = output or fresh_folder(spark, "review-chain")
     copy = _store_copy(spark, data_dir, f"{output}/store")
-    return chain.run_chain(read_table(spark, data_dir, "saved_pages"), copy, open_model, output, stop_words)
+    return chain.run_chain(read_table(spark, data_dir, "saved_pages"), copy, model, output, stop_words)
 
 
 def sentiment_classifier(

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from terroir.functions.codes import departement_of
 from terroir.functions.text import trimmed
 from terroir.operators.joins import update_columns, upsert_columns
-from terroir.operators.models import DEFAULT_POLICY, CallPolicy, ModelFactory, ask_model
+from terroir.operators.models import DEFAULT_POLICY, CallPolicy, Model, ask_model
 from terroir.plans.reviews.labels import LABELS, NEUTRAL
 from terroir.plans.reviews.store import ALL_INDICES, CURRENT_INDEX, DOCUMENT_KEY, from_latest_index, in_indices
 from terroir.sources.appendable import ParquetTable
@@ -69,10 +69,10 @@ def backlog(documents: DataFrame, pattern: str = ALL_INDICES) -> DataFrame:
 
 
 def ask_for_labels(
-    documents: DataFrame, keep: list[str], open_model: ModelFactory, policy: CallPolicy, input_limit: int | None
+    documents: DataFrame, keep: list[str], model: Model, policy: CallPolicy, input_limit: int | None
 ) -> DataFrame:
     """The `keep` columns with the model's trimmed, lower-cased reply as `sentiment`, or with an `error`."""
-    replies = ask_model(documents, model_input(input_limit), keep, open_model, policy=policy)
+    replies = ask_model(documents, model_input(input_limit), keep, model, policy=policy)
     return replies.select(*keep, F.lower(trimmed("reply")).alias("sentiment"), "error")
 
 
@@ -83,7 +83,7 @@ def reply_log(store: VersionedTable) -> ParquetTable:
 
 def score_pending(
     store: VersionedTable,
-    open_model: ModelFactory,
+    model: Model,
     pattern: str = ALL_INDICES,
     policy: CallPolicy = DEFAULT_POLICY,
     input_limit: int | None = MODEL_INPUT_LIMIT,
@@ -94,6 +94,8 @@ def score_pending(
     Replies go to the store's reply log first, and a text that has one there is not sent again, so a rerun
     after a stop keeps them. A long backlog can be worked through in `save_points` parts, each saved alone.
     """
+    if save_points < 1:
+        raise ValueError(f"replies must be saved at least once, got {save_points}")
     replies, report = reply_log(store), ScoringReport()
     pending = in_indices(store.read(), pattern).where(is_pending()).withColumn("text_hash", F.xxhash64("text_fr"))
     if pending.isEmpty():
@@ -102,7 +104,7 @@ def score_pending(
     for part in range(save_points):
         due = pending.where(F.pmod(F.hash(*DOCUMENT_KEY), F.lit(save_points)) == part) if save_points > 1 else pending
         unanswered = due.join(_successful(replies.read()), _REPLY_KEY, "left_anti")
-        answers = ask_for_labels(unanswered, _REPLY_KEY, open_model, policy, input_limit)
+        answers = ask_for_labels(unanswered, _REPLY_KEY, model, policy, input_limit)
         received, calls = observed(answers, **_call_metrics())
         replies.append(received)
         report += ScoringReport(**calls.get)
@@ -115,13 +117,13 @@ def score_pending(
 @scratch_scope()
 def relabel_all(
     store: VersionedTable,
-    open_model: ModelFactory,
+    model: Model,
     policy: CallPolicy = DEFAULT_POLICY,
     input_limit: int | None = MODEL_INPUT_LIMIT,
 ) -> ScoringReport:
     """Overwrite every document's sentiment. A reply that is none of the three labels becomes neutral."""
     documents = store.read()
-    replies = ask_for_labels(documents, DOCUMENT_KEY, open_model, policy, input_limit)
+    replies = ask_for_labels(documents, DOCUMENT_KEY, model, policy, input_limit)
     replies, calls = materialize_measured(replies, **_call_metrics())
     label = F.when(F.col("sentiment").isin(*LABELS), F.col("sentiment")).otherwise(NEUTRAL)
     labels = _successful(replies).select(*DOCUMENT_KEY, label.alias("sentiment"))
@@ -129,20 +131,20 @@ def relabel_all(
     return _logged(ScoringReport(**calls))
 
 
-def translations(documents: DataFrame, open_translator: ModelFactory, policy: CallPolicy = DEFAULT_POLICY) -> DataFrame:
+def translations(documents: DataFrame, translator: Model, policy: CallPolicy = DEFAULT_POLICY) -> DataFrame:
     """Each document's whole text in English, as `text_en`, or an `error`.
 
     The translator returns a list of segments, such as sentences, all of which are joined by spaces.
     """
-    replies = ask_model(documents, model_input(None), DOCUMENT_KEY, open_translator, "array<string>", policy)
+    replies = ask_model(documents, model_input(None), DOCUMENT_KEY, translator, "array<string>", policy)
     return replies.select(*DOCUMENT_KEY, F.array_join("reply", " ").alias("text_en"), "error")
 
 
 @scratch_scope()
 def translate_and_score(
     store: VersionedTable,
-    open_translator: ModelFactory,
-    open_scorer: ModelFactory,
+    translator: Model,
+    scorer: Model,
     index: str = CURRENT_INDEX,
     policy: CallPolicy = DEFAULT_POLICY,
 ) -> ScoringReport:
@@ -155,9 +157,9 @@ def translate_and_score(
     if pending.isEmpty():
         return _logged(ScoringReport())
 
-    english = translations(from_latest_index(pending), open_translator, policy)
+    english = translations(from_latest_index(pending), translator, policy)
     english, translated = materialize_measured(english, **_call_metrics())
-    scores = ask_model(_successful(english), "text_en", ["comment_id", "text_en"], open_scorer, _SCORE_TYPE, policy)
+    scores = ask_model(_successful(english), "text_en", ["comment_id", "text_en"], scorer, _SCORE_TYPE, policy)
     scores, scored = materialize_measured(scores, **_call_metrics())
 
     patch = _successful(scores).select(F.lit(index).alias("idx"), "comment_id", "text_en", "reply.*")

@@ -6,7 +6,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from terroir.operators.models import DEFAULT_POLICY, CallPolicy, ModelFactory
+from terroir.operators.models import DEFAULT_POLICY, CallPolicy, Model
 from terroir.plans.listings.loading import load_listings
 from terroir.plans.reviews.sentiment import MODEL_INPUT_LIMIT, ask_for_labels, is_pending, model_input
 from terroir.plans.reviews.store import CURRENT_INDEX, DOCUMENT_KEY, RECENCY, newest_copies, tokenised_reviews
@@ -61,14 +61,14 @@ def load_arriving_reviews(
 def score_arriving_reviews(
     documents: DataFrame,
     path: str,
-    open_model: ModelFactory,
+    model: Model,
     run: StreamRun,
     policy: CallPolicy = DEFAULT_POLICY,
     input_limit: int | None = MODEL_INPUT_LIMIT,
 ) -> None:
     """Ask a model about each pending document, and append its label or its error to the table at `path`."""
     pending = documents.where(is_pending()).withColumn("chars_sent", F.length(model_input(input_limit)))
-    calls = ask_for_labels(pending, [*DOCUMENT_KEY, "chars_sent"], open_model, policy, input_limit)
+    calls = ask_for_labels(pending, [*DOCUMENT_KEY, "chars_sent"], model, policy, input_limit)
     calls = calls.observe("model_calls", F.count("*").alias("asked"), F.count("error").alias("failed"))
     run.until_done(documents.sparkSession, calls.writeStream.format("parquet").option("path", path))
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terroir.functions.text import STOP_WORDS
-from terroir.operators.models import ModelFactory
+from terroir.operators.models import Model
 from terroir.plans.listings.loading import listings_table
 from terroir.plans.reviews import keyword_models
 from terroir.plans.reviews.store import CURRENT_INDEX, in_indices, open_store
@@ -54,12 +54,12 @@ def stream_sentiment_scoring(
     spark: SparkSession,
     data_dir: str,
     output: str | None = None,
-    open_model: ModelFactory = keyword_models.two_way_labeller,
+    model: Model = keyword_models.two_way_labeller,
 ) -> DataFrame:
     """Score pending reviews as they arrive, and append their labels to a score table."""
     output, run = _run_in(spark, output)
     scores = f"{output}/scores"
-    loads.score_arriving_reviews(stream_table(spark, data_dir, "review_store"), scores, open_model, run)
+    loads.score_arriving_reviews(stream_table(spark, data_dir, "review_store"), scores, model, run)
     if failed := loads.read_failed_calls(spark, scores).count():
         log.warning("%d reviews have no score; their errors are in %s", failed, scores)
     return loads.read_scores(spark, scores)

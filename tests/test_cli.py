@@ -41,6 +41,12 @@ def test_a_query_takes_typed_parameters(spark, run, odd_dir, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/page").count() == 3
 
 
+def test_a_query_takes_a_model_by_name(spark, run, odd_dir, tmp_path):
+    model = f"--set model={MODELS}:three_way_labeller"
+    assert run(f"query sentiment_score_pending --data {odd_dir} {model} --result {tmp_path}/labels") == 0
+    assert ("mitigé",) in tuples(spark.read.parquet(f"{tmp_path}/labels"), "sentiment")
+
+
 def test_a_result_can_be_narrowed(spark, run, odd_dir, tmp_path):
     assert run(f"query area_breadcrumb --data {odd_dir} --where code='11001' --result {tmp_path}/trail") == 0
     assert tuples(spark.read.parquet(f"{tmp_path}/trail"), "step", "step_code") == [(1, "11"), (2, "11"), (3, "11001")]
