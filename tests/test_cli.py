@@ -1,5 +1,8 @@
 """Running the jobs by name. The pages and files written here are made up for the tests."""
 
+import re
+from pathlib import Path
+
 import pytest
 
 from terroir import cli
@@ -35,6 +38,11 @@ def test_list_describes_every_query(run, capsys):
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(QUERIES)
 
 
+def test_the_guide_lists_every_query():
+    guide = (Path(__file__).parent.parent / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert re.findall(r"^\*\*`(\w+)`", guide, re.MULTILINE) == list(QUERIES)
+
+
 def test_a_query_takes_typed_parameters(spark, run, odd_dir, tmp_path):
     settings = "--set page=1 --set page_size=3 --set level=commune --set code=11001"
     assert run(f"query listing_page_fetch --data {odd_dir} --result {tmp_path}/page {settings}") == 0
