@@ -14,6 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType, StructType
 
 from terroir.functions import ColumnOrName, column
+from terroir.operators.evaluation import spread
 
 # Opens a model or a connection to one, and returns the function from a text to the model's reply.
 ModelFactory = Callable[[], Callable[[str], Any]]
@@ -83,8 +84,7 @@ def ask_model(
     description. Every evaluation of the result calls the model again: write it before using it twice.
     """
     requests = rows.select(*keep, column(text).alias("text"))
-    if policy.concurrency:
-        requests = requests.repartition(policy.concurrency)
+    requests = requests.repartition(policy.concurrency) if policy.concurrency else spread(requests)
     if not isinstance(model, SparkModel):
         return _called_in_tasks(requests, keep, model, DataType.fromDDL(reply_type), policy)
     answered = model.transformer.transform(requests).withColumn("reply", F.expr(model.reply).try_cast(reply_type))
