@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from terroir.functions.text import STOP_WORDS, tokens
 from terroir.operators.evaluation import spread
 from terroir.plans.reviews.store import from_latest_index
-from terroir.sources.appendable import empty_table
+from terroir.sources.schemas import empty_table
 from terroir.workspace import materialize_measured
 
 MIX_SCHEMA = "code_commune string, topic int, topic_terms string, reviews bigint, share double"

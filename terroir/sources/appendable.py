@@ -6,10 +6,10 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from terroir.operators.joins import not_yet_in
 from terroir.sources import folders
+from terroir.sources.schemas import conformed, declared_schema, empty_table
 from terroir.workspace import observed
 
 
@@ -23,16 +23,6 @@ class AppendableTable(Protocol):
         """Add rows and return their number."""
 
 
-def declared_schema(rows: DataFrame) -> str:
-    """The schema of a table made to hold `rows`."""
-    return rows.schema.toNullable().toDDL()
-
-
-def empty_table(spark: SparkSession, schema: str) -> DataFrame:
-    """No rows, in a form that lets the optimizer drop the joins and unions they take part in."""
-    return spark.range(1).select(F.inline(F.array(F.lit(None).cast(StructType.fromDDL(schema))))).limit(0)
-
-
 @dataclass(frozen=True)
 class ParquetTable:
     """A Parquet folder with a declared schema. It reads as empty until it is first written."""
@@ -50,7 +40,7 @@ class ParquetTable:
 
     def append(self, rows: DataFrame) -> int:
         """Add rows under the declared schema, missing columns as null, and return their number."""
-        rows = rows.to(StructType.fromDDL(self.schema))
+        rows = conformed(rows, self.schema)
         if self.partition_by:
             # Gathers each partition into few files, yet splits a large one over many tasks.
             rows = rows.hint("rebalance", *self.partition_by)

@@ -15,12 +15,11 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from terroir.operators.joins import Merge, replace_by_key
 from terroir.operators.ordering import first_per_group
 from terroir.sources import folders
-from terroir.sources.appendable import empty_table
+from terroir.sources.schemas import conformed, empty_table
 
 _SNAPSHOT, _CHANGES = "snapshot", "changes"
 
@@ -45,13 +44,13 @@ class VersionedTable:
         """The current rows. The result stays valid when later versions are published."""
         current = self._since_last_snapshot()
         if not current:
-            return empty_table(self.spark, self.schema) if self.seed is None else self._conformed(self.seed)
+            return empty_table(self.spark, self.schema) if self.seed is None else conformed(self.seed, self.schema)
         snapshot, *changes = map(self._read_version, current)
         if not changes:
             return snapshot
         history = reduce(DataFrame.union, (rows.withColumn("_age", F.lit(-i)) for i, rows in enumerate(changes)))
         latest = first_per_group(history, self.keys, ["_age"]).drop("_age")
-        return self._conformed(replace_by_key(snapshot, latest, self.keys))
+        return replace_by_key(snapshot, latest, self.keys).select(*snapshot.columns)
 
     def publish(self, rows: DataFrame, receipts: DataFrame | None = None) -> None:
         """Make `rows` the whole table. `receipts` are recorded in the same step, or not at all."""
@@ -86,17 +85,14 @@ class VersionedTable:
         start = max((i for i, name in enumerate(versions) if _SNAPSHOT in name), default=0)
         return versions[start:]
 
-    def _conformed(self, rows: DataFrame) -> DataFrame:
-        return rows.to(StructType.fromDDL(self.schema))
-
     def _read_version(self, name: str) -> DataFrame:
         rows = self.spark.read.schema(self.schema).parquet(f"{self.root}/{name}")
         # Spark files an empty partition value as null; text that tables are partitioned by is never null.
-        return self._conformed(rows.fillna("", list(self.partition_by)))
+        return conformed(rows.fillna("", list(self.partition_by)), self.schema)
 
     def _write(self, rows: DataFrame, kind: str, receipts: DataFrame | None = None) -> None:
         name = f"{len(self.versions()) + 1:09d}-{kind}-{uuid.uuid4().hex[:8]}"
-        self._conformed(rows).write.partitionBy(*self.partition_by).parquet(f"{self.root}/{name}")
+        conformed(rows, self.schema).write.partitionBy(*self.partition_by).parquet(f"{self.root}/{name}")
         if receipts is not None:
             receipts.write.parquet(f"{self.root}/_receipts/{name}")
         folders.create_marker(self.spark, f"{self.root}/_published/{name}")

@@ -12,8 +12,8 @@ from terroir.functions.text import STOP_WORDS
 from terroir.plans.listings.prices import is_priced
 from terroir.plans.market.facts import lot_fingerprint
 from terroir.plans.reviews.terms import leading_terms, review_counts
-from terroir.sources.appendable import declared_schema
 from terroir.sources.pages import LISTING_BUCKET, in_bucket, is_page
+from terroir.sources.schemas import declared_schema
 from terroir.sources.versioned import VersionedTable
 from terroir.streaming.runner import StreamRun
 from terroir.workspace import materialize, scratch_scope
