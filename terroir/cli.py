@@ -116,14 +116,13 @@ def scan_pages(spark: SparkSession, options: Options) -> None:
 
 
 def _parameter(function: Callable, setting: str) -> tuple[str, object]:
-    """Read `name=value` as the type that the query declares: text, a model factory, or else JSON."""
+    """Read `name=value` as the type that the query declares: text, a model, an ISO time, or else JSON."""
     name, _, text = setting.partition("=")
     declared = typing.get_type_hints(function).get(name)
     if declared is None:
         raise ValueError(f"{function.__name__} has no parameter {name!r}")
-    if declared == Model:
-        return name, pkgutil.resolve_name(text)
-    return name, text if declared in (str, str | None) else json.loads(text)
+    readers = {str: str, str | None: str, Model: pkgutil.resolve_name, datetime: datetime.fromisoformat}
+    return name, readers.get(declared, json.loads)(text)
 
 
 def _objects(spark: SparkSession, options: Options, bucket: str) -> DataFrame:
