@@ -67,10 +67,10 @@ def _merge_locally(batches: Iterator[pd.DataFrame], seed: int) -> Iterator[pd.Da
         by_hash = np.argsort(pd.util.hash_array(pd.util.hash_array(nodes) + np.uint64(seed)))
         src, dst = np.argsort(by_hash)[ends].reshape(2, -1)
         nodes = nodes[by_hash]
-        yield pd.DataFrame({"node": nodes, "root": nodes[_least_connected(src, dst, len(nodes))]})
+        yield pd.DataFrame({"node": nodes, "root": nodes[least_connected(src, dst, len(nodes))]})
 
 
-def _least_connected(src: np.ndarray, dst: np.ndarray, size: int) -> np.ndarray:
+def least_connected(src: np.ndarray, dst: np.ndarray, size: int) -> np.ndarray:
     """For the nodes 0 to size - 1, the least node that each is connected to."""
     root = np.arange(size)
     while (apart := root[src] != root[dst]).any():

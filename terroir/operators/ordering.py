@@ -112,6 +112,14 @@ def with_previous(rows: DataFrame, keys: Sequence[str], order: Order, fields: Se
     return _with_carries(sliced, carries, keys).withColumn("previous", previous).drop(*_WORKING_COLUMNS)
 
 
+def cuts_passed(rows: DataFrame, value: str, cuts: str, most: int, name: str) -> DataFrame:
+    """Add how many of the `cuts`, a sorted array of at most `most` values, are not above `value`, by bisection."""
+    rows = rows.withColumn(name, F.lit(0))
+    for step in (2**bit for bit in reversed(range(most.bit_length()))):
+        rows = rows.withColumn(name, F.expr(f"{name} + IF(get({cuts}, {name} + {step - 1}) <= {value}, {step}, 0)"))
+    return rows
+
+
 def _piece(keys: Sequence[str]) -> WindowSpec:
     return Window.partitionBy("_piece", *keys)
 
@@ -144,10 +152,8 @@ def _sliced(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
 
     # Kept apart from the caller's expressions, the binary search always runs as generated code, where all
     # rows share the cuts instead of each getting a copy.
-    searched = computed_once(rows, "_place", place).withColumns({"_cuts": cuts, "_slice": F.lit(0)})
-    for step in (2**bit for bit in reversed(range(depth))):
-        is_beyond = f"get(_cuts, _slice + {step - 1}) <= _place"
-        searched = searched.withColumn("_slice", F.expr(f"_slice + IF({is_beyond}, {step}, 0)"))
+    placed = computed_once(rows, "_place", place).withColumn("_cuts", cuts)
+    searched = cuts_passed(placed, "_place", "_cuts", 2**depth - 1, "_slice")
     is_cut = F.expr("_place.group IN (get(_cuts, _slice - 1).group, get(_cuts, _slice).group)")
     piece = F.expr("_place.group ^ _slice")
     return computed_once(searched, "_is_cut", is_cut).drop("_cuts").withColumn("_piece", piece)
