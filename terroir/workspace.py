@@ -42,21 +42,26 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """A fresh path whose files are removed when the enclosing `scratch_scope`, or else the application, ends."""
+    folder = fresh_folder(spark, "scratch")
+    system, just_made = folders.locate(spark, folder)
+    system.mkdirs(just_made)
+    if cleanup := _job_cleanup.get():
+        cleanup.callback(system.delete, just_made, True)
+    else:
+        system.deleteOnExit(just_made)
+    return f"{folder}/files"
+
+
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into the shared folder and read them back.
+    """Compute `rows` once into a `scratch_folder` and read them back.
 
-    This cuts the lineage, survives the loss of any executor and tells the optimizer the true size of
-    the result. The files are removed when the enclosing `scratch_scope`, or else the application, ends.
+    This cuts the lineage, survives the loss of any executor and tells the optimizer the true size of the result.
     """
-    spark = rows.sparkSession
-    path = fresh_folder(spark, "scratch")
+    path = scratch_folder(rows.sparkSession)
     rows.write.parquet(path)
-    system, just_written = folders.locate(spark, path)
-    if cleanup := _job_cleanup.get():
-        cleanup.callback(system.delete, just_written, True)
-    else:
-        system.deleteOnExit(just_written)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def observed(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, Observation]:
