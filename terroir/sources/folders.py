@@ -1,6 +1,9 @@
 """The few folder operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+from urllib.parse import quote
+
 from py4j.java_gateway import JavaObject
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
@@ -10,6 +13,14 @@ def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def locate_in_task(path: str) -> tuple[fs.FileSystem, str]:
+    """`locate` for Python tasks, which have no JVM: the Arrow file system for a `qualified` path, and its form."""
+    scheme, _, rest = path.partition(":")
+    if scheme == "file":
+        return fs.LocalFileSystem(), "/" + rest.lstrip("/")
+    return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}")
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is at `path`."""
     system, location = locate(spark, path)
@@ -30,6 +41,14 @@ def names_in(spark: SparkSession, path: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
 
+def create_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder, failing if it already holds anything."""
+    if names_in(spark, path):
+        raise FileExistsError(f"{path} is not empty")
+    system, location = locate(spark, path)
+    system.mkdirs(location)
+
+
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, failing if it is already there."""
     system, location = locate(spark, path)
