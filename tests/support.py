@@ -63,9 +63,8 @@ def grouped(rows, *keys: str) -> dict:
 
 def run_duckdb(data_dir: str, statement: str) -> list[dict]:
     with duckdb.connect() as database:
-        for name in SCHEMAS:
-            if Path(data_dir, f"{name}.parquet").exists():
-                database.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
+        for table in Path(data_dir).glob("*.parquet"):
+            database.execute(f"CREATE VIEW {table.stem} AS FROM '{table}'")
         return pa.table(database.sql(statement)).to_pylist()
 
 
