@@ -8,7 +8,6 @@ keeps the number of runs logarithmic in the number of batches.
 import re
 import uuid
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -78,7 +77,9 @@ class LineIndex:
                 del self._paths[run]
 
     def _merged(self, runs: list[Run]) -> DataFrame:
-        entries = reduce(DataFrame.union, map(self._read, runs)).repartition(self._buckets, "line_hash")
+        # Read as plain files: Spark 4.1 takes a union of bucketed tables to be bucketed even when it is not read so.
+        entries = self._spark.read.schema(_ENTRY_SCHEMA).parquet(*(self._paths[run] for run in runs))
+        entries = entries.repartition(self._buckets, "line_hash")
         return entries.groupBy("line_hash").agg(F.sum("documents").alias("documents"), F.max("owner").alias("owner"))
 
     def _write(self, entries: DataFrame, run: Run) -> None:
