@@ -179,7 +179,7 @@ def _stored_records(files: DataFrame, segments: bool) -> DataFrame:
         system, location = folders.locate_in_task(path)
         with io.BufferedReader(system.open_input_stream(location, compression=None), 2**20) as file:
             try:
-                stream = io.BufferedReader(gzip.GzipFile(fileobj=file)) if path.endswith(".gz") else file
+                stream = gzip.GzipFile(fileobj=file) if path.endswith(".gz") else file
                 for fields, block in warc_format.parse_records(stream):
                     if (_SEGMENT_FIELDS["number"] in fields) == segments:
                         yield *map(fields.get, names.values()), block, None
