@@ -19,11 +19,16 @@ from terroir.sources.tables import SCHEMAS
 SOME_TIME = datetime(2025, 5, 1, 12, tzinfo=UTC)
 
 
-def frame(spark: SparkSession, schema: str, rows) -> DataFrame:
-    """A DataFrame of tuples, or of dicts in which missing fields are null."""
+def arrow_table(schema: str, rows) -> pa.Table:
+    """A table of tuples, or of dicts in which missing fields are null. `schema` is DDL or an input table's name."""
     struct = StructType.fromDDL(SCHEMAS.get(schema, schema))
     records = [row if isinstance(row, dict) else dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+    return pa.Table.from_pylist(records, to_arrow_schema(struct))
+
+
+def frame(spark: SparkSession, schema: str, rows) -> DataFrame:
+    """`arrow_table` as a DataFrame."""
+    return spark.createDataFrame(arrow_table(schema, rows), StructType.fromDDL(SCHEMAS.get(schema, schema)))
 
 
 def saved_object(key: str, body: str | bytes | None, bucket: str = "web-scraping", saved_at=SOME_TIME) -> dict:
