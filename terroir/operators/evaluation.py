@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 # Spark's default for the least that it reads in one task.
 _SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 
+# Column metadata by which a source that deals out its own work tells `spread` to leave its rows where they are.
+ALREADY_SPREAD = {"spread": True}
+
 
 def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """`withColumn` for a costly expression.
@@ -22,7 +25,7 @@ def spread(rows: DataFrame) -> DataFrame:
     Only input whose files are too small to fill a split per core is shuffled. Anything larger is parallel
     already and stays where it is scanned.
     """
-    if rows.isStreaming:
+    if rows.isStreaming or any(field.metadata == ALREADY_SPREAD for field in rows.schema):
         return rows
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(cores) if stored_bytes(rows) < cores * _SMALLEST_SPLIT_BYTES else rows

@@ -4,6 +4,7 @@ import logging
 from dataclasses import dataclass
 from datetime import datetime
 from functools import reduce
+from itertools import pairwise
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,6 +23,13 @@ log = logging.getLogger(__name__)
 # The longest text, in characters, that each column of the stored table accepts.
 COLUMN_LIMITS = {"titre": 255, "ville": 100, "source": 500, "code_commune": 10}
 
+# Conditions that part a database's listings by the first hex digit of their id, so that 16 tasks read them.
+ID_SPLITS = (
+    "annonce_id < '1' OR annonce_id IS NULL",
+    *(f"annonce_id >= '{low}' AND annonce_id < '{high}'" for low, high in pairwise("123456789abcdef")),
+    "annonce_id >= 'f'",
+)
+
 
 @dataclass(frozen=True)
 class LoadReport:

@@ -53,10 +53,3 @@ def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, failing if it is already there."""
     system, location = locate(spark, path)
     system.create(location, False).close()
-
-
-def require_unicode_names(spark: SparkSession, path: str) -> None:
-    """Raise if `path` is on a local disk whose accented file names Java would silently leave out of listings."""
-    encoding = spark._jvm.System.getProperty("sun.jnu.encoding")
-    if qualified(spark, path).startswith("file:") and encoding in ("ANSI_X3.4-1968", "US-ASCII"):
-        raise RuntimeError(f"accented file names in {path} cannot be read: run Spark with LC_ALL=C.UTF-8")

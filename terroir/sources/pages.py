@@ -16,8 +16,8 @@ from pyspark.sql.types import ArrayType, StructType
 
 from terroir.functions.text import decode_utf8
 from terroir.operators.evaluation import spread
-from terroir.sources import folders
 from terroir.sources.markup import Page
+from terroir.sources.trees import read_tree
 from terroir.workspace import materialize_measured, observed
 
 log = logging.getLogger(__name__)
@@ -39,22 +39,10 @@ def is_page() -> Column:
 def read_object_tree(spark: SparkSession, root: str, bucket: str) -> DataFrame:
     """Read a folder tree as the objects of one bucket, keyed by their paths below `root`.
 
-    Only `.html` files are opened. One that is listed but cannot be read gets a null body instead of
-    failing the job. Spark lists neither empty files nor names that start with `_` or `.`.
+    Every file is an object, whatever its name or size. Only `.html` files are opened, and one that cannot be
+    read gets a null body instead of failing the job.
     """
-    folders.require_unicode_names(spark, root)
-    options = {"recursiveFileLookup": True, "ignoreCorruptFiles": True, "ignoreMissingFiles": True}
-    prefix = folders.qualified(spark, root).rstrip("/") + "/"
-    objects = spark.read.format("binaryFile").options(**options).load(root).select(
-        F.substr("path", F.lit(len(prefix) + 1)).alias("object_key"),
-        F.lit(bucket).alias("bucket_name"),
-        F.col("content").alias("body"),
-        F.col("modificationTime").alias("saved_at"),
-    )
-    # Asking for the body's length makes Spark open each file; the listing alone does not.
-    opened = objects.where(is_html() & (F.length("body") >= 0))
-    others = objects.drop("body").join(opened, "object_key", "left_anti")
-    return opened.unionByName(others, allowMissingColumns=True)
+    return read_tree(spark, root, ".html").select("object_key", F.lit(bucket).alias("bucket_name"), "body", "saved_at")
 
 
 def in_bucket(objects: DataFrame, bucket: str) -> DataFrame:
@@ -76,19 +64,23 @@ def has_pages(objects: DataFrame, bucket: str) -> bool:
 def extract_once(
     objects: DataFrame, bucket: str, extract: Callable[[DataFrame], DataFrame], **metrics: Column
 ) -> tuple[DataFrame | None, dict[str, Any]]:
-    """Materialize what `extract` finds in a bucket's pages; None, with nothing written, if there are no pages.
+    """Materialize what `extract` finds in a bucket's pages; None if there are no pages.
 
     The same pass measures `metrics` on the extracted rows, and counts the `unreadable` objects, which it warns of.
     """
     objects, is_unreadable = in_bucket(objects, bucket), is_html() & F.col("body").isNull()
-    census = {"unreadable": F.count_if(is_unreadable), "example": F.min(F.when(is_unreadable, F.col("object_key")))}
-    if has_pages(objects, bucket):
-        objects, counted = observed(objects, **census)
-        rows, found = materialize_measured(extract(objects), **metrics)
-        found |= counted.get
-    else:
+    census = {
+        "pages": F.count_if(is_page()),
+        "unreadable": F.count_if(is_unreadable),
+        "example": F.min(F.when(is_unreadable, F.col("object_key"))),
+    }
+    watched, counted = observed(objects, **census)
+    rows, found = materialize_measured(extract(watched), extracted=F.count("*"), **metrics)
+    # Spark drops a branch that turns out to be empty, and its observations with it.
+    found |= counted.get if found["extracted"] else dict(zip(census, objects.agg(*census.values()).first()))
+    if not found["pages"]:
         log.warning("no pages in %s", bucket)
-        rows, found = None, dict(zip(census, objects.agg(*census.values()).first(), strict=True))
+        rows = None
     if found["unreadable"]:
         log.warning("skipped %d unreadable objects in %s, such as %s", found["unreadable"], bucket, found["example"])
     return rows, found

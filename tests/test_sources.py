@@ -1,5 +1,6 @@
 """Versioned tables, keyed merges, folder trees, databases and the shared workspace."""
 
+import os
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -8,15 +9,18 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from terroir import workspace
+from terroir.operators.evaluation import spread
 from terroir.operators.joins import replace_by_key, update_columns, upsert_columns
 from terroir.plans.crawl.inventory import object_census
-from terroir.plans.listings.loading import load_listings
+from terroir.plans.listings.loading import ID_SPLITS, listings_table, load_listings
 from terroir.plans.listings.queries import listing_sql_scan
+from terroir.plans.reviews.store import load_reviews, open_store
+from terroir.sources import trees
 from terroir.sources.appendable import DatabaseTable
-from terroir.sources.pages import read_object_tree
+from terroir.sources.pages import pages_of, read_object_tree
 from terroir.sources.sql import run_sql
 from terroir.sources.versioned import VersionedTable
-from tests.html_samples import card, page
+from tests.html_samples import card, page, review
 from tests.support import SOME_TIME, frame, saved_object, tuples
 
 SCHEMA = "part string, id int, value string"
@@ -60,28 +64,65 @@ def test_a_write_that_stops_part_way_publishes_nothing(spark, tmp_path):
     assert tuples(table.receipts("id bigint")) == [(0,)]
 
 
-def test_a_folder_tree_keeps_its_keys_and_survives_bad_files(spark, tmp_path):
-    root = tmp_path / "mes pages"
-    (root / "lot 1" / "année=2025").mkdir(parents=True)
-    # The invalid byte and the wrong checksum, which makes a file unreadable, are made up for the test.
-    bodies = {
-        "lot 1/année=2025/01004_L'Île 100%.html": b"caf\xc3\xa9\xff",
-        "damaged.html": b"x",
-        "gone.html": b"x",
-        "photo.png": b"x",
-    }
-    bodies[".damaged.html.crc"] = b"crc\0" + (512).to_bytes(4) + b"oops"
+def write_tree(root: Path, bodies: dict[str, bytes]) -> str:
     for key, body in bodies.items():
+        (root / key).parent.mkdir(parents=True, exist_ok=True)
         (root / key).write_bytes(body)
-    objects = read_object_tree(spark, f"{root}/", "web-scraping")
-    (root / "gone.html").unlink()
+        os.utime(root / key, (SOME_TIME.timestamp(),) * 2)
+    return f"{root}/"
+
+
+def test_a_folder_tree_keeps_its_keys_and_survives_bad_files(spark, tmp_path):
+    # The invalid bytes, in a page and in a name, are made up for the test.
+    bodies = {"lot 1/année=2025/01004_L'Île 100%.html": b"caf\xc3\xa9\xff", "gone.html": b"x", "photo.png": b"x"}
+    root = write_tree(tmp_path / "mes pages", {**bodies, "bad\udcff.html": b"x"})
+    objects = read_object_tree(spark, root, "web-scraping")
+    Path(root, "gone.html").unlink()
     assert tuples(object_census(objects), "object_key", "status", "n_chars", "dropped_bytes") == [
-        ("damaged.html", "unreadable", None, None),
+        ("bad\ufffd.html", "unreadable", None, None),
+        ("gone.html", "unreadable", None, None),
         ("lot 1/année=2025/01004_L'Île 100%.html", "page", 4, 1),
         ("photo.png", "not_html", None, None),
     ]
 
 
+def test_a_folder_tree_gives_the_census_and_the_loads_of_the_table(spark, tmp_path):
+    names = ["a-1.html", "_x-2.html", ".x-3.html", "_dir/y-4.html", ".dir/_deep/z-5.html"]
+    bodies = {name: page(card(price=f"{i + 1} €"), review(str(i), "calme")).encode() for i, name in enumerate(names)}
+    root = write_tree(tmp_path / "pages", bodies := {**bodies, "empty.html": b"", "_SUCCESS": b""})
+
+    def outcomes(name, objects_in) -> list:
+        listings, store = listings_table(spark, f"{tmp_path}/{name}/l"), open_store(spark, f"{tmp_path}/{name}/r")
+        load_listings(objects := objects_in("web-scraping"), listings, f"{tmp_path}/{name}/q", SOME_TIME)
+        load_reviews(objects_in("comment"), store)
+        return [tuples(rows) for rows in (object_census(objects), listings.read(), store.read())]
+
+    from_tree = outcomes("tree", lambda bucket: read_object_tree(spark, root, bucket))
+    assert list(map(len, from_tree)) == [7, 5, 5]
+    assert from_tree == outcomes(
+        "table", lambda bucket: frame(spark, "saved_pages", [saved_object(*saved, bucket) for saved in bodies.items()])
+    )
+
+
+def test_a_load_opens_each_page_once_and_does_not_shuffle_it(spark, tmp_path, monkeypatch):
+    def noting(system, path):
+        with open(tmp_path / "opened", "a") as log:
+            log.write(f"{Path(path).name}\n")
+        return Path(path).read_bytes()
+
+    monkeypatch.setattr(trees, "_content", noting)
+    root = write_tree(tmp_path / "pages", dict.fromkeys(["1_a.html", "b/2_b.html", "c.txt"], page(card()).encode()))
+    objects = read_object_tree(spark, root, "web-scraping")
+    load_listings(objects, listings_table(spark, f"{tmp_path}/listings"), f"{tmp_path}/q", SOME_TIME)
+    assert sorted((tmp_path / "opened").read_text().split()) == ["1_a.html", "2_b.html"]
+    assert spread(pages := pages_of(objects, "web-scraping")) is pages
+
+
+def test_the_default_splits_of_a_database_hold_every_listing_once(spark):
+    ids = frame(spark, "annonce_id string", [(None,), ("",), ("Z",), *((f"{n:02x}",) for n in range(256)), ("z",)])
+    assert set(tuples(ids.select(sum(F.when(F.expr(split), 1).otherwise(0) for split in ID_SPLITS)))) == {(1,)}
+
+
 def test_listings_can_be_loaded_into_and_read_from_a_database(spark, tmp_path):
     # Derby ships with Spark and runs here in memory inside Spark's own process: no server, no port.
     spark._jvm.System.setProperty("derby.stream.error.file", f"{tmp_path}/derby.log")
