@@ -32,8 +32,13 @@ def not_yet_in(stored: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataF
 
 
 def replace_by_key(stored: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Put `rows` in place of the stored rows with their keys, whole: fields they lack become null."""
-    return stored.join(rows.select(*keys), list(keys), "left_anti").unionByName(rows, allowMissingColumns=True)
+    """Put `rows` in place of the stored rows with their keys, whole: fields they lack become null.
+
+    Null keys match each other.
+    """
+    replaced = rows.select(F.struct(*keys).alias("_key"))
+    same_key = [F.col(key).eqNullSafe(F.col("_key")[key]) for key in keys]
+    return stored.join(replaced, same_key, "left_anti").unionByName(rows, allowMissingColumns=True)
 
 
 def upsert_columns(stored: DataFrame, patch: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -3,10 +3,10 @@
 A raw row is one lot of a sale. Deliveries repeat rows, and rows equal in every column are one lot.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from terroir.functions.codes import AREA
+from terroir.functions.codes import AREA, COMMUNE, DEPARTEMENT, REGION
 from terroir.functions.numbers import MONEY
 from terroir.operators.joins import not_yet_in
 from terroir.plans.territory.hierarchy import at_every_level, commune_lineage
@@ -16,10 +16,11 @@ from terroir.workspace import materialize_measured, scratch_scope
 FACT_KEY = [*AREA, "date_mutation", "nature_mutation"]
 SALES_SCHEMA = (
     "niveau string, code string, date_mutation date, nature_mutation string, "
-    f"somme_valeur_fonciere {MONEY}, action string, year int"
+    f"somme_valeur_fonciere {MONEY}, action string, delivery int, year int"
 )
 
-_RECEIPT_SCHEMA = "fingerprint struct<high: bigint, low: bigint>"
+_RECEIPT_SCHEMA = "fingerprint struct<high: bigint, low: bigint>, year int"
+_LINEAGE = {REGION: "region_code", DEPARTEMENT: "departement_code", COMMUNE: "code_commune"}
 
 
 def lot_fingerprint(columns: list[str]) -> Column:
@@ -34,11 +35,30 @@ def named_like(raw_sales: DataFrame, text: str) -> DataFrame:
 
 
 def daily_facts(raw_sales: DataFrame, lineage: DataFrame) -> DataFrame:
-    """Sum the lots per area, day and kind. A sale that spans communes counts once in the areas above them."""
-    return at_every_level(raw_sales.distinct(), lineage).groupBy(*FACT_KEY).agg(
+    """Sum the lots per area, day and kind. A sale that spans communes counts once in the areas above them.
+
+    One shuffle brings each sale's rows together. Sorted there, a row that equals the one before is a repeat, and
+    the first lot in each area stands for the sale, which leaves only plain sums.
+    """
+    sale = ["id_mutation", "date_mutation", "nature_mutation"]
+    order = list(dict.fromkeys([*sale, *_LINEAGE.values(), *raw_sales.columns]))
+    # Lots without an id count as no sale, so only their own repeats have to meet.
+    together = F.when(F.isnull("id_mutation"), F.xxhash64(*raw_sales.columns)).otherwise(F.xxhash64(*sale))
+    previous = F.lag(F.struct(*order)).over(Window.partitionBy(together).orderBy(*order))
+    compared = raw_sales.join(lineage, "code_commune").withColumn("previous", previous)
+
+    def opens(columns: list[str]) -> Column:
+        return F.expr(f"previous IS NULL OR NOT ({' AND '.join(f'previous.{name} <=> {name}' for name in columns)})")
+
+    areas = [
+        F.struct(F.lit(level).alias("niveau"), F.col(code).alias("code"), opens([*sale, code]).alias("is_first"))
+        for level, code in _LINEAGE.items()
+    ]
+    lots = compared.where(opens(order)).select(*sale, "valeur_fonciere", F.inline(F.array(*areas)))
+    return lots.where(F.isnotnull("code")).groupBy(*FACT_KEY).agg(
         F.zeroifnull(F.sum("valeur_fonciere")).cast(MONEY).alias("somme_valeur_fonciere"),
         F.count("*").alias("lots"),
-        F.count_distinct("id_mutation").alias("mutations"),
+        F.count_if(F.col("is_first") & F.isnotnull("id_mutation")).alias("mutations"),
     )
 
 
@@ -50,12 +70,18 @@ def unplaced_lots(raw_sales: DataFrame, lineage: DataFrame) -> DataFrame:
 def write_facts(facts: DataFrame, path: str) -> None:
     """Write daily facts to a new folder, divided by level and year."""
     dated = facts.withColumn("year", F.year("date_mutation"))
-    dated.write.partitionBy("niveau", "year").parquet(path)
+    dated.hint("rebalance", "niveau", "year").write.partitionBy("niveau", "year").parquet(path)
 
 
 def open_sales_table(spark: SparkSession, root: str, stored_sums: DataFrame | None = None) -> VersionedTable:
     """The daily sums under `root`, which start as `stored_sums`."""
-    return VersionedTable(spark, root, SALES_SCHEMA, FACT_KEY, partition_by=["year"], seed=stored_sums)
+    return VersionedTable(spark, root, SALES_SCHEMA, [*FACT_KEY, "year"], partition_by=["year"], seed=stored_sums)
+
+
+def current_sums(table: VersionedTable) -> DataFrame:
+    """The daily sums, each with the `action` of the latest delivery on it: `inserted`, `updated` or `kept`."""
+    action = F.when(F.col("delivery") == len(table.versions()), F.col("action")).otherwise("kept")
+    return table.read().select(*FACT_KEY, "somme_valeur_fonciere", action.alias("action"))
 
 
 @scratch_scope()
@@ -64,7 +90,9 @@ def apply_delivery(table: VersionedTable, raw_sales: DataFrame, areas: DataFrame
 
     The fingerprints of the lots are published with the sums, so a lot is added once even if a delivery is
     applied again or overlaps another. Lots of unknown communes wait for a delivery that can place them.
-    Each row's `action` tells what the latest delivery did to it: `inserted`, `updated` or `kept`.
+
+    The first delivery writes the whole table. A later one reads only the years that it touches, of both sums
+    and fingerprints, and writes only the rows that change, until the table is due for a new snapshot.
     """
     lineage = commune_lineage(areas)
     placed = raw_sales.join(lineage, "code_commune", "left_semi")
@@ -75,17 +103,30 @@ def apply_delivery(table: VersionedTable, raw_sales: DataFrame, areas: DataFrame
         "nature_mutation",
         F.col("valeur_fonciere").alias("somme_valeur_fonciere"),
     )
-    unseen = not_yet_in(table.receipts(_RECEIPT_SCHEMA), lots.distinct(), ["fingerprint"])
+    in_delivered_years = _in_years_of(raw_sales) if table.versions() else F.lit(True)
+    unseen = not_yet_in(table.receipts(_RECEIPT_SCHEMA).where(in_delivered_years), lots.distinct(), ["fingerprint"])
     unseen, found = materialize_measured(unseen, lots=F.count("*"))
-    if found["lots"] or not table.versions():
-        table.publish(_merged(table.read(), at_every_level(unseen, lineage)), receipts=unseen.select("fingerprint"))
+    new, delivery = at_every_level(unseen, lineage), len(table.versions()) + 1
+    receipts = unseen.select("fingerprint", F.year("date_mutation").alias("year")).hint("rebalance", "year")
+    if delivery == 1:
+        table.publish(_merged(table.read(), new, delivery), receipts)
+    elif found["lots"]:
+        stored, key = table.read().where(in_delivered_years), F.struct(*FACT_KEY)
+        touched = stored.join(new.select(key.alias("key")).distinct(), key == F.col("key"), "left_semi")
+        table.upsert(_merged(touched, new, delivery), receipts)
     return found["lots"]
 
 
-def _merged(stored: DataFrame, new: DataFrame) -> DataFrame:
+def _in_years_of(raw_sales: DataFrame) -> Column:
+    """A condition on `year` made of constants, so that the folders of other years are not even opened."""
+    years = {row[0] for row in raw_sales.select(F.year("date_mutation")).distinct().collect()}
+    return F.col("year").isin(*years - {None}) | (F.isnull("year") & F.lit(None in years))
+
+
+def _merged(stored: DataFrame, new: DataFrame, delivery: int) -> DataFrame:
     columns = [*FACT_KEY, "somme_valeur_fonciere"]
     both = stored.select(*columns, F.lit(False).alias("is_new")).union(new.select(*columns, F.lit(True)))
     action = F.when(F.bool_and("is_new"), "inserted").when(F.bool_or("is_new"), "updated").otherwise("kept")
     total = F.zeroifnull(F.sum("somme_valeur_fonciere")).cast(MONEY)
     merged = both.groupBy(*FACT_KEY).agg(total.alias("somme_valeur_fonciere"), action.alias("action"))
-    return merged.withColumn("year", F.year("date_mutation"))
+    return merged.withColumns({"delivery": F.lit(delivery), "year": F.year("date_mutation")}).hint("rebalance", "year")

@@ -73,7 +73,7 @@ def sales_table_refresh(spark: SparkSession, data_dir: str, output: str | None =
     stored, raw_sales, areas = read_tables(spark, data_dir, "fonciers", "valeurs_foncieres", "maillage")
     table = facts.open_sales_table(spark, output or fresh_folder(spark, "sales"), stored)
     log.info("added %d new lots to %s", facts.apply_delivery(table, raw_sales, areas), table.root)
-    return table.read().drop("year")
+    return facts.current_sums(table)
 
 
 def sale_price_trend(spark: SparkSession, data_dir: str) -> DataFrame:

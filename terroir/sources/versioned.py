@@ -26,7 +26,10 @@ _SNAPSHOT, _CHANGES = "snapshot", "changes"
 
 @dataclass(frozen=True)
 class VersionedTable:
-    """The table under `root`. Until its first version it reads as `seed`, which is never modified."""
+    """The table under `root`. Until its first version it reads as `seed`, which is never modified.
+
+    The names of the versions that are written through this object end in `job`, if it is given.
+    """
 
     spark: SparkSession
     root: str
@@ -35,6 +38,7 @@ class VersionedTable:
     partition_by: Sequence[str] = ()
     seed: DataFrame | None = None
     changes_per_snapshot: int = 16
+    job: str = ""
 
     def versions(self) -> list[str]:
         """The names of the published versions, oldest first."""
@@ -56,12 +60,12 @@ class VersionedTable:
         """Make `rows` the whole table. `receipts` are recorded in the same step, or not at all."""
         self._write(rows, _SNAPSHOT, receipts)
 
-    def upsert(self, rows: DataFrame) -> None:
-        """Insert or replace whole rows, whose keys are unique and not null. Repeating this is harmless."""
+    def upsert(self, rows: DataFrame, receipts: DataFrame | None = None) -> None:
+        """Insert or replace whole rows, whose keys are unique. Repeating this is harmless."""
         if self._is_snapshot_due():
-            self.publish(replace_by_key(self.read(), rows, self.keys))
+            self.publish(replace_by_key(self.read(), rows, self.keys), receipts)
         else:
-            self._write(rows, _CHANGES)
+            self._write(rows, _CHANGES, receipts)
 
     def patch(self, fields: DataFrame, merge: Merge) -> None:
         """Change some fields of some rows, as `merge` does: `update_columns` or `upsert_columns`."""
@@ -71,11 +75,16 @@ class VersionedTable:
             self._write(merge(self.read().join(fields, list(self.keys), "left_semi"), fields, self.keys), _CHANGES)
 
     def receipts(self, schema: str) -> DataFrame:
-        """The receipts of all published versions, by which a job knows what input it has applied."""
-        recorded = set(folders.names_in(self.spark, f"{self.root}/_receipts")) & set(self.versions())
+        """The receipts of all published versions, by which a job knows what input it has applied.
+
+        They are partitioned like the table if they have its partition columns.
+        """
+        published = {f"version={name}" for name in self.versions()}
+        folder = f"{self.root}/_receipts"
+        recorded = [f"{folder}/{name}" for name in folders.names_in(self.spark, folder) if name in published]
         if not recorded:
             return empty_table(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*(f"{self.root}/_receipts/{name}" for name in sorted(recorded)))
+        return self.spark.read.schema(schema).option("basePath", folder).parquet(*recorded).drop("version")
 
     def _is_snapshot_due(self) -> bool:
         return not 0 < len(self._since_last_snapshot()) <= self.changes_per_snapshot
@@ -91,8 +100,9 @@ class VersionedTable:
         return conformed(rows.fillna("", list(self.partition_by)), self.schema)
 
     def _write(self, rows: DataFrame, kind: str, receipts: DataFrame | None = None) -> None:
-        name = f"{len(self.versions()) + 1:09d}-{kind}-{uuid.uuid4().hex[:8]}"
+        name = f"{len(self.versions()) + 1:09d}-{kind}-{uuid.uuid4().hex[:8]}-{self.job}".rstrip("-")
         conformed(rows, self.schema).write.partitionBy(*self.partition_by).parquet(f"{self.root}/{name}")
         if receipts is not None:
-            receipts.write.parquet(f"{self.root}/_receipts/{name}")
+            partitions = [column for column in self.partition_by if column in receipts.columns]
+            receipts.write.partitionBy(*partitions).parquet(f"{self.root}/_receipts/version={name}")
         folders.create_marker(self.spark, f"{self.root}/_published/{name}")

@@ -1,6 +1,8 @@
 """Sales jobs that write, and the estimated price spread."""
 
 import math
+from datetime import date
+from decimal import Decimal
 from pathlib import Path
 
 import pytest
@@ -9,7 +11,7 @@ from terroir.plans.market import facts, queries, sql
 from terroir.plans.sql import HOME_LOTS, departement_of
 from terroir.sources.tables import read_tables
 from tests.brute_force import without
-from tests.support import assert_same_rows, grouped, records, run_duckdb
+from tests.support import assert_same_rows, frame, grouped, records, run_duckdb, tuples
 
 
 def test_facts_are_divided_by_level_and_year_and_unknown_communes_set_aside(spark, odd_dir, tmp_path):
@@ -33,11 +35,33 @@ def test_overlapping_and_repeated_deliveries_add_each_lot_once(spark, odd_dir, t
     assert facts.apply_delivery(table, raw_sales, areas) == 0
 
     expected = [without(row, "action") for row in run_duckdb(odd_dir, sql.SALES_TABLE_REFRESH_SQL)]
-    assert_same_rows(table.read().drop("year", "action"), expected)
+    assert_same_rows(facts.current_sums(table).drop("action"), expected)
     assert len(table.versions()) == 2
     assert Path(odd_dir, "fonciers.parquet").read_bytes() == original
 
 
+def test_a_later_delivery_writes_only_the_rows_that_it_changes(spark, tmp_path):
+    old, new = date(2020, 1, 1), date(2023, 1, 1)
+    stored = frame(spark, "fonciers", [("11001", "commune", day, None, Decimal(10)) for day in (old, new, new, None)])
+    areas = frame(spark, "maillage", [{"id": "111111001", "code": "11001", "niveau": "commune"}])
+    table = facts.open_sales_table(spark, str(tmp_path), stored)
+
+    def deliver(sale_id: int, day: date | None, kind: str | None = None) -> list[tuple]:
+        lot = {"id_mutation": sale_id, "date_mutation": day, "nature_mutation": kind, "valeur_fonciere": Decimal(1)}
+        facts.apply_delivery(table, frame(spark, "valeurs_foncieres", [{**lot, "code_commune": "11001"}]), areas)
+        return tuples(facts.current_sums(table), "date_mutation", "somme_valeur_fonciere", "action")
+
+    assert deliver(1, old) == [(None, 10, "kept"), (old, 11, "updated"), (new, 20, "kept")]
+    assert deliver(2, new) == [(None, 10, "kept"), (old, 11, "kept"), (new, 21, "updated")]
+    written = tmp_path / table.versions()[-1]
+    assert [folder.name for folder in written.glob("year=*")] == ["year=2023"]
+    assert spark.read.parquet(str(written)).count() == 1
+
+    undated = [(None, 11, "updated"), (old, 11, "kept"), (new, 21, "kept")]
+    assert deliver(3, None) == deliver(3, None) == deliver(1, old) == undated
+    assert deliver(4, None, "Vente") == [(None, 1, "inserted"), (None, 11, "kept"), *undated[1:]]
+
+
 def test_one_area_and_kind_can_be_asked_for_alone(spark, odd_dir):
     chosen = "niveau = 'commune' AND code = '11001' AND nature_mutation = 'Vente'"
     statement = f"FROM ({sql.SALES_SERIES_SQL}) WHERE {chosen}"
