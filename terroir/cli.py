@@ -13,6 +13,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from terroir.catalogue import QUERIES
+from terroir.functions.text import STOP_WORDS, french_stop_words
 from terroir.operators.models import CallPolicy, Model
 from terroir.plans.amenities import facilities
 from terroir.plans.crawl import frontier, inventory
@@ -73,27 +74,25 @@ def smoke_listings(spark: SparkSession, options: Options) -> None:
 
 def load_reviews(spark: SparkSession, options: Options) -> None:
     """Write the reviews on saved review pages into the store."""
-    store.load_reviews(_objects(spark, options, REVIEW_BUCKET), _store(spark, options), options.index)
+    stop_words = _stop_words(options.stop_words) if options.stop_words else STOP_WORDS
+    store.load_reviews(_objects(spark, options, REVIEW_BUCKET), _store(spark, options), options.index, stop_words)
 
 
 def score_reviews(spark: SparkSession, options: Options) -> None:
     """Have a model label the pending reviews."""
-    policy = CallPolicy(concurrency=options.concurrency)
-    documents = _store(spark, options)
-    report = sentiment.score_pending(documents, options.model, options.indices, policy, save_points=options.save_points)
-    _require_replies(report)
+    documents, policy = _store(spark, options), _policy(options)
+    _require_replies(sentiment.score_pending(documents, options.model, options.indices, policy, options.input_limit))
 
 
 def relabel_reviews(spark: SparkSession, options: Options) -> None:
     """Have a model label every review anew."""
-    policy = CallPolicy(concurrency=options.concurrency)
-    _require_replies(sentiment.relabel_all(_store(spark, options), options.model, policy))
+    documents, policy = _store(spark, options), _policy(options)
+    _require_replies(sentiment.relabel_all(documents, options.model, policy, options.input_limit))
 
 
 def translate_reviews(spark: SparkSession, options: Options) -> None:
     """Translate the pending reviews and score the English text."""
-    policy = CallPolicy(concurrency=options.concurrency)
-    documents = _store(spark, options)
+    documents, policy = _store(spark, options), _policy(options)
     report = sentiment.translate_and_score(documents, options.translator, options.scorer, options.index, policy)
     _require_replies(report)
 
@@ -122,7 +121,15 @@ def _parameter(function: Callable, setting: str) -> tuple[str, object]:
     if declared is None:
         raise ValueError(f"{function.__name__} has no parameter {name!r}")
     readers = {str: str, str | None: str, Model: pkgutil.resolve_name, datetime: datetime.fromisoformat}
-    return name, readers.get(declared, json.loads)(text)
+    return name, _stop_words(text) if name == "stop_words" else readers.get(declared, json.loads)(text)
+
+
+def _stop_words(text: str) -> list[str]:
+    return french_stop_words() if text == "french" else json.loads(text)
+
+
+def _policy(options: Options) -> CallPolicy:
+    return CallPolicy(concurrency=options.concurrency, save_every_s=options.save_every)
 
 
 def _objects(spark: SparkSession, options: Options, bucket: str) -> DataFrame:
@@ -135,7 +142,8 @@ def _listings(spark: SparkSession, options: Options) -> AppendableTable:
     if not options.database:
         return loading.listings_table(spark, options.table)
     connection = json.loads(options.database.read_text())
-    return DatabaseTable(spark, connection.pop("url"), options.table, connection)
+    url, splits = connection.pop("url"), connection.pop("splits", loading.ID_SPLITS)
+    return DatabaseTable(spark, url, options.table, connection, splits)
 
 
 def _store(spark: SparkSession, options: Options) -> VersionedTable:
@@ -161,19 +169,24 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(job=job)
         return added
 
-    pages, table, reviews, index, calls, files = (argparse.ArgumentParser(add_help=False) for _ in range(6))
+    pages, table, reviews, index, calls, labels, files = (argparse.ArgumentParser(add_help=False) for _ in range(7))
     source = pages.add_mutually_exclusive_group(required=True)
     source.add_argument("--pages-table", help="Parquet table of saved objects")
     source.add_argument("--pages-folder", help="folder tree of .html files")
     table.add_argument("--table", required=True, help="Parquet folder of listings, or table name with --database")
-    table.add_argument("--database", type=Path, help="JSON file with the url and other options of a JDBC connection")
+    table.add_argument("--database", type=Path, help="JSON file with a JDBC url, its options and any splits")
     reviews.add_argument("--store", required=True, help="folder of the review store")
     reviews.add_argument("--start-from", help="Parquet table of documents that a new store starts with")
     index.add_argument("--index", default=store.CURRENT_INDEX, help="index to write to")
     calls.add_argument("--concurrency", type=int, help="number of tasks that call the model")
+    calls.add_argument("--save-every", type=float, default=CallPolicy.save_every_s, help="seconds between saves")
     files.add_argument("--csv", required=True, help="CSV file or folder to read")
     files.add_argument("--output", required=True, help="new folder to write")
     factory = {"required": True, "type": pkgutil.resolve_name, "metavar": "MODULE:FACTORY"}
+    labels.add_argument("--model", **factory)
+    labels.add_argument(
+        "--input-limit", type=int, default=sentiment.MODEL_INPUT_LIMIT, help="characters sent; 0 for whole texts"
+    )
 
     running = command(query)
     running.add_argument("name", choices=QUERIES, metavar="NAME", help="a name shown by `list`")
@@ -184,13 +197,12 @@ def _parser() -> argparse.ArgumentParser:
 
     command(load_listings, pages, table).add_argument("--quarantine", required=True, help="folder for overlong cards")
     command(smoke_listings, pages, table)
-    command(load_reviews, pages, reviews, index)
+    reviewing = command(load_reviews, pages, reviews, index)
+    reviewing.add_argument("--stop-words", help="`french` for the full list, or a JSON list of words")
 
-    scoring = command(score_reviews, reviews, calls)
-    scoring.add_argument("--model", **factory)
+    scoring = command(score_reviews, reviews, calls, labels)
     scoring.add_argument("--indices", default=store.ALL_INDICES, help="pattern of the indices to read")
-    scoring.add_argument("--save-points", type=int, default=1, help="how often replies are saved on the way")
-    command(relabel_reviews, reviews, calls).add_argument("--model", **factory)
+    command(relabel_reviews, reviews, calls, labels)
     translating = command(translate_reviews, reviews, index, calls)
     translating.add_argument("--translator", **factory)
     translating.add_argument("--scorer", **factory)

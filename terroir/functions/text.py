@@ -3,6 +3,7 @@
 import re
 from collections.abc import Sequence
 
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,6 +22,13 @@ WORD = "[A-Za-zÀ-ÿ]{3,}"
 # French function words left out of term counts unless the caller brings a list.
 STOP_WORDS = ("avec", "dans", "des", "est", "les", "mais", "nous", "pas", "pour", "que", "qui", "sur", "une")
 
+# Common French adverbs, prepositions and determiners that Spark's French list lacks.
+_FURTHER_STOP_WORDS = (
+    "alors après assez aussi autre avant avoir beaucoup bien car cela cet cette chaque chez comme déjà depuis dès donc "
+    "dont elles encore entre être faire fait franchement ici ils jamais leurs moins parfois peu plus plutôt près "
+    "quand quelques sans sous souvent surtout toujours tous tout toute toutes très trop vers voici voilà vraiment"
+).split()
+
 # Letters folded in URL slugs, and what they become.
 ACCENTED, UNACCENTED = "éèêëàâîïôûüçÿ", "eeeeaaiiouucy"
 LIGATURES = {"œ": "oe", "æ": "ae"}
@@ -28,6 +36,11 @@ LIGATURES = {"œ": "oe", "æ": "ae"}
 _REPLACEMENT_CHARACTER, _ESCAPE = "\ufffd", "\x1b"
 
 
+def french_stop_words() -> list[str]:
+    """A full list of French stop words, to pass in place of the few `STOP_WORDS`. It needs a running session."""
+    return sorted({*STOP_WORDS, *_FURTHER_STOP_WORDS, *StopWordsRemover.loadDefaultStopWords("french")})
+
+
 def trimmed(text: ColumnOrName) -> Column:
     """`text` without leading and trailing Unicode white space."""
     return F.btrim(text, F.lit(WHITE_SPACE))

@@ -1,20 +1,23 @@
 """Calling a text model, hosted or local, from Spark tasks."""
 
 import time
+import uuid
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from http import HTTPStatus
 from typing import Any
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.ml import Transformer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType, StructType
 
 from terroir.functions import ColumnOrName, column
-from terroir.operators.evaluation import spread
+from terroir.sources import folders
+from terroir.workspace import observed
 
 # Opens a model or a connection to one, and returns the function from a text to the model's reply.
 ModelFactory = Callable[[], Callable[[str], Any]]
@@ -48,12 +51,16 @@ def is_rate_limit(error: Exception) -> bool:
 
 @dataclass(frozen=True)
 class CallPolicy:
-    """How a model is called: waits double between `tries`, and `concurrency` bounds the calling tasks."""
+    """How a model is called: waits double between `tries`, and `concurrency` bounds the calling tasks.
+
+    Where replies are saved, each task saves those that it has every `save_every_s` seconds.
+    """
 
     tries: int = 5
     first_wait_s: float = 1.0
     should_retry: Callable[[Exception], bool] = is_rate_limit
     concurrency: int | None = None
+    save_every_s: float = 30.0
 
     def call(self, model: Callable[[str], Any], text: str) -> Any:
         """The model's reply. The last error is raised once the tries are used up."""
@@ -83,16 +90,48 @@ def ask_model(
     A call that fails, or replies with nothing or with the wrong type, gives a null reply and the error's
     description. Every evaluation of the result calls the model again: write it before using it twice.
     """
-    requests = rows.select(*keep, column(text).alias("text"))
-    requests = requests.repartition(policy.concurrency) if policy.concurrency else spread(requests)
+    return _replies(rows.select(*keep, column(text).alias("text")), model, reply_type, policy)
+
+
+def ask_and_save(
+    requests: DataFrame, model: Model, reply_type: str, policy: CallPolicy, folder: str, **metrics: Column
+) -> dict[str, Any]:
+    """Do as `ask_model` for the column `text`, add the result to a Parquet `folder`, and return its `metrics`.
+
+    Tasks save their replies as they go, and once more if they are stopped, so a job that fails keeps what it has
+    paid for. A task that is run again may save a second reply to the same request.
+    """
+    if isinstance(model, SparkModel):
+        replies, measured = observed(_replies(requests, model, reply_type, policy), **metrics)
+        replies.write.mode("append").parquet(folder)
+        return measured.get
+    folder = folders.qualified(requests.sparkSession, folder)
+
+    def save(replies: pa.RecordBatch) -> None:
+        (system, path), name = folders.locate_in_task(folder), f"{uuid.uuid4().hex}.parquet"
+        system.create_dir(path)
+        # Readers pass over the file until it is complete and loses its underscore.
+        pq.write_table(pa.table(replies), f"{path}/_{name}", filesystem=system)
+        system.move(f"{path}/_{name}", f"{path}/{name}")
+
+    return dict(zip(metrics, _replies(requests, model, reply_type, policy, save).agg(*metrics.values()).first()))
+
+
+def _replies(
+    requests: DataFrame, model: Model, reply_type: str, policy: CallPolicy, save: Callable | None = None
+) -> DataFrame:
+    keep = requests.drop("text").columns
+    # Calls are so slow that even a few requests are worth dealing out, wherever in the table they lie.
+    tasks = policy.concurrency or requests.sparkSession.sparkContext.defaultParallelism
+    requests = requests.select(*keep, "text").repartition(tasks)
     if not isinstance(model, SparkModel):
-        return _called_in_tasks(requests, keep, model, DataType.fromDDL(reply_type), policy)
+        return _called_in_tasks(requests, model, DataType.fromDDL(reply_type), policy, save)
     answered = model.transformer.transform(requests).withColumn("reply", F.expr(model.reply).try_cast(reply_type))
     return answered.select(*keep, "reply", F.when(F.col("reply").isNull(), _NO_REPLY).alias("error"))
 
 
 def _called_in_tasks(
-    requests: DataFrame, keep: list[str], open_model: ModelFactory, reply: DataType, policy: CallPolicy
+    requests: DataFrame, open_model: ModelFactory, reply: DataType, policy: CallPolicy, save: Callable | None
 ) -> DataFrame:
     """The model is opened once per task that has rows, and no single text can fail the task."""
     arrow_type = to_arrow_type(reply)
@@ -105,13 +144,28 @@ def _called_in_tasks(
         except Exception as error:
             return None, f"{type(error).__name__}: {error}"
 
+    def ask_until_a_save_is_due(model: Callable[[str], Any], batch: pa.RecordBatch) -> pa.RecordBatch:
+        outcomes, due = [], time.monotonic() + policy.save_every_s
+        try:
+            for request in batch["text"]:
+                outcomes.append(ask(model, request.as_py()))
+                if time.monotonic() >= due:
+                    break
+        finally:
+            answered = batch.slice(0, len(outcomes)).drop_columns("text")
+            answered = answered.append_column("reply", pa.array([reply for reply, _ in outcomes], arrow_type))
+            answered = answered.append_column("error", pa.array([error for _, error in outcomes], pa.string()))
+            if save and outcomes:
+                save(answered)
+        return answered
+
     def ask_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = None
-        for batch in filter(len, batches):
+        for waiting in filter(len, batches):
             if model is None:
                 model = open_model()
-            replies, errors = zip(*(ask(model, request) for request in batch["text"].to_pylist()), strict=True)
-            answered = batch.select(keep).append_column("reply", pa.array(replies, arrow_type))
-            yield answered.append_column("error", pa.array(errors, pa.string()))
+            while len(waiting):
+                yield (answered := ask_until_a_save_is_due(model, waiting))
+                waiting = waiting.slice(len(answered))
 
     return requests.mapInArrow(ask_batches, schema)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from terroir.functions.text import STOP_WORDS
 from terroir.operators.models import DEFAULT_POLICY, CallPolicy, Model
-from terroir.plans.reviews.sentiment import score_pending
+from terroir.plans.reviews.sentiment import MODEL_INPUT_LIMIT, score_pending
 from terroir.plans.reviews.store import load_reviews
 from terroir.plans.reviews.terms import leading_terms, polar, review_counts
 from terroir.sources import folders
@@ -25,6 +25,7 @@ def run_chain(
     run_folder: str,
     stop_words: Sequence[str] = STOP_WORDS,
     policy: CallPolicy = DEFAULT_POLICY,
+    input_limit: int | None = MODEL_INPUT_LIMIT,
 ) -> DataFrame:
     """Run the stages that `run_folder` does not record as done, and return the table at `run_folder/terms`.
 
@@ -35,7 +36,7 @@ def run_chain(
     terms = VersionedTable(spark, f"{run_folder}/terms", TERMS_SCHEMA, [*_SIDE, "rank"])
 
     def score() -> None:
-        report = score_pending(store, model, "*", policy)
+        report = score_pending(store, model, "*", policy, input_limit)
         if report.failed:
             raise RuntimeError(f"{report.failed} reviews are still pending, for instance after {report.sample_error}")
 

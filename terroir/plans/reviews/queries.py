@@ -21,6 +21,7 @@ from terroir.plans.reviews import (
     terms,
     themes,
 )
+from terroir.plans.reviews.sentiment import MODEL_INPUT_LIMIT
 from terroir.plans.reviews.store import ALL_INDICES, CURRENT_INDEX, DOCUMENT_KEY
 from terroir.sources.tables import read_table
 from terroir.sources.versioned import VersionedTable
@@ -55,10 +56,12 @@ def review_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     return flattened.withColumnsRenamed(RESULT_NAMES).drop("saved_at")
 
 
-def review_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def review_ingest(
+    spark: SparkSession, data_dir: str, output: str | None = None, stop_words: Sequence[str] = STOP_WORDS
+) -> DataFrame:
     """Load the saved review pages into a copy of the store, and return that store."""
     copy = _store_copy(spark, data_dir, output)
-    store.load_reviews(read_table(spark, data_dir, "saved_pages"), copy)
+    store.load_reviews(read_table(spark, data_dir, "saved_pages"), copy, stop_words=stop_words)
     action = F.when(F.col("source").isNull(), "kept").when(F.col("existed"), "replaced").otherwise("inserted")
     fields = ["author", "note_total", "date", "text_fr", "likes", "dislikes", "top", "code_commune"]
     return (
@@ -139,9 +142,11 @@ def review_criteria_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return ratings.by_criterion(_documents(spark, data_dir))
 
 
-def review_scoring_backlog(spark: SparkSession, data_dir: str, pattern: str = ALL_INDICES) -> DataFrame:
+def review_scoring_backlog(
+    spark: SparkSession, data_dir: str, pattern: str = ALL_INDICES, input_limit: int | None = MODEL_INPUT_LIMIT
+) -> DataFrame:
     """Size the scoring backlog per index and département."""
-    return sentiment.backlog(_documents(spark, data_dir), pattern)
+    return sentiment.backlog(_documents(spark, data_dir), pattern, input_limit)
 
 
 def sentiment_score_pending(
@@ -150,10 +155,11 @@ def sentiment_score_pending(
     output: str | None = None,
     model: Model = keyword_models.two_way_labeller,
     pattern: str = "*",
+    input_limit: int | None = MODEL_INPUT_LIMIT,
 ) -> DataFrame:
     """Have a model label the pending reviews of the indices matching `pattern`, and return the store."""
     copy = _store_copy(spark, data_dir, output)
-    sentiment.score_pending(copy, model, pattern)
+    sentiment.score_pending(copy, model, pattern, input_limit=input_limit)
     scored = F.col("old_sentiment").isNull() & F.col("sentiment").isNotNull()
     return _before_and_after(copy).select(*DOCUMENT_KEY, "code_commune", "sentiment", scored.alias("scored"))
 
@@ -163,10 +169,11 @@ def sentiment_relabel_all(
     data_dir: str,
     output: str | None = None,
     model: Model = keyword_models.three_way_labeller,
+    input_limit: int | None = MODEL_INPUT_LIMIT,
 ) -> DataFrame:
     """Have a model relabel every review, and return each document's label before and after."""
     copy = _store_copy(spark, data_dir, output)
-    sentiment.relabel_all(copy, model)
+    sentiment.relabel_all(copy, model, input_limit=input_limit)
     changed = ~F.col("sentiment").eqNullSafe(F.col("old_sentiment"))
     compared = _before_and_after(copy).withColumn("changed", changed)
     return compared.select(*DOCUMENT_KEY, "code_commune", "old_sentiment", "sentiment", "changed")
@@ -193,11 +200,13 @@ def reviews_to_sentiment_terms(
     output: str | None = None,
     model: Model = keyword_models.two_way_labeller,
     stop_words: Sequence[str] = STOP_WORDS,
+    input_limit: int | None = MODEL_INPUT_LIMIT,
 ) -> DataFrame:
     """Load review pages, score what is pending, and publish each commune's positive and negative terms."""
     output = output or fresh_folder(spark, "review-chain")
     copy = _store_copy(spark, data_dir, f"{output}/store")
-    return chain.run_chain(read_table(spark, data_dir, "saved_pages"), copy, model, output, stop_words)
+    objects = read_table(spark, data_dir, "saved_pages")
+    return chain.run_chain(objects, copy, model, output, stop_words, input_limit=input_limit)
 
 
 def sentiment_classifier(
@@ -216,6 +225,14 @@ def sentiment_classifier(
     return classified.select(*DOCUMENT_KEY, "split", *_SCORES)
 
 
-def review_topics(spark: SparkSession, data_dir: str, topics: int = 6) -> DataFrame:
-    """Discover the themes that residents write about, and give each commune its mix of them."""
-    return themes.theme_mix(_documents(spark, data_dir), topics)
+def review_topics(
+    spark: SparkSession,
+    data_dir: str,
+    topics: int = 6,
+    output: str | None = None,
+    stop_words: Sequence[str] | None = None,
+    skip_names: bool = True,
+) -> DataFrame:
+    """Discover the themes that residents write about, save them to `output`, and give each commune its mix."""
+    output = output or fresh_folder(spark, "theme-model")
+    return themes.theme_mix(_documents(spark, data_dir), output, topics, stop_words, skip_names)

@@ -1,11 +1,12 @@
 """The jobs that label reviews with a model supplied by the caller.
 
-Model calls are slow and may be paid for, so replies are always written down before they are merged.
-A document whose call fails keeps what it had and is reported.
+Model calls are slow and may be paid for, so replies are saved as they come, and running a stopped job again
+asks only about the rest. The version of the store that merges the replies also retires them: a finished run's
+replies are never used again. A document whose call fails keeps what it had and is reported.
 """
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,12 +14,11 @@ from pyspark.sql import functions as F
 from terroir.functions.codes import departement_of
 from terroir.functions.text import trimmed
 from terroir.operators.joins import update_columns, upsert_columns
-from terroir.operators.models import DEFAULT_POLICY, CallPolicy, Model, ask_model
+from terroir.operators.models import DEFAULT_POLICY, CallPolicy, Model, ask_and_save, ask_model
 from terroir.plans.reviews.labels import LABELS, NEUTRAL
 from terroir.plans.reviews.store import ALL_INDICES, CURRENT_INDEX, DOCUMENT_KEY, from_latest_index, in_indices
 from terroir.sources.appendable import ParquetTable
 from terroir.sources.versioned import VersionedTable
-from terroir.workspace import materialize_measured, observed, scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -26,22 +26,18 @@ log = logging.getLogger(__name__)
 MODEL_INPUT_LIMIT = 4_000
 
 _REPLY_KEY = [*DOCUMENT_KEY, "text_hash"]
-_REPLY_SCHEMA = "idx string, comment_id string, text_hash bigint, sentiment string, error string"
+_SCORING, _RELABELLING, _TRANSLATING = "scoring", "relabelling", "translating"
 _SCORE_TYPE = "struct<sentiment_label: string, sentiment_pos: double, sentiment_neg: double>"
 
 
 @dataclass(frozen=True)
 class ScoringReport:
-    """How many documents one run sent to the model, how many of the calls failed, and one of the errors."""
+    """How many documents one run sent, how many calls failed, one of the errors, and how many texts were cut."""
 
     asked: int = 0
     failed: int = 0
     sample_error: str | None = None
-
-    def __add__(self, other: "ScoringReport") -> "ScoringReport":
-        return ScoringReport(
-            self.asked + other.asked, self.failed + other.failed, self.sample_error or other.sample_error
-        )
+    texts_cut: int = 0
 
 
 def is_pending() -> Column:
@@ -49,13 +45,13 @@ def is_pending() -> Column:
     return F.col("sentiment").isNull()
 
 
-def model_input(limit: int | None = MODEL_INPUT_LIMIT) -> Column:
+def model_input(limit: int | None = MODEL_INPUT_LIMIT, name: str = "text_fr") -> Column:
     """What a model is sent: the text, empty if null, cut only if the model has an input limit."""
-    text = F.coalesce("text_fr", F.lit(""))
+    text = F.coalesce(name, F.lit(""))
     return F.substring(text, 1, limit) if limit else text
 
 
-def backlog(documents: DataFrame, pattern: str = ALL_INDICES) -> DataFrame:
+def backlog(documents: DataFrame, pattern: str = ALL_INDICES, input_limit: int | None = MODEL_INPUT_LIMIT) -> DataFrame:
     """Per index and département: documents that are pending, labelled or mislabelled, and text to send."""
     is_label = F.col("sentiment").isin(*LABELS)
     departement = F.coalesce(departement_of("code_commune"), F.lit("none"))
@@ -64,7 +60,7 @@ def backlog(documents: DataFrame, pattern: str = ALL_INDICES) -> DataFrame:
         F.count_if(is_pending()).alias("pending"),
         F.count_if(is_label).alias("labelled"),
         F.count_if(~is_label).alias("invalid"),
-        F.sum(F.when(is_pending(), F.length(model_input())).otherwise(0)).alias("pending_chars"),
+        F.sum(F.when(is_pending(), F.length(model_input(input_limit))).otherwise(0)).alias("pending_chars"),
     )
 
 
@@ -73,12 +69,7 @@ def ask_for_labels(
 ) -> DataFrame:
     """The `keep` columns with the model's trimmed, lower-cased reply as `sentiment`, or with an `error`."""
     replies = ask_model(documents, model_input(input_limit), keep, model, policy=policy)
-    return replies.select(*keep, F.lower(trimmed("reply")).alias("sentiment"), "error")
-
-
-def reply_log(store: VersionedTable) -> ParquetTable:
-    """Every reply and error that `score_pending` has received for this store."""
-    return ParquetTable(store.spark, f"{store.root}/replies", _REPLY_SCHEMA)
+    return replies.select(*keep, _label().alias("sentiment"), "error")
 
 
 def score_pending(
@@ -87,34 +78,18 @@ def score_pending(
     pattern: str = ALL_INDICES,
     policy: CallPolicy = DEFAULT_POLICY,
     input_limit: int | None = MODEL_INPUT_LIMIT,
-    save_points: int = 1,
 ) -> ScoringReport:
-    """Label the pending documents, each in its own index. Replies are not validated and nothing is inserted.
-
-    Replies go to the store's reply log first, and a text that has one there is not sent again, so a rerun
-    after a stop keeps them. A long backlog can be worked through in `save_points` parts, each saved alone.
-    """
-    if save_points < 1:
-        raise ValueError(f"replies must be saved at least once, got {save_points}")
-    replies, report = reply_log(store), ScoringReport()
-    pending = in_indices(store.read(), pattern).where(is_pending()).withColumn("text_hash", F.xxhash64("text_fr"))
+    """Label the pending documents, each in its own index. Replies are not validated and nothing is inserted."""
+    pending = in_indices(store.read(), pattern).where(is_pending())
     if pending.isEmpty():
-        return _logged(report)
-
-    for part in range(save_points):
-        due = pending.where(F.pmod(F.hash(*DOCUMENT_KEY), F.lit(save_points)) == part) if save_points > 1 else pending
-        unanswered = due.join(_successful(replies.read()), _REPLY_KEY, "left_anti")
-        answers = ask_for_labels(unanswered, _REPLY_KEY, model, policy, input_limit)
-        received, calls = observed(answers, **_call_metrics())
-        replies.append(received)
-        report += ScoringReport(**calls.get)
-
-    labels = _successful(replies.read()).join(pending, _REPLY_KEY, "left_semi")
-    store.patch(labels.select(*DOCUMENT_KEY, "sentiment"), update_columns)
+        return _logged(ScoringReport())
+    # Relabelling supersedes a scoring run that was left unfinished.
+    folder = _reply_folder(store, _SCORING, _RELABELLING)
+    replies, report = _ask_once(pending, "text_fr", model, "string", policy, folder, input_limit)
+    replace(store, job=_SCORING).patch(replies.select(*DOCUMENT_KEY, _label().alias("sentiment")), update_columns)
     return _logged(report)
 
 
-@scratch_scope()
 def relabel_all(
     store: VersionedTable,
     model: Model,
@@ -122,25 +97,14 @@ def relabel_all(
     input_limit: int | None = MODEL_INPUT_LIMIT,
 ) -> ScoringReport:
     """Overwrite every document's sentiment. A reply that is none of the three labels becomes neutral."""
-    documents = store.read()
-    replies = ask_for_labels(documents, DOCUMENT_KEY, model, policy, input_limit)
-    replies, calls = materialize_measured(replies, **_call_metrics())
-    label = F.when(F.col("sentiment").isin(*LABELS), F.col("sentiment")).otherwise(NEUTRAL)
-    labels = _successful(replies).select(*DOCUMENT_KEY, label.alias("sentiment"))
-    store.publish(update_columns(documents, labels, DOCUMENT_KEY))
-    return _logged(ScoringReport(**calls))
-
-
-def translations(documents: DataFrame, translator: Model, policy: CallPolicy = DEFAULT_POLICY) -> DataFrame:
-    """Each document's whole text in English, as `text_en`, or an `error`.
-
-    The translator returns a list of segments, such as sentences, all of which are joined by spaces.
-    """
-    replies = ask_model(documents, model_input(None), DOCUMENT_KEY, translator, "array<string>", policy)
-    return replies.select(*DOCUMENT_KEY, F.array_join("reply", " ").alias("text_en"), "error")
+    documents, folder = store.read(), _reply_folder(store, _RELABELLING)
+    replies, report = _ask_once(documents, "text_fr", model, "string", policy, folder, input_limit)
+    label = F.when(_label().isin(*LABELS), _label()).otherwise(NEUTRAL)
+    labels = replies.select(*DOCUMENT_KEY, label.alias("sentiment"))
+    replace(store, job=_RELABELLING).publish(update_columns(documents, labels, DOCUMENT_KEY))
+    return _logged(report)
 
 
-@scratch_scope()
 def translate_and_score(
     store: VersionedTable,
     translator: Model,
@@ -148,31 +112,59 @@ def translate_and_score(
     index: str = CURRENT_INDEX,
     policy: CallPolicy = DEFAULT_POLICY,
 ) -> ScoringReport:
-    """Translate each pending review, score the English text, and upsert the results into `index`.
+    """Translate each pending review's whole text, score the English text, and upsert the results into `index`.
 
-    The scorer returns (label, positive score, negative score). The label also becomes the sentiment, so
-    the document stops being pending. Its other fields, and all other indices, stay as they are.
+    The translator returns a list of segments, such as sentences, all of which are joined by spaces. The scorer
+    returns (label, positive score, negative score). The label also becomes the sentiment, so the document stops
+    being pending. Its other fields, and all other indices, stay as they are.
     """
-    pending = store.read().where(is_pending())
+    pending, folder = store.read().where(is_pending()), _reply_folder(store, _TRANSLATING)
     if pending.isEmpty():
         return _logged(ScoringReport())
 
-    english = translations(from_latest_index(pending), translator, policy)
-    english, translated = materialize_measured(english, **_call_metrics())
-    scores = ask_model(_successful(english), "text_en", ["comment_id", "text_en"], scorer, _SCORE_TYPE, policy)
-    scores, scored = materialize_measured(scores, **_call_metrics())
+    french = from_latest_index(pending)
+    segments, translated = _ask_once(french, "text_fr", translator, "array<string>", policy, f"{folder}/english")
+    english = segments.select(*DOCUMENT_KEY, F.array_join("reply", " ").alias("text_en"))
+    scores, scored = _ask_once(english, "text_en", scorer, _SCORE_TYPE, policy, f"{folder}/scores")
 
-    patch = _successful(scores).select(F.lit(index).alias("idx"), "comment_id", "text_en", "reply.*")
-    store.patch(patch.withColumn("sentiment", F.col("sentiment_label")), upsert_columns)
-    return _logged(ScoringReport(**translated) + ScoringReport(0, scored["failed"], scored["sample_error"]))
+    patch = scores.select(F.lit(index).alias("idx"), "comment_id", "text_en", "reply.*")
+    replace(store, job=_TRANSLATING).patch(patch.withColumn("sentiment", F.col("sentiment_label")), upsert_columns)
+    failed, error = translated.failed + scored.failed, translated.sample_error or scored.sample_error
+    return _logged(ScoringReport(translated.asked, failed, error))
 
 
-def _successful(replies: DataFrame) -> DataFrame:
-    return replies.where(F.col("error").isNull())
+def _label() -> Column:
+    return F.lower(trimmed("reply"))
 
 
-def _call_metrics() -> dict[str, Column]:
-    return {"asked": F.count("*"), "failed": F.count("error"), "sample_error": F.min("error")}
+def _reply_folder(store: VersionedTable, job: str, *superseding: str) -> str:
+    """Where the current run of `job` saves replies. A new run starts once it, or a superseding job, has published."""
+    finished = sum(version.endswith((job, *superseding)) for version in store.versions())
+    return f"{store.root}/replies/{job}-{finished + 1:06}"
+
+
+def _ask_once(
+    documents: DataFrame,
+    text: str,
+    model: Model,
+    reply_type: str,
+    policy: CallPolicy,
+    folder: str,
+    input_limit: int | None = None,
+) -> tuple[DataFrame, ScoringReport]:
+    """Ask about the documents whose `text` has no reply in `folder` yet, and return all that then have a `reply`."""
+    schema = f"idx string, comment_id string, text_hash bigint, reply {reply_type}, error string"
+    saved = ParquetTable(documents.sparkSession, folder, schema)
+    sent = model_input(input_limit, text)
+    requests = documents.withColumns({"text": sent, "text_hash": F.xxhash64(sent), "is_cut": sent != F.col(text)})
+
+    def replies() -> DataFrame:
+        return saved.read().where(F.isnull("error")).select(*_REPLY_KEY, "reply")
+
+    unanswered = requests.join(replies(), _REPLY_KEY, "left_anti").select(*_REPLY_KEY, "is_cut", "text")
+    metrics = {"asked": F.count("*"), "failed": F.count("error"), "texts_cut": F.count_if("is_cut")}
+    calls = ask_and_save(unanswered, model, reply_type, policy, folder, sample_error=F.min("error"), **metrics)
+    return requests.join(replies().dropDuplicates(_REPLY_KEY), _REPLY_KEY), ScoringReport(**calls)
 
 
 def _logged(report: ScoringReport) -> ScoringReport:

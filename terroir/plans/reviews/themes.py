@@ -1,67 +1,156 @@
-"""The themes that residents write about, found by latent Dirichlet allocation."""
+"""The themes that residents write about, found by probabilistic latent semantic analysis (Hofmann, 1999).
 
-from collections.abc import Sequence
+A theme is a distribution over words, and a review is a mix of themes. Words are hashed into a fixed number of
+buckets, so the model has a bounded size and yet no word is left out, however rare. Every pass of
+expectation-maximisation reads every review.
+"""
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from terroir.functions.text import STOP_WORDS, tokens
+from terroir.functions.text import french_stop_words, tokens
 from terroir.operators.evaluation import spread
+from terroir.operators.joins import lookup
+from terroir.operators.ordering import top_per_group
 from terroir.plans.reviews.store import from_latest_index
-from terroir.sources.schemas import empty_table
-from terroir.workspace import materialize_measured
+from terroir.workspace import materialize
 
-MIX_SCHEMA = "code_commune string, topic int, topic_terms string, reviews bigint, share double"
+# Words with which French reviews frame an opinion, whatever it is about.
+FILLER_WORDS = (
+    "avis bref devient dire dit fil frappe mois note parle parlent pense remarque reste retenons retiens semble "
+    "surprise trouve voir"
+).split()
 
-# The model is a matrix of themes by words that every task receives, so its vocabulary has a fixed size.
-VOCABULARY_SIZE = 20_000
-# A word says nothing about a theme if it is in very few reviews, or in most of them.
-_MIN_REVIEWS, _MAX_SHARE = 5, 0.6
+# A capitalised word that does not open a sentence.
+_PROPER_NAME = r"(?<=[\p{L},;] |['’-])\p{Lu}\p{M}*\p{Ll}[\p{L}\p{M}-]*"
 _TERMS_PER_THEME = 6
-# Training is online: each step learns from a random batch, and together the steps read about all reviews.
-_STEPS, _SMALLEST_BATCH = 12, 3_000
+_MIX_STEPS = 10
+# Pseudo-counts of each theme in a review, and of each word in a theme.
+_THEME_PRIOR, _WORD_PRIOR = 0.1, 0.01
+
+
+@dataclass(frozen=True)
+class ThemeModel:
+    """For each of the sorted `buckets` in use, the `counts` of its words that each theme accounts for."""
+
+    buckets: np.ndarray
+    counts: np.ndarray
+
+    def explain(self, reviews: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+        """For lists of buckets: each review's mix of themes, and each of their words' share in every theme."""
+        review = reviews.value_parent_indices().to_numpy()
+        counts = self.counts[np.searchsorted(self.buckets, reviews.flatten())] + _WORD_PRIOR
+        likelihood = counts / (self.counts.sum(axis=0) + _WORD_PRIOR * len(self.buckets))
+        mixes = np.ones((len(reviews), self.counts.shape[1]))
+        for _ in range(_MIX_STEPS):
+            shares = _normalised(likelihood * mixes[review])
+            mixes = _summed_by(review, shares, len(reviews)) + _THEME_PRIOR
+        return _normalised(mixes), shares
 
 
 def theme_mix(
-    documents: DataFrame, themes: int = 6, stop_words: Sequence[str] | None = None, seed: int = 1
+    documents: DataFrame,
+    model_folder: str,
+    themes: int = 6,
+    stop_words: Sequence[str] | None = None,
+    skip_names: bool = True,
+    buckets: int = 2**18,
+    passes: int = 15,
+    seed: int = 1,
 ) -> DataFrame:
-    """One row per commune and theme, with the theme's mean `share` of the commune's reviews.
+    """One row per commune and theme, with the theme's mean `share` of the commune's `reviews`.
+
+    `stop_words` default to the full French list and the `FILLER_WORDS`; `skip_names` also leaves out the names of
+    places and people. A commune's shares sum to one, and `topic_terms` names a theme by its most typical words. A
+    review stored in several indices counts once, and one without words is an even mix.
 
-    A commune's shares sum to one. `topic_terms` names a theme by the words most typical of it. A review
-    stored in several indices counts once; one without any word of the vocabulary has no theme.
+    The model is saved in `model_folder`: every `word`, with its `bucket` and its `occurrences` in each `topic`.
     """
-    if stop_words is None:
-        stop_words = [*STOP_WORDS, *StopWordsRemover.loadDefaultStopWords("french")]
-    texts = from_latest_index(documents).select("code_commune", tokens("text_fr", stop_words).alias("words"))
-    texts, found = materialize_measured(texts, reviews=F.count("*"))
-    vocabulary = _vocabulary(texts, found["reviews"])
-    if not vocabulary:
-        return empty_table(documents.sparkSession, MIX_SCHEMA)
-
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="features")
-    bags = counter.transform(spread(texts))
-    batch_share = min(max(1 / _STEPS, _SMALLEST_BATCH / found["reviews"]), 1.0)
-    model = LDA(k=themes, maxIter=_STEPS, subsamplingRate=batch_share, learningOffset=1.0, seed=seed).fit(bags)
-    names = F.lit(_theme_names(model.topicsMatrix().toArray(), vocabulary))
-    return (
-        model.transform(bags.dropna(subset=["code_commune"]))
-        .select("code_commune", F.posexplode(vector_to_array(F.col("topicDistribution"))).alias("index", "weight"))
-        .where(F.col("weight") > 0)
-        .groupBy("code_commune", (F.col("index") + 1).alias("topic"), F.get(names, "index").alias("topic_terms"))
-        .agg(F.count("*").alias("reviews"), F.avg("weight").alias("share"))
-    )
-
-
-def _vocabulary(texts: DataFrame, reviews: int) -> list[str]:
-    counts = texts.select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word").count()
-    telling = counts.where(F.col("count").between(_MIN_REVIEWS, _MAX_SHARE * reviews))
-    return [row.word for row in telling.orderBy(F.desc("count"), "word").take(VOCABULARY_SIZE)]
-
-
-def _theme_names(weights, vocabulary: list[str]) -> list[str]:
-    """Rank words by their weight in a theme times the part of their weight that the theme holds."""
-    typical = weights * weights / weights.sum(axis=1, keepdims=True)
-    return [" ".join(vocabulary[i] for i in (-theme).argsort()[:_TERMS_PER_THEME]) for theme in typical.T]
+    stop_words = [*french_stop_words(), *FILLER_WORDS] if stop_words is None else stop_words
+    text = F.regexp_replace("text_fr", _PROPER_NAME, "") if skip_names else F.col("text_fr")
+    worded = spread(from_latest_index(documents)).select("code_commune", tokens(text, stop_words).alias("words"))
+    reviews = materialize(worded.withColumn("buckets", F.transform("words", lambda word: _bucket(word, buckets))))
+    vocabulary = reviews.select(F.explode("words").alias("word")).groupBy("word").count()
+    vocabulary = materialize(vocabulary.withColumn("bucket", _bucket(F.col("word"), buckets)))
+
+    used = np.sort(vocabulary.select("bucket").distinct().toArrow()["bucket"])
+    model = ThemeModel(used, np.random.default_rng(seed).uniform(0.5, 1.5, (len(used), themes)))
+    for _ in range(passes if len(used) else 0):
+        model = _improved(model, reviews)
+    names = _theme_names(_saved(model, vocabulary, model_folder))
+
+    placed = reviews.select("code_commune", "buckets").dropna(subset=["code_commune"])
+    mixes = _by_topic(_with_model(placed, model, _review_mixes, "code_commune string"))
+    shares = mixes.groupBy("code_commune", "topic").agg(F.count("*").alias("reviews"), F.avg("weight").alias("share"))
+    return lookup(shares, names, ["topic"], "left").select("code_commune", "topic", "topic_terms", "reviews", "share")
+
+
+def _bucket(word: Column, buckets: int) -> Column:
+    return F.pmod(F.xxhash64(word), F.lit(buckets))
+
+
+def _improved(model: ThemeModel, reviews: DataFrame) -> ThemeModel:
+    """One pass over all reviews. It collects at most one row per bucket."""
+    totals = (F.sum(F.col("weights")[theme]).alias(f"theme_{theme}") for theme in range(model.counts.shape[1]))
+    expected = _with_model(reviews.select("buckets"), model, _expected_counts, "bucket bigint")
+    buckets, *counts = expected.groupBy("bucket").agg(*totals).toArrow().sort_by("bucket").columns
+    return ThemeModel(buckets.to_numpy(), np.column_stack(counts))
+
+
+def _with_model(rows: DataFrame, model: ThemeModel, of_batch: Callable, key: str) -> DataFrame:
+    """Map each batch to rows of `key` and `weights`, one weight per theme."""
+    shared = rows.sparkSession.sparkContext.broadcast((model.buckets, model.counts))
+
+    def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (of_batch(ThemeModel(*shared.value), batch) for batch in batches)
+
+    return rows.mapInArrow(of_batches, f"{key}, weights array<double>")
+
+
+def _expected_counts(model: ThemeModel, batch: pa.RecordBatch) -> pa.RecordBatch:
+    buckets, place = np.unique(batch["buckets"].flatten(), return_inverse=True)
+    counts = _summed_by(place, model.explain(batch["buckets"])[1], len(buckets))
+    return pa.record_batch({"bucket": buckets, "weights": _as_lists(counts)})
+
+
+def _review_mixes(model: ThemeModel, batch: pa.RecordBatch) -> pa.RecordBatch:
+    mixes = model.explain(batch["buckets"])[0]
+    return pa.record_batch({"code_commune": batch["code_commune"], "weights": _as_lists(mixes)})
+
+
+def _by_topic(rows: DataFrame) -> DataFrame:
+    weighted = rows.select("*", F.posexplode("weights").alias("topic", "weight"))
+    return weighted.withColumn("topic", F.col("topic") + 1).drop("weights")
+
+
+def _saved(model: ThemeModel, vocabulary: DataFrame, folder: str) -> DataFrame:
+    spark = vocabulary.sparkSession
+    shares = spark.createDataFrame(pa.table({"bucket": model.buckets, "weights": _as_lists(_normalised(model.counts))}))
+    words = _by_topic(vocabulary.join(shares, "bucket")).withColumn("occurrences", F.col("count") * F.col("weight"))
+    words.drop("count").write.parquet(folder)
+    return spark.read.schema(words.drop("count").schema).parquet(folder)
+
+
+def _theme_names(words: DataFrame) -> DataFrame:
+    """Rank words by their occurrences in a theme, times the part of all their occurrences that these are."""
+    typical = (F.col("occurrences") * F.col("weight")).desc()
+    leading = top_per_group(words, ["topic"], [typical, "word"], _TERMS_PER_THEME)
+    in_order = F.sort_array(F.collect_list(F.struct("rank", "word")))["word"]
+    return leading.groupBy("topic").agg(F.array_join(in_order, " ").alias("topic_terms"))
+
+
+def _summed_by(group: np.ndarray, rows: np.ndarray, groups: int) -> np.ndarray:
+    return np.column_stack([np.bincount(group, column, groups) for column in rows.T])
+
+
+def _normalised(rows: np.ndarray) -> np.ndarray:
+    return rows / rows.sum(axis=1, keepdims=True)
+
+
+def _as_lists(rows: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.arange(len(rows) + 1) * rows.shape[1], rows.ravel().astype(float))

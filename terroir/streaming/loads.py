@@ -1,11 +1,13 @@
 """Continuous loads: listings and reviews from arriving pages, and labels for arriving reviews."""
 
 import logging
+from collections.abc import Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from terroir.functions.text import STOP_WORDS
 from terroir.operators.models import DEFAULT_POLICY, CallPolicy, Model
 from terroir.plans.listings.loading import load_listings
 from terroir.plans.reviews.sentiment import MODEL_INPUT_LIMIT, ask_for_labels, is_pending, model_input
@@ -30,12 +32,14 @@ def load_arriving_listings(objects: DataFrame, table: AppendableTable, quarantin
 
 
 @scratch_scope()
-def merge_newer_reviews(objects: DataFrame, store: VersionedTable, index: str = CURRENT_INDEX) -> int:
+def merge_newer_reviews(
+    objects: DataFrame, store: VersionedTable, index: str = CURRENT_INDEX, stop_words: Sequence[str] = STOP_WORDS
+) -> int:
     """Write the reviews on some pages that are newer than their stored copy, and return their number.
 
     A document that came from no page is older than any page.
     """
-    arrived, recency = materialize(newest_copies(tokenised_reviews(objects), index)), F.struct(*RECENCY)
+    arrived, recency = materialize(newest_copies(tokenised_reviews(objects, stop_words), index)), F.struct(*RECENCY)
     from_pages = store.read().where((F.col("idx") == index) & F.col("saved_at").isNotNull())
     # Narrowing the store to the batch's ids first lets a small batch be broadcast, and the store only scanned.
     rivals = from_pages.join(arrived, "comment_id", "left_semi").select("comment_id", recency.alias("stored"))
@@ -48,12 +52,16 @@ def merge_newer_reviews(objects: DataFrame, store: VersionedTable, index: str =
 
 
 def load_arriving_reviews(
-    objects: DataFrame, store: VersionedTable, run: StreamRun, index: str = CURRENT_INDEX
+    objects: DataFrame,
+    store: VersionedTable,
+    run: StreamRun,
+    index: str = CURRENT_INDEX,
+    stop_words: Sequence[str] = STOP_WORDS,
 ) -> None:
     """Merge each batch of review pages into an index. An older page never overwrites a newer one."""
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        log.info("batch %d: %d reviews written", batch_id, merge_newer_reviews(batch, store, index))
+        log.info("batch %d: %d reviews written", batch_id, merge_newer_reviews(batch, store, index, stop_words))
 
     run.until_done(objects.sparkSession, objects.writeStream.foreachBatch(merge))
 

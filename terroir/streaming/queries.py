@@ -14,6 +14,7 @@ from terroir.functions.text import STOP_WORDS
 from terroir.operators.models import Model
 from terroir.plans.listings.loading import listings_table
 from terroir.plans.reviews import keyword_models
+from terroir.plans.reviews.sentiment import MODEL_INPUT_LIMIT
 from terroir.plans.reviews.store import CURRENT_INDEX, in_indices, open_store
 from terroir.sources.tables import read_table, stream_table
 from terroir.streaming import loads, totals
@@ -39,11 +40,13 @@ def stream_listing_ingest(spark: SparkSession, data_dir: str, output: str | None
     return gained.select("annonce_id", *fixed_by_id, "titre", "pieces", "taille_terrain", "source")
 
 
-def stream_review_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_review_upsert(
+    spark: SparkSession, data_dir: str, output: str | None = None, stop_words: Sequence[str] = STOP_WORDS
+) -> DataFrame:
     """Keep a copy of the current review index up to date as review pages arrive."""
     output, run = _run_in(spark, output)
     store = open_store(spark, f"{output}/store", in_indices(read_table(spark, data_dir, "review_store"), CURRENT_INDEX))
-    loads.load_arriving_reviews(stream_table(spark, data_dir, "saved_pages"), store, run)
+    loads.load_arriving_reviews(stream_table(spark, data_dir, "saved_pages"), store, run, stop_words=stop_words)
     review_date = F.col("date").alias("review_date")
     return store.read().select(
         "comment_id", "source", "code_commune", review_date, "note_total", "text_fr", "likes", "dislikes", "sentiment"
@@ -55,11 +58,13 @@ def stream_sentiment_scoring(
     data_dir: str,
     output: str | None = None,
     model: Model = keyword_models.two_way_labeller,
+    input_limit: int | None = MODEL_INPUT_LIMIT,
 ) -> DataFrame:
     """Score pending reviews as they arrive, and append their labels to a score table."""
     output, run = _run_in(spark, output)
     scores = f"{output}/scores"
-    loads.score_arriving_reviews(stream_table(spark, data_dir, "review_store"), scores, model, run)
+    documents = stream_table(spark, data_dir, "review_store")
+    loads.score_arriving_reviews(documents, scores, model, run, input_limit=input_limit)
     if failed := loads.read_failed_calls(spark, scores).count():
         log.warning("%d reviews have no score; their errors are in %s", failed, scores)
     return loads.read_scores(spark, scores)

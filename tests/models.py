@@ -30,6 +30,18 @@ def replying(reply, refusals: int = 0, call_log: Path | None = None):
     return open_model
 
 
+def stopping_after(calls: int, reply, call_log: Path):
+    """A model whose task is interrupted once it has been called this often, however often the task is run."""
+
+    def model(text: str):
+        if len(list(call_log.iterdir())) >= calls:
+            raise KeyboardInterrupt
+        (call_log / uuid.uuid4().hex).write_text(text, encoding="utf-8")
+        return reply
+
+    return lambda: model
+
+
 def constant(reply):
     """A model that always gives the same reply."""
     return lambda: lambda _: reply

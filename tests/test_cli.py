@@ -81,14 +81,14 @@ def test_listing_jobs(spark, run, pages, tmp_path):
 @pytest.mark.parametrize(
     "job",
     [
-        f"score-reviews --model {MODELS}:two_way_labeller",
+        f"score-reviews --model {MODELS}:two_way_labeller --input-limit 0 --save-every 5",
         f"relabel-reviews --model {MODELS}:three_way_labeller --concurrency 2",
         f"translate-reviews --translator {MODELS}:glossary_translator --scorer {MODELS}:english_scorer",
     ],
     ids=lambda job: job.split()[0],
 )
 def test_review_jobs(spark, run, pages, tmp_path, job):
-    assert run(f"load-reviews --pages-folder {pages} --store {tmp_path}/store") == 0
+    assert run(f"load-reviews --pages-folder {pages} --store {tmp_path}/store --stop-words french") == 0
     assert run(f"{job} --store {tmp_path}/store") == 0
     assert tuples(open_store(spark, f"{tmp_path}/store").read(), "comment_id", "sentiment") == [
         ("1", "positive"), ("2", "negative")

@@ -1,16 +1,21 @@
 """Extracting, storing and mining reviews. The reviews built here are made up for the tests."""
 
 import logging
+import math
 import random
 import statistics
 from collections import Counter
+from itertools import batched, combinations, islice, product
+from string import ascii_lowercase
 
 import pytest
 from pyspark.sql import functions as F
 
+from terroir.functions.text import french_stop_words
 from terroir.plans.reviews import queries, store, terms, themes
 from terroir.plans.sql import TOKENS, departement_of
 from terroir.sources.tables import read_table
+from terroir.streaming.queries import stream_review_upsert
 from tests import brute_force
 from tests.html_samples import page, review
 from tests.support import assert_same_rows, frame, grouped, records, run_duckdb, saved_object, table_rows, tuples
@@ -160,29 +165,60 @@ def test_classifier_scores_depend_on_neither_test_labels_nor_anything_but_text(s
     assert all(row["sentiment_pos"] + row["sentiment_neg"] == pytest.approx(1) for row in scored)
 
 
-def test_planted_themes_are_recovered(spark):
+def reviews_of(code: str, texts) -> list[dict]:
+    return [{"comment_id": f"{code}{n}", "idx": "a", "code_commune": code, "text_fr": text} for n, text in enumerate(texts)]
+
+
+def test_planted_themes_are_recovered_without_filler_or_names(spark, tmp_path):
     rng = random.Random(1)
     planted = {"01001": "gare train bus métro tram vélo", "01002": "école collège lycée crèche cantine classe"}
-    documents = [
-        {
-            "comment_id": f"{code}{n}",
-            "idx": "a",
-            "code_commune": code,
-            "text_fr": " ".join(rng.choices(words.split(), k=8)),
-        }
-        for code, words in planted.items()
-        for n in range(100)
-    ]
-    documents.append({"comment_id": "silent", "idx": "a", "code_commune": "01003"})
-    leading = themes.theme_mix(frame(spark, "review_store", documents), themes=2).where("share > 0.85")
-    found = {
-        code: (set(words.split()), count)
-        for code, words, count in tuples(leading, "code_commune", "topic_terms", "reviews")
-    }
+    documents = reviews_of("01003", [None])
+    for code, words in planted.items():
+        opinions = (" ".join(rng.choices(words.split(), k=8)).capitalize() for _ in range(100))
+        documents += reviews_of(code, (f"{text} surtout, à Saint-Éloi-lès-Pins ou près d'Orvault" for text in opinions))
+    mixes = themes.theme_mix(frame(spark, "review_store", documents), f"{tmp_path}/model", themes=2)
+    leading = tuples(mixes.where("share > 0.85"), "code_commune", "topic_terms", "reviews")
+    found = {code: (set(words.split()), count) for code, words, count in leading}
     assert found == {code: (set(words.split()), 100) for code, words in planted.items()}
+    assert tuples(mixes.where("code_commune = '01003'"), "reviews", "share") == [(1, 0.5), (1, 0.5)]
+    assert spark.read.parquet(f"{tmp_path}/model").agg(F.sum("occurrences")).first()[0] == pytest.approx(1600)
+
+
+def test_a_theme_in_words_rarer_than_25000_others_is_recovered(spark, tmp_path):
+    common = " ".join("x" + "".join(letters) for letters in islice(product(ascii_lowercase, repeat=4), 25_000))
+    rare = "gare train bus métro tram vélo"
+    documents = frame(spark, "review_store", reviews_of("01001", [common] * 4) + reviews_of("01002", [rare] * 3))
+    mixes = themes.theme_mix(documents, f"{tmp_path}/model", themes=2)
+    [(found,)] = tuples(mixes.where("code_commune = '01002' AND share > 0.85"), "topic_terms")
+    assert set(found.split()) == set(rare.split())
 
 
-def test_theme_shares_sum_to_one(spark, data_dir):
-    mixes = grouped(records(queries.review_topics(spark, data_dir)), "code_commune")
-    assert mixes
+def test_every_commune_with_a_review_has_a_whole_mix(spark, odd_dir):
+    mixes = grouped(records(queries.review_topics(spark, odd_dir)), "code_commune")
+    latest = {row["comment_id"]: row for row in sorted(table_rows(odd_dir, "review_store"), key=lambda row: row["idx"])}
+    assert mixes.keys() == {row["code_commune"] for row in latest.values()} - {None}
     assert all(len(mix) == 6 and sum(row["share"] for row in mix) == pytest.approx(1) for mix in mixes.values())
+
+
+def test_the_terms_of_a_theme_occur_together_far_more_than_shuffled_ones(spark, sample_dir):
+    named = [terms.split() for (terms,) in tuples(queries.review_topics(spark, sample_dir).select("topic_terms").distinct())]
+    reviews = [set(words.split()) for (words,) in tuples(queries.review_tokens(spark, sample_dir), "tokens")]
+    words = [word for terms in named for word in terms]
+    holding = {word: {number for number, review in enumerate(reviews) if word in review} for word in words}
+
+    def coherence(groups) -> float:
+        pairs = [(holding[one], holding[other]) for group in groups for one, other in combinations(set(group), 2)]
+        return statistics.mean(len(one & other) / math.sqrt(len(one) * len(other)) for one, other in pairs)
+
+    shuffled = [coherence(batched(random.Random(seed).sample(words, len(words)), 6)) for seed in range(200)]
+    assert len(named) == 6 and coherence(named) > statistics.mean(shuffled) + 5 * statistics.stdev(shuffled)
+
+
+def test_loads_take_a_full_stop_word_list(spark, tmp_path):
+    saved = saved_object("val-01004.html", page(review("1", "très calme et plus propre")), "comment")
+    frame(spark, "saved_pages", [saved]).write.parquet(f"{tmp_path}/saved_pages.parquet")
+    frame(spark, "review_store", []).write.parquet(f"{tmp_path}/review_store.parquet")
+    assert tuples(queries.review_ingest(spark, str(tmp_path)), "tokens") == [("très calme plus propre",)]
+    assert tuples(queries.review_ingest(spark, str(tmp_path), None, french_stop_words()), "tokens") == [("calme propre",)]
+    stream_review_upsert(spark, str(tmp_path), f"{tmp_path}/stream", french_stop_words())
+    assert tuples(store.open_store(spark, f"{tmp_path}/stream/store").read(), "tokens") == [(["calme", "propre"],)]
