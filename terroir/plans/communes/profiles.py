@@ -1,8 +1,14 @@
-"""One nested document per commune with its sales, amenities and crime, ready to be served."""
+"""One nested document per commune with its sales, amenities and crime, ready to be served.
+
+A profile folder holds two tables, whatever the size of the data. `profiles` has exactly one row per commune, with
+the start of each list, the list's full length in `<list>_length` and its number of parts in `<list>_parts`.
+`continuations` has the parts from 2 on. So nothing is cut, and no task has to hold a whole city; `read_list` gives
+all entries of a list in order.
+"""
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terroir.functions.dates import iso_day
@@ -17,10 +23,13 @@ from terroir.workspace import materialize_measured
 # The most entries of one list in one stored row.
 ENTRIES_PER_PART = 50_000
 
+LISTS = ("sales", "amenities", "crime")
+
 _SHARE = ["crime_value", "ratio_pour_mille", "color"]
 
 
-def build_profiles(
+def write_profiles(
+    folder: str,
     areas: DataFrame,
     sales: DataFrame,
     amenities: DataFrame,
@@ -31,17 +40,24 @@ def build_profiles(
     include_crime: bool = True,
     year: str = LATEST_YEAR,
     entries_per_part: int = ENTRIES_PER_PART,
-) -> DataFrame:
-    """Every commune with its crime share and the sorted lists `sales`, `amenities` and `crime`.
+    code: str | None = None,
+) -> None:
+    """Write every commune, or the one with this `code`, with its crime share and its sorted `LISTS`.
 
-    A list is empty where there is no data or where it is switched off. A profile is one row, `part` 1,
-    unless a list is too long for one row: it then continues in parts 2, 3 and so on. So nothing is cut,
-    and no task has to hold a whole city.
+    A list is empty where there is no data or where it is switched off, and each of its parts has at most
+    `entries_per_part` entries.
     """
+    if entries_per_part < 1:
+        raise ValueError(f"a part holds at least one entry, got {entries_per_part}")
     sales, amenities, offences = (
         rows if included else rows.limit(0)
         for rows, included in [(sales, include_sales), (amenities, include_amenities), (offences, include_crime)]
     )
+    # A share is taken of the offences of all communes, even if one is asked for.
+    shares = area_shares(communes(offences), year).withColumnRenamed("value", "crime_value").select("code", *_SHARE)
+    if code:
+        areas, sales, offences = (rows.where(F.col("code") == code) for rows in (areas, sales, offences))
+        amenities = amenities.where(F.col("code_commune") == code)
     sold = communes(sales).select(
         "code",
         iso_day("date_mutation").alias("date_mutation"),
@@ -56,27 +72,60 @@ def build_profiles(
     # A commune has no more entries than source rows, which are cheaper to count.
     source_rows = sold.select("code").union(amenities.select("code_commune")).union(recorded.select("code"))
     entries = _with_parts(_stacked(sections), source_rows.groupBy("code").count(), entries_per_part)
-    lists = entries.groupBy("code", "part").agg(
-        *(F.sort_array(F.collect_list(name))["entry"].alias(name) for name in sections)
-    )
 
-    shares = area_shares(recorded, year).withColumnRenamed("value", "crime_value").select("code", *_SHARE)
+    later = _as_lists(entries.where("part > 1")).join(communes(areas), "code", "left_semi")
+    later = later.withColumn("entries_before", (F.col("part").cast("long") - 1) * entries_per_part)
+    later.write.parquet(f"{folder}/continuations")
+    later = areas.sparkSession.read.schema(later.schema).parquet(f"{folder}/continuations")
     heads = communes(areas).select("code", "libelle").join(shares, "code", "left")
-    profiles = heads.join(lists, "code", "left").fillna(1, ["part"])
-    return profiles.withColumns({name: F.coalesce(name, F.array()) for name in sections})
+    profiles = heads.join(_as_lists(entries.where("part = 1")).drop("part"), "code", "left")
+    profiles = profiles.withColumns({name: F.coalesce(name, F.array()) for name in LISTS})
+    _with_lengths(profiles, later, entries_per_part).write.parquet(f"{folder}/profiles")
+
+
+def read_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """The one row of each commune."""
+    return spark.read.parquet(f"{folder}/profiles")
+
+
+def read_list(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """One row per entry of one of the `LISTS`, from all parts, with its commune's `code` and its `position` from 1."""
+    entries = _all_parts(spark, folder).select("code", "entries_before", F.posexplode(name))
+    return entries.select("code", (F.zeroifnull("entries_before") + F.col("pos") + 1).alias("position"), "col.*")
 
 
-def summarise(profiles: DataFrame) -> DataFrame:
-    """One row of counts and totals per profile, however many parts it has."""
+def summarise(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per written profile, with the counts and totals of all its parts."""
     amount = F.aggregate("sales.value", F.lit(0).cast(MONEY), lambda total, value: (total + value).cast(MONEY))
-    summary = profiles.groupBy("code", "libelle", *_SHARE).agg(
+    return _all_parts(spark, folder).groupBy("code").agg(
+        F.max("libelle").alias("libelle"),
         F.sum(F.size("sales.value")).alias("sale_rows"),
         F.sum(amount).cast(MONEY).alias("sales_total"),
         F.sum(F.size("amenities.lib_mod")).alias("amenities"),
         F.sum(F.size(F.array_compact("amenities.lib_mod"))).alias("labelled_amenities"),
         F.sum(F.size("crime.annee")).alias("crime_points"),
+        *(F.max(name).alias(name) for name in _SHARE),
     )
-    return summary.select(*(name for name in summary.columns if name not in _SHARE), *_SHARE)
+
+
+def _all_parts(spark: SparkSession, folder: str) -> DataFrame:
+    later = spark.read.parquet(f"{folder}/continuations")
+    return read_profiles(spark, folder).unionByName(later, allowMissingColumns=True)
+
+
+def _as_lists(entries: DataFrame) -> DataFrame:
+    lists = (F.sort_array(F.collect_list(name))["entry"].alias(name) for name in LISTS)
+    return entries.groupBy("code", "part").agg(*lists)
+
+
+def _with_lengths(profiles: DataFrame, continuations: DataFrame, entries_per_part: int) -> DataFrame:
+    further = F.struct(*(F.sum(F.size(name)).alias(name) for name in LISTS))
+    joined = profiles.join(continuations.groupBy("code").agg(further.alias("further")), "code", "left")
+    figures = {}
+    for name in LISTS:
+        figures[f"{name}_length"] = length = F.size(name) + F.zeroifnull(f"further.{name}")
+        figures[f"{name}_parts"] = F.greatest(F.ceil(length / entries_per_part), F.lit(1))
+    return joined.withColumns(figures).drop("further")
 
 
 def _stacked(sections: dict[str, DataFrame]) -> DataFrame:

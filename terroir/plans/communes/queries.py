@@ -15,13 +15,15 @@ def commune_profile(
     include_sales: bool = True,
     include_amenities: bool = True,
     include_crime: bool = True,
+    entries_per_part: int = profiles.ENTRIES_PER_PART,
+    code: str | None = None,
 ) -> DataFrame:
-    """Write a nested profile of every commune to `output`, and summarise what was written."""
+    """Write a nested profile of every commune, or of one, to `output`, and summarise what was written."""
     output = output or fresh_folder(spark, "commune-profiles")
     tables = read_tables(spark, data_dir, "maillage", "fonciers", "equipements", "equipements_type", "reputations")
-    built = profiles.build_profiles(*tables, include_sales, include_amenities, include_crime)
-    built.write.parquet(output)
-    return profiles.summarise(spark.read.schema(built.schema).parquet(output))
+    switches = include_sales, include_amenities, include_crime
+    profiles.write_profiles(output, *tables, *switches, entries_per_part=entries_per_part, code=code)
+    return profiles.summarise(spark, output)
 
 
 def commune_scorecard(spark: SparkSession, data_dir: str, year: str = LATEST_YEAR) -> DataFrame:

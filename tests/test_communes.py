@@ -1,5 +1,7 @@
 """Nested profiles and segments of communes."""
 
+import math
+
 import numpy as np
 import pytest
 
@@ -7,28 +9,40 @@ from terroir.plans.amenities.sql import LABELLED_AMENITIES_SQL
 from terroir.plans.communes import profiles, queries, segments, sql
 from terroir.plans.crime.sql import CRIME_BY_YEAR_SQL
 from terroir.plans.sql import HOME_LOTS
-from terroir.sources.tables import read_tables
 from tests.brute_force import only
 from tests.support import assert_same_rows, grouped, records, run_duckdb
 
 
 @pytest.mark.parametrize("entries_per_part", [profiles.ENTRIES_PER_PART, 7])
-def test_profile_lists_are_whole_and_ordered_however_they_are_split(spark, odd_dir, entries_per_part):
-    tables = read_tables(spark, odd_dir, "maillage", "fonciers", "equipements", "equipements_type", "reputations")
-    built = profiles.build_profiles(*tables, entries_per_part=entries_per_part)
-    assert_same_rows(profiles.summarise(built), run_duckdb(odd_dir, sql.COMMUNE_PROFILE_SQL))
+def test_each_commune_has_one_profile_and_whole_ordered_lists(spark, odd_dir, tmp_path, entries_per_part):
+    folder, expected = str(tmp_path), run_duckdb(odd_dir, sql.COMMUNE_PROFILE_SQL)
+    assert_same_rows(queries.commune_profile(spark, odd_dir, folder, entries_per_part=entries_per_part), expected)
+
+    heads = records(profiles.read_profiles(spark, folder).orderBy("code"))
+    lengths = {"sales": "sale_rows", "amenities": "amenities", "crime": "crime_points"}
+    for head, summary in zip(heads, sorted(expected, key=lambda row: row["code"]), strict=True):
+        for name, length in ((name, summary[column]) for name, column in lengths.items()):
+            assert (head[f"{name}_length"], head[f"{name}_parts"]) == (length, math.ceil(length / entries_per_part) or 1)
+            assert len(head[name]) == min(length, entries_per_part)
+    later = records(spark.read.parquet(f"{folder}/continuations"))
+    assert bool(later) == (entries_per_part == 7)
+    assert all(len(part[name]) <= entries_per_part for part in later for name in profiles.LISTS)
 
     amenities = grouped(run_duckdb(odd_dir, f"{LABELLED_AMENITIES_SQL} ORDER BY position"), "code_commune")
     crime = grouped(run_duckdb(odd_dir, f"{CRIME_BY_YEAR_SQL} ORDER BY annee, unite_de_compte"), "niveau", "code")
-    for code, parts in grouped(records(built.orderBy("part")), "code").items():
-        assert [part["part"] for part in parts] == list(range(1, len(parts) + 1))
-        assert all(len(part[name]) <= entries_per_part for part in parts for name in ("sales", "amenities", "crime"))
-        shown = ["typequ", "nom", "longitude", "latitude", "lib_mod"]
-        assert [entry for part in parts for entry in part["amenities"]] == only(amenities[code], shown)
-        points = ["annee", "unite_de_compte", "value"]
-        assert only([entry for part in parts for entry in part["crime"]], points) == only(
-            crime["commune", code], points
-        )
+    stored_amenities, stored_crime = (
+        grouped(records(profiles.read_list(spark, folder, name).orderBy("position")), "code")
+        for name in ("amenities", "crime")
+    )
+    shown, points = ["position", "typequ", "nom", "longitude", "latitude", "lib_mod"], ["annee", "unite_de_compte", "value"]
+    for code in (head["code"] for head in heads):
+        assert only(stored_amenities[code], shown) == only(amenities[code], shown)
+        assert only(stored_crime[code], points) == only(crime["commune", code], points)
+
+
+def test_one_communes_profile_keeps_its_share_of_all_offences(spark, odd_dir):
+    expected = run_duckdb(odd_dir, f"FROM ({sql.COMMUNE_PROFILE_SQL}) WHERE code = '11001'")
+    assert_same_rows(queries.commune_profile(spark, odd_dir, code="11001"), expected)
 
 
 @pytest.mark.parametrize(
