@@ -9,6 +9,7 @@ from terroir.operators.joins import lookup
 from terroir.operators.quantiles import medians, quartiles
 from terroir.plans.market.prices import sold_medians
 from terroir.plans.territory.hierarchy import at_every_level, commune_lineage
+from terroir.workspace import materialize
 
 # The word in a title that marks a rental, whose price is a rent.
 RENTAL_WORD = "louer"
@@ -20,7 +21,9 @@ def is_priced() -> Column:
 
 
 def _priced_in_communes(listings: DataFrame) -> DataFrame:
-    return listings.where(is_priced() & F.col("code_commune").isNotNull())
+    """The three columns that prices need, written once, as exact quantiles read their input several times."""
+    priced = listings.where(is_priced() & F.col("code_commune").isNotNull())
+    return materialize(priced.select("annonce_id", "code_commune", "prix_m2"))
 
 
 def asking_medians(listings: DataFrame) -> DataFrame:
@@ -31,7 +34,7 @@ def asking_medians(listings: DataFrame) -> DataFrame:
 
 def price_stats(listings: DataFrame, areas: DataFrame) -> DataFrame:
     """Minimum, mean, exact median and maximum for every area, each level from its own listings."""
-    placed = at_every_level(listings.where(is_priced()), commune_lineage(areas))
+    placed = at_every_level(_priced_in_communes(listings), commune_lineage(areas))
     extremes = placed.groupBy(*AREA).agg(
         F.min("prix_m2").alias("min"), F.avg("prix_m2").alias("mean"), F.max("prix_m2").alias("max")
     )
