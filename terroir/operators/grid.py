@@ -53,6 +53,11 @@ def cell_of(vector: str, level: str = "_level") -> Column:
     return F.expr(f"xxhash64({level}, {indices})")
 
 
+def position_of(vector: str, level: int) -> Column:
+    """The three indices of the cell that holds a vector. Unlike a key, they are never those of another cell."""
+    return F.struct(*(F.expr(f"floor({_in_cell_units(axis, str(level))})") for axis in axes(vector)))
+
+
 def farthest_in_cell(vector: str) -> Column:
     """The distance from a vector to the farthest corner of its own cell."""
     sides = " + ".join(f"pow(abs({_in_cell_units(axis)} % 1 - 0.5D) + 0.5D, 2)" for axis in axes(vector))

@@ -42,7 +42,7 @@ def nearest_candidates(
     The smallest cell around an origin that holds `k` targets tells how far it has to look, and it visits
     the few cells within that reach. Where many origins would meet many targets, as in the countryside
     around a dense town, the cell is divided and only its nearest parts are visited. So the number of pairs
-    follows the number of places, however they are spread.
+    follows the number of places, however they are spread. `origins` are read twice.
     """
     # Of the targets on one spot, only the first k can be among anyone's nearest.
     targets = top_per_group(targets, [*same, "lat", "lon"], [tie_break], k, "_rank").drop("_rank")
@@ -67,9 +67,10 @@ def _planned_visits(
     finest_full = F.min(F.when(F.col("_count") > capacity, F.col("_level")))
 
     counts = grid.in_cells(targets, "_target", levels).groupBy(*cell, "_level").agg(F.count("*").alias("_count"))
-    counts, full = materialize_measured(counts.where(F.col("_count") >= max(k, _FEWEST_LISTED)), level=finest_full)
+    counts = counts.where(F.col("_count") >= max(k, _FEWEST_LISTED))
+    counts, full = materialize_measured(counts, level=finest_full, finest=F.nvl(F.min("_level"), F.lit(levels[-1])))
     searches, found = materialize_measured(
-        _with_reach(origins, counts.drop("_level"), same, levels, limit),
+        _with_reach(origins, counts.drop("_level"), same, range(full["finest"], levels.stop), limit),
         levels=its_levels,
         may_meet_full_cells=F.count_if(F.col("_level") >= F.lit(full["level"])),
     )
@@ -90,20 +91,28 @@ def _planned_visits(
 def _with_reach(origins: DataFrame, counts: DataFrame, same: list[str], levels: range, limit: float) -> DataFrame:
     """Add each origin's `_reach`, and the `_level` of the cells that it should visit.
 
-    A cell that is listed in `counts` lies in a listed one, so the finest is found by binary search. The
-    coarsest level needs no test: its reach is the limit anyway.
+    All origins in one cell of the finest listed level lie in the same listed cells, so one of them searches for all.
     """
-    origins = grid.with_vector(origins, "_origin").withColumn("_level", F.lit(levels[-1]))
-    for bit in reversed(range((len(levels) - 1).bit_length())):
-        finer = f"_level - {2**bit}"
-        tested = origins.withColumn("_cell", grid.cell_of("_origin", finer)).join(counts, [*same, "_cell"], "left")
-        origins = tested.withColumn("_level", F.expr(f"IF(_count IS NULL, _level, {finer})")).drop("_cell", "_count")
+    homed = grid.with_vector(origins, "_origin").withColumn("_home", grid.position_of("_origin", levels[0]))
+    scouts = homed.select(*same, "_home", *axes("_origin")).dropDuplicates([*same, "_home"])
+    finest = _with_finest_listed_level(scouts, counts, same, levels).select(*same, "_home", "_level")
+    origins = lookup(homed, finest, [*same, "_home"]).drop("_home")
     enclosing = grid.farthest_in_cell("_origin") * _CHORD_SLACK + grid.ROUNDING_SLACK
     reach = F.least(F.when(F.col("_level") < levels[-1], enclosing), F.lit(limit))
     level = F.least(F.ceil(F.log2("_reach")) + 1, F.lit(levels[-1])).cast("int")
     return origins.withColumn("_reach", reach).withColumn("_level", level).drop(*axes("_origin"))
 
 
+def _with_finest_listed_level(places: DataFrame, counts: DataFrame, same: list[str], levels: range) -> DataFrame:
+    """A listed cell lies in a listed one, which allows a binary search. The coarsest level needs no test."""
+    places = places.withColumn("_level", F.lit(levels[-1]))
+    for bit in reversed(range((len(levels) - 1).bit_length())):
+        finer = f"_level - {2**bit}"
+        tested = places.withColumn("_cell", grid.cell_of("_origin", finer)).join(counts, [*same, "_cell"], "left")
+        places = tested.withColumn("_level", F.expr(f"IF(_count IS NULL, _level, {finer})")).drop("_cell", "_count")
+    return places
+
+
 def _crowded(visits: DataFrame, counts: DataFrame, cell: list[str], capacity: int) -> DataFrame:
     """The cells, with their `_level`, where both targets and visitors exceed the capacity."""
     to_full_cells = visits.join(counts.where(F.col("_count") > capacity), cell, "left_semi")

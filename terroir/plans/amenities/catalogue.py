@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 from terroir.functions.codes import AREA
 from terroir.functions.geo import is_on_earth
 from terroir.functions.numbers import parse_decimal
+from terroir.operators.joins import lookup
 from terroir.operators.nearest import nearest_candidates
 from terroir.operators.ordering import nulls_last, numbered_copies
 from terroir.plans.territory.hierarchy import at_every_level, commune_lineage
+from terroir.workspace import materialize
 
 # The first letter of a type code is its domain.
 ALL_DOMAINS, EDUCATION = "all", "C"
@@ -58,6 +60,9 @@ def distance_from_sales(
         .where(is_on_earth("lat", "lon"))
     )
     lots = raw_sales.selectExpr("id_mutation", "latitude AS lat", "longitude AS lon").where(is_on_earth("lat", "lon"))
-    candidates = nearest_candidates(lots, spots, 1, "typequ", within_m=within_m).select("id_mutation", "distance_m")
-    with_unserved = candidates.unionByName(lots.select("id_mutation"), allowMissingColumns=True)
-    return with_unserved.groupBy("id_mutation").agg(F.min("distance_m").alias("distance_m"))
+    # Repeated rows, the lots of one building and its resales all share one search.
+    addresses = materialize(lots.select("lat", "lon").distinct())
+    candidates = nearest_candidates(addresses, spots, 1, "typequ", within_m=within_m)
+    nearest = candidates.groupBy("lat", "lon").agg(F.min("distance_m").alias("distance_m"))
+    served = lookup(lots, nearest, ["lat", "lon"], "left")
+    return served.groupBy("id_mutation").agg(F.min("distance_m").alias("distance_m"))
