@@ -1,11 +1,14 @@
 """Crime queries over a data folder."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from terroir.functions.codes import COMMUNE
 from terroir.plans.crime import series, shares, surroundings
 from terroir.plans.crime.colours import BANDS
 from terroir.plans.crime.series import LATEST_YEAR
+from terroir.sources.schemas import request_list
 from terroir.sources.tables import read_table, read_tables
 
 
@@ -35,11 +38,15 @@ def crime_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def crime_share_for_codes(
-    spark: SparkSession, data_dir: str, level: str = COMMUNE, year: str = LATEST_YEAR
+    spark: SparkSession,
+    data_dir: str,
+    level: str = COMMUNE,
+    year: str = LATEST_YEAR,
+    codes: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Answer the codes of the city list with crime shares and colours, in line order."""
-    cities, offences = read_tables(spark, data_dir, "villes", "reputations")
-    return shares.shares_for_codes(cities, "line_no", offences, level, year)
+    """Answer your `codes`, or else those of the city list, with crime shares and colours, in the order asked."""
+    requests = read_table(spark, data_dir, "villes") if codes is None else request_list(spark, "code", codes)
+    return shares.shares_for_codes(requests, "line_no", read_table(spark, data_dir, "reputations"), level, year)
 
 
 def crime_choropleth(spark: SparkSession, data_dir: str, year: str = LATEST_YEAR) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from terroir.functions.codes import AREA, region_id
+from terroir.functions.codes import AREA, is_area, region_id
 from terroir.operators.nearest import nearest_candidates
 from terroir.operators.ordering import top_per_group
 from terroir.operators.proximity import pairs_within
@@ -22,6 +22,14 @@ def with_neighbours(areas: DataFrame, k: int = 8) -> DataFrame:
     return _themselves(areas).union(nearest_in_region(areas, k))
 
 
+def one_with_neighbours(areas: DataFrame, level: str, code: str, k: int = 8) -> DataFrame:
+    """The rows of `with_neighbours` for one area. Only that area searches, and only its region is searched."""
+    is_asked = is_area(level, code)
+    own_region = communes(areas.where(is_asked)).select(region_id("id").alias("region"))
+    around = located(communes(areas).join(own_region, region_id("id") == F.col("region"), "left_semi"))
+    return _themselves(areas.where(is_asked)).union(_nearest(around, region_id("id"), k, is_asked))
+
+
 def nearest_of_level(areas: DataFrame, k: int = 5) -> DataFrame:
     """Every located area at rank 0, then its `k` nearest of the same level, across region borders."""
     places = located(areas)
@@ -37,9 +45,9 @@ def _themselves(areas: DataFrame) -> DataFrame:
     return areas.select(*AREA, F.lit(0), "code", "libelle", F.lit(0.0)).toDF(*_COLUMNS)
 
 
-def _nearest(places: DataFrame, scope: Column, k: int) -> DataFrame:
+def _nearest(places: DataFrame, scope: Column, k: int, searching: Column | None = None) -> DataFrame:
     places = places.withColumn("scope", scope)
-    origins = places.select(*AREA, "scope", "lat", "lon")
+    origins = (places if searching is None else places.where(searching)).select(*AREA, "scope", "lat", "lon")
     targets = places.selectExpr("code AS neighbour_code", "libelle AS neighbour_libelle", "scope", "lat", "lon")
     # An area is among its own targets, so one more is searched for.
     candidates = nearest_candidates(origins, targets, k + 1, "neighbour_code", same=["scope"])

@@ -4,11 +4,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from terroir.functions.codes import COMMUNE
+from terroir.functions.codes import COMMUNE, is_area
 from terroir.functions.text import trimmed
 from terroir.operators.evaluation import spread
 from terroir.plans.territory import drawing, hierarchy, neighbours, search
 from terroir.plans.territory.drawing import Viewport
+from terroir.sources.schemas import request_list
 from terroir.sources.tables import read_table, read_tables
 from terroir.workspace import fresh_folder
 
@@ -24,10 +25,19 @@ def area_dimension(spark: SparkSession, data_dir: str, output: str | None = None
     return spark.read.schema(dimension.schema).parquet(output).select(*dimension.columns)
 
 
-def area_lookup(spark: SparkSession, data_dir: str, level: str = COMMUNE) -> DataFrame:
-    """Resolve every code of the city list to its area, with name, outline and centre."""
-    cities, areas = read_tables(spark, data_dir, "villes", "maillage")
-    return hierarchy.look_up_codes(cities.select("line_no", "code"), areas, level)
+def area_lookup(
+    spark: SparkSession,
+    data_dir: str,
+    level: str = COMMUNE,
+    codes: Sequence[str] | None = None,
+    ids: Sequence[str] | None = None,
+) -> DataFrame:
+    """Resolve the city list's codes, or your own `codes` or area `ids`, to areas with name, outline and centre."""
+    areas = read_table(spark, data_dir, "maillage")
+    if ids is not None:
+        return hierarchy.look_up_ids(request_list(spark, "id", ids), areas)
+    requests = read_table(spark, data_dir, "villes") if codes is None else request_list(spark, "code", codes)
+    return hierarchy.look_up_codes(requests.select("line_no", "code"), areas, level)
 
 
 def areas_at_level(spark: SparkSession, data_dir: str, level: str = COMMUNE, limit: int = 0) -> DataFrame:
@@ -35,9 +45,15 @@ def areas_at_level(spark: SparkSession, data_dir: str, level: str = COMMUNE, lim
     return hierarchy.list_level(read_table(spark, data_dir, "maillage"), level, limit)
 
 
-def area_children(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the départements of every region and the communes of every département, in code order."""
-    return hierarchy.numbered_children(read_table(spark, data_dir, "maillage"))
+def area_children(
+    spark: SparkSession, data_dir: str, level: str | None = None, code: str | None = None, limit: int = 0
+) -> DataFrame:
+    """List the children of every region and département, or of one, in code order; a positive `limit` of each."""
+    areas = read_table(spark, data_dir, "maillage")
+    if level and code:
+        areas = areas.where(is_area(level, code)).union(hierarchy.list_children(areas, level, code, limit))
+    children = hierarchy.numbered_children(areas)
+    return children.where(children["child_no"] <= limit) if limit > 0 else children
 
 
 def area_breadcrumb(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,9 +76,12 @@ def thin_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     return drawing.thinned_outlines(spread(read_table(spark, data_dir, "maillage")))
 
 
-def area_with_neighbours(spark: SparkSession, data_dir: str, k: int = 8) -> DataFrame:
-    """List every area with, for a commune, the nearest communes of its region."""
-    return neighbours.with_neighbours(read_table(spark, data_dir, "maillage"), k)
+def area_with_neighbours(
+    spark: SparkSession, data_dir: str, k: int = 8, level: str = COMMUNE, code: str | None = None
+) -> DataFrame:
+    """List every area, or the one with this `level` and `code`, and for a commune the nearest of its region."""
+    areas = read_table(spark, data_dir, "maillage")
+    return neighbours.one_with_neighbours(areas, level, code, k) if code else neighbours.with_neighbours(areas, k)
 
 
 def nearest_at_level(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:

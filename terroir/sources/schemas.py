@@ -1,5 +1,8 @@
 """Declared schemas, written as DDL text, and rows made to fit them."""
 
+from collections.abc import Sequence
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -20,6 +23,12 @@ def conformed(rows: DataFrame, schema: str) -> DataFrame:
     )
 
 
+def request_list(spark: SparkSession, name: str, values: Sequence[str]) -> DataFrame:
+    """A caller's own values as a table: the text column `name`, in the order of `line_no`, from 1."""
+    line_no = pa.array(range(1, len(values) + 1), pa.int64())
+    return spark.createDataFrame(pa.table({"line_no": line_no, name: pa.array(values, pa.string())}))
+
+
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """No rows, in a form that lets the optimizer drop the joins and unions they take part in."""
     return conformed(spark.range(1).select(), schema).limit(0)
