@@ -35,17 +35,15 @@ def group_copies(docs: DataFrame, ignored: str = BLANKS, prefer_longest: bool =
     """
     runs = materialize(_runs_of_equals(_in_ranges(docs.select("doc_id", "text"), ignored, prefer_longest)))
     same_content = Window.partitionBy("content")
-    whole = F.struct(
-        F.min("leader").over(same_content).alias("leader"), F.sum("size").over(same_content).alias("size")
-    )
+    first_run = F.min(F.struct("leader", "range")).over(same_content)
+    whole = F.struct(first_run.alias("first"), F.sum("size").over(same_content).alias("size"))
     # At most two runs of each range are cut, which bounds the broadcast.
     rejoined = runs.where(F.isnotnull("content")).select("range", "run", whole.alias("whole"))
-    leader = F.coalesce("whole.leader", "leader")
     return runs.drop("content").join(F.broadcast(rejoined), ["range", "run"], "left").select(
         "doc_id",
-        leader["doc_id"].alias("keep_id"),
+        F.coalesce("whole.first.leader", "leader")["doc_id"].alias("keep_id"),
         F.coalesce("whole.size", "size").alias("group_size"),
-        (F.col("leads") & (F.col("leader") == leader)).alias("kept"),
+        (F.col("leads") & (F.coalesce("whole.first.range", "range") == F.col("range"))).alias("kept"),
         "text_sha256",
     )
 
@@ -57,15 +55,15 @@ def _placed(docs: DataFrame, ignored: str, prefer_longest: bool) -> DataFrame:
     shortness = -F.length(text) if prefer_longest else F.lit(0)
     rank = F.struct(shortness.alias("shortness"), F.isnull("doc_id").alias("nameless"), "doc_id")
     stem = F.struct(F.substring("content", 1, _SPLITTER_BYTES).alias("start"), F.xxhash64("content").alias("hash"))
-    normalised = docs.select(content.alias("content"), rank.alias("rank"))
-    return computed_once(normalised, "place", F.struct(stem.alias("stem"), "rank"))
+    # Where a row was read lets a splitter fall even between rows that are equal in every way.
+    normalised = docs.select(content.alias("content"), rank.alias("rank"), F.spark_partition_id().alias("origin"))
+    return computed_once(normalised, "place", F.struct(stem.alias("stem"), "rank", "origin"))
 
 
 def _in_ranges(docs: DataFrame, ignored: str, prefer_longest: bool) -> DataFrame:
     """Add each row's `range`, and whether a splitter may have `cut` its group."""
     wanted = _RANGES_PER_TASK * shuffle_tasks(docs)
-    # Drawn by hash, the sample is the same when a task is run again.
-    drawn = docs.where(F.pmod(F.xxhash64("doc_id", "text"), max(1, docs.count() // wanted)) == 0)
+    drawn = docs.sample(fraction=wanted / max(wanted, docs.count()), seed=0)
     sample = _placed(drawn, ignored, prefer_longest).select("place").distinct()
     splitters = sample.orderBy(F.xxhash64("place")).limit(2 * wanted).agg(F.sort_array(F.collect_list("place")))
     placed = _placed(docs, ignored, prefer_longest).withColumn("splitters", splitters.scalar())
