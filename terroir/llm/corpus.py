@@ -42,6 +42,11 @@ def keyed_rows(docs: DataFrame) -> DataFrame:
     return docs.select(document_key(), F.struct("*").alias("row"))
 
 
+def row_hash() -> Column:
+    """A hash of the struct `row`, for breaking ties. Written as text, fields of any type can be hashed."""
+    return F.xxhash64(F.col("row").cast("string"))
+
+
 def in_fold(remainder: int, folds: int) -> Column:
     """Whether the CRC-32 of `doc_id`, written as text, leaves this remainder. A null id is in no fold."""
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).eqNullSafe(remainder)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terroir.sources import folders
+from terroir.sources.schemas import empty_table
 
 _ENTRY_SCHEMA = "line_hash binary, documents bigint, owner bigint"
 _RUN_NAME = re.compile(r"batches-(\d+)-(\d+)-level-(\d+)-buckets-(\d+)")
@@ -68,7 +69,7 @@ class LineIndex:
 
     def entries(self) -> DataFrame:
         """One row per line: `line_hash`, `documents` and `owner`."""
-        return self._merged(self.runs) if self.runs else self._spark.createDataFrame([], _ENTRY_SCHEMA)
+        return self._merged(self.runs) if self.runs else empty_table(self._spark, _ENTRY_SCHEMA)
 
     def _compact(self) -> None:
         while len(full := [run for run in self.runs if run.level == self.runs[-1].level]) >= self._fan_in:

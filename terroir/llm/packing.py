@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from terroir.llm.best_fit import BestFitPacker
+from terroir.llm.corpus import row_hash
 from terroir.llm.tokens import TextEncoder
 from terroir.llm.words import binary_array, bounds_of, members, portions
 from terroir.operators.evaluation import shuffle_tasks, spread
@@ -61,8 +62,8 @@ def pack_pieces(pieces: DataFrame, capacity: int, pools: int) -> DataFrame:
     Other columns travel along, and any with those two names are replaced. Equal lengths are taken in the order of
     a hash of their rows, so a task that is run again packs alike. Repeated rows each get a place.
     """
-    own = pieces.drop("sequence_id", "offset")
-    hashed = own.select(F.struct("*").alias("row"), "length", F.xxhash64("*").alias("tie"))
+    own = pieces.drop("sequence_id", "offset").select(F.struct("*").alias("row"), "length")
+    hashed = own.withColumn("tie", row_hash())
     dealt = hashed.withColumn("pool", F.pmod("tie", F.lit(pools)).cast("int"))
     in_order = dealt.repartitionById(min(pools, shuffle_tasks(pieces)), "pool")
     in_order = in_order.sortWithinPartitions("pool", F.desc("length"), "tie")

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from terroir.llm.corpus import row_hash
 from terroir.operators.ordering import cuts_passed, numbered, total_before
 from terroir.workspace import materialize
 
@@ -40,8 +41,7 @@ def assign_shards(
     for axis in axes:
         cells = _quantised(cells, axis, _cell_starts(packed, axis, count, bits), bits)
     indexed = with_hilbert_index(cells, axes, bits).select("row", "weight", "curve_index")
-    # Written as text, a row of any type can be hashed.
-    indexed = materialize(indexed.withColumn("tie", F.xxhash64(F.col("row").cast("string"))))
+    indexed = materialize(indexed.withColumn("tie", row_hash()))
     placed = (_cut_by_weight if weight else _cut_by_count)(indexed, ["curve_index", "tie"], shards, total)
 
     row = F.col("row")

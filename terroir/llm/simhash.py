@@ -8,7 +8,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from terroir.llm.corpus import document_key, keyed_rows
+from terroir.llm.corpus import document_key, keyed_rows, row_hash
 from terroir.llm.hamming_trie import link_fingerprints
 from terroir.operators.components import connected_components
 from terroir.operators.evaluation import spread
@@ -64,7 +64,7 @@ def drop_near_copies(docs: DataFrame, shingle_words: int = 3, max_distance: int
     """Keep exactly one row, with all its columns, of each group of `group_near_copies`, even if it is repeated."""
     leaders = group_near_copies(docs, shingle_words, max_distance).where("leads").select("document")
     # Repeats are cut before the shuffle, whose partitioning then serves the join.
-    once = F.row_number().over(Window.partitionBy("document").orderBy(F.xxhash64(F.col("row").cast("string")))) == 1
+    once = F.row_number().over(Window.partitionBy("document").orderBy(row_hash())) == 1
     distinct = keyed_rows(docs).withColumn("once", once).where("once")
     return distinct.join(leaders, "document", "left_semi").select("row.*")
 
