@@ -4,11 +4,14 @@ Each stage takes the documents that the one before kept, and its result is writt
 starts, so that a lost executor never costs more than part of one stage.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terroir.llm import decontamination, line_dedup, packing, quality, queries, simhash
 from terroir.llm.corpus import read_table
+from terroir.session import build_session
 from terroir.workspace import materialize
 
 
@@ -57,3 +60,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn a folder's documents into packed training sequences.")
+    parser.add_argument("data", help="folder with the tables documents, labels and benchmark")
+    parser.add_argument("result", help="new folder for the sequences, as Parquet")
+    options = parser.parse_args()
+    packing.assemble_sequences(run(build_session("corpus pipeline"), options.data)).write.parquet(options.result)
