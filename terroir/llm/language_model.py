@@ -5,11 +5,14 @@ through a `CountExchange`. From those it builds the part of the `BackoffAutomato
 reads them through it. Texts are shuffled once.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator
-from itertools import pairwise
+from functools import partial
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -47,8 +50,8 @@ def score_documents(
     rows = docs.select("doc_id", held_out.eqNullSafe(True).alias("held_out"), or_empty("text").alias("text"))
     size = rows.agg(F.sum(F.octet_length("text") + _ROW_BYTES)).first()[0] or 0
     exchange = CountExchange.among(-(-size // block_bytes), max_radix)
-    block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(exchange.nodes))
-    blocks = rows.withColumn("block", block).mapInArrow(_parcels, "block bigint, parcel binary").groupBy("block")
+    hashed = rows.withColumn("hash", F.xxhash64("doc_id", "held_out", "text"))
+    blocks = hashed.mapInArrow(partial(_parcels, blocks=exchange.nodes), "block bigint, parcel binary").groupBy("block")
 
     def ask(parcels: pa.Table) -> pa.Table:
         grams = _opened(parcels, order)[1]
@@ -63,18 +66,23 @@ def score_documents(
     return blocks.cogroup(replies.groupBy("receiver")).applyInArrow(score, schema)
 
 
-def _parcels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pack the rows that go to one block. Prose takes half the room under zstd that it does under the shuffle's LZ4."""
+def _parcels(batches: Iterator[pa.RecordBatch], blocks: int) -> Iterator[pa.RecordBatch]:
+    """Pack the rows that go to one block. Prose takes far less room under zstd than under the shuffle's LZ4.
+
+    Identical rows go to successive blocks, so that none overflows, whatever the order in which a task gets its rows.
+    """
     options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    salts = defaultdict(partial(count, TaskContext.get().partitionId()))
     for batch in batches:
-        by_block = np.argsort(batch["block"].to_numpy())
-        blocks, firsts = np.unique(batch["block"].to_numpy()[by_block], return_index=True)
+        chosen = np.array([(value + next(salts[value])) % blocks for value in batch["hash"].tolist()], np.int64)
+        by_block = np.argsort(chosen)
+        occupied, firsts = np.unique(chosen[by_block], return_index=True)
         parcels = []
         for first, end in pairwise([*firsts, len(batch)]):
             with pa.ipc.new_stream(parcel := pa.BufferOutputStream(), batch.schema, options=options) as writer:
                 writer.write(batch.take(by_block[first:end]))
             parcels.append(parcel.getvalue().to_pybytes())
-        yield pa.record_batch({"block": blocks, "parcel": parcels})
+        yield pa.record_batch({"block": occupied, "parcel": parcels})
 
 
 def _opened(parcels: pa.Table, order: int) -> tuple[pa.Table, NGrams]:
