@@ -4,7 +4,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from terroir.plans.market import charts, facts, prices
+from terroir.plans.market import charts, facts, placing, prices
 from terroir.plans.territory.hierarchy import commune_lineage
 from terroir.sources.tables import read_table, read_tables
 from terroir.workspace import fresh_folder
@@ -84,3 +84,8 @@ def sale_price_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the spread of sale prices per square metre by département and overall."""
     return prices.price_spread(read_table(spark, data_dir, "valeurs_foncieres"))
+
+
+def sale_commune_by_outline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place every located sale in the commune outline that holds it, and check its declared commune."""
+    return placing.placed_by_outline(*read_tables(spark, data_dir, "valeurs_foncieres", "maillage"))

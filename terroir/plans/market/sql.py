@@ -118,3 +118,33 @@ FROM quarters q
 LEFT JOIN quarters b
   ON b.niveau = q.niveau AND b.code = q.code AND b.type_local = q.type_local AND b.quarter + INTERVAL 1 YEAR = q.quarter
 """
+
+SALE_COMMUNE_BY_OUTLINE_SQL = """
+WITH sales AS (
+    SELECT DISTINCT id_mutation, code_commune, latitude, longitude FROM valeurs_foncieres
+    WHERE abs(latitude) <= 90 AND abs(longitude) <= 180),
+shapes AS (SELECT code, try_cast(shape AS JSON) AS shape FROM maillage WHERE niveau = 'commune'),
+parts AS (
+    SELECT code, unnest(CASE shape ->> 'type'
+        WHEN 'Polygon' THEN [try_cast(shape -> 'coordinates' AS DOUBLE[][][])]
+        WHEN 'MultiPolygon' THEN try_cast(shape -> 'coordinates' AS DOUBLE[][][][]) END) AS rings
+    FROM shapes),
+rings AS (
+    SELECT code, part, generate_subscripts(rings, 1) AS ring, unnest(rings) AS points
+    FROM (SELECT *, row_number() OVER () AS part FROM parts)),
+edges AS (SELECT code, part, ring, unnest(points) AS a, unnest(points[2:] || points[:1]) AS b FROM rings),
+inside AS (
+    SELECT latitude, longitude, code, part, ring
+    FROM (SELECT DISTINCT latitude, longitude FROM sales)
+    JOIN edges ON latitude >= least(a[1], b[1]) AND latitude < greatest(a[1], b[1])
+    WHERE longitude > a[2] + (latitude - a[1]) * (b[2] - a[2]) / (b[1] - a[1])
+    GROUP BY ALL HAVING count(*) % 2 = 1),
+covering AS (
+    SELECT latitude, longitude, list(DISTINCT code) AS codes
+    FROM (SELECT latitude, longitude, code, part FROM inside GROUP BY ALL HAVING max(ring) = 1)
+    GROUP BY ALL)
+SELECT id_mutation, code_commune, latitude, longitude, coalesce(len(codes), 0) AS communes,
+       if(list_contains(codes, code_commune), code_commune, list_min(codes)) AS located_code,
+       if(list_contains(codes, code_commune), 'confirmed', if(codes IS NULL, 'outside', 'elsewhere')) AS status
+FROM sales LEFT JOIN covering USING (latitude, longitude)
+"""
