@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from terroir.functions.codes import AREA, COMMUNE, DEPARTEMENT, in_commune_or_departement
 from terroir.functions.numbers import nan_as_null
-from terroir.operators.ordering import nulls_last, numbered, top_rows
+from terroir.operators.ordering import nulls_last, numbered, top_per_group, top_rows
 from terroir.plans.territory.hierarchy import by_commune_and_departement
 
 MAX_PAGE_SIZE = 100
@@ -29,12 +29,24 @@ def pages_by_area(
     )
 
 
+def first_pages(listings: DataFrame, page_size: int = 10) -> DataFrame:
+    """Page 1 of `pages_by_area`, for which each task passes on only a page's worth of every area."""
+    _check_paging(1, page_size)
+    placed = by_commune_and_departement(listings)
+    leading = top_per_group(placed, AREA, ["code_commune", "annonce_id"], page_size, "row_in_page")
+    return leading.select(*AREA, "row_in_page", *_shown_columns())
+
+
+def listing_counts(listings: DataFrame) -> DataFrame:
+    """The `total_items` of every commune and département that has listings."""
+    per_commune = listings.groupBy("code_commune").count()
+    return by_commune_and_departement(per_commune).groupBy(*AREA).agg(F.sum("count").alias("total_items"))
+
+
 def page_counts(listings: DataFrame, areas: DataFrame, page: int = 1, page_size: int = 10) -> DataFrame:
     """Every known commune and département with its number of listings and the navigation for one page."""
     _check_paging(page, page_size)
-    per_commune = listings.groupBy("code_commune").count()
-    counts = by_commune_and_departement(per_commune).groupBy(*AREA).agg(F.sum("count").alias("total_items"))
-    counted = areas.where(F.col("niveau").isin(COMMUNE, DEPARTEMENT)).join(counts, AREA, "left")
+    counted = areas.where(F.col("niveau").isin(COMMUNE, DEPARTEMENT)).join(listing_counts(listings), AREA, "left")
     return counted.fillna(0, ["total_items"]).select(
         *AREA,
         F.lit(page).alias("page"),

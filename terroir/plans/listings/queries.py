@@ -8,7 +8,17 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from terroir.plans.listings import cards, history, loading, paging, price_map, prices, valuation
+from terroir.plans.listings import (
+    cards,
+    comparables,
+    history,
+    loading,
+    paging,
+    price_map,
+    prices,
+    valuation,
+    withdrawals,
+)
 from terroir.sources.appendable import DatabaseTable
 from terroir.sources.sql import run_sql
 from terroir.sources.tables import read_table, read_tables
@@ -161,3 +171,21 @@ def listing_price_model(
     predictions = model.predict(listings)
     log.info("price model %s: %s", model.path, valuation.evaluate(predictions))
     return predictions.select("annonce_id", "split", "prix", "predicted_prix")
+
+
+def listing_comparables(
+    spark: SparkSession, data_dir: str, year: int = 2024, tolerance: float = 0.2, min_sales: int = 5
+) -> DataFrame:
+    """Value every priced listing from the sales of homes of its kind and about its size in its commune."""
+    listings, raw_sales = read_tables(spark, data_dir, "proprietes", "valeurs_foncieres")
+    return comparables.value_from_sales(listings, raw_sales, year, tolerance, min_sales)
+
+
+def listing_withdrawals(
+    spark: SparkSession, data_dir: str, output: str | None = None, gap_minutes: int = 30
+) -> DataFrame:
+    """Write to `output` which listings later crawls no longer show, and since when."""
+    output = output or fresh_folder(spark, "listing-statuses")
+    statuses = withdrawals.listing_statuses(*read_tables(spark, data_dir, "saved_pages", "proprietes"), gap_minutes)
+    statuses.write.parquet(output)
+    return spark.read.schema(statuses.schema).parquet(output)

@@ -89,3 +89,18 @@ SELECT r.annonce_id, min(other) AS group_id, count(*) AS group_size, min(created
 FROM reached r JOIN proprietes p ON p.annonce_id = r.other
 GROUP BY ALL
 """
+
+LISTING_COMPARABLES_SQL = f"""
+WITH typed AS (
+    SELECT *, CASE WHEN contains(lower(titre), 'maison') THEN 'Maison'
+                   WHEN regexp_matches(lower(titre), 'appartement|duplex|studio') THEN 'Appartement' END AS type_local
+    FROM proprietes WHERE {IS_PRICED} AND isfinite(surface) AND surface > 0)
+SELECT annonce_id, l.code_commune, l.type_local, count(price_m2) AS comparables,
+       if(comparables >= 5, median(price_m2), NULL) AS sold_m2, sold_m2 * surface AS estimate,
+       prix_m2 / sold_m2 AS asking_ratio
+FROM typed l
+LEFT JOIN (FROM {HOME_LOTS} WHERE year(date_mutation) = 2024) s
+    ON l.code_commune = s.code_commune AND l.type_local = s.type_local
+    AND 5 * surface_bati::DOUBLE BETWEEN 4 * surface AND 6 * surface
+GROUP BY annonce_id, l.code_commune, l.type_local, surface, prix_m2
+"""

@@ -2,17 +2,17 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from terroir.functions.codes import departement_of, listing_page_code
+from terroir.functions.codes import departement_of
 from terroir.functions.dates import iso_month
 from terroir.functions.numbers import MONEY
 from terroir.functions.text import STOP_WORDS
+from terroir.plans.crawl.visits import visit_slots, visits_of
 from terroir.plans.listings.prices import is_priced
 from terroir.plans.market.facts import lot_fingerprint
 from terroir.plans.reviews.terms import leading_terms, review_counts
-from terroir.sources.pages import LISTING_BUCKET, in_bucket, is_page
 from terroir.sources.schemas import declared_schema
 from terroir.sources.versioned import VersionedTable
 from terroir.streaming.runner import StreamRun
@@ -20,8 +20,6 @@ from terroir.workspace import materialize, scratch_scope
 
 TOP_TERMS_SCHEMA = "code_commune string, rank int, token string, reviews bigint"
 
-_MICROSECONDS_PER_MINUTE = 60_000_000
-
 
 def _maintained(totals: DataFrame, keys: Sequence[str], path: str, run: StreamRun) -> DataFrame:
     table = VersionedTable(totals.sparkSession, path, declared_schema(totals), keys)
@@ -65,35 +63,9 @@ def listing_windows(listings: DataFrame, path: str, run: StreamRun, days: int =
 def crawl_visits(objects: DataFrame, path: str, run: StreamRun, gap_minutes: int = 30) -> DataFrame:
     """Group the listing crawler's objects into visits per commune code, split at pauses over `gap_minutes`.
 
-    The stream keeps counts at `path` per code and time slot as long as the gap. All objects of a slot are in
-    one visit, so visits follow from the slots alone, a late object can join two of them, and the busiest
-    code has no more rows than there are slots.
+    The stream keeps the `visit_slots` at `path`. Visits follow from those alone, so a late object can join two.
     """
-    slots = (
-        in_bucket(objects, LISTING_BUCKET)
-        .groupBy(listing_page_code("object_key").alias("code"), F.window("saved_at", f"{gap_minutes} minutes"))
-        .agg(
-            F.min("saved_at").alias("first"),
-            F.max("saved_at").alias("last"),
-            F.count("*").alias("objects"),
-            F.count_if(is_page()).alias("pages"),
-        )
-    )
-    in_time = Window.partitionBy("code").orderBy("first")
-    pause = F.unix_micros("first") - F.unix_micros(F.lag("last").over(in_time))
-    return (
-        _maintained(slots, ["code", "window"], path, run)
-        .withColumn("resumes", pause > gap_minutes * _MICROSECONDS_PER_MINUTE)
-        .withColumn("visit", F.count_if("resumes").over(in_time))
-        .groupBy("code", "visit")
-        .agg(
-            F.min("first").alias("visit_start"),
-            F.max("last").alias("visit_end"),
-            F.sum("objects").alias("objects"),
-            F.sum("pages").alias("pages"),
-        )
-        .drop("visit")
-    )
+    return visits_of(_maintained(visit_slots(objects, gap_minutes), ["code", "window"], path, run), gap_minutes)
 
 
 def top_terms(

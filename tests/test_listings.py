@@ -5,6 +5,7 @@ import logging
 import math
 import re
 import statistics
+from datetime import UTC
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,10 +14,21 @@ from terroir.plans.listings import cards, loading, paging, queries, valuation
 from terroir.plans.listings.history import relisting_groups
 from terroir.sources.tables import read_table
 from terroir.sources.text_files import read_json
+from terroir.streaming.sql import STREAM_CRAWL_VISITS_SQL
 from tests import brute_force
 from tests.brute_force import without
 from tests.html_samples import card, page
-from tests.support import SOME_TIME, assert_same_rows, frame, records, saved_object, table_rows, tuples
+from tests.support import (
+    SOME_TIME,
+    assert_same_rows,
+    frame,
+    grouped,
+    records,
+    run_duckdb,
+    saved_object,
+    table_rows,
+    tuples,
+)
 
 
 @pytest.fixture(scope="module")
@@ -199,3 +211,24 @@ def test_held_out_prices_influence_no_prediction(spark, odd_dir, tmp_path):
     original = records(queries.listing_price_model(spark, odd_dir).drop("prix"))
     assert all(0 < row["predicted_prix"] < math.inf for row in original)
     assert_same_rows(queries.listing_price_model(spark, str(tmp_path)).drop("prix"), original)
+
+
+def test_withdrawals(spark, data_dir):
+    stored = {row["annonce_id"]: row for row in records(read_table(spark, data_dir, "proprietes"))}
+    shown = {row["annonce_id"]: row for row in records(queries.listing_dedupe(spark, data_dir))}
+    visits = grouped(run_duckdb(data_dir, f"FROM ({STREAM_CRAWL_VISITS_SQL}) WHERE objects = pages"), "code")
+    expected = []
+    for listing_id, listing in (shown | stored).items():
+        sightings = [shown[listing_id][name] for name in ("first_seen", "last_seen") if listing_id in shown]
+        sightings += [listing["created_at"]] if listing_id in stored else []
+        starts = (visit["visit_start"].replace(tzinfo=UTC) for visit in visits[listing["code_commune"]])
+        withdrawn_at = min((start for start in starts if start > max(sightings)), default=None)
+        expected.append({
+            "annonce_id": listing_id,
+            "code_commune": listing["code_commune"],
+            "status": "withdrawn" if withdrawn_at else "active" if listing_id in shown else "unchecked",
+            "first_seen": min(sightings),
+            "last_seen": max(sightings),
+            "withdrawn_at": withdrawn_at,
+        })
+    assert_same_rows(queries.listing_withdrawals(spark, data_dir), expected)
