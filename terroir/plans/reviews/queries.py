@@ -16,6 +16,7 @@ from terroir.plans.reviews import (
     extraction,
     keyword_models,
     ratings,
+    search,
     sentiment,
     store,
     terms,
@@ -32,6 +33,8 @@ log = logging.getLogger(__name__)
 # Results avoid the store's field names that are SQL keywords.
 RESULT_NAMES = {"date": "review_date", "top": "is_top"}
 
+SEARCHES = ("calme verdure", "Bruit la nuit", "école crèche familles", "insécurité gare", "dans les")
+
 _SCORES = ["sentiment", "sentiment_label", "sentiment_pos", "sentiment_neg"]
 
 
@@ -236,3 +239,19 @@ def review_topics(
     """Discover the themes that residents write about, save them to `output`, and give each commune its mix."""
     output = output or fresh_folder(spark, "theme-model")
     return themes.theme_mix(_documents(spark, data_dir), output, topics, stop_words, skip_names)
+
+
+def review_search(
+    spark: SparkSession,
+    data_dir: str,
+    searches: Sequence[str] = SEARCHES,
+    limit: int = 10,
+    output: str | None = None,
+    saved_index: str | None = None,
+    stop_words: Sequence[str] = STOP_WORDS,
+) -> DataFrame:
+    """Find the most relevant reviews for each search, in a `saved_index` or in one written to `output`."""
+    folder = saved_index or output or fresh_folder(spark, "search-index")
+    if not saved_index:
+        search.write_index(_documents(spark, data_dir), folder, stop_words)
+    return search.search_index(spark, folder, searches, limit)

@@ -115,3 +115,24 @@ SELECT comment_id, CASE WHEN p IS NULL THEN 'kept' WHEN idx IS NULL THEN 'insert
        (p + 1) / (p + n + 2) AS sentiment_pos, (n + 1) / (p + n + 2) AS sentiment_neg
 FROM (SELECT * FROM review_store WHERE idx = 'city-comments-v2') FULL JOIN scores USING (comment_id)
 """
+
+REVIEW_SEARCH_SQL = f"""
+WITH reviews AS (SELECT comment_id, code_commune, {TOKENS} AS words FROM {LATEST_DOCUMENTS}),
+totals AS (SELECT count(*) AS total, avg(len(words)) AS mean_length FROM reviews WHERE len(words) > 0),
+postings AS (
+    SELECT comment_id, code_commune, size, token, count(*) AS f, count(*) OVER (PARTITION BY token) AS n
+    FROM (SELECT *, len(words) AS size, unnest(words) AS token FROM reviews)
+    GROUP BY comment_id, code_commune, size, token),
+searches AS (
+    SELECT text_fr AS search, unnest(list_distinct({TOKENS})) AS token
+    FROM unnest(['calme verdure', 'Bruit la nuit', 'école crèche familles', 'insécurité gare', 'dans les']) s(text_fr)),
+scored AS (
+    SELECT search, comment_id, code_commune,
+           sum(ln(1 + (total - n + 0.5) / (n + 0.5)) * 2.2 * f / (f + 1.2 * (0.25 + 0.75 * size / mean_length))) score
+    FROM searches JOIN postings USING (token), totals
+    GROUP BY ALL)
+SELECT search, row_number() OVER (PARTITION BY search ORDER BY round(score, 9) DESC, comment_id)::INT AS rank,
+       comment_id, code_commune, score
+FROM scored
+QUALIFY rank <= 10
+"""

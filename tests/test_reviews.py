@@ -166,7 +166,9 @@ def test_classifier_scores_depend_on_neither_test_labels_nor_anything_but_text(s
 
 
 def reviews_of(code: str, texts) -> list[dict]:
-    return [{"comment_id": f"{code}{n}", "idx": "a", "code_commune": code, "text_fr": text} for n, text in enumerate(texts)]
+    return [
+        {"comment_id": f"{code}{n}", "idx": "a", "code_commune": code, "text_fr": text} for n, text in enumerate(texts)
+    ]
 
 
 def test_planted_themes_are_recovered_without_filler_or_names(spark, tmp_path):
@@ -201,7 +203,9 @@ def test_every_commune_with_a_review_has_a_whole_mix(spark, odd_dir):
 
 
 def test_the_terms_of_a_theme_occur_together_far_more_than_shuffled_ones(spark, sample_dir):
-    named = [terms.split() for (terms,) in tuples(queries.review_topics(spark, sample_dir).select("topic_terms").distinct())]
+    named = [
+        terms.split() for (terms,) in tuples(queries.review_topics(spark, sample_dir).select("topic_terms").distinct())
+    ]
     reviews = [set(words.split()) for (words,) in tuples(queries.review_tokens(spark, sample_dir), "tokens")]
     words = [word for terms in named for word in terms]
     holding = {word: {number for number, review in enumerate(reviews) if word in review} for word in words}
@@ -219,6 +223,7 @@ def test_loads_take_a_full_stop_word_list(spark, tmp_path):
     frame(spark, "saved_pages", [saved]).write.parquet(f"{tmp_path}/saved_pages.parquet")
     frame(spark, "review_store", []).write.parquet(f"{tmp_path}/review_store.parquet")
     assert tuples(queries.review_ingest(spark, str(tmp_path)), "tokens") == [("très calme plus propre",)]
-    assert tuples(queries.review_ingest(spark, str(tmp_path), None, french_stop_words()), "tokens") == [("calme propre",)]
+    loaded = queries.review_ingest(spark, str(tmp_path), stop_words=french_stop_words())
+    assert tuples(loaded, "tokens") == [("calme propre",)]
     stream_review_upsert(spark, str(tmp_path), f"{tmp_path}/stream", french_stop_words())
     assert tuples(store.open_store(spark, f"{tmp_path}/stream/store").read(), "tokens") == [(["calme", "propre"],)]
