@@ -4,6 +4,10 @@ An area is a pair (`niveau`, `code`), because regions and départements share co
 positional: `RR0000000` for a region, `RRDD00000` for a département, `RRDD` and its code for a commune.
 """
 
+from collections.abc import Iterable
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -29,6 +33,14 @@ def is_area(level: str, code: str) -> Column:
     return (F.col("niveau") == check_level(level)) & (F.col("code") == code)
 
 
+def is_any_area(areas: Iterable[tuple[str, str]]) -> Column:
+    """The filter for a list of (level, code) pairs."""
+    codes = {level: [] for level in LEVELS}
+    for level, code in areas:
+        codes[check_level(level)].append(code)
+    return reduce(or_, ((F.col("niveau") == level) & F.col("code").isin(codes[level]) for level in LEVELS))
+
+
 def departement_of(commune_code: ColumnOrName) -> Column:
     """The first two characters of a five-character commune code, or three overseas (`97…`); else null."""
     code = column(commune_code)

@@ -1,10 +1,14 @@
 """Queries across subjects over a data folder."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from terroir.plans.communes import facets, profiles, scorecard, segments
+from terroir.functions.codes import COMMUNE, check_level, is_any_area
+from terroir.plans.communes import facets, profiles, repair, scorecard, segments, sidebars
 from terroir.plans.crime.series import LATEST_YEAR
-from terroir.sources.tables import read_tables
+from terroir.sources.tables import read_table, read_tables
 from terroir.workspace import fresh_folder
 
 
@@ -41,3 +45,37 @@ def commune_segments(spark: SparkSession, data_dir: str, count: int = 6) -> Data
 def series_facets(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the categories and periods that each area's charts can be filtered by."""
     return facets.chart_facets(*read_tables(spark, data_dir, "reputations", "fonciers", "taxe_fonciers", "equipements"))
+
+
+def area_sidebar_publish(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    level: str = COMMUNE,
+    code: str | None = None,
+    areas: Sequence[tuple[str, str]] | None = None,
+    ids: Sequence[str] | None = None,
+    stop_words: Sequence[str] = sidebars.SIDEBAR_STOP_WORDS,
+) -> DataFrame:
+    """Write what the map shows beside each area to `output`, and summarise what was written.
+
+    To write only some, give one `level` and `code`, a list of such pairs as `areas`, or a list of `ids`.
+    """
+    check_level(level)
+    output = output or fresh_folder(spark, "area-sidebars")
+    tree, listings, documents = read_tables(spark, data_dir, "maillage", "proprietes", "review_store")
+    asked = None
+    if (code, areas, ids) != (None, None, None):
+        pairs = [*(areas or ()), *([] if code is None else [(level, code)])]
+        asked = tree.where(is_any_area(pairs) | F.col("id").isin(list(ids or ())))
+    built = sidebars.build_sidebars(tree, listings, documents, stop_words, asked)
+    built.write.parquet(output)
+    return sidebars.summarise(spark.read.schema(built.schema).parquet(output))
+
+
+def commune_code_repair(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Copy five tables to `output` with their commune codes repaired, and report on every stored code."""
+    # A copy has the columns of its original, not those declared for it.
+    tables = {name: spark.read.parquet(f"{data_dir}/{name}.parquet", mergeSchema=True) for name in repair.CODE_COLUMNS}
+    output = output or fresh_folder(spark, "repaired-tables")
+    return repair.repair_tables(tables, read_table(spark, data_dir, "maillage"), output)

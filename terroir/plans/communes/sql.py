@@ -2,7 +2,10 @@
 
 from terroir.plans.amenities.sql import LABELLED_AMENITIES_SQL
 from terroir.plans.crime.sql import CRIME_BY_YEAR_SQL, CRIME_SHARE_SQL
-from terroir.plans.sql import IS_PRICED, LATEST_DOCUMENTS, TAX_AMOUNTS
+from terroir.plans.listings.sql import LISTING_PAGES_BY_AREA_SQL
+from terroir.plans.reviews.sql import MENTIONS
+from terroir.plans.sql import IS_PRICED, LATEST_DOCUMENTS, TAX_AMOUNTS, by_commune_and_departement, trimmed
+from terroir.plans.territory.sql import AREA_BREADCRUMB_SQL
 
 COMMUNE_PROFILE_SQL = f"""
 WITH sold AS (
@@ -62,3 +65,47 @@ SELECT dataset, niveau, code, facet,
 FROM facets
 WHERE niveau IS NOT NULL AND code IS NOT NULL AND facet_value IS NOT NULL
 """
+
+AREA_SIDEBAR_PUBLISH_SQL = f"""
+WITH trails AS (
+    SELECT niveau, code, string_agg(step_code, ' ' ORDER BY step) AS breadcrumb
+    FROM ({AREA_BREADCRUMB_SQL}) GROUP BY ALL),
+offers AS (
+    SELECT niveau, code, count(*) AS listings,
+           string_agg(annonce_id, ' ' ORDER BY row_in_page) FILTER (page = 1) AS first_page
+    FROM ({LISTING_PAGES_BY_AREA_SQL}) GROUP BY ALL),
+ranked AS (
+    SELECT niveau, code, side, token,
+           row_number() OVER (PARTITION BY niveau, code, side ORDER BY count(*) DESC, token) AS rank
+    FROM (SELECT *, unnest(['any', 'only ' || sentiment]) AS side FROM {by_commune_and_departement(MENTIONS)})
+    WHERE token NOT IN ('très', 'plus')
+    GROUP BY niveau, code, side, token),
+terms AS (
+    SELECT niveau, code, string_agg(token, ' ' ORDER BY rank) FILTER (side = 'any' AND rank <= 5) AS top,
+           string_agg(token, ' ' ORDER BY rank) FILTER (side = 'only positive') AS positive,
+           string_agg(token, ' ' ORDER BY rank) FILTER (side = 'only negative') AS negative
+    FROM ranked WHERE rank <= 10 GROUP BY ALL)
+SELECT id, niveau, code, libelle, breadcrumb, coalesce(listings, 0) AS listings,
+       coalesce(first_page, '') AS first_page, coalesce(top, '') AS top_terms,
+       coalesce(positive, '') AS positive_terms, coalesce(negative, '') AS negative_terms
+FROM maillage
+LEFT JOIN trails USING (niveau, code) LEFT JOIN offers USING (niveau, code) LEFT JOIN terms USING (niveau, code)
+"""
+
+COMMUNE_CODE_REPAIR_SQL = f"""
+WITH known AS (SELECT code FROM maillage WHERE niveau = 'commune'),
+stored AS (
+    SELECT 'proprietes' AS source_table, code_commune AS old_code FROM proprietes
+    UNION ALL SELECT 'review_store', code_commune FROM review_store
+    UNION ALL SELECT 'valeurs_foncieres', code_commune FROM valeurs_foncieres
+    UNION ALL SELECT 'equipements', code_commune FROM equipements
+    UNION ALL SELECT 'villes', code FROM villes),
+judged AS (
+    SELECT *, CASE WHEN coalesce(bare, '') = '' THEN 'missing' WHEN old_code IN (FROM known) THEN 'valid'
+                   WHEN mended IN (FROM known) THEN 'repaired' ELSE 'unknown' END AS status
+    FROM (SELECT *, {trimmed("old_code")} AS bare, if(length(bare) = 4, '0' || bare, bare) AS mended FROM stored))
+SELECT source_table, old_code, status,
+       CASE status WHEN 'valid' THEN old_code WHEN 'repaired' THEN mended END AS new_code, count(*) AS n_rows
+FROM judged
+GROUP BY ALL
+"""

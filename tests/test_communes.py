@@ -22,7 +22,8 @@ def test_each_commune_has_one_profile_and_whole_ordered_lists(spark, odd_dir, tm
     lengths = {"sales": "sale_rows", "amenities": "amenities", "crime": "crime_points"}
     for head, summary in zip(heads, sorted(expected, key=lambda row: row["code"]), strict=True):
         for name, length in ((name, summary[column]) for name, column in lengths.items()):
-            assert (head[f"{name}_length"], head[f"{name}_parts"]) == (length, math.ceil(length / entries_per_part) or 1)
+            assert head[f"{name}_length"] == length
+            assert head[f"{name}_parts"] == max(math.ceil(length / entries_per_part), 1)
             assert len(head[name]) == min(length, entries_per_part)
     later = records(spark.read.parquet(f"{folder}/continuations"))
     assert bool(later) == (entries_per_part == 7)
@@ -34,7 +35,8 @@ def test_each_commune_has_one_profile_and_whole_ordered_lists(spark, odd_dir, tm
         grouped(records(profiles.read_list(spark, folder, name).orderBy("position")), "code")
         for name in ("amenities", "crime")
     )
-    shown, points = ["position", "typequ", "nom", "longitude", "latitude", "lib_mod"], ["annee", "unite_de_compte", "value"]
+    shown = ["position", "typequ", "nom", "longitude", "latitude", "lib_mod"]
+    points = ["annee", "unite_de_compte", "value"]
     for code in (head["code"] for head in heads):
         assert only(stored_amenities[code], shown) == only(amenities[code], shown)
         assert only(stored_crime[code], points) == only(crime["commune", code], points)
@@ -86,3 +88,12 @@ def test_segments_are_compact_and_stable(spark, sample_dir):
     squared = ((points[:, None] - centres) ** 2).sum(axis=2)
     assert (squared.argmin(axis=1) == labels).mean() >= 0.95
     assert squared[np.arange(len(rows)), labels].sum() <= 0.45 * (points**2).sum()
+
+
+def test_asked_areas_get_the_sidebars_of_a_full_run(spark, odd_dir, tmp_path):
+    asked = {"code": "11001", "areas": [("departement", "11"), ("commune", "nowhere")], "ids": ["110000000"]}
+    expected = run_duckdb(odd_dir, f"FROM ({sql.AREA_SIDEBAR_PUBLISH_SQL}) WHERE code IN ('11001', '11')")
+    assert_same_rows(queries.area_sidebar_publish(spark, odd_dir, f"{tmp_path}/asked", **asked), expected)
+    assert spark.read.parquet(f"{tmp_path}/asked").select("breadcrumb.step_libelle", "first_page.prix").count() == 3
+    with pytest.raises(ValueError, match="unknown level"):
+        queries.area_sidebar_publish(spark, odd_dir, areas=[("canton", "11")])
