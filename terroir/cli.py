@@ -92,8 +92,8 @@ def relabel_reviews(spark: SparkSession, options: Options) -> None:
 
 def translate_reviews(spark: SparkSession, options: Options) -> None:
     """Translate the pending reviews and score the English text."""
-    documents, policy = _store(spark, options), _policy(options)
-    report = sentiment.translate_and_score(documents, options.translator, options.scorer, options.index, policy)
+    documents, policy, models = _store(spark, options), _policy(options), (options.translator, options.scorer)
+    report = sentiment.translate_and_score(documents, *models, options.index, policy, options.translator_version)
     _require_replies(report)
 
 
@@ -205,6 +205,7 @@ def _parser() -> argparse.ArgumentParser:
     command(relabel_reviews, reviews, calls, labels)
     translating = command(translate_reviews, reviews, index, calls)
     translating.add_argument("--translator", **factory)
+    translating.add_argument("--translator-version", help="a name under which translations are kept and reused")
     translating.add_argument("--scorer", **factory)
 
     command(clean_facilities, files)

@@ -188,10 +188,11 @@ def sentiment_translate_upsert(
     output: str | None = None,
     translator: Model = keyword_models.glossary_translator,
     scorer: Model = keyword_models.english_scorer,
+    translator_version: str | None = None,
 ) -> DataFrame:
     """Translate and score the pending reviews into the current index, and return that index."""
     copy = _store_copy(spark, data_dir, output)
-    sentiment.translate_and_score(copy, translator, scorer)
+    sentiment.translate_and_score(copy, translator, scorer, translator_version=translator_version)
     action = F.when(F.col("text_en").isNull(), "kept").when(F.col("existed"), "updated").otherwise("inserted")
     index = _before_and_after(copy).where(F.col("idx") == CURRENT_INDEX)
     return index.select("comment_id", action.alias("action"), "code_commune", "text_en", *_SCORES)

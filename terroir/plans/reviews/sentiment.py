@@ -111,19 +111,24 @@ def translate_and_score(
     scorer: Model,
     index: str = CURRENT_INDEX,
     policy: CallPolicy = DEFAULT_POLICY,
+    translator_version: str | None = None,
 ) -> ScoringReport:
     """Translate each pending review's whole text, score the English text, and upsert the results into `index`.
 
     The translator returns a list of segments, such as sentences, all of which are joined by spaces. The scorer
     returns (label, positive score, negative score). The label also becomes the sentiment, so the document stops
     being pending. Its other fields, and all other indices, stay as they are.
+
+    A review that is pending in another index is therefore due at every run. Name a `translator_version` to have its
+    translations kept, and used again for as long as that name and the text are unchanged.
     """
     pending, folder = store.read().where(is_pending()), _reply_folder(store, _TRANSLATING)
     if pending.isEmpty():
         return _logged(ScoringReport())
 
     french = from_latest_index(pending)
-    segments, translated = _ask_once(french, "text_fr", translator, "array<string>", policy, f"{folder}/english")
+    kept = f"{store.root}/translations/{translator_version}" if translator_version else f"{folder}/english"
+    segments, translated = _ask_once(french, "text_fr", translator, "array<string>", policy, kept)
     english = segments.select(*DOCUMENT_KEY, F.array_join("reply", " ").alias("text_en"))
     scores, scored = _ask_once(english, "text_en", scorer, _SCORE_TYPE, policy, f"{folder}/scores")
 
