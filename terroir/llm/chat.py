@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 from terroir.llm import chat_template
 from terroir.llm.chat_template import Turn
 from terroir.llm.corpus import or_empty
-from terroir.operators.ordering import numbered_copies
+from terroir.operators.ordering import Order, numbered_copies
 from terroir.workspace import materialize, materialize_measured
 
 Template = Callable[[Sequence[Turn]], str]
@@ -29,7 +29,6 @@ _FORMATTED = f"conv_id bigint, part bigint, text string, turns {_SPANS}, loss_ma
 _DIGESTS = (
     "conv_id bigint, n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, formatted_chars bigint"
 )
-_IN_ORDER = ["unnumbered", "turn", "role", "text"]
 # A later part is rendered after this many earlier turns, so that the template does not open a new conversation.
 _CONTEXT_TURNS = 2
 _ROWS_PER_BATCH = 256
@@ -50,25 +49,26 @@ def format_conversations(
     A conversation of more than `turns_per_part` turns `is_split` into parts, numbered from 0 and rendered by different
     tasks, whose texts in order are the whole; a part with rewritten history stands alone, with its context.
 
-    A null role or text is empty. Null turn numbers come last and ties go by role, then text. Repeated rows are all
-    rendered, and rows without an id form one conversation. Other columns are ignored; no rows give no rows.
+    A null role or text is empty. Null turn numbers come last and ties go by role, then by the start of the text.
+    Repeated rows are all rendered, as are texts of any length, and rows without an id form one conversation. Other
+    columns are ignored, and an empty table gives no rows.
     """
     if turns_per_part < _CONTEXT_TURNS:
         raise ValueError(f"a part has at least {_CONTEXT_TURNS} turns")
     texts = (or_empty(name).alias(name) for name in ("role", "text"))
-    rows = turns.select(F.col("conv_id").cast("long"), F.isnull("turn").alias("unnumbered"), "turn", *texts)
+    rows = turns.select(F.col("conv_id").cast("long"), "turn", *texts)
     sizes = rows.groupBy(F.col("conv_id").alias("long_id")).count()
     long_ones, found = materialize_measured(sizes.where(F.col("count") > turns_per_part), count=F.count("*"))
     is_long = F.col("conv_id").eqNullSafe(F.col("long_id"))
 
-    def rendered(parts: DataFrame, order: list[str], is_split: bool) -> DataFrame:
+    def rendered(parts: DataFrame, order: Order, is_split: bool) -> DataFrame:
         def of_part(key: tuple, rows: Iterable[dict]) -> tuple:
             return *key, *_format_part(list(rows), template, trained_roles)
 
         return _by_group(parts, ["conv_id", "part"], order, of_part, _FORMATTED).withColumn("is_split", F.lit(is_split))
 
     short = rows.join(long_ones, is_long, "left_anti") if found["count"] else rows
-    whole = rendered(short.withColumns({"part": F.lit(0), "is_context": F.lit(False)}), _IN_ORDER, False)
+    whole = rendered(short.withColumns({"part": F.lit(0), "is_context": F.lit(False)}), _turn_order(), False)
     if not found["count"]:
         return whole
     in_parts = _in_parts(materialize(rows.join(long_ones, is_long, "left_semi")), turns_per_part)
@@ -119,9 +119,14 @@ def _shared_prefix(one: str, other: str) -> int:
     return shared
 
 
+def _turn_order() -> Order:
+    """Whole texts are not among the keys, because a sample of the keys is sent to every task."""
+    return [F.isnull("turn"), "turn", "role", F.substring("text", 1, 100), F.xxhash64("text")]
+
+
 def _in_parts(rows: DataFrame, turns_per_part: int) -> DataFrame:
     """Give each turn its `part`. The last turns of a part are also the context of the next."""
-    numbered = numbered_copies(rows, ["conv_id"], _IN_ORDER, "number")
+    numbered = numbered_copies(rows, ["conv_id"], _turn_order(), "number")
     own, following = (F.expr(f"(number - 1 + {ahead}) DIV {turns_per_part}") for ahead in (0, _CONTEXT_TURNS))
     dealt = numbered.withColumn("part", F.explode(F.sequence(own, following)))
     return dealt.withColumn("is_context", F.col("part") > own)
@@ -149,7 +154,7 @@ def _digest(key: tuple, parts: Iterable[dict]) -> tuple:
     return *key, turns, of_turns.hexdigest(), loss_chars, of_loss.hexdigest(), formatted_chars
 
 
-def _by_group(rows: DataFrame, keys: list[str], order: list[str], summarise: Callable, schema: str) -> DataFrame:
+def _by_group(rows: DataFrame, keys: list[str], order: Order, summarise: Callable, schema: str) -> DataFrame:
     return _by_run(rows.repartition(*keys).sortWithinPartitions(*keys, *order), keys, summarise, schema)
 
 
