@@ -2,6 +2,9 @@
 
 Each stage takes the documents that the one before kept, and its result is written to shared storage before the next
 starts, so that a lost executor never costs more than part of one stage.
+
+Every stage reads texts of any length whole, accepts nulls in any column, and gives no rows for an empty table. All
+but the last pass further columns on untouched, whatever their names.
 """
 
 import argparse
@@ -16,12 +19,18 @@ from terroir.workspace import materialize
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the quality classifier from the folder's labels, and drop the documents that it rejects."""
+    """Learn the quality classifier from the folder's labels, and drop the documents that it rejects.
+
+    A null text is judged as an empty one, and repeated rows share their fate. Without labels, every document stays.
+    """
     return quality.drop_low_quality(docs, queries.quality_model(docs, sf_dir), queries.QUALITY_THRESHOLD)
 
 
 def strip_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take shared lines out of the texts, and recount `n_chars` where any went. Every document stays."""
+    """Take shared lines out of the texts, and recount `n_chars` where any went. Every document stays.
+
+    A null text stays null. Rows with one id count as one document, and of the holders the largest id keeps a line.
+    """
     cleaned = line_dedup.drop_shared_lines(docs, queries.MIN_LINE_LENGTH, queries.MIN_LINE_DOCUMENTS)
     shortened = F.col("row").withField("text", F.col("kept_text"))
     if "n_chars" in docs.columns:
@@ -31,17 +40,26 @@ def strip_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of SimHash near copies."""
+    """Keep the smallest id of each group of SimHash near copies.
+
+    Null and wordless texts are one group. A null id comes last, and of repeated rows exactly one stays.
+    """
     return simhash.drop_near_copies(docs, queries.SHINGLE_WORDS, queries.MAX_BIT_DISTANCE)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that quote the folder's benchmark."""
+    """Drop the documents that quote the folder's benchmark.
+
+    Each row goes by its own text, even if its id is null or shared. Null and empty texts are clean.
+    """
     return decontamination.drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"), queries.WINDOW_WORDS)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise the documents and give each piece, with its token ids, a place in a training sequence."""
+    """Tokenise the documents and give each piece, with its token ids, a place in a training sequence.
+
+    A null or empty text is the end id alone. Every row is packed, even if its id is null or repeated.
+    """
     return packing.pack_pieces(queries.document_pieces(docs), queries.SEQUENCE_TOKENS, packing.pools_for(docs))
 
 
