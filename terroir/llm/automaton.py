@@ -7,13 +7,15 @@ leads to the history without its oldest token. The empty history, state 0, has a
 Only the states and arcs that some given texts can reach are built, so the whole model is never in one place.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 
 from terroir.llm.corpus import BLANKS
-from terroir.llm.count_exchange import KEY_BITS
+from terroir.llm.count_exchange import KEY_BITS, distinct_keys
 from terroir.llm.words import bounds_of, chain_hashes, members, portions, split_words
 
 # The token that ends a text, and is the history of the next one's first word. It sorts first, so it is n-gram 1.
@@ -33,34 +35,44 @@ class Smoothing:
     exponent: float = 0.75
 
 
+def count_ngrams(texts: pa.Array, is_learnt: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted keys of all n-grams of up to `order` tokens, and their counts in the texts that are learnt from."""
+    hashes, lengths = _token_hashes(texts)
+    is_counted = np.append(False, np.repeat(is_learnt, lengths))
+    flagged = np.concatenate([keys << 1 | is_counted[ends] for ends, keys in _keys_by_size(hashes, lengths, order)])
+    flagged.sort()
+    firsts = np.flatnonzero(np.diff(flagged >> 1, prepend=-1))
+    return flagged[firsts] >> 1, np.add.reduceat(flagged & 1, firsts)
+
+
 class NGrams:
     """The distinct n-grams of some texts, up to `order` tokens and numbered by rising length; 0 is the empty one.
 
-    By n-gram there are its `keys` (odd for single tokens), its `history` without the last token, its `suffix` without
-    the first, its `last` token, and its `counts` in the texts that are learnt from. `tokens` are those of all texts,
-    as n-gram numbers, and `lengths` says how many each text has.
+    By n-gram there are its `history` without the last token, its `suffix` without the first, and its `last` token.
+    `tokens` are those of all texts, as n-gram numbers, and `lengths` says how many each text has.
     """
 
-    def __init__(self, texts: pa.Array, is_learnt: np.ndarray, order: int):
+    def __init__(self, texts: pa.Array, order: int):
         hashes, self.lengths = _token_hashes(texts)
-        is_counted = np.append(False, np.repeat(is_learnt, self.lengths))
-        # An n-gram reaches back no further than the end of the text before.
-        longest = np.append(1, np.minimum(members(self.lengths)[1] + 2, order)).astype(np.int8)
-        columns, self.firsts = [[np.zeros(1, np.int32)] * 5], [1]
-        chained, shorter = hashes, np.zeros(len(hashes), np.int32)
-        for size in range(1, order + 1):
-            ends = np.flatnonzero(longest >= size)
-            keys = (chained[ends] >> (65 - KEY_BITS) << 1).view(np.int64) | (size == 1)
-            keys, which = np.unique(keys, return_inverse=True)
-            numbers, example = np.zeros(len(hashes), np.int32), np.zeros(len(keys), np.int32)
-            numbers[ends], example[which] = self.firsts[-1] + which, ends
+        columns, self.firsts, self.order = [[np.zeros(1, np.int32)] * 4], [1], order
+        shorter = np.zeros(len(hashes), np.int32)
+        for size, (ends, keys) in enumerate(_keys_by_size(hashes, self.lengths, order), start=1):
+            keys, example, which = distinct_keys(keys)
+            numbers, example = np.zeros(len(hashes), np.int32), ends[example]
+            numbers[ends] = self.firsts[-1] + which
             tokens = numbers if size == 1 else tokens
-            counts = np.bincount(which[is_counted[ends]], minlength=len(keys)).astype(np.int32)
-            columns.append([keys, shorter[example - 1], shorter[example], tokens[example], counts])
+            columns.append([keys, shorter[example - 1], shorter[example], tokens[example]])
             self.firsts.append(self.firsts[-1] + len(keys))
-            chained, shorter = chain_hashes(np.roll(chained, 1) + np.uint64(size), hashes), numbers
-        self.keys, self.history, self.suffix, self.last, self.counts = map(np.concatenate, zip(*columns))
-        self.tokens, self.order = tokens[1:], order
+            shorter = numbers
+        self._keys, self.history, self.suffix, self.last = map(np.concatenate, zip(*columns))
+        self.tokens = tokens[1:]
+
+    def by_number(self, by_key: np.ndarray) -> np.ndarray:
+        """Rearrange counts that are in the order of `count_ngrams`."""
+        merged = np.argsort(self._keys[1:], kind="stable") + 1
+        counts = np.zeros(len(self._keys), np.int64)
+        counts[merged] = by_key[np.cumsum(np.diff(self._keys[merged], prepend=-1) > 0) - 1]
+        return counts
 
     def sum_by_text(self, by_token: np.ndarray) -> np.ndarray:
         """Add up a figure that is given for each of the `tokens`."""
@@ -79,13 +91,13 @@ class BackoffAutomaton:
             own = slice(grams.firsts[size - 1], grams.firsts[size])
             history, suffix = grams.history[own], grams.suffix[own]
             if size > 1:
-                probability[own] = (counts[own] + reserve[history] * probability[suffix]) / (histories + reserve)[history]
+                smoothed = counts[own] + reserve[history] * probability[suffix]
+                probability[own] = smoothed / (histories + reserve)[history]
             is_state = (size < grams.order) & (counts[own] > 0) & ((size == 1) | (grams.last[own] != _END))
             targets[own] = np.where(is_state, np.arange(own.start, own.stop), targets[suffix])
 
         arcs = np.flatnonzero((counts > 0) | (grams.history == 0))
-        arcs = arcs[np.argsort(_arc_names(grams.history[arcs], grams.last[arcs]))]
-        self._arcs = _arc_names(grams.history[arcs], grams.last[arcs])
+        self._arcs = pd.Index(_arc_names(grams.history[arcs], grams.last[arcs]))
         self._weights, self._targets = np.log10(probability[arcs]), targets[arcs]
         self._failure_weights, self._failure_targets = np.log10(reserve / (histories + reserve)), grams.suffix
         self._memory = grams.order - 1
@@ -106,9 +118,8 @@ class BackoffAutomaton:
         """Move each of the `states` over its token, failing until there is an arc, and return the weights gathered."""
         gathered, waiting = np.zeros(len(states)), np.arange(len(states))
         while len(waiting):
-            wanted = _arc_names(states[waiting], tokens[waiting])
-            arc = np.searchsorted(self._arcs, wanted, "right") - 1
-            exists = self._arcs[arc] == wanted
+            arc = self._arcs.get_indexer(_arc_names(states[waiting], tokens[waiting]))
+            exists = arc >= 0
             moving, waiting = waiting[exists], waiting[~exists]
             gathered[moving] += self._weights[arc[exists]]
             states[moving] = self._targets[arc[exists]]
@@ -118,7 +129,19 @@ class BackoffAutomaton:
 
 
 def _arc_names(states: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-    return states.astype(np.int64) << 32 | tokens
+    """One number per state and token. The odd factor is above any token, and spreads them in the hash table."""
+    return states.astype(np.int64) * 2_654_435_761 + tokens
+
+
+def _keys_by_size(hashes: np.ndarray, lengths: np.ndarray, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each size from 1 up: the places where such an n-gram ends, and its key, which is odd for single tokens."""
+    # An n-gram reaches back no further than the end of the text before.
+    longest, chained = np.append(1, members(lengths)[1] + 2), hashes
+    for size in range(1, order + 1):
+        if size > 1:
+            chained = chain_hashes(np.roll(chained, 1) + np.uint64(size), hashes)
+        ends = np.flatnonzero(longest >= size).astype(np.int32)
+        yield ends, (chained[ends] >> (65 - KEY_BITS) << 1).view(np.int64) | (size == 1)
 
 
 def _token_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

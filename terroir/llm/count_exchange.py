@@ -91,6 +91,23 @@ class CountExchange:
         return by_node.cogroup(answered.groupBy("receiver")).applyInArrow(relay_back, _REPLIES)
 
 
+def distinct_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The sorted distinct keys, one place of each in `keys`, and for every place the number of its key.
+
+    Sorting numbers is several times faster than sorting their places. So each key's leading bits are sorted with
+    its place in the bits below, which leaves next to nothing for the exact sort to move.
+    """
+    place_bits, above_least = len(keys).bit_length(), keys - keys.min(initial=2**KEY_BITS)
+    surplus = max(0, int(above_least.max(initial=0)).bit_length() + place_bits - 63)
+    places = np.sort(above_least >> surplus << place_bits | np.arange(len(keys))) & (2**place_bits - 1)
+    ordered = keys[places]
+    exactly = np.argsort(ordered, kind="stable")
+    places, ordered = places[exactly], ordered[exactly]
+    is_first, numbers = np.diff(ordered, prepend=-1) > 0, np.empty(len(keys), np.int32)
+    numbers[places] = np.cumsum(is_first, dtype=np.int32) - 1
+    return ordered[is_first], places[is_first], numbers
+
+
 class _Merged:
     """The requests that one node received, as distinct sorted `keys` and their summed `counts`."""
 
@@ -98,7 +115,7 @@ class _Merged:
         self.node, self._senders = requests["receiver"][0].as_py(), requests["sender"]
         asked = [np.cumsum(_unpack(keys.as_py())) for keys in requests["keys"]]
         self._bounds = bounds_of([len(keys) for keys in asked])
-        self.keys, self._places = np.unique(np.concatenate(asked), return_inverse=True)
+        self.keys, _, self._places = distinct_keys(np.concatenate(asked))
         self.counts = np.zeros(len(self.keys), np.int64)
         np.add.at(self.counts, self._places, np.concatenate([_unpack(counts.as_py()) for counts in requests["counts"]]))
 
@@ -117,7 +134,7 @@ def _pack(numbers: np.ndarray) -> list[bytes]:
     """Compress the lowest bytes of all numbers together, then the second lowest, and so on while any is used."""
     planes = numbers.astype("<i8").view(np.uint8).reshape(-1, 8).T
     used = (int(numbers.max(initial=1)).bit_length() + 7) // 8
-    return [zstandard.compress(plane.tobytes(), 1) for plane in planes[:used]]
+    return [zstandard.compress(plane, 1) for plane in planes[:used].copy()]
 
 
 def _unpack(planes: list[bytes]) -> np.ndarray:

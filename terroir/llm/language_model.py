@@ -16,7 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from terroir.llm.automaton import BackoffAutomaton, NGrams, Smoothing
+from terroir.llm.automaton import BackoffAutomaton, NGrams, Smoothing, count_ngrams
 from terroir.llm.corpus import or_empty
 from terroir.llm.count_exchange import REQUESTS, CountExchange, Totals
 
@@ -54,12 +54,12 @@ def score_documents(
     blocks = hashed.mapInArrow(partial(_parcels, blocks=exchange.nodes), "block bigint, parcel binary").groupBy("block")
 
     def ask(parcels: pa.Table) -> pa.Table:
-        grams = _opened(parcels, order)[1]
-        by_key = np.argsort(grams.keys, kind="stable")
-        return exchange.requests(parcels["block"][0].as_py(), grams.keys[by_key], grams.counts[by_key])
+        block = _opened(parcels)
+        counted = count_ngrams(block["text"].combine_chunks(), ~block["held_out"].to_numpy(), order)
+        return exchange.requests(parcels["block"][0].as_py(), *counted)
 
     def score(parcels: pa.Table, replies: pa.Table) -> pa.Table:
-        return _scored(*_opened(parcels, order), Totals.from_replies(replies), smoothing)
+        return _scored(_opened(parcels), Totals.from_replies(replies), order, smoothing)
 
     replies = exchange.replies(blocks.applyInArrow(ask, REQUESTS))
     schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, {_SCORES}"
@@ -85,16 +85,14 @@ def _parcels(batches: Iterator[pa.RecordBatch], blocks: int) -> Iterator[pa.Reco
         yield pa.record_batch({"block": occupied, "parcel": parcels})
 
 
-def _opened(parcels: pa.Table, order: int) -> tuple[pa.Table, NGrams]:
-    """A block's rows without their texts, and the n-grams of those, whose keys do not depend on the rows' order."""
-    rows = pa.concat_tables(pa.ipc.open_stream(parcel.as_buffer()).read_all() for parcel in parcels["parcel"])
-    is_learnt = ~rows["held_out"].to_numpy()
-    return rows.select(["doc_id", "held_out"]), NGrams(rows["text"].combine_chunks(), is_learnt, order)
+def _opened(parcels: pa.Table) -> pa.Table:
+    return pa.concat_tables(pa.ipc.open_stream(parcel.as_buffer()).read_all() for parcel in parcels["parcel"])
 
 
-def _scored(rows: pa.Table, grams: NGrams, totals: Totals, smoothing: Smoothing) -> pa.Table:
-    counts = np.empty_like(totals.counts)
-    counts[np.argsort(grams.keys, kind="stable")] = totals.counts
+def _scored(rows: pa.Table, totals: Totals, order: int, smoothing: Smoothing) -> pa.Table:
+    """The totals are in the order of the block's keys, which does not depend on the order in which its rows came."""
+    grams = NGrams(rows["text"].combine_chunks(), order)
+    counts = grams.by_number(totals.counts)
     tokens, distinct = totals.odd_count, totals.odd_keys
     automaton = BackoffAutomaton(grams, counts, tokens, distinct, smoothing)
     return pa.table({
