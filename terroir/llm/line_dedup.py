@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from terroir.llm.corpus import BLANKS, document_key, keyed_rows, or_empty
 from terroir.llm.line_index import LineIndex
 from terroir.operators.evaluation import computed_once, spread
-from terroir.workspace import materialize, materialize_measured, scratch_folder
+from terroir.workspace import materialize, scratch_folder
 
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
@@ -31,10 +31,9 @@ def drop_shared_lines(
     without an id, which come last. Texts of any length are read whole. An empty table gives no rows.
     """
     index = index or LineIndex(docs.sparkSession, scratch_folder(docs.sparkSession))
-    quantiles = F.percentile_approx("document.doc_id", [part / batches for part in range(batches)])
-    sightings, measured = materialize_measured(_sightings(docs, min_length), quantiles=quantiles)
+    sightings = materialize(_sightings(docs, min_length))
     holders = sightings.select("line_hash", "document.doc_id")
-    for in_batch in _falling_id_ranges((measured["quantiles"] or [])[1:]):
+    for in_batch in _falling_id_ranges(docs, batches):
         index.add(holders.where(in_batch))
 
     shared = materialize(index.entries().where(F.col("documents") >= min_documents).drop("documents"))
@@ -54,10 +53,12 @@ def _sightings(docs: DataFrame, min_length: int) -> DataFrame:
     return lines.select("document", "line_no", F.unhex(F.substring(F.sha2(key, 256), 1, 32)).alias("line_hash"))
 
 
-def _falling_id_ranges(cuts: list[int]) -> list[Column]:
-    """Conditions that part the ids at `cuts`, largest first, so that the first holder of a line is its largest."""
-    batch = sum((F.when(F.col("doc_id") > cut, 0).otherwise(1) for cut in set(cuts)), F.lit(0))
-    return [batch == number for number in range(len(set(cuts)) + 1)]
+def _falling_id_ranges(docs: DataFrame, batches: int) -> list[Column]:
+    """Conditions that part the ids about evenly, largest first, so that the first holder of a line is its largest."""
+    quantiles = F.percentile_approx("doc_id", [part / batches for part in range(batches)], 25 * batches)
+    cuts = set((docs.agg(quantiles).first()[0] or [])[1:])
+    batch = sum((F.when(F.col("doc_id") > cut, 0).otherwise(1) for cut in cuts), F.lit(0))
+    return [batch == number for number in range(len(cuts) + 1)]
 
 
 def _without_lost_lines(rows: DataFrame) -> DataFrame:
