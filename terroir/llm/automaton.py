@@ -70,8 +70,11 @@ class NGrams:
     def by_number(self, by_key: np.ndarray) -> np.ndarray:
         """Rearrange counts that are in the order of `count_ngrams`."""
         merged = np.argsort(self._keys[1:], kind="stable") + 1
+        ranks = np.cumsum(np.diff(self._keys[merged], prepend=-1) > 0)
+        if ranks[-1] != len(by_key):
+            raise ValueError("the counts are those of other texts: the documents changed between two readings")
         counts = np.zeros(len(self._keys), np.int64)
-        counts[merged] = by_key[np.cumsum(np.diff(self._keys[merged], prepend=-1) > 0) - 1]
+        counts[merged] = by_key[ranks - 1]
         return counts
 
     def sum_by_text(self, by_token: np.ndarray) -> np.ndarray:
