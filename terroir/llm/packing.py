@@ -1,7 +1,7 @@
 """Packing tokenised documents into training sequences by best-fit decreasing, cutting only those that cannot fit.
 
-Pieces are dealt by hash into pools of bounded size, and each pool is packed by one task, longest piece first. Every
-pool is a fair sample of the lengths, so hardly more sequences are needed than if all were packed together.
+Short pieces are dealt by hash into pools of bounded size, and each pool is packed by one task, longest piece first.
+Every pool is a fair sample of the lengths, so hardly more sequences are needed than if all were packed together.
 """
 
 import os
@@ -12,15 +12,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from terroir.llm.best_fit import BestFitPacker
-from terroir.llm.corpus import row_hash
 from terroir.llm.tokens import TextEncoder
 from terroir.llm.words import binary_array, bounds_of, members, portions
 from terroir.operators.evaluation import shuffle_tasks, spread
+from terroir.workspace import materialize_measured
 
-DOCUMENTS_PER_POOL = 20_000
 _ID_TYPE = np.dtype("<u4")
 
 
@@ -51,45 +49,51 @@ def cut_pieces(docs: DataFrame, tokenizer: Path, capacity: int, end_id: int) ->
     return spread(docs.select("doc_id", "text")).mapInArrow(cut, schema)
 
 
-def pools_for(docs: DataFrame, documents_per_pool: int = DOCUMENTS_PER_POOL) -> int:
-    """How many pools `pack_pieces` needs. A document has at most one piece that does not fill a sequence."""
-    return max(1, -(-docs.count() // documents_per_pool))
-
-
-def pack_pieces(pieces: DataFrame, capacity: int, pools: int) -> DataFrame:
+def pack_pieces(pieces: DataFrame, capacity: int, pieces_per_pool: int = 20_000) -> DataFrame:
     """Give every row, by its `length` from 1 to `capacity`, a `sequence_id` and a gapless `offset` in that sequence.
 
-    Other columns travel along, and any with those two names are replaced. Equal lengths are taken in the order of
-    a hash of their rows, so a task that is run again packs alike. Repeated rows each get a place.
+    Other columns travel along, and any with those two names are replaced. Repeated rows each get a place. The pieces
+    are stored first, and equal lengths are taken in their stored order, so a task that is run again packs alike.
     """
-    own = pieces.drop("sequence_id", "offset").select(F.struct("*").alias("row"), "length")
-    hashed = own.withColumn("tie", row_hash())
-    dealt = hashed.withColumn("pool", F.pmod("tie", F.lit(pools)).cast("int"))
-    in_order = dealt.repartitionById(min(pools, shuffle_tasks(pieces)), "pool")
-    in_order = in_order.sortWithinPartitions("pool", F.desc("length"), "tie")
+    own = pieces.drop("sequence_id", "offset")
+    keyed = own.select(F.struct("*").alias("row"), "length", F.monotonically_increasing_id().alias("key"))
+    is_full = F.col("length").eqNullSafe(capacity)
+    stored, found = materialize_measured(keyed, short=F.count_if(~is_full))
+
+    # Full pieces take the even sequence ids and stay where they are. Of the others, only the lengths go to the pools.
+    alone = stored.where(is_full).select("row.*", (2 * F.col("key")).alias("sequence_id"), F.lit(0).alias("offset"))
+    short = stored.where(~is_full)
+    places = _places(short.select("key", "length"), capacity, max(1, -(-found["short"] // pieces_per_pool)))
+    return alone.union(short.join(places, "key").select("row.*", 2 * F.col("bin") + 1, "offset"))
+
+
+def assemble_sequences(packed: DataFrame) -> DataFrame:
+    """One row per `sequence_id`: its `ids` end to end, and the `doc_ids` and `offsets` of its pieces in order."""
+    pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
+    ids = F.aggregate("pieces.ids", F.lit(b""), lambda before, ids: F.concat(before, ids))
+    columns = {"ids": ids, "doc_ids": F.col("pieces.doc_id"), "offsets": F.col("pieces.offset")}
+    return packed.groupBy("sequence_id").agg(pieces.alias("pieces")).withColumns(columns).drop("pieces")
+
+
+def _places(lengths: DataFrame, capacity: int, pools: int) -> DataFrame:
+    """Each `key` with its `bin`, numbered across all pools, and its `offset`."""
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packer, current = None, None
         for batch in batches:
-            sequences, offsets = [], []
+            bins, offsets = [], []
             for pool, length in zip(batch["pool"].tolist(), batch["length"].tolist()):
                 if pool != current:
                     packer, current = BestFitPacker(capacity), pool
                 number, offset = packer.place(length)
-                sequences.append(number * pools + pool)
+                bins.append(number * pools + pool)
                 offsets.append(offset)
-            yield pa.record_batch({"row": batch["row"], "sequence_id": sequences, "offset": offsets})
-
-    schema = StructType([dealt.schema["row"]]).add("sequence_id", "long").add("offset", "long")
-    return in_order.mapInArrow(place, schema).select("row.*", "sequence_id", "offset")
+            yield pa.record_batch({"key": batch["key"], "bin": bins, "offset": offsets})
 
-
-def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per `sequence_id`: its `ids` end to end, and the `doc_ids` and `offsets` of its pieces in order."""
-    pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
-    ids = F.aggregate("pieces.ids", F.lit(b""), lambda before, ids: F.concat(before, ids))
-    columns = {"ids": ids, "doc_ids": F.col("pieces.doc_id"), "offsets": F.col("pieces.offset")}
-    return packed.groupBy("sequence_id").agg(pieces.alias("pieces")).withColumns(columns).drop("pieces")
+    pooled = lengths.withColumn("pool", F.pmod(F.xxhash64("key"), F.lit(pools)).cast("int"))
+    dealt = pooled.repartitionById(min(pools, shuffle_tasks(lengths)), "pool")
+    in_order = dealt.sortWithinPartitions("pool", F.desc("length"), "key")
+    return in_order.mapInArrow(place, "key bigint, bin bigint, offset bigint")
 
 
 def _pieces(doc_ids: pa.Array, ids: np.ndarray, offsets: np.ndarray, capacity: int, end_id: int) -> pa.RecordBatch:

@@ -77,9 +77,8 @@ def document_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFr
 
 def packing_plan(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """The sequence and offset of every piece of every document."""
-    docs = read_table(spark, data_dir, "documents")
-    pieces = document_pieces(docs, tokenizer_dir).drop("ids")
-    return packing.pack_pieces(pieces, SEQUENCE_TOKENS, packing.pools_for(docs))
+    pieces = document_pieces(read_table(spark, data_dir, "documents"), tokenizer_dir)
+    return packing.pack_pieces(pieces.drop("ids"), SEQUENCE_TOKENS)
 
 
 def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ QUESTION = "Which of the seven rivers runs past the old mill, and why does it fr
 CLASHING_NAMES = [
     *("row", "document", "content", "rank", "range", "size", "count", "score", "fingerprint", "component", "line"),
     *("lines", "lost", "words", "window", "length", "offset", "pool", "tie", "weight", "block", "held_out", "part"),
-    *("number", "once", "payload", "copy", "label", "assessment", "_key", "_place", "axis_0", "a.b"),
+    *("number", "once", "payload", "copy", "label", "assessment", "key", "_key", "_place", "axis_0", "a.b"),
 ]
 
 
