@@ -60,7 +60,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     A null or empty text is the end id alone. Every row is packed, even if its id is null or repeated.
     """
-    return packing.pack_pieces(queries.document_pieces(docs), queries.SEQUENCE_TOKENS, packing.pools_for(docs))
+    return packing.pack_pieces(queries.document_pieces(docs), queries.SEQUENCE_TOKENS)
 
 
 STAGES = [
