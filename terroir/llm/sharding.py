@@ -7,6 +7,7 @@ can skip most files by their minimum and maximum.
 """
 
 from collections.abc import Sequence
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +16,9 @@ from terroir.llm.corpus import row_hash
 from terroir.operators.ordering import cuts_passed, numbered, total_before
 from terroir.workspace import materialize
 
+# Beyond this, a run of the curve is too wide in every dimension for files to be skipped.
+MAX_DIMENSIONS = 6
+
 
 def assign_shards(
     rows: DataFrame, dimensions: Sequence[str], shards: int, weight: str | None = None, bits: int = 8
@@ -29,8 +33,8 @@ def assign_shards(
     several shards. Repeated rows each get a slot. An empty table gives no rows. The input is read several times:
     pass it materialized if it is costly.
     """
-    if shards < 1 or not 0 < bits * len(dimensions) < 64:
-        raise ValueError("there must be a shard, and the curve index must have 1 to 63 bits")
+    if shards < 1 or len(dimensions) > MAX_DIMENSIONS or not 0 < bits * len(dimensions) < 64:
+        raise ValueError(f"expected a shard or more, at most {MAX_DIMENSIONS} dimensions and 1 to 63 bits in all")
     weighed = F.greatest(F.col(weight), F.lit(0)) if weight else F.lit(1)
     axes = [f"axis_{i}" for i in range(len(dimensions))]
     values = [F.struct(F.col(name).alias("value")).alias(axis) for name, axis in zip(dimensions, axes)]
@@ -60,26 +64,40 @@ def write_shards(sharded: DataFrame, folder: str, rows_per_file: int = 100_000)
 def with_hilbert_index(cells: DataFrame, axes: Sequence[str], bits: int) -> DataFrame:
     """Replace the integer columns `axes`, each below 2 ** `bits`, with their `curve_index`.
 
-    This is the transform of Skilling, "Programming the Hilbert curve" (2004), unrolled into projections.
+    From the coarsest level down, the cell lies in one corner of the current cube. The curve's orientation there
+    tells when that corner is visited, which gives the next bits of the index, and the orientation inside it.
+    """
+    corners = 2 ** len(axes)
+    table = F.from_json(F.lit(str(_curve_steps(len(axes)))), "array<int>")
+    cells = cells.withColumns({"steps": table, "step": F.lit(0), "curve_index": F.lit(0).cast("long")})
+    for level in reversed(range(bits)):
+        corner = " + ".join(f"bit_get({axis}, {level}) * {2**place}" for place, axis in enumerate(axes))
+        cells = cells.withColumn("step", F.expr(f"get(steps, (step & {-corners}) + {corner})"))
+        cells = cells.withColumn("curve_index", F.expr(f"curve_index * {corners} + step % {corners}"))
+    return cells.drop("steps", "step", *axes)
+
+
+def _curve_steps(dimensions: int) -> list[int]:
+    """At orientation * corners + corner: the orientation inside that corner * corners + its turn to be visited.
+
+    An orientation is the axis along which the curve crosses a cube and the corner where it enters, and it changes
+    as in Hamilton, "Compact Hilbert indices" (2006).
     """
-    first = axes[0]
-    for level in range(bits - 1, 0, -1):
-        finer = 2**level - 1
-        for axis in axes:
-            # In an axis's upper half the finer levels are mirrored; in its lower half it trades them with the first.
-            upper, traded = f"bit_get({axis}, {level}) = 1", f"(({first} ^ {axis}) & {finer})"
-            turned = {axis: f"{axis} ^ IF({upper}, 0, {traded})", first: f"{first} ^ IF({upper}, {finer}, {traded})"}
-            cells = cells.withColumns({name: F.expr(value) for name, value in turned.items()})
-    interleaved = " | ".join(
-        f"shiftleft(bigint(bit_get({axis}, {level})), {level * len(axes) + place})"
-        for level in range(bits)
-        for place, axis in enumerate(reversed(axes))
-    )
-    # The interleaved bits are the Gray code of the index.
-    cells = cells.withColumn("curve_index", F.expr(interleaved)).drop(*axes)
-    for shift in (1, 2, 4, 8, 16, 32):
-        cells = cells.withColumn("curve_index", F.expr(f"curve_index ^ shiftright(curve_index, {shift})"))
-    return cells
+    corners = 2**dimensions
+
+    def rotated_gray_code(number: int, places: int) -> int:
+        code = number ^ (number >> 1)
+        return (code << places | code >> (dimensions - places)) % corners
+
+    steps = [0] * (dimensions * corners * corners)
+    for axis, entry, turn in product(range(dimensions), range(corners), range(corners)):
+        corner = entry ^ rotated_gray_code(turn, axis + 1)
+        even_before = max(turn - 1, 0) // 2 * 2
+        inner_entry = entry ^ rotated_gray_code(even_before, axis + 1)
+        flipped_bit = ((even_before + 1) ^ (even_before + 2)).bit_length() - 1 if turn else 0
+        inner_axis = (axis + flipped_bit + 1) % dimensions
+        steps[(axis * corners + entry) * corners + corner] = (inner_axis * corners + inner_entry) * corners + turn
+    return steps
 
 
 def _cell_starts(rows: DataFrame, axis: str, count: int, bits: int) -> Column:
