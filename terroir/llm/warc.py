@@ -9,7 +9,7 @@ import hashlib
 import io
 import uuid
 import zlib
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from datetime import UTC, datetime
 from itertools import chain
 from string import punctuation
@@ -46,6 +46,9 @@ _SEGMENT_FIELDS = {
     "number": "warc-segment-number",
     "total": "warc-segment-total-length",
 }
+_STORED_FIELDS = _FIELDS | _SEGMENT_FIELDS
+_STORED = "".join(f"{name} string, " for name in _STORED_FIELDS) + "payload binary"
+_DECODED = "".join(f"{name} string, " for name in _FIELDS) + "payload binary, payload_digest string, error string"
 _BATCH_BYTES, _BATCH_RECORDS = 4 * 2**20, 2000
 _GZIP = 16 + zlib.MAX_WBITS
 
@@ -103,12 +106,10 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     reader = spark.read.format("binaryFile").options(pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True)
     files = reader.load(folder).select("path")
     # Reading the files twice costs less than shuffling or storing the many records that are whole.
-    whole = _stored_records(files, segments=False).select(*_FIELDS, F.array("block").alias("blocks"), "error")
-    records = whole.union(_reassembled(_stored_records(files, segments=True)))
-    decode = F.arrow_udf(_decode, "payload binary, payload_digest string, error string")
-    decoded = decode("record_type", "content_type", "declared_digest", "blocks", "error")
+    whole = _mapped(files, lambda file: map(_decoded, _stored_records(file["path"], segments=False)), _DECODED)
+    segments = _mapped(files, lambda file: _stored_records(file["path"], segments=True), _STORED)
+    records = whole.union(_mapped(_reassembled(segments), lambda record: [_decoded(record)], _DECODED))
     typed = {"page_id": F.col("page_id").try_cast("long"), "date": F.col("date").try_cast("timestamp")}
-    records = records.select(*_FIELDS, decoded.alias("decoded")).select(*_FIELDS, "decoded.*")
     return records.withColumns(typed).drop("declared_digest")
 
 
@@ -169,35 +170,34 @@ def _records(page: dict, date: str, segment_bytes: int, chunk_bytes: int) -> Ite
     yield warc_format.record(fields | revisit, warc_format.HTTP_HEAD)
 
 
-def _stored_records(files: DataFrame, segments: bool) -> DataFrame:
-    """The records as they are stored: either the segments or all the others."""
-    names = _FIELDS | _SEGMENT_FIELDS
-    schema = StructType.fromDDL(", ".join(f"{name} string" for name in names) + ", block binary, error string")
-    row_type = pa.struct(to_arrow_schema(schema))
-
-    def rows_of(path: str) -> Iterator[tuple]:
-        system, location = folders.locate_in_task(path)
-        with io.BufferedReader(system.open_input_stream(location, compression=None), 2**20) as file:
-            try:
-                stream = gzip.GzipFile(fileobj=file) if path.endswith(".gz") else file
-                for fields, block in warc_format.parse_records(stream):
-                    if (_SEGMENT_FIELDS["number"] in fields) == segments:
-                        yield *map(fields.get, names.values()), block, None
-            except (ValueError, EOFError, gzip.BadGzipFile, zlib.error) as damage:
-                if not segments:
-                    yield *[None] * len(names), b"", f"{path}: {damage}"
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _stored_records(path: str, segments: bool) -> Iterator[dict]:
+    """A file's records as they are stored: either its segments or all the others."""
+    system, location = folders.locate_in_task(path)
+    with io.BufferedReader(system.open_input_stream(location, compression=None), 2**20) as file:
+        try:
+            for fields, block in warc_format.parse_records(gzip.open(file) if path.endswith(".gz") else file):
+                if (_SEGMENT_FIELDS["number"] in fields) == segments:
+                    yield {name: fields.get(field) for name, field in _STORED_FIELDS.items()} | {"payload": block}
+        except (ValueError, EOFError, gzip.BadGzipFile, zlib.error) as damage:
+            if not segments:
+                yield {"error": f"{path}: {damage}"}
+
+
+def _mapped(rows: DataFrame, records_of: Callable[[dict], Iterable[dict]], schema: str) -> DataFrame:
+    """Replace each row by some records, in batches that are bounded by the size of their `payload`."""
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+
+    def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
-        for row in (row for batch in batches for path in batch["path"].tolist() for row in rows_of(path)):
-            held.append(row)
-            size += len(row[-2])
+        for record in (record for batch in batches for row in batch.to_pylist() for record in records_of(row)):
+            held.append(record)
+            size += len(record["payload"] or b"")
             if size >= _BATCH_BYTES or len(held) >= _BATCH_RECORDS:
-                yield pa.RecordBatch.from_struct_array(pa.array(held, row_type))
+                yield pa.RecordBatch.from_pylist(held, arrow_schema)
                 held, size = [], 0
-        yield pa.RecordBatch.from_struct_array(pa.array(held, row_type))
+        yield pa.RecordBatch.from_pylist(held, arrow_schema)
 
-    return files.mapInArrow(read, schema)
+    return rows.mapInArrow(of_batches, schema)
 
 
 def _reassembled(segments: DataFrame) -> DataFrame:
@@ -205,37 +205,32 @@ def _reassembled(segments: DataFrame) -> DataFrame:
     number, total = F.col("number").try_cast("int"), F.col("total").try_cast("long")
     gathered = segments.groupBy(F.coalesce("origin", "record_id").alias("record_id")).agg(
         F.max(F.when(number == 1, F.struct(*_FIELDS))).alias("first"),
-        F.sort_array(F.array_distinct(F.collect_list(F.struct(number.alias("number"), "block")))).alias("segments"),
+        F.sort_array(F.array_distinct(F.collect_list(F.struct(number.alias("number"), "payload")))).alias("segments"),
         F.collect_set(total).alias("totals"),
     )
-    length = F.aggregate("segments.block", F.lit(0).cast("long"), lambda before, block: before + F.length(block))
+    length = F.aggregate("segments.payload", F.lit(0).cast("long"), lambda before, block: before + F.length(block))
     is_complete = (F.col("segments.number") == F.sequence(F.lit(1), F.size("segments"))) & (F.size("totals") > 0)
     error = F.when(~is_complete, "segments are missing or conflict").when(
         F.col("totals") != F.array(length), "the segments do not add up to the total length"
     )
     fields = (F.col("first")[name].alias(name) for name in _FIELDS if name != "record_id")
-    return gathered.select("record_id", *fields, F.col("segments.block").alias("blocks"), error.alias("error"))
-
-
-def _decode(kinds: pa.Array, types: pa.Array, digests: pa.Array, blocks: pa.Array, errors: pa.Array) -> pa.Array:
-    decoded = map(_decoded, *(column.tolist() for column in (kinds, types, digests, blocks, errors)))
-    return pa.array(decoded, pa.struct({"payload": pa.binary(), "payload_digest": pa.string(), "error": pa.string()}))
+    return gathered.select("record_id", *fields, F.col("segments.payload").alias("blocks"), error.alias("error"))
 
 
-def _decoded(
-    kind: str | None, content_type: str | None, declared: str | None, blocks: list[bytes], error: str | None
-) -> tuple:
-    algorithm, _, expected = (declared or "").upper().partition(":")
-    if error or kind == "revisit":
-        return None, expected or None, error
-    payload = b"".join(blocks)
-    if (content_type or "").lower().startswith("application/http"):
+def _decoded(record: dict) -> dict:
+    """Unwrap and verify the payload of a stored record, or of one reassembled from `blocks`."""
+    algorithm, _, expected = (record.get("declared_digest") or "").upper().partition(":")
+    unread = {**record, "payload": None}
+    if record.get("error") or record["record_type"] == "revisit":
+        return {**unread, "payload_digest": expected or None}
+    payload = b"".join(record["blocks"]) if "blocks" in record else record["payload"]
+    if (record["content_type"] or "").lower().startswith("application/http"):
         try:
             payload = warc_format.http_payload(payload)
         except ValueError as damage:
-            return None, None, str(damage)
+            return {**unread, "error": str(damage)}
     sha1 = hashlib.sha1(payload)
     digest = warc_format.base32(sha1.digest())
     if algorithm == "SHA1" and expected not in (digest, sha1.hexdigest().upper()):
-        return None, digest, "the payload does not have the declared digest"
-    return payload, digest, None
+        return {**unread, "error": "the payload does not have the declared digest"}
+    return {**record, "payload": payload, "payload_digest": digest}
