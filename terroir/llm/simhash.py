@@ -5,7 +5,7 @@ from itertools import islice, repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from terroir.llm.corpus import document_key, keyed_rows, row_hash
@@ -13,7 +13,8 @@ from terroir.llm.hamming_trie import link_fingerprints
 from terroir.operators.components import connected_components
 from terroir.operators.evaluation import spread
 from terroir.operators.joins import lookup
-from terroir.workspace import materialize
+from terroir.operators.ordering import first_per_group
+from terroir.workspace import materialize, materialize_measured
 
 _SEED = 42
 _SHINGLES_AT_ONCE = 2**16
@@ -62,11 +63,14 @@ def group_near_copies(docs: DataFrame, shingle_words: int = 3, max_distance: int
 
 def drop_near_copies(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
     """Keep exactly one row, with all its columns, of each group of `group_near_copies`, even if it is repeated."""
-    leaders = group_near_copies(docs, shingle_words, max_distance).where("leads").select("document")
-    # Repeats are cut before the shuffle, whose partitioning then serves the join.
-    once = F.row_number().over(Window.partitionBy("document").orderBy(row_hash())) == 1
-    distinct = keyed_rows(docs).withColumn("once", once).where("once")
-    return distinct.join(leaders, "document", "left_semi").select("row.*")
+    groups = group_near_copies(docs, shingle_words, max_distance).groupBy("document", "leads").count()
+    surplus, found = materialize_measured(groups.where("count > 1 OR NOT leads"), repeated=F.count_if("leads"))
+    rows = keyed_rows(docs)
+    kept = rows.join(surplus, "document", "left_anti")
+    if found["repeated"]:
+        repeated_leaders = rows.join(surplus.where("leads"), "document", "left_semi")
+        kept = kept.union(first_per_group(repeated_leaders, ["document"], [row_hash()]))
+    return kept.select("row.*")
 
 
 def _simhash(text: bytes, shingle_words: int) -> int:
