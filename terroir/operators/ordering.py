@@ -71,11 +71,19 @@ def numbered_copies(rows: DataFrame, keys: Sequence[str], order: Order, name: st
     """
     counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
     placed = total_before(counted, keys, [*order, "_copies"], "_copies", "_before")
-    last = F.col("_before") + F.col("_copies")
-    chunks = placed.withColumn("_first", F.explode(F.sequence(F.col("_before") + 1, last, F.lit(_COPIES_PER_CHUNK))))
-    positions = F.sequence("_first", F.least(last, F.col("_first") + (_COPIES_PER_CHUNK - 1)))
+    first, last = F.col("_before") + 1, F.col("_before") + F.col("_copies")
+    return repeated(placed, keys, first, last, name).select(*rows.columns, name)
+
+
+def repeated(rows: DataFrame, keys: Sequence[str], first: Column, last: Column, name: str) -> DataFrame:
+    """Repeat each row for every number from `first` up to `last`, which must not be less.
+
+    The range is dealt out in chunks, by `keys` and chunk, so that no task builds or expands all of a long one.
+    """
+    chunks = rows.withColumn("_first", F.explode(F.sequence(first, last, F.lit(_COPIES_PER_CHUNK))))
+    numbers = F.sequence("_first", F.least(last, F.col("_first") + (_COPIES_PER_CHUNK - 1)))
     dealt = chunks.repartition(shuffle_tasks(rows), *keys, "_first")
-    return dealt.select(*rows.columns, F.explode(positions).alias(name))
+    return dealt.withColumn(name, F.explode(numbers)).drop("_first")
 
 
 def total_before(rows: DataFrame, keys: Sequence[str], order: Order, weight: str, name: str) -> DataFrame:
