@@ -42,8 +42,12 @@ class LoadReport:
 
 
 def listings_table(spark: SparkSession, path: str, copy_of: DataFrame | None = None) -> ParquetTable:
-    """The listings table at `path`, first given any listings of `copy_of` that it lacks."""
-    table = ParquetTable(spark, path, SCHEMAS["proprietes"])
+    """The listings table at `path`, first given any listings of `copy_of` that it lacks.
+
+    Files hold ranges of commune codes, so a page of one commune or département reads few of them. The id lets a
+    large city fill several files.
+    """
+    table = ParquetTable(spark, path, SCHEMAS["proprietes"], cluster_by=["code_commune", "annonce_id"])
     if copy_of is not None:
         append_missing(table, copy_of, ["annonce_id"])
     return table

@@ -25,12 +25,16 @@ class AppendableTable(Protocol):
 
 @dataclass(frozen=True)
 class ParquetTable:
-    """A Parquet folder with a declared schema. It reads as empty until it is first written."""
+    """A Parquet folder with a declared schema. It reads as empty until it is first written.
+
+    Each load is cut into sorted ranges of `cluster_by`, so that a filter on the first of them skips most files.
+    """
 
     spark: SparkSession
     path: str
     schema: str
     partition_by: Sequence[str] = ()
+    cluster_by: Sequence[str] = ()
 
     def read(self) -> DataFrame:
         """The rows stored so far."""
@@ -41,7 +45,10 @@ class ParquetTable:
     def append(self, rows: DataFrame) -> int:
         """Add rows under the declared schema, missing columns as null, and return their number."""
         rows = conformed(rows, self.schema)
-        if self.partition_by:
+        if self.cluster_by:
+            order = [*self.partition_by, *self.cluster_by]
+            rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+        elif self.partition_by:
             # Gathers each partition into few files, yet splits a large one over many tasks.
             rows = rows.hint("rebalance", *self.partition_by)
         rows, written = observed(rows, count=F.count("*"))

@@ -7,6 +7,7 @@ import re
 import statistics
 from datetime import UTC
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -110,6 +111,16 @@ def test_load_reports_quarantines_and_never_changes_stored_rows(spark, tmp_path,
     assert "lost.html" in caplog.text
 
 
+def test_stored_listings_are_filed_by_ranges_of_communes(spark, many_tasks, tmp_path):
+    code = "IF(id % 3 = 0, '69001', string(10000 + id * 7919 % 80000)) AS code_commune"
+    table = loading.listings_table(spark, str(tmp_path / "listings"))
+    assert table.append(spark.range(6000).selectExpr("hex(id) AS annonce_id", code)) == 6000
+    files = [pq.read_table(path)["code_commune"].to_pylist() for path in tmp_path.glob("listings/*.parquet")]
+    assert len(files) == 8 and all(codes == sorted(codes) for codes in files)
+    assert sum(codes[0][:2] <= "33" <= codes[-1][:2] for codes in files) <= 2
+    assert sum("69001" in codes for codes in files) >= 3
+
+
 def test_without_pages_nothing_is_written(spark, tmp_path):
     stored = frame(spark, "saved_pages", [saved_object("a.HTML", page(card())), saved_object("b.html", None)])
     table = loading.listings_table(spark, f"{tmp_path}/listings")
