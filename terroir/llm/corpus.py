@@ -7,6 +7,9 @@ any name, including those that the operators use while they work.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from terroir.operators.ordering import first_per_group
+from terroir.workspace import materialize_measured
+
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "labels": "doc_id bigint, quality int, toxic int",
@@ -47,6 +50,21 @@ def row_hash() -> Column:
     return F.xxhash64(F.col("row").cast("string"))
 
 
+def rows_of_leaders(docs: DataFrame, groups: DataFrame) -> DataFrame:
+    """One row of `docs`, with all its columns, for each `document` key that `leads` its group.
+
+    `groups` has a row for every row of `docs`. Only the keys that lose rows are joined back to the texts.
+    """
+    counted = groups.groupBy("document", "leads").count()
+    surplus, found = materialize_measured(counted.where("count > 1 OR NOT leads"), repeated=F.count_if("leads"))
+    rows = keyed_rows(docs)
+    kept = rows.join(surplus, "document", "left_anti")
+    if found["repeated"]:
+        repeated_leaders = rows.join(surplus.where("leads"), "document", "left_semi")
+        kept = kept.union(first_per_group(repeated_leaders, ["document"], [row_hash()]))
+    return kept.select("row.*")
+
+
 def in_fold(remainder: int, folds: int) -> Column:
     """Whether the CRC-32 of `doc_id`, written as text, leaves this remainder. A null id is in no fold."""
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).eqNullSafe(remainder)

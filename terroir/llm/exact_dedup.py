@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from terroir.llm.corpus import BLANKS, or_empty
+from terroir.llm.corpus import BLANKS, document_key, or_empty, rows_of_leaders
 from terroir.operators.evaluation import computed_once, shuffle_tasks
 from terroir.operators.ordering import cuts_passed
 from terroir.workspace import materialize
@@ -48,6 +48,13 @@ def group_copies(docs: DataFrame, ignored: str = BLANKS, prefer_longest: bool =
     )
 
 
+def drop_copies(docs: DataFrame, ignored: str = BLANKS, prefer_longest: bool = False) -> DataFrame:
+    """Keep exactly one row, with all its columns, of each group of `group_copies`, even if ids are null or shared."""
+    key = F.struct(F.isnull("doc_id").alias("nameless"), document_key())
+    groups = group_copies(docs.select(key.alias("doc_id"), "text"), ignored, prefer_longest)
+    return rows_of_leaders(docs, groups.select("doc_id.document", (F.col("doc_id") == F.col("keep_id")).alias("leads")))
+
+
 def _placed(docs: DataFrame, ignored: str, prefer_longest: bool) -> DataFrame:
     """Each row's normalised `content`, and its `place` in the order that the splitters cut."""
     text = or_empty("text")

@@ -8,13 +8,12 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from terroir.llm.corpus import document_key, keyed_rows, row_hash
+from terroir.llm.corpus import document_key, rows_of_leaders
 from terroir.llm.hamming_trie import link_fingerprints
 from terroir.operators.components import connected_components
 from terroir.operators.evaluation import spread
 from terroir.operators.joins import lookup
-from terroir.operators.ordering import first_per_group
-from terroir.workspace import materialize, materialize_measured
+from terroir.workspace import materialize
 
 _SEED = 42
 _SHINGLES_AT_ONCE = 2**16
@@ -63,14 +62,7 @@ def group_near_copies(docs: DataFrame, shingle_words: int = 3, max_distance: int
 
 def drop_near_copies(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
     """Keep exactly one row, with all its columns, of each group of `group_near_copies`, even if it is repeated."""
-    groups = group_near_copies(docs, shingle_words, max_distance).groupBy("document", "leads").count()
-    surplus, found = materialize_measured(groups.where("count > 1 OR NOT leads"), repeated=F.count_if("leads"))
-    rows = keyed_rows(docs)
-    kept = rows.join(surplus, "document", "left_anti")
-    if found["repeated"]:
-        repeated_leaders = rows.join(surplus.where("leads"), "document", "left_semi")
-        kept = kept.union(first_per_group(repeated_leaders, ["document"], [row_hash()]))
-    return kept.select("row.*")
+    return rows_of_leaders(docs, group_near_copies(docs, shingle_words, max_distance))
 
 
 def _simhash(text: bytes, shingle_words: int) -> int:

@@ -2,11 +2,12 @@
 
 import hashlib
 
+import pytest
 from pyspark.sql import functions as F
 
 from terroir.llm import exact_dedup
 from terroir.llm.corpus import BLANKS
-from tests.llm.corpora import documents, with_clashing_columns
+from tests.llm.corpora import ODD_DOCUMENTS, documents, with_clashing_columns
 from tests.support import tuples
 
 RESULT = ["doc_id", "keep_id", "group_size", "kept"]
@@ -51,3 +52,13 @@ def test_colliding_hashes_do_not_make_texts_equal(spark, monkeypatch):
     monkeypatch.setattr(F, "xxhash64", lambda *_: F.lit(0).cast("long"))
     docs = documents(spark, [(i, "x" * 100 + str(i % 4)) for i in range(40)])
     assert tuples(exact_dedup.group_copies(docs), *RESULT) == [(i, i % 4, 10, i < 4) for i in range(40)]
+
+
+@pytest.mark.parametrize("rows", [[*ODD_DOCUMENTS, (30, "a b"), (30, "a  b")], []], ids=["odd", "empty"])
+def test_dropping_copies_leaves_one_whole_row_of_each_group(spark, rows):
+    leaders = {}
+    for doc_id, text in sorted(rows, key=lambda row: (-len(row[1] or ""), row[0] is None, row[0] or 0)):
+        leaders.setdefault(b"".join((text or "").encode().split()), (doc_id, text))
+    docs, expected = (with_clashing_columns(documents(spark, some)) for some in (rows, leaders.values()))
+    kept = exact_dedup.drop_copies(docs, prefer_longest=True)
+    assert kept.dtypes == docs.dtypes and tuples(kept) == tuples(expected)
