@@ -25,7 +25,7 @@ from pyspark.sql.types import StructType
 from terroir.llm import warc_format
 from terroir.llm.corpus import or_empty
 from terroir.operators.joins import lookup
-from terroir.operators.ordering import first_per_group
+from terroir.operators.ordering import first_per_group, repeated
 from terroir.sources import folders
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -101,7 +101,8 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
 
     Nothing is dropped silently. A record whose segments are missing, conflict or do not add up to their total length,
     whose framing is broken or whose digest is wrong has an `error` and no payload; an identical segment may repeat.
-    A damaged file gives its records up to the damage, then a row with only an `error`. No files give no rows.
+    Segments that name no record are never joined, and give one such row together. A damaged file gives its records up
+    to the damage, then a row with only an `error`. No files give no rows.
     """
     reader = spark.read.format("binaryFile").options(pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True)
     files = reader.load(folder).select("path")
@@ -143,8 +144,8 @@ def _planned(pages: DataFrame) -> DataFrame:
     page = F.struct("page_id", "url")
     rows = lookup(rows, rows.groupBy("content").agg(F.max(page).alias("response")), ["content"])
     rows = rows.withColumn("count", F.col("count") - (page == F.col("response")).cast("int")).where("count > 0")
-    revisits = rows.withColumn("copy", F.explode(F.sequence(F.lit(1), "count"))).drop("count", "response")
-    return responses.unionByName(revisits, allowMissingColumns=True)
+    revisits = repeated(rows, ["content", "page_id", "url"], F.lit(1), F.col("count"), "copy")
+    return responses.unionByName(revisits.drop("count", "response"), allowMissingColumns=True)
 
 
 def _records(page: dict, date: str, segment_bytes: int, chunk_bytes: int) -> Iterable[bytes]:
@@ -201,11 +202,13 @@ def _mapped(rows: DataFrame, records_of: Callable[[dict], Iterable[dict]], schem
 
 
 def _reassembled(segments: DataFrame) -> DataFrame:
-    """Gather each record's segments in order. A group is one record, so it is bounded as a payload is."""
+    """Gather each record's distinct segments in order. A group is one record, so it is bounded as a payload is."""
     number, total = F.col("number").try_cast("int"), F.col("total").try_cast("long")
-    gathered = segments.groupBy(F.coalesce("origin", "record_id").alias("record_id")).agg(
+    origin = F.coalesce("origin", "record_id")
+    segment = F.when(origin.isNotNull(), F.struct(number.alias("number"), "payload"))
+    gathered = segments.groupBy(origin.alias("record_id")).agg(
         F.max(F.when(number == 1, F.struct(*_FIELDS))).alias("first"),
-        F.sort_array(F.array_distinct(F.collect_list(F.struct(number.alias("number"), "payload")))).alias("segments"),
+        F.sort_array(F.collect_set(segment)).alias("segments"),
         F.collect_set(total).alias("totals"),
     )
     length = F.aggregate("segments.payload", F.lit(0).cast("long"), lambda before, block: before + F.length(block))

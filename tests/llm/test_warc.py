@@ -3,6 +3,7 @@
 import gzip
 import io
 import random
+import re
 
 import pytest
 from hypothesis import given, settings
@@ -104,3 +105,18 @@ def test_damaged_files_and_lost_originals_are_reported(spark, tmp_path):
         "lost": "the revisited record is missing",
     }
     assert sum("cut.warc" in row["error"] for row in found if not row["record_id"]) == 2
+
+
+def test_segments_that_name_no_record_are_not_joined(spark, tmp_path):
+    nameless = re.sub(rb"WARC-(Record|Segment-Origin)-ID: .*\n", b"", b"".join(segments("lost")))
+    (tmp_path / "mixed.warc").write_bytes(nameless + b"".join(segments("named")))
+    found = tuples(warc.read_archives(spark, str(tmp_path)), "record_id", "payload", "error")
+    assert found == [(None, None, "segments are missing or conflict"), ("named", PAYLOAD, None)]
+
+
+def test_the_revisits_of_a_much_repeated_row_are_written_by_several_tasks(spark, tmp_path):
+    pages = spark.range(40_001).selectExpr("bigint(NULL) AS page_id", "string(NULL) AS url", "'same' AS html")
+    assert warc.write_archives(pages, str(tmp_path)) == 40_001
+    files = [warc_format.parse_records(gzip.open(path)) for path in tmp_path.iterdir()]
+    ids = [{fields["warc-record-id"] for fields, _ in file} for file in files]
+    assert len(set().union(*ids)) == 40_001 and max(map(len, ids)) < 40_000
