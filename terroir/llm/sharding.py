@@ -30,8 +30,8 @@ def assign_shards(
     A dimension may have any sortable type and gets 2 ** `bits` cells, with null in the first.
 
     Rows in one cell are ordered by a hash of their values, and a cut may fall between them, so a hot source fills
-    several shards. Repeated rows each get a slot. An empty table gives no rows. The input is read several times:
-    pass it materialized if it is costly.
+    several shards. Repeated rows each get a slot, and many tasks number them. An empty table gives no rows. The input
+    is read several times: pass it materialized if it is costly.
     """
     if shards < 1 or len(dimensions) > MAX_DIMENSIONS or not 0 < bits * len(dimensions) < 64:
         raise ValueError(f"expected a shard or more, at most {MAX_DIMENSIONS} dimensions and 1 to 63 bits in all")
@@ -45,8 +45,9 @@ def assign_shards(
     for axis in axes:
         cells = _quantised(cells, axis, _cell_starts(packed, axis, count, bits), bits)
     indexed = with_hilbert_index(cells, axes, bits).select("row", "weight", "curve_index")
-    indexed = materialize(indexed.withColumn("tie", row_hash()))
-    placed = (_cut_by_weight if weight else _cut_by_count)(indexed, ["curve_index", "tie"], shards, total)
+    # `copy` lets a cut fall between identical rows. It is stored, so a task that is run again sees the same values.
+    indexed = materialize(indexed.withColumns({"tie": row_hash(), "copy": F.monotonically_increasing_id()}))
+    placed = (_cut_by_weight if weight else _cut_by_count)(indexed, ["curve_index", "tie", "copy"], shards, total)
 
     row = F.col("row")
     for name, kind in {"curve_index": "long", "shard": "int", "slot": "long"}.items():

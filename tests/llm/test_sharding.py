@@ -63,3 +63,12 @@ def test_weights_are_balanced_even_inside_one_cell(spark):
 def test_an_index_must_fit_a_long(spark):
     with pytest.raises(ValueError, match="63 bits"):
         assign_shards(spark.range(1), ["id"] * 4, 2, bits=16)
+
+
+@pytest.mark.parametrize("weight", [None, "bytes"])
+def test_identical_rows_are_numbered_by_many_tasks(spark, many_tasks, weight):
+    rows = spark.range(6000).selectExpr("bigint(NULL) AS doc_id", "'hot' AS source", "5 AS bytes")
+    plan = records(assign_shards(rows, ["source"], 2, weight, bits=2).withColumn("task", F.spark_partition_id()))
+    assert Counter(row["shard"] for row in plan) == {0: 3000, 1: 3000}
+    assert max(Counter(row["task"] for row in plan).values()) < 2000
+    assert_gapless_slots(plan)
