@@ -24,17 +24,18 @@ def drop_shared_lines(
     Lines end at a line feed. A key is the line without ASCII white space at its ends and with A-Z lower-cased; keys
     under `min_length` code points always stay. Keys are compared by 128 bits of their SHA-256. The result does not
     depend on the number of `batches`. Pass the `index` of earlier deliveries to count their documents too: they
-    keep the lines that they own, and `docs` are added to it.
+    keep the lines that they own, and `docs` are added to it. A delivery that is run again, after success or a stop,
+    is counted once.
 
     Returns one row per input row: the struct `row` with all its columns untouched, then `kept_text`, `n_lines` and
     `n_dropped`. A null or empty text is one empty line. Rows with the same id count as one document, as do all rows
     without an id, which come last. Texts of any length are read whole. An empty table gives no rows.
     """
-    index = index or LineIndex(docs.sparkSession, scratch_folder(docs.sparkSession))
     sightings = materialize(_sightings(docs, min_length))
     holders = sightings.select("line_hash", "document.doc_id")
-    for in_batch in _falling_id_ranges(docs, batches):
-        index.add(holders.where(in_batch))
+    delivery = _checksum(holders) if index else ""
+    index = index or LineIndex(docs.sparkSession, scratch_folder(docs.sparkSession))
+    index.add(*map(holders.where, _falling_id_ranges(docs, batches)), delivery=delivery)
 
     shared = materialize(index.entries().where(F.col("documents") >= min_documents).drop("documents"))
     lost = sightings.join(shared, "line_hash").where(~F.col("document.doc_id").eqNullSafe(F.col("owner")))
@@ -53,6 +54,11 @@ def _sightings(docs: DataFrame, min_length: int) -> DataFrame:
     return lines.select("document", "line_no", F.unhex(F.substring(F.sha2(key, 256), 1, 32)).alias("line_hash"))
 
 
+def _checksum(holders: DataFrame) -> str:
+    """A name for a delivery that depends on its lines and ids, but not on their order or partitioning."""
+    return str(holders.agg(F.sum(F.xxhash64("line_hash", "doc_id").cast("decimal(38)"))).first()[0] or 0)
+
+
 def _falling_id_ranges(docs: DataFrame, batches: int) -> list[Column]:
     """Conditions that part the ids about evenly, largest first, so that the first holder of a line is its largest."""
     quantiles = F.percentile_approx("doc_id", [part / batches for part in range(batches)], 25 * batches)

@@ -2,12 +2,14 @@
 
 A run is a Parquet table, bucketed and sorted by `line_hash`, so joins merge it in place and never shuffle it. Each
 batch adds a run to level 0. When a level has `fan_in` runs they are compacted into one of the next level, which
-keeps the number of runs logarithmic in the number of batches.
+keeps the number of runs logarithmic in the number of batches. Runs are named after the attempt that wrote them, and
+count only once a marker has published that attempt.
 """
 
 import re
 import uuid
 from dataclasses import dataclass
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +18,7 @@ from terroir.sources import folders
 from terroir.sources.schemas import empty_table
 
 _ENTRY_SCHEMA = "line_hash binary, documents bigint, owner bigint"
-_RUN_NAME = re.compile(r"batches-(\d+)-(\d+)-level-(\d+)-buckets-(\d+)")
+_RUN_NAME = re.compile(r"batches-(\d+)-(\d+)-level-(\d+)-buckets-(\d+)-(?P<attempt>\w+)")
 
 
 @dataclass(frozen=True)
@@ -37,7 +39,7 @@ class LineIndex:
     """For every line, the number of `documents` that hold it and the `owner` in which it stays.
 
     A line is owned by the largest id of the first batch that has it. The index can be opened again by a later job,
-    one writer at a time. Unfinished runs are ignored. So are runs that a compaction has replaced, which stay in
+    one writer at a time. Unpublished runs are ignored. So are runs that a compaction has replaced, which stay in
     the folder until you remove them. A new index has as many `buckets` as there are shuffle partitions by default.
     """
 
@@ -54,8 +56,27 @@ class LineIndex:
         """The live runs, oldest first."""
         return list(self._paths)
 
-    def add(self, sightings: DataFrame) -> None:
-        """Take in a batch of (`line_hash`, `doc_id`) rows. All rows of a document must come in one batch."""
+    def add(self, *batches: DataFrame, delivery: str = "") -> None:
+        """Take in some batches of (`line_hash`, `doc_id`) rows, either all of them or, on failure, none.
+
+        All rows of a document must come in one batch. A `delivery` whose name the index knows is not added again.
+        """
+        if delivery and delivery in self._published().values():
+            return
+        attempt = uuid.uuid4().hex
+        try:
+            for sightings in batches:
+                self._add_run(sightings, attempt)
+                self._compact(attempt)
+            folders.create_marker(self._spark, f"{self._folder}/_published/{attempt}-{quote(delivery, safe='')}")
+        finally:
+            self._paths = self._live_runs()
+
+    def entries(self) -> DataFrame:
+        """One row per line: `line_hash`, `documents` and `owner`."""
+        return self._merged(self.runs) if self.runs else empty_table(self._spark, _ENTRY_SCHEMA)
+
+    def _add_run(self, sightings: DataFrame, attempt: str) -> None:
         holders = sightings.select("line_hash", F.col("doc_id").cast("long")).distinct()
         tallies = holders.groupBy("line_hash").agg(F.count("*").alias("documents"), F.max("doc_id").alias("owner"))
         tallies = unseen = tallies.repartition(self._buckets, "line_hash")
@@ -64,16 +85,12 @@ class LineIndex:
         # Lines that survive the anti joins get their owner. The others only add to their count.
         entries = tallies.drop("owner").join(unseen.drop("documents").hint("merge"), "line_hash", "left")
         batch = self.runs[-1].last + 1 if self.runs else 0
-        self._write(entries if self.runs else tallies, Run(batch, batch, 0, self._buckets))
-        self._compact()
+        self._write(entries if self.runs else tallies, Run(batch, batch, 0, self._buckets), attempt)
 
-    def entries(self) -> DataFrame:
-        """One row per line: `line_hash`, `documents` and `owner`."""
-        return self._merged(self.runs) if self.runs else empty_table(self._spark, _ENTRY_SCHEMA)
-
-    def _compact(self) -> None:
+    def _compact(self, attempt: str) -> None:
         while len(full := [run for run in self.runs if run.level == self.runs[-1].level]) >= self._fan_in:
-            self._write(self._merged(full), Run(full[0].first, full[-1].last, full[0].level + 1, self._buckets))
+            merged = Run(full[0].first, full[-1].last, full[0].level + 1, self._buckets)
+            self._write(self._merged(full), merged, attempt)
             for run in full:
                 del self._paths[run]
 
@@ -83,8 +100,8 @@ class LineIndex:
         entries = entries.repartition(self._buckets, "line_hash")
         return entries.groupBy("line_hash").agg(F.sum("documents").alias("documents"), F.max("owner").alias("owner"))
 
-    def _write(self, entries: DataFrame, run: Run) -> None:
-        table, path = _table_name(), f"{self._folder}/{run.name}-{uuid.uuid4().hex[:8]}"
+    def _write(self, entries: DataFrame, run: Run, attempt: str) -> None:
+        table, path = _table_name(), f"{self._folder}/{run.name}-{attempt}"
         writer = entries.write.format("parquet").bucketBy(run.buckets, "line_hash").sortBy("line_hash")
         writer.option("path", path).saveAsTable(table)
         self._spark.sql(f"DROP TABLE {table}")
@@ -100,11 +117,17 @@ class LineIndex:
         self._spark.sql(f"DROP TABLE {table}")
         return entries
 
+    def _published(self) -> dict[str, str]:
+        """The delivery that each finished attempt added."""
+        markers = (name.split("-", 1) for name in folders.names_in(self._spark, f"{self._folder}/_published"))
+        return {attempt: unquote(delivery) for attempt, delivery in markers}
+
     def _live_runs(self) -> dict[Run, str]:
+        published = self._published()
         finished = {
-            Run(*map(int, found.groups())): f"{self._folder}/{name}"
+            Run(*map(int, found.groups()[:-1])): f"{self._folder}/{name}"
             for name in folders.names_in(self._spark, self._folder)
-            if (found := _RUN_NAME.match(name)) and folders.exists(self._spark, f"{self._folder}/{name}/_SUCCESS")
+            if (found := _RUN_NAME.fullmatch(name)) and found["attempt"] in published
         }
         live, covered = {}, -1
         for run in sorted(finished, key=lambda run: (run.first, -run.last)):

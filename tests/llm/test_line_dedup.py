@@ -1,6 +1,7 @@
 """Line deduplication, and the levelled runs under it."""
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from terroir.llm.line_dedup import drop_shared_lines
 from terroir.llm.line_index import LineIndex
@@ -45,6 +46,25 @@ def test_a_later_delivery_counts_the_documents_of_earlier_ones(spark, tmp_path):
     assert deliver(9) == [(9, 1)]
 
 
+def test_a_delivery_that_is_run_again_is_counted_once(spark, tmp_path):
+    docs = documents(spark, [(1, LINE), (2, LINE)])
+    for delivered in (docs, docs.repartition(3)):
+        cleaned = drop_shared_lines(delivered, batches=1, index=LineIndex(spark, str(tmp_path)))
+        assert tuples(cleaned, "row.doc_id", "n_dropped") == [(1, 0), (2, 0)]
+
+
+def test_a_delivery_that_stops_part_way_adds_nothing(spark, tmp_path):
+    index = LineIndex(spark, str(tmp_path), fan_in=2, buckets=2)
+    first, second, third = (sightings(spark, [(b"a", doc_id)]) for doc_id in (1, 2, 3))
+    index.add(first)
+    with pytest.raises(AnalysisException):
+        index.add(second, third.drop("doc_id"), delivery="2025/05-01: noon")
+    assert tuples(index.entries()) == tuples(LineIndex(spark, str(tmp_path)).entries()) == [(b"a", 1, 1)]
+    for _ in range(2):
+        index.add(second, third, delivery="2025/05-01: noon")
+    assert tuples(LineIndex(spark, str(tmp_path)).entries()) == [(b"a", 3, 1)]
+
+
 def test_full_levels_are_compacted_and_unfinished_runs_ignored(spark, tmp_path):
     index, levels = LineIndex(spark, str(tmp_path), fan_in=2, buckets=3), []
     for batch in range(5):
