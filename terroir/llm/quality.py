@@ -17,6 +17,9 @@ from terroir.llm.passages import describe_passages
 from terroir.llm.words import bounds_of, portions
 from terroir.operators.evaluation import spread
 
+# A text above this share of the sample's bytes is drawn last, so that a few giants cannot crowd out all the others.
+_GIANT_SHARE = 1 / 64
+
 
 def fit_quality_model(
     docs: DataFrame, labels: DataFrame, max_documents: int = 5000, max_bytes: int = 32 * 2**20
@@ -24,14 +27,16 @@ def fit_quality_model(
     """Learn from the `docs` whose id has a `quality` of 0 or 1 in `labels`. Only their texts are inputs.
 
     The model is fitted on a sample of whole documents, drawn by hash: at most `max_documents`, with at most
-    `max_bytes` of text together. Null ids and labels are ignored, conflicting labels are averaged, and a repeated
-    row counts once. Other columns are ignored. If the sample is empty there is no model, and the result is None.
+    `max_bytes` of text together; very long texts get only the room that the others leave. Null ids and labels are
+    ignored, conflicting labels are averaged, and a repeated row counts once. Other columns are ignored. If the sample
+    is empty there is no model, and the result is None.
     """
     targets = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.avg("quality").alias("label"))
     texts = docs.select("doc_id", document_key(), or_empty("text").alias("text"))
     sizes = texts.select("doc_id", "document", F.octet_length("text").alias("bytes"))
     offered = sizes.where(F.col("bytes") <= max_bytes).join(targets, "doc_id").distinct()
-    drawn = offered.orderBy(F.xxhash64("document"), "document").limit(max_documents).toArrow()
+    is_giant = F.col("bytes") > _GIANT_SHARE * max_bytes
+    drawn = offered.orderBy(is_giant, F.xxhash64("document"), "document").limit(max_documents).toArrow()
     drawn = drawn.filter(np.cumsum(drawn["bytes"].to_numpy(), dtype=np.int64) <= max_bytes)
     if not len(drawn):
         return None

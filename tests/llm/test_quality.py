@@ -75,3 +75,10 @@ def test_without_labels_nothing_is_rejected(spark):
     docs = documents(spark, [(1, shouting(1)), (None, None)])
     model = quality.fit_quality_model(docs, labels(spark, [(1, None), (None, 0), (2, 0)]))
     assert model is None and tuples(quality.score_quality(docs, model), "score") == [(1.0,), (1.0,)]
+
+
+def test_a_few_giant_texts_do_not_crowd_the_others_out_of_the_sample(spark, monkeypatch):
+    monkeypatch.setattr(GatedAttention, "fit", lambda features, sizes, targets: sorted(targets))
+    docs = documents(spark, [(i, "x" * (60_000 if i < 10 else 100)) for i in range(50)])
+    marks = labels(spark, [(i, int(i >= 10)) for i in range(50)])
+    assert quality.fit_quality_model(docs, marks, max_bytes=100_000) == [0] + [1] * 40
