@@ -31,7 +31,7 @@ def score_documents(
     order: int = 3,
     smoothing: Smoothing = Smoothing(),
     block_bytes: int = 6 * 2**20,
-    max_radix: int = 2048,
+    max_radix: int = 8192,
 ) -> DataFrame:
     """Learn from the documents for which `held_out` is not true, and score all of them.
 
