@@ -7,6 +7,7 @@ any name, including those that the operators use while they work.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from terroir.operators.evaluation import spread
 from terroir.operators.ordering import first_per_group
 from terroir.workspace import materialize_measured
 
@@ -21,12 +22,26 @@ SCHEMAS = {
 # ASCII white space: the space, and U+0009 to U+000D.
 BLANKS = " \t\n\v\f\r"
 
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan `<name>.parquet` in a data folder under its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def for_python_tasks(docs: DataFrame) -> DataFrame:
+    """`spread` the documents, and limit the session's Arrow batches to 4 MB unless it has set a limit itself.
+
+    A batch is copied several times outside the heap, by the executor and by its Python worker. Spark's own limit
+    suits narrow rows; with whole texts it lets a batch grow to tens of megabytes.
+    """
+    settings = docs.sparkSession.conf
+    if settings.get(_ARROW_BATCH_BYTES, None) is None:
+        settings.set(_ARROW_BATCH_BYTES, 4 * 2**20)
+    return spread(docs)
+
+
 def or_empty(name: str) -> Column:
     """A string column in which null reads as the empty string."""
     return F.coalesce(name, F.lit(""))

@@ -12,10 +12,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from terroir.llm.corpus import document_key, keyed_rows
+from terroir.llm.corpus import document_key, for_python_tasks, keyed_rows
 from terroir.llm.winnowing import FINGERPRINTS, winnow
 from terroir.llm.words import Words, portions, split_words
-from terroir.operators.evaluation import computed_once, spread
+from terroir.operators.evaluation import computed_once
 from terroir.workspace import materialize, materialize_measured
 
 # Every ASCII character that is neither a letter nor a digit.
@@ -92,7 +92,7 @@ def _winnowed_documents(
 
         return fingerprints
 
-    return _winnowed(spread(docs.select("doc_id", "text")).select(document_key(), "text"), prepare)
+    return _winnowed(for_python_tasks(docs.select("doc_id", "text")).select(document_key(), "text"), prepare)
 
 
 def _winnowed(rows: DataFrame, prepare: Callable[[], Callable[[Words], pa.ListArray]]) -> DataFrame:

@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from terroir.llm.best_fit import BestFitPacker
+from terroir.llm.corpus import for_python_tasks
 from terroir.llm.tokens import TextEncoder
 from terroir.llm.words import binary_array, bounds_of, members, portions
-from terroir.operators.evaluation import shuffle_tasks, spread
+from terroir.operators.evaluation import shuffle_tasks
 from terroir.workspace import materialize_measured
 
 _ID_TYPE = np.dtype("<u4")
@@ -46,7 +47,7 @@ def cut_pieces(docs: DataFrame, tokenizer: Path, capacity: int, end_id: int) ->
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {id_type}, piece int, start bigint, length bigint, ids binary"
-    return spread(docs.select("doc_id", "text")).mapInArrow(cut, schema)
+    return for_python_tasks(docs.select("doc_id", "text")).mapInArrow(cut, schema)
 
 
 def pack_pieces(pieces: DataFrame, capacity: int, pieces_per_pool: int = 20_000) -> DataFrame:

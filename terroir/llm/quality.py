@@ -12,10 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from terroir.llm.attention import GatedAttention
-from terroir.llm.corpus import document_key, or_empty
+from terroir.llm.corpus import document_key, for_python_tasks, or_empty
 from terroir.llm.passages import describe_passages
 from terroir.llm.words import bounds_of, portions
-from terroir.operators.evaluation import spread
 
 # A text above this share of the sample's bytes is drawn last, so that a few giants cannot crowd out all the others.
 _GIANT_SHARE = 1 / 64
@@ -55,7 +54,7 @@ def score_quality(docs: DataFrame, model: GatedAttention | None) -> DataFrame:
     `attention` that each passage got. A null text is scored as an empty one, and equal texts score alike. Without
     a model nothing is known to be bad, so every text scores 1. An empty table gives no rows.
     """
-    rows = spread(docs).select(F.struct("*").alias("row"), _assessment(model).alias("assessment"))
+    rows = for_python_tasks(docs).select(F.struct("*").alias("row"), _assessment(model).alias("assessment"))
     return rows.select("row", "assessment.*")
 
 

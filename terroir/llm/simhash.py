@@ -8,10 +8,9 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from terroir.llm.corpus import document_key, rows_of_leaders
+from terroir.llm.corpus import document_key, for_python_tasks, rows_of_leaders
 from terroir.llm.hamming_trie import link_fingerprints
 from terroir.operators.components import connected_components
-from terroir.operators.evaluation import spread
 from terroir.operators.joins import lookup
 from terroir.workspace import materialize
 
@@ -44,7 +43,7 @@ def group_near_copies(docs: DataFrame, shingle_words: int = 3, max_distance: int
     A null id comes after all others, and repeated rows get equal results. Other columns are ignored, and an empty
     table gives no rows.
     """
-    texts = spread(docs.select("doc_id", "text"))
+    texts = for_python_tasks(docs.select("doc_id", "text"))
     printed = materialize(texts.select(document_key(), fingerprint("text", shingle_words).alias("fingerprint")))
     links = materialize(link_fingerprints(printed, max_distance))
     components = materialize(connected_components(links).toDF("fingerprint", "component"))
