@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
@@ -19,10 +20,14 @@ class Words:
     """The words of several texts, end to end. Text i has the words from `bounds[i]` up to `bounds[i + 1]`."""
 
     spellings: pa.LargeBinaryArray
-    hashes: np.ndarray
     first_bytes: np.ndarray
     bounds: np.ndarray
 
+    @cached_property
+    def hashes(self) -> np.ndarray:
+        """A 64-bit hash of each word."""
+        return hash_strings(self.spellings)
+
 
 def split_words(texts: pa.Array, separators: bytes) -> Words:
     """Lower-case A-Z, then take the runs of bytes between the ASCII `separators`. Null has no words."""
@@ -30,7 +35,7 @@ def split_words(texts: pa.Array, separators: bytes) -> Words:
     lowered = data.tobytes().lower()
     starts, ends = _word_edges(lowered, offsets, separators)
     spellings = binary_array(lowered.translate(None, separators), bounds_of(ends - starts))
-    return Words(spellings, hash_strings(spellings), starts, np.searchsorted(starts, offsets))
+    return Words(spellings, starts, np.searchsorted(starts, offsets))
 
 
 def _word_edges(data: bytes, offsets: np.ndarray, separators: bytes) -> tuple[np.ndarray, np.ndarray]:
