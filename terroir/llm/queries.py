@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 
 from terroir.llm import (
     decontamination,
+    divergence,
     exact_dedup,
     language_model,
     line_dedup,
+    manifest,
+    minhash,
     packing,
     quality,
     sharding,
@@ -19,6 +22,7 @@ from terroir.llm import (
 )
 from terroir.llm.attention import GatedAttention
 from terroir.llm.corpus import in_fold, or_empty, read_table
+from terroir.llm.signatures import MinHash
 from terroir.workspace import materialize, scratch_folder
 
 SHINGLE_WORDS, MAX_BIT_DISTANCE = 3, 2
@@ -27,6 +31,8 @@ QUALITY_THRESHOLD = 0.7
 WINDOW_WORDS = 10
 TOKENIZER, SEQUENCE_TOKENS, END_ID = "byte_bpe_50k.json", 1024, 2
 SHARDS = 8
+WORD_PAIRS = MinHash(shingle_words=2, percent=80)
+MIN_TERM_DOCUMENTS, TERM_SMOOTHING, TOP_TERMS = 30, 5, 50
 
 
 def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,5 +121,25 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return language_model.score_documents(read_table(spark, data_dir, "documents"), held_out=in_fold(2, 7))
 
 
+def similar_text_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's number of distinct word pairs, and the smallest id among those that share most of them."""
+    groups = minhash.group_similar_texts(read_table(spark, data_dir, "documents"), WORD_PAIRS)
+    return groups.selectExpr("doc_id", "n_shingles", "component_id", "doc_id <=> component_id AS kept")
+
+
+def delivery_audit(spark: SparkSession, data_dir: str, delivery: DataFrame | None = None) -> DataFrame:
+    """Build the documents' manifest, and check each row of a `delivery`, by default the documents, by its proof."""
+    docs = read_table(spark, data_dir, "documents")
+    checked = manifest.verify(manifest.build_manifest(docs), docs if delivery is None else delivery)
+    proof = manifest.proof_digest("proof").alias("proof_sha256")
+    return checked.select("doc_id", "leaf", "subroot", "root", proof, "folded_root", "verified")
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each source's vocabulary is from that of the others in its language, and the terms that it favours."""
+    docs = read_table(spark, data_dir, "documents")
+    return divergence.audit_sources(docs, MIN_TERM_DOCUMENTS, TERM_SMOOTHING, TOP_TERMS)
+
+
 def _has_held_out_label() -> Column:
     return in_fold(2, 4)

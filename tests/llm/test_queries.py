@@ -15,10 +15,14 @@ OTHERS = [
     queries.packing_plan,
     queries.contamination_report,
     queries.language_model_scores,
+    queries.similar_text_groups,
+    queries.delivery_audit,
+    queries.source_divergence,
 ]
+WITH_SQL = [name.removesuffix("_SQL").lower() for name in vars(sql) if name.endswith("_SQL")]
 
 
-@pytest.mark.parametrize("name", ["page_archive", "shared_line_report", "contamination_report", "exact_copy_groups"])
+@pytest.mark.parametrize("name", WITH_SQL)
 def test_query_equals_its_sql(spark, corpus_dir, name):
     expected = run_duckdb(corpus_dir, getattr(sql, f"{name.upper()}_SQL"))
     assert_same_rows(getattr(queries, name)(spark, corpus_dir), expected)
