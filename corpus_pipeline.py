@@ -17,6 +17,8 @@ from terroir.llm.corpus import read_table
 from terroir.session import build_session
 from terroir.workspace import materialize
 
+LEAST_SHARE_KEPT = 0.2
+
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the quality classifier from the folder's labels, and drop the documents that it rejects.
@@ -27,16 +29,18 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def strip_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take shared lines out of the texts, and recount `n_chars` where any went. Every document stays.
+    """Take shared lines out of the texts, and recount `n_chars` where any went.
 
-    A null text stays null. Rows with one id count as one document, and of the holders the largest id keeps a line.
+    A document that loses lines goes altogether if it keeps under a fifth of its text, or is an exact copy of one with a
+    larger id: the next stage could no longer tell such remnants for copies. Texts that arrive null or empty stay. Rows
+    with one id count as one document, and of the holders the largest id keeps a line.
     """
     cleaned = line_dedup.drop_shared_lines(docs, queries.MIN_LINE_LENGTH, queries.MIN_LINE_DOCUMENTS)
     shortened = F.col("row").withField("text", F.col("kept_text"))
     if "n_chars" in docs.columns:
         shortened = shortened.withField("n_chars", F.length("kept_text").cast(docs.schema["n_chars"].dataType))
     row = F.when(F.col("n_dropped") > 0, shortened).otherwise(F.col("row"))
-    return cleaned.select(row.alias("row")).select("row.*")
+    return line_dedup.without_remnants(cleaned, docs, LEAST_SHARE_KEPT).select(row.alias("row")).select("row.*")
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

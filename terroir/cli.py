@@ -15,14 +15,17 @@ from pyspark.sql import DataFrame, SparkSession
 from terroir.catalogue import QUERIES
 from terroir.functions.text import STOP_WORDS, french_stop_words
 from terroir.operators.models import CallPolicy, Model
-from terroir.plans.amenities import facilities
+from terroir.plans.amenities import facilities, tiles
+from terroir.plans.communes.fact_store import DATASETS, FactStore
+from terroir.plans.communes.site import Site
 from terroir.plans.crawl import frontier, inventory
 from terroir.plans.listings import loading
 from terroir.plans.reviews import sentiment, store
 from terroir.session import build_session
 from terroir.sources.appendable import AppendableTable, DatabaseTable
 from terroir.sources.pages import LISTING_BUCKET, REVIEW_BUCKET, in_bucket, read_object_tree
-from terroir.sources.tables import SCHEMAS
+from terroir.sources.shelves import ShelvedTable
+from terroir.sources.tables import SCHEMAS, read_table, read_tables
 from terroir.sources.versioned import VersionedTable
 
 log = logging.getLogger("terroir")
@@ -52,12 +55,7 @@ def query(spark: SparkSession, options: Options) -> None:
     """Run a query on a data folder, and show its first rows or write them all as Parquet."""
     function = QUERIES[options.name]
     result = function(spark, options.data, **dict(_parameter(function, setting) for setting in options.set))
-    if options.where:
-        result = result.where(options.where)
-    if options.result:
-        result.write.parquet(options.result)
-    else:
-        result.show(truncate=60)
+    _deliver(result.where(options.where) if options.where else result, options)
 
 
 def load_listings(spark: SparkSession, options: Options) -> None:
@@ -97,6 +95,31 @@ def translate_reviews(spark: SparkSession, options: Options) -> None:
     _require_replies(report)
 
 
+def compact_reviews(spark: SparkSession, options: Options) -> None:
+    """Fold the changes to each index of the store into a snapshot, which is faster to read."""
+    log.info("rewrote %s", _store(spark, options).compact() or "nothing")
+
+
+def refresh_site(spark: SparkSession, options: Options) -> None:
+    """Load and score a crawl, and republish the area sidebars that it changes."""
+    site = Site(spark, options.site)
+    areas = read_table(spark, options.data, "maillage")
+    if not site.sidebars.versions():
+        site.start_from(areas, *read_tables(spark, options.data, "proprietes", "review_store"))
+    objects = spark.read.schema(SCHEMAS["saved_pages"]).parquet(options.pages_table)
+    _deliver(site.refresh(objects, areas, options.model, datetime.now(UTC), _policy(options)), options)
+
+
+def area_facts(spark: SparkSession, options: Options) -> None:
+    """Fetch one area's rows from the store that `area_facts_publish` has written."""
+    _deliver(FactStore(spark, options.store).area_rows(options.dataset, options.level, options.code), options)
+
+
+def amenity_tile(spark: SparkSession, options: Options) -> None:
+    """Fetch one tile's markers from the layer that `amenity_map_tiles` has written."""
+    _deliver(tiles.read_tiles(ShelvedTable(spark, options.layer), options.zoom, options.x, options.y), options)
+
+
 def clean_facilities(spark: SparkSession, options: Options) -> None:
     """Turn raw healthcare CSV files into typed CSV."""
     facilities.export(facilities.read_records(spark, options.csv), options.output)
@@ -114,6 +137,13 @@ def scan_pages(spark: SparkSession, options: Options) -> None:
     inventory.object_census(objects).write.parquet(options.output)
 
 
+def _deliver(result: DataFrame, options: Options) -> None:
+    if options.result:
+        result.write.parquet(options.result)
+    else:
+        result.show(truncate=60)
+
+
 def _parameter(function: Callable, setting: str) -> tuple[str, object]:
     """Read `name=value` as the type that the query declares: text, a model, an ISO time, or else JSON."""
     name, _, text = setting.partition("=")
@@ -121,6 +151,7 @@ def _parameter(function: Callable, setting: str) -> tuple[str, object]:
     if declared is None:
         raise ValueError(f"{function.__name__} has no parameter {name!r}")
     readers = {str: str, str | None: str, Model: pkgutil.resolve_name, datetime: datetime.fromisoformat}
+    readers[CallPolicy] = lambda fields: CallPolicy(**json.loads(fields))
     return name, _stop_words(text) if name == "stop_words" else readers.get(declared, json.loads)(text)
 
 
@@ -129,7 +160,8 @@ def _stop_words(text: str) -> list[str]:
 
 
 def _policy(options: Options) -> CallPolicy:
-    return CallPolicy(concurrency=options.concurrency, save_every_s=options.save_every)
+    limits = {name: getattr(options, name) for name in ("concurrency", "in_flight", "calls_per_s", "chars_per_s")}
+    return CallPolicy(save_every_s=options.save_every, **limits)
 
 
 def _objects(spark: SparkSession, options: Options, bucket: str) -> DataFrame:
@@ -142,8 +174,9 @@ def _listings(spark: SparkSession, options: Options) -> AppendableTable:
     if not options.database:
         return loading.listings_table(spark, options.table)
     connection = json.loads(options.database.read_text())
-    url, splits = connection.pop("url"), connection.pop("splits", loading.ID_SPLITS)
-    return DatabaseTable(spark, url, options.table, connection, splits)
+    url, own_settings = connection.pop("url"), {"splits", "split_by", "rows_per_task", "connections"}
+    reading = {name: connection.pop(name) for name in own_settings & connection.keys()}
+    return DatabaseTable(spark, url, options.table, connection, **{"split_by": ["annonce_id"], **reading})
 
 
 def _store(spark: SparkSession, options: Options) -> VersionedTable:
@@ -174,11 +207,14 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("--pages-table", help="Parquet table of saved objects")
     source.add_argument("--pages-folder", help="folder tree of .html files")
     table.add_argument("--table", required=True, help="Parquet folder of listings, or table name with --database")
-    table.add_argument("--database", type=Path, help="JSON file with a JDBC url, its options and any splits")
+    table.add_argument("--database", type=Path, help="JSON file with a JDBC url, its options and how to split it")
     reviews.add_argument("--store", required=True, help="folder of the review store")
     reviews.add_argument("--start-from", help="Parquet table of documents that a new store starts with")
     index.add_argument("--index", default=store.CURRENT_INDEX, help="index to write to")
     calls.add_argument("--concurrency", type=int, help="number of tasks that call the model")
+    calls.add_argument("--in-flight", type=int, default=CallPolicy.in_flight, help="calls at once in each task")
+    calls.add_argument("--calls-per-s", type=float, help="most calls a second, over all tasks")
+    calls.add_argument("--chars-per-s", type=float, help="most characters a second, over all tasks")
     calls.add_argument("--save-every", type=float, default=CallPolicy.save_every_s, help="seconds between saves")
     files.add_argument("--csv", required=True, help="CSV file or folder to read")
     files.add_argument("--output", required=True, help="new folder to write")
@@ -188,11 +224,13 @@ def _parser() -> argparse.ArgumentParser:
         "--input-limit", type=int, default=sentiment.MODEL_INPUT_LIMIT, help="characters sent; 0 for whole texts"
     )
 
-    running = command(query)
+    result = argparse.ArgumentParser(add_help=False)
+    result.add_argument("--result", help="new folder for the result; without it the first rows are shown")
+
+    running = command(query, result)
     running.add_argument("name", choices=QUERIES, metavar="NAME", help="a name shown by `list`")
     running.add_argument("--data", required=True, help="folder of the input tables")
     running.add_argument("--where", help="SQL condition on the result, such as one area's code")
-    running.add_argument("--result", help="new folder for the result")
     running.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the query")
 
     command(load_listings, pages, table).add_argument("--quarantine", required=True, help="folder for overlong cards")
@@ -207,6 +245,22 @@ def _parser() -> argparse.ArgumentParser:
     translating.add_argument("--translator", **factory)
     translating.add_argument("--translator-version", help="a name under which translations are kept and reused")
     translating.add_argument("--scorer", **factory)
+    command(compact_reviews, reviews)
+
+    refreshing = command(refresh_site, calls, result)
+    refreshing.add_argument("--site", required=True, help="folder of the site's listings, reviews and sidebars")
+    refreshing.add_argument("--data", required=True, help="folder of the area table, and of the tables to start from")
+    refreshing.add_argument("--pages-table", required=True, help="Parquet table of the crawl's saved objects")
+    refreshing.add_argument("--model", **factory)
+    fetching = command(area_facts, result)
+    fetching.add_argument("store")
+    fetching.add_argument("dataset", choices=DATASETS)
+    fetching.add_argument("level")
+    fetching.add_argument("code")
+    tiling = command(amenity_tile, result)
+    tiling.add_argument("layer")
+    for coordinate in ("zoom", "x", "y"):
+        tiling.add_argument(coordinate, type=int)
 
     command(clean_facilities, files)
     command(clean_cities, files).add_argument("--home-page", default=frontier.HOME_PAGE, help="placeholder URL")

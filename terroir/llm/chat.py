@@ -7,6 +7,7 @@ template rewrites history, as those do that drop earlier reasoning or move an en
 
 import hashlib
 from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
+from dataclasses import dataclass
 from itertools import batched, groupby
 
 import pyarrow as pa
@@ -29,14 +30,28 @@ _FORMATTED = f"conv_id bigint, part bigint, text string, turns {_SPANS}, loss_ma
 _DIGESTS = (
     "conv_id bigint, n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, formatted_chars bigint"
 )
-# A later part is rendered after this many earlier turns, so that the template does not open a new conversation.
-_CONTEXT_TURNS = 2
+# Earlier turns that a part is given beyond those that the template declares, to try the declaration out.
+_SPARE_TURNS = 2
 _ROWS_PER_BATCH = 256
 
 
+@dataclass(frozen=True)
+class LocalTemplate:
+    """A template declared never to rewrite history, and to render a turn from it and `look_back` earlier ones alone."""
+
+    render: Template
+    look_back: int
+
+    def __call__(self, turns: Sequence[Turn]) -> str:
+        return self.render(turns)
+
+
+DEFAULT_TEMPLATE = LocalTemplate(chat_template.render, look_back=0)
+
+
 def format_conversations(
     turns: DataFrame,
-    template: Template = chat_template.render,
+    template: Template = DEFAULT_TEMPLATE,
     trained_roles: Collection[str] = ("assistant",),
     turns_per_part: int = 64,
 ) -> DataFrame:
@@ -46,33 +61,39 @@ def format_conversations(
     the texts of `trained_roles`, `rewrites_history` and `is_split`. Spans count code points, the end excluded. Where
     the template rewrites history, they are located in its last output, and a turn's span is that of its text.
 
-    A conversation of more than `turns_per_part` turns `is_split` into parts, numbered from 0 and rendered by different
-    tasks, whose texts in order are the whole; a part with rewritten history stands alone, with its context.
+    The text is always what the template makes of all turns. In general that takes one task for a conversation, and time
+    quadratic in its turns. Under a `LocalTemplate`, one of more than `turns_per_part` turns `is_split` into parts,
+    numbered from 0 and rendered by different tasks, whose texts in order are the whole. The job fails if a part shows
+    the declaration to be false.
 
     A null role or text is empty. Null turn numbers come last and ties go by role, then by the start of the text.
     Repeated rows are all rendered, as are texts of any length, and rows without an id form one conversation. Other
     columns are ignored, and an empty table gives no rows.
     """
-    if turns_per_part < _CONTEXT_TURNS:
-        raise ValueError(f"a part has at least {_CONTEXT_TURNS} turns")
     texts = (or_empty(name).alias(name) for name in ("role", "text"))
     rows = turns.select(F.col("conv_id").cast("long"), "turn", *texts)
-    sizes = rows.groupBy(F.col("conv_id").alias("long_id")).count()
-    long_ones, found = materialize_measured(sizes.where(F.col("count") > turns_per_part), count=F.count("*"))
-    is_long = F.col("conv_id").eqNullSafe(F.col("long_id"))
 
     def rendered(parts: DataFrame, order: Order, is_split: bool) -> DataFrame:
         def of_part(key: tuple, rows: Iterable[dict]) -> tuple:
-            return *key, *_format_part(list(rows), template, trained_roles)
+            return *key, *_format_part(list(rows), template, trained_roles, is_split)
 
         return _by_group(parts, ["conv_id", "part"], order, of_part, _FORMATTED).withColumn("is_split", F.lit(is_split))
 
-    short = rows.join(long_ones, is_long, "left_anti") if found["count"] else rows
-    whole = rendered(short.withColumns({"part": F.lit(0), "is_context": F.lit(False)}), _turn_order(), False)
+    def whole(conversations: DataFrame) -> DataFrame:
+        return rendered(conversations.withColumns({"part": F.lit(0), "is_context": F.lit(False)}), _turn_order(), False)
+
+    if not isinstance(template, LocalTemplate):
+        return whole(rows)
+    if turns_per_part < 1 or template.look_back < 0:
+        raise ValueError("a part has a turn or more, and a template cannot look ahead")
+    sizes = rows.groupBy(F.col("conv_id").alias("long_id")).count()
+    long_ones, found = materialize_measured(sizes.where(F.col("count") > turns_per_part), count=F.count("*"))
     if not found["count"]:
-        return whole
-    in_parts = _in_parts(materialize(rows.join(long_ones, is_long, "left_semi")), turns_per_part)
-    return whole.union(rendered(in_parts, ["number"], True).where(F.size("turns") > 0))
+        return whole(rows)
+    is_long = F.col("conv_id").eqNullSafe(F.col("long_id"))
+    short, long = (rows.join(long_ones, is_long, how) for how in ("left_anti", "left_semi"))
+    in_parts = _in_parts(materialize(long), turns_per_part, template.look_back + _SPARE_TURNS)
+    return whole(short).union(rendered(in_parts, ["number"], True).where(F.size("turns") > 0))
 
 
 def digest_conversations(formatted: DataFrame) -> DataFrame:
@@ -124,17 +145,22 @@ def _turn_order() -> Order:
     return [F.isnull("turn"), "turn", "role", F.substring("text", 1, 100), F.xxhash64("text")]
 
 
-def _in_parts(rows: DataFrame, turns_per_part: int) -> DataFrame:
-    """Give each turn its `part`. The last turns of a part are also the context of the next."""
+def _in_parts(rows: DataFrame, turns_per_part: int, context: int) -> DataFrame:
+    """Give each turn its `part`. The `context` turns before a part are given to it as well."""
     numbered = numbered_copies(rows, ["conv_id"], _turn_order(), "number")
-    own, following = (F.expr(f"(number - 1 + {ahead}) DIV {turns_per_part}") for ahead in (0, _CONTEXT_TURNS))
+    own, following = (F.expr(f"(number - 1 + {ahead}) DIV {turns_per_part}") for ahead in (0, context))
     dealt = numbered.withColumn("part", F.explode(F.sequence(own, following)))
     return dealt.withColumn("is_context", F.col("part") > own)
 
 
-def _format_part(rows: list[dict], template: Template, trained_roles: Collection[str]) -> tuple:
+def _format_part(rows: list[dict], template: Template, trained_roles: Collection[str], is_split: bool) -> tuple:
     turns, context = [(row["role"], row["text"]) for row in rows], sum(row["is_context"] for row in rows)
     text, turn_spans, text_spans, rewrites = locate_turns(template, turns, context)
+    if is_split:
+        spare = max(context - template.look_back, 0)
+        declared_context = template(turns[spare:context]) if spare < context else ""
+        if rewrites or (text and template(turns[spare:]) != declared_context + text):
+            raise ValueError(f"the template rewrites history or looks back more than {template.look_back} turns")
     mask = [span for (role, _), span in zip(turns[context:], text_spans) if role in trained_roles]
     return text, turn_spans, mask, rewrites
 

@@ -7,8 +7,8 @@ any name, including those that the operators use while they work.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from terroir.operators.evaluation import spread
 from terroir.operators.ordering import first_per_group
+from terroir.session import SETTINGS
 from terroir.workspace import materialize_measured
 
 SCHEMAS = {
@@ -26,20 +26,20 @@ _ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Scan `<name>.parquet` in a data folder under its declared schema."""
+    """Scan `<name>.parquet` in a data folder under its declared schema, after `limit_arrow_batches`."""
+    limit_arrow_batches(spark)
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def for_python_tasks(docs: DataFrame) -> DataFrame:
-    """`spread` the documents, and limit the session's Arrow batches to 4 MB unless it has set a limit itself.
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Limit the session's Arrow batches to 4 MB, unless it has a limit of its own. No operator changes a setting.
 
     A batch is copied several times outside the heap, by the executor and by its Python worker. Spark's own limit
-    suits narrow rows; with whole texts it lets a batch grow to tens of megabytes.
+    suits narrow rows; with whole texts it lets a batch grow to tens of megabytes. Spark reads the limit when a result
+    is computed, so it has to stay set.
     """
-    settings = docs.sparkSession.conf
-    if settings.get(_ARROW_BATCH_BYTES, None) is None:
-        settings.set(_ARROW_BATCH_BYTES, 4 * 2**20)
-    return spread(docs)
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, SETTINGS[_ARROW_BATCH_BYTES])
 
 
 def or_empty(name: str) -> Column:

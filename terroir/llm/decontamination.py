@@ -9,13 +9,14 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from terroir.llm.corpus import document_key, for_python_tasks, keyed_rows
+from terroir.llm.corpus import document_key, keyed_rows
 from terroir.llm.winnowing import FINGERPRINTS, winnow
 from terroir.llm.words import Words, portions, split_words
-from terroir.operators.evaluation import computed_once
+from terroir.operators.evaluation import computed_once, shuffle_tasks, spread
+from terroir.operators.joins import lookup
 from terroir.workspace import materialize, materialize_measured
 
 # Every ASCII character that is neither a letter nor a digit.
@@ -37,6 +38,34 @@ def find_contamination(
     listed; items with one id are listed once. Repeated documents get equal results. Other columns are ignored. No
     documents give no rows, and an empty benchmark contaminates nothing.
     """
+    scanned, occurrences, windows = _search(docs, benchmark, window, gram_words, filter_bits)
+    # Many items often share an instruction. Occurrences are joined to a name for each set of items, not to the items.
+    holders = windows.groupBy("window").agg(F.sort_array(F.collect_set("item_id")).alias("items"))
+    holders = materialize(holders.withColumn("item_set", _digest("items")))
+    named = occurrences.join(holders.select("window", "item_set"), "window")
+    overlaps = materialize(_with_items(materialize(_overlaps(named)), holders))
+    return scanned.drop("fingerprints").join(overlaps, "document", "left").select(
+        "document",
+        "document.doc_id",
+        "n_words",
+        F.zeroifnull("n_hit").alias("n_hit"),
+        *(F.coalesce(name, F.array()).alias(name) for name in ("spans", "items")),
+    )
+
+
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, window: int = 10, gram_words: int = 6, filter_bits: int = 27
+) -> DataFrame:
+    """The rows, with all their columns, in which `find_contamination` finds nothing."""
+    _, occurrences, windows = _search(docs, benchmark, window, gram_words, filter_bits)
+    contaminated = occurrences.join(windows.select("window").distinct(), "window", "left_semi").select("document")
+    return keyed_rows(docs).join(materialize(contaminated.distinct()), "document", "left_anti").select("row.*")
+
+
+def _search(
+    docs: DataFrame, benchmark: DataFrame, window: int, gram_words: int, filter_bits: int
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The winnowed documents, their windows around each fingerprint of the benchmark, and the benchmark's windows."""
     if min(window, gram_words) < 1:
         raise ValueError("windows and k-grams have at least one word")
     items, found = materialize_measured(
@@ -45,24 +74,24 @@ def find_contamination(
     tested = items.select("item_id", F.inline("fingerprints"))
     spans = sorted({window, *found["spans"]} - {0})
     scanned = materialize(_winnowed_documents(docs, spans, gram_words, _bitmap_rows(tested, filter_bits), filter_bits))
-
-    hits = scanned.select("document", F.inline("fingerprints")).join(tested, "fingerprint", "left_semi")
+    known = materialize(tested.select("fingerprint").distinct())
+    hits = scanned.select("document", F.inline("fingerprints")).join(known, "fingerprint", "left_semi")
     # Extending both sides before they meet never pairs a document with an item that shares only a k-gram.
-    occurrences = _extended(hits).join(_extended(tested).select("window", "item_id").distinct(), "window")
-    overlaps = materialize(_overlaps(occurrences))
-    return scanned.drop("fingerprints").join(overlaps, "document", "left").select(
-        "document",
-        "document.doc_id",
-        "n_words",
-        F.zeroifnull("n_hit").alias("n_hit"),
-        *(F.coalesce(name, F.array()).alias(name) for name in ("spans", "items")),
-    )
+    return scanned, _extended(hits), _extended(tested)
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
-    """The rows, with all their columns, in which `find_contamination` finds nothing."""
-    contaminated = find_contamination(docs, benchmark, window).where("n_hit > 0").select("document").distinct()
-    return keyed_rows(docs).join(materialize(contaminated), "document", "left_anti").select("row.*")
+def _with_items(overlaps: DataFrame, holders: DataFrame) -> DataFrame:
+    """Add the `items` of each document's `item_sets`. A combination of sets is expanded once for all that have it."""
+    combinations = overlaps.select("combination", F.explode("item_sets").alias("item_set")).distinct()
+    item_sets = holders.select("item_set", "items").dropDuplicates(["item_set"])
+    members = lookup(combinations.repartition(shuffle_tasks(overlaps), "combination"), item_sets, ["item_set"])
+    listed = members.select("combination", F.explode("items").alias("item"))
+    united = listed.groupBy("combination").agg(F.sort_array(F.collect_set("item")).alias("items"))
+    return lookup(overlaps.drop("item_sets"), united, ["combination"], "left")
+
+
+def _digest(array: str) -> Column:
+    return F.unhex(F.sha2(F.to_json(array), 256))
 
 
 def _winnowed_items(benchmark: DataFrame, window: int, gram_words: int) -> DataFrame:
@@ -92,7 +121,7 @@ def _winnowed_documents(
 
         return fingerprints
 
-    return _winnowed(for_python_tasks(docs.select("doc_id", "text")).select(document_key(), "text"), prepare)
+    return _winnowed(spread(docs.select("doc_id", "text")).select(document_key(), "text"), prepare)
 
 
 def _winnowed(rows: DataFrame, prepare: Callable[[], Callable[[Words], pa.ListArray]]) -> DataFrame:
@@ -127,12 +156,13 @@ def _extended(fingerprints: DataFrame) -> DataFrame:
 def _overlaps(occurrences: DataFrame) -> DataFrame:
     """Merge each document's windows into maximal spans."""
     found = occurrences.groupBy("document").agg(
-        F.collect_set(F.struct("start", "span")).alias("windows"), F.sort_array(F.collect_set("item_id")).alias("items")
+        F.collect_set(F.struct("start", "span")).alias("windows"),
+        F.sort_array(F.collect_set("item_set")).alias("item_sets"),
     )
     covered = F.expr("transform(windows, window -> sequence(window.start, window.start + window.span - 1))")
     hit = F.sort_array(F.array_distinct(F.flatten(covered)))
     firsts = F.expr("filter(hit, (word, i) -> NOT get(hit, i - 1) <=> word - 1)")
     lasts = F.expr("filter(hit, (word, i) -> NOT get(hit, i + 1) <=> word + 1)")
     spans = F.zip_with(firsts, lasts, lambda first, last: F.struct(first.alias("start"), (last + 1).alias("end")))
-    n_hit = F.size("hit").cast("long")
-    return computed_once(found, "hit", hit).select("document", n_hit.alias("n_hit"), spans.alias("spans"), "items")
+    figures = {"n_hit": F.size("hit").cast("long"), "spans": spans, "combination": _digest("item_sets")}
+    return computed_once(found, "hit", hit).withColumns(figures).drop("windows", "hit")

@@ -20,10 +20,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from terroir.llm.corpus import for_python_tasks, or_empty
+from terroir.llm.corpus import or_empty
 from terroir.llm.pattern_tree import PatternTree
 from terroir.llm.words import bounds_of, portions, split_words
-from terroir.operators.evaluation import shuffle_tasks
+from terroir.operators.evaluation import shuffle_tasks, spread
 from terroir.operators.joins import lookup
 from terroir.operators.ordering import top_per_group
 from terroir.workspace import materialize
@@ -79,7 +79,7 @@ def term_shares(docs: DataFrame, min_documents: int = 30, smoothing: int = 5) ->
     if smoothing < 1:
         raise ValueError("smoothing is a whole number from 1")
     texts = docs.select(*(or_empty(name).alias(name) for name in [*_GROUP, "text"]))
-    partial = for_python_tasks(texts).mapInArrow(_count_terms, _COUNTS)
+    partial = spread(texts).mapInArrow(_count_terms, _COUNTS)
     counts = partial.groupBy(*_GROUP, "term").agg(F.sum("count").alias("count"), F.sum("docs").alias("docs"))
     # By now a term has one row for each source, however frequent it is.
     of_term = Window.partitionBy("term", "lang")

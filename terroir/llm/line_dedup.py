@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from terroir.llm.corpus import BLANKS, document_key, keyed_rows, or_empty
 from terroir.llm.line_index import LineIndex
 from terroir.operators.evaluation import computed_once, spread
+from terroir.operators.joins import lookup
 from terroir.workspace import materialize, scratch_folder
 
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -27,22 +28,38 @@ def drop_shared_lines(
     keep the lines that they own, and `docs` are added to it. A delivery that is run again, after success or a stop,
     is counted once.
 
-    Returns one row per input row: the struct `row` with all its columns untouched, then `kept_text`, `n_lines` and
-    `n_dropped`. A null or empty text is one empty line. Rows with the same id count as one document, as do all rows
-    without an id, which come last. Texts of any length are read whole. An empty table gives no rows.
+    Returns one row per input row: its `document` key, the struct `row` with all its columns untouched, `kept_text`,
+    `n_lines` and `n_dropped`. A null or empty text is one empty line. Rows with the same id count as one document, as
+    do all rows without an id, which come last. Texts of any length are read whole. An empty table gives no rows.
     """
     sightings = materialize(_sightings(docs, min_length))
     holders = sightings.select("line_hash", "document.doc_id")
-    delivery = _checksum(holders) if index else ""
+    # An index of earlier deliveries can be far larger than this one, and is narrowed to its lines before any shuffle.
+    delivery, own_lines = (_checksum(holders), holders) if index else ("", None)
     index = index or LineIndex(docs.sparkSession, scratch_folder(docs.sparkSession))
     index.add(*map(holders.where, _falling_id_ranges(docs, batches)), delivery=delivery)
 
-    shared = materialize(index.entries().where(F.col("documents") >= min_documents).drop("documents"))
+    shared = materialize(index.entries(own_lines).where(F.col("documents") >= min_documents).drop("documents"))
     lost = sightings.join(shared, "line_hash").where(~F.col("document.doc_id").eqNullSafe(F.col("owner")))
     losses = materialize(lost.groupBy("document").agg(F.collect_set("line_no").alias("lost")))
     return _without_lost_lines(keyed_rows(docs).join(losses, "document", "left"))
 
 
+def without_remnants(cleaned: DataFrame, docs: DataFrame, least_share: float = 0.2) -> DataFrame:
+    """The rows of `cleaned`, the result of `drop_shared_lines` for `docs`, that are more than remnants.
+
+    A copy of a text loses its long lines to another copy, and no later search for copies would recognise what is left.
+    So a row that lost lines goes if it keeps under `least_share` of its characters, or only white space, or if a larger
+    id has exactly its original text. Rows that lost nothing always stay, null and empty texts too.
+    """
+    keys = materialize(docs.select(document_key())).select("document", "document.*")
+    copied = keys.groupBy("text_hash").agg(F.max("doc_id").alias("last_id"), F.count("*").alias("n")).where("n > 1")
+    surplus = lookup(keys, copied, ["text_hash"]).where("NOT doc_id <=> last_id").select("document").distinct()
+    judged = cleaned.join(materialize(surplus.withColumn("is_copy", F.lit(True))), "document", "left")
+    is_gutted = F.length(F.btrim("kept_text", F.lit(BLANKS))) < F.greatest(least_share * F.length("row.text"), F.lit(1))
+    return judged.where((F.col("n_dropped") == 0) | (F.isnull("is_copy") & ~is_gutted)).drop("is_copy")
+
+
 def _sightings(docs: DataFrame, min_length: int) -> DataFrame:
     """The `document`, `line_no` and `line_hash` of every line that is long enough to be dropped."""
     keyed = spread(docs.select("doc_id", "text")).select(document_key(), "text")
@@ -72,6 +89,7 @@ def _without_lost_lines(rows: DataFrame) -> DataFrame:
     remaining = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "lost")
     rebuilt = F.array_join(F.transform(remaining, lambda number: F.col("lines")[number]), "\n")
     return computed_once(rows, "lines", F.split(text, "\n")).select(
+        "document",
         "row",
         F.when(F.isnull("lost"), text).otherwise(rebuilt).alias("kept_text"),
         F.size("lines").cast("long").alias("n_lines"),

@@ -72,9 +72,9 @@ class LineIndex:
         finally:
             self._paths = self._live_runs()
 
-    def entries(self) -> DataFrame:
-        """One row per line: `line_hash`, `documents` and `owner`."""
-        return self._merged(self.runs) if self.runs else empty_table(self._spark, _ENTRY_SCHEMA)
+    def entries(self, lines: DataFrame | None = None) -> DataFrame:
+        """One row per line, or per `line_hash` of `lines`: `line_hash`, `documents` and `owner`."""
+        return self._merged(self.runs, lines) if self.runs else empty_table(self._spark, _ENTRY_SCHEMA)
 
     def _add_run(self, sightings: DataFrame, attempt: str) -> None:
         holders = sightings.select("line_hash", F.col("doc_id").cast("long")).distinct()
@@ -94,9 +94,11 @@ class LineIndex:
             for run in full:
                 del self._paths[run]
 
-    def _merged(self, runs: list[Run]) -> DataFrame:
+    def _merged(self, runs: list[Run], lines: DataFrame | None = None) -> DataFrame:
         # Read as plain files: Spark 4.1 takes a union of bucketed tables to be bucketed even when it is not read so.
         entries = self._spark.read.schema(_ENTRY_SCHEMA).parquet(*(self._paths[run] for run in runs))
+        if lines is not None:
+            entries = entries.join(lines.select("line_hash").distinct(), "line_hash", "left_semi")
         entries = entries.repartition(self._buckets, "line_hash")
         return entries.groupBy("line_hash").agg(F.sum("documents").alias("documents"), F.max("owner").alias("owner"))
 

@@ -17,11 +17,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from terroir.llm import buckets
-from terroir.llm.corpus import document_key, for_python_tasks, rows_of_leaders
+from terroir.llm.corpus import document_key, rows_of_leaders
 from terroir.llm.signatures import PLANES, MinHash
 from terroir.llm.stars import star_components
 from terroir.llm.words import bounds_of, portions
-from terroir.operators.evaluation import shuffle_tasks
+from terroir.operators.evaluation import shuffle_tasks, spread
 from terroir.operators.joins import lookup
 from terroir.sources.schemas import empty_table
 from terroir.workspace import materialize, materialize_measured
@@ -46,7 +46,7 @@ def group_similar_texts(docs: DataFrame, minhash: MinHash = DEFAULT_MINHASH, cro
     comes after all others, and repeated rows get equal results. Other columns are ignored, and an empty table gives no
     rows.
     """
-    texts = for_python_tasks(docs.select("doc_id", "text")).select(document_key(), "text")
+    texts = spread(docs.select("doc_id", "text")).select(document_key(), "text")
     sketches = materialize(_sketched(texts, minhash))
     nodes = materialize(_distinct_sets(sketches))
     components = _Graph(texts, nodes, minhash).components(crowd)

@@ -4,6 +4,7 @@ A document is a bag of passages. A good opening does not hide junk further down,
 decides what each passage adds to the score. The model has a fixed size and scores all texts where they are read.
 """
 
+import logging
 from collections.abc import Iterator
 
 import numpy as np
@@ -12,32 +13,37 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from terroir.llm.attention import GatedAttention
-from terroir.llm.corpus import document_key, for_python_tasks, or_empty
+from terroir.llm.corpus import document_key, or_empty
 from terroir.llm.passages import describe_passages
 from terroir.llm.words import bounds_of, portions
+from terroir.operators.evaluation import spread
 
-# A text above this share of the sample's bytes is drawn last, so that a few giants cannot crowd out all the others.
-_GIANT_SHARE = 1 / 64
+log = logging.getLogger(__name__)
 
 
 def fit_quality_model(
-    docs: DataFrame, labels: DataFrame, max_documents: int = 5000, max_bytes: int = 32 * 2**20
+    docs: DataFrame,
+    labels: DataFrame,
+    max_documents: int = 5000,
+    max_bytes: int = 32 * 2**20,
+    giant_share: float = 1 / 64,
 ) -> GatedAttention | None:
     """Learn from the `docs` whose id has a `quality` of 0 or 1 in `labels`. Only their texts are inputs.
 
     The model is fitted on a sample of whole documents, drawn by hash: at most `max_documents`, with at most
-    `max_bytes` of text together; very long texts get only the room that the others leave. Null ids and labels are
-    ignored, conflicting labels are averaged, and a repeated row counts once. Other columns are ignored. If the sample
-    is empty there is no model, and the result is None.
+    `max_bytes` of text together. Texts above `giant_share` of those bytes are drawn last, so that a few cannot crowd
+    out all the others; 1 draws all alike. Null ids and labels are ignored, conflicting labels are averaged, and a
+    repeated row counts once. Other columns are ignored. An empty sample gives a warning, and None for a model.
     """
     targets = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.avg("quality").alias("label"))
     texts = docs.select("doc_id", document_key(), or_empty("text").alias("text"))
     sizes = texts.select("doc_id", "document", F.octet_length("text").alias("bytes"))
     offered = sizes.where(F.col("bytes") <= max_bytes).join(targets, "doc_id").distinct()
-    is_giant = F.col("bytes") > _GIANT_SHARE * max_bytes
+    is_giant = F.col("bytes") > giant_share * max_bytes
     drawn = offered.orderBy(is_giant, F.xxhash64("document"), "document").limit(max_documents).toArrow()
     drawn = drawn.filter(np.cumsum(drawn["bytes"].to_numpy(), dtype=np.int64) <= max_bytes)
     if not len(drawn):
+        log.warning("no document has a usable quality label, so there is no model and no text will be rejected")
         return None
 
     wanted = docs.sparkSession.createDataFrame(pa.table({"document": drawn["document"], "draw": range(len(drawn))}))
@@ -54,7 +60,7 @@ def score_quality(docs: DataFrame, model: GatedAttention | None) -> DataFrame:
     `attention` that each passage got. A null text is scored as an empty one, and equal texts score alike. Without
     a model nothing is known to be bad, so every text scores 1. An empty table gives no rows.
     """
-    rows = for_python_tasks(docs).select(F.struct("*").alias("row"), _assessment(model).alias("assessment"))
+    rows = spread(docs).select(F.struct("*").alias("row"), _assessment(model).alias("assessment"))
     return rows.select("row", "assessment.*")
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terroir.llm import (
+    chat,
     decontamination,
     divergence,
     exact_dedup,
@@ -59,22 +60,32 @@ def shared_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("row.doc_id", "n_lines", "n_dropped", F.sha2("kept_text", 256).alias("kept_sha256"))
 
 
-def quality_model(docs: DataFrame, data_dir: str) -> GatedAttention | None:
-    """The classifier for `docs`, learnt without the labels of the held-out quarter."""
+def quality_model(docs: DataFrame, data_dir: str, **sample_bounds: float) -> GatedAttention | None:
+    """The classifier for `docs`, learnt without the labels of the held-out quarter.
+
+    `sample_bounds` may set `max_documents`, `max_bytes` and `giant_share`, as in `quality.fit_quality_model`.
+    """
     labels = read_table(docs.sparkSession, data_dir, "labels")
-    return quality.fit_quality_model(docs, labels.where(~_has_held_out_label()))
+    return quality.fit_quality_model(docs, labels.where(~_has_held_out_label()), **sample_bounds)
 
 
-def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def quality_scores(spark: SparkSession, data_dir: str, **sample_bounds: float) -> DataFrame:
     """Every document's quality score and verdict, and whether its label was held out of training."""
     docs = read_table(spark, data_dir, "documents")
-    scored = quality.score_quality(docs.select("doc_id", "text"), quality_model(docs, data_dir))
+    scored = quality.score_quality(docs.select("doc_id", "text"), quality_model(docs, data_dir, **sample_bounds))
     predicted = (F.col("score") >= QUALITY_THRESHOLD).cast("int")
     return scored.select("row.doc_id", "score").select(
         "doc_id", _has_held_out_label().alias("held_out"), "score", predicted.alias("predicted")
     )
 
 
+def chat_digests(spark: SparkSession, data_dir: str, extra_turns: DataFrame | None = None) -> DataFrame:
+    """Format all conversations, with any `extra_turns`, and digest what is read back from the output."""
+    turns = read_table(spark, data_dir, "conversations")
+    formatted = chat.format_conversations(turns if extra_turns is None else turns.unionByName(extra_turns))
+    return chat.digest_conversations(formatted)
+
+
 def document_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The pieces of `docs` that fit a training sequence, with their `ids` and a checksum of those."""
     pieces = packing.cut_pieces(docs, packing.tokenizer_file(TOKENIZER, tokenizer_dir), SEQUENCE_TOKENS, END_ID)
@@ -112,13 +123,15 @@ def shard_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     described = materialize(docs.select("doc_id", "lang", "source", size.alias("size"), checksum.alias("text_crc32")))
     constants = {"law": F.lit("rows"), "grown_shard": F.lit(None).cast("int")}
-    sharded = sharding.assign_shards(described, ["lang", "source", "size"], SHARDS).withColumns(constants)
-    return sharded.select("doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard", "curve_index")
+    sharded = sharding.assign_shards(described, ["lang", "source", "size"], SHARDS, group="text_crc32")
+    columns = ["doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard", "curve_index"]
+    return sharded.withColumns(constants).select(*columns)
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's log10 probability under a trigram model of six sevenths of the corpus."""
-    return language_model.score_documents(read_table(spark, data_dir, "documents"), held_out=in_fold(2, 7))
+    """Every document's log10 probability under a trigram model of six sevenths of the corpus, in all and per token."""
+    scored = language_model.score_documents(read_table(spark, data_dir, "documents"), held_out=in_fold(2, 7))
+    return scored.withColumn("score_per_token", F.col("score") / F.col("n_tokens"))
 
 
 def similar_text_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,12 @@ MAX_DIMENSIONS = 6
 
 
 def assign_shards(
-    rows: DataFrame, dimensions: Sequence[str], shards: int, weight: str | None = None, bits: int = 8
+    rows: DataFrame,
+    dimensions: Sequence[str],
+    shards: int,
+    weight: str | None = None,
+    bits: int = 8,
+    group: str | None = None,
 ) -> DataFrame:
     """Add `curve_index`, `shard` (from 0) and `slot` (gapless from 0 in each shard), replacing columns so named.
 
@@ -29,9 +34,9 @@ def assign_shards(
     shard's total is instead within the largest weight of an equal share; null and negative weights count as 0.
     A dimension may have any sortable type and gets 2 ** `bits` cells, with null in the first.
 
-    Rows in one cell are ordered by a hash of their values, and a cut may fall between them, so a hot source fills
-    several shards. Repeated rows each get a slot, and many tasks number them. An empty table gives no rows. The input
-    is read several times: pass it materialized if it is costly.
+    Rows in one cell are ordered by the column `group`, if given, and then by a hash of their values. A cut may fall
+    between them, so a hot source fills several shards. Repeated rows each get a slot, and many tasks number them. An
+    empty table gives no rows. The input is read several times: pass it materialized if it is costly.
     """
     if shards < 1 or len(dimensions) > MAX_DIMENSIONS or not 0 < bits * len(dimensions) < 64:
         raise ValueError(f"expected a shard or more, at most {MAX_DIMENSIONS} dimensions and 1 to 63 bits in all")
@@ -47,7 +52,8 @@ def assign_shards(
     indexed = with_hilbert_index(cells, axes, bits).select("row", "weight", "curve_index")
     # `copy` lets a cut fall between identical rows. It is stored, so a task that is run again sees the same values.
     indexed = materialize(indexed.withColumns({"tie": row_hash(), "copy": F.monotonically_increasing_id()}))
-    placed = (_cut_by_weight if weight else _cut_by_count)(indexed, ["curve_index", "tie", "copy"], shards, total)
+    order = ["curve_index", *([F.col("row")[group]] if group else []), "tie", "copy"]
+    placed = (_cut_by_weight if weight else _cut_by_count)(indexed, order, shards, total)
 
     row = F.col("row")
     for name, kind in {"curve_index": "long", "shard": "int", "slot": "long"}.items():

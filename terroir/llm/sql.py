@@ -122,3 +122,18 @@ SELECT lang, source, part, item, value::BIGINT AS value,
     (row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item))::INT AS rank
 FROM findings QUALIFY part = 'pair' OR rank <= 50
 """
+
+CHAT_DIGESTS_SQL = r"""
+WITH turns AS (SELECT conv_id, turn, coalesce(role, '') AS role, coalesce(text, '') AS text FROM conversations),
+joined AS (
+    SELECT conv_id, count(*) AS n_turns,
+        string_agg(role || chr(10) || text || chr(10), '' ORDER BY turn NULLS LAST, role, text) AS whole,
+        string_agg(if(role = 'assistant', text, ''), '' ORDER BY turn NULLS LAST, role, text) AS trained,
+        sum(length(role) - length(replace(role, ':', ''))) AS colons
+    FROM turns GROUP BY conv_id
+)
+SELECT conv_id, n_turns, sha256(whole) AS turns_sha256, length(trained) AS loss_chars, sha256(trained) AS loss_sha256,
+    (length(replace(replace(replace(whole, '\', '\\'), '###', '\H'), '</turn>', '\E')) + colons + 12 * n_turns)::BIGINT
+        AS formatted_chars
+FROM joined
+"""

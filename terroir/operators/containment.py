@@ -1,13 +1,15 @@
 """The point-in-polygon join, in plain degrees of latitude and longitude.
 
 Each polygon is listed under the few grid cells that its box touches, in a grid as coarse as the polygon is large. A
-point visits its own cell in each grid in use, and only the polygons whose box holds it are tested edge by edge.
+point visits its own cell in each grid in use. A ray from it to the east can only cross edges at its own latitude, so a
+polygon's edges are filed in bands of latitude, and a point in the box is tested against the few of its band.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from terroir.workspace import materialize_measured
+from terroir.operators.evaluation import computed_once
+from terroir.workspace import materialize, materialize_measured
 
 _CELL = ["_side", "_row", "_column"]
 _BOX = {
@@ -18,14 +20,19 @@ _BOX = {
 }
 # A power of four, from about a hundred metres up, which makes eleven grids at most.
 _SIDE = "pow(4, ceil(log(4, greatest(_north - _south, _east - _west, 0.0005D))))"
-_EDGES = """transform(rings, ring -> transform(ring, (point, i) -> struct(
-    get(point, 0) AS lat, get(point, 1) AS lon,
+_EDGES = """transform(rings, (ring, number) -> transform(ring, (point, i) -> struct(
+    number AS ring, get(point, 0) AS lat, get(point, 1) AS lon,
     get(ring[(i + 1) % size(ring)], 0) AS next_lat, get(ring[(i + 1) % size(ring)], 1) AS next_lon)))"""
-# For each ring, whether a ray from the point to the east crosses it an odd number of times.
-_IS_INSIDE = """transform(rings, ring -> size(filter(ring, edge ->
+# Twice the mean rise of an edge, so that an edge is filed about one and a half times, whatever the polygon's shape.
+_BAND_HEIGHT = """greatest(1e-9D, least(180D,
+    2 * aggregate(_edges, 0D, (rise, edge) -> rise + zeroifnull(abs(edge.next_lat - edge.lat))) / size(_edges)))"""
+# The ring of each edge that a ray from the point to the east crosses, in ascending order.
+_CROSSED = """filter(_edges, edge ->
     (edge.lat > lat) != (edge.next_lat > lat)
-    AND lon < edge.lon + try_divide((lat - edge.lat) * (edge.next_lon - edge.lon), edge.next_lat - edge.lat)
-)) % 2 = 1)"""
+    AND lon < edge.lon + try_divide((lat - edge.lat) * (edge.next_lon - edge.lon), edge.next_lat - edge.lat)).ring"""
+# After one crossing of the first ring, the others pair up ring by ring.
+_IS_COVERED = """get(_crossed, 0) = 0
+    AND size(filter(_crossed, (ring, i) -> i % 2 = 1 AND NOT get(_crossed, i + 1) <=> ring)) = 0"""
 
 
 def points_in_polygons(points: DataFrame, polygons: DataFrame) -> DataFrame:
@@ -35,14 +42,28 @@ def points_in_polygons(points: DataFrame, polygons: DataFrame) -> DataFrame:
     others, by the even-odd rule. A point on an edge may go either way.
     """
     edged = polygons.where("array_size(get(rings, 0)) >= 3").withColumn("rings", F.expr(_EDGES))
-    boxed = edged.withColumns({name: F.expr(side) for name, side in _BOX.items()})
-    sized = boxed.where("_south <= _north AND _west <= _east").withColumn("_side", F.expr(_SIDE))
-    listed, found = materialize_measured(sized, sides=F.collect_set("_side"))
+    boxed = edged.withColumns({name: F.expr(side) for name, side in {**_BOX, "_edges": "flatten(rings)"}.items()})
+    measures = {"_side": F.expr(_SIDE), "_height": F.expr(_BAND_HEIGHT), "_polygon": F.monotonically_increasing_id()}
+    sized, found = materialize_measured(boxed.drop("rings").withColumns(measures), sides=F.collect_set("_side"))
+    sized = sized.where("_south <= _north AND _west <= _east")
+
+    listed = sized.drop("_edges")
     for index, low, high in [("_row", "_south", "_north"), ("_column", "_west", "_east")]:
         listed = listed.withColumn(index, F.expr(f"explode(sequence(floor({low} / _side), floor({high} / _side)))"))
-
     visits = points.withColumn("_side", F.explode(F.lit(list(found["sides"])).cast("array<double>")))
     visits = visits.withColumns({"_row": F.expr("floor(lat / _side)"), "_column": F.expr("floor(lon / _side)")})
     in_box = visits.join(listed, _CELL).where("lat BETWEEN _south AND _north AND lon BETWEEN _west AND _east")
-    is_covered = F.forall(F.transform(F.expr(_IS_INSIDE), lambda inside, ring: inside == (ring == 0)), lambda ok: ok)
-    return in_box.where(is_covered).drop("rings", *_CELL, *_BOX)
+
+    banded = in_box.withColumn("_band", F.expr("floor(lat / _height)")).join(_bands(sized), ["_polygon", "_band"])
+    covered = computed_once(banded, "_crossed", F.expr(_CROSSED)).where(_IS_COVERED)
+    return covered.select(*points.columns, *polygons.drop("rings").columns)
+
+
+def _bands(polygons: DataFrame) -> DataFrame:
+    """The `_edges` that reach into each `_band` of a `_polygon`, ring by ring. Level ones cross no ray."""
+    edges = polygons.select("_polygon", "_height", "_south", "_north", F.explode("_edges").alias("edge"))
+    low = "greatest(least(edge.lat, edge.next_lat), _south)"
+    high = "least(greatest(edge.lat, edge.next_lat), _north)"
+    reached = F.expr(f"explode(sequence(floor({low} / _height), floor({high} / _height)))")
+    filed = edges.where(f"edge.lat != edge.next_lat AND {low} <= {high}").withColumn("_band", reached)
+    return materialize(filed.groupBy("_polygon", "_band").agg(F.sort_array(F.collect_list("edge")).alias("_edges")))

@@ -3,8 +3,10 @@
 import time
 import uuid
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial
 from http import HTTPStatus
+from itertools import count
 from typing import Any
 
 import pyarrow as pa
@@ -16,12 +18,16 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType, StructType
 
 from terroir.functions import ColumnOrName, column
+from terroir.operators.pacing import Throttle, overlapped
 from terroir.sources import folders
 from terroir.workspace import observed
 
 # Opens a model or a connection to one, and returns the function from a text to the model's reply.
 ModelFactory = Callable[[], Callable[[str], Any]]
 
+# A reply and an error, one of which is None.
+_Outcome = tuple[Any, str | None]
+
 _NO_REPLY = "the model gave no reply"
 
 
@@ -40,7 +46,11 @@ Model = ModelFactory | SparkModel
 
 
 class RateLimitError(Exception):
-    """Raised by a model to ask that the call be tried again later."""
+    """Raised by a model to ask that the call be tried again later, and not before `retry_after` seconds."""
+
+    def __init__(self, message: str = "", retry_after: float | None = None) -> None:
+        super().__init__(message)
+        self.retry_after = retry_after
 
 
 def is_rate_limit(error: Exception) -> bool:
@@ -51,9 +61,16 @@ def is_rate_limit(error: Exception) -> bool:
 
 @dataclass(frozen=True)
 class CallPolicy:
-    """How a model is called: waits double between `tries`, and `concurrency` bounds the calling tasks.
+    """How a model is called.
+
+    `concurrency` tasks call it, each with up to `in_flight` calls at once. Those share the task's model from several
+    threads, which suits a hosted service, where a call is mostly waiting.
 
-    Where replies are saved, each task saves those that it has every `save_every_s` seconds.
+    `calls_per_s` and `chars_per_s` limit the whole job, retries included. Each task gets an equal part of them, and may
+    save up `burst_s` seconds of it. Speculative copies of tasks would add their own parts, so leave speculation off.
+
+    Waits double between `tries`, or last for the error's `retry_after` seconds if that is longer, and the task's other
+    calls wait too. Where replies are saved, each task saves those that it has every `save_every_s` seconds.
     """
 
     tries: int = 5
@@ -61,17 +78,32 @@ class CallPolicy:
     should_retry: Callable[[Exception], bool] = is_rate_limit
     concurrency: int | None = None
     save_every_s: float = 30.0
+    in_flight: int = 1
+    calls_per_s: float | None = None
+    chars_per_s: float | None = None
+    burst_s: float = 0.0
+
+    def __post_init__(self) -> None:
+        amounts = (self.tries, self.concurrency, self.in_flight, self.calls_per_s, self.chars_per_s)
+        if any(amount is not None and amount <= 0 for amount in amounts):
+            raise ValueError("tries, tasks, calls in flight and rates must be above zero")
+
+    def throttle(self, tasks: int) -> Throttle:
+        """The limits of one of so many tasks."""
+        return Throttle(*(rate and rate / tasks for rate in (self.calls_per_s, self.chars_per_s)), self.burst_s)
 
-    def call(self, model: Callable[[str], Any], text: str) -> Any:
+    def call(self, model: Callable[[str], Any], text: str, throttle: Throttle | None = None) -> Any:
         """The model's reply. The last error is raised once the tries are used up."""
-        for attempt in range(self.tries - 1):
+        for attempt in count(1):
+            if throttle:
+                throttle.admit(text)
             try:
                 return model(text)
             except Exception as error:
-                if not self.should_retry(error):
+                if attempt == self.tries or not self.should_retry(error):
                     raise
-                time.sleep(self.first_wait_s * 2**attempt)
-        return model(text)
+                wait_s = max(self.first_wait_s * 2 ** (attempt - 1), getattr(error, "retry_after", None) or 0)
+                (throttle.pause if throttle else time.sleep)(wait_s)
 
 
 DEFAULT_POLICY = CallPolicy()
@@ -125,7 +157,7 @@ def _replies(
     tasks = policy.concurrency or requests.sparkSession.sparkContext.defaultParallelism
     requests = requests.select(*keep, "text").repartition(tasks)
     if not isinstance(model, SparkModel):
-        return _called_in_tasks(requests, model, DataType.fromDDL(reply_type), policy, save)
+        return _called_in_tasks(requests, model, DataType.fromDDL(reply_type), replace(policy, concurrency=tasks), save)
     answered = model.transformer.transform(requests).withColumn("reply", F.expr(model.reply).try_cast(reply_type))
     return answered.select(*keep, "reply", F.when(F.col("reply").isNull(), _NO_REPLY).alias("error"))
 
@@ -137,35 +169,35 @@ def _called_in_tasks(
     arrow_type = to_arrow_type(reply)
     schema = StructType(requests.schema.fields[:-1]).add("reply", reply).add("error", "string")
 
-    def ask(model: Callable[[str], Any], request: str) -> tuple[Any, str | None]:
+    def ask(model: Callable[[str], Any], throttle: Throttle, request: pa.Scalar) -> _Outcome:
         try:
-            answer = policy.call(model, request)
+            answer = policy.call(model, request.as_py(), throttle)
             return answer, None if pa.scalar(answer, arrow_type).is_valid else _NO_REPLY
         except Exception as error:
             return None, f"{type(error).__name__}: {error}"
 
-    def ask_until_a_save_is_due(model: Callable[[str], Any], batch: pa.RecordBatch) -> pa.RecordBatch:
-        outcomes, due = [], time.monotonic() + policy.save_every_s
+    def until_a_save_is_due(batch: pa.RecordBatch, arriving: Iterator[tuple[int, _Outcome]]) -> pa.RecordBatch:
+        outcomes, due = {}, time.monotonic() + policy.save_every_s
         try:
-            for request in batch["text"]:
-                outcomes.append(ask(model, request.as_py()))
+            for place, outcome in arriving:
+                outcomes[place] = outcome
                 if time.monotonic() >= due:
                     break
         finally:
-            answered = batch.slice(0, len(outcomes)).drop_columns("text")
-            answered = answered.append_column("reply", pa.array([reply for reply, _ in outcomes], arrow_type))
-            answered = answered.append_column("error", pa.array([error for _, error in outcomes], pa.string()))
+            replies, errors = ([outcome[part] for outcome in outcomes.values()] for part in (0, 1))
+            answered = batch.drop_columns("text").take(pa.array(list(outcomes), pa.int64()))
+            answered = answered.append_column("reply", pa.array(replies, arrow_type))
+            answered = answered.append_column("error", pa.array(errors, pa.string()))
             if save and outcomes:
                 save(answered)
         return answered
 
     def ask_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = None
-        for waiting in filter(len, batches):
-            if model is None:
-                model = open_model()
-            while len(waiting):
-                yield (answered := ask_until_a_save_is_due(model, waiting))
-                waiting = waiting.slice(len(answered))
+        ask_one = None
+        for batch in filter(len, batches):
+            ask_one = ask_one or partial(ask, open_model(), policy.throttle(policy.concurrency))
+            arriving = overlapped(ask_one, batch["text"], policy.in_flight)
+            while len(answered := until_a_save_is_due(batch, arriving)):
+                yield answered
 
     return requests.mapInArrow(ask_batches, schema)

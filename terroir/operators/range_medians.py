@@ -1,7 +1,7 @@
 """Exact medians over many overlapping ranges of a group, without pairing each range with its rows.
 
-A group's rows are cut, in the order of their values, into blocks of bounded size. Counts per block tell which block
-holds the middle of each range, and only that block is searched.
+A group's rows are cut, in the order of their values, into blocks of bounded size. Two bisections count a range's rows
+in a block. Those counts tell which block holds the middle of the range, and only that block is searched.
 """
 
 from collections.abc import Sequence
@@ -9,8 +9,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from terroir.operators.evaluation import computed_once, shuffle_tasks
 from terroir.operators.joins import lookup
-from terroir.operators.ordering import numbered
+from terroir.operators.ordering import cuts_passed, numbered
 from terroir.workspace import materialize
 
 
@@ -19,18 +20,25 @@ def range_medians(
 ) -> DataFrame:
     """For each distinct range (`keys`, `low`, `high`) that holds any rows: their number, `size`, and their `median`.
 
-    A range holds the rows of its group whose `place` is from `low` to `high`; places should take few distinct values,
-    as whole numbers do. `value` must not be null, and `unique` tells rows with equal values apart.
+    A range holds the rows of its group whose `place`, a whole number, is from `low` to `high`. `value` must not be
+    null, and `unique` tells rows with equal values apart.
     """
     ranked = numbered(materialize(rows.select(*keys, place, value, unique)), keys, [value, unique], "_number")
     by_block = ranked.groupBy(*keys, F.expr(f"(_number - 1) DIV {block_rows}").alias("_block"))
     entry = F.struct(F.col(value).alias("value"), F.col(place).alias("place"))
     blocks = materialize(by_block.agg(F.sort_array(F.collect_list(entry)).alias("_entries")))
 
-    cells = blocks.select(*keys, "_block", F.explode("_entries.place").alias("_at"))
-    cells, one_range = cells.groupBy(*cells.columns).count(), [*keys, "low", "high"]
-    covered = lookup(cells, ranges.select(*one_range).distinct(), keys).where("_at BETWEEN low AND high")
-    counts = covered.groupBy(*one_range, "_block").agg(F.sum("count").alias("_own"))
+    one_range, one_block = [*keys, "low", "high"], [*keys, "_block"]
+    last_blocks = blocks.groupBy(*keys).agg(F.max("_block").alias("_last"))
+    # Both steps do far more work than their input weighs, so they are dealt out to a stated number of tasks.
+    asked = lookup(ranges.select(*one_range).distinct(), last_blocks, keys).repartition(shuffle_tasks(rows), *one_range)
+    visits = asked.withColumn("_block", F.explode(F.sequence(F.lit(0), "_last")))
+    places = blocks.select(*one_block, F.sort_array("_entries.place").alias("_places"))
+    met = visits.repartition(shuffle_tasks(rows), *one_block).join(places, one_block)
+    for bound, name in [("low - 1", "_from"), ("high", "_to")]:
+        met = cuts_passed(met, bound, "_places", block_rows, name)
+    counts = computed_once(met, "_own", F.col("_to") - F.col("_from")).where("_own > 0")
+    counts = counts.select(*one_range, "_block", "_own")
 
     whole = Window.partitionBy(*one_range)
     totals = {"size": F.sum("_own").over(whole), "_before": F.sum("_own").over(whole.orderBy("_block")) - F.col("_own")}

@@ -13,9 +13,9 @@ from terroir.functions.dates import parse_mixed_date
 from terroir.functions.numbers import DECIMAL, parse_whole_number
 from terroir.functions.text import BLANK, trimmed
 from terroir.operators.evaluation import computed_once, spread
-from terroir.operators.ordering import first_per_group
+from terroir.sources import csv_records
 from terroir.sources.appendable import set_aside
-from terroir.sources.text_files import BYTE_ORDER_MARK, CSV_DIALECT, in_reading_order, write_csv
+from terroir.sources.text_files import BYTE_ORDER_MARK, CSV_DIALECT, write_csv
 from terroir.workspace import materialize_measured
 
 log = logging.getLogger(__name__)
@@ -70,13 +70,8 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
 
     Raises ValueError if a file does not start with a header.
     """
-    scan = spark.read.options(**_DIALECT).csv(
-        path, schema=f"{_FIELDS_SCHEMA}, irregular string", columnNameOfCorruptRecord="irregular", multiLine=True
-    )
-    as_found = F.regexp_replace("irregular", r"\A[\r\n]+|[\r\n]+\z", "")
-    text = F.coalesce(as_found, F.to_csv(F.struct(*HEADER.values()), _DIALECT))
-    records = in_reading_order(scan.select(text.alias("record_text")), "record_no")
-    _refuse_headers(first_per_group(records, ["file_name"], ["record_no"]).where(~is_header()))
+    records = csv_records.read_records(spark, path, SEPARATOR)
+    _refuse_headers(records.where(F.col("opens_file") & ~is_header()))
     return records.select("record_no", "file_name", "record_text")
 
 

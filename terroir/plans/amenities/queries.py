@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from terroir.plans.amenities import catalogue, facilities, healthcare
+from terroir.plans.amenities import catalogue, facilities, healthcare, tiles
+from terroir.sources.shelves import ShelvedTable
 from terroir.sources.tables import read_table, read_tables
 from terroir.workspace import fresh_folder
 
@@ -17,6 +18,21 @@ def amenity_counts_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalogue.counts_by_area(*read_tables(spark, data_dir, "equipements", "maillage"))
 
 
+def amenity_map_tiles(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    min_zoom: int = 5,
+    max_zoom: int = 14,
+    most_markers: int = 50,
+) -> DataFrame:
+    """Write the map's amenity layer to `output`: labelled markers for every zoom and tile, clustered where crowded."""
+    table = ShelvedTable(spark, output or fresh_folder(spark, "amenity-tiles"))
+    amenities, types = read_tables(spark, data_dir, "equipements", "equipements_type")
+    tiles.publish_layer(table, tiles.build_layer(amenities, types, min_zoom, max_zoom, most_markers))
+    return tiles.read_layer(table)
+
+
 def sale_nearest_amenity(
     spark: SparkSession, data_dir: str, type_prefix: str = catalogue.EDUCATION, within_m: float = 5_000
 ) -> DataFrame:

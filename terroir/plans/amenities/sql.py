@@ -1,6 +1,6 @@
 """The amenity queries in DuckDB SQL, for the tests to compare with."""
 
-from terroir.plans.sql import MEMBERSHIPS
+from terroir.plans.sql import MEMBERSHIPS, trimmed
 
 LABELLED_AMENITIES_SQL = """
 SELECT code_commune,
@@ -19,3 +19,28 @@ FROM (SELECT *, 'all' AS domain FROM amenities UNION ALL SELECT *, left(typequ,
 JOIN {MEMBERSHIPS} USING (code_commune)
 GROUP BY ALL
 """
+
+
+def _degrees(text: str) -> str:
+    number = trimmed(f"replace({text}, ',', '.')")
+    return rf"if(regexp_full_match({number}, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)'), try_cast({number} AS DOUBLE), NULL)"
+
+
+AMENITY_MAP_TILES_SQL = f"""
+WITH tiled AS (
+    SELECT zoom::INT AS zoom, floor(2 ** zoom * (lon + 180) / 360)::INT AS tile_x,
+           floor(2 ** zoom * (1 - asinh(tan(radians(lat))) / pi()) / 2)::INT AS tile_y, lat, lon, typequ, nom
+    FROM (SELECT typequ, nom, {_degrees("latitude")} AS lat, {_degrees("longitude")} AS lon,
+                 unnest(range(5, 15)) AS zoom
+          FROM equipements)
+    WHERE abs(lat) <= 85 AND lon >= -180 AND lon < 180
+),
+counted AS (SELECT *, count(*) OVER (PARTITION BY zoom, tile_x, tile_y) AS held FROM tiled)
+SELECT zoom, tile_x, tile_y,
+       (row_number() OVER (PARTITION BY zoom, tile_x, tile_y ORDER BY lat, lon, typequ, nom))::INT AS marker_no,
+       1::BIGINT AS amenities, lat, lon, typequ, lib_mod, nom
+FROM counted LEFT JOIN equipements_type ON cod_mod = typequ WHERE held <= 50
+UNION ALL
+SELECT zoom, tile_x, tile_y, 1, count(*), avg(lat), avg(lon), NULL, NULL, NULL
+FROM counted WHERE held > 50 GROUP BY zoom, tile_x, tile_y
+"""

@@ -1,13 +1,19 @@
 """Queries across subjects over a data folder."""
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terroir.functions.codes import COMMUNE, check_level, is_any_area
+from terroir.operators.models import DEFAULT_POLICY, CallPolicy, Model
 from terroir.plans.communes import facets, profiles, repair, scorecard, segments, sidebars
+from terroir.plans.communes.fact_store import DATASETS, FactStore
+from terroir.plans.communes.site import Site
 from terroir.plans.crime.series import LATEST_YEAR
+from terroir.plans.listings.queries import TRIAL_LOAD_TIME
+from terroir.plans.reviews import keyword_models
 from terroir.sources.tables import read_table, read_tables
 from terroir.workspace import fresh_folder
 
@@ -73,6 +79,33 @@ def area_sidebar_publish(
     return sidebars.summarise(spark.read.schema(built.schema).parquet(output))
 
 
+def site_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    model: Model = keyword_models.two_way_labeller,
+    loaded_at: datetime = TRIAL_LOAD_TIME,
+    policy: CallPolicy = DEFAULT_POLICY,
+) -> DataFrame:
+    """Load and score the saved pages into the site at `output`, republish the sidebars that changed, and report how.
+
+    A new site starts from copies of the stored listings and reviews.
+    """
+    names = ("saved_pages", "maillage", "proprietes", "review_store")
+    objects, areas, listings, documents = read_tables(spark, data_dir, *names)
+    site = Site(spark, output or fresh_folder(spark, "site"))
+    site.start_from(areas, listings, documents)
+    return site.refresh(objects, areas, model, loaded_at, policy)
+
+
+def area_facts_publish(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Load sales, offences, tax and amenities into a store at `output` that serves single areas, and catalogue it."""
+    store = FactStore(spark, output or fresh_folder(spark, "area-facts"))
+    for name, dataset in DATASETS.items():
+        store.publish(name, read_table(spark, data_dir, dataset.table))
+    return store.catalogue()
+
+
 def commune_code_repair(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Copy five tables to `output` with their commune codes repaired, and report on every stored code."""
     # A copy has the columns of its original, not those declared for it.

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from terroir.functions.codes import AREA
@@ -17,10 +17,23 @@ from terroir.workspace import materialize
 SIDEBAR_STOP_WORDS = (*STOP_WORDS, "plus", "très")
 PAGE_SIZE, TOP_TERMS, TERMS_PER_SIDE = 10, 5, 10
 
+_TERMS = "array<struct<rank: int, token: string, reviews: bigint>>"
+SIDEBAR_SCHEMA = f"""id string, niveau string, code string, libelle string,
+    breadcrumb array<struct<step: int, step_niveau: string, step_code: string, step_libelle: string>>,
+    listings bigint,
+    first_page array<struct<row_in_page: int, annonce_id: string, titre: string, prix: double, surface: double,
+        pieces: int, prix_m2: double, ville: string>>,
+    top_terms {_TERMS}, positive_terms {_TERMS}, negative_terms {_TERMS}"""
+
 _IDENTITY = ["id", *AREA, "libelle"]
 _TERM_LISTS = ["top_terms", "positive_terms", "negative_terms"]
 
 
+def district(code: str) -> Column:
+    """The start of a code, which a commune shares with its département. No sidebar reads beyond its district."""
+    return F.substring(code, 1, 2)
+
+
 def build_sidebars(
     areas: DataFrame,
     listings: DataFrame,
@@ -34,9 +47,8 @@ def build_sidebars(
     without data is empty. An area's document does not depend on which others are asked for.
     """
     if asked is not None:
-        # A commune's code starts like that of its département.
-        starts = asked.select(F.substring("code", 1, 2).alias("start")).distinct()
-        is_near = F.substring("code_commune", 1, 2) == F.col("start")
+        starts = asked.select(district("code").alias("start")).distinct()
+        is_near = district("code_commune") == F.col("start")
         listings, documents = (rows.join(starts, is_near, "left_semi") for rows in (listings, documents))
     lists = {
         "breadcrumb": (breadcrumbs(areas), "step"),

@@ -109,3 +109,14 @@ SELECT source_table, old_code, status,
 FROM judged
 GROUP BY ALL
 """
+
+AREA_FACTS_PUBLISH_SQL = """
+SELECT dataset, niveau, code, count(*) AS n_rows, min(period) AS first_period, max(period) AS last_period
+FROM (
+    SELECT 'sales' AS dataset, niveau, code, strftime(date_mutation, '%Y-%m-%d') AS period FROM fonciers
+    UNION ALL SELECT 'crime', niveau, code, annee FROM reputations
+    UNION ALL SELECT 'tax', if(niveau = 'dep', 'departement', niveau), code, exercice FROM taxe_fonciers
+    UNION ALL SELECT 'amenities', 'commune', code_commune, NULL FROM equipements)
+WHERE niveau IS NOT NULL AND code IS NOT NULL
+GROUP BY ALL
+"""

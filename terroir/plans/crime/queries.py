@@ -5,11 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from terroir.functions.codes import COMMUNE
-from terroir.plans.crime import series, shares, surroundings
+from terroir.plans.crime import rollup, series, shares, surroundings
 from terroir.plans.crime.colours import BANDS
 from terroir.plans.crime.series import LATEST_YEAR
+from terroir.plans.territory.hierarchy import commune_lineage
 from terroir.sources.schemas import request_list
-from terroir.sources.tables import read_table, read_tables
+from terroir.sources.tables import SCHEMAS, read_table, read_tables
+from terroir.workspace import fresh_folder
 
 
 def crime_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,6 +29,20 @@ def crime_totals_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.totals_audit(read_table(spark, data_dir, "reputations"))
 
 
+def crime_rollup_levels(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Build the offence table of all three levels, with its `all` totals, from commune detail alone.
+
+    The table is written to `output/reputations.parquet`, and unusable detail to `output/quarantine`.
+    """
+    output = output or fresh_folder(spark, "crime-rollup")
+    offences, areas = read_tables(spark, data_dir, "reputations", "maillage")
+    lineage = commune_lineage(areas)
+    built, table = rollup.rolled_up(offences, lineage), f"{output}/reputations.parquet"
+    rollup.write_offences(built, table)
+    rollup.unusable_detail(offences, lineage).write.parquet(f"{output}/quarantine")
+    return spark.read.schema(built.schema).parquet(table)
+
+
 def crime_level_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the offences of each level and year, which every share of the map is taken from."""
     return shares.level_totals(read_table(spark, data_dir, "reputations"))
@@ -49,14 +65,16 @@ def crime_share_for_codes(
     return shares.shares_for_codes(requests, "line_no", read_table(spark, data_dir, "reputations"), level, year)
 
 
-def crime_choropleth(spark: SparkSession, data_dir: str, year: str = LATEST_YEAR) -> DataFrame:
-    """Colour every area by its share of its level's offences.
+def crime_choropleth(
+    spark: SparkSession, data_dir: str, year: str = LATEST_YEAR, offence_table: str | None = None
+) -> DataFrame:
+    """Colour every area by its share of its level's offences, as stored or as rebuilt in an `offence_table`.
 
     The legend travels with the result, in the metadata of `color`; `colours.legend` gives it as a table.
     """
     legend = {"bounds": [bound for bound, _ in BANDS], "colors": [colour for _, colour in BANDS]}
-    areas, offences = read_tables(spark, data_dir, "maillage", "reputations")
-    return shares.choropleth(areas, offences, year).withMetadata("color", legend)
+    offences = spark.read.schema(SCHEMAS["reputations"]).parquet(offence_table or f"{data_dir}/reputations.parquet")
+    return shares.choropleth(read_table(spark, data_dir, "maillage"), offences, year).withMetadata("color", legend)
 
 
 def crime_map_legend(spark: SparkSession, data_dir: str, year: str = LATEST_YEAR) -> DataFrame:

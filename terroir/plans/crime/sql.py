@@ -1,6 +1,6 @@
 """The crime queries in DuckDB SQL, for the tests to compare with."""
 
-from terroir.plans.sql import BAND_BOUNDS, BAND_COLOURS, COLOUR, rounded_quotient, trimmed
+from terroir.plans.sql import BAND_BOUNDS, BAND_COLOURS, COLOUR, MEMBERSHIPS, rounded_quotient, trimmed
 
 _SHARE = f"ratio_pour_mille, ratio_pour_mille / 10 AS value_percentage, {COLOUR} AS color"
 
@@ -113,3 +113,16 @@ SELECT niveau, color, count(*) AS areas, sum(value)::BIGINT AS offences,
 FROM ({CRIME_CHOROPLETH_SQL})
 GROUP BY niveau, color
 """
+
+CRIME_ROLLUP_LEVELS_SQL = f"""
+WITH detail AS (
+    SELECT code AS code_commune, annee, unite_de_compte, indicateur, nombre, taux_pour_mille
+    FROM reputations WHERE niveau = 'commune' AND unite_de_compte != 'all' AND annee IS NOT NULL
+),
+counted AS (FROM detail UNION ALL SELECT * REPLACE ('all' AS unite_de_compte, NULL AS indicateur) FROM detail)
+SELECT niveau, code, annee, unite_de_compte, indicateur, coalesce(sum(nombre), 0)::BIGINT AS nombre,
+       count(DISTINCT code_commune) AS communes,
+       sum(taux_pour_mille) FILTER (niveau = 'commune' AND isfinite(taux_pour_mille)) AS taux_pour_mille
+FROM counted JOIN {MEMBERSHIPS} USING (code_commune)
+GROUP BY ALL
+"""

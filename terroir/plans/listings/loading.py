@@ -4,7 +4,6 @@ import logging
 from dataclasses import dataclass
 from datetime import datetime
 from functools import reduce
-from itertools import pairwise
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,20 +15,13 @@ from terroir.plans.territory.hierarchy import communes
 from terroir.sources.appendable import AppendableTable, ParquetTable, append_missing, set_aside
 from terroir.sources.pages import LISTING_BUCKET, extract_once, has_pages, in_bucket
 from terroir.sources.tables import SCHEMAS
-from terroir.workspace import scratch_scope
+from terroir.workspace import materialize, scratch_scope
 
 log = logging.getLogger(__name__)
 
 # The longest text, in characters, that each column of the stored table accepts.
 COLUMN_LIMITS = {"titre": 255, "ville": 100, "source": 500, "code_commune": 10}
 
-# Conditions that part a database's listings by the first hex digit of their id, so that 16 tasks read them.
-ID_SPLITS = (
-    "annonce_id < '1' OR annonce_id IS NULL",
-    *(f"annonce_id >= '{low}' AND annonce_id < '{high}'" for low, high in pairwise("123456789abcdef")),
-    "annonce_id >= 'f'",
-)
-
 
 @dataclass(frozen=True)
 class LoadReport:
@@ -45,9 +37,10 @@ def listings_table(spark: SparkSession, path: str, copy_of: DataFrame | None = N
     """The listings table at `path`, first given any listings of `copy_of` that it lacks.
 
     Files hold ranges of commune codes, so a page of one commune or département reads few of them. The id lets a
-    large city fill several files.
+    large city fill several files, and its Bloom filters let a small load pass over the files that hold none of its ids.
     """
-    table = ParquetTable(spark, path, SCHEMAS["proprietes"], cluster_by=["code_commune", "annonce_id"])
+    order = ["code_commune", "annonce_id"]
+    table = ParquetTable(spark, path, SCHEMAS["proprietes"], cluster_by=order, bloom_filters=["annonce_id"])
     if copy_of is not None:
         append_missing(table, copy_of, ["annonce_id"])
     return table
@@ -116,4 +109,4 @@ def _append_listings(cards: DataFrame, table: AppendableTable, loaded_at: dateti
         F.lit(loaded_at).alias("created_at"),
         F.lit(None).cast("timestamp").alias("updated_at"),
     )
-    return append_missing(table, listings, ["annonce_id"])
+    return append_missing(table, materialize(listings), ["annonce_id"])

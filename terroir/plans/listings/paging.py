@@ -18,23 +18,23 @@ def pages_by_area(
     listings: DataFrame, page_size: int = 10, level: str | None = None, code: str | None = None
 ) -> DataFrame:
     """Lay out the listings of every commune and département, or of one if level and code are both given."""
-    _check_paging(1, page_size)
+    check_paging(1, page_size)
     placed = by_commune_and_departement(listings, level, code)
     index = F.col("position") - 1
     return numbered(placed, AREA, ["code_commune", "annonce_id"], "position").select(
         *AREA,
         (F.floor(index / page_size) + 1).alias("page"),
         (index % page_size + 1).cast("int").alias("row_in_page"),
-        *_shown_columns(),
+        *shown_columns(),
     )
 
 
 def first_pages(listings: DataFrame, page_size: int = 10) -> DataFrame:
     """Page 1 of `pages_by_area`, for which each task passes on only a page's worth of every area."""
-    _check_paging(1, page_size)
+    check_paging(1, page_size)
     placed = by_commune_and_departement(listings)
     leading = top_per_group(placed, AREA, ["code_commune", "annonce_id"], page_size, "row_in_page")
-    return leading.select(*AREA, "row_in_page", *_shown_columns())
+    return leading.select(*AREA, "row_in_page", *shown_columns())
 
 
 def listing_counts(listings: DataFrame) -> DataFrame:
@@ -45,7 +45,7 @@ def listing_counts(listings: DataFrame) -> DataFrame:
 
 def page_counts(listings: DataFrame, areas: DataFrame, page: int = 1, page_size: int = 10) -> DataFrame:
     """Every known commune and département with its number of listings and the navigation for one page."""
-    _check_paging(page, page_size)
+    check_paging(page, page_size)
     counted = areas.where(F.col("niveau").isin(COMMUNE, DEPARTEMENT)).join(listing_counts(listings), AREA, "left")
     return counted.fillna(0, ["total_items"]).select(
         *AREA,
@@ -62,11 +62,11 @@ def fetch_page(
     listings: DataFrame, page: int = 1, page_size: int = 10, level: str | None = None, code: str | None = None
 ) -> DataFrame:
     """One page of the catalogue with its totals. An area filter applies only if level and code are given."""
-    _check_paging(page, page_size)
+    check_paging(page, page_size)
     if level and code:
         listings = listings.where(in_commune_or_departement("code_commune", level, code))
     order, end = [*nulls_last("code_commune"), "annonce_id"], page * page_size
-    shown = listings.select("code_commune", *_shown_columns())
+    shown = listings.select("code_commune", *shown_columns())
     if end <= SHALLOW_POSITIONS:
         placed = top_rows(shown, order, end, "position")
     else:
@@ -75,12 +75,13 @@ def fetch_page(
         placed.withColumn("row_in_page", F.col("position") - (end - page_size))
         .where(F.col("row_in_page").between(1, page_size))
         .withColumn("total_items", listings.agg(F.count("*")).scalar())
-        .select(F.col("row_in_page").cast("int"), *_shown_columns(), "total_items")
+        .select(F.col("row_in_page").cast("int"), *shown_columns(), "total_items")
         .withColumn("total_pages", _total_pages(page_size))
     )
 
 
-def _check_paging(page: int, page_size: int) -> None:
+def check_paging(page: int, page_size: int) -> None:
+    """Raise ValueError unless there can be such a page."""
     if page < 1:
         raise ValueError(f"pages count from 1, got {page}")
     if not 1 <= page_size <= MAX_PAGE_SIZE:
@@ -91,6 +92,7 @@ def _total_pages(page_size: int) -> Column:
     return F.greatest(F.ceil(F.col("total_items") / page_size), F.lit(1))
 
 
-def _shown_columns() -> list[Column | str]:
+def shown_columns() -> list[Column | str]:
+    """What a page shows of a listing."""
     prix, surface, prix_m2 = (nan_as_null(name).alias(name) for name in ("prix", "surface", "prix_m2"))
     return ["annonce_id", "titre", prix, surface, "pieces", prix_m2, "ville"]

@@ -1,16 +1,18 @@
 """Listing jobs and queries over a data folder."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import UTC, datetime
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from terroir.functions.codes import in_commune_or_departement
 from terroir.plans.listings import (
     cards,
     comparables,
+    cursors,
     history,
     loading,
     paging,
@@ -19,11 +21,12 @@ from terroir.plans.listings import (
     valuation,
     withdrawals,
 )
-from terroir.sources.appendable import DatabaseTable
+from terroir.sources.appendable import DatabaseTable, stored_for
+from terroir.sources.schemas import request_list
 from terroir.sources.sql import run_sql
 from terroir.sources.tables import read_table, read_tables
 from terroir.sources.text_files import read_json, write_json
-from terroir.workspace import fresh_folder
+from terroir.workspace import fresh_folder, materialize
 
 log = logging.getLogger(__name__)
 
@@ -69,6 +72,23 @@ def listing_ingest(
     return loaded.join(stored.where(F.col("created_at") == loaded_at), "annonce_id", "left_anti").drop("updated_at")
 
 
+def listing_lookup(
+    spark: SparkSession, data_dir: str, ids: Sequence[str] | None = None, table: str | None = None
+) -> DataFrame:
+    """Tell for your `ids`, or else for every listing on the saved pages, whether it is stored and since when.
+
+    In a `table` that the listing load has written, a few ids are found without reading the files that lack them.
+    """
+    if ids is None:
+        asked = cards.distinct_listings(cards.extract_cards(read_table(spark, data_dir, "saved_pages")))
+    else:
+        asked = request_list(spark, "annonce_id", ids)
+    asked = materialize(asked.select("annonce_id").distinct())
+    stored = stored_for(loading.listings_table(spark, table or f"{data_dir}/proprietes.parquet"), asked, "annonce_id")
+    answers = asked.join(stored.join(asked, "annonce_id", "left_semi"), "annonce_id", "left")
+    return answers.selectExpr("annonce_id", "created_at IS NOT NULL AS stored", "code_commune", "prix", "created_at")
+
+
 def listing_smoke_load(
     spark: SparkSession, data_dir: str, output: str | None = None, object_count: int = 3
 ) -> DataFrame:
@@ -126,6 +146,38 @@ def listing_page_fetch(
     return paging.fetch_page(read_table(spark, data_dir, "proprietes"), page, page_size, level, code)
 
 
+def listing_page_by_cursor(
+    spark: SparkSession,
+    data_dir: str,
+    cursor: str | None = None,
+    page_size: int = 100,
+    backwards: bool = False,
+    level: str | None = None,
+    code: str | None = None,
+) -> DataFrame:
+    """Fetch the page of the catalogue, or of one area, that follows or precedes the `cursor` of a listing."""
+    listings = read_table(spark, data_dir, "proprietes")
+    if level and code:
+        listings = listings.where(in_commune_or_departement("code_commune", level, code))
+    return cursors.page_beside(listings, cursor, page_size, backwards)
+
+
+def listing_bookmarks(spark: SparkSession, data_dir: str, output: str | None = None, stride: int = 1000) -> DataFrame:
+    """Number the catalogue once and write the cursor of every `stride`-th listing to `output`, for deep pages."""
+    output = output or fresh_folder(spark, "listing-bookmarks")
+    return cursors.Bookmarks.write(read_table(spark, data_dir, "proprietes"), output, stride).marks
+
+
+def listing_deep_page(
+    spark: SparkSession, data_dir: str, page: int | None = None, page_size: int = 100, bookmarks: str | None = None
+) -> DataFrame:
+    """Jump to any numbered page of the catalogue, by default the last, by saved `bookmarks` or new ones."""
+    marked = cursors.Bookmarks(spark.read.parquet(bookmarks) if bookmarks else listing_bookmarks(spark, data_dir))
+    paging.check_paging(1, page_size)
+    page = max(1, -(-marked.total_items() // page_size)) if page is None else page
+    return cursors.numbered_page(read_table(spark, data_dir, "proprietes"), marked, page, page_size)
+
+
 def listing_price_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise asking prices per square metre for every commune, département and region."""
     return prices.price_stats(*read_tables(spark, data_dir, "proprietes", "maillage"))

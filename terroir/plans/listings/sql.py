@@ -104,3 +104,23 @@ LEFT JOIN (FROM {HOME_LOTS} WHERE year(date_mutation) = 2024) s
     AND 5 * surface_bati::DOUBLE BETWEEN 4 * surface AND 6 * surface
 GROUP BY annonce_id, l.code_commune, l.type_local, surface, prix_m2
 """
+
+_CATALOGUE = """(
+    SELECT *, row_number() OVER (ORDER BY code_commune NULLS LAST, annonce_id) AS position,
+           count(*) OVER () AS total_items, coalesce(hex(code_commune), '-') || '.' || hex(annonce_id) AS cursor
+    FROM proprietes)"""
+
+LISTING_PAGE_BY_CURSOR_SQL = f"""
+SELECT position::INT AS row_in_page, {_SHOWN}, cursor, total_items > 100 AS has_more
+FROM {_CATALOGUE} WHERE position <= 100
+"""
+
+LISTING_BOOKMARKS_SQL = f"""
+SELECT position, code_commune, annonce_id, cursor FROM {_CATALOGUE} WHERE position % 1000 = 1 OR position = total_items
+"""
+
+LISTING_DEEP_PAGE_SQL = f"""
+SELECT ((position - 1) % 100 + 1)::INT AS row_in_page, {_SHOWN}, cursor, total_items,
+       (total_items + 99) // 100 AS total_pages
+FROM {_CATALOGUE} WHERE (position + 99) // 100 = total_pages
+"""

@@ -92,7 +92,7 @@ def apply_delivery(table: VersionedTable, raw_sales: DataFrame, areas: DataFrame
     applied again or overlaps another. Lots of unknown communes wait for a delivery that can place them.
 
     The first delivery writes the whole table. A later one reads only the years that it touches, of both sums
-    and fingerprints, and writes only the rows that change, until the table is due for a new snapshot.
+    and fingerprints, and writes only the rows that change, until a year is due for a new snapshot of its own.
     """
     lineage = commune_lineage(areas)
     placed = raw_sales.join(lineage, "code_commune", "left_semi")

@@ -1,11 +1,13 @@
 """Sales and tax queries over a data folder."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from terroir.plans.market import charts, facts, placing, prices
+from terroir.plans.market import charts, facts, name_index, placing, price_index, prices
 from terroir.plans.territory.hierarchy import commune_lineage
+from terroir.sources.shelves import ShelvedTable
 from terroir.sources.tables import read_table, read_tables
 from terroir.workspace import fresh_folder
 
@@ -54,6 +56,21 @@ def sales_name_contains(spark: SparkSession, data_dir: str, text: str = "ourg-en
     return facts.named_like(read_table(spark, data_dir, "valeurs_foncieres"), text)
 
 
+def sales_name_search(
+    spark: SparkSession,
+    data_dir: str,
+    texts: Sequence[str] = ("ourg-en", "Val", "Île"),
+    loosely: bool = False,
+    output: str | None = None,
+    saved_index: str | None = None,
+) -> DataFrame:
+    """Find the raw sales for several parts of names in sales stored by name: a `saved_index`, or one in `output`."""
+    index = ShelvedTable(spark, saved_index or output or fresh_folder(spark, "sales-by-name"))
+    if not saved_index:
+        name_index.publish_sales(index, read_table(spark, data_dir, "valeurs_foncieres"))
+    return name_index.search_sales(index, texts, loosely)
+
+
 def sales_rollup_levels(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Sum raw sales into daily facts for all three levels.
 
@@ -81,6 +98,17 @@ def sale_price_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return prices.quarterly_trend(*read_tables(spark, data_dir, "valeurs_foncieres", "maillage"))
 
 
+def sale_price_index(
+    spark: SparkSession,
+    data_dir: str,
+    base: str = price_index.BASE_PERIOD,
+    min_price_m2: float = 100,
+    max_price_m2: float = 50_000,
+) -> DataFrame:
+    """Estimate a monthly home price index by département and overall, net of which communes and homes sold."""
+    return price_index.monthly_index(read_table(spark, data_dir, "valeurs_foncieres"), base, min_price_m2, max_price_m2)
+
+
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the spread of sale prices per square metre by département and overall."""
     return prices.price_spread(read_table(spark, data_dir, "valeurs_foncieres"))

@@ -148,3 +148,8 @@ SELECT id_mutation, code_commune, latitude, longitude, coalesce(len(codes), 0) A
        if(list_contains(codes, code_commune), 'confirmed', if(codes IS NULL, 'outside', 'elsewhere')) AS status
 FROM sales LEFT JOIN covering USING (latitude, longitude)
 """
+
+SALES_NAME_SEARCH_SQL = """
+SELECT text, sale.* FROM (VALUES ('ourg-en'), ('Val'), ('Île')) asked(text)
+JOIN valeurs_foncieres sale ON contains(nom_commune, text)
+"""

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from terroir.functions.text import STOP_WORDS, tokens
 from terroir.operators.evaluation import spread
-from terroir.operators.models import Model
+from terroir.operators.models import DEFAULT_POLICY, CallPolicy, Model
 from terroir.plans.reviews import (
     chain,
     classifier,
@@ -159,10 +159,11 @@ def sentiment_score_pending(
     model: Model = keyword_models.two_way_labeller,
     pattern: str = "*",
     input_limit: int | None = MODEL_INPUT_LIMIT,
+    policy: CallPolicy = DEFAULT_POLICY,
 ) -> DataFrame:
     """Have a model label the pending reviews of the indices matching `pattern`, and return the store."""
     copy = _store_copy(spark, data_dir, output)
-    sentiment.score_pending(copy, model, pattern, input_limit=input_limit)
+    sentiment.score_pending(copy, model, pattern, policy, input_limit)
     scored = F.col("old_sentiment").isNull() & F.col("sentiment").isNotNull()
     return _before_and_after(copy).select(*DOCUMENT_KEY, "code_commune", "sentiment", scored.alias("scored"))
 
@@ -173,10 +174,11 @@ def sentiment_relabel_all(
     output: str | None = None,
     model: Model = keyword_models.three_way_labeller,
     input_limit: int | None = MODEL_INPUT_LIMIT,
+    policy: CallPolicy = DEFAULT_POLICY,
 ) -> DataFrame:
     """Have a model relabel every review, and return each document's label before and after."""
     copy = _store_copy(spark, data_dir, output)
-    sentiment.relabel_all(copy, model, input_limit=input_limit)
+    sentiment.relabel_all(copy, model, policy, input_limit)
     changed = ~F.col("sentiment").eqNullSafe(F.col("old_sentiment"))
     compared = _before_and_after(copy).withColumn("changed", changed)
     return compared.select(*DOCUMENT_KEY, "code_commune", "old_sentiment", "sentiment", "changed")
@@ -189,10 +191,11 @@ def sentiment_translate_upsert(
     translator: Model = keyword_models.glossary_translator,
     scorer: Model = keyword_models.english_scorer,
     translator_version: str | None = None,
+    policy: CallPolicy = DEFAULT_POLICY,
 ) -> DataFrame:
     """Translate and score the pending reviews into the current index, and return that index."""
     copy = _store_copy(spark, data_dir, output)
-    sentiment.translate_and_score(copy, translator, scorer, translator_version=translator_version)
+    sentiment.translate_and_score(copy, translator, scorer, CURRENT_INDEX, policy, translator_version)
     action = F.when(F.col("text_en").isNull(), "kept").when(F.col("existed"), "updated").otherwise("inserted")
     index = _before_and_after(copy).where(F.col("idx") == CURRENT_INDEX)
     return index.select("comment_id", action.alias("action"), "code_commune", "text_en", *_SCORES)
@@ -205,12 +208,13 @@ def reviews_to_sentiment_terms(
     model: Model = keyword_models.two_way_labeller,
     stop_words: Sequence[str] = STOP_WORDS,
     input_limit: int | None = MODEL_INPUT_LIMIT,
+    policy: CallPolicy = DEFAULT_POLICY,
 ) -> DataFrame:
     """Load review pages, score what is pending, and publish each commune's positive and negative terms."""
     output = output or fresh_folder(spark, "review-chain")
     copy = _store_copy(spark, data_dir, f"{output}/store")
     objects = read_table(spark, data_dir, "saved_pages")
-    return chain.run_chain(objects, copy, model, output, stop_words, input_limit=input_limit)
+    return chain.run_chain(objects, copy, model, output, stop_words, policy, input_limit)
 
 
 def sentiment_classifier(

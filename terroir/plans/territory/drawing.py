@@ -26,12 +26,16 @@ class Viewport(NamedTuple):
 
 def in_viewports(areas: DataFrame, viewports: Sequence[Viewport]) -> DataFrame:
     """One row per viewport and area whose centre lies in it. An area without a centre is never hidden."""
+    return shown_in(with_centres(areas), viewports).select("viewport", *AREA, "libelle", "lat", "lon")
+
+
+def shown_in(centred: DataFrame, viewports: Sequence[Viewport]) -> DataFrame:
+    """Repeat each row for every `viewport` that holds its `lat` and `lon`, or for all if they are null."""
     boxes = [F.struct(*(F.lit(value).alias(name) for name, value in box._asdict().items())) for box in viewports]
     return (
-        with_centres(areas)
-        .select("*", F.inline(F.array(*boxes)))
+        centred.select("*", F.inline(F.array(*boxes)))
         .where("lat IS NULL OR (lat BETWEEN south AND north AND lon BETWEEN west AND east)")
-        .select("viewport", *AREA, "libelle", "lat", "lon")
+        .select("viewport", *centred.columns)
     )
 
 

@@ -4,12 +4,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from terroir.functions.codes import COMMUNE, is_area
+from terroir.functions.codes import AREA, COMMUNE, is_area
 from terroir.functions.text import trimmed
 from terroir.operators.evaluation import spread
-from terroir.plans.territory import drawing, hierarchy, neighbours, search
+from terroir.plans.territory import drawing, hierarchy, map_index, neighbours, search
 from terroir.plans.territory.drawing import Viewport
 from terroir.sources.schemas import request_list
+from terroir.sources.shelves import ShelvedTable
 from terroir.sources.tables import read_table, read_tables
 from terroir.workspace import fresh_folder
 
@@ -71,6 +72,21 @@ def areas_in_viewport(spark: SparkSession, data_dir: str, viewports: Sequence[Vi
     return drawing.in_viewports(read_table(spark, data_dir, "maillage"), [Viewport(*box) for box in viewports])
 
 
+def viewport_outlines(
+    spark: SparkSession,
+    data_dir: str,
+    viewports: Sequence[Viewport] = VIEWPORTS,
+    output: str | None = None,
+    saved_index: str | None = None,
+) -> DataFrame:
+    """Fetch the outlines in each viewport from areas stored by position: a `saved_index`, or one in `output`."""
+    index = ShelvedTable(spark, saved_index or output or fresh_folder(spark, "map-index"), map_index.AREAS_PER_SHELF)
+    if not saved_index:
+        map_index.publish_areas(index, read_table(spark, data_dir, "maillage"))
+    shown = map_index.read_viewports(index, [Viewport(*box) for box in viewports])
+    return shown.select("viewport", "id", *AREA, "libelle", "lat", "lon", "shape")
+
+
 def thin_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Thin detailed outlines for drawing, keeping every ring closed."""
     return drawing.thinned_outlines(spread(read_table(spark, data_dir, "maillage")))

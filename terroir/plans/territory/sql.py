@@ -121,3 +121,8 @@ FROM (SELECT *, {_MATCH_RANK} AS match_rank FROM terms, maillage WHERE length(te
 WHERE match_rank IS NOT NULL
 QUALIFY result_no <= 10
 """
+
+VIEWPORT_OUTLINES_SQL = f"""
+SELECT viewport, id, niveau, code, shown.libelle, lat, lon, shape
+FROM ({AREAS_IN_VIEWPORT_SQL}) shown JOIN maillage USING (niveau, code)
+"""

@@ -13,6 +13,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Iterative jobs and streams run the same stages again and again, more than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Batches of whole pages or texts are copied several times outside the heap on their way to a Python task.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(4 * 2**20),
     # Recording the Python call site of every column makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

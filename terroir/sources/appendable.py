@@ -2,15 +2,25 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from itertools import batched
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terroir.operators.joins import not_yet_in
 from terroir.sources import folders
 from terroir.sources.schemas import conformed, declared_schema, empty_table
-from terroir.workspace import observed
+from terroir.sources.splits import SplitPlanner, can_split_by
+from terroir.workspace import materialize_measured, observed, scratch_scope
+
+# Up to this many keys are looked up one by one. For more, it is cheaper to scan the stored keys.
+MOST_KEYS_LOOKED_UP = 1000
+
+# Spark hands a longer list to Parquet only as the range from its least to its greatest value.
+_KEYS_PER_LIST = 10
+# A file is skipped only if it denies every key of a lookup, so its filter has to be far stricter than usual.
+_BLOOM_FALSE_POSITIVES, _BLOOM_MOST_BYTES = 1e-7, 32 * 2**20
 
 
 class AppendableTable(Protocol):
@@ -19,6 +29,9 @@ class AppendableTable(Protocol):
     def read(self) -> DataFrame:
         """The rows stored so far."""
 
+    def look_up(self, key: str, values: Sequence) -> DataFrame:
+        """The stored rows whose `key` is one of a few values."""
+
     def append(self, rows: DataFrame) -> int:
         """Add rows and return their number."""
 
@@ -27,7 +40,9 @@ class AppendableTable(Protocol):
 class ParquetTable:
     """A Parquet folder with a declared schema. It reads as empty until it is first written.
 
-    Each load is cut into sorted ranges of `cluster_by`, so that a filter on the first of them skips most files.
+    Each load is cut into sorted ranges of `cluster_by`, so that a filter on the first of them skips most files. A key
+    that is scattered over all files, such as a hash, is named in `bloom_filters` instead: each file then gets a filter
+    that tells for certain which values it lacks.
     """
 
     spark: SparkSession
@@ -35,6 +50,8 @@ class ParquetTable:
     schema: str
     partition_by: Sequence[str] = ()
     cluster_by: Sequence[str] = ()
+    bloom_filters: Sequence[str] = ()
+    rows_per_file: int = 1_000_000
 
     def read(self) -> DataFrame:
         """The rows stored so far."""
@@ -42,26 +59,48 @@ class ParquetTable:
             return empty_table(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(self.path)
 
+    def look_up(self, key: str, values: Sequence) -> DataFrame:
+        """The stored rows whose `key` is one of a few values. Row groups that deny them all are not read."""
+        # The set is the quick test for a row, and the short lists are the form that reaches the Bloom filters.
+        short_lists = [F.col(key).isin(*some) for some in batched(values, _KEYS_PER_LIST)]
+        return self.read().where(F.col(key).isin(*values) & _any_of(short_lists))
+
+    @scratch_scope()
     def append(self, rows: DataFrame) -> int:
         """Add rows under the declared schema, missing columns as null, and return their number."""
-        rows = conformed(rows, self.schema)
+        rows, expected = conformed(rows, self.schema), self.rows_per_file
         if self.cluster_by:
-            order = [*self.partition_by, *self.cluster_by]
+            # Ranges are cut by a sample, for which the rows would be computed a second time.
+            rows, found = materialize_measured(rows, count=F.count("*"))
+            order, expected = [*self.partition_by, *self.cluster_by], min(expected, found["count"] + 1)
             rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
         elif self.partition_by:
             # Gathers each partition into few files, yet splits a large one over many tasks.
             rows = rows.hint("rebalance", *self.partition_by)
         rows, written = observed(rows, count=F.count("*"))
-        rows.write.mode("append").partitionBy(*self.partition_by).parquet(self.path)
+        writer = rows.write.options(maxRecordsPerFile=self.rows_per_file, **self._bloom_options(expected))
+        writer.mode("append").partitionBy(*self.partition_by).parquet(self.path)
         return written.get["count"]
 
+    def _bloom_options(self, keys_per_file: int) -> dict[str, object]:
+        of_column = {
+            "parquet.bloom.filter.enabled": True,
+            "parquet.bloom.filter.expected.ndv": keys_per_file,
+            "parquet.bloom.filter.fpp": _BLOOM_FALSE_POSITIVES,
+            "parquet.enable.dictionary": False,
+        }
+        options = {f"{name}#{column}": value for column in self.bloom_filters for name, value in of_column.items()}
+        return {**options, "parquet.bloom.filter.max.bytes": _BLOOM_MOST_BYTES}
+
 
 @dataclass(frozen=True)
 class DatabaseTable:
-    """A table of a database, reached through JDBC. For reading, `table` may be a subquery in parentheses.
+    """A table of a database, reached through JDBC. For reading, `table` may be a subquery with an alias.
 
-    `options` go to Spark's JDBC source as they are. Give `partitionColumn`, `lowerBound`, `upperBound`
-    and `numPartitions` there, or `splits`, conditions that divide the rows, to read with many tasks.
+    `options` go to Spark's JDBC source as they are. Unless they name a `partitionColumn`, or `splits` gives conditions
+    that divide the rows, each task reads `rows_per_task` rows in the order of `split_by`, or else of the first column.
+    Those columns should have an index, and the database must know standard `OFFSET … FETCH`. At most `connections`
+    tasks read or write at a time.
     """
 
     spark: SparkSession
@@ -69,27 +108,66 @@ class DatabaseTable:
     table: str
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     splits: Sequence[str] = ()
+    split_by: Sequence[str] = ()
+    rows_per_task: int = 250_000
+    connections: int = 32
 
     def read(self) -> DataFrame:
         """The table's rows. Filters and column choices are pushed to the database."""
-        predicates = list(self.splits) or None
-        return self.spark.read.jdbc(self.url, self.table, predicates=predicates, properties=dict(self.options))
+        if "partitioncolumn" in map(str.lower, self.options):
+            return self._scan(self.table)
+        return self._scan(self.table, self.splits or self.planned_splits()).coalesce(self.connections)
+
+    def planned_splits(self) -> list[str]:
+        """Conditions that part the rows evenly, however their keys are distributed."""
+        columns = self._scan(self.table).schema
+        keys = [columns[name] for name in self.split_by] or list(filter(can_split_by, columns[:1]))
+        if self.rows_per_task < 1 or not all(map(can_split_by, keys)):
+            raise ValueError("a task reads a row or more, by columns of whole numbers, decimals, text or dates")
+        dialect = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
+        planner = SplitPlanner(
+            self.table, self.rows_per_task, lambda query: self._scan(f"({query}) probe"), dialect.compileValue
+        )
+        return list(planner.conditions([dialect.quoteIdentifier(key.name) for key in keys]))
+
+    def look_up(self, key: str, values: Sequence) -> DataFrame:
+        """The stored rows whose `key` is one of a few values, which the database finds by its own index."""
+        return self._scan(self.table).where(F.col(key).isin(*values))
 
     def append(self, rows: DataFrame) -> int:
         """Insert rows, with one transaction per task, and return their number."""
-        rows, written = observed(rows, count=F.count("*"))
+        rows, written = observed(rows.coalesce(self.connections), count=F.count("*"))
         rows.write.jdbc(self.url, self.table, mode="append", properties=dict(self.options))
         return written.get["count"]
 
+    def _scan(self, relation: str, conditions: Sequence[str] = ()) -> DataFrame:
+        # Without a fetch size, some drivers hold a task's whole result in memory.
+        properties = {"fetchsize": "10000", **self.options}
+        return self.spark.read.jdbc(self.url, relation, predicates=list(conditions) or None, properties=properties)
+
+
+def stored_for(table: AppendableTable, rows: DataFrame, key: str) -> DataFrame:
+    """Stored rows among which are all that share a `key` with `rows`: just those if `rows` are few, else the table."""
+    values = [row[0] for row in rows.select(key).take(MOST_KEYS_LOOKED_UP + 1)]
+    return table.read() if len(values) > MOST_KEYS_LOOKED_UP else table.look_up(key, sorted(set(values) - {None}))
+
 
 def append_missing(table: AppendableTable, rows: DataFrame, keys: Sequence[str]) -> int:
     """Append the rows whose keys are not stored yet, and return their number.
 
-    The first load of a key wins, so a load that stopped part-way can simply be run again.
+    The first load of a key wins, so a load that stopped part-way can simply be run again. `rows` are read several
+    times: pass them materialized if they are costly.
     """
-    return table.append(not_yet_in(table.read(), rows, keys))
+    return table.append(not_yet_in(stored_for(table, rows, keys[0]), rows, keys))
 
 
 def set_aside(rows: DataFrame, quarantine: str, keys: Sequence[str]) -> int:
     """Add rejected rows to a Parquet folder, once each however often the job is run."""
     return append_missing(ParquetTable(rows.sparkSession, quarantine, declared_schema(rows)), rows, keys)
+
+
+def _any_of(conditions: list[Column]) -> Column:
+    """A balanced tree of ORs, which stays shallow however many there are."""
+    if len(conditions) < 2:
+        return conditions[0] if conditions else F.lit(False)
+    return _any_of(conditions[::2]) | _any_of(conditions[1::2])

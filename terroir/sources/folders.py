@@ -1,5 +1,6 @@
 """The few folder operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+from contextlib import closing
 from urllib.parse import quote
 
 from py4j.java_gateway import JavaObject
@@ -51,5 +52,18 @@ def create_folder(spark: SparkSession, path: str) -> None:
 
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, failing if it is already there."""
+    write_text(spark, path, "")
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file, failing if it is already there."""
+    system, location = locate(spark, path)
+    with closing(system.create(location, False)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
     system, location = locate(spark, path)
-    system.create(location, False).close()
+    with closing(system.open(location)) as stream:
+        return stream.readAllBytes().decode()

@@ -1,13 +1,15 @@
 """A keyed Parquet table that is changed without ever overwriting a file.
 
-Plain Parquet has no merge, and overwriting a folder loses it if the job stops half-way. So every write
-goes to a new folder, and counts only once an empty marker of the same name is in `_published`. A
-version is a whole snapshot or, to keep small updates cheap, just the rows that changed.
+Plain Parquet has no merge, and overwriting a folder loses it if the job stops half-way. So every write goes to a new
+folder, and counts only once an empty marker of the same name is in `_published`. A folder is a snapshot of some or all
+partitions or, to keep small updates cheap, just the rows that changed. When a partition has gathered enough changes
+they are folded into a new snapshot of that partition alone, so a busy one never causes a quiet one to be rewritten.
 
-There must be one writer at a time. Nothing is ever deleted: folders before the latest snapshot are no
-longer read and can be expired by the owner of the storage.
+There must be one writer at a time. Nothing is ever deleted: whatever `layout` does not list is no longer read and can
+be expired by the owner of the storage.
 """
 
+import json
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -23,12 +25,16 @@ from terroir.sources.schemas import conformed, empty_table
 
 _SNAPSHOT, _CHANGES = "snapshot", "changes"
 
+# For each partition, such as `idx=a`, the folder with its snapshot and then those with its later changes.
+Layout = dict[str, list[str]]
+
 
 @dataclass(frozen=True)
 class VersionedTable:
     """The table under `root`. Until its first version it reads as `seed`, which is never modified.
 
-    The names of the versions that are written through this object end in `job`, if it is given.
+    The columns of `partition_by` are among the `keys`, so a row never moves. The names of the versions that are written
+    through this object end in `job`, if it is given.
     """
 
     spark: SparkSession
@@ -40,39 +46,56 @@ class VersionedTable:
     changes_per_snapshot: int = 16
     job: str = ""
 
+    def __post_init__(self) -> None:
+        if not set(self.partition_by) <= set(self.keys):
+            raise ValueError(f"the partition columns {self.partition_by} must be among the keys {self.keys}")
+
     def versions(self) -> list[str]:
         """The names of the published versions, oldest first."""
         return folders.names_in(self.spark, f"{self.root}/_published")
 
+    def layout(self) -> Layout:
+        """The folders that hold the current rows. A table without partitions has one, with an empty name."""
+        versions = self.versions()
+        return json.loads(folders.read_text(self.spark, f"{self.root}/_layouts/{versions[-1]}")) if versions else {}
+
     def read(self) -> DataFrame:
         """The current rows. The result stays valid when later versions are published."""
-        current = self._since_last_snapshot()
-        if not current:
-            return empty_table(self.spark, self.schema) if self.seed is None else conformed(self.seed, self.schema)
-        snapshot, *changes = map(self._read_version, current)
-        if not changes:
-            return snapshot
-        history = reduce(DataFrame.union, (rows.withColumn("_age", F.lit(-i)) for i, rows in enumerate(changes)))
-        latest = first_per_group(history, self.keys, ["_age"]).drop("_age")
-        return replace_by_key(snapshot, latest, self.keys).select(*snapshot.columns)
+        if self.seed is not None and not self.versions():
+            return conformed(self.seed, self.schema)
+        return self._rows(self.layout())
 
     def publish(self, rows: DataFrame, receipts: DataFrame | None = None) -> None:
         """Make `rows` the whole table. `receipts` are recorded in the same step, or not at all."""
-        self._write(rows, _SNAPSHOT, receipts)
+        name, written = self._write(rows, _SNAPSHOT)
+        self._commit(name, written, receipts)
 
     def upsert(self, rows: DataFrame, receipts: DataFrame | None = None) -> None:
         """Insert or replace whole rows, whose keys are unique. Repeating this is harmless."""
-        if self._is_snapshot_due():
+        if not self.versions():
             self.publish(replace_by_key(self.read(), rows, self.keys), receipts)
-        else:
-            self._write(rows, _CHANGES, receipts)
+            return
+        (name, written), layout = self._write(rows, _CHANGES), self.layout()
+        layout |= {partition: [*layout.get(partition, ()), name] for partition in written}
+        if due := _with_more_changes_than(self.changes_per_snapshot, layout):
+            name, folded = self._write(self._rows(due), _SNAPSHOT)
+            layout |= folded
+        self._commit(name, layout, receipts)
 
     def patch(self, fields: DataFrame, merge: Merge) -> None:
         """Change some fields of some rows, as `merge` does: `update_columns` or `upsert_columns`."""
-        if self._is_snapshot_due():
-            self.publish(merge(self.read(), fields, self.keys))
+        if self.versions():
+            self.upsert(merge(self.read().join(fields, list(self.keys), "left_semi"), fields, self.keys))
         else:
-            self._write(merge(self.read().join(fields, list(self.keys), "left_semi"), fields, self.keys), _CHANGES)
+            self.publish(merge(self.read(), fields, self.keys))
+
+    def compact(self) -> list[str]:
+        """Fold all changes into snapshots now, for instance ahead of much reading. Returns the partitions rewritten."""
+        layout = self.layout()
+        if due := _with_more_changes_than(0, layout):
+            name, folded = self._write(self._rows(due), _SNAPSHOT)
+            self._commit(name, layout | folded)
+        return sorted(due)
 
     def receipts(self, schema: str) -> DataFrame:
         """The receipts of all published versions, by which a job knows what input it has applied.
@@ -86,23 +109,44 @@ class VersionedTable:
             return empty_table(self.spark, schema)
         return self.spark.read.schema(schema).option("basePath", folder).parquet(*recorded).drop("version")
 
-    def _is_snapshot_due(self) -> bool:
-        return not 0 < len(self._since_last_snapshot()) <= self.changes_per_snapshot
+    def _rows(self, layout: Layout) -> DataFrame:
+        snapshots = self._scans({partition: names[:1] for partition, names in layout.items()})
+        changes = self._scans({partition: names[1:] for partition, names in layout.items()})
+        snapshot = reduce(DataFrame.union, snapshots) if snapshots else empty_table(self.spark, self.schema)
+        if not changes:
+            return snapshot
+        history = reduce(DataFrame.union, (rows.withColumn("_age", F.lit(-i)) for i, rows in enumerate(changes)))
+        latest = first_per_group(history, self.keys, ["_age"]).drop("_age")
+        return replace_by_key(snapshot, latest, self.keys).select(*snapshot.columns)
 
-    def _since_last_snapshot(self) -> list[str]:
-        versions = self.versions()
-        start = max((i for i, name in enumerate(versions) if _SNAPSHOT in name), default=0)
-        return versions[start:]
+    def _scans(self, layout: Layout) -> list[DataFrame]:
+        """The listed partitions of each folder, oldest folder first."""
+
+        def scan(name: str) -> DataFrame:
+            folder = f"{self.root}/{name}"
+            listed = [f"{folder}/{partition}" for partition, names in layout.items() if name in names]
+            rows = self.spark.read.schema(self.schema).option("basePath", folder).parquet(*listed)
+            # Spark files an empty partition value as null; text that tables are partitioned by is never null.
+            return conformed(rows.fillna("", list(self.partition_by)), self.schema)
 
-    def _read_version(self, name: str) -> DataFrame:
-        rows = self.spark.read.schema(self.schema).parquet(f"{self.root}/{name}")
-        # Spark files an empty partition value as null; text that tables are partitioned by is never null.
-        return conformed(rows.fillna("", list(self.partition_by)), self.schema)
+        return [scan(name) for name in sorted(set().union(*layout.values()))]
 
-    def _write(self, rows: DataFrame, kind: str, receipts: DataFrame | None = None) -> None:
+    def _write(self, rows: DataFrame, kind: str) -> tuple[str, Layout]:
+        """Write a folder that nothing refers to yet."""
         name = f"{len(self.versions()) + 1:09d}-{kind}-{uuid.uuid4().hex[:8]}-{self.job}".rstrip("-")
-        conformed(rows, self.schema).write.partitionBy(*self.partition_by).parquet(f"{self.root}/{name}")
+        folder = f"{self.root}/{name}"
+        conformed(rows, self.schema).write.partitionBy(*self.partition_by).parquet(folder)
+        if not self.partition_by:
+            return name, {"": [name]}
+        return name, {entry: [name] for entry in folders.names_in(self.spark, folder) if "=" in entry}
+
+    def _commit(self, name: str, layout: Layout, receipts: DataFrame | None = None) -> None:
         if receipts is not None:
             partitions = [column for column in self.partition_by if column in receipts.columns]
             receipts.write.partitionBy(*partitions).parquet(f"{self.root}/_receipts/version={name}")
+        folders.write_text(self.spark, f"{self.root}/_layouts/{name}", json.dumps(layout))
         folders.create_marker(self.spark, f"{self.root}/_published/{name}")
+
+
+def _with_more_changes_than(limit: int, layout: Layout) -> Layout:
+    return {partition: names for partition, names in layout.items() if len(names) - 1 > limit}

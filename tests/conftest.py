@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from terroir import cli
 from terroir.session import build_session
 from tests.odd_tables import write_odd_tables
 
@@ -54,6 +55,28 @@ def data_dir(request) -> str:
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture
+def run(spark, monkeypatch):
+    """Run a command line in the tests' session, giving its exit code."""
+    monkeypatch.setattr(cli, "build_session", lambda *_: spark)
+    return lambda line: cli.main(line.split())
+
+
+@pytest.fixture
+def settings(spark):
+    """Change the session's settings for one test."""
+    changed = []
+
+    def apply(values: dict[str, str]) -> None:
+        for name, value in values.items():
+            spark.conf.set(name, value)
+        changed.extend(values)
+
+    yield apply
+    for name in changed:
+        spark.conf.unset(name)
+
+
 @pytest.fixture
 def many_tasks(spark):
     """Keep small inputs spread over many tasks, as large ones would be."""

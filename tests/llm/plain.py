@@ -1,5 +1,6 @@
 """What the operators compute, written as plainly as possible for small inputs."""
 
+import base64
 import hashlib
 import re
 from collections import Counter, defaultdict
@@ -18,6 +19,69 @@ def nulls_last(value) -> tuple:
     return value is None, value or 0
 
 
+def page_archive(pages: list[dict]) -> list[dict]:
+    responses, report = {}, []
+    for page in sorted(pages, key=lambda page: nulls_last(page["page_id"] and -page["page_id"])):
+        payload = (page["html"] or "").encode()
+        report.append({
+            "page_id": page["page_id"],
+            "payload_bytes": len(payload),
+            "payload_digest": base64.b32encode(hashlib.sha1(payload).digest()).decode(),
+            "record_type": "revisit" if payload in responses else "response",
+            "refers_to": responses.get(payload),
+        })
+        responses.setdefault(payload, page["page_id"])
+    return report
+
+
+def shared_line_report(documents: list[dict]) -> list[dict]:
+    def key(line: str) -> str:
+        return lowered(line.strip(" \t\v\f\r"))
+
+    holders, report = defaultdict(set), []
+    split = [(row["doc_id"], (row["text"] or "").split("\n")) for row in documents]
+    for doc_id, lines in split:
+        for line in lines:
+            holders[key(line)].add(doc_id)
+    owners = {line: max(ids - {None}) for line, ids in holders.items() if len(line) >= 20 and len(ids) >= 3}
+    for doc_id, lines in split:
+        kept = [line for line in lines if owners.get(key(line), doc_id) == doc_id]
+        counts = {"n_lines": len(lines), "n_dropped": len(lines) - len(kept)}
+        report.append({"doc_id": doc_id, **counts, "kept_sha256": sha256("\n".join(kept))})
+    return report
+
+
+def contamination_report(documents: list[dict], benchmark: list[dict]) -> list[dict]:
+    def words_of(row: dict) -> tuple[str, ...]:
+        return tuple(re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lowered(row["text"])))
+
+    holders, report = defaultdict(set), []
+    for item in benchmark:
+        words = words_of(item)
+        for at in range(max(len(words) - 9, bool(words))):
+            holders[words[at : at + 10]].add(item["item_id"])
+    sizes = set(map(len, holders))
+    for row in documents:
+        words, hit, items = words_of(row), set(), set()
+        for at, size in ((at, size) for size in sizes for at in range(len(words) - size + 1)):
+            if found := holders.get(words[at : at + size]):
+                hit.update(range(at, at + size))
+                items.update(map(str, found - {None}))
+        counts = {"n_words": len(words), "n_hit": len(hit), "n_items": len(items), "contaminated": bool(hit)}
+        report.append({"doc_id": row["doc_id"], **counts, "items_sha256": sha256(",".join(sorted(items)))})
+    return report
+
+
+def exact_copy_groups(documents: list[dict]) -> list[dict]:
+    groups, report = defaultdict(list), []
+    for row in sorted(documents, key=lambda row: (-len(row["text"] or ""), nulls_last(row["doc_id"]))):
+        groups[re.sub(r"[\x20\x09-\x0D]", "", row["text"] or "")].append(row["doc_id"])
+    for text, ids in groups.items():
+        shared = {"keep_id": ids[0], "group_size": len(ids), "text_sha256": sha256(text)}
+        report += ({"doc_id": doc_id, "kept": place == 0, **shared} for place, doc_id in enumerate(ids))
+    return report
+
+
 def shingle_set(text: str | None, width: int) -> frozenset:
     words = re.findall(r"[^\x20\x09-\x0D]+", lowered(text))
     return frozenset(tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, bool(words))))

@@ -1,14 +1,14 @@
 """Chat formatting with black-box templates. All turns here are made up."""
 
-import hashlib
-
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import PythonException
 
-from terroir.llm import chat, chat_template
+from terroir.llm import chat, chat_template, queries
 from terroir.llm.corpus import SCHEMAS, read_table
 from tests.llm.corpora import with_clashing_columns
+from tests.llm.plain import sha256
 from tests.support import assert_same_rows, frame, grouped, records, table_rows
 
 AWKWARD = st.lists(st.sampled_from(["#", "### ", "</turn>", "\\", "H", "E", ": ", "\n", "a", "b", "🙂"])).map("".join)
@@ -26,12 +26,25 @@ def forgetting_earlier_reasoning(turns):
     return bracketed([*earlier, *turns[-1:]])
 
 
-def cut(text, spans):
-    return [text[start:end] for start, end in spans]
+def numbering_rounds(turns):
+    return "".join(f"[Round {place // 2 + 1}] {role}: {text}\n" for place, (role, text) in enumerate(turns))
+
 
+def with_end_marker(turns):
+    return bracketed(turns) + "<end>"
 
-def sha256(text: str) -> str:
-    return hashlib.sha256(text.encode()).hexdigest()
+
+def reasoned_turns(count: int):
+    return [("assistant", f"<think>{n}</think>a{n}") if n % 2 else ("user", f"q{n}") for n in range(count)]
+
+
+def conversations(spark, *counts: int):
+    rows = [(count, number, *turn) for count in counts for number, turn in enumerate(reasoned_turns(count))]
+    return frame(spark, SCHEMAS["conversations"], rows)
+
+
+def cut(text, spans):
+    return [text[start:end] for start, end in spans]
 
 
 @settings(deadline=None)
@@ -54,7 +67,7 @@ def test_spans_are_found_in_an_unknown_template():
     ("template", "shown"),
     [
         (forgetting_earlier_reasoning, ["a sum?", "four", "b", "<think>so</think>ok"]),
-        (lambda turns: bracketed(turns) + "<end>", [said.strip() for _, said in TURNS]),
+        (with_end_marker, [said.strip() for _, said in TURNS]),
         (lambda turns: bracketed(turns[-2:]), ["", "", "b", "<think>so</think>ok"]),
     ],
 )
@@ -64,8 +77,12 @@ def test_rewritten_history_is_detected_and_located_anew(template, shown):
 
 
 def test_conversations_are_read_back_whole(spark, corpus_dir):
+    forged = [
+        {"conv_id": -7, "turn": turn, "role": role, "text": "\\### Assistant: </turn> ok"}
+        for turn, role in enumerate(["user", "assistant"])
+    ]
     expected = []
-    for conv_id, rows in grouped(table_rows(corpus_dir, "conversations"), "conv_id").items():
+    for conv_id, rows in grouped(table_rows(corpus_dir, "conversations") + forged, "conv_id").items():
         ordered = sorted((row["turn"] is None, row["turn"] or 0, row["role"] or "", row["text"] or "") for row in rows)
         turns = [(role, text) for *_, role, text in ordered]
         trained = "".join(text for role, text in turns if role == "assistant")
@@ -78,13 +95,34 @@ def test_conversations_are_read_back_whole(spark, corpus_dir):
             "formatted_chars": len(chat_template.render(turns)),
         })
     turns = with_clashing_columns(read_table(spark, corpus_dir, "conversations"))
-    assert_same_rows(chat.digest_conversations(chat.format_conversations(turns)), expected)
+    assert_same_rows(chat.digest_conversations(chat.format_conversations(turns)), expected[:-1])
+    assert_same_rows(queries.chat_digests(spark, corpus_dir, frame(spark, SCHEMAS["conversations"], forged)), expected)
+
+
+@pytest.mark.parametrize("template", [numbering_rounds, forgetting_earlier_reasoning, with_end_marker])
+def test_a_conversation_of_any_length_is_what_the_template_makes_of_all_its_turns(spark, template):
+    formatted = records(chat.format_conversations(conversations(spark, 64, 66, 200), template))
+    assert len(formatted) == 3
+    for row in formatted:
+        turns = reasoned_turns(row["conv_id"])
+        answers = [text for _, text in turns[1::2]]
+        if template is forgetting_earlier_reasoning:
+            answers[:-1] = (text.partition("</think>")[2] for text in answers[:-1])
+        assert row["text"] == template(turns) and row["rewrites_history"] == (template is not numbering_rounds)
+        assert cut(row["text"], map(dict.values, row["loss_mask"])) == answers
+
+
+@pytest.mark.parametrize("template", [numbering_rounds, with_end_marker])
+def test_a_false_declaration_fails_the_job(spark, template):
+    with pytest.raises(PythonException, match="looks back more than 2"):
+        chat.format_conversations(conversations(spark, 66), chat.LocalTemplate(template, 2)).collect()
 
 
 def test_the_parts_of_a_long_conversation_join_up(spark):
     turns = [(("user", "assistant")[number % 2], f"turn {number}") for number in range(1001)]
     rows = frame(spark, SCHEMAS["conversations"], [(1, number**2, *turn) for number, turn in enumerate(turns)])
-    parts = records(chat.format_conversations(rows, bracketed, turns_per_part=10).orderBy("part"))
+    template = chat.LocalTemplate(bracketed, look_back=1)
+    parts = records(chat.format_conversations(rows, template, turns_per_part=10).orderBy("part"))
     assert [len(part["turns"]) for part in parts] == [10] * 100 + [1]
     assert "".join(part["text"] for part in parts) == bracketed(turns)
     trained = [part["text"][span["start"] : span["end"]] for part in parts for span in part["loss_mask"]]

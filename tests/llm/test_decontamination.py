@@ -8,6 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from terroir.llm import decontamination
 from terroir.llm.decontamination import drop_contaminated, find_contamination
 from terroir.llm.winnowing import winnow
 from terroir.llm.words import split_words
@@ -60,3 +61,15 @@ def test_ten_shared_words_drop_a_row_and_nine_do_not(spark):
     kept = drop_contaminated(docs, with_clashing_columns(benchmark(spark, [(None, QUESTION)])))
     assert kept.columns == docs.columns and tuples(kept, "doc_id", "text") == clean
     assert drop_contaminated(docs, benchmark(spark, [])).count() == 6
+
+
+def test_an_instruction_that_all_items_share_is_not_multiplied_by_them(spark, monkeypatch):
+    joined, overlaps = [], decontamination._overlaps
+    monkeypatch.setattr(decontamination, "_overlaps", lambda found: joined.append(found.count()) or overlaps(found))
+    opening = "read the passage below and pick the one best answer now"
+    items = [(item, f"{opening} item{item}") for item in range(1000)]
+    docs = [(doc_id, f"{opening} doc{doc_id} " * 10) for doc_id in range(200)]
+    found = find_contamination(documents(spark, [*docs, (200, items[7][1][9:])]), benchmark(spark, items))
+    everything = [(doc_id, 110, list(range(1000))) for doc_id, _ in docs]
+    assert tuples(found, "doc_id", "n_hit", "items") == [*everything, (200, 10, [7])]
+    assert joined == [200 * 10 * 2 + 1]

@@ -5,8 +5,8 @@ from collections import Counter
 import corpus_pipeline
 from terroir.llm.corpus import read_table
 from terroir.workspace import materialize
-from tests.llm.corpora import BOILERPLATE, CLASHING_NAMES, prose, with_clashing_columns
-from tests.support import records
+from tests.llm.corpora import BOILERPLATE, CLASHING_NAMES, documents, prose, with_clashing_columns
+from tests.support import records, tuples
 
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, odd_corpus):
@@ -18,7 +18,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, odd_corpus):
         results.append(records(docs))
     good, stripped, distinct, clean, packed = (Counter(row["doc_id"] for row in rows) for rows in results)
 
-    assert good.keys().isdisjoint(range(130, 142)) and good == stripped
+    assert good.keys().isdisjoint(range(130, 142)) and (good - stripped).keys() <= {None, 10, 11, -(2**63)}
     texts = {row["doc_id"]: (row["text"], row["n_chars"]) for row in results[1]}
     assert texts[142] == (prose(142), len(prose(142))) and texts[145][0].endswith(BOILERPLATE)
     assert (stripped[20], distinct[20], distinct[-(2**63)], distinct[2**63 - 1]) == (3, 1, 1, 0)
@@ -27,5 +27,19 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, odd_corpus):
     assert all(len(piece["ids"]) == 4 * piece["length"] for piece in results[4])
 
 
+def test_copies_leave_one_whole_text_and_no_remnants(spark, odd_corpus):
+    menu = "\n".join(f"Item {number}" for number in range(60))
+    copied, edited = f"{prose(1)}\n{menu}", "\n".join(prose(seed, 10) for seed in range(20))
+    rows = [
+        *((doc_id, copied) for doc_id in (1, 2, 3)),
+        *((doc_id, f"{edited}\n{prose(100 + doc_id, 10)}") for doc_id in (4, 5, 6)),
+        *[(7, f"{BOILERPLATE}\n"), (8, f"Short\nlines of\nits very own\n{BOILERPLATE}"), (9, BOILERPLATE), (10, "")],
+    ]
+    docs = documents(spark, rows)
+    for _, stage in corpus_pipeline.STAGES[1:3]:
+        docs = materialize(stage(spark, docs, odd_corpus))
+    assert tuples(docs) == [rows[2], rows[5], (8, "Short\nlines of\nits very own"), *rows[-2:]]
+
+
 def test_empty_tables_pass_through_every_stage(spark, empty_corpus):
     assert corpus_pipeline.run(spark, empty_corpus).collect() == []

@@ -1,13 +1,16 @@
 """The attention-based quality classifier."""
 
+import math
 import zlib
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from terroir.llm import quality, queries
 from terroir.llm.attention import GatedAttention
+from terroir.llm.corpus import read_table
 from terroir.llm.passages import PASSAGE_BYTES, describe_passages
 from tests.llm.corpora import documents, prose, shouting, with_clashing_columns
 from tests.support import frame, grouped, records, table_rows, tuples
@@ -34,6 +37,43 @@ def test_gradients_equal_finite_differences():
         assert slope == pytest.approx((gradient * change).sum(), rel=1e-4, abs=1e-14), name
 
 
+def test_scores_equal_a_forward_pass_written_as_loops(spark, odd_corpus):
+    model = queries.quality_model(read_table(spark, odd_corpus, "documents"), odd_corpus)
+    weights = model.weights
+
+    def sigmoid(value: float) -> float:
+        return 1 / (1 + math.exp(-value))
+
+    def plain_score(text: str | None) -> float:
+        raised, outputs = [], []
+        for passage in describe_passages(pa.array([text], pa.string()))[0]:
+            inputs = ((passage - model.centre) / model.scale).tolist()
+            units = zip(weights["encoder"].T.tolist(), weights["encoder_bias"])
+            encoded = [math.tanh(math.sumprod(inputs, unit) + bias) for unit, bias in units]
+            gated = [
+                math.tanh(math.sumprod(encoded, content)) * sigmoid(math.sumprod(encoded, gate))
+                for content, gate in zip(weights["content"].T.tolist(), weights["gate"].T.tolist())
+            ]
+            raised.append(math.exp(math.sumprod(gated, weights["relevance"])))
+            outputs.append(math.sumprod(encoded, weights["output"]))
+        return sigmoid(math.sumprod(raised, outputs) / sum(raised) + weights["output_bias"][0])
+
+    rows = table_rows(odd_corpus, "documents")
+    expected = [{"doc_id": row["doc_id"], "score": plain_score(row["text"])} for row in rows]
+    assert_same_rows(queries.quality_scores(spark, odd_corpus).select("doc_id", "score"), expected, 1e-5)
+
+
+def test_held_out_labels_languages_and_sources_change_no_score(spark, tiny_dir, tmp_path):
+    marks = [
+        row | {"quality": 1 - row["quality"]} if zlib.crc32(str(row["doc_id"]).encode()) % 4 == 2 else row
+        for row in table_rows(tiny_dir, "labels")
+    ]
+    docs = [row | {"lang": "xx", "source": None} for row in table_rows(tiny_dir, "documents")]
+    for name, rows in {"labels.parquet": marks, "documents.parquet": docs}.items():
+        pq.write_table(pa.Table.from_pylist(rows, pq.read_schema(f"{tiny_dir}/{name}")), tmp_path / name)
+    assert tuples(queries.quality_scores(spark, str(tmp_path))) == tuples(queries.quality_scores(spark, tiny_dir))
+
+
 def test_passages_cover_the_text_and_ignore_its_neighbours():
     texts = [None, "", "x" * (3 * PASSAGE_BYTES + 1), "again again", prose(1, 500)]
     features, counts = describe_passages(pa.array(texts))
@@ -71,10 +111,11 @@ def test_the_sample_is_bounded_and_does_not_depend_on_partitioning(spark, monkey
     assert len(sample[1]) == 7 and quality.fit_quality_model(docs.repartition(5), marks, max_bytes=750) == sample
 
 
-def test_without_labels_nothing_is_rejected(spark):
+def test_without_labels_nothing_is_rejected(spark, caplog):
     docs = documents(spark, [(1, shouting(1)), (None, None)])
     model = quality.fit_quality_model(docs, labels(spark, [(1, None), (None, 0), (2, 0)]))
     assert model is None and tuples(quality.score_quality(docs, model), "score") == [(1.0,), (1.0,)]
+    assert "no model" in caplog.text
 
 
 def test_a_few_giant_texts_do_not_crowd_the_others_out_of_the_sample(spark, monkeypatch):

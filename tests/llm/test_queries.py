@@ -1,11 +1,14 @@
 """What holds for several queries alike."""
 
+import inspect
+
 import pytest
 from pyspark.sql.classic.dataframe import DataFrame
 from pyspark.sql.udf import UserDefinedFunction
 
 from terroir.llm import queries, sql
-from tests.support import assert_same_rows, run_duckdb
+from tests.llm import plain
+from tests.support import assert_same_rows, run_duckdb, table_rows
 
 NATIVE = [queries.shared_line_report, queries.exact_copy_groups, queries.shard_plan]
 OTHERS = [
@@ -28,6 +31,13 @@ def test_query_equals_its_sql(spark, corpus_dir, name):
     assert_same_rows(getattr(queries, name)(spark, corpus_dir), expected)
 
 
+@pytest.mark.parametrize("name", ["page_archive", "shared_line_report", "contamination_report", "exact_copy_groups"])
+def test_query_equals_plain_python(spark, corpus_dir, name):
+    plain_version = getattr(plain, name)
+    tables = (table_rows(corpus_dir, table) for table in inspect.signature(plain_version).parameters)
+    assert_same_rows(getattr(queries, name)(spark, corpus_dir), plain_version(*tables))
+
+
 @pytest.mark.parametrize("query", OTHERS)
 def test_empty_tables_give_no_rows(spark, empty_corpus, query):
     assert query(spark, empty_corpus).collect() == []

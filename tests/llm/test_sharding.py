@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from terroir.llm import queries
 from terroir.llm.sharding import assign_shards, with_hilbert_index, write_shards
 from tests.llm.corpora import CLASHING_NAMES, with_clashing_columns
-from tests.support import frame, grouped, records, table_rows
+from tests.support import frame, grouped, records, table_rows, tuples
 
 
 def assert_gapless_slots(rows):
@@ -28,6 +28,25 @@ def test_the_curve_visits_every_cell_by_single_steps(spark, dimensions, bits):
     assert all(sum(abs(a - b) for a, b in zip(one, other)) == 1 for (_, one), (_, other) in pairwise(path))
 
 
+def drawn_curve(bits: int) -> list[tuple[int, int]]:
+    """The plane curve as four smaller ones, of which the first and the last are mirrored."""
+    if not bits:
+        return [(0, 0)]
+    inner, half = drawn_curve(bits - 1), 2 ** (bits - 1)
+    return [
+        *((y, x) for x, y in inner),
+        *((x, y + half) for x, y in inner),
+        *((x + half, y + half) for x, y in inner),
+        *((2 * half - 1 - y, half - 1 - x) for x, y in inner),
+    ]
+
+
+def test_shards_are_stretches_of_the_curve_as_it_is_drawn(spark):
+    cells = drawn_curve(4)
+    plan = assign_shards(frame(spark, "x int, y int", sorted(cells)), ["x", "y"], 8, bits=4)
+    assert tuples(plan) == sorted((*cell, index, *divmod(index, 32)) for index, cell in enumerate(cells))
+
+
 def test_shards_are_equal_runs_of_the_curve(spark, corpus_dir):
     plan = sorted(records(queries.shard_plan(spark, corpus_dir)), key=lambda row: (row["shard"], row["slot"]))
     texts = [(row["doc_id"], (row["text"] or "").encode()) for row in table_rows(corpus_dir, "documents")]
@@ -35,7 +54,7 @@ def test_shards_are_equal_runs_of_the_curve(spark, corpus_dir):
     assert Counter((row["doc_id"], row["size"], row["text_crc32"]) for row in plan) == expected
     counts = Counter(row["shard"] for row in plan)
     assert sorted(counts) == list(range(8)) and max(counts.values()) - min(counts.values()) <= 1
-    assert all(one["curve_index"] <= other["curve_index"] for one, other in pairwise(plan))
+    assert all(one <= other for one, other in pairwise((row["curve_index"], row["text_crc32"]) for row in plan))
     assert_gapless_slots(plan)
 
 

@@ -46,6 +46,17 @@ def tuples(result: DataFrame, *columns: str) -> list[tuple]:
     return sorted((tuple(row.values()) for row in records(chosen)), key=_sort_key)
 
 
+def plan_of(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def scan_metric(rows: DataFrame, name: str) -> list[int]:
+    """Run a plan, for which adaptive execution must be off, and return one metric of each of its scans."""
+    rows.collect()
+    scans = rows._jdf.queryExecution().executedPlan().collectLeaves()
+    return [scans.apply(i).metrics().apply(name).value() for i in range(scans.size())]
+
+
 def table_rows(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 

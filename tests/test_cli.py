@@ -5,7 +5,6 @@ from pathlib import Path
 
 import pytest
 
-from terroir import cli
 from terroir.catalogue import QUERIES
 from terroir.plans.amenities.facilities import HEADER
 from terroir.plans.reviews.store import open_store
@@ -18,12 +17,6 @@ MODELS = "terroir.plans.reviews.keyword_models"
 silent_model = constant(None)
 
 
-@pytest.fixture
-def run(spark, monkeypatch):
-    monkeypatch.setattr(cli, "build_session", lambda *_: spark)
-    return lambda line: cli.main(line.split())
-
-
 @pytest.fixture
 def pages(tmp_path):
     folder = tmp_path / "pages"
@@ -82,14 +75,14 @@ def test_listing_jobs(spark, run, pages, tmp_path):
     "job",
     [
         f"score-reviews --model {MODELS}:two_way_labeller --input-limit 0 --save-every 5",
-        f"relabel-reviews --model {MODELS}:three_way_labeller --concurrency 2",
+        f"relabel-reviews --model {MODELS}:three_way_labeller --concurrency 2 --in-flight 4 --calls-per-s 50",
         f"translate-reviews --translator {MODELS}:glossary_translator --scorer {MODELS}:english_scorer",
     ],
     ids=lambda job: job.split()[0],
 )
 def test_review_jobs(spark, run, pages, tmp_path, job):
     assert run(f"load-reviews --pages-folder {pages} --store {tmp_path}/store --stop-words french") == 0
-    assert run(f"{job} --store {tmp_path}/store") == 0
+    assert run(f"{job} --store {tmp_path}/store") == run(f"compact-reviews --store {tmp_path}/store") == 0
     assert tuples(open_store(spark, f"{tmp_path}/store").read(), "comment_id", "sentiment") == [
         ("1", "positive"), ("2", "negative")
     ]

@@ -12,7 +12,7 @@ from terroir import workspace
 from terroir.operators.evaluation import spread
 from terroir.operators.joins import replace_by_key, update_columns, upsert_columns
 from terroir.plans.crawl.inventory import object_census
-from terroir.plans.listings.loading import ID_SPLITS, listings_table, load_listings
+from terroir.plans.listings.loading import listings_table, load_listings
 from terroir.plans.listings.queries import listing_sql_scan
 from terroir.plans.reviews.store import load_reviews, open_store
 from terroir.sources import trees
@@ -53,6 +53,35 @@ def test_upserts_write_only_changes_until_a_new_snapshot_is_due(spark, tmp_path)
     ]
 
 
+def test_forty_patches_to_one_partition_never_rewrite_another(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), SCHEMA, ["part", "id"], ["part"], changes_per_snapshot=3)
+    table.publish(frame(spark, SCHEMA, [(part, key, "old") for part in ("busy", "quiet/é", "") for key in range(3)]))
+    table.upsert(frame(spark, SCHEMA, [("quiet/é", 1, "once"), ("new", 1, "once")]))
+    others = {path for path in tmp_path.glob("*/part=*") if path.name != "part=busy"}
+    for number in range(40):
+        table.patch(frame(spark, SCHEMA, [("busy", number % 2, f"v{number}")]), update_columns)
+    assert {path for path in tmp_path.glob("*/part=*") if path.name != "part=busy"} == others
+    assert max(map(len, table.layout().values())) <= 4
+    changed = [("busy", 0, "v38"), ("busy", 1, "v39"), ("new", 1, "once"), ("quiet/é", 1, "once")]
+    assert tuples(table.read().where("value != 'old'")) == changed and table.read().count() == 10
+
+
+def test_compacting_rewrites_only_the_partitions_with_changes(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), SCHEMA, ["part", "id"], ["part"])
+    table.publish(frame(spark, SCHEMA, [("a", 1, "old"), ("a", 2, "old"), ("b", 1, "old")]))
+    table.upsert(frame(spark, SCHEMA, [("a", 1, "new")]))
+    before = table.read()
+    assert (table.compact(), table.compact()) == (["part=a"], [])
+    first, _, last = table.versions()
+    assert table.layout() == {"part=a": [last], "part=b": [first]}
+    assert tuples(table.read()) == tuples(before) == [("a", 1, "new"), ("a", 2, "old"), ("b", 1, "old")]
+
+
+def test_a_row_cannot_change_its_partition(spark, tmp_path):
+    with pytest.raises(ValueError, match="among the keys"):
+        VersionedTable(spark, str(tmp_path), SCHEMA, ["id"], ["part"])
+
+
 def test_a_write_that_stops_part_way_publishes_nothing(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path), SCHEMA, ["id"])
     table.publish(frame(spark, SCHEMA, [("a", 1, "first")]), receipts=spark.range(1))
@@ -118,11 +147,6 @@ def test_a_load_opens_each_page_once_and_does_not_shuffle_it(spark, tmp_path, mo
     assert spread(pages := pages_of(objects, "web-scraping")) is pages
 
 
-def test_the_default_splits_of_a_database_hold_every_listing_once(spark):
-    ids = frame(spark, "annonce_id string", [(None,), ("",), ("Z",), *((f"{n:02x}",) for n in range(256)), ("z",)])
-    assert set(tuples(ids.select(sum(F.when(F.expr(split), 1).otherwise(0) for split in ID_SPLITS)))) == {(1,)}
-
-
 def test_listings_can_be_loaded_into_and_read_from_a_database(spark, tmp_path):
     # Derby ships with Spark and runs here in memory inside Spark's own process: no server, no port.
     spark._jvm.System.setProperty("derby.stream.error.file", f"{tmp_path}/derby.log")
