@@ -1,7 +1,10 @@
 """Choosing which members of a bucket to compare, when all that matters is which of them end up connected.
 
-A table of members has a row for each `bucket` and `node`, with the node's `n_shingles` and its `reach`: how many
-shingles it can have in common with a partner that it has to meet in this bucket.
+A table of members has a row for each `bucket` and `node`, with the node's `component` so far, its `n_shingles` and its
+`reach`: how many shingles it can have in common with a partner that it has to meet in this bucket.
+
+A table of pairs has the nodes `src` and `dst`, and the `link` between their components that a match would make. A pair
+is only listed if it is `alike`, a condition on the structs `one` and `other`, which hold each node's `signature`.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -11,67 +14,59 @@ from terroir.operators.evaluation import shuffle_tasks
 from terroir.operators.joins import lookup
 from terroir.workspace import materialize
 
+NODE = ["node", "component", "n_shingles"]
+
 
 def overlap_suffices(overlap: Column, sizes: Column, percent: int) -> Column:
     """Whether two sets whose sizes add up to `sizes` are similar enough if they share `overlap` members."""
-    return 100 * overlap >= percent * (sizes - overlap)
-
-
-def in_company(members: DataFrame, percent: int) -> DataFrame:
-    """The members that are not alone and could match their bucket's smallest set, with the bucket's `size`."""
-    sizes = members.groupBy("bucket").agg(F.count("*").alias("size"), F.min("n_shingles").alias("smallest"))
-    could_match = overlap_suffices(F.col("reach"), F.col("n_shingles") + F.col("smallest"), percent)
-    return members.join(materialize(sizes.where("size > 1")), "bucket").where(could_match).drop("smallest")
+    return (100 + percent) * overlap >= percent * sizes
 
 
-def spokes(members: DataFrame) -> DataFrame:
-    """The distinct pairs (`src`, `dst`) of a member and the hub of its bucket.
-
-    The hub is the member with most company over all its buckets. Among variants of one text that is the most typical,
-    which the others are likeliest to match, and it is the same in most of their buckets.
-    """
-    weighed = lookup(members, members.groupBy("node").agg(F.sum("size").alias("company")), ["node"])
-    hubs = weighed.groupBy("bucket").agg(F.max(F.struct("company", "node"))["node"].alias("dst"))
-    return lookup(members, hubs, ["bucket"]).selectExpr("node AS src", "dst").where("src != dst").distinct()
+def hub_pairs(members: DataFrame, nodes: DataFrame, percent: int, alike: Column) -> DataFrame:
+    """The pairs of a member and its bucket's hub, which is the least node."""
+    hubs = members.groupBy("bucket").agg(F.min("node").alias("dst"))
+    spokes = lookup(members, hubs, ["bucket"]).selectExpr("node AS src", "dst").where("src != dst").distinct()
+    described = nodes.select("node", F.struct(*NODE, F.col("n_shingles").alias("reach"), "signature"))
+    met = spokes.join(described.toDF("dst", "other"), "dst").join(described.toDF("src", "one"), "src")
+    return _likely_pairs(met, percent, alike)
 
 
-def unsettled(members: DataFrame, components: DataFrame) -> DataFrame:
-    """The members of the buckets that still hold several `components`.
+def unsettled(members: DataFrame) -> DataFrame:
+    """The members of the buckets that still hold several components.
 
-    Each gets its `component`, whether it `is_stray`, that is outside the bucket's largest one, and the bucket's `size`
-    and number of `strays`.
+    Each gets its bucket's `size` and number of `strays`, and whether it `is_stray`: outside its largest component.
     """
-    labelled = members.drop("size").join(components, "node", "left")
-    labelled = labelled.withColumn("component", F.coalesce("component", "node"))
     largest = F.max(F.struct("count", "component")).alias("largest")
-    mixed = labelled.groupBy("bucket", "component").count().groupBy("bucket").agg(F.sum("count").alias("size"), largest)
+    mixed = members.groupBy("bucket", "component").count().groupBy("bucket").agg(F.sum("count").alias("size"), largest)
     mixed = mixed.withColumn("strays", F.col("size") - F.col("largest.count")).where("strays > 0")
     is_stray = F.col("component") != F.col("largest.component")
-    return lookup(labelled, mixed, ["bucket"]).withColumn("is_stray", is_stray).drop("largest")
+    return lookup(members, mixed, ["bucket"]).withColumn("is_stray", is_stray).drop("largest")
 
 
 def by_rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
-    """Deal the sets (`node`, `shingles`) into a bucket for each of their rarest shingles.
+    """Deal nodes, given with their `shingles`, into a bucket for each of their rarest ones.
 
     With all sets in one order, the first shingle that two similar ones share comes so early in both that the rest is
     still enough (Xiao, Wang, Lin and Yu, "Efficient similarity joins for near duplicate detection", 2008). So no pair
-    is lost, while texts that share only a common passage no longer meet.
+    is lost, while texts that share only a common passage no longer meet, and one with too much of its own meets none.
     """
     held = sets.select("node", F.explode("shingles").alias("bucket"))
-    counted = lookup(held, held.groupBy("bucket").count().where("count > 1"), ["bucket"])
-    shared = counted.groupBy("node").agg(F.sort_array(F.collect_list(F.struct("count", "bucket"))).alias("shared"))
-    sized = shared.join(sets.select("node", F.size("shingles").cast("long").alias("n_shingles")), "node")
-    placed = sized.select("node", "n_shingles", F.size("shared").cast("long").alias("n_shared"), "shared.bucket")
-    placed = placed.selectExpr("node", "n_shingles", "n_shared", "posexplode(bucket) AS (place, bucket)")
-    members = placed.selectExpr("bucket", "node", "n_shingles", "n_shared - place AS reach")
-    return members.where(100 * F.col("reach") >= percent * F.col("n_shingles"))
+    counted = held.join(materialize(held.groupBy("bucket").count().where("count > 1")), "bucket")
+    rarest_first = F.sort_array(F.collect_list(F.struct("count", "bucket")))["bucket"]
+    shared = counted.groupBy("node").agg(rarest_first.alias("shared"), F.count("*").alias("n_shared"))
+    placed = shared.join(sets, "node").selectExpr(*NODE, "n_shared", "posexplode(shared) AS (place, bucket)")
+    members = placed.selectExpr("bucket", *NODE, "n_shared - place AS reach")
+    members = materialize(members.where(100 * F.col("reach") >= percent * F.col("n_shingles")))
+    smallest = members.groupBy("bucket").agg(F.min("n_shingles").alias("smallest"))
+    could_match = overlap_suffices(F.col("reach"), F.col("n_shingles") + F.col("smallest"), percent)
+    return materialize(lookup(members, smallest, ["bucket"]).where(could_match).drop("smallest"))
 
 
-def stray_pairs(members: DataFrame, percent: int, tile: int, alike: Column) -> DataFrame:
-    """The distinct pairs (`src`, `dst`) of a stray and a member of another component that are `alike`.
+def stray_pairs(members: DataFrame, nodes: DataFrame, percent: int, alike: Column, tile: int) -> DataFrame:
+    """The pairs of a stray and a member of another component, among `unsettled` members.
 
-    `members` are `unsettled`, and `alike` reads them as the structs `one` and `other`. Each bucket is cut into tiles of
-    about `tile` strays by `tile` members, which any task can take, and only the pairs that pass leave the join.
+    Each bucket is cut into tiles of about `tile` strays by `tile` members, which any task can take, and only the pairs
+    that pass leave the join.
     """
 
     def own_block(count: str) -> Column:
@@ -80,14 +75,21 @@ def stray_pairs(members: DataFrame, percent: int, tile: int, alike: Column) -> D
     def every_block(count: str) -> Column:
         return F.explode(F.sequence(F.lit(0), F.ceil(F.col(count) / tile) - 1))
 
-    place, whole = ["bucket", "row", "column"], F.struct("*")
-    strays = members.where("is_stray").select("bucket", own_block("strays"), every_block("size"), whole)
-    others = members.select("bucket", every_block("strays"), own_block("size"), whole)
+    signed = materialize(members.join(nodes.select("node", "signature"), "node"))
+    place, whole = ["bucket", "row", "column"], F.struct(*NODE, "reach", "is_stray", "signature")
+    strays = signed.where("is_stray").select("bucket", own_block("strays"), every_block("size"), whole)
+    others = signed.select("bucket", every_block("strays"), own_block("size"), whole)
     strays, others = (
         side.toDF(*place, name).repartition(shuffle_tasks(members), *place)
         for side, name in [(strays, "one"), (others, "other")]
     )
     is_open = F.expr("one.component != other.component AND (one.node < other.node OR NOT other.is_stray)")
+    ends = {"src": F.greatest("one.node", "other.node"), "dst": F.least("one.node", "other.node")}
+    return _likely_pairs(strays.join(others, place).where(is_open).withColumns(ends), percent, alike).distinct()
+
+
+def _likely_pairs(met: DataFrame, percent: int, alike: Column) -> DataFrame:
     reach, sizes = F.least("one.reach", "other.reach"), F.expr("one.n_shingles + other.n_shingles")
-    met = strays.join(others, place).where(is_open & overlap_suffices(reach, sizes, percent) & alike)
-    return met.selectExpr("least(one.node, other.node) AS src", "greatest(one.node, other.node) AS dst").distinct()
+    components = "one.component", "other.component"
+    link = F.struct(F.greatest(*components).alias("src"), F.least(*components).alias("dst"))
+    return met.where(overlap_suffices(reach, sizes, percent) & alike).select("src", "dst", link.alias("link"))

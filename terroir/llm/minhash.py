@@ -1,10 +1,12 @@
 """Near-duplicate detection with MinHash bands.
 
-Texts with the same shingle set become one node. Nodes that agree in a whole band of minima share a bucket. A pair from
+Texts with the same shingle set are taken as one. Sets that agree in a whole band of minima share a bucket. A pair from
 a bucket is linked if its signatures are alike and its full sets then confirm it.
 
 A bucket is not expanded into pairs. Its members are first tried against one hub, which settles a group of near copies
-of any size with about one comparison each. Only members that this leaves in different components are compared further.
+of any size with a few comparisons each. Only members that this leaves in different components are compared further.
+
+Texts are read twice and never shuffled: once for their minima, and once for the full sets of those that share a bucket.
 """
 
 from collections.abc import Callable, Iterator
@@ -18,12 +20,12 @@ from pyspark.sql import functions as F
 
 from terroir.llm import buckets
 from terroir.llm.corpus import document_key, rows_of_leaders
+from terroir.llm.hash_filter import HashFilter
 from terroir.llm.signatures import PLANES, MinHash
 from terroir.llm.stars import star_components
 from terroir.llm.words import bounds_of, portions
-from terroir.operators.evaluation import shuffle_tasks, spread
+from terroir.operators.evaluation import spread
 from terroir.operators.joins import lookup
-from terroir.sources.schemas import empty_table
 from terroir.workspace import materialize, materialize_measured
 
 DEFAULT_MINHASH = MinHash()
@@ -31,16 +33,19 @@ DEFAULT_MINHASH = MinHash()
 _SKETCH = "n_shingles bigint, content binary, bands array<bigint>, signature array<bigint>"
 
 
-def group_similar_texts(docs: DataFrame, minhash: MinHash = DEFAULT_MINHASH, crowd: int = 512) -> DataFrame:
+def group_similar_texts(
+    docs: DataFrame, minhash: MinHash = DEFAULT_MINHASH, crowd: int = 32, tile: int = 512
+) -> DataFrame:
     """Group the documents that are connected by near copies, as `minhash` defines them.
 
     Words are parted by ASCII white space, with A-Z lower-cased, and shingles are told apart by 64-bit hashes. Returns
     one row per input row: its `document` key, `doc_id`, `n_shingles`, the group's smallest id as `component_id`, and
     whether it `leads` the group.
 
-    `crowd` affects only the cost. A larger bucket that its hub does not settle is usually the work of a common passage,
-    so its members are dealt out again by their rare shingles, which loses no link. What remains is compared in tiles of
-    that size. The work is quadratic only among texts that all fall just short of matching each other.
+    `crowd` and `tile` affect only the cost. A bucket of more than `crowd` that its hub does not settle is usually the
+    work of a common passage, so its members are dealt out again by their rare shingles, which loses no link. What
+    remains is compared in squares of side `tile`. The work is quadratic only among texts that all fall just short of
+    matching each other and have hardly any shingles of their own.
 
     Null and wordless texts have no shingles and are linked with nothing. Texts of any length are read whole. A null id
     comes after all others, and repeated rows get equal results. Other columns are ignored, and an empty table gives no
@@ -48,13 +53,15 @@ def group_similar_texts(docs: DataFrame, minhash: MinHash = DEFAULT_MINHASH, cro
     """
     texts = spread(docs.select("doc_id", "text")).select(document_key(), "text")
     sketches = materialize(_sketched(texts, minhash))
-    nodes = materialize(_distinct_sets(sketches))
-    components = _Graph(texts, nodes, minhash).components(crowd)
-    labelled = nodes.select("content", "node", "document").join(components, "node", "left")
-    labelled = labelled.withColumn("component", F.coalesce("component", "node"))
+    distinct = materialize(_distinct_sets(sketches))
+    nodes = materialize(_in_company(distinct))
+    labelled = _Graph(materialize(_full_sets(texts, nodes, minhash)), minhash).components(nodes, crowd, tile)
+
     led = lookup(labelled, labelled.groupBy("component").agg(_first_document().alias("leader")), ["component"])
+    leaders = distinct.join(led.select("content", "leader"), "content", "left")
+    leaders = leaders.select("content", F.coalesce("leader", "document").alias("leader"))
     leader = F.coalesce("leader", "document")
-    return lookup(sketches, led.select("content", "leader"), ["content"], "left").select(
+    return lookup(sketches, leaders, ["content"], "left").select(
         "document",
         "document.doc_id",
         "n_shingles",
@@ -70,35 +77,24 @@ def drop_similar_texts(docs: DataFrame, minhash: MinHash = DEFAULT_MINHASH) -> D
 
 @dataclass(frozen=True)
 class _Graph:
-    """The distinct shingle sets as `nodes`, whose full sets are made again from the `texts` when a pair needs them."""
+    """The links that the full `sets` (`node`, `shingles`) confirm."""
 
-    texts: DataFrame
-    nodes: DataFrame
+    sets: DataFrame
     minhash: MinHash
 
-    def components(self, crowd: int) -> DataFrame:
-        """The `component` of every `node` that has a link."""
-        known, percent = empty_table(self.nodes.sparkSession, "node bigint, component bigint"), self.minhash.percent
-        banded = self.nodes.selectExpr("explode(bands) AS bucket", "node", "n_shingles", "n_shingles AS reach")
-        known, remaining, largest = self._try_hubs(banded, known)
-        if not largest:
-            return known
-        if largest > crowd:
-            crowded = self._full_sets(remaining.where(F.col("size") > crowd))
-            known, dealt_again, _ = self._try_hubs(materialize(buckets.by_rare_shingles(crowded, percent)), known)
-            remaining = buckets.unsettled(remaining.where(F.col("size") <= crowd).drop("component", "strays"), known)
-            remaining = remaining.unionByName(dealt_again)
-        signed = remaining.join(self.nodes.select("node", "signature"), "node")
-        return self._merge(known, buckets.stray_pairs(signed, percent, crowd, self._signatures_alike()))
-
-    def _try_hubs(self, members: DataFrame, known: DataFrame) -> tuple[DataFrame, DataFrame, int | None]:
-        """Link members to their hubs: the components then, the unsettled members, and their largest bucket's size."""
-        members = materialize(buckets.in_company(members, self.minhash.percent))
-        signed = self.nodes.select("node", F.struct("signature"))
-        pairs = buckets.spokes(members).join(signed.toDF("src", "one"), "src").join(signed.toDF("dst", "other"), "dst")
-        known = self._merge(known, pairs.where(self._signatures_alike()).select("src", "dst"))
-        remaining, found = materialize_measured(buckets.unsettled(members, known), largest=F.max("size"))
-        return known, remaining, found["largest"]
+    def components(self, nodes: DataFrame, crowd: int, tile: int) -> DataFrame:
+        """Add to the `nodes` their `component`."""
+        percent, alike = self.minhash.percent, self._signatures_alike()
+        nodes = nodes.withColumn("component", F.col("node"))
+        nodes = self._merge(nodes, buckets.hub_pairs(_members(nodes), nodes, percent, alike))
+        remaining, found = materialize_measured(buckets.unsettled(_members(nodes)), largest=F.max("size"))
+        if not found["largest"]:
+            return nodes
+        if found["largest"] > crowd:
+            crowded = remaining.where(F.col("size") > crowd).select(*buckets.NODE).dropDuplicates(["node"])
+            dealt_again = buckets.by_rare_shingles(materialize(crowded.join(self.sets, "node")), percent)
+            remaining = remaining.where(F.col("size") <= crowd).unionByName(buckets.unsettled(dealt_again))
+        return self._merge(nodes, buckets.stray_pairs(remaining, nodes, percent, alike, tile))
 
     def _signatures_alike(self) -> Column:
         """Whether `one` and `other` differ in few enough minima, of which 64 are compared at a time."""
@@ -109,29 +105,13 @@ class _Graph:
         )
         return F.expr(" + ".join(f"bit_count({bits})" for bits in differing)) <= self.minhash.most_differing
 
-    def _merge(self, known: DataFrame, pairs: DataFrame) -> DataFrame:
-        """The `known` components, joined by those `pairs` that the full sets confirm."""
-        pairs, found = materialize_measured(pairs, count=F.count("*"))
-        if not found["count"]:
-            return known
-        sets = self._full_sets(pairs.selectExpr("stack(2, src, dst) AS node"))
-        both = pairs.repartition(shuffle_tasks(pairs), "src", "dst").join(sets.toDF("src", "one"), "src")
-        both = both.join(sets.toDF("dst", "other"), "dst")
-        counts = ["bigint(size(array_intersect(one, other))) AS overlap", "bigint(size(one)) + size(other) AS sizes"]
-        counted = materialize(both.selectExpr("src", "dst", *counts))
-        links = counted.where(buckets.overlap_suffices(F.col("overlap"), F.col("sizes"), self.minhash.percent))
-        return star_components(links.select("src", "dst").union(known))
-
-    def _full_sets(self, wanted: DataFrame) -> DataFrame:
-        """The `shingles` of each `node` in `wanted`."""
-        named = materialize(self.nodes.select("node", "document").join(wanted.select("node").distinct(), "node"))
-
-        def listed(sets: list[np.ndarray]) -> dict:
-            return {"shingles": _list_array(np.concatenate(sets), [len(shingles) for shingles in sets])}
-
-        # A text that is stored many times is shingled once.
-        texts = self.texts.join(named, "document").select("node", "text").dropDuplicates(["node"])
-        return materialize(_from_sets(texts, self.minhash, listed, "shingles array<bigint>"))
+    def _merge(self, nodes: DataFrame, pairs: DataFrame) -> DataFrame:
+        """The `nodes`, with the components joined between which the full sets confirm one of the `pairs`."""
+        both = pairs.join(self.sets.toDF("src", "one"), "src").join(self.sets.toDF("dst", "other"), "dst")
+        overlap, sizes = F.expr("bigint(size(array_intersect(one, other)))"), F.expr("bigint(size(one)) + size(other)")
+        links = both.where(buckets.overlap_suffices(overlap, sizes, self.minhash.percent)).select("link.*")
+        merged = lookup(nodes, star_components(links).toDF("component", "merged"), ["component"], "left")
+        return materialize(merged.withColumn("component", F.coalesce("merged", "component")).drop("merged"))
 
 
 def _sketched(texts: DataFrame, minhash: MinHash) -> DataFrame:
@@ -149,22 +129,59 @@ def _sketched(texts: DataFrame, minhash: MinHash) -> DataFrame:
     return _from_sets(texts, minhash, sketch, _SKETCH)
 
 
-def _from_sets(texts: DataFrame, minhash: MinHash, describe: Callable[[list], dict], schema: str) -> DataFrame:
-    """Turn (key, `text`) into the key and the columns that `describe` makes of the shingle sets."""
-    key = texts.schema[0]
+def _distinct_sets(sketches: DataFrame) -> DataFrame:
+    """One row for each set that is not empty, with a `number` and its first `document`."""
+    common = (F.first(name).alias(name) for name in ("n_shingles", "bands", "signature"))
+    distinct = sketches.where("n_shingles > 0").groupBy("content").agg(_first_document().alias("document"), *common)
+    return distinct.withColumn("number", F.monotonically_increasing_id())
 
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for portion in (batch[part] for batch in batches for part in portions(batch["text"])):
-            yield pa.record_batch({key.name: portion[key.name], **describe(minhash.shingle_sets(portion["text"]))})
 
-    return texts.mapInArrow(scan, f"{key.name} {key.dataType.simpleString()}, {schema}")
+def _in_company(distinct: DataFrame) -> DataFrame:
+    """The sets that share any `buckets`, each numbered as a `node`.
 
+    Those with most company over all their buckets come first, and so become hubs. Among variants of one text that is
+    the most typical, which the others are likeliest to match.
+    """
+    banded = distinct.select("number", F.explode("bands").alias("bucket"))
+    shared = banded.join(materialize(banded.groupBy("bucket").count().where("count > 1")), "bucket")
+    company = shared.groupBy("number").agg(F.collect_list("bucket").alias("buckets"), F.sum("count").alias("company"))
+    in_order = distinct.drop("bands").join(company, "number").orderBy(F.desc("company"), "content")
+    return in_order.withColumn("node", F.monotonically_increasing_id()).drop("number", "company")
 
-def _distinct_sets(sketches: DataFrame) -> DataFrame:
-    """One numbered `node` for each set that is not empty, with its first `document`."""
-    common = (F.first(name).alias(name) for name in ("n_shingles", "bands", "signature"))
-    distinct = sketches.where("n_shingles > 0").groupBy("content").agg(_first_document().alias("document"), *common)
-    return distinct.withColumn("node", F.monotonically_increasing_id())
+
+def _members(nodes: DataFrame) -> DataFrame:
+    return nodes.selectExpr("explode(buckets) AS bucket", *buckets.NODE, "n_shingles AS reach")
+
+
+def _full_sets(texts: DataFrame, nodes: DataFrame, minhash: MinHash) -> DataFrame:
+    """The `shingles` of each `node`. Most other texts are passed over where they are read."""
+    wanted = HashFilter.of(nodes, F.xxhash64("document"))
+
+    def narrowed(batch: pa.RecordBatch) -> pa.RecordBatch:
+        return batch.filter(wanted.admits(batch["key"].to_numpy()))
+
+    def listed(sets: list[np.ndarray]) -> dict:
+        return {"shingles": _list_array(np.concatenate(sets), [len(shingles) for shingles in sets])}
+
+    keyed = texts.withColumn("key", F.xxhash64("document"))
+    sets = _from_sets(keyed, minhash, listed, "shingles array<bigint>", narrowed).dropDuplicates(["document"])
+    return sets.join(nodes, "document").select("node", "shingles")
+
+
+def _from_sets(
+    texts: DataFrame,
+    minhash: MinHash,
+    describe: Callable[[list[np.ndarray]], dict],
+    schema: str,
+    narrow: Callable[[pa.RecordBatch], pa.RecordBatch] = lambda batch: batch,
+) -> DataFrame:
+    """Each `document` that `narrow` leaves, with the columns that `describe` makes of its text's shingle set."""
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for portion in (batch[part] for batch in map(narrow, batches) for part in portions(batch["text"])):
+            yield pa.record_batch({"document": portion["document"], **describe(minhash.shingle_sets(portion["text"]))})
+
+    return texts.mapInArrow(scan, f"document {texts.schema['document'].dataType.simpleString()}, {schema}")
 
 
 def _first_document() -> Column:

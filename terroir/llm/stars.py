@@ -14,25 +14,26 @@ from terroir.workspace import materialize, materialize_measured
 def star_components(edges: DataFrame) -> DataFrame:
     """Label every `node` of the undirected edges (`src`, `dst`) with the least node of its `component`.
 
-    Nodes are never null. Loops are ignored. Every step is written to shared storage.
+    Nodes are never null. Loops are ignored, and edges may repeat. Every pair of steps is written to shared storage.
     """
-    ordered = edges.where("src != dst").selectExpr("greatest(src, dst) AS high", "least(src, dst) AS low")
+    ordered = materialize(edges.where("src != dst").selectExpr("greatest(src, dst) AS high", "least(src, dst) AS low"))
+    # Once only stars are left, a node with a smaller neighbour has no other.
+    is_inner = F.expr("component < node AND greatest_neighbour > component")
     while True:
-        ordered = materialize(ordered.distinct())
         neighbourhoods = (
             ordered.selectExpr("stack(2, high, low, low, high) AS (node, neighbour)")
             .groupBy("node")
-            .agg(F.least("node", F.min("neighbour")).alias("component"), F.count("*").alias("degree"))
+            .agg(F.least("node", F.min("neighbour")).alias("component"), F.max("neighbour").alias("greatest_neighbour"))
         )
-        least, found = materialize_measured(neighbourhoods, inner=F.count_if(F.expr("component < node AND degree > 1")))
+        least, found = materialize_measured(neighbourhoods, inner=F.count_if(is_inner))
         if not found["inner"]:
-            return least.drop("degree")
-        ordered = _small_star(_large_star(ordered, least))
+            return least.select("node", "component")
+        ordered = materialize(_small_star(_large_star(ordered, least)).distinct())
 
 
 def _large_star(edges: DataFrame, least: DataFrame) -> DataFrame:
     """Every node hands its larger neighbours to the least member of its neighbourhood."""
-    return edges.join(least, F.col("low") == F.col("node")).select("high", F.col("component").alias("low")).distinct()
+    return edges.join(least, F.col("low") == F.col("node")).select("high", F.col("component").alias("low"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:

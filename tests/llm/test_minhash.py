@@ -59,7 +59,7 @@ def test_links_that_bypass_the_hubs_of_crowded_buckets_are_found(spark, many_tas
         for _ in range(draw.randint(1, 5)):
             variant[draw.randrange(60)] = f"x{number}"
         texts.append(variant)
-    assert_groups(spark, list(enumerate(map(" ".join, texts))), crowd=4)
+    assert_groups(spark, list(enumerate(map(" ".join, texts))), crowd=4, tile=4)
 
 
 def test_a_large_group_and_a_common_passage_cost_few_comparisons(spark, confirmations):
@@ -69,6 +69,17 @@ def test_a_large_group_and_a_common_passage_cost_few_comparisons(spark, confirma
     assert sum(confirmations) < 10 * 1000
 
 
+def test_variants_that_just_miss_a_large_group_are_not_compared_with_all_of_it(spark, confirmations):
+    draw, rows = random.Random(9), []
+    for number in range(600):
+        words = run_of(0, 120).split()
+        for place in draw.sample(range(1, 119, 2), 7 if number % 2 else 1):
+            words[place] = f"own{number}"
+        rows.append((number, " ".join(words)))
+    assert_groups(spark, rows)
+    assert sum(confirmations) < 300 * 300 / 4
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     rows = [(3, run_of(0, 100)), (2, run_of(1, 100)), (2, run_of(1, 100)), (5, None), (6, ""), (None, "alone")]
     kept = records(minhash.drop_similar_texts(with_clashing_columns(documents(spark, rows))))
