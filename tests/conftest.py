@@ -7,6 +7,7 @@ import pytest
 
 from terroir import cli
 from terroir.session import build_session
+from terroir.workspace import materialize
 from tests.odd_tables import write_odd_tables
 
 
@@ -77,6 +78,18 @@ def settings(spark):
         spark.conf.unset(name)
 
 
+@pytest.fixture
+def materialized(monkeypatch):
+    """Given a module, the list of the plans that it goes on to materialize."""
+
+    def watch(module) -> list:
+        plans = []
+        monkeypatch.setattr(module, "materialize", lambda rows: plans.append(rows) or materialize(rows))
+        return plans
+
+    return watch
+
+
 @pytest.fixture
 def many_tasks(spark):
     """Keep small inputs spread over many tasks, as large ones would be."""

@@ -2,6 +2,7 @@
 
 import csv
 import math
+import re
 from collections import defaultdict
 from datetime import UTC, datetime
 from itertools import repeat
@@ -50,11 +51,18 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_columns(rows: DataFrame) -> set[str]:
+    """The names of the columns that any shuffle of a plan carries."""
+    plan = rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+    return set(re.findall(r"(\w+)#\d", " ".join(re.findall(r"\) Exchange\nInput (.*)", plan))))
+
+
 def scan_metric(rows: DataFrame, name: str) -> list[int]:
     """Run a plan, for which adaptive execution must be off, and return one metric of each of its scans."""
     rows.collect()
-    scans = rows._jdf.queryExecution().executedPlan().collectLeaves()
-    return [scans.apply(i).metrics().apply(name).value() for i in range(scans.size())]
+    leaves = rows._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = (leaf for leaf in map(leaves.apply, range(leaves.size())) if leaf.nodeName().startswith("Scan"))
+    return [scan.metrics().apply(name).value() for scan in scans]
 
 
 def table_rows(data_dir: str, name: str) -> list[dict]:

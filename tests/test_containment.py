@@ -35,7 +35,7 @@ def test_random_polygons_with_holes_equal_plain_ray_casting(spark):
     points += [(lat, lon - 0.01) for lat, lon in polygons[2][1][0]]
 
     found = points_in_polygons(frame(spark, POINTS, points), frame(spark, POLYGONS, polygons))
-    assert tuples(found) == sorted(
+    assert sorted(tuples(found)) == sorted(
         (*point, name)
         for point in points
         for name, rings in polygons
