@@ -46,7 +46,8 @@ def plain_scores(rows: list[tuple], order: int = 3, smoothing: Smoothing = Smoot
 
 def test_scores_equal_those_of_the_formula(spark, corpus_dir):
     rows = tuples(read_table(spark, corpus_dir, "documents").select("doc_id", "text", in_fold(2, 7)))
-    assert_same_rows(queries.language_model_scores(spark, corpus_dir), plain_scores(rows))
+    expected = [row | {"score_per_token": row["score"] / row["n_tokens"]} for row in plain_scores(rows)]
+    assert_same_rows(queries.language_model_scores(spark, corpus_dir), expected)
 
 
 @pytest.mark.parametrize(

@@ -29,7 +29,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, odd_corpus):
 
 def test_copies_leave_one_whole_text_and_no_remnants(spark, odd_corpus):
     menu = "\n".join(f"Item {number}" for number in range(60))
-    copied, edited = f"{prose(1)}\n{menu}", "\n".join(prose(seed, 10) for seed in range(20))
+    copied, edited = f"{prose(50)}\n{menu}", "\n".join(prose(seed, 10) for seed in range(20))
     rows = [
         *((doc_id, copied) for doc_id in (1, 2, 3)),
         *((doc_id, f"{edited}\n{prose(100 + doc_id, 10)}") for doc_id in (4, 5, 6)),

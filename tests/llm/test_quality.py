@@ -13,7 +13,7 @@ from terroir.llm.attention import GatedAttention
 from terroir.llm.corpus import read_table
 from terroir.llm.passages import PASSAGE_BYTES, describe_passages
 from tests.llm.corpora import documents, prose, shouting, with_clashing_columns
-from tests.support import frame, grouped, records, table_rows, tuples
+from tests.support import assert_same_rows, frame, grouped, records, table_rows, tuples
 
 
 def labels(spark, rows):
