@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from terroir.llm.corpus import document_key, keyed_rows
+from terroir.llm.hash_filter import FILTER_BITS, HashFilter
 from terroir.llm.winnowing import FINGERPRINTS, winnow
 from terroir.llm.words import Words, portions, split_words
 from terroir.operators.evaluation import computed_once, shuffle_tasks, spread
@@ -24,7 +25,7 @@ _SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 
 
 def find_contamination(
-    docs: DataFrame, benchmark: DataFrame, window: int = 10, gram_words: int = 6, filter_bits: int = 27
+    docs: DataFrame, benchmark: DataFrame, window: int = 10, gram_words: int = 6, filter_bits: int = FILTER_BITS
 ) -> DataFrame:
     """Find every occurrence in `docs` of `window` consecutive words of a `benchmark` item (`item_id`, `text`).
 
@@ -54,7 +55,7 @@ def find_contamination(
 
 
 def drop_contaminated(
-    docs: DataFrame, benchmark: DataFrame, window: int = 10, gram_words: int = 6, filter_bits: int = 27
+    docs: DataFrame, benchmark: DataFrame, window: int = 10, gram_words: int = 6, filter_bits: int = FILTER_BITS
 ) -> DataFrame:
     """The rows, with all their columns, in which `find_contamination` finds nothing."""
     _, occurrences, windows = _search(docs, benchmark, window, gram_words, filter_bits)
@@ -73,7 +74,8 @@ def _search(
     )
     tested = items.select("item_id", F.inline("fingerprints"))
     spans = sorted({window, *found["spans"]} - {0})
-    scanned = materialize(_winnowed_documents(docs, spans, gram_words, _bitmap_rows(tested, filter_bits), filter_bits))
+    may_be_tested = HashFilter.of(tested, F.col("fingerprint"), filter_bits)
+    scanned = materialize(_winnowed_documents(docs, spans, gram_words, may_be_tested))
     known = materialize(tested.select("fingerprint").distinct())
     hits = scanned.select("document", F.inline("fingerprints")).join(known, "fingerprint", "left_semi")
     # Extending both sides before they meet never pairs a document with an item that shares only a k-gram.
@@ -99,37 +101,22 @@ def _winnowed_items(benchmark: DataFrame, window: int, gram_words: int) -> DataF
         own_span = np.minimum(np.diff(words.bounds), window)
         return winnow(words, {span: own_span == span for span in {window, *own_span.tolist()} - {0}}, gram_words)
 
-    return _winnowed(benchmark.select("item_id", "text"), lambda: fingerprints)
+    return _winnowed(benchmark.select("item_id", "text"), fingerprints)
 
 
-def _winnowed_documents(
-    docs: DataFrame, spans: list[int], gram_words: int, bitmap_rows: pa.Table, filter_bits: int
-) -> DataFrame:
-    shared = docs.sparkSession.sparkContext.broadcast(bitmap_rows)
-
-    def prepare() -> Callable[[Words], pa.ListArray]:
-        bitmap = np.zeros(max(1, 2**filter_bits // 64), np.int64)
-        bitmap[shared.value["row"].to_numpy()] = shared.value["bits"].to_numpy()
-
-        def may_be_tested(hashes: np.ndarray) -> np.ndarray:
-            bit = hashes.view(np.int64) & (2**filter_bits - 1)
-            return bitmap[bit >> 6] >> (bit & 63) & 1
-
-        def fingerprints(words: Words) -> pa.ListArray:
-            every_text = np.ones(len(words.bounds) - 1, bool)
-            return winnow(words, dict.fromkeys(spans, every_text), gram_words, may_be_tested)
-
-        return fingerprints
+def _winnowed_documents(docs: DataFrame, spans: list[int], gram_words: int, may_be_tested: HashFilter) -> DataFrame:
+    def fingerprints(words: Words) -> pa.ListArray:
+        every_text = np.ones(len(words.bounds) - 1, bool)
+        return winnow(words, dict.fromkeys(spans, every_text), gram_words, may_be_tested.admits)
 
-    return _winnowed(spread(docs.select("doc_id", "text")).select(document_key(), "text"), prepare)
+    return _winnowed(spread(docs.select("doc_id", "text")).select(document_key(), "text"), fingerprints)
 
 
-def _winnowed(rows: DataFrame, prepare: Callable[[], Callable[[Words], pa.ListArray]]) -> DataFrame:
-    """Turn (key, `text`) into (key, `n_words`, `fingerprints`), with a function that each task prepares once."""
+def _winnowed(rows: DataFrame, fingerprints: Callable[[Words], pa.ListArray]) -> DataFrame:
+    """Turn (key, `text`) into (key, `n_words`, `fingerprints`)."""
     key = rows.schema[0]
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        fingerprints = prepare()
         for portion in (batch[part] for batch in batches for part in portions(batch["text"])):
             words = split_words(portion["text"], _SEPARATORS)
             found = {"n_words": np.diff(words.bounds), "fingerprints": fingerprints(words)}
@@ -139,13 +126,6 @@ def _winnowed(rows: DataFrame, prepare: Callable[[], Callable[[Words], pa.ListAr
     return rows.mapInArrow(scan, schema)
 
 
-def _bitmap_rows(tested: DataFrame, filter_bits: int) -> pa.Table:
-    """The occupied 64-bit rows of the bitmap: 2 ** (`filter_bits` - 6) at most, however large the benchmark is."""
-    bits = tested.select(F.col("fingerprint").bitwiseAND(2**filter_bits - 1).alias("bit"))
-    row_bits = F.expr("bit_or(shiftleft(1L, int(bit % 64))) AS bits")
-    return bits.groupBy(F.shiftright("bit", 6).alias("row")).agg(row_bits).toArrow()
-
-
 def _extended(fingerprints: DataFrame) -> DataFrame:
     """One row for each `window` of words that chose the fingerprint, with its own `start`."""
     shifted = fingerprints.withColumn("shift", F.explode(F.sequence(F.lit(0), F.size("words") - F.col("span"))))
