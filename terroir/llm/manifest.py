@@ -75,8 +75,10 @@ def build_manifest(
     leaves = materialize(docs.select("doc_id", tree, F.unhex(leaf_digest(fields)).alias("digest")))
     entries = materialize(_from_zero(numbered_copies(leaves, ["tree"], ["doc_id", "digest"], "position")))
     blocks = build_forest(entries.drop("doc_id"), shape)
-    parts = materialize(_from_zero(numbered(tree_roots(blocks), [], ["tree"], "position")))
-    return Manifest(entries, blocks, parts, build_forest(parts.withColumn("tree", F.lit(0)), shape), fields, shape)
+    subroots = _from_zero(numbered(tree_roots(blocks), [], ["tree"], "position"))
+    parts = materialize(subroots.withColumn("crown", F.lit(0)))
+    crown = build_forest(parts.selectExpr("crown AS tree", "position", "digest"), shape)
+    return Manifest(entries, blocks, parts, crown, fields, shape)
 
 
 def prove(manifest: Manifest, ids: DataFrame | None = None) -> DataFrame:
@@ -116,6 +118,13 @@ def verify(manifest: Manifest, docs: DataFrame) -> DataFrame:
     return checked.unionByName(unknown, allowMissingColumns=True)
 
 
+def missing_entries(manifest: Manifest, docs: DataFrame) -> DataFrame:
+    """The `doc_id`, `part` and `leaf` of the entries that no row of a delivery equals, being lost or changed."""
+    delivered = docs.select(F.unhex(leaf_digest(manifest.fields)).alias("digest")).distinct()
+    missing = lookup(manifest.entries, delivered, ["digest"], "left_anti")
+    return missing.select("doc_id", "tree.part", _hex("digest").alias("leaf"))
+
+
 def fold(leaf: Column, proof: Column | str) -> Column:
     """The root that follows from a leaf and its proof."""
     return F.aggregate(proof, leaf, lambda below, step: F.sha2(F.concat(step["left"], below, step["right"]), 256))
@@ -128,7 +137,7 @@ def proof_digest(proof: Column | str) -> Column:
 
 def _with_proofs(manifest: Manifest, rows: DataFrame) -> DataFrame:
     """Replace `tree` and `position` by `subroot`, `root` and `proof`."""
-    in_crown = manifest.parts.select(F.lit(0).alias("tree"), "position", F.col("tree").alias("row"))
+    in_crown = manifest.parts.selectExpr("tree AS row", "crown AS tree", "position")
     onward = with_paths(in_crown, manifest.crown, manifest.shape).select(F.col("row").alias("tree"), "path")
     wanted = rows.select("tree", "position", F.struct(*rows.drop("tree", "position").columns).alias("row"))
     return with_paths(wanted, manifest.blocks, manifest.shape, onward).select(

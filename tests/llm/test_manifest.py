@@ -67,5 +67,13 @@ def test_changed_moved_and_unknown_rows_are_not_verified(spark):
     assert tuples(checked, "doc_id", "verified") == verdicts
 
 
+def test_lost_and_changed_rows_are_reported_missing(spark):
+    rows = [document(1), document(2, None), document(3), document(None)]
+    built = manifest.build_manifest(frame(spark, SCHEMAS["documents"], rows))
+    delivery = frame(spark, SCHEMAS["documents"], [document(1, text=""), rows[2], rows[2], rows[3]])
+    expected = [(row["doc_id"], row["lang"], plain.leaf_of(row)) for row in rows[:2]]
+    assert tuples(manifest.missing_entries(built, with_clashing_columns(delivery))) == expected
+
+
 def test_an_empty_table_has_no_root(spark, empty_corpus):
     assert manifest.build_manifest(read_table(spark, empty_corpus, "documents")).root() is None
