@@ -9,6 +9,7 @@ count only once a marker has published that attempt.
 import re
 import uuid
 from dataclasses import dataclass
+from functools import reduce
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 
 from terroir.sources import folders
 from terroir.sources.schemas import empty_table
+from terroir.workspace import materialize
 
 _ENTRY_SCHEMA = "line_hash binary, documents bigint, owner bigint"
 _RUN_NAME = re.compile(r"batches-(\d+)-(\d+)-level-(\d+)-buckets-(\d+)-(?P<attempt>\w+)")
@@ -73,8 +75,17 @@ class LineIndex:
             self._paths = self._live_runs()
 
     def entries(self, lines: DataFrame | None = None) -> DataFrame:
-        """One row per line, or per `line_hash` of `lines`: `line_hash`, `documents` and `owner`."""
-        return self._merged(self.runs, lines) if self.runs else empty_table(self._spark, _ENTRY_SCHEMA)
+        """One row per line, or per `line_hash` of `lines`: `line_hash`, `documents` and `owner`.
+
+        `lines` are merged with each run where it lies, so only their own entries are shuffled.
+        """
+        if not self.runs:
+            return empty_table(self._spark, _ENTRY_SCHEMA)
+        if lines is None:
+            return self._merged(self._files(self.runs))
+        wanted = lines.select("line_hash").distinct().repartition(self._buckets, "line_hash").hint("merge")
+        narrowed = (self._read(run).join(wanted, "line_hash", "left_semi") for run in self.runs)
+        return self._merged(materialize(reduce(DataFrame.union, narrowed)))
 
     def _add_run(self, sightings: DataFrame, attempt: str) -> None:
         holders = sightings.select("line_hash", F.col("doc_id").cast("long")).distinct()
@@ -90,15 +101,15 @@ class LineIndex:
     def _compact(self, attempt: str) -> None:
         while len(full := [run for run in self.runs if run.level == self.runs[-1].level]) >= self._fan_in:
             merged = Run(full[0].first, full[-1].last, full[0].level + 1, self._buckets)
-            self._write(self._merged(full), merged, attempt)
+            self._write(self._merged(self._files(full)), merged, attempt)
             for run in full:
                 del self._paths[run]
 
-    def _merged(self, runs: list[Run], lines: DataFrame | None = None) -> DataFrame:
-        # Read as plain files: Spark 4.1 takes a union of bucketed tables to be bucketed even when it is not read so.
-        entries = self._spark.read.schema(_ENTRY_SCHEMA).parquet(*(self._paths[run] for run in runs))
-        if lines is not None:
-            entries = entries.join(lines.select("line_hash").distinct(), "line_hash", "left_semi")
+    def _files(self, runs: list[Run]) -> DataFrame:
+        """Read as plain files: Spark 4.1 takes a union of bucketed tables to be bucketed even if it is not read so."""
+        return self._spark.read.schema(_ENTRY_SCHEMA).parquet(*(self._paths[run] for run in runs))
+
+    def _merged(self, entries: DataFrame) -> DataFrame:
         entries = entries.repartition(self._buckets, "line_hash")
         return entries.groupBy("line_hash").agg(F.sum("documents").alias("documents"), F.max("owner").alias("owner"))
 

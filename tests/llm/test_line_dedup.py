@@ -3,10 +3,11 @@
 import pytest
 from pyspark.errors import AnalysisException
 
+from terroir.llm import line_index
 from terroir.llm.line_dedup import drop_shared_lines
 from terroir.llm.line_index import LineIndex
 from tests.llm.corpora import CLASHING_NAMES, documents, with_clashing_columns
-from tests.support import frame, records, tuples
+from tests.support import frame, records, shuffled_columns, tuples
 
 LINE, SHORT = "é" * 10 + "shared one", "é" * 19
 
@@ -86,3 +87,13 @@ def test_a_run_is_merged_without_being_shuffled(spark, tmp_path):
     unseen = batch.join(index._read(index.runs[0]).hint("merge"), "line_hash", "left_anti")
     plan = unseen._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin" in plan and plan.count("Exchange") == 1
+
+
+def test_a_delivery_too_large_to_broadcast_shuffles_only_its_own_entries(spark, tmp_path, settings, materialized):
+    index = LineIndex(spark, str(tmp_path), buckets=3)
+    index.add(*(sightings(spark, [(bytes([line]), batch) for line in range(200)]) for batch in (2, 1)))
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    plans = materialized(line_index)
+    found = index.entries(sightings(spark, [(b"a", 5), (b"a", 6), (b"unknown", 5)]))
+    assert tuples(found) == [(b"a", 2, 2)]
+    assert [(shuffled_columns(narrowed), narrowed.count()) for narrowed in plans] == [({"line_hash"}, 2)]
