@@ -68,11 +68,11 @@ class FacilityReport:
 def read_records(spark: SparkSession, path: str) -> DataFrame:
     """Read CSV files as records, in the order of file names and lines. Quoted fields may span lines.
 
-    Raises ValueError if a file does not start with a header.
+    Each keeps its `line_no`, by which a quarantined one is found. Raises ValueError if a file starts without a header.
     """
     records = csv_records.read_records(spark, path, SEPARATOR)
     _refuse_headers(records.where(F.col("opens_file") & ~is_header()))
-    return records.select("record_no", "file_name", "record_text")
+    return records.select("record_no", "file_name", "line_no", "record_text")
 
 
 def is_header() -> Column:

@@ -41,9 +41,9 @@ def sale_nearest_amenity(
     return catalogue.distance_from_sales(raw_sales, amenities, type_prefix, within_m)
 
 
-def facility_clean(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Turn the raw healthcare CSV into a typed table, and write it out under `output`."""
-    records = read_table(spark, data_dir, "healthcare_csv")
+def facility_clean(spark: SparkSession, data_dir: str, output: str | None = None, csv: str | None = None) -> DataFrame:
+    """Turn the raw healthcare records, or your `csv` files, into a typed table, and write it out under `output`."""
+    records = facilities.read_records(spark, csv) if csv else read_table(spark, data_dir, "healthcare_csv")
     cleaned, _ = facilities.export(records, output or fresh_folder(spark, "facilities"))
     return cleaned
 

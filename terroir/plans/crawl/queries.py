@@ -10,10 +10,11 @@ from terroir.workspace import fresh_folder
 
 
 def city_list_clean(
-    spark: SparkSession, data_dir: str, output: str | None = None, home_page: str = HOME_PAGE
+    spark: SparkSession, data_dir: str, output: str | None = None, home_page: str = HOME_PAGE, csv: str | None = None
 ) -> DataFrame:
-    """Clean the crawl's city list and write it as CSV to `output`."""
-    cities = frontier.clean_city_list(read_table(spark, data_dir, "villes"), home_page)
+    """Clean the crawl's city list, or the one in your `csv` files, and write it as CSV to `output`."""
+    listed = frontier.read_city_list(spark, csv) if csv else read_table(spark, data_dir, "villes")
+    cities = frontier.clean_city_list(listed, home_page)
     frontier.write_city_list(cities, output or fresh_folder(spark, "city-list"))
     return cities
 

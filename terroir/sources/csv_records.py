@@ -1,128 +1,150 @@
 """Cutting CSV files into records with many tasks, although quoted fields may span lines.
 
 A task that starts in the middle of a file cannot tell whether it is inside quotes, which is why Spark's own reader
-gives such a file to a single task. But any stretch of text does one of four things to that state: it keeps it, flips
-it, sets it or clears it. So each byte range is first summed up by its effect, a prefix scan over the ranges gives each
-its starting state, and with that it finds its own records and their numbers.
+gives such a file to a single task. Here a task follows its byte range both ways at once. Any stretch of text does one
+of four things to that state: it keeps it, flips it, sets it or clears it. So a prefix scan over the ranges of a file
+tells which reading of each is the true one, and how many records come before it. A file is read once, and only the
+lines of records that span several are shuffled.
 
 A stretch is described by two flags, which say whether it ends inside quotes: `opens` if it starts outside them, and
 `stays` if it starts inside.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from collections.abc import Iterator
+from itertools import groupby, pairwise
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from terroir.operators.ordering import total_before
-from terroir.workspace import materialize, materialize_measured
+from terroir.operators.ordering import numbered, total_before
+from terroir.workspace import materialize
 
 _RANGE = ["file", "start"]
+_RECORD = ["record_no", "file_no", "file_name", "opens_file"]
+
+# Whether a line starts and ends inside quotes, and how many records its range has started up to it.
+_READING = "struct<continues: boolean, goes_on: boolean, records: bigint>"
+_LINES = f"""file string, start bigint, file_name string, line string, range bigint, place bigint,
+    if_outside {_READING}, if_inside {_READING}"""
+_ENTERED = "file string, range bigint, inside boolean, records bigint, records_before bigint, lines_before bigint"
 
 
 def read_records(spark: SparkSession, path: str, separator: str = ",", runaway_bytes: int = 64 * 2**20) -> DataFrame:
-    """The records of UTF-8 CSV files as `record_no`, `file_no`, `file_name`, `record_text` and `opens_file`.
+    """The records of UTF-8 CSV files: `record_no`, `file_no`, `file_name`, `opens_file`, `line_no` and `record_text`.
 
-    Records, and the files that have any, are numbered from 1 by path and line. Empty lines between records are skipped.
-    A quote opens a field only at its start, and is doubled inside it. Lines may end in CR, LF or both; inside quotes
-    that reads as LF. Invalid bytes become U+FFFD. The result does not depend on the size of the ranges,
-    `spark.sql.files.maxPartitionBytes`. A compressed file is one range, unless its codec can be split.
+    Records, and the files that have any, are numbered from 1 by path and line, and `line_no` is where a record starts
+    in its file. Empty lines between records are skipped. A quote opens a field only at its start, and is doubled inside
+    it. Lines may end in CR, LF or both; inside quotes that reads as LF. Invalid bytes become U+FFFD. The result does
+    not depend on the size of the ranges, `spark.sql.files.maxPartitionBytes`. A compressed file is one range, unless
+    its codec can be split.
 
     A quote that is never closed takes the rest of its file. Rather than gather that in one task, this raises ValueError
-    once a record has swallowed whole ranges of more than `runaway_bytes`.
+    if a record of several lines has more than `runaway_bytes`.
     """
     if len(separator) != 1 or separator in '"\r\n':
         raise ValueError(f"{separator!r} cannot separate fields")
-    lines = materialize(_lines(spark, path, separator))
-    runaway = F.min(F.when(F.col("swallowed") > runaway_bytes, F.col("file")))
-    ranges, found = materialize_measured(_numbered(_entered(_effects(lines))), runaway=runaway)
-    if found["runaway"]:
-        raise ValueError(f"a record of {found['runaway']} has over {runaway_bytes} bytes: is a quote left open?")
-    return materialize(_records(lines, ranges))
+    lines = materialize(_lines(spark, path, separator).mapInArrow(_follow_ranges, _LINES))
+    placed = _placed(lines, materialize(_ranges(lines)))
+    spanning = _joined(materialize(placed.where("is_part")), runaway_bytes)
+    return materialize(placed.where("NOT is_part").drop("is_part").union(spanning))
 
 
 def _lines(spark: SparkSession, path: str, separator: str) -> DataFrame:
-    """Every line with its range and its effect. Within a range, `line_no` ascends."""
+    """Every line with its range and its two flags. A task gets each range whole and in order."""
     mark, quoted = rf"\x{{{ord(separator):x}}}", '"(?:[^"]++|"")*+'
     ends_inside = rf'\A(?:(?:{quoted}"|(?!"))[^{mark}]*+{mark})*+{quoted}\z'
     line = F.col("line")
     scan = spark.read.text(path).selectExpr(
         "_metadata.file_path AS file",
-        "_metadata.file_name",
         "_metadata.file_block_start AS start",
-        "monotonically_increasing_id() AS line_no",
+        "_metadata.file_name",
         "make_valid_utf8(value) AS line",
     )
     return scan.withColumns({
-        "bytes": F.octet_length(line),
         "opens": line.contains('"') & line.rlike(ends_inside),
         "stays": ~line.contains('"') | F.concat(F.lit('"'), line).rlike(ends_inside),
     })
 
 
-def _scanned(stretches: DataFrame, order: WindowSpec) -> DataFrame:
-    """Add what `_starts_inside` needs: the parity of the earlier flips, and the last state that was set or cleared."""
-    earlier = order.rowsBetween(Window.unboundedPreceding, -1)
-    flipped = stretches.withColumn("flipped", F.count_if(F.expr("opens AND NOT stays")).over(earlier) % 2 == 1)
-    return flipped.withColumn("anchor", F.last(F.expr("IF(opens = stays, opens != flipped, NULL)"), True).over(earlier))
-
-
-def _starts_inside(first_does: bool) -> Column:
-    return F.coalesce("anchor", F.lit(first_does)) != F.col("flipped")
-
-
-def _starts_record(first_is_inside: bool) -> Column:
-    return ~_starts_inside(first_is_inside) & (F.col("bytes") > 0)
-
-
-def _effects(lines: DataFrame) -> DataFrame:
-    """Each range's effect and, for either starting state, how many records start in it and where the first does."""
-
-    def ends_inside(starts_inside: bool) -> Column:
-        return F.max_by(F.when(_starts_inside(starts_inside), F.col("stays")).otherwise(F.col("opens")), "line_no")
-
-    def starts(starts_inside: bool) -> Column:
-        line_no = F.when(_starts_record(starts_inside), F.col("line_no"))
-        return F.struct(F.count(line_no).alias("records"), F.min(line_no).alias("first_line"))
-
-    return _scanned(lines, Window.partitionBy(*_RANGE).orderBy("line_no")).groupBy(*_RANGE).agg(
-        ends_inside(False).alias("opens"),
-        ends_inside(True).alias("stays"),
-        starts(False).alias("if_outside"),
-        starts(True).alias("if_inside"),
-        F.sum("bytes").alias("bytes"),
+def _states(stretches: pa.RecordBatch | pa.Table, starts_inside: bool) -> np.ndarray:
+    """Whether the text is inside quotes before each of some successive stretches, and after the last."""
+    opens, stays = (np.concatenate([[starts_inside], stretches[flag]]) for flag in ("opens", "stays"))
+    flipped = np.logical_xor.accumulate(opens & ~stays)
+    last_set = np.maximum.accumulate(np.where(opens == stays, np.arange(len(opens)), 0))
+    return (opens ^ flipped)[last_set] ^ flipped
+
+
+def _follow_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Give each line a number for its `range`, its `place` there, and its reading from either starting state."""
+    pieces = (lines for batch in batches for lines in _by_range(batch))
+    ranges = groupby(pieces, lambda lines: [lines[name][0] for name in _RANGE])
+    for number, (_, of_range) in enumerate(ranges, TaskContext.get().partitionId() << 32):
+        followed, carried = 0, {"if_outside": (False, 0), "if_inside": (True, 0)}
+        for lines in of_range:
+            columns = {name: lines[name] for name in (*_RANGE, "file_name", "line")}
+            columns |= {"range": np.full(len(lines), number), "place": followed + np.arange(1, len(lines) + 1)}
+            has_text = pc.binary_length(lines["line"]).to_numpy() > 0
+            for name, (inside, records) in carried.items():
+                states = _states(lines, inside)
+                started = records + np.cumsum(has_text & ~states[:-1])
+                reading = {"continues": states[:-1], "goes_on": states[1:], "records": started}
+                columns[name] = pa.record_batch(reading).to_struct_array()
+                carried[name] = states[-1], started[-1]
+            followed += len(lines)
+            yield pa.record_batch(columns)
+
+
+def _by_range(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    ends = np.union1d(*(pc.run_end_encode(batch[name]).run_ends for name in _RANGE))
+    return (batch[first:end] for first, end in pairwise([0, *ends.tolist()]))
+
+
+def _ranges(lines: DataFrame) -> DataFrame:
+    """Whether each `range` really starts `inside` quotes, and what comes before it. Rows hold only numbers."""
+    effects = lines.groupBy(*_RANGE, "range").agg(
+        F.max_by("if_outside.goes_on", "place").alias("opens"),
+        F.max_by("if_inside.goes_on", "place").alias("stays"),
+        F.max("if_outside.records").alias("if_outside"),
+        F.max("if_inside.records").alias("if_inside"),
+        F.max("place").alias("lines"),
+    )
+    entered = materialize(effects.groupBy("file").applyInArrow(_enter_ranges, _ENTERED))
+    files = materialize(entered.groupBy("file").agg(F.sum("records").alias("records")).where("records > 0"))
+    numbers = numbered(files.select("file"), [], ["file"], "file_no")
+    offsets = total_before(files, [], ["file"], "records", "before_file")
+    return entered.join(numbers, "file").join(offsets, "file").drop("file", "records")
+
+
+def _enter_ranges(of_file: pa.Table) -> pa.Table:
+    ranges = of_file.sort_by("start")
+    inside, lines = _states(ranges, False)[:-1], ranges["lines"].to_numpy()
+    records = np.where(inside, ranges["if_inside"], ranges["if_outside"])
+    before = {"records_before": np.cumsum(records) - records, "lines_before": np.cumsum(lines) - lines}
+    return pa.table({"file": ranges["file"], "range": ranges["range"], "inside": inside, "records": records, **before})
+
+
+def _placed(lines: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Each line of a record with that record's columns, and whether it `is_part` of one that has several."""
+    read = lines.join(ranges, "range").withColumn("reading", F.expr("IF(inside, if_inside, if_outside)"))
+    return read.where("reading.continues OR line != ''").selectExpr(
+        "before_file + records_before + reading.records AS record_no",
+        "file_no",
+        "file_name",
+        "records_before + reading.records = 1 AS opens_file",
+        "lines_before + place AS line_no",
+        "line AS record_text",
+        "reading.continues OR reading.goes_on AS is_part",
     )
 
 
-def _entered(effects: DataFrame) -> DataFrame:
-    """Each range's `records`, `first_line` and `files_opened`, given the state in which it really starts."""
-    in_file = Window.partitionBy("file").orderBy("start")
-    starts = F.when(_starts_inside(False), F.col("if_inside")).otherwise(F.col("if_outside"))
-    entered = _scanned(effects, in_file).withColumn("starts", starts).select(*_RANGE, "bytes", "starts.*")
-    opens_file = (F.col("records") > 0) & (F.sum("records").over(in_file) == F.col("records"))
-    return materialize(entered.withColumn("files_opened", opens_file.cast("int")))
-
-
-def _numbered(ranges: DataFrame) -> DataFrame:
-    """Add `file_no`, and the number of records `before` a range, `before_file` and before the one it `continues`."""
-    in_file = Window.partitionBy("file").orderBy("start")
-    earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
-    ranges = materialize(total_before(ranges, [], _RANGE, "files_opened", "files_before"))
-    placed = total_before(ranges, [], _RANGE, "records", "before").withColumns({
-        "file_no": F.col("files_before") + F.col("files_opened"),
-        "before_file": F.min("before").over(in_file),
-        "continues": F.max(F.when(F.col("records") > 0, F.col("before"))).over(earlier),
-    })
-    swallowed = F.sum(F.when(F.col("records") == 0, F.col("bytes"))).over(Window.partitionBy("file", "continues"))
-    return placed.withColumn("swallowed", swallowed).drop("bytes")
-
-
-def _records(lines: DataFrame, ranges: DataFrame) -> DataFrame:
-    """Hand the lines that finish a record to the range where it starts, its `home`, and join each record's lines."""
-    home = F.when(F.col("line_no") >= F.col("first_line"), F.col("before")).otherwise(F.col("continues"))
-    at_home = Window.partitionBy("home").orderBy("start", "line_no")
-    homed = _scanned(lines.join(ranges, _RANGE).withColumn("home", home).where("home IS NOT NULL"), at_home)
-    started = F.count_if(_starts_record(False)).over(at_home.rowsBetween(Window.unboundedPreceding, 0))
-    kept = homed.withColumn("record_no", F.col("home") + started).where(_starts_inside(False) | (F.col("bytes") > 0))
-    text = F.array_join(F.sort_array(F.collect_list(F.struct("start", "line_no", "line")))["line"], "\n")
-    record = ["record_no", "file_no", "file_name"]
-    joined = kept.groupBy(*record, "home", "before_file").agg(text.alias("record_text"))
-    return joined.selectExpr(*record, "record_text", "record_no = before_file + 1 AS opens_file")
+def _joined(parts: DataFrame, runaway_bytes: int) -> DataFrame:
+    by_record, first_line = parts.groupBy(*_RECORD), F.min("line_no").alias("line_no")
+    sizes = by_record.agg(first_line, F.sum(F.octet_length("record_text") + 1).alias("bytes"))
+    if long := sizes.where(F.col("bytes") > runaway_bytes).first():
+        raise ValueError(f"{long.file_name}:{long.line_no} starts a record of {long.bytes} bytes: a quote left open?")
+    in_order = F.sort_array(F.collect_list(F.struct("line_no", "record_text")))["record_text"]
+    return by_record.agg(first_line, F.array_join(in_order, "\n").alias("record_text"))

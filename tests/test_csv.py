@@ -4,31 +4,52 @@ import csv
 import gzip
 import io
 import random
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
 
+from terroir.sources import csv_records
 from terroir.sources.csv_records import read_records
 from terroir.sources.text_files import CSV_DIALECT, read_csv
-from tests.support import records, tuples
+from terroir.workspace import materialize
+from tests.support import records, shuffled_columns, tuples
 
 RANGE_BYTES = "spark.sql.files.maxPartitionBytes"
 
 
+@pytest.fixture
+def only_csv_in_ranges(monkeypatch, settings):
+    """Once the CSV files have been read, read the tables that are made of them in ranges of the usual size."""
+
+    def materialize_and_reset(rows):
+        written = materialize(rows)
+        settings({RANGE_BYTES: 2**27})
+        return written
+
+    monkeypatch.setattr(csv_records, "materialize", materialize_and_reset)
+
+
 def fields_of(text: str, separator: str) -> list[list[str]]:
     return [fields for fields in csv.reader(io.StringIO(text), delimiter=separator) if fields]
 
 
+def first_lines(text: str, separator: str) -> list[int]:
+    reader = csv.reader(io.StringIO(text), delimiter=separator)
+    ends = [(0, []), *((reader.line_num, fields) for fields in reader)]
+    return [before + 1 for (before, _), (_, fields) in pairwise(ends) if fields]
+
+
 @pytest.mark.parametrize(("range_bytes", "separator"), [(97, ";"), (700, "|"), (2**20, "\t")])
 def test_any_mix_of_quotes_and_line_breaks_is_cut_like_a_sequential_read(
-    spark, tmp_path, settings, range_bytes, separator
+    spark, tmp_path, settings, only_csv_in_ranges, range_bytes, separator
 ):
     draw, pieces = random.Random(range_bytes), ["a", "é ", '"', '""', separator, f'{separator}"', "\n", '\n"', "\n\n"]
     texts = ["".join(draw.choices(pieces, k=size)) + "z" for size in (2000, 0, 1500)]
     for number, text in enumerate(texts):
         (tmp_path / f"{number}.csv").write_text(text, encoding="utf-8")
     (tmp_path / "1 blank.csv").write_text("\n" * 300)
-    settings({RANGE_BYTES: range_bytes})
+    settings({RANGE_BYTES: range_bytes, "spark.sql.execution.arrow.maxRecordsPerBatch": 50})
 
     found = records(read_records(spark, str(tmp_path), separator).coalesce(1).orderBy("record_no"))
     expected = [
@@ -37,13 +58,16 @@ def test_any_mix_of_quotes_and_line_breaks_is_cut_like_a_sequential_read(
         for place, fields in enumerate(fields_of(text, separator))
     ]
     assert [row["record_no"] for row in found] == list(range(1, len(expected) + 1))
+    assert [row["line_no"] for row in found] == [line for text in texts for line in first_lines(text, separator)]
     assert expected == [
         (row["file_no"], row["file_name"], fields_of(row["record_text"], separator), row["opens_file"]) for row in found
     ]
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n", "\r"], ids=["lf", "crlf", "cr"])
-def test_many_tasks_give_the_rows_and_positions_of_sparks_one_task_reader(spark, tmp_path, settings, line_end):
+def test_many_tasks_give_the_rows_and_positions_of_sparks_one_task_reader(
+    spark, tmp_path, settings, only_csv_in_ranges, line_end
+):
     # The long field spans several ranges, and each of its lines looks like a record.
     notes = ["plain", 'a "b", c', "two\nlines", "\n\n", None, " padded "] * 40 + ["01004,Val,x\n" * 400]
     with (tmp_path / "cities.csv").open("w", encoding="utf-8-sig", newline="") as file:
@@ -69,10 +93,26 @@ def test_positions_run_on_through_plain_compressed_and_damaged_files(spark, tmp_
         read_csv(spark, str(tmp_path))
 
 
+def test_only_the_lines_of_records_that_span_several_are_shuffled(spark, tmp_path, settings, materialized):
+    (tmp_path / "large.csv").write_text(('1,"a,b"\n' * 999 + '2,"c\nd"\n') * 3)
+    settings({RANGE_BYTES: 4000})
+    plans = materialized(csv_records)
+    assert read_records(spark, str(tmp_path)).count() == 3000
+    assert not any(shuffled_columns(plan) & {"line", "record_text"} for plan in plans)
+    assert "record_no" in shuffled_columns(plans[-1]) and plans[-2].count() == 6
+
+
+def test_files_without_records_give_none(spark, tmp_path):
+    (tmp_path / "blank.csv").write_text("\n\r\n")
+    assert read_records(spark, str(tmp_path)).count() == 0
+    with pytest.raises(ValueError, match="no CSV header"):
+        read_csv(spark, str(tmp_path))
+
+
 def test_a_quote_that_is_never_closed_is_reported(spark, tmp_path, settings):
-    (tmp_path / "open.csv").write_text('a,"b\n' + "c,d\n" * 2000)
+    (tmp_path / "open.csv").write_text('x,y\n\na,"b\n' + "c,d\n" * 2000)
     settings({RANGE_BYTES: 1000})
-    with pytest.raises(ValueError, match="open.csv.*left open"):
+    with pytest.raises(ValueError, match="open.csv:3 .*left open"):
         read_records(spark, str(tmp_path), runaway_bytes=3000)
 
 
