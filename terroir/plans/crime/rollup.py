@@ -20,7 +20,7 @@ def rolled_up(offences: DataFrame, lineage: DataFrame) -> DataFrame:
     null indicator, and so may detail. `communes` counts the communes with rows. Rates cannot be added across communes
     without their populations, so only a commune has one: the sum of its finite rates.
     """
-    own = materialize(_per_commune(offences, lineage))
+    own = materialize(_per_code(offences).join(lineage, _is_that_commune(), "left_semi"))
     columns = [*AREA, "annee", *_CATEGORY, *_FIGURES]
     return own.unionByName(_per_ancestor(own, lineage), allowMissingColumns=True).select(*columns)
 
@@ -46,8 +46,9 @@ def _is_that_commune() -> Column:
     return F.col("code") == F.col("code_commune")
 
 
-def _per_commune(offences: DataFrame, lineage: DataFrame) -> DataFrame:
-    usable = _detail(offences).dropna(subset=["annee", "unite_de_compte"]).join(lineage, _is_that_commune(), "semi")
+def _per_code(offences: DataFrame) -> DataFrame:
+    """Detail is summed where it is read, ahead of any join, so a commune with very many rows costs no more."""
+    usable = _detail(offences).dropna(subset=["annee", "unite_de_compte"])
     in_all, in_category = ["code", "annee"], ["code", "annee", *_CATEGORY]
     summed = usable.groupingSets([in_category, in_all], *in_category).agg(
         (F.grouping_id() != 0).alias("is_total"),
