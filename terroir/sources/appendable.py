@@ -21,6 +21,8 @@ MOST_KEYS_LOOKED_UP = 1000
 _KEYS_PER_LIST = 10
 # A file is skipped only if it denies every key of a lookup, so its filter has to be far stricter than usual.
 _BLOOM_FALSE_POSITIVES, _BLOOM_MOST_BYTES = 1e-7, 32 * 2**20
+# Every part costs a query to plan. A few for each connection are enough to even out their loads.
+_PARTS_PER_CONNECTION = 4
 
 
 class AppendableTable(Protocol):
@@ -98,9 +100,9 @@ class DatabaseTable:
     """A table of a database, reached through JDBC. For reading, `table` may be a subquery with an alias.
 
     `options` go to Spark's JDBC source as they are. Unless they name a `partitionColumn`, or `splits` gives conditions
-    that divide the rows, each task reads `rows_per_task` rows in the order of `split_by`, or else of the first column.
-    Those columns should have an index, and the database must know standard `OFFSET … FETCH`. At most `connections`
-    tasks read or write at a time.
+    that divide the rows, they are cut into equal parts in the order of `split_by`, or else of the first column. Those
+    columns should have an index, and the database must know standard `OFFSET … FETCH`. At most `connections` tasks read
+    or write at a time. A part has `rows_per_task` rows, or more if a connection would get over four parts.
     """
 
     spark: SparkSession
@@ -125,9 +127,9 @@ class DatabaseTable:
         if self.rows_per_task < 1 or not all(map(can_split_by, keys)):
             raise ValueError("a task reads a row or more, by columns of whole numbers, decimals, text or dates")
         dialect = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
-        planner = SplitPlanner(
-            self.table, self.rows_per_task, lambda query: self._scan(f"({query}) probe"), dialect.compileValue
-        )
+        stored = int(self._ask(f"SELECT COUNT(*) AS stored_rows FROM {self.table}").collect()[0][0])
+        part_rows = max(self.rows_per_task, -(-stored // (_PARTS_PER_CONNECTION * self.connections)))
+        planner = SplitPlanner(self.table, part_rows, self._ask, dialect.compileValue)
         return list(planner.conditions([dialect.quoteIdentifier(key.name) for key in keys]))
 
     def look_up(self, key: str, values: Sequence) -> DataFrame:
@@ -140,6 +142,9 @@ class DatabaseTable:
         rows.write.jdbc(self.url, self.table, mode="append", properties=dict(self.options))
         return written.get["count"]
 
+    def _ask(self, query: str) -> DataFrame:
+        return self._scan(f"({query}) probe")
+
     def _scan(self, relation: str, conditions: Sequence[str] = ()) -> DataFrame:
         # Without a fetch size, some drivers hold a task's whole result in memory.
         properties = {"fetchsize": "10000", **self.options}

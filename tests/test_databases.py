@@ -58,6 +58,17 @@ def test_a_small_table_is_one_task_and_connections_are_limited(table):
     assert len(sizes := task_sizes(replace(table, connections=2).read())) == 2 and sum(sizes) == 600
 
 
+def test_a_large_table_is_planned_in_a_few_parts_for_each_connection(table):
+    for_nulls, *ranges = replace(table, split_by=["price"], rows_per_task=1, connections=3).planned_splits()
+    assert for_nulls.endswith("IS NULL") and len(ranges) == 4 * 3
+
+
+def test_planned_conditions_also_part_rows_that_arrive_later(spark, table):
+    early = replace(table, table=f'(SELECT * FROM {table.table} WHERE "price" BETWEEN 20 AND 90) early')
+    splits = replace(early, split_by=["commune", "id"], rows_per_task=40).planned_splits()
+    assert len(splits) > 6 and tuples(replace(table, splits=splits).read()) == tuples(frame(spark, SCHEMA, ROWS))
+
+
 def test_filters_and_lookups_reach_the_database(table):
     assert "GreaterThan(size,0)" in plan_of(table.read().where("size > 0"))
     found = table.look_up("id", ["l'a2", "absent"])
