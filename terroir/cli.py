@@ -20,7 +20,7 @@ from terroir.plans.communes.fact_store import DATASETS, FactStore
 from terroir.plans.communes.site import Site
 from terroir.plans.crawl import frontier, inventory
 from terroir.plans.listings import loading
-from terroir.plans.reviews import sentiment, store
+from terroir.plans.reviews import instalments, sentiment, store
 from terroir.session import build_session
 from terroir.sources.appendable import AppendableTable, DatabaseTable
 from terroir.sources.pages import LISTING_BUCKET, REVIEW_BUCKET, in_bucket, read_object_tree
@@ -77,9 +77,15 @@ def load_reviews(spark: SparkSession, options: Options) -> None:
 
 
 def score_reviews(spark: SparkSession, options: Options) -> None:
-    """Have a model label the pending reviews."""
-    documents, policy = _store(spark, options), _policy(options)
-    _require_replies(sentiment.score_pending(documents, options.model, options.indices, policy, options.input_limit))
+    """Have a model label the pending reviews: all at once, or the newest first, in instalments and within a budget."""
+    documents, policy, limit = _store(spark, options), _policy(options), options.input_limit
+    if (options.instalments, options.budget_chars) == (1, None):
+        _require_replies(sentiment.score_pending(documents, options.model, options.indices, policy, limit))
+        return
+    asked = store.in_indices(documents.read(), options.indices)
+    plan = instalments.plan_instalments(asked, options.instalments, options.budget_chars, limit)
+    for report in instalments.score_instalments(documents, plan, options.model, policy, limit):
+        _require_replies(report)
 
 
 def relabel_reviews(spark: SparkSession, options: Options) -> None:
@@ -240,6 +246,8 @@ def _parser() -> argparse.ArgumentParser:
 
     scoring = command(score_reviews, reviews, calls, labels)
     scoring.add_argument("--indices", default=store.ALL_INDICES, help="pattern of the indices to read")
+    scoring.add_argument("--instalments", type=int, default=1, help="how often labels are published")
+    scoring.add_argument("--budget-chars", type=int, help="most characters to send; the rest stays pending")
     command(relabel_reviews, reviews, calls, labels)
     translating = command(translate_reviews, reviews, index, calls)
     translating.add_argument("--translator", **factory)

@@ -83,9 +83,16 @@ def score_pending(
     pending = in_indices(store.read(), pattern).where(is_pending())
     if pending.isEmpty():
         return _logged(ScoringReport())
+    return score_documents(store, pending, model, policy, input_limit)
+
+
+def score_documents(
+    store: VersionedTable, documents: DataFrame, model: Model, policy: CallPolicy, input_limit: int | None
+) -> ScoringReport:
+    """Label some `documents` of the store, given by key and text, and publish their labels as one patch."""
     # Relabelling supersedes a scoring run that was left unfinished.
     folder = _reply_folder(store, _SCORING, _RELABELLING)
-    replies, report = _ask_once(pending, "text_fr", model, "string", policy, folder, input_limit)
+    replies, report = _ask_once(documents, "text_fr", model, "string", policy, folder, input_limit)
     replace(store, job=_SCORING).patch(replies.select(*DOCUMENT_KEY, _label().alias("sentiment")), update_columns)
     return _logged(report)
 

@@ -75,6 +75,7 @@ def test_listing_jobs(spark, run, pages, tmp_path):
     "job",
     [
         f"score-reviews --model {MODELS}:two_way_labeller --input-limit 0 --save-every 5",
+        f"score-reviews --model {MODELS}:two_way_labeller --instalments 2 --budget-chars 10",
         f"relabel-reviews --model {MODELS}:three_way_labeller --concurrency 2 --in-flight 4 --calls-per-s 50",
         f"translate-reviews --translator {MODELS}:glossary_translator --scorer {MODELS}:english_scorer",
     ],
