@@ -3,10 +3,14 @@
 A theme is a distribution over words, and a review is a mix of themes. Words are hashed into a fixed number of
 buckets, so the model has a bounded size and yet no word is left out, however rare. Every pass of
 expectation-maximisation reads every review.
+
+Much of any review only frames an opinion. A background theme, which has the same large share in every review, learns
+those words and keeps them out of the others (Zhai, Velivelli and Yu, "A cross-collection mixture model for comparative
+text mining", 2004).
 """
 
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -20,11 +24,7 @@ from terroir.operators.ordering import top_per_group
 from terroir.plans.reviews.store import from_latest_index
 from terroir.workspace import materialize
 
-# Words with which French reviews frame an opinion, whatever it is about.
-FILLER_WORDS = (
-    "avis bref devient dire dit fil frappe mois note parle parlent pense remarque reste retenons retiens semble "
-    "surprise trouve voir"
-).split()
+BACKGROUND_SHARE = 0.7
 
 # A capitalised word that does not open a sentence.
 _PROPER_NAME = r"(?<=[\p{L},;] |['’-])\p{Lu}\p{M}*\p{Ll}[\p{L}\p{M}-]*"
@@ -36,21 +36,23 @@ _THEME_PRIOR, _WORD_PRIOR = 0.1, 0.01
 
 @dataclass(frozen=True)
 class ThemeModel:
-    """For each of the sorted `buckets` in use, the `counts` of its words that each theme accounts for."""
+    """For each of the sorted `buckets` in use, the `counts` of its words that the background and each theme explain."""
 
     buckets: np.ndarray
     counts: np.ndarray
+    background: float
 
     def explain(self, reviews: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
-        """For lists of buckets: each review's mix of themes, and each of their words' share in every theme."""
+        """For lists of buckets: each review's mix of themes, and each word's share in the background and in those."""
         review = reviews.value_parent_indices().to_numpy()
         counts = self.counts[np.searchsorted(self.buckets, reviews.flatten())] + _WORD_PRIOR
         likelihood = counts / (self.counts.sum(axis=0) + _WORD_PRIOR * len(self.buckets))
-        mixes = np.ones((len(reviews), self.counts.shape[1]))
+        mixes = _normalised(np.ones((len(reviews), self.counts.shape[1] - 1)))
         for _ in range(_MIX_STEPS):
-            shares = _normalised(likelihood * mixes[review])
-            mixes = _summed_by(review, shares, len(reviews)) + _THEME_PRIOR
-        return _normalised(mixes), shares
+            with_background = np.insert((1 - self.background) * mixes, 0, self.background, axis=1)
+            shares = _normalised(likelihood * with_background[review])
+            mixes = _normalised(_summed_by(review, shares[:, 1:], len(reviews)) + _THEME_PRIOR)
+        return mixes, shares
 
 
 def theme_mix(
@@ -59,33 +61,39 @@ def theme_mix(
     themes: int = 6,
     stop_words: Sequence[str] | None = None,
     skip_names: bool = True,
+    background: float = BACKGROUND_SHARE,
     buckets: int = 2**18,
     passes: int = 15,
     seed: int = 1,
 ) -> DataFrame:
     """One row per commune and theme, with the theme's mean `share` of the commune's `reviews`.
 
-    `stop_words` default to the full French list and the `FILLER_WORDS`; `skip_names` also leaves out the names of
-    places and people. A commune's shares sum to one, and `topic_terms` names a theme by its most typical words. A
-    review stored in several indices counts once, and one without words is an even mix.
+    `stop_words` default to the full French list; `skip_names` also leaves out the names of places and people. Of the
+    other words, the share `background` is expected to be about no theme. A commune's shares sum to one, and
+    `topic_terms` names a theme by its most typical words. A review stored in several indices counts once, and one
+    without words is an even mix.
 
-    The model is saved in `model_folder`: every `word`, with its `bucket` and its `occurrences` in each `topic`.
+    The model is saved in `model_folder`: every `word`, with its `bucket` and its `occurrences` in each `topic`. The
+    background is topic 0.
     """
-    stop_words = [*french_stop_words(), *FILLER_WORDS] if stop_words is None else stop_words
+    if not 0 <= background < 1:
+        raise ValueError(f"the background's share is from 0 to under 1, got {background}")
+    stop_words = french_stop_words() if stop_words is None else stop_words
     text = F.regexp_replace("text_fr", _PROPER_NAME, "") if skip_names else F.col("text_fr")
     worded = spread(from_latest_index(documents)).select("code_commune", tokens(text, stop_words).alias("words"))
     reviews = materialize(worded.withColumn("buckets", F.transform("words", lambda word: _bucket(word, buckets))))
     vocabulary = reviews.select(F.explode("words").alias("word")).groupBy("word").count()
     vocabulary = materialize(vocabulary.withColumn("bucket", _bucket(F.col("word"), buckets)))
 
-    used = np.sort(vocabulary.select("bucket").distinct().toArrow()["bucket"])
-    model = ThemeModel(used, np.random.default_rng(seed).uniform(0.5, 1.5, (len(used), themes)))
+    used, overall = vocabulary.groupBy("bucket").sum("count").toArrow().sort_by("bucket").columns
+    guesses = np.random.default_rng(seed).uniform(0.5, 1.5, (len(used), themes))
+    model = ThemeModel(used.to_numpy(), np.column_stack([overall, guesses]), background)
     for _ in range(passes if len(used) else 0):
         model = _improved(model, reviews)
     names = _theme_names(_saved(model, vocabulary, model_folder))
 
     placed = reviews.select("code_commune", "buckets").dropna(subset=["code_commune"])
-    mixes = _by_topic(_with_model(placed, model, _review_mixes, "code_commune string"))
+    mixes = _by_topic(_with_model(placed, model, _review_mixes, "code_commune string"), first=1)
     shares = mixes.groupBy("code_commune", "topic").agg(F.count("*").alias("reviews"), F.avg("weight").alias("share"))
     return lookup(shares, names, ["topic"], "left").select("code_commune", "topic", "topic_terms", "reviews", "share")
 
@@ -99,12 +107,12 @@ def _improved(model: ThemeModel, reviews: DataFrame) -> ThemeModel:
     totals = (F.sum(F.col("weights")[theme]).alias(f"theme_{theme}") for theme in range(model.counts.shape[1]))
     expected = _with_model(reviews.select("buckets"), model, _expected_counts, "bucket bigint")
     buckets, *counts = expected.groupBy("bucket").agg(*totals).toArrow().sort_by("bucket").columns
-    return ThemeModel(buckets.to_numpy(), np.column_stack(counts))
+    return replace(model, buckets=buckets.to_numpy(), counts=np.column_stack(counts))
 
 
 def _with_model(rows: DataFrame, model: ThemeModel, of_batch: Callable, key: str) -> DataFrame:
     """Map each batch to rows of `key` and `weights`, one weight per theme."""
-    shared = rows.sparkSession.sparkContext.broadcast((model.buckets, model.counts))
+    shared = rows.sparkSession.sparkContext.broadcast((model.buckets, model.counts, model.background))
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (of_batch(ThemeModel(*shared.value), batch) for batch in batches)
@@ -123,17 +131,18 @@ def _review_mixes(model: ThemeModel, batch: pa.RecordBatch) -> pa.RecordBatch:
     return pa.record_batch({"code_commune": batch["code_commune"], "weights": _as_lists(mixes)})
 
 
-def _by_topic(rows: DataFrame) -> DataFrame:
+def _by_topic(rows: DataFrame, first: int) -> DataFrame:
     weighted = rows.select("*", F.posexplode("weights").alias("topic", "weight"))
-    return weighted.withColumn("topic", F.col("topic") + 1).drop("weights")
+    return weighted.withColumn("topic", F.col("topic") + first).drop("weights")
 
 
 def _saved(model: ThemeModel, vocabulary: DataFrame, folder: str) -> DataFrame:
     spark = vocabulary.sparkSession
     shares = spark.createDataFrame(pa.table({"bucket": model.buckets, "weights": _as_lists(_normalised(model.counts))}))
-    words = _by_topic(vocabulary.join(shares, "bucket")).withColumn("occurrences", F.col("count") * F.col("weight"))
-    words.drop("count").write.parquet(folder)
-    return spark.read.schema(words.drop("count").schema).parquet(folder)
+    words = _by_topic(vocabulary.join(shares, "bucket"), first=0)
+    words = words.withColumn("occurrences", F.col("count") * F.col("weight")).drop("count")
+    words.write.parquet(folder)
+    return spark.read.schema(words.schema).parquet(folder)
 
 
 def _theme_names(words: DataFrame) -> DataFrame:

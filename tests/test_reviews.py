@@ -186,6 +186,19 @@ def test_planted_themes_are_recovered_without_filler_or_names(spark, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/model").agg(F.sum("occurrences")).first()[0] == pytest.approx(1600)
 
 
+def test_words_that_frame_every_opinion_are_learnt_as_the_background(spark, tmp_path):
+    rng, framing = random.Random(2), ["remarque", "constate", "estime", "globalement"]
+    planted, documents = {"01001": "gare train bus métro tram vélo", "01002": "parc lac bois jardin plage forêt"}, []
+    for code, words in planted.items():
+        opinions = (rng.choices(framing, k=14) + rng.choices(words.split(), k=6) for _ in range(100))
+        documents += reviews_of(code, map(" ".join, opinions))
+    mixes = themes.theme_mix(frame(spark, "review_store", documents), f"{tmp_path}/model", themes=2)
+    leading = tuples(mixes.where("share > 0.85"), "code_commune", "topic_terms")
+    assert [(code, set(words.split())) for code, words in leading] == [(c, set(w.split())) for c, w in planted.items()]
+    background = spark.read.parquet(f"{tmp_path}/model").where("topic = 0 AND weight > 0.8")
+    assert {word for (word,) in tuples(background, "word")} == set(framing)
+
+
 def test_a_theme_in_words_rarer_than_25000_others_is_recovered(spark, tmp_path):
     common = " ".join("x" + "".join(letters) for letters in islice(product(ascii_lowercase, repeat=4), 25_000))
     rare = "gare train bus métro tram vélo"
