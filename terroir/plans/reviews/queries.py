@@ -22,6 +22,7 @@ from terroir.plans.reviews import (
     terms,
     themes,
 )
+from terroir.plans.reviews.instalments import plan_instalments, score_instalments
 from terroir.plans.reviews.sentiment import MODEL_INPUT_LIMIT
 from terroir.plans.reviews.store import ALL_INDICES, CURRENT_INDEX, DOCUMENT_KEY
 from terroir.sources.tables import read_table
@@ -34,6 +35,7 @@ log = logging.getLogger(__name__)
 RESULT_NAMES = {"date": "review_date", "top": "is_top"}
 
 SEARCHES = ("calme verdure", "Bruit la nuit", "école crèche familles", "insécurité gare", "dans les")
+OVERLAPPED_CALLS = CallPolicy(in_flight=8)
 
 _SCORES = ["sentiment", "sentiment_label", "sentiment_pos", "sentiment_neg"]
 
@@ -168,6 +170,24 @@ def sentiment_score_pending(
     return _before_and_after(copy).select(*DOCUMENT_KEY, "code_commune", "sentiment", scored.alias("scored"))
 
 
+def sentiment_score_instalments(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    model: Model = keyword_models.two_way_labeller,
+    instalments: int = 3,
+    budget_chars: int | None = None,
+    input_limit: int | None = MODEL_INPUT_LIMIT,
+    policy: CallPolicy = OVERLAPPED_CALLS,
+) -> DataFrame:
+    """Label the pending reviews newest first, publishing them instalment by instalment, and return each one's turn."""
+    copy = _store_copy(spark, data_dir, output)
+    plan = plan_instalments(copy.read(), instalments, budget_chars, input_limit)
+    score_instalments(copy, plan, model, policy, input_limit)
+    labelled = plan.join(copy.read().select(*DOCUMENT_KEY, "sentiment"), DOCUMENT_KEY).withColumnsRenamed(RESULT_NAMES)
+    return labelled.select(*DOCUMENT_KEY, "review_date", "chars", "instalment", "sentiment")
+
+
 def sentiment_relabel_all(
     spark: SparkSession,
     data_dir: str,
@@ -240,10 +260,11 @@ def review_topics(
     output: str | None = None,
     stop_words: Sequence[str] | None = None,
     skip_names: bool = True,
+    background: float = themes.BACKGROUND_SHARE,
 ) -> DataFrame:
     """Discover the themes that residents write about, save them to `output`, and give each commune its mix."""
     output = output or fresh_folder(spark, "theme-model")
-    return themes.theme_mix(_documents(spark, data_dir), output, topics, stop_words, skip_names)
+    return themes.theme_mix(_documents(spark, data_dir), output, topics, stop_words, skip_names, background)
 
 
 def review_search(

@@ -92,6 +92,14 @@ SELECT idx, comment_id, code_commune,
 FROM review_store r
 """
 
+SENTIMENT_SCORE_INSTALMENTS_SQL = f"""
+SELECT idx, comment_id, date AS review_date, chars,
+       ((sum(chars) OVER (ORDER BY date DESC NULLS LAST, idx, comment_id) - chars) * 3 // sum(chars) OVER () + 1)::INT
+           AS instalment,
+       if({KEYWORD_BALANCE} >= 0, 'positive', 'negative') AS sentiment
+FROM (SELECT *, greatest(length({TEXT_SENT}), 1) AS chars FROM review_store WHERE sentiment IS NULL)
+"""
+
 SENTIMENT_RELABEL_ALL_SQL = f"""
 SELECT *, sentiment IS DISTINCT FROM old_sentiment AS changed
 FROM (SELECT idx, comment_id, code_commune, sentiment AS old_sentiment,
