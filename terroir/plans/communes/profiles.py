@@ -18,7 +18,7 @@ from terroir.plans.amenities.catalogue import DISPLAY_ORDER, geolocated, with_la
 from terroir.plans.crime.series import LATEST_YEAR, by_year
 from terroir.plans.crime.shares import area_shares
 from terroir.plans.territory.hierarchy import communes
-from terroir.workspace import materialize_measured
+from terroir.workspace import materialize, materialize_measured
 
 # The most entries of one list in one stored row.
 ENTRIES_PER_PART = 50_000
@@ -143,7 +143,8 @@ def _with_parts(entries: DataFrame, sizes: DataFrame, entries_per_part: int) ->
     large, found = materialize_measured(sizes.where(F.col("count") > entries_per_part), communes=F.count("*"))
     if not found["communes"]:
         return entries.withColumn("part", F.lit(1))
-    one_list = ["code", "section"]
+    # Numbering and the two tables each read the entries again.
+    entries, one_list = materialize(entries), ["code", "section"]
     placed = numbered_copies(entries.join(large, "code", "left_semi"), one_list, entries.drop(*one_list).columns, "n")
-    split = placed.withColumn("part", F.ceil(F.col("n") / entries_per_part).cast("int")).drop("n")
+    split = materialize(placed.withColumn("part", F.ceil(F.col("n") / entries_per_part).cast("int")).drop("n"))
     return entries.join(large, "code", "left_anti").withColumn("part", F.lit(1)).unionByName(split)
