@@ -17,7 +17,7 @@ from terroir.workspace import materialize
 SIDEBAR_STOP_WORDS = (*STOP_WORDS, "plus", "très")
 PAGE_SIZE, TOP_TERMS, TERMS_PER_SIDE = 10, 5, 10
 
-_TERMS = "array<struct<rank: int, token: string, reviews: bigint>>"
+_TERMS = "array<struct<rank: int, token: string>>"
 SIDEBAR_SCHEMA = f"""id string, niveau string, code string, libelle string,
     breadcrumb array<struct<step: int, step_niveau: string, step_code: string, step_libelle: string>>,
     listings bigint,
@@ -75,12 +75,13 @@ def summarise(sidebars: DataFrame) -> DataFrame:
 
 
 def _leading_terms(documents: DataFrame, stop_words: Sequence[str]) -> dict[str, DataFrame]:
-    """The rows of the three term lists, from one reading of the texts."""
+    """The rows of the three term lists, from one reading of the texts. Counts would change with every review."""
     per_commune = review_counts(spread(documents).fillna("", ["sentiment"]), ["code_commune", "sentiment"], stop_words)
     counts = by_commune_and_departement(materialize(per_commune))
 
     def leading(rows: DataFrame, limit: int) -> DataFrame:
-        return leading_terms(rows.groupBy(*AREA, "token").agg(F.sum("reviews").alias("reviews")), AREA, limit)
+        summed = rows.groupBy(*AREA, "token").agg(F.sum("reviews").alias("reviews"))
+        return leading_terms(summed, AREA, limit).drop("reviews")
 
     sides = {
         f"{side}_terms": leading(counts.where(F.col("sentiment") == side), TERMS_PER_SIDE) for side in POLAR_LABELS
