@@ -131,8 +131,9 @@ def _corrections(used: DataFrame) -> DataFrame:
     """
     path = F.sort_array(F.collect_list(F.struct("source", "share", "unused"))).alias("path")
     rows = used.groupBy("lang", "term").agg(path).where(F.size("path") > 1).groupBy("lang", "path").count()
-    order = ["lang", "path"]
-    dealt = materialize(rows).repartitionByRange(shuffle_tasks(used), *order).sortWithinPartitions(*order)
+    # Ranges are cut by a sample of the keys, so those are hashes of ever longer starts and not the rows themselves.
+    starts = [F.xxhash64("lang", F.slice("path", 1, length)) for length in (1, 2, 4)] + [F.xxhash64("path")]
+    dealt = materialize(rows).repartitionByRange(shuffle_tasks(used), *starts).sortWithinPartitions("lang", "path")
     return dealt.mapInArrow(_correct_pairs, "lang string, source string, other string, amount bigint")
 
 
