@@ -1,16 +1,13 @@
 """Cutting CSV files into records with many tasks, although quoted fields may span lines.
 
 A task that starts in the middle of a file cannot tell whether it is inside quotes, which is why Spark's own reader
-gives such a file to a single task. Here a task follows its byte range both ways at once. Any stretch of text does one
-of four things to that state: it keeps it, flips it, sets it or clears it. So a prefix scan over the ranges of a file
-tells which reading of each is the true one, and how many records come before it. A file is read once, and only the
-lines of records that span several are shuffled.
-
-A stretch is described by two flags, which say whether it ends inside quotes: `opens` if it starts outside them, and
-`stays` if it starts inside.
+gives such a file to a single task. Here a task follows its byte range both ways at once. A prefix scan over the ranges
+of a file then tells which reading of each is the true one, and how many records come before it. A file is read once,
+and only the lines of records that span several are shuffled.
 """
 
 from collections.abc import Iterator
+from functools import partial
 from itertools import groupby, pairwise
 
 import numpy as np
@@ -21,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terroir.operators.ordering import numbered, total_before
+from terroir.sources.quoting import QuoteRuns, scan_states
 from terroir.workspace import materialize
 
 _RANGE = ["file", "start"]
@@ -30,7 +28,8 @@ _RECORD = ["record_no", "file_no", "file_name", "opens_file"]
 _READING = "struct<continues: boolean, goes_on: boolean, records: bigint>"
 _LINES = f"""file string, start bigint, file_name string, line string, range bigint, place bigint,
     if_outside {_READING}, if_inside {_READING}"""
-_ENTERED = "file string, range bigint, inside boolean, records bigint, records_before bigint, lines_before bigint"
+_ENTERED = """file string, file_name string, range bigint, inside boolean, records bigint, records_before bigint,
+    lines_before bigint"""
 
 
 def read_records(spark: SparkSession, path: str, separator: str = ",", runaway_bytes: int = 64 * 2**20) -> DataFrame:
@@ -45,51 +44,35 @@ def read_records(spark: SparkSession, path: str, separator: str = ",", runaway_b
     A quote that is never closed takes the rest of its file. Rather than gather that in one task, this raises ValueError
     if a record of several lines has more than `runaway_bytes`.
     """
-    if len(separator) != 1 or separator in '"\r\n':
+    if len(separator.encode()) != 1 or separator in '"\r\n':
         raise ValueError(f"{separator!r} cannot separate fields")
-    lines = materialize(_lines(spark, path, separator).mapInArrow(_follow_ranges, _LINES))
+    origin = ["_metadata.file_path AS file", "_metadata.file_block_start AS start", "_metadata.file_name"]
+    scan = spark.read.text(path).selectExpr(*origin, "make_valid_utf8(value) AS line")
+    lines = materialize(scan.mapInArrow(partial(_follow_ranges, separator=separator), _LINES))
     placed = _placed(lines, materialize(_ranges(lines)))
-    spanning = _joined(materialize(placed.where("is_part")), runaway_bytes)
-    return materialize(placed.where("NOT is_part").drop("is_part").union(spanning))
-
-
-def _lines(spark: SparkSession, path: str, separator: str) -> DataFrame:
-    """Every line with its range and its two flags. A task gets each range whole and in order."""
-    mark, quoted = rf"\x{{{ord(separator):x}}}", '"(?:[^"]++|"")*+'
-    ends_inside = rf'\A(?:(?:{quoted}"|(?!"))[^{mark}]*+{mark})*+{quoted}\z'
-    line = F.col("line")
-    scan = spark.read.text(path).selectExpr(
-        "_metadata.file_path AS file",
-        "_metadata.file_block_start AS start",
-        "_metadata.file_name",
-        "make_valid_utf8(value) AS line",
-    )
-    return scan.withColumns({
-        "opens": line.contains('"') & line.rlike(ends_inside),
-        "stays": ~line.contains('"') | F.concat(F.lit('"'), line).rlike(ends_inside),
-    })
+    # Headers are set apart too, so that asking for them reads none of the other lines.
+    apart = _joined(materialize(placed.where("is_part OR opens_file")), runaway_bytes)
+    plain = placed.where("NOT (is_part OR opens_file)").withColumn("opens_file", F.lit(False))
+    return plain.drop("is_part").union(apart)
 
 
-def _states(stretches: pa.RecordBatch | pa.Table, starts_inside: bool) -> np.ndarray:
-    """Whether the text is inside quotes before each of some successive stretches, and after the last."""
-    opens, stays = (np.concatenate([[starts_inside], stretches[flag]]) for flag in ("opens", "stays"))
-    flipped = np.logical_xor.accumulate(opens & ~stays)
-    last_set = np.maximum.accumulate(np.where(opens == stays, np.arange(len(opens)), 0))
-    return (opens ^ flipped)[last_set] ^ flipped
+def _follow_ranges(batches: Iterator[pa.RecordBatch], separator: str) -> Iterator[pa.RecordBatch]:
+    """Give each line a number for its `range`, its `place` there, and its reading from either starting state.
 
-
-def _follow_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Give each line a number for its `range`, its `place` there, and its reading from either starting state."""
+    A task gets each range whole and in order. Only the last line of each batch of a range keeps its origin.
+    """
     pieces = (lines for batch in batches for lines in _by_range(batch))
     ranges = groupby(pieces, lambda lines: [lines[name][0] for name in _RANGE])
     for number, (_, of_range) in enumerate(ranges, TaskContext.get().partitionId() << 32):
         followed, carried = 0, {"if_outside": (False, 0), "if_inside": (True, 0)}
         for lines in of_range:
-            columns = {name: lines[name] for name in (*_RANGE, "file_name", "line")}
-            columns |= {"range": np.full(len(lines), number), "place": followed + np.arange(1, len(lines) + 1)}
-            has_text = pc.binary_length(lines["line"]).to_numpy() > 0
+            rows, text = np.arange(len(lines)), lines["line"]
+            last = pa.array(rows, mask=rows < rows[-1])
+            columns = {name: lines[name].take(last) for name in (*_RANGE, "file_name")}
+            columns |= {"line": text, "range": np.full(len(lines), number), "place": followed + rows + 1}
+            runs, has_text = QuoteRuns.of(text, separator), pc.binary_length(text).to_numpy() > 0
             for name, (inside, records) in carried.items():
-                states = _states(lines, inside)
+                states = runs.states(inside)
                 started = records + np.cumsum(has_text & ~states[:-1])
                 reading = {"continues": states[:-1], "goes_on": states[1:], "records": started}
                 columns[name] = pa.record_batch(reading).to_struct_array()
@@ -104,8 +87,8 @@ def _by_range(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
 
 
 def _ranges(lines: DataFrame) -> DataFrame:
-    """Whether each `range` really starts `inside` quotes, and what comes before it. Rows hold only numbers."""
-    effects = lines.groupBy(*_RANGE, "range").agg(
+    """Whether each `range` really starts `inside` quotes, and what comes before it."""
+    effects = lines.where("file IS NOT NULL").groupBy(*_RANGE, "file_name", "range").agg(
         F.max_by("if_outside.goes_on", "place").alias("opens"),
         F.max_by("if_inside.goes_on", "place").alias("stays"),
         F.max("if_outside.records").alias("if_outside"),
@@ -121,15 +104,21 @@ def _ranges(lines: DataFrame) -> DataFrame:
 
 def _enter_ranges(of_file: pa.Table) -> pa.Table:
     ranges = of_file.sort_by("start")
-    inside, lines = _states(ranges, False)[:-1], ranges["lines"].to_numpy()
+    inside, lines = scan_states(ranges["opens"], ranges["stays"], False)[:-1], ranges["lines"].to_numpy()
     records = np.where(inside, ranges["if_inside"], ranges["if_outside"])
-    before = {"records_before": np.cumsum(records) - records, "lines_before": np.cumsum(lines) - lines}
-    return pa.table({"file": ranges["file"], "range": ranges["range"], "inside": inside, "records": records, **before})
+    return pa.table({
+        **{name: ranges[name] for name in ("file", "file_name", "range")},
+        "inside": inside,
+        "records": records,
+        "records_before": np.cumsum(records) - records,
+        "lines_before": np.cumsum(lines) - lines,
+    })
 
 
 def _placed(lines: DataFrame, ranges: DataFrame) -> DataFrame:
     """Each line of a record with that record's columns, and whether it `is_part` of one that has several."""
-    read = lines.join(ranges, "range").withColumn("reading", F.expr("IF(inside, if_inside, if_outside)"))
+    reading = F.expr("IF(inside, if_inside, if_outside)")
+    read = lines.drop("file_name").join(ranges, "range").withColumn("reading", reading)
     return read.where("reading.continues OR line != ''").selectExpr(
         "before_file + records_before + reading.records AS record_no",
         "file_no",
@@ -141,8 +130,8 @@ def _placed(lines: DataFrame, ranges: DataFrame) -> DataFrame:
     )
 
 
-def _joined(parts: DataFrame, runaway_bytes: int) -> DataFrame:
-    by_record, first_line = parts.groupBy(*_RECORD), F.min("line_no").alias("line_no")
+def _joined(lines: DataFrame, runaway_bytes: int) -> DataFrame:
+    by_record, first_line = lines.groupBy(*_RECORD), F.min("line_no").alias("line_no")
     sizes = by_record.agg(first_line, F.sum(F.octet_length("record_text") + 1).alias("bytes"))
     if long := sizes.where(F.col("bytes") > runaway_bytes).first():
         raise ValueError(f"{long.file_name}:{long.line_no} starts a record of {long.bytes} bytes: a quote left open?")

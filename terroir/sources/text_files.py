@@ -24,7 +24,7 @@ def read_csv(spark: SparkSession, path: str, separator: str = ",", position: str
     Raises ValueError if there is no header, or if the files differ in theirs.
     """
     records = read_records(spark, path, separator)
-    first = records.where("record_no = 1").first()
+    first = records.where("opens_file AND file_no = 1").first()
     if first is None:
         raise ValueError(f"no CSV header in {path}")
     names = [name.strip(_HEADER_PADDING) for name in next(csv.reader([first.record_text], delimiter=separator))]

@@ -6,14 +6,17 @@ import io
 import random
 from itertools import pairwise
 
+import pyarrow as pa
 import pytest
+from hypothesis import given, strategies
 from pyspark.sql import functions as F
 
 from terroir.sources import csv_records
 from terroir.sources.csv_records import read_records
+from terroir.sources.quoting import QuoteRuns
 from terroir.sources.text_files import CSV_DIALECT, read_csv
 from terroir.workspace import materialize
-from tests.support import records, shuffled_columns, tuples
+from tests.support import plan_of, records, shuffled_columns, tuples
 
 RANGE_BYTES = "spark.sql.files.maxPartitionBytes"
 
@@ -40,6 +43,14 @@ def first_lines(text: str, separator: str) -> list[int]:
     return [before + 1 for (before, _), (_, fields) in pairwise(ends) if fields]
 
 
+@given(strategies.lists(strategies.text('",é', max_size=8), min_size=1, max_size=8), strategies.booleans())
+def test_lines_end_inside_quotes_where_a_sequential_reader_goes_on(lines, starts_inside):
+    reader = csv.reader(f"{line}\n" for line in ['"' if starts_inside else "", *lines, ""])
+    record_ends = {reader.line_num for _ in reader}
+    expected = [number not in record_ends for number in range(1, len(lines) + 2)]
+    assert QuoteRuns.of(pa.array(lines), ",").states(starts_inside).tolist() == expected
+
+
 @pytest.mark.parametrize(("range_bytes", "separator"), [(97, ";"), (700, "|"), (2**20, "\t")])
 def test_any_mix_of_quotes_and_line_breaks_is_cut_like_a_sequential_read(
     spark, tmp_path, settings, only_csv_in_ranges, range_bytes, separator
@@ -97,9 +108,11 @@ def test_only_the_lines_of_records_that_span_several_are_shuffled(spark, tmp_pat
     (tmp_path / "large.csv").write_text(('1,"a,b"\n' * 999 + '2,"c\nd"\n') * 3)
     settings({RANGE_BYTES: 4000})
     plans = materialized(csv_records)
-    assert read_records(spark, str(tmp_path)).count() == 3000
-    assert not any(shuffled_columns(plan) & {"line", "record_text"} for plan in plans)
-    assert "record_no" in shuffled_columns(plans[-1]) and plans[-2].count() == 6
+    found = read_records(spark, str(tmp_path))
+    assert found.count() == 3000
+    assert not any(shuffled_columns(plan) & {"line", "record_text"} for plan in [*plans, found])
+    assert "record_no" in shuffled_columns(found) and plans[-1].count() == 1 + 3 * 2
+    assert "if_inside" in plan_of(found) and "if_inside" not in plan_of(found.where("opens_file"))
 
 
 def test_files_without_records_give_none(spark, tmp_path):
@@ -116,7 +129,7 @@ def test_a_quote_that_is_never_closed_is_reported(spark, tmp_path, settings):
         read_records(spark, str(tmp_path), runaway_bytes=3000)
 
 
-@pytest.mark.parametrize("separator", ["", ";;", '"', "\n"])
+@pytest.mark.parametrize("separator", ["", ";;", "§", '"', "\n"])
 def test_unusable_separators_are_refused(spark, tmp_path, separator):
     with pytest.raises(ValueError, match="cannot separate"):
         read_records(spark, str(tmp_path), separator)
