@@ -22,6 +22,7 @@ from terroir.operators.joins import Merge, replace_by_key
 from terroir.operators.ordering import first_per_group
 from terroir.sources import folders
 from terroir.sources.schemas import conformed, empty_table
+from terroir.workspace import materialize_measured, scratch_scope
 
 _SNAPSHOT, _CHANGES = "snapshot", "changes"
 
@@ -82,12 +83,20 @@ class VersionedTable:
             layout |= folded
         self._commit(name, layout, receipts)
 
+    @scratch_scope()
     def patch(self, fields: DataFrame, merge: Merge) -> None:
-        """Change some fields of some rows, as `merge` does: `update_columns` or `upsert_columns`."""
-        if self.versions():
-            self.upsert(merge(self.read().join(fields, list(self.keys), "left_semi"), fields, self.keys))
-        else:
+        """Change some fields of some rows, as `merge` does: `update_columns` or `upsert_columns`.
+
+        Only the partitions that hold those rows are read.
+        """
+        if not self.versions():
             self.publish(merge(self.read(), fields, self.keys))
+            return
+        stored = self.read()
+        if self.partition_by:
+            fields, found = materialize_measured(fields, touched=F.collect_set(self.partition_by[0]))
+            stored = stored.where(F.col(self.partition_by[0]).isin(*found["touched"]))
+        self.upsert(merge(stored.join(fields, list(self.keys), "left_semi"), fields, self.keys))
 
     def compact(self) -> list[str]:
         """Fold all changes into snapshots now, for instance ahead of much reading. Returns the partitions rewritten."""

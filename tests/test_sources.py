@@ -66,6 +66,17 @@ def test_forty_patches_to_one_partition_never_rewrite_another(spark, tmp_path):
     assert tuples(table.read().where("value != 'old'")) == changed and table.read().count() == 10
 
 
+def test_a_patch_does_not_read_other_partitions(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), SCHEMA, ["part", "id"], ["part"])
+    table.publish(frame(spark, SCHEMA, [("", 1, "old"), ("b", 1, "old")]))
+    # The damage is made up for the test: reading this partition would fail.
+    for file in tmp_path.glob("*/part=b/*.parquet"):
+        file.write_bytes(b"no longer Parquet")
+    table.patch(frame(spark, SCHEMA, [("", 1, "new")]), update_columns)
+    table.patch(frame(spark, SCHEMA, []), update_columns)
+    assert tuples(table.read().where("part = ''")) == [("", 1, "new")]
+
+
 def test_compacting_rewrites_only_the_partitions_with_changes(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path), SCHEMA, ["part", "id"], ["part"])
     table.publish(frame(spark, SCHEMA, [("a", 1, "old"), ("a", 2, "old"), ("b", 1, "old")]))
