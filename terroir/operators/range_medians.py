@@ -42,7 +42,7 @@ def range_medians(
 
     whole = Window.partitionBy(*one_range)
     totals = {"size": F.sum("_own").over(whole), "_before": F.sum("_own").over(whole.orderBy("_block")) - F.col("_own")}
-    middles = F.expr("explode(sequence((size - 1) DIV 2 - _before, size DIV 2 - _before))")
-    wanted = counts.withColumns(totals).withColumn("_index", middles).where("_index >= 0 AND _index < _own")
+    first, last = F.expr("greatest((size - 1) DIV 2 - _before, 0)"), F.expr("least(size DIV 2 - _before, _own - 1)")
+    wanted = counts.withColumns(totals).where(first <= last).withColumn("_index", F.explode(F.sequence(first, last)))
     middle = F.expr("get(filter(_entries, entry -> entry.place BETWEEN low AND high), int(_index)).value")
     return lookup(wanted, blocks, [*keys, "_block"]).groupBy(*one_range, "size").agg(F.avg(middle).alias("median"))

@@ -65,6 +65,17 @@ def scan_metric(rows: DataFrame, name: str) -> list[int]:
     return [scan.metrics().apply(name).value() for scan in scans]
 
 
+def most_rows_made(rows: DataFrame) -> int:
+    """Run a plan, for which adaptive execution must be off, and return the most rows that any of its steps made."""
+
+    def most(step) -> int:
+        own = step.metrics().apply("numOutputRows").value() if step.metrics().contains("numOutputRows") else 0
+        return max([own, *(most(step.children().apply(i)) for i in range(step.children().size()))])
+
+    rows.collect()
+    return most(rows._jdf.queryExecution().executedPlan())
+
+
 def table_rows(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 

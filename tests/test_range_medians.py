@@ -1,12 +1,13 @@
 """Medians over overlapping ranges, against sorting each range's values."""
 
 import random
+import re
 import statistics
 
 import pytest
 
 from terroir.operators.range_medians import range_medians
-from tests.support import frame, tuples
+from tests.support import frame, most_rows_made, plan_of, tuples
 
 
 @pytest.mark.parametrize("block_rows", [1, 16, 2048])
@@ -23,3 +24,12 @@ def test_medians_do_not_depend_on_the_blocks(spark, block_rows):
     assert tuples(found) == sorted(
         (*name, len(values), statistics.median(values)) for name, values in held.items() if values
     )
+
+
+def test_one_large_group_is_dealt_out_by_block_and_meets_each_range_once_per_block(spark, settings):
+    table = spark.range(100_000).selectExpr("'a' AS key", "int(id % 300) AS at", "double(id * 7919 % 10007) AS v", "id")
+    asked = spark.range(200).selectExpr("'a' AS key", "id AS low", "id + 60 AS high")
+    settings({"spark.sql.adaptive.enabled": "false"})
+    found = range_medians(asked, table, ["key"], "at", "v", "id", block_rows=2000)
+    assert re.search(r"hashpartitioning\(.*_block.*, 8\), REPARTITION_BY_NUM", plan_of(found))
+    assert most_rows_made(found) == 50 * 200
