@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from terroir.functions.text import trimmed
 from terroir.plans.listings.cards import LISTING_FIELDS, distinct_listings, extract_cards
 from terroir.plans.territory.hierarchy import communes
+from terroir.sources import folders
 from terroir.sources.appendable import AppendableTable, ParquetTable, append_missing, set_aside
 from terroir.sources.pages import LISTING_BUCKET, extract_once, has_pages, in_bucket
 from terroir.sources.tables import SCHEMAS
@@ -41,8 +42,10 @@ def listings_table(spark: SparkSession, path: str, copy_of: DataFrame | None = N
     """
     order = ["code_commune", "annonce_id"]
     table = ParquetTable(spark, path, SCHEMAS["proprietes"], cluster_by=order, bloom_filters=["annonce_id"])
-    if copy_of is not None:
+    if copy_of is not None and folders.exists(spark, path):
         append_missing(table, copy_of, ["annonce_id"])
+    elif copy_of is not None:
+        table.append(copy_of)
     return table
 
 

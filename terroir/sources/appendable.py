@@ -12,7 +12,7 @@ from terroir.operators.joins import not_yet_in
 from terroir.sources import folders
 from terroir.sources.schemas import conformed, declared_schema, empty_table
 from terroir.sources.splits import SplitPlanner, can_split_by
-from terroir.workspace import materialize_measured, observed, scratch_scope
+from terroir.workspace import materialize, observed, scratch_scope
 
 # Up to this many keys are looked up one by one. For more, it is cheaper to scan the stored keys.
 MOST_KEYS_LOOKED_UP = 1000
@@ -67,14 +67,14 @@ class ParquetTable:
         short_lists = [F.col(key).isin(*some) for some in batched(values, _KEYS_PER_LIST)]
         return self.read().where(F.col(key).isin(*values) & _any_of(short_lists))
 
-    @scratch_scope()
     def append(self, rows: DataFrame) -> int:
-        """Add rows under the declared schema, missing columns as null, and return their number."""
+        """Add rows under the declared schema, missing columns as null, and return their number.
+
+        Rows that are clustered are first counted and sampled: pass them materialized if they are costly.
+        """
         rows, expected = conformed(rows, self.schema), self.rows_per_file
         if self.cluster_by:
-            # Ranges are cut by a sample, for which the rows would be computed a second time.
-            rows, found = materialize_measured(rows, count=F.count("*"))
-            order, expected = [*self.partition_by, *self.cluster_by], min(expected, found["count"] + 1)
+            order, expected = [*self.partition_by, *self.cluster_by], min(expected, rows.count() + 1)
             rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
         elif self.partition_by:
             # Gathers each partition into few files, yet splits a large one over many tasks.
@@ -157,18 +157,20 @@ def stored_for(table: AppendableTable, rows: DataFrame, key: str) -> DataFrame:
     return table.read() if len(values) > MOST_KEYS_LOOKED_UP else table.look_up(key, sorted(set(values) - {None}))
 
 
+@scratch_scope()
 def append_missing(table: AppendableTable, rows: DataFrame, keys: Sequence[str]) -> int:
     """Append the rows whose keys are not stored yet, and return their number.
 
     The first load of a key wins, so a load that stopped part-way can simply be run again. `rows` are read several
     times: pass them materialized if they are costly.
     """
-    return table.append(not_yet_in(stored_for(table, rows, keys[0]), rows, keys))
+    return table.append(materialize(not_yet_in(stored_for(table, rows, keys[0]), rows, keys)))
 
 
 def set_aside(rows: DataFrame, quarantine: str, keys: Sequence[str]) -> int:
     """Add rejected rows to a Parquet folder, once each however often the job is run."""
-    return append_missing(ParquetTable(rows.sparkSession, quarantine, declared_schema(rows)), rows, keys)
+    table = ParquetTable(rows.sparkSession, quarantine, declared_schema(rows))
+    return table.append(not_yet_in(table.read(), rows, keys))
 
 
 def _any_of(conditions: list[Column]) -> Column:
