@@ -32,7 +32,9 @@ class ShelvedTable:
         """Make `rows` the table's content. `describe` turns them, each with its `shelf`, into the catalogue."""
         edition = f"{len(self._editions()) + 1:09d}-{uuid.uuid4().hex[:8]}"
         shelves = max(_FEWEST_SHELVES, -(-rows.count() // self.rows_per_shelf))
-        dealt = rows.repartitionByRange(shelves, *order, F.xxhash64(*rows.columns))
+        # The task that reads a row counts for its place, so that even identical rows can fill several shelves.
+        by_origin = rows.withColumn("shelf", F.spark_partition_id())
+        dealt = by_origin.repartitionByRange(shelves, *order, F.xxhash64(*rows.columns, "shelf"))
         shelved = dealt.withColumn("shelf", F.spark_partition_id()).sortWithinPartitions("shelf", *order)
         shelved.write.partitionBy("shelf").parquet(f"{self.root}/{edition}/rows")
         folders.write_text(self.spark, f"{self.root}/{edition}/schema", declared_schema(shelved))

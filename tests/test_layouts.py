@@ -34,6 +34,13 @@ def test_a_frequent_value_fills_several_shelves_and_a_rare_one_shares_its_own(sp
     assert [len(table.shelves_where(F.col("key") == key).inputFiles()) for key in (3, 20_000)] == [0, 1]
 
 
+def test_identical_rows_fill_several_shelves(spark, tmp_path):
+    table = ShelvedTable(spark, str(tmp_path))
+    table.publish(spark.range(0, 9000, 1, 30).selectExpr("IF(id % 3 = 0, 0, id) AS key"), ["key"], sizes_by("key"))
+    shares = [count for (count,) in tuples(table.catalogue().where("key = 0"), "count")]
+    assert sum(shares) == 3000 and max(shares) <= 1000
+
+
 def test_a_publication_replaces_the_last_only_once_it_is_complete(spark, tmp_path):
     table = ShelvedTable(spark, str(tmp_path))
     with pytest.raises(FileNotFoundError):
