@@ -128,12 +128,12 @@ def amenity_tile(spark: SparkSession, options: Options) -> None:
 
 def clean_facilities(spark: SparkSession, options: Options) -> None:
     """Turn raw healthcare CSV files into typed CSV."""
-    facilities.export(facilities.read_records(spark, options.csv), options.output)
+    facilities.export(facilities.read_records(spark, options.csv, options.legacy_encoding), options.output)
 
 
 def clean_cities(spark: SparkSession, options: Options) -> None:
     """Drop the placeholder and repeated lines of a city list in CSV."""
-    cities = frontier.read_city_list(spark, options.csv)
+    cities = frontier.read_city_list(spark, options.csv, options.legacy_encoding)
     frontier.write_city_list(frontier.clean_city_list(cities, options.home_page), options.output)
 
 
@@ -223,6 +223,7 @@ def _parser() -> argparse.ArgumentParser:
     calls.add_argument("--chars-per-s", type=float, help="most characters a second, over all tasks")
     calls.add_argument("--save-every", type=float, default=CallPolicy.save_every_s, help="seconds between saves")
     files.add_argument("--csv", required=True, help="CSV file or folder to read")
+    files.add_argument("--legacy-encoding", help="encoding of the lines that are not UTF-8, such as cp1252")
     files.add_argument("--output", required=True, help="new folder to write")
     factory = {"required": True, "type": pkgutil.resolve_name, "metavar": "MODULE:FACTORY"}
     labels.add_argument("--model", **factory)

@@ -15,7 +15,8 @@ from terroir.functions.text import BLANK, trimmed
 from terroir.operators.evaluation import computed_once, spread
 from terroir.sources import csv_records
 from terroir.sources.appendable import set_aside
-from terroir.sources.text_files import BYTE_ORDER_MARK, CSV_DIALECT, write_csv
+from terroir.sources.csv_columns import BYTE_ORDER_MARK, field_pattern, in_column_order
+from terroir.sources.text_files import CSV_DIALECT, write_csv
 from terroir.workspace import materialize_measured
 
 log = logging.getLogger(__name__)
@@ -54,7 +55,7 @@ HEADER = {
 
 _FIELDS_SCHEMA = ", ".join(f"{name} string" for name in HEADER.values())
 _DIALECT = {**CSV_DIALECT, "sep": SEPARATOR}
-_FIELD = rf'(?:"(?:[^"]++|"")*+"?+)?+[^{SEPARATOR}]*+'
+_FIELD = field_pattern(SEPARATOR)
 
 
 @dataclass(frozen=True)
@@ -65,13 +66,14 @@ class FacilityReport:
     records_set_aside: int
 
 
-def read_records(spark: SparkSession, path: str) -> DataFrame:
+def read_records(spark: SparkSession, path: str, legacy_encoding: str | None = None) -> DataFrame:
     """Read CSV files as records, in the order of file names and lines. Quoted fields may span lines.
 
-    Each keeps its `line_no`, by which a quarantined one is found. Raises ValueError if a file starts without a header.
+    Each keeps its `line_no`, by which a quarantined one is found. A file may have the columns in any order, and others
+    beside them. Raises ValueError if it does not start with a header that names them all.
     """
-    records = csv_records.read_records(spark, path, SEPARATOR)
-    _refuse_headers(records.where(F.col("opens_file") & ~is_header()))
+    records = csv_records.read_records(spark, path, SEPARATOR, legacy_encoding=legacy_encoding)
+    records = in_column_order(records, list(HEADER), SEPARATOR, keep_overlong=True)
     return records.select("record_no", "file_name", "line_no", "record_text")
 
 
@@ -88,11 +90,7 @@ def has_too_many_fields() -> Column:
 def check_headers(records: DataFrame) -> None:
     """Raise ValueError if a header has other names or another order, as fields are read by position."""
     names = trimmed(F.replace("record_text", F.lit(BYTE_ORDER_MARK)))
-    _refuse_headers(records.where(is_header() & (F.replace(names, F.lit('"')) != SEPARATOR.join(HEADER))))
-
-
-def _refuse_headers(records: DataFrame) -> None:
-    if unexpected := records.first():
+    if unexpected := records.where(is_header() & (F.replace(names, F.lit('"')) != SEPARATOR.join(HEADER))).first():
         raise ValueError(f"unexpected header in {unexpected.file_name}: {unexpected.record_text}")
 
 

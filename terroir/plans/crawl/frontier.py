@@ -16,17 +16,19 @@ HOME_PAGE = "https://www.annonces.example/"
 LISTED_HOST, CRAWLED_HOST = "www.annonces.example", "www.logis.example"
 REVIEW_SITE = "https://www.avis.example"
 
+_CITY_COLUMNS = ["libelle", "url", "code"]
 _SECOND_PAGE_ENDING = "-page=2.html"
 
 
-def read_city_list(spark: SparkSession, path: str) -> DataFrame:
-    """Read a city list from comma CSV, numbering its lines."""
-    return read_csv(spark, path, position="line_no").select("line_no", "libelle", "url", "code")
+def read_city_list(spark: SparkSession, path: str, legacy_encoding: str | None = None) -> DataFrame:
+    """Read a city list from comma CSV, numbering its lines. Each file may have its own order of columns."""
+    cities = read_csv(spark, path, position="line_no", columns=_CITY_COLUMNS, legacy_encoding=legacy_encoding)
+    return cities.select("line_no", *_CITY_COLUMNS)
 
 
 def write_city_list(cities: DataFrame, path: str) -> None:
     """Write a city list as comma CSV in line order."""
-    write_csv(cities.orderBy("line_no").select("libelle", "url", "code"), path)
+    write_csv(cities.orderBy("line_no").select(*_CITY_COLUMNS), path)
 
 
 def clean_city_list(cities: DataFrame, home_page: str = HOME_PAGE) -> DataFrame:

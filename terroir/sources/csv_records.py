@@ -6,6 +6,7 @@ of a file then tells which reading of each is the true one, and how many records
 and only the lines of records that span several are shuffled.
 """
 
+import codecs
 from collections.abc import Iterator
 from functools import partial
 from itertools import groupby, pairwise
@@ -14,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terroir.operators.ordering import numbered, total_before
@@ -32,7 +33,13 @@ _ENTERED = """file string, file_name string, range bigint, inside boolean, recor
     lines_before bigint"""
 
 
-def read_records(spark: SparkSession, path: str, separator: str = ",", runaway_bytes: int = 64 * 2**20) -> DataFrame:
+def read_records(
+    spark: SparkSession,
+    path: str,
+    separator: str = ",",
+    runaway_bytes: int = 64 * 2**20,
+    legacy_encoding: str | None = None,
+) -> DataFrame:
     """The records of UTF-8 CSV files: `record_no`, `file_no`, `file_name`, `opens_file`, `line_no` and `record_text`.
 
     Records, and the files that have any, are numbered from 1 by path and line, and `line_no` is where a record starts
@@ -41,13 +48,17 @@ def read_records(spark: SparkSession, path: str, separator: str = ",", runaway_b
     not depend on the size of the ranges, `spark.sql.files.maxPartitionBytes`. A compressed file is one range, unless
     its codec can be split.
 
+    With a `legacy_encoding` of one byte per character, such as `cp1252`, the lines that are not valid UTF-8 are read in
+    that instead, so a folder may mix spreadsheet exports with other files.
+
     A quote that is never closed takes the rest of its file. Rather than gather that in one task, this raises ValueError
     if a record of several lines has more than `runaway_bytes`.
     """
     if len(separator.encode()) != 1 or separator in '"\r\n':
         raise ValueError(f"{separator!r} cannot separate fields")
     origin = ["_metadata.file_path AS file", "_metadata.file_block_start AS start", "_metadata.file_name"]
-    scan = spark.read.text(path).selectExpr(*origin, "make_valid_utf8(value) AS line")
+    line = _decoded(F.col("value"), legacy_encoding).alias("line")
+    scan = spark.read.text(path).select(*map(F.expr, origin), line)
     lines = materialize(scan.mapInArrow(partial(_follow_ranges, separator=separator), _LINES))
     placed = _placed(lines, materialize(_ranges(lines)))
     # Headers are set apart too, so that asking for them reads none of the other lines.
@@ -56,6 +67,18 @@ def read_records(spark: SparkSession, path: str, separator: str = ",", runaway_b
     return plain.drop("is_part").union(apart)
 
 
+def _decoded(line: Column, legacy_encoding: str | None) -> Column:
+    """Spark knows no single-byte encoding but Latin-1, so the others are read as that and then translated."""
+    if legacy_encoding is None:
+        return F.make_valid_utf8(line)
+    decoder = codecs.getincrementaldecoder(legacy_encoding)
+    latin, meant = bytes(range(256)).decode("latin-1"), [decoder("replace").decode(bytes([n])) for n in range(256)]
+    if meant[:128] != list(latin[:128]) or not all(meant):
+        raise ValueError(f"{legacy_encoding} does not extend ASCII with one byte per character")
+    legacy = F.translate(F.decode(line.cast("binary"), "ISO-8859-1"), latin[128:], "".join(meant[128:]))
+    return F.when(F.is_valid_utf8(line), line).otherwise(legacy)
+
+
 def _follow_ranges(batches: Iterator[pa.RecordBatch], separator: str) -> Iterator[pa.RecordBatch]:
     """Give each line a number for its `range`, its `place` there, and its reading from either starting state.
 

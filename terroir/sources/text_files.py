@@ -1,43 +1,51 @@
 """CSV and JSON files in the forms that open-data portals and spreadsheets use."""
 
 import csv
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from terroir.functions.text import WHITE_SPACE
 from terroir.operators.evaluation import computed_once
+from terroir.sources.csv_columns import HEADER_PADDING, in_column_order
 from terroir.sources.csv_records import read_records
 
-BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
-_HEADER_PADDING = WHITE_SPACE + BYTE_ORDER_MARK
-
 # Standard CSV: a quote inside a field is doubled, and spaces belong to the field.
 CSV_DIALECT = {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
-def read_csv(spark: SparkSession, path: str, separator: str = ",", position: str | None = None) -> DataFrame:
+def read_csv(
+    spark: SparkSession,
+    path: str,
+    separator: str = ",",
+    position: str | None = None,
+    columns: Sequence[str] | None = None,
+    legacy_encoding: str | None = None,
+) -> DataFrame:
     """Read CSV files with a header, each with many tasks. Every column is text, so codes keep their leading zeros.
 
     Header names are trimmed. A short record is padded with nulls, and fields beyond the header are dropped. If
     `position` is given, a column of that name numbers the records from 1 in the order of file names and lines.
-    Raises ValueError if there is no header, or if the files differ in theirs.
+    `columns` are picked from each file by name, wherever it has them; without those, all files must have one header.
+    Raises ValueError if there is no header, or one that does not fit. See `read_records` for `legacy_encoding`.
     """
-    records = read_records(spark, path, separator)
+    records = read_records(spark, path, separator, legacy_encoding=legacy_encoding)
+    if columns is not None:
+        records = in_column_order(records, columns, separator)
     first = records.where("opens_file AND file_no = 1").first()
     if first is None:
         raise ValueError(f"no CSV header in {path}")
-    names = [name.strip(_HEADER_PADDING) for name in next(csv.reader([first.record_text], delimiter=separator))]
+    names = [name.strip(HEADER_PADDING) for name in next(csv.reader([first.record_text], delimiter=separator))]
     fields = [f"field_{place}" for place in range(len(names) + 1)]
     schema = F.lit(", ".join(f"{field} string" for field in fields))
     split = computed_once(records, "fields", F.from_csv("record_text", schema, {**CSV_DIALECT, "sep": separator}))
 
-    header = F.array(*(F.btrim(F.concat_ws("", f"fields.{field}"), F.lit(_HEADER_PADDING)) for field in fields))
+    header = F.array(*(F.btrim(F.concat_ws("", f"fields.{field}"), F.lit(HEADER_PADDING)) for field in fields))
     if unlike := split.where(F.col("opens_file") & (header != F.lit([*names, ""]))).first():
         raise ValueError(f"the header of {unlike.file_name} differs from that of {first.file_name}")
-    columns = [F.col("fields")[field].alias(name) for field, name in zip(fields, names)]
+    values = [F.col("fields")[field].alias(name) for field, name in zip(fields, names)]
     numbers = [(F.col("record_no") - F.col("file_no")).alias(position)] if position else []
-    return split.where("NOT opens_file").select(*columns, *numbers)
+    return split.where("NOT opens_file").select(*values, *numbers)
 
 
 def write_csv(rows: DataFrame, path: str, separator: str = ",") -> None:
