@@ -75,11 +75,16 @@ def broken_rules(cards: DataFrame, areas: DataFrame) -> DataFrame:
 
 
 @scratch_scope()
-def load_listings(objects: DataFrame, table: AppendableTable, quarantine: str, loaded_at: datetime) -> LoadReport:
+def load_listings(
+    objects: DataFrame, table: AppendableTable, quarantine: str, loaded_at: datetime, by_commune: bool = False
+) -> LoadReport:
     """Append the listings on the saved result pages that `table` does not hold yet.
 
     Stored rows never change, so running the load again, after success or a stop, adds no listing twice.
     Cards too long for the table go to the folder `quarantine`. Without pages nothing is written.
+
+    A listing's id is hashed from its commune code, so `by_commune` looks for it only among the crawl's communes. Leave
+    that off if stored codes were ever changed or lost: such listings would be added again.
     """
     counts = {"cards": F.count("*"), "too_long": F.count_if(is_too_long())}
     cards, found = extract_once(objects, LISTING_BUCKET, extract_cards, **counts)
@@ -88,7 +93,7 @@ def load_listings(objects: DataFrame, table: AppendableTable, quarantine: str, l
 
     if found["too_long"]:
         set_aside(cards.where(is_too_long()), quarantine, ["source", "card_no"])
-    appended = _append_listings(cards.where(~is_too_long()), table, loaded_at)
+    appended = _append_listings(cards.where(~is_too_long()), table, loaded_at, by_commune)
     report = LoadReport(found["unreadable"], found["cards"], found["too_long"], appended)
     log.info("%s", report)
     return report
@@ -104,7 +109,7 @@ def smoke_load(objects: DataFrame, table: AppendableTable, loaded_at: datetime,
     return _append_listings(extract_cards(chosen), table, loaded_at)
 
 
-def _append_listings(cards: DataFrame, table: AppendableTable, loaded_at: datetime) -> int:
+def _append_listings(cards: DataFrame, table: AppendableTable, loaded_at: datetime, by_commune: bool = False) -> int:
     listings = distinct_listings(cards).select(
         "annonce_id",
         *LISTING_FIELDS,
@@ -112,4 +117,4 @@ def _append_listings(cards: DataFrame, table: AppendableTable, loaded_at: dateti
         F.lit(loaded_at).alias("created_at"),
         F.lit(None).cast("timestamp").alias("updated_at"),
     )
-    return append_missing(table, materialize(listings), ["annonce_id"])
+    return append_missing(table, materialize(listings), ["annonce_id"], "code_commune" if by_commune else None)

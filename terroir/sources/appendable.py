@@ -21,6 +21,8 @@ MOST_KEYS_LOOKED_UP = 1000
 _KEYS_PER_LIST = 10
 # A file is skipped only if it denies every key of a lookup, so its filter has to be far stricter than usual.
 _BLOOM_FALSE_POSITIVES, _BLOOM_MOST_BYTES = 1e-7, 32 * 2**20
+# Every stored row that is read is tested against the ranges. This many allow one for each département.
+_MOST_RANGES, _LONGEST_START = 128, 5
 # Every part costs a query to plan. A few for each connection are enough to even out their loads.
 _PARTS_PER_CONNECTION = 4
 
@@ -157,14 +159,35 @@ def stored_for(table: AppendableTable, rows: DataFrame, key: str) -> DataFrame:
     return table.read() if len(values) > MOST_KEYS_LOOKED_UP else table.look_up(key, sorted(set(values) - {None}))
 
 
+def covering_ranges(rows: DataFrame, name: str, most: int = _MOST_RANGES) -> Column:
+    """A condition of at most `most` ranges, and perhaps null, that every value of a text column of codes meets.
+
+    A range spans the values that start alike, and starts are as long as the number of ranges allows. Codes of nested
+    areas so give a range for each of a few communes, or for each département of a wider load.
+    """
+    values = materialize(rows.select(F.col(name).alias("value")).distinct())
+    starts = values.withColumn("length", F.explode(F.sequence(F.lit(0), F.lit(_LONGEST_START))))
+    spans = starts.groupBy("length", F.left("value", "length")).agg(F.min("value"), F.max("value"))
+    spans = spans.toDF("length", "start", "low", "high")
+    fitting = spans.groupBy("length").agg(F.count("low").alias("ranges")).where(F.col("ranges") <= most)
+    chosen = spans.where(F.col("length") == fitting.agg(F.max("length")).scalar()).select("low", "high").collect()
+    return _any_of([F.isnull(name) if low is None else F.col(name).between(low, high) for low, high in chosen])
+
+
 @scratch_scope()
-def append_missing(table: AppendableTable, rows: DataFrame, keys: Sequence[str]) -> int:
+def append_missing(table: AppendableTable, rows: DataFrame, keys: Sequence[str], within: str | None = None) -> int:
     """Append the rows whose keys are not stored yet, and return their number.
 
     The first load of a key wins, so a load that stopped part-way can simply be run again. `rows` are read several
     times: pass them materialized if they are costly.
+
+    `within` may name a column in which rows with equal keys always agree. If the table is clustered or indexed by it, a
+    load of any size reads only the parts that have its values.
     """
-    return table.append(materialize(not_yet_in(stored_for(table, rows, keys[0]), rows, keys)))
+    stored = stored_for(table, rows, keys[0])
+    if within:
+        stored = stored.where(covering_ranges(rows, within))
+    return table.append(materialize(not_yet_in(stored, rows, keys)))
 
 
 def set_aside(rows: DataFrame, quarantine: str, keys: Sequence[str]) -> int:
