@@ -26,6 +26,7 @@ from terroir.sources.appendable import AppendableTable, DatabaseTable
 from terroir.sources.pages import LISTING_BUCKET, REVIEW_BUCKET, in_bucket, read_object_tree
 from terroir.sources.shelves import ShelvedTable
 from terroir.sources.tables import SCHEMAS, read_table, read_tables
+from terroir.sources.trees import INVENTORY_SCHEMA
 from terroir.sources.versioned import VersionedTable
 
 log = logging.getLogger("terroir")
@@ -35,7 +36,10 @@ Options = argparse.Namespace
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run the command in `argv` and return the exit code."""
-    options = _parser().parse_args(argv)
+    parser = _parser()
+    options = parser.parse_args(argv)
+    if getattr(options, "inventory", None) and not options.pages_folder:
+        parser.error("--inventory needs --pages-folder")
     if options.command == "list":
         for name, function in QUERIES.items():
             print(f"{name:30}{inspect.getdoc(function).splitlines()[0]}")
@@ -61,7 +65,7 @@ def query(spark: SparkSession, options: Options) -> None:
 def load_listings(spark: SparkSession, options: Options) -> None:
     """Append the listings on saved result pages that are not stored yet."""
     objects = _objects(spark, options, LISTING_BUCKET)
-    loading.load_listings(objects, _listings(spark, options), options.quarantine, datetime.now(UTC))
+    loading.load_listings(objects, _listings(spark, options), options.quarantine, datetime.now(UTC), options.by_commune)
 
 
 def smoke_listings(spark: SparkSession, options: Options) -> None:
@@ -172,7 +176,8 @@ def _policy(options: Options) -> CallPolicy:
 
 def _objects(spark: SparkSession, options: Options, bucket: str) -> DataFrame:
     if options.pages_folder:
-        return read_object_tree(spark, options.pages_folder, bucket)
+        keys = spark.read.schema(INVENTORY_SCHEMA).parquet(options.inventory) if options.inventory else None
+        return read_object_tree(spark, options.pages_folder, bucket, keys)
     return spark.read.schema(SCHEMAS["saved_pages"]).parquet(options.pages_table)
 
 
@@ -212,6 +217,7 @@ def _parser() -> argparse.ArgumentParser:
     source = pages.add_mutually_exclusive_group(required=True)
     source.add_argument("--pages-table", help="Parquet table of saved objects")
     source.add_argument("--pages-folder", help="folder tree of .html files")
+    pages.add_argument("--inventory", help="Parquet table of the folder's keys, to read in place of listing it")
     table.add_argument("--table", required=True, help="Parquet folder of listings, or table name with --database")
     table.add_argument("--database", type=Path, help="JSON file with a JDBC url, its options and how to split it")
     reviews.add_argument("--store", required=True, help="folder of the review store")
@@ -240,7 +246,9 @@ def _parser() -> argparse.ArgumentParser:
     running.add_argument("--where", help="SQL condition on the result, such as one area's code")
     running.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the query")
 
-    command(load_listings, pages, table).add_argument("--quarantine", required=True, help="folder for overlong cards")
+    appending = command(load_listings, pages, table)
+    appending.add_argument("--quarantine", required=True, help="folder for overlong cards")
+    appending.add_argument("--by-commune", action="store_true", help="look for stored ids only in the crawl's communes")
     command(smoke_listings, pages, table)
     reviewing = command(load_reviews, pages, reviews, index)
     reviewing.add_argument("--stop-words", help="`french` for the full list, or a JSON list of words")

@@ -36,13 +36,14 @@ def is_page() -> Column:
     return is_html() & F.col("body").isNotNull()
 
 
-def read_object_tree(spark: SparkSession, root: str, bucket: str) -> DataFrame:
+def read_object_tree(spark: SparkSession, root: str, bucket: str, inventory: DataFrame | None = None) -> DataFrame:
     """Read a folder tree as the objects of one bucket, keyed by their paths below `root`.
 
     Every file is an object, whatever its name or size. Only `.html` files are opened, and one that cannot be
-    read gets a null body instead of failing the job.
+    read gets a null body instead of failing the job. An `inventory` names the files, as in `trees.read_tree`.
     """
-    return read_tree(spark, root, ".html").select("object_key", F.lit(bucket).alias("bucket_name"), "body", "saved_at")
+    files = read_tree(spark, root, ".html", inventory)
+    return files.select("object_key", F.lit(bucket).alias("bucket_name"), "body", "saved_at")
 
 
 def in_bucket(objects: DataFrame, bucket: str) -> DataFrame:

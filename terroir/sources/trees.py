@@ -2,6 +2,9 @@
 
 Spark's own file sources pass over empty files and names that start with `_` or `.`, and hold the whole listing on
 one machine. Here tasks list the tree, one level per job, and other tasks open the files.
+
+A single folder can only be listed by one task. A flat bucket of many millions of objects is therefore read from an
+inventory, the table of its keys that object stores and crawlers keep, and is not listed at all.
 """
 
 from collections.abc import Iterator
@@ -10,13 +13,15 @@ from itertools import batched
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terroir.operators.evaluation import ALREADY_SPREAD
 from terroir.sources import folders
 from terroir.workspace import materialize_measured
 
+INVENTORY_SCHEMA = "object_key string, bytes bigint, saved_at timestamp"
+
 _ENTRY_SCHEMA = "path string, is_folder boolean, bytes bigint, saved_at timestamp"
 _ENTRY_TYPE = pa.struct(
     {"path": pa.string(), "is_folder": pa.bool_(), "bytes": pa.int64(), "saved_at": pa.timestamp("us", "UTC")}
@@ -25,14 +30,18 @@ _ENTRIES_PER_BATCH, _FILES_PER_BATCH = 10_000, 64
 _FILES_PER_TASK, _BYTES_PER_TASK = 10_000, 128 * 2**20
 
 
-def read_tree(spark: SparkSession, root: str, suffix: str) -> DataFrame:
+def read_tree(spark: SparkSession, root: str, suffix: str, inventory: DataFrame | None = None) -> DataFrame:
     """Every file below `root` as (`object_key`, `body`, `saved_at`), keyed by its path from there.
 
     Only files whose name ends in `suffix` are opened, once each time that the result is evaluated. The others, and
     those that cannot be read, get a null body. A folder that cannot be listed fails the job.
+
+    With an `inventory` of `INVENTORY_SCHEMA`, the files are those that it names. A repeated key counts once, with its
+    latest time, and a null key not at all. Sizes only balance the tasks and may be null. Raises ValueError if a key
+    leads out of `root`.
     """
     root = folders.qualified(spark, root)
-    files, tasks = _listed(spark, root)
+    files, tasks = _listed(spark, root) if inventory is None else _inventoried(inventory)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, top = folders.locate_in_task(root)
@@ -47,6 +56,21 @@ def read_tree(spark: SparkSession, root: str, suffix: str) -> DataFrame:
     return objects.withMetadata("saved_at", ALREADY_SPREAD)
 
 
+def _inventoried(inventory: DataFrame) -> tuple[DataFrame, int]:
+    """The files of an inventory, and the number of tasks that should read them."""
+    named = inventory.where("object_key IS NOT NULL").groupBy(F.col("object_key").alias("path"))
+    files = named.agg(F.zeroifnull(F.max("bytes")).alias("bytes"), F.max("saved_at").alias("saved_at"))
+    outside = F.min(F.when(F.array_contains(F.split("path", "/"), ".."), F.col("path")))
+    files, found = materialize_measured(files, tasks=_tasks_needed(), outside=outside)
+    if found["outside"]:
+        raise ValueError(f"the key {found['outside']} leads out of the folder")
+    return files, max(inventory.sparkSession.sparkContext.defaultParallelism, int(found["tasks"]))
+
+
+def _tasks_needed() -> Column:
+    return F.zeroifnull(F.sum(F.col("bytes") / _BYTES_PER_TASK + 1 / _FILES_PER_TASK))
+
+
 def _listed(spark: SparkSession, root: str) -> tuple[DataFrame, int]:
     """The files of the tree, and the number of tasks that should read them."""
 
@@ -59,11 +83,10 @@ def _listed(spark: SparkSession, root: str) -> tuple[DataFrame, int]:
             yield pa.RecordBatch.from_struct_array(pa.array(some, _ENTRY_TYPE))
 
     cores = spark.sparkContext.defaultParallelism
-    work = F.sum(F.col("bytes") / _BYTES_PER_TASK + 1 / _FILES_PER_TASK)
     unlisted, count, levels, tasks = spark.range(1).select(F.lit("").alias("path")), 1, [], 0
     while count:
         entries = unlisted.repartition(min(count, cores), "path").mapInArrow(children, _ENTRY_SCHEMA)
-        entries, found = materialize_measured(entries, folders=F.count_if("is_folder"), tasks=F.zeroifnull(work))
+        entries, found = materialize_measured(entries, folders=F.count_if("is_folder"), tasks=_tasks_needed())
         levels.append(entries.where("NOT is_folder"))
         unlisted, count, tasks = entries.where("is_folder").select("path"), found["folders"], tasks + found["tasks"]
     return reduce(DataFrame.union, levels), max(cores, int(tasks))

@@ -10,7 +10,7 @@ from terroir.plans.amenities.facilities import HEADER
 from terroir.plans.reviews.store import open_store
 from tests.html_samples import card, page, review
 from tests.models import constant
-from tests.support import csv_rows, tuples
+from tests.support import csv_rows, frame, tuples
 
 MODELS = "terroir.plans.reviews.keyword_models"
 
@@ -36,6 +36,15 @@ def test_the_guide_lists_every_query():
     assert re.findall(r"^\*\*`(\w+)`", guide, re.MULTILINE) == list(QUERIES)
 
 
+def test_listings_are_loaded_from_an_inventory_commune_by_commune(spark, run, pages, tmp_path):
+    frame(spark, "object_key string", [("lot/01004_Val_page1_1.html",)]).write.parquet(f"{tmp_path}/keys")
+    load = f"load-listings --inventory {tmp_path}/keys --by-commune --table {tmp_path}/table --quarantine {tmp_path}/q"
+    assert [run(f"{load} --pages-folder {pages}") for _ in range(2)] == [0, 0]
+    assert tuples(spark.read.parquet(f"{tmp_path}/table"), "code_commune") == [("01004",)] * 2
+    with pytest.raises(SystemExit, match="2"):
+        run(f"{load} --pages-table {pages}")
+
+
 def test_a_query_takes_typed_parameters(spark, run, odd_dir, tmp_path):
     settings = "--set page=1 --set page_size=3 --set level=commune --set code=11001"
     assert run(f"query listing_page_fetch --data {odd_dir} --result {tmp_path}/page {settings}") == 0

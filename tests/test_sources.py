@@ -1,6 +1,7 @@
 """Versioned tables, keyed merges, folder trees, databases and the shared workspace."""
 
 import os
+from datetime import timedelta
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -144,6 +145,22 @@ def test_a_folder_tree_gives_the_census_and_the_loads_of_the_table(spark, tmp_pa
     )
 
 
+def test_an_inventory_names_the_files_in_place_of_a_listing(spark, tmp_path):
+    def read(*entries):
+        objects = read_object_tree(spark, root, "comment", frame(spark, trees.INVENTORY_SCHEMA, entries))
+        return tuples(objects, "object_key", "body", "saved_at")
+
+    root = write_tree(tmp_path, {"a.html": b"a", "lot/b..html": b"b", "unlisted.html": b"c"})
+    later = SOME_TIME + timedelta(days=1)
+    repeated = [("a.html", 1, later), ("a.html", 9, SOME_TIME)]
+    assert read(*repeated, ("lot/b..html", None, None), ("lost.html", 1, later), (None, 1, later)) == [
+        ("a.html", b"a", later), ("lost.html", None, later), ("lot/b..html", b"b", None)
+    ]
+    assert read() == []
+    with pytest.raises(ValueError, match="leads out"):
+        read(("lot/../../other.html", 1, later))
+
+
 def test_a_load_opens_each_page_once_and_does_not_shuffle_it(spark, tmp_path, monkeypatch):
     def noting(system, path):
         with open(tmp_path / "opened", "a") as log:
