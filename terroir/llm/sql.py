@@ -137,3 +137,74 @@ SELECT conv_id, n_turns, sha256(whole) AS turns_sha256, length(trained) AS loss_
         AS formatted_chars
 FROM joined
 """
+
+SIMILAR_TEXT_GROUPS_SQL = r"""
+WITH RECURSIVE texts AS MATERIALIZED (
+    SELECT row_number() OVER () AS node, doc_id, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x20\x09-\x0D]+'
+    ) AS words
+    FROM documents
+),
+placed AS (SELECT node, len(words) AS n_words, unnest(words) AS word, unnest(range(len(words))) AS place FROM texts),
+shingles AS MATERIALIZED (
+    SELECT DISTINCT node, concat_ws(' ', word, lead(word) OVER (PARTITION BY node ORDER BY place)) AS shingle
+    FROM placed QUALIFY place + 1 < n_words OR n_words = 1
+),
+sizes AS MATERIALIZED (SELECT node, count(*) AS n FROM shingles GROUP BY node),
+shared AS (
+    SELECT a.node AS src, b.node AS dst, count(*) AS common FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL
+),
+links AS MATERIALIZED (
+    SELECT src, dst FROM shared JOIN sizes a ON a.node = src JOIN sizes b ON b.node = dst
+    WHERE 100 * common >= 80 * (a.n + b.n - common)
+),
+reached(node, from_id) AS (
+    SELECT node, doc_id FROM texts UNION SELECT dst, from_id FROM reached JOIN links ON node = src
+)
+SELECT doc_id, coalesce(n, 0) AS n_shingles, component_id, doc_id IS NOT DISTINCT FROM component_id AS kept
+FROM texts JOIN (SELECT node, min(from_id) AS component_id FROM reached GROUP BY node) USING (node)
+    LEFT JOIN sizes USING (node)
+"""
+
+
+def _leaf(text: str) -> str:
+    fields = ("doc_id::VARCHAR", "source", "lang", "n_chars::VARCHAR", text)
+    return "sha256(" + " || ".join(f"coalesce(strlen({field}) || ':' || {field}, '-')" for field in fields) + ")"
+
+
+def _one_level_up(level: str) -> str:
+    """Every row moves from its node, at `place` among the `width` of a `tree`, to that node's parent."""
+    return f"""
+    SELECT row_no, tree, run_no, (width + 7) // 8, sha256(run), sha256(on_left || folded || on_right),
+        siblings || on_left || on_right
+    FROM (
+        SELECT *, left(run, 64 * (place % 8)) AS on_left, substr(run, 64 * (place % 8) + 65) AS on_right
+        FROM (SELECT *, place // 8 AS run_no FROM {level} WHERE width > 1) JOIN (
+            SELECT tree, place // 8 AS run_no, string_agg(digest, '' ORDER BY place) AS run
+            FROM (SELECT DISTINCT tree, place, digest FROM {level}) GROUP BY ALL
+        ) USING (tree, run_no)
+    )"""
+
+
+DELIVERY_AUDIT_SQL = f"""
+WITH RECURSIVE leaves AS MATERIALIZED (
+    SELECT row_number() OVER () AS row_no, doc_id, dense_rank() OVER (ORDER BY lang NULLS FIRST) - 1 AS tree,
+        {_leaf("text")} AS leaf, {_leaf("delivered_text")} AS delivered
+    FROM (SELECT *, text AS delivered_text FROM documents)
+),
+in_part(row_no, tree, place, width, digest, folded, siblings) AS (
+    SELECT row_no, tree, row_number() OVER (PARTITION BY tree ORDER BY doc_id NULLS FIRST, leaf) - 1,
+        count(*) OVER (PARTITION BY tree), leaf, delivered, ''
+    FROM leaves UNION ALL {_one_level_up("in_part")}
+),
+in_crown(row_no, tree, place, width, digest, folded, siblings) AS (
+    SELECT row_no, 0, tree, max(tree) OVER () + 1, digest, folded, siblings
+    FROM in_part WHERE width = 1 UNION ALL {_one_level_up("in_crown")}
+),
+firsts AS (SELECT digest AS leaf, arg_min(row_no, place) AS first_no FROM in_part GROUP BY digest)
+SELECT doc_id, leaf, part.digest AS subroot, crown.digest AS root, sha256(crown.siblings) AS proof_sha256,
+    crown.folded AS folded_root, crown.folded = crown.digest AS verified
+FROM leaves JOIN firsts USING (leaf)
+    JOIN in_part part ON part.row_no = first_no AND part.width = 1
+    JOIN in_crown crown ON crown.row_no = first_no AND crown.width = 1
+"""
