@@ -102,9 +102,10 @@ class DatabaseTable:
     """A table of a database, reached through JDBC. For reading, `table` may be a subquery with an alias.
 
     `options` go to Spark's JDBC source as they are. Unless they name a `partitionColumn`, or `splits` gives conditions
-    that divide the rows, they are cut into equal parts in the order of `split_by`, or else of the first column. Those
-    columns should have an index, and the database must know standard `OFFSET … FETCH`. At most `connections` tasks read
-    or write at a time. A part has `rows_per_task` rows, or more if a connection would get over four parts.
+    that divide the rows, they are cut into equal parts in the order of `split_by`, or else of all suitable columns. A
+    later one only splits the values that are too frequent. The columns used should have an index, and the database must
+    know standard `OFFSET … FETCH`. At most `connections` tasks read or write at a time. A part has `rows_per_task`
+    rows, or more if a connection would get over four parts.
     """
 
     spark: SparkSession
@@ -125,7 +126,7 @@ class DatabaseTable:
     def planned_splits(self) -> list[str]:
         """Conditions that part the rows evenly, however their keys are distributed."""
         columns = self._scan(self.table).schema
-        keys = [columns[name] for name in self.split_by] or list(filter(can_split_by, columns[:1]))
+        keys = [columns[name] for name in self.split_by] or list(filter(can_split_by, columns))
         if self.rows_per_task < 1 or not all(map(can_split_by, keys)):
             raise ValueError("a task reads a row or more, by columns of whole numbers, decimals, text or dates")
         dialect = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)

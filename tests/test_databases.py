@@ -49,6 +49,12 @@ def test_tasks_share_the_rows_evenly_and_read_each_once(spark, table, keys):
     assert max(sizes := task_sizes(rows)) <= 100 and len(sizes) <= 9
 
 
+def test_a_table_that_starts_with_unsuitable_columns_is_split_by_the_later_ones(spark, table):
+    rows = replace(table, table=f'(SELECT "ratio", "commune", "price" FROM {table.table}) rearranged').read()
+    assert tuples(rows) == tuples(frame(spark, SCHEMA, ROWS), "ratio", "commune", "price")
+    assert max(task_sizes(rows)) <= 100
+
+
 def test_a_value_that_no_key_can_split_gets_a_task_of_its_own(table):
     assert sorted(task_sizes(replace(table, split_by=["commune"]).read()))[-2:] == [100, 200]
 
