@@ -52,9 +52,11 @@ def update_columns(stored: DataFrame, patch: DataFrame, keys: Sequence[str]) ->
 
 
 def _patched(stored: DataFrame, patch: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    fields = [name for name in patch.columns if name not in keys]
-    joined = stored.join(patch.select(*keys, F.struct(*fields).alias("_patch")), list(keys), how)
+    """Null keys match each other, as in `replace_by_key`."""
+    fields = [name for name in patch.columns if how == "full" or name not in keys]
     new, known = F.col("_patch"), stored.columns
+    same_key = [F.col(key).eqNullSafe(new[key]) for key in keys]
+    joined = stored.join(patch.select(F.struct(*patch.columns).alias("_patch")), same_key, how)
     merged = {
         name: F.when(new.isNull(), F.col(name)).otherwise(new[name]) if name in known else new[name]
         for name in fields

@@ -18,7 +18,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from terroir.operators.joins import Merge, replace_by_key
+from terroir.operators.joins import Merge, lookup, replace_by_key
 from terroir.operators.ordering import first_per_group
 from terroir.sources import folders
 from terroir.sources.schemas import conformed, empty_table
@@ -94,9 +94,10 @@ class VersionedTable:
             return
         stored = self.read()
         if self.partition_by:
-            fields, found = materialize_measured(fields, touched=F.collect_set(self.partition_by[0]))
-            stored = stored.where(F.col(self.partition_by[0]).isin(*found["touched"]))
-        self.upsert(merge(stored.join(fields, list(self.keys), "left_semi"), fields, self.keys))
+            part = F.col(self.partition_by[0])
+            fields, found = materialize_measured(fields, touched=F.collect_set(part), nulls=F.count_if(part.isNull()))
+            stored = stored.where(part.isin(*found["touched"]) | (part.isNull() & F.lit(found["nulls"] > 0)))
+        self.upsert(merge(lookup(stored, fields, self.keys, "left_semi"), fields, self.keys))
 
     def compact(self) -> list[str]:
         """Fold all changes into snapshots now, for instance ahead of much reading. Returns the partitions rewritten."""
@@ -119,11 +120,16 @@ class VersionedTable:
         return self.spark.read.schema(schema).option("basePath", folder).parquet(*recorded).drop("version")
 
     def _rows(self, layout: Layout) -> DataFrame:
-        snapshots = self._scans({partition: names[:1] for partition, names in layout.items()})
+        """Only partitions with changes go through a join, so those of a busy one never shuffle a quiet one."""
+        busy = _with_more_changes_than(0, layout)
+        parts = self._scans({partition: names for partition, names in layout.items() if partition not in busy})
+        if busy:
+            parts.append(self._merged(busy))
+        return reduce(DataFrame.union, parts) if parts else empty_table(self.spark, self.schema)
+
+    def _merged(self, layout: Layout) -> DataFrame:
+        snapshot = reduce(DataFrame.union, self._scans({partition: names[:1] for partition, names in layout.items()}))
         changes = self._scans({partition: names[1:] for partition, names in layout.items()})
-        snapshot = reduce(DataFrame.union, snapshots) if snapshots else empty_table(self.spark, self.schema)
-        if not changes:
-            return snapshot
         history = reduce(DataFrame.union, (rows.withColumn("_age", F.lit(-i)) for i, rows in enumerate(changes)))
         latest = first_per_group(history, self.keys, ["_age"]).drop("_age")
         return replace_by_key(snapshot, latest, self.keys).select(*snapshot.columns)

@@ -22,7 +22,7 @@ from terroir.sources.pages import pages_of, read_object_tree
 from terroir.sources.sql import run_sql
 from terroir.sources.versioned import VersionedTable
 from tests.html_samples import card, page, review
-from tests.support import SOME_TIME, frame, saved_object, tuples
+from tests.support import SOME_TIME, frame, saved_object, scan_metric, tuples
 
 SCHEMA = "part string, id int, value string"
 
@@ -78,6 +78,23 @@ def test_a_patch_does_not_read_other_partitions(spark, tmp_path):
     assert tuples(table.read().where("part = ''")) == [("", 1, "new")]
 
 
+def test_a_patch_reaches_the_null_partition(spark, tmp_path):
+    schema = "year int, id int, value string, label string"
+    table = VersionedTable(spark, str(tmp_path), schema, ["year", "id"], ["year"])
+    table.publish(frame(spark, schema, [(None, 1, "a", None), (2024, 1, "b", None)]))
+    for label, merge in [("updated", update_columns), ("upserted", upsert_columns)]:
+        table.patch(frame(spark, "year int, id int, label string", [(None, 1, label)]), merge)
+        assert tuples(table.read()) == [(None, 1, "a", label), (2024, 1, "b", None)]
+
+
+def test_a_partition_without_changes_is_scanned_apart_from_those_that_are_merged(spark, tmp_path, settings):
+    table = VersionedTable(spark, str(tmp_path), SCHEMA, ["part", "id"], ["part"])
+    table.publish(frame(spark, SCHEMA, [("busy", 1, "old"), *(("quiet", key, "old") for key in range(100))]))
+    table.upsert(frame(spark, SCHEMA, [("busy", 1, "new")]))
+    settings({"spark.sql.adaptive.enabled": "false"})
+    assert sorted(scan_metric(table.read(), "numOutputRows"))[-2:] == [1, 100]
+
+
 def test_compacting_rewrites_only_the_partitions_with_changes(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path), SCHEMA, ["part", "id"], ["part"])
     table.publish(frame(spark, SCHEMA, [("a", 1, "old"), ("a", 2, "old"), ("b", 1, "old")]))
