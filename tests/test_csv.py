@@ -43,6 +43,13 @@ def first_lines(text: str, separator: str) -> list[int]:
     return [before + 1 for (before, _), (_, fields) in pairwise(ends) if fields]
 
 
+@pytest.fixture(scope="module")
+def warmed_up():
+    """The first call can take far longer than the time that an example is allowed."""
+    QuoteRuns.of(pa.array([""]), ",").states(False)
+
+
+@pytest.mark.usefixtures("warmed_up")
 @given(strategies.lists(strategies.text('",é', max_size=8), min_size=1, max_size=8), strategies.booleans())
 def test_lines_end_inside_quotes_where_a_sequential_reader_goes_on(lines, starts_inside):
     reader = csv.reader(f"{line}\n" for line in ['"' if starts_inside else "", *lines, ""])
