@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terroir.operators.ordering import first_per_group
-from terroir.session import SETTINGS
+from terroir.session import limit_arrow_batches
 from terroir.workspace import materialize_measured
 
 SCHEMAS = {
@@ -22,8 +22,6 @@ SCHEMAS = {
 # ASCII white space: the space, and U+0009 to U+000D.
 BLANKS = " \t\n\v\f\r"
 
-_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan `<name>.parquet` in a data folder under its declared schema, after `limit_arrow_batches`."""
@@ -31,17 +29,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def limit_arrow_batches(spark: SparkSession) -> None:
-    """Limit the session's Arrow batches to 4 MB, unless it has a limit of its own. No operator changes a setting.
-
-    A batch is copied several times outside the heap, by the executor and by its Python worker. Spark's own limit
-    suits narrow rows; with whole texts it lets a batch grow to tens of megabytes. Spark reads the limit when a result
-    is computed, so it has to stay set.
-    """
-    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
-        spark.conf.set(_ARROW_BATCH_BYTES, SETTINGS[_ARROW_BATCH_BYTES])
-
-
 def or_empty(name: str) -> Column:
     """A string column in which null reads as the empty string."""
     return F.coalesce(name, F.lit(""))
