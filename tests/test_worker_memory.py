@@ -66,3 +66,8 @@ def test_a_limit_that_the_session_has_chosen_stands(plain_session, crawl_dir, la
     plain_session.conf.set(BATCH_BYTES, "8m")
     assert tuples(listings.listing_extract(plain_session, crawl_dir), "prix") == [(n,) for n in PRICES]
     assert plain_session.conf.get(BATCH_BYTES) == "8m" and largest_batch() > SMALL_BATCH
+
+
+def test_listings_are_deduplicated_from_pages_in_small_batches(plain_session, crawl_dir, largest_batch):
+    assert tuples(listings.listing_dedupe(plain_session, crawl_dir), "prix", "cards") == [(n, 1) for n in PRICES]
+    assert largest_batch() < SMALL_BATCH
