@@ -3,10 +3,13 @@
 import pyarrow.parquet as pq
 import pytest
 
+from terroir.operators.models import CallPolicy, ask_model
+from terroir.plans.communes import queries as communes
 from terroir.plans.listings import queries as listings
 from terroir.sources import pages
 from terroir.streaming import queries as streaming
 from tests.html_samples import card, page
+from tests.models import constant
 from tests.support import arrow_table, saved_object, tuples
 
 BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -68,6 +71,19 @@ def test_a_limit_that_the_session_has_chosen_stands(plain_session, crawl_dir, la
     assert plain_session.conf.get(BATCH_BYTES) == "8m" and largest_batch() > SMALL_BATCH
 
 
+def test_a_site_refresh_parses_its_pages_in_small_batches(plain_session, crawl_dir, largest_batch):
+    changes = communes.site_refresh(plain_session, crawl_dir).where("part = 'listings'")
+    assert tuples(changes, "code", "old_value", "new_value") == [("01004", "0", str(len(PRICES)))]
+    assert largest_batch() < SMALL_BATCH
+
+
+def test_texts_reach_a_model_in_small_batches(plain_session, largest_batch):
+    texts = plain_session.range(3_000).selectExpr("id", "repeat('calme ', 600) AS text")
+    replies = ask_model(texts, "text", ["id"], constant("positive"), policy=CallPolicy(concurrency=1))
+    assert tuples(replies, "id", "reply") == [(n, "positive") for n in range(3_000)]
+    assert largest_batch() < SMALL_BATCH
+
+
 def test_listings_are_deduplicated_from_pages_in_small_batches(plain_session, crawl_dir, largest_batch):
     assert tuples(listings.listing_dedupe(plain_session, crawl_dir), "prix", "cards") == [(n, 1) for n in PRICES]
     assert largest_batch() < SMALL_BATCH
