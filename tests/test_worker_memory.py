@@ -84,6 +84,11 @@ def test_texts_reach_a_model_in_small_batches(plain_session, largest_batch):
     assert largest_batch() < SMALL_BATCH
 
 
+def test_a_listing_load_parses_its_pages_in_small_batches(plain_session, crawl_dir, largest_batch):
+    assert tuples(listings.listing_ingest(plain_session, crawl_dir), "prix") == [(n,) for n in PRICES]
+    assert largest_batch() < SMALL_BATCH
+
+
 def test_listings_are_deduplicated_from_pages_in_small_batches(plain_session, crawl_dir, largest_batch):
     assert tuples(listings.listing_dedupe(plain_session, crawl_dir), "prix", "cards") == [(n, 1) for n in PRICES]
     assert largest_batch() < SMALL_BATCH
