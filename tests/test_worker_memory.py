@@ -89,6 +89,11 @@ def test_a_listing_load_parses_its_pages_in_small_batches(plain_session, crawl_d
     assert largest_batch() < SMALL_BATCH
 
 
+def test_withdrawals_are_judged_from_pages_in_small_batches(plain_session, crawl_dir, largest_batch):
+    assert tuples(listings.listing_withdrawals(plain_session, crawl_dir), "status") == [("active",)] * len(PRICES)
+    assert largest_batch() < SMALL_BATCH
+
+
 def test_listings_are_deduplicated_from_pages_in_small_batches(plain_session, crawl_dir, largest_batch):
     assert tuples(listings.listing_dedupe(plain_session, crawl_dir), "prix", "cards") == [(n, 1) for n in PRICES]
     assert largest_batch() < SMALL_BATCH
