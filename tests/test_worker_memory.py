@@ -94,6 +94,12 @@ def test_withdrawals_are_judged_from_pages_in_small_batches(plain_session, crawl
     assert largest_batch() < SMALL_BATCH
 
 
+def test_cards_are_validated_from_pages_in_small_batches(plain_session, crawl_dir, largest_batch):
+    broken = listings.listing_load_validation(plain_session, crawl_dir)
+    assert tuples(broken, "rule") == [("city_mismatch",)] * len(PRICES)
+    assert largest_batch() < SMALL_BATCH
+
+
 def test_listings_are_deduplicated_from_pages_in_small_batches(plain_session, crawl_dir, largest_batch):
     assert tuples(listings.listing_dedupe(plain_session, crawl_dir), "prix", "cards") == [(n, 1) for n in PRICES]
     assert largest_batch() < SMALL_BATCH
