Shuffle reviews' words instead of their counts in area_sidebar_publish

Symptom: area_sidebar_publish shuffled several times what it read, most of it to make the three term lists.
Evidence: 13,000 reviews became 129,203 counts per commune, which were shuffled, written out, and then read, summed and ranked again for each list; that was over 10 of the 14.3 MB shuffled.
Fix: Texts are tokenised once. A small area's words go to one task, which counts and ranks all three lists there; large areas are still counted where their reviews lie, and the number of tasks follows the number of words.
Effect: at 1 GB of input CPU 1089 -> 1029 s, shuffle 1.51 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.34 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 247 -> 179 MB; at 6 GB of input CPU 3380 -> 2693 s, shuffle 9.24 -> 2.92 GB, spill 0.00 -> 0.00 GB, read 3.16 -> 2.07 GB, longest task 41 -> 25 s, peak JVM execution memory of a task 839 -> 369 MB; with hot keys, at 1 GB of input CPU 999 -> 905 s, shuffle 1.34 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.34 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 247 -> 179 MB.

@@ -6,13 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from terroir.functions.codes import AREA
-from terroir.functions.text import STOP_WORDS
-from terroir.operators.evaluation import spread
+from terroir.functions.text import STOP_WORDS, distinct_tokens
+from terroir.operators.evaluation import shuffle_tasks, spread
 from terroir.plans.listings.paging import first_pages, listing_counts
 from terroir.plans.reviews.labels import POLAR_LABELS
 from terroir.plans.reviews.terms import leading_terms, review_counts
 from terroir.plans.territory.hierarchy import breadcrumbs, by_commune_and_departement
-from terroir.workspace import materialize
+from terroir.workspace import materialize, materialize_measured
 
 SIDEBAR_STOP_WORDS = (*STOP_WORDS, "plus", "très")
 PAGE_SIZE, TOP_TERMS, TERMS_PER_SIDE = 10, 5, 10
@@ -28,6 +28,11 @@ SIDEBAR_SCHEMA = f"""id string, niveau string, code string, libelle string,
 _IDENTITY = ["id", *AREA, "libelle"]
 _TERM_LISTS = ["top_terms", "positive_terms", "negative_terms"]
 
+# A mention is one token of one review. Tasks that count terms are sized by mentions, which bounds their memory.
+_MENTIONS_PER_TASK = 100_000
+# An area with more mentions than this is too large a part of one task, and is counted by many.
+_MOST_MENTIONS_GATHERED = _MENTIONS_PER_TASK // 5
+
 
 def district(code: str) -> Column:
     """The start of a code, which a commune shares with its département. No sidebar reads beyond its district."""
@@ -53,13 +58,13 @@ def build_sidebars(
     lists = {
         "breadcrumb": (breadcrumbs(areas), "step"),
         "first_page": (first_pages(listings, PAGE_SIZE), "row_in_page"),
-        **{name: (terms, "rank") for name, terms in _leading_terms(documents, stop_words).items()},
     }
     sidebars = (areas if asked is None else asked).select(*_IDENTITY).join(listing_counts(listings), AREA, "left")
     for name, (rows, order) in lists.items():
         entries = F.sort_array(F.collect_list(F.struct(order, *rows.drop(*AREA, order).columns)))
         sidebars = sidebars.join(rows.groupBy(*AREA).agg(entries.alias(name)), AREA, "left")
-    filled = (F.coalesce(name, F.array()).alias(name) for name in lists)
+    sidebars = sidebars.join(_leading_terms(documents, stop_words), AREA, "left")
+    filled = (F.coalesce(name, F.array()).alias(name) for name in [*lists, *_TERM_LISTS])
     return sidebars.select(*_IDENTITY, F.zeroifnull("total_items").alias("listings"), *filled)
 
 
@@ -74,16 +79,37 @@ def summarise(sidebars: DataFrame) -> DataFrame:
     )
 
 
-def _leading_terms(documents: DataFrame, stop_words: Sequence[str]) -> dict[str, DataFrame]:
-    """The rows of the three term lists, from one reading of the texts. Counts would change with every review."""
-    per_commune = review_counts(spread(documents).fillna("", ["sentiment"]), ["code_commune", "sentiment"], stop_words)
-    counts = by_commune_and_departement(materialize(per_commune))
-
-    def leading(rows: DataFrame, limit: int) -> DataFrame:
-        summed = rows.groupBy(*AREA, "token").agg(F.sum("reviews").alias("reviews"))
-        return leading_terms(summed, AREA, limit).drop("reviews")
+def _leading_terms(documents: DataFrame, stop_words: Sequence[str]) -> DataFrame:
+    """Each area's three term lists, from one reading of the texts. Counts would change with every review.
 
-    sides = {
-        f"{side}_terms": leading(counts.where(F.col("sentiment") == side), TERMS_PER_SIDE) for side in POLAR_LABELS
-    }
-    return {"top_terms": leading(counts, TOP_TERMS), **sides}
+    A small area has nearly as many counts as mentions, so its words are sent to one task, which counts and ranks them
+    without another shuffle. A large area repeats its words, so they are counted where they lie.
+    """
+    tokenised = spread(documents).withColumn("tokens", distinct_tokens("text_fr", stop_words))
+    worded = tokenised.select(
+        "code_commune", "sentiment", F.array_join("tokens", " ").alias("words"), F.size("tokens").alias("mentions")
+    )
+    reviews, found = materialize_measured(worded, mentions=F.zeroifnull(F.sum("mentions")))
+    placed = by_commune_and_departement(reviews.where("mentions > 0"))
+
+    sizes = placed.groupBy(*AREA).agg(F.sum("mentions").alias("mentions"))
+    large = materialize(sizes.where(F.col("mentions") > _MOST_MENTIONS_GATHERED).select(*AREA))
+    tasks = max(shuffle_tasks(reviews), found["mentions"] // _MENTIONS_PER_TASK)
+    of_small = placed.join(large, AREA, "left_anti").repartition(tasks, *AREA)
+    of_large = placed.join(large, AREA, "left_semi")
+
+    def listed(part: str, limit: int) -> Column:
+        entry = F.when((F.col("part") == part) & (F.col("rank") <= limit), F.struct("rank", "token"))
+        return F.sort_array(F.collect_list(entry)).alias(f"{part}_terms")
+
+    ranked = _ranked_terms(of_small).union(_ranked_terms(of_large))
+    return ranked.groupBy(*AREA).agg(listed("top", TOP_TERMS), *(listed(side, TERMS_PER_SIDE) for side in POLAR_LABELS))
+
+
+def _ranked_terms(reviews: DataFrame) -> DataFrame:
+    """The leading `words` by area and `part`: "top" for all reviews, and each polar label for those that have it."""
+    top, label = F.lit("top"), F.col("sentiment")
+    parts = F.when(label.isin(*POLAR_LABELS), F.array(top, label)).otherwise(F.array(top))
+    keys = [*AREA, "part"]
+    counts = review_counts(reviews.withColumn("part", F.explode(parts)), keys, token_list=F.split("words", " "))
+    return leading_terms(counts, keys, max(TOP_TERMS, TERMS_PER_SIDE))

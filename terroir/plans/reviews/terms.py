@@ -27,10 +27,19 @@ def most_frequent(documents: DataFrame, token_list: ColumnOrName, limit: int = 2
     return top_rows(counts, [-F.col("count"), "token"], limit, "rank").withColumnRenamed("count", "occurrences")
 
 
-def review_counts(documents: DataFrame, keys: Sequence[str], stop_words: Sequence[str] = STOP_WORDS) -> DataFrame:
-    """Per group and `token`, the number of `reviews` that hold it at least once. Null keys are left out."""
+def review_counts(
+    documents: DataFrame,
+    keys: Sequence[str],
+    stop_words: Sequence[str] = STOP_WORDS,
+    token_list: ColumnOrName | None = None,
+) -> DataFrame:
+    """Per group and `token`, the number of `reviews` that hold it at least once. Null keys are left out.
+
+    Documents that have their `distinct_tokens` already can give them as `token_list`, in place of text and stop words.
+    """
     keyed = documents.dropna(subset=list(keys))
-    mentions = keyed.withColumn("token", F.explode(distinct_tokens("text_fr", stop_words)))
+    tokens = distinct_tokens("text_fr", stop_words) if token_list is None else token_list
+    mentions = keyed.withColumn("token", F.explode(tokens))
     return mentions.groupBy(*keys, "token").agg(F.count("*").alias("reviews"))
 
 

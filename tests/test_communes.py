@@ -1,16 +1,18 @@
 """Nested profiles and segments of communes."""
 
 import math
+import re
 
 import numpy as np
 import pytest
 
 from terroir.plans.amenities.sql import LABELLED_AMENITIES_SQL
-from terroir.plans.communes import profiles, queries, segments, sql
+from terroir.plans.communes import profiles, queries, segments, sidebars, sql
 from terroir.plans.crime.sql import CRIME_BY_YEAR_SQL
 from terroir.plans.sql import HOME_LOTS
+from terroir.sources.tables import read_tables
 from tests.brute_force import only
-from tests.support import assert_same_rows, grouped, records, run_duckdb
+from tests.support import assert_same_rows, frame, grouped, plan_of, records, run_duckdb, tuples
 
 
 @pytest.mark.parametrize("entries_per_part", [profiles.ENTRIES_PER_PART, 7])
@@ -97,3 +99,37 @@ def test_asked_areas_get_the_sidebars_of_a_full_run(spark, odd_dir, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/asked").select("breadcrumb.step_libelle", "first_page.prix").count() == 3
     with pytest.raises(ValueError, match="unknown level"):
         queries.area_sidebar_publish(spark, odd_dir, areas=[("canton", "11")])
+
+
+@pytest.mark.parametrize("most_gathered", [0, 4, 100])
+def test_term_lists_do_not_depend_on_where_an_area_is_counted(spark, monkeypatch, most_gathered):
+    monkeypatch.setattr(sidebars, "_MOST_MENTIONS_GATHERED", most_gathered)
+    communes = [{"id": f"8401{code}", "niveau": "commune", "code": code} for code in ("01001", "01002", "01003")]
+    areas = frame(spark, "maillage", [{"id": "840100000", "niveau": "departement", "code": "01"}, *communes])
+    # These reviews are made up for the test.
+    documents = frame(spark, "code_commune string, sentiment string, text_fr string", [
+        ("01001", "positive", "Calme, très calme"),
+        ("01001", "positive", "Calme, très calme"),
+        ("01001", None, "bruit gare parc route ville"),
+        ("01001", "top", "ville"),
+        ("01002", "negative", "route bruit"),
+        ("01002", "negative", None),
+        ("01003", "positive", "très ?"),
+        (None, "positive", "perdu"),
+    ])
+    built = sidebars.summarise(sidebars.build_sidebars(areas, frame(spark, "proprietes", []), documents))
+    assert tuples(built, "code", "top_terms", "positive_terms", "negative_terms") == [
+        ("01", "bruit calme route ville gare", "calme", "bruit route"),
+        ("01001", "calme ville bruit gare parc", "calme", ""),
+        ("01002", "bruit route", "", "bruit route"),
+        ("01003", "", "", ""),
+    ]
+
+
+def test_only_the_term_counts_of_large_areas_are_shuffled(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(sidebars, "_MENTIONS_PER_TASK", 2)
+    tables = read_tables(spark, odd_dir, "maillage", "proprietes", "review_store")
+    plan = plan_of(sidebars.build_sidebars(*tables))
+    assert len(re.findall(r"Exchange hashpartitioning\(.*token#", plan)) == 1
+    (tasks,) = re.findall(r"Exchange hashpartitioning\(niveau#\d+, code#\d+, (\d+)\), REPARTITION_BY_NUM", plan)
+    assert int(tasks) > int(spark.conf.get("spark.sql.shuffle.partitions"))
