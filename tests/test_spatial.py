@@ -4,13 +4,17 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
-from terroir.operators import components
+from terroir.functions.geo import axes, chord
+from terroir.operators import components, grid
 from terroir.operators.components import connected_components
 from terroir.operators.nearest import nearest_candidates
 from terroir.operators.proximity import pairs_within, proximity_clusters
+from terroir.plans.amenities.catalogue import distance_from_sales
 from tests import brute_force
-from tests.support import frame, grouped, records, tuples
+from tests.support import frame, grouped, records, shuffled_columns, tuples
 
 PLACES = "id int, lat double, lon double"
 
@@ -63,6 +67,50 @@ def test_without_targets_there_are_no_candidates(spark):
     assert nearest_candidates(places, places.withColumnRenamed("id", "target").limit(0), 1, "target").isEmpty()
 
 
+@pytest.mark.parametrize("metres", [0.001, 100.0, 5000.0, 3_000_000.0])
+def test_a_search_along_the_surface_visits_fewer_cells_and_misses_no_place(spark, metres):
+    reach, on_axes = grid.chord_for(metres), [(-1, 0.0, 0.0), (-2, 0.0, 1e-9), (-3, 0.0, 90.0), (-4, -90.0, 0.0)]
+    places, level = frame(spark, PLACES, [*scattered(random.Random(7), 40), *on_axes]), grid.level_for(reach)
+    origins = grid.with_vector(places, "_origin").withColumns({"_reach": F.lit(reach), "_level": F.lit(level)})
+    targets = grid.in_cells(grid.with_vector(places, "_target"), "_target", [level]).select("_cell", *axes("_target"))
+    needed = origins.crossJoin(targets).where(chord("_origin", "_target") <= reach)
+    visited = set(tuples(grid.around(origins, "_origin", on_surface=True), "id", "_cell"))
+    in_whole_box = set(tuples(grid.around(origins, "_origin"), "id", "_cell"))
+    assert set(tuples(needed, "id", "_cell")) <= visited <= in_whole_box
+    # Across a continent the surface curves through the whole box.
+    assert visited < in_whole_box or metres > 1_000_000
+
+
+def test_a_corner_lies_in_the_same_coarser_cells_as_the_places_of_its_cell(spark):
+    places = grid.with_vector(frame(spark, PLACES, scattered(random.Random(8), 40)), "_place")
+    homed = places.withColumn("_home", grid.position_of("_place", -21))
+    cornered = homed.withColumns(grid.corner_of("_home", -21, "_corner"))
+    in_cells = grid.in_cells(cornered, "_place", range(-21, grid.ROOT_LEVEL + 1))
+    assert in_cells.where(F.col("_cell") != grid.cell_of("_corner")).isEmpty()
+
+
+def test_finding_how_far_to_look_shuffles_no_vectors(spark, settings, monkeypatch):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    carried, write = set(), DataFrameWriter.parquet
+
+    def recording_write(writer, path):
+        carried.update(shuffled_columns(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording_write)
+    places = frame(spark, PLACES, scattered(random.Random(9), 10))
+    nearest_candidates(places, places.withColumnRenamed("id", "target"), 1, "target", within_m=5000.0)
+    assert "_home" in carried and not carried & {*axes("_origin"), *axes("_corner")}
+
+
+def test_distances_of_repeated_unnamed_and_unlocated_sales(spark):
+    lots = [(1, 46.0, 2.0), (1, 46.0, 2.0), (1, 46.01, 2.0), (None, 46.0, 2.0), (2, 10.0, 2.0), (3, None, 2.0)]
+    sales = frame(spark, "id_mutation bigint, latitude double, longitude double", lots)
+    spots = [("C1", "46,0", "2"), ("C1", "46,0", "2"), (None, "10", "2"), ("C1", "10", None)]
+    amenities = frame(spark, "typequ string, latitude string, longitude string", spots)
+    assert tuples(distance_from_sales(sales, amenities)) == [(None, 0.0), (1, 0.0), (2, None)]
+
+
 @pytest.mark.parametrize("radius_m", [0.0, 50.0, 10_000.0])
 def test_pairs_within_a_radius(spark, radius_m):
     places = scattered(random.Random(4), 30)
